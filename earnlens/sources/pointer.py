@@ -1,0 +1,58 @@
+"""Publishing by pointer: write to a new folder, then record that folder as the current one.
+
+Overwriting files in place loses rows if a job stops halfway. Here a stopped job leaves only a
+folder that nothing points to, and readers see either the old state or the new one.
+"""
+
+from __future__ import annotations
+
+import json
+from typing import NamedTuple
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+from earnlens.errors import ConcurrentWriteError
+from earnlens.sources import files
+
+
+class Version(NamedTuple):
+    """What a pointer said after `number` moves. Before the first move the state is empty."""
+
+    number: int
+    state: dict
+
+
+class Pointer:
+    """Numbered JSON files under `<root>/versions`, of which the highest is current."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = files.qualify(spark, str(root))
+        self._seen = 0
+
+    def current(self) -> Version:
+        if not self._seen:
+            names = files.list_names(self.spark, f"{self.root}/versions")
+            numbers = (int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+            self._seen = max(numbers, default=0)
+        while files.exists(self.spark, self._file(self._seen + 1)):
+            self._seen += 1
+        if not self._seen:
+            return Version(0, {})
+        return Version(self._seen, json.loads(files.read_text(self.spark, self._file(self._seen))))
+
+    def move(self, since: Version, state: dict) -> None:
+        """Make `state` current, unless someone else has moved the pointer after `since`."""
+        if not files.create_text(self.spark, self._file(since.number + 1), json.dumps(state)):
+            raise ConcurrentWriteError(f"{self.root} changed while this job was writing to it")
+
+    def new_folder(self) -> str:
+        """An unused folder name, relative to the root."""
+        return f"data/{uuid4().hex}"
+
+    def path(self, folder: str) -> str:
+        return f"{self.root}/{folder}"
+
+    def _file(self, number: int) -> str:
+        return f"{self.root}/versions/{number:010d}.json"
