@@ -125,5 +125,26 @@ def history_gaps(valuations: DataFrame) -> DataFrame:
     ).select("ticker", "first_month", "last_month", "kind", "months")
 
 
+def frozen_ratio_runs(valuations: DataFrame, min_months: int = 3) -> DataFrame:
+    """Runs of consecutive months in which the ratio stood still although the price moved.
+
+    Earnings would have had to follow the price exactly, so a stale value was probably copied on.
+    """
+    count = F.row_number().over(Window.partitionBy("ticker", "pe_ratio").orderBy("month"))
+    runs = (
+        valued_months(valuations)
+        .withColumn("run", F.col("month") - count)
+        .groupBy("ticker", "pe_ratio", "run")
+        .agg(
+            F.min("date").alias("first_month"),
+            F.max("date").alias("last_month"),
+            F.count("*").cast("int").alias("months"),
+            F.min("close").alias("min_close"),
+            F.max("close").alias("max_close"),
+        )
+    )
+    return runs.where((runs.months >= min_months) & (runs.min_close < runs.max_close)).drop("run")
+
+
 def _stretch(kind: Column, first: Column, last: Column) -> Column:
     return F.struct(kind.alias("kind"), first.alias("first"), last.alias("last"))

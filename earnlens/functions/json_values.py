@@ -52,17 +52,20 @@ def json_type(value: Column) -> Column:
     return F.coalesce(F.try_element_at(F.expr(_JSON_TYPES), spark_type), F.lit("number"))
 
 
-def is_string(value: Column) -> Column:
-    return F.schema_of_variant(value) == "STRING"
+def first_truthy(entry: Column, keys: Sequence[str]) -> Column:
+    """The first value of an object under `keys` that is not null, false, zero or empty.
+
+    The result is a struct of the value's `text` and whether it `is_string`, or null.
+    """
+    values = F.array_compact(F.array(*(F.try_variant_get(entry, f"$.{key}", "variant") for key in keys)))
+    return F.get(F.filter(F.transform(values, _as_text), _is_truthy), 0)
 
 
-def is_truthy(value: Column) -> Column:
-    """False or null for null, false, zero and an empty string, array or object."""
-    text = value.try_cast("string")
-    return F.when(text.isin(*_FALSY_TEXTS), is_string(value)).otherwise(text != "")
+def _as_text(value: Column) -> Column:
+    is_string = F.schema_of_variant(value) == "STRING"
+    return F.struct(value.try_cast("string").alias("text"), is_string.alias("is_string"))
 
 
-def first_truthy(entry: Column, keys: Sequence[str]) -> Column:
-    """The first truthy value of an object under `keys`; null if there is none."""
-    values = F.array(*(F.try_variant_get(entry, f"$.{key}", "variant") for key in keys))
-    return F.get(F.filter(values, is_truthy), 0)
+def _is_truthy(value: Column) -> Column:
+    text = value["text"]
+    return F.when(value["is_string"], text != "").otherwise(~text.isin(*_FALSY_TEXTS))

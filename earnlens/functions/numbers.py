@@ -7,8 +7,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number. The groups are its sign, whole digits, fraction digits and exponent.
-_DECIMAL = r"^([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?\z"
+# A decimal number between spaces. The groups are its sign, whole digits, fraction and exponent.
+_DECIMAL = r"^ *+([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))? *+\z"
 
 # No whole number with this many digits fits a bigint.
 _TOO_MANY_DIGITS = 20
@@ -38,8 +38,8 @@ def parse_number(text: Column) -> Column:
 
     A plain cast would also accept `7d`, `0x1p3` and `NaN`.
     """
-    number = F.nullif(F.regexp_extract(F.trim(text), _DECIMAL, 0), F.lit("")).cast("double")
-    return F.when(is_finite(number), number)
+    number = text.try_cast("double")
+    return F.when(text.rlike(_DECIMAL), F.when(is_finite(number), number))
 
 
 def whole_part(text: Column) -> Column:
@@ -49,7 +49,6 @@ def whole_part(text: Column) -> Column:
     and a decimal rounds a long run of nines upward. A number too large for a bigint is shortened
     but stays too large.
     """
-    text = F.trim(text)
     sign, whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL, n) for n in range(1, 5))
     digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
     shift = F.coalesce(F.nullif(exponent, F.lit("")).cast("double"), F.lit(0.0))

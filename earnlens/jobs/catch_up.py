@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earnlens.functions.dates import utc_day
-from earnlens.jobs import inputs
+from earnlens.jobs.inputs import RunInputs
 from earnlens.jobs.refresh import validate
 from earnlens.operators.valuations import build_valuations
 from earnlens.session import materialize
@@ -51,12 +51,11 @@ def catch_up(landing: Landing, table: ValuationTable, runs: Iterable[Run]) -> No
     for run in sorted(set(runs), key=lambda run: run.time):
         if finished and run.time <= finished:
             continue
-        monthly = inputs.load_prices(landing, run)
+        inputs = RunInputs(landing, run)
         if run.tickers not in histories:
-            histories[run.tickers] = materialize(inputs.load_history(landing, run))
-        live = inputs.load_live(landing, run)
-        built = materialize(build_valuations(monthly, histories[run.tickers], live, run.time))
-        accepted, refused = validate(built)
+            histories[run.tickers] = materialize(inputs.history())
+        built = build_valuations(inputs.prices(), histories[run.tickers], inputs.live(), run.time)
+        accepted, refused = validate(materialize(built))
         _log_table(table).upsert(_log_entries(table.read(), accepted, refused, run.time))
         table.upsert(accepted, notes={_FINISHED: run.time.isoformat()})
 

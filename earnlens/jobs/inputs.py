@@ -2,56 +2,66 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 
 from earnlens.errors import NoPricesError
 from earnlens.operators import audits, history, prices, quotes, valuations
+from earnlens.session import materialize
 from earnlens.settings import Run
 from earnlens.sources.landing import Landing
 
 
-def load_prices(landing: Landing, run: Run) -> DataFrame:
-    """Adjusted monthly prices from the provider's bars. Fails if the window holds none."""
-    raw = landing.read("raw_bars")
-    _require_rows(prices.scan_price_window(raw, run), "bar", run)
-    return prices.monthly_prices(raw, run)
-
-
-def load_prices_from_ticks(landing: Landing, run: Run) -> DataFrame:
-    """Unadjusted monthly prices rolled up from trades. Fails if the window holds none."""
-    ticks = prices.scan_tick_window(landing.read("ticks"), run)
-    _require_rows(prices.usable_ticks(ticks), "usable tick", run)
-    return prices.monthly_ohlcv(ticks).select(prices.PRICE_COLUMNS)
-
-
-def load_history(landing: Landing, run: Run) -> DataFrame:
-    files, pairs = _history_inputs(landing, run)
-    return history.history_with_fallback(history.scan_ratio_csv(files), pairs)
-
-
-def fallback_tickers(landing: Landing, run: Run) -> DataFrame:
-    """The tickers whose history has to come from the backup, with the reason."""
-    audit = audits.ratio_file_audit(*_history_inputs(landing, run))
-    return audit.where("verdict != 'ok'").select("ticker", "verdict")
-
-
-def load_live(landing: Landing, run: Run) -> DataFrame:
-    responses, symbols = landing.read_optional("quote_responses"), landing.read_optional("symbols")
-    return quotes.current_live_ratio(responses, symbols, run)
-
-
-def value_prices(landing: Landing, run: Run, monthly: DataFrame) -> DataFrame:
-    """The unrounded valuation rows for the `monthly` prices."""
-    return valuations.build_valuations(
-        monthly, load_history(landing, run), load_live(landing, run), run.time
-    )
-
-
-def _history_inputs(landing: Landing, run: Run) -> tuple[DataFrame, DataFrame]:
-    files, pairs = landing.read_optional("ratio_files"), landing.read_optional("backup_pairs")
-    return run.restrict(files), run.restrict(pairs)
-
-
-def _require_rows(window: DataFrame, what: str, run: Run) -> None:
-    if window.isEmpty():
-        raise NoPricesError(f"no {what} from {run.first_month} through {run.day}")
+@dataclass(frozen=True)
+class RunInputs:
+    """The landed inputs as one run sees them."""
+
+    landing: Landing
+    run: Run
+
+    def prices(self) -> DataFrame:
+        """Adjusted monthly prices from the provider's bars. Fails if the window holds none."""
+        bars = prices.scan_price_window(self.landing.read("raw_bars"), self.run)
+        self._require_rows(bars, "bar")
+        return prices.monthly_prices(bars)
+
+    def prices_from_ticks(self) -> DataFrame:
+        """Unadjusted monthly prices rolled up from trades. Fails if the window holds none."""
+        ticks = prices.scan_tick_window(self.landing.read("ticks"), self.run)
+        self._require_rows(prices.usable_ticks(ticks), "usable tick")
+        return prices.monthly_ohlcv(ticks).select(prices.PRICE_COLUMNS)
+
+    @cached_property
+    def seed_lines(self) -> DataFrame:
+        """The lines of the seed files, parsed once for the verdicts, the history and the reports."""
+        return materialize(history.scan_ratio_csv(self._optional("ratio_files")))
+
+    def history(self) -> DataFrame:
+        """From the seed files and the backup, unless a finished `ratio_history` is supplied."""
+        if "ratio_history" in self.landing.supplied:
+            return self._optional("ratio_history")
+        return history.history_with_fallback(self.seed_lines, self._optional("backup_pairs"))
+
+    def fallback_tickers(self) -> DataFrame:
+        """The tickers whose history has to come from the backup, with the reason."""
+        files, pairs = self._optional("ratio_files"), self._optional("backup_pairs")
+        audit = audits.ratio_file_audit(files, self.seed_lines, pairs)
+        return audit.where("verdict != 'ok'").select("ticker", "verdict")
+
+    def live(self) -> DataFrame:
+        responses = self.landing.read_optional("quote_responses")
+        return quotes.current_live_ratio(responses, self._optional("symbols"), self.run)
+
+    def valuations(self, monthly: DataFrame | None = None) -> DataFrame:
+        """The unrounded valuation rows for `monthly` prices, by default the provider's."""
+        monthly = self.prices() if monthly is None else monthly
+        return valuations.build_valuations(monthly, self.history(), self.live(), self.run.time)
+
+    def _optional(self, name: str) -> DataFrame:
+        return self.run.restrict(self.landing.read_optional(name))
+
+    def _require_rows(self, window: DataFrame, what: str) -> None:
+        if window.isEmpty():
+            raise NoPricesError(f"no {what} from {self.run.first_month} through {self.run.day}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from earnlens.jobs import inputs
+from earnlens.jobs.inputs import RunInputs
 from earnlens.operators.quotes import closing_ratios
 from earnlens.operators.valuations import append_live
 from earnlens.settings import Run
@@ -17,5 +17,5 @@ def roll_quotes_into_seed(landing: Landing, path: str, run: Run) -> str:
     Months that history already holds stay as they are.
     """
     closing = closing_ratios(landing.read("quote_responses"), landing.read("symbols"), run)
-    extended = append_live(inputs.load_history(landing, run), closing, live_wins=False)
+    extended = append_live(RunInputs(landing, run).history(), closing, live_wins=False)
     return export_seed_csv(extended, path)

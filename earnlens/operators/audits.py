@@ -11,9 +11,9 @@ from earnlens.session import lookup_table
 from earnlens.sources.schemas import VALUATION_KEY
 
 
-def ratio_file_audit(files: DataFrame, pairs: DataFrame) -> DataFrame:
+def ratio_file_audit(files: DataFrame, lines: DataFrame, pairs: DataFrame) -> DataFrame:
     """For every ticker with a seed file or a backup: is the file used, and if not, why not?"""
-    verdicts = history.file_verdicts(files, history.scan_ratio_csv(files))
+    verdicts = history.file_verdicts(files, lines)
     backups = pairs.groupBy("ticker").agg(F.count("*").alias("backup_rows"))
     return verdicts.join(backups, "ticker", "full").fillna(
         {"verdict": "missing", "kept_lines": 0, "dropped_lines": 0, "backup_rows": 0}

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from earnlens.functions import json_values
 from earnlens.functions.dates import utc_day, utc_month
+from earnlens.operators.medians import exact_median
 from earnlens.operators.quotes import FETCH_ORDER, OUTCOMES, named_entries, scan_quote_snapshots
+from earnlens.operators.selection import keep_last
 from earnlens.operators.sequences import scan_in_order
-from earnlens.session import lookup_table
+from earnlens.session import lookup_table, materialize
 
 # A quote outside this multiple of the one before it is a jump.
 JUMP_DOWN, JUMP_UP = 0.8, 1.25
@@ -107,6 +109,27 @@ def ratio_jumps(quotes: DataFrame) -> DataFrame:
     )
 
 
+def feed_disagreement(quotes: DataFrame, min_feeds: int = 3, limit_pct: float = 5.0) -> DataFrame:
+    """How far each feed lies from the others, over names that `min_feeds` quote on the same day.
+
+    A feed has one say per name and UTC day, its last positive quote, and is compared with the
+    median of all feeds. `outliers` counts the comparisons that are over `limit_pct` off.
+    """
+    group = ["symbol", "day"]
+    dated = quotes.where("pe_ratio > 0").withColumn("day", utc_day("fetched_at"))
+    says = materialize(keep_last(dated, [*group, "feed_id"], FETCH_ORDER).drop(*FETCH_ORDER))
+    contested = says.groupBy(group).count().where(F.col("count") >= min_feeds)
+    says = says.join(lookup_table(contested), group, "left_semi")
+    gap = 100 * (F.col("pe_ratio") / F.col("median") - 1)
+    compared = says.join(lookup_table(exact_median(says, group, "pe_ratio")), group)
+    return compared.groupBy("feed_id").agg(
+        F.count("*").alias("comparisons"),
+        F.count_if(F.abs(gap) > limit_pct).alias("outliers"),
+        F.avg(F.when(F.abs(gap) <= limit_pct, gap)).alias("usual_bias_pct"),
+        F.max(F.abs(gap)).alias("worst_gap_pct"),
+    )
+
+
 def alert_thresholds(valuations: DataFrame, percent: int = 90, min_rows: int = 36) -> DataFrame:
     """Per ticker, the ratios beyond which `percent` of its positive history is on the other side.
 

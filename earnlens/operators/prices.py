@@ -61,9 +61,9 @@ def adjust_prices(bars: DataFrame) -> DataFrame:
     return bars.withColumns(scaled | {"close": F.col("adj_close")}).select(PRICE_COLUMNS)
 
 
-def monthly_prices(raw: DataFrame, run: Run) -> DataFrame:
-    """One adjusted bar per ticker and month of the run's window."""
-    return adjust_prices(latest_fetch(scan_price_window(raw, run)))
+def monthly_prices(bars: DataFrame) -> DataFrame:
+    """One adjusted bar per ticker and month, from the bars of `scan_price_window`."""
+    return adjust_prices(latest_fetch(bars))
 
 
 def usable_ticks(ticks: DataFrame) -> DataFrame:

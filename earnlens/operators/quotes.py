@@ -63,18 +63,18 @@ def named_entries(responses: DataFrame) -> DataFrame:
         "data",
         lambda entry: F.struct(
             json_values.first_truthy(entry, NAME_KEYS).alias("name"),
-            json_values.first_truthy(entry, RATIO_KEYS).try_cast("string").alias("text"),
+            json_values.first_truthy(entry, RATIO_KEYS)["text"].alias("text"),
         ),
     )
     entries = F.transform(
-        F.filter(chosen, lambda entry: json_values.is_string(entry["name"])),
+        F.filter(chosen, lambda entry: entry["name"]["is_string"]),
         lambda entry, position: F.struct(
-            F.upper(entry["name"].cast("string")).alias("symbol"),
+            F.upper(entry["name"]["text"]).alias("symbol"),
             position.alias("position"),
             entry["text"].alias("text"),
         ),
     )
-    return scan_quote_snapshots(responses).select(*FETCH_ORDER, entries.alias("entries"))
+    return scan_quote_snapshots(responses).select("feed_id", *FETCH_ORDER, entries.alias("entries"))
 
 
 def symbol_quotes(responses: DataFrame) -> DataFrame:
@@ -88,11 +88,11 @@ def symbol_quotes(responses: DataFrame) -> DataFrame:
     deciding = F.filter(
         "entries", lambda entry, at: ~entry["symbol"].eqNullSafe(F.get("entries", at - 1)["symbol"])
     )
-    quotes = by_name.select(*FETCH_ORDER, F.inline(deciding))
+    quotes = by_name.select("feed_id", *FETCH_ORDER, F.inline(deciding))
     return (
         quotes.withColumn("pe_ratio", parse_number(F.col("text")))
         .where("text = 'NaN' OR pe_ratio IS NOT NULL")
-        .select("snapshot_id", "symbol", "fetched_at", "pe_ratio")
+        .select("feed_id", "snapshot_id", "symbol", "fetched_at", "pe_ratio")
     )
 
 
@@ -109,7 +109,7 @@ def to_tickers(quotes: DataFrame, symbols: DataFrame) -> DataFrame:
 
 def extract_live_ratio(responses: DataFrame, symbols: DataFrame) -> DataFrame:
     """One row per snapshot and tracked ticker that it quotes."""
-    return to_tickers(symbol_quotes(responses), symbols).distinct()
+    return to_tickers(symbol_quotes(responses).drop("feed_id"), symbols).distinct()
 
 
 def live_month_rows(quotes: DataFrame, symbols: DataFrame) -> DataFrame:

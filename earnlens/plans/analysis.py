@@ -5,133 +5,133 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from earnlens.analytics import daily, market, percentiles, sketches, trends, views
-from earnlens.sources.landing import Landing
+from earnlens.sources.landing import Inputs, Landing
 
 
-def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+def latest_snapshot(spark: SparkSession, folder: Inputs) -> DataFrame:
     """Each ticker's newest valuation row."""
     return views.latest_snapshot(_stored(spark, folder))
 
 
-def year_over_year(spark: SparkSession, folder: str) -> DataFrame:
+def year_over_year(spark: SparkSession, folder: Inputs) -> DataFrame:
     """Each month's P/E against the same ticker's one calendar year earlier."""
     return views.year_over_year(_stored(spark, folder))
 
 
-def last_12_months(spark: SparkSession, folder: str) -> DataFrame:
+def last_12_months(spark: SparkSession, folder: Inputs) -> DataFrame:
     """Each ticker's twelve newest closes and ratios."""
     return views.last_n_months(_stored(spark, folder))
 
 
-def newest_rows_pooled(spark: SparkSession, folder: str) -> DataFrame:
+def newest_rows_pooled(spark: SparkSession, folder: Inputs) -> DataFrame:
     """The twelve newest rows of the whole table, as a quick check of how fresh it is."""
     return views.last_n_months(_stored(spark, folder), by=())
 
 
-def recent_yoy(spark: SparkSession, folder: str) -> DataFrame:
+def recent_yoy(spark: SparkSession, folder: Inputs) -> DataFrame:
     """Each ticker's 24 newest year-over-year comparisons."""
     return views.recent_yoy(_stored(spark, folder))
 
 
-def yearly_ratio_stats(spark: SparkSession, folder: str) -> DataFrame:
+def yearly_ratio_stats(spark: SparkSession, folder: Inputs) -> DataFrame:
     """Mean, lowest and highest P/E per year, for each ticker and for all together."""
     return views.yearly_ratio_stats(_stored(spark, folder))
 
 
-def valuation_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+def valuation_dashboard(spark: SparkSession, folder: Inputs) -> DataFrame:
     """One line per ticker: latest P/E, its yearly change, percentile, range and coverage."""
     return views.valuation_dashboard(_stored(spark, folder), _symbols(spark, folder))
 
 
-def ratio_percentile(spark: SparkSession, folder: str) -> DataFrame:
+def ratio_percentile(spark: SparkSession, folder: Inputs) -> DataFrame:
     """How dear each month is against its ticker's whole history."""
     return percentiles.ratio_percentile(_stored(spark, folder))
 
 
-def ratio_percentile_pooled(spark: SparkSession, folder: str) -> DataFrame:
+def ratio_percentile_pooled(spark: SparkSession, folder: Inputs) -> DataFrame:
     """The exact rank of every stored P/E among all tickers and months."""
     return percentiles.ratio_percentile_pooled(_stored(spark, folder))
 
 
-def point_in_time_percentile(spark: SparkSession, folder: str) -> DataFrame:
+def point_in_time_percentile(spark: SparkSession, folder: Inputs) -> DataFrame:
     """How dear each month looked at the time, against its ticker's earlier months."""
     return percentiles.point_in_time_percentile(_stored(spark, folder))
 
 
-def valuation_regime_spans(spark: SparkSession, folder: str) -> DataFrame:
+def valuation_regime_spans(spark: SparkSession, folder: Inputs) -> DataFrame:
     """Each ticker's spells of being cheap, fair or dear against its own past."""
     return percentiles.valuation_regime_spans(_stored(spark, folder))
 
 
-def forward_return_by_percentile(spark: SparkSession, folder: str) -> DataFrame:
+def forward_return_by_percentile(spark: SparkSession, folder: Inputs) -> DataFrame:
     """Whether cheap months paid: later returns by the P/E decile known at the time."""
     return percentiles.forward_return_by_percentile(_stored(spark, folder))
 
 
-def rolling_valuation_bands(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_valuation_bands(spark: SparkSession, folder: Inputs) -> DataFrame:
     """Five-year mean and spread of each ticker's P/E, and how far each month lies from them."""
     return trends.rolling_valuation_bands(_stored(spark, folder))
 
 
-def cyclically_adjusted_ratio(spark: SparkSession, folder: str) -> DataFrame:
+def cyclically_adjusted_ratio(spark: SparkSession, folder: Inputs) -> DataFrame:
     """Price over ten-year average earnings."""
     return trends.cyclically_adjusted_ratio(_stored(spark, folder))
 
 
-def return_decomposition(spark: SparkSession, folder: str) -> DataFrame:
+def return_decomposition(spark: SparkSession, folder: Inputs) -> DataFrame:
     """Each one-year price change split into earnings growth and change of the multiple."""
     return trends.return_decomposition(_stored(spark, folder))
 
 
-def fill_ratio_from_last_eps(spark: SparkSession, folder: str) -> DataFrame:
+def fill_ratio_from_last_eps(spark: SparkSession, folder: Inputs) -> DataFrame:
     """Estimates of missing ratios from the month's close and the most recent earlier EPS."""
     return trends.fill_ratio_from_last_eps(_stored(spark, folder))
 
 
-def history_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def history_gaps(spark: SparkSession, folder: Inputs) -> DataFrame:
     """The stretches of months that need a backfill."""
     return trends.history_gaps(_stored(spark, folder))
 
 
-def sector_valuation_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def sector_valuation_rollup(spark: SparkSession, folder: Inputs) -> DataFrame:
     """Monthly P/E level and coverage of each sector and of the whole market."""
     return market.sector_valuation_rollup(_stored(spark, folder), _symbols(spark, folder))
 
 
-def cheapest_in_sector(spark: SparkSession, folder: str) -> DataFrame:
+def cheapest_in_sector(spark: SparkSession, folder: Inputs) -> DataFrame:
     """A value screen: the five lowest ratios of each sector in every month."""
     return market.cheapest_in_sector(_stored(spark, folder), _symbols(spark, folder))
 
 
-def earnings_basis_breaks(spark: SparkSession, folder: str) -> DataFrame:
+def earnings_basis_breaks(spark: SparkSession, folder: Inputs) -> DataFrame:
     """Months in which implied earnings jump for many tickers at once."""
     return market.earnings_basis_breaks(_stored(spark, folder))
 
 
-def daily_ratio_as_known(spark: SparkSession, folder: str) -> DataFrame:
+def daily_ratio_as_known(spark: SparkSession, folder: Inputs) -> DataFrame:
     """Daily P/E from each day's last trade and the earnings published by then."""
-    landing = Landing(spark, folder)
+    landing = Landing.at(spark, folder)
     return daily.daily_ratio_as_known(landing.read("ticks"), landing.read("published_eps"))
 
 
-def approx_yearly_ratio_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_yearly_ratio_quantiles(spark: SparkSession, folder: Inputs) -> DataFrame:
     """Approximate P/E quantiles per year, which typos distort less than the extremes."""
     return sketches.approx_yearly_ratio_quantiles(_stored(spark, folder))
 
 
-def approx_pooled_percentile(spark: SparkSession, folder: str) -> DataFrame:
+def approx_pooled_percentile(spark: SparkSession, folder: Inputs) -> DataFrame:
     """Roughly where each ticker's newest known P/E stands among all stored ratios."""
     return sketches.approx_pooled_percentile(_stored(spark, folder))
 
 
-def approx_traded_tickers(spark: SparkSession, folder: str) -> DataFrame:
+def approx_traded_tickers(spark: SparkSession, folder: Inputs) -> DataFrame:
     """Roughly how many tickers traded per day, month and year, to show holes in the archive."""
-    return sketches.approx_traded_tickers(Landing(spark, folder).read("ticks"))
+    return sketches.approx_traded_tickers(Landing.at(spark, folder).read("ticks"))
 
 
-def _stored(spark: SparkSession, folder: str) -> DataFrame:
-    return Landing(spark, folder).read("stored_valuations")
+def _stored(spark: SparkSession, folder: Inputs) -> DataFrame:
+    return Landing.at(spark, folder).read("stored_valuations")
 
 
-def _symbols(spark: SparkSession, folder: str) -> DataFrame:
-    return Landing(spark, folder).read("symbols")
+def _symbols(spark: SparkSession, folder: Inputs) -> DataFrame:
+    return Landing.at(spark, folder).read("symbols")

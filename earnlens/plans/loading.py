@@ -4,86 +4,82 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earnlens.jobs import inputs
+from earnlens.jobs.inputs import RunInputs
 from earnlens.operators import coverage, history, prices, quotes, valuations
 from earnlens.session import materialize
 from earnlens.settings import DEFAULT_RUN, Run
-from earnlens.sources.landing import Landing
+from earnlens.sources.landing import Inputs, Landing
 from earnlens.sources.reports import warn_of
 
 
-def load_monthly_prices(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def load_monthly_prices(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN) -> DataFrame:
     """Adjusted monthly prices of the run's window, dated at the local start of their month."""
-    return inputs.load_prices(Landing(spark, folder), run)
+    return RunInputs(Landing.at(spark, folder), run).prices()
 
 
-def monthly_ohlcv(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_ohlcv(spark: SparkSession, folder: Inputs) -> DataFrame:
     """The whole trade archive rolled up into monthly bars."""
-    return prices.monthly_ohlcv(Landing(spark, folder).read("ticks"))
+    return prices.monthly_ohlcv(Landing.at(spark, folder).read("ticks"))
 
 
-def scan_ratio_csv(spark: SparkSession, folder: str, seed_folder: str | None = None) -> DataFrame:
+def scan_ratio_csv(spark: SparkSession, folder: Inputs) -> DataFrame:
     """Every line of the seed files, typed, with whether it is usable and why not."""
-    return history.scan_ratio_csv(Landing(spark, folder, seed_folder).read("ratio_files"))
+    return history.scan_ratio_csv(Landing.at(spark, folder).read("ratio_files"))
 
 
-def load_ratio_history(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def load_ratio_history(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each ticker's P/E history from its seed file or the backup. Logs who fell back."""
-    landing = Landing(spark, folder)
-    warn_of(materialize(inputs.fallback_tickers(landing, run)), "tickers have no usable seed file")
-    return inputs.load_history(landing, run)
+    inputs = RunInputs(Landing.at(spark, folder), run)
+    warn_of(materialize(inputs.fallback_tickers()), "tickers fell back to the backup")
+    return inputs.history()
 
 
-def extract_live_ratios(spark: SparkSession, folder: str) -> DataFrame:
+def extract_live_ratios(spark: SparkSession, folder: Inputs) -> DataFrame:
     """Each tracked ticker's P/E in every usable quote response."""
-    landing = Landing(spark, folder)
+    landing = Landing.at(spark, folder)
     return quotes.extract_live_ratio(landing.read("quote_responses"), landing.read("symbols"))
 
 
-def current_live_ratio(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def current_live_ratio(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each ticker's live P/E for the month of the run."""
-    return inputs.load_live(Landing(spark, folder), run)
+    return RunInputs(Landing.at(spark, folder), run).live()
 
 
-def build_valuations(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def build_valuations(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN) -> DataFrame:
     """Monthly prices with their P/E, its source and implied EPS. Logs months without a ratio."""
     built = materialize(_built(spark, folder, run))
     warn_of(coverage.missing_ratio_months(built), "priced months have no ratio")
     return built
 
 
-def run_coverage_report(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def run_coverage_report(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN) -> DataFrame:
     """How many of each ticker's priced months have a P/E, and from which sources."""
     return coverage.source_counts(_built(spark, folder, run))
 
 
-def missing_ratio_months(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def missing_ratio_months(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN) -> DataFrame:
     """The priced months for which the run finds no P/E."""
     return coverage.missing_ratio_months(_built(spark, folder, run))
 
 
-def tail_sample(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def tail_sample(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each ticker's five newest built rows, for a look before they are written."""
     return coverage.tail_sample(_built(spark, folder, run))
 
 
-def series_extent(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def series_extent(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN) -> DataFrame:
     """Size and date range of each ticker's prices, history, and history with the live ratio."""
-    landing = Landing(spark, folder)
-    recorded = inputs.load_history(landing, run)
-    return coverage.series_extent(
-        bars=inputs.load_prices(landing, run),
-        history=recorded,
-        combined=valuations.append_live(recorded, inputs.load_live(landing, run)),
-    )
+    inputs = RunInputs(Landing.at(spark, folder), run)
+    recorded = inputs.history()
+    combined = valuations.append_live(recorded, inputs.live())
+    return coverage.series_extent(bars=inputs.prices(), history=recorded, combined=combined)
 
 
-def scaled_ratio(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def scaled_ratio(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN) -> DataFrame:
     """A rough P/E history for tickers that have none: every close over today's implied EPS."""
-    landing = Landing(spark, folder)
-    return valuations.scaled_ratio(inputs.load_prices(landing, run), inputs.load_live(landing, run))
+    inputs = RunInputs(Landing.at(spark, folder), run)
+    return valuations.scaled_ratio(inputs.prices(), inputs.live())
 
 
-def _built(spark: SparkSession, folder: str, run: Run) -> DataFrame:
-    landing = Landing(spark, folder)
-    return inputs.value_prices(landing, run, inputs.load_prices(landing, run))
+def _built(spark: SparkSession, folder: Inputs, run: Run) -> DataFrame:
+    return RunInputs(Landing.at(spark, folder), run).valuations()

@@ -1,76 +1,116 @@
-"""Queries that find what is wrong with the inputs."""
+"""Queries that find what is wrong with the inputs or with the stored valuations."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from earnlens.jobs import inputs, triage
-from earnlens.operators import audits, constraints, feeds, history, quotes
+from earnlens.analytics import trends
+from earnlens.jobs import refresh, triage
+from earnlens.jobs.inputs import RunInputs
+from earnlens.operators import audits, constraints, coverage, feeds, history, quotes, revisions
 from earnlens.plans import loading
-from earnlens.session import scratch_folder
+from earnlens.session import materialize, scratch_folder
 from earnlens.settings import DEFAULT_RUN, Run
-from earnlens.sources.landing import Landing
+from earnlens.sources.landing import Inputs, Landing
 from earnlens.sources.reports import Reports
 from earnlens.sources.schemas import VALUATION_COLUMNS
 
 
-def ratio_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+def ratio_file_audit(spark: SparkSession, folder: Inputs) -> DataFrame:
     """Whether each ticker's seed file is used and, if not, why the backup is."""
-    landing = Landing(spark, folder)
-    return audits.ratio_file_audit(landing.read("ratio_files"), landing.read("backup_pairs"))
+    landing = Landing.at(spark, folder)
+    files, pairs = landing.read("ratio_files"), landing.read("backup_pairs")
+    return audits.ratio_file_audit(files, history.scan_ratio_csv(files), pairs)
 
 
-def seed_backup_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def seed_backup_reconciliation(spark: SparkSession, folder: Inputs) -> DataFrame:
     """How far each seed file in use agrees with the backup that would replace it."""
-    landing = Landing(spark, folder)
-    lines = history.scan_ratio_csv(landing.read("ratio_files"))
+    landing = Landing.at(spark, folder)
+    lines = materialize(history.scan_ratio_csv(landing.read("ratio_files")))
     return audits.seed_backup_reconciliation(lines, landing.read("backup_pairs"))
 
 
-def scaled_ratio_error(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def scaled_ratio_error(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN) -> DataFrame:
     """How wrong, year by year, a P/E scaled from today's EPS is."""
-    recorded = inputs.load_history(Landing(spark, folder), run)
+    recorded = RunInputs(Landing.at(spark, folder), run).history()
     return audits.scaled_ratio_error(loading.scaled_ratio(spark, folder, run), recorded)
 
 
-def ticks_outside_bar_range(spark: SparkSession, folder: str) -> DataFrame:
+def ticks_outside_bar_range(spark: SparkSession, folder: Inputs) -> DataFrame:
     """Trades that the provider's monthly bars cannot account for."""
-    landing = Landing(spark, folder)
+    landing = Landing.at(spark, folder)
     return audits.ticks_outside_bar_range(landing.read("ticks"), landing.read("raw_bars"))
 
 
-def triage_quote_responses(spark: SparkSession, folder: str) -> DataFrame:
+def triage_quote_responses(spark: SparkSession, folder: Inputs) -> DataFrame:
     """The outcome of every quote response. The refused ones are set aside in a report."""
     reports = Reports(spark, scratch_folder(spark, "triage"))
-    return triage.triage(Landing(spark, folder).read("quote_responses"), reports)
+    return triage.triage(Landing.at(spark, folder).read("quote_responses"), reports)
 
 
-def feed_outages(spark: SparkSession, folder: str) -> DataFrame:
+def feed_outages(spark: SparkSession, folder: Inputs) -> DataFrame:
     """Each feed's runs of failed fetches, with start, length and recovery."""
-    responses = Landing(spark, folder).read("quote_responses")
+    responses = Landing.at(spark, folder).read("quote_responses")
     return feeds.feed_outages(quotes.triage_responses(responses))
 
 
-def feed_key_drift(spark: SparkSession, folder: str) -> DataFrame:
+def feed_key_drift(spark: SparkSession, folder: Inputs) -> DataFrame:
     """The keys and value types that each feed sends per month, to catch a change of format."""
-    return feeds.feed_key_drift(Landing(spark, folder).read("quote_responses"))
+    return feeds.feed_key_drift(Landing.at(spark, folder).read("quote_responses"))
 
 
-def unmapped_feed_names(spark: SparkSession, folder: str) -> DataFrame:
+def unmapped_feed_names(spark: SparkSession, folder: Inputs) -> DataFrame:
     """Names in the feeds that match no tracked symbol."""
-    landing = Landing(spark, folder)
+    landing = Landing.at(spark, folder)
     return feeds.unmapped_feed_names(landing.read("quote_responses"), landing.read("symbols"))
 
 
-def conform_staged_rows(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def conform_staged_rows(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN) -> DataFrame:
     """Staged rows in the table's types, marking those with a value that does not fit."""
-    staged = Landing(spark, folder).read_as_sent("staged_rows")
+    staged = Landing.at(spark, folder).read_as_sent("staged_rows")
     overflowed = constraints.has_overflowed().alias("overflowed")
     conformed = constraints.prepare_for_storage(staged, run.time)
     return conformed.select("row_id", "batch_id", *VALUATION_COLUMNS, overflowed)
 
 
-def constraint_violations(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def constraint_violations(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN) -> DataFrame:
     """Every staged row that the valuation table would refuse, with each rule that it breaks."""
-    staged = Landing(spark, folder).read_as_sent("staged_rows")
+    staged = Landing.at(spark, folder).read_as_sent("staged_rows")
     return constraints.constraint_violations(constraints.check_batches(staged, run.time))
+
+
+def bar_revisions(spark: SparkSession, folder: Inputs) -> DataFrame:
+    """Months that the price provider sent again with other values."""
+    return revisions.bar_revisions(Landing.at(spark, folder).read("raw_bars"))
+
+
+def eps_restatements(spark: SparkSession, folder: Inputs) -> DataFrame:
+    """Periods whose published EPS was restated, by how much and how late."""
+    return revisions.eps_restatements(Landing.at(spark, folder).read("published_eps"))
+
+
+def feed_disagreement(spark: SparkSession, folder: Inputs) -> DataFrame:
+    """Which feeds stray from the others. It matters because the last feed to quote a name wins."""
+    responses = Landing.at(spark, folder).read("quote_responses")
+    return feeds.feed_disagreement(quotes.symbol_quotes(responses))
+
+
+def frozen_ratio_runs(spark: SparkSession, folder: Inputs) -> DataFrame:
+    """Stretches in which a stored P/E stood still while the price moved."""
+    return trends.frozen_ratio_runs(Landing.at(spark, folder).read("stored_valuations"))
+
+
+def source_counts(spark: SparkSession, folder: Inputs) -> DataFrame:
+    """Per year, how much of the stored table has a P/E and from which sources."""
+    stored = Landing.at(spark, folder).read("stored_valuations")
+    return coverage.source_counts(stored.withColumn("year", F.year("date")), by=["year"])
+
+
+def stale_tickers(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN) -> DataFrame:
+    """Tracked tickers whose stored P/E is out of date, and what it takes to bring each up to date."""
+    landing = Landing.at(spark, folder)
+    built = materialize(RunInputs(landing, run).valuations())
+    _, refused = refresh.validate(built)
+    stored, symbols = landing.read("stored_valuations"), run.restrict(landing.read("symbols"))
+    return coverage.stale_tickers(stored, built, refused, symbols, run.month)

@@ -1,12 +1,2 @@
 -- Each tracked ticker's ratio in every usable snapshot.
-WITH deciding AS (
-    SELECT *, try_cast(trim(ratio_text, ' ') AS DOUBLE) AS number
-    FROM {{named_entries}} JOIN symbols USING (symbol)
-    WHERE ratio_text IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY snapshot_id, ticker ORDER BY place) = 1
-)
-SELECT snapshot_id, ticker, fetched_at, nullif(number, 'NaN') AS pe_ratio
-FROM deciding
-WHERE ratio_text = 'NaN'
-    OR isfinite(number)
-    AND regexp_full_match(ratio_text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+SELECT snapshot_id, ticker, fetched_at, pe_ratio FROM {{symbol_quotes}} JOIN symbols USING (symbol)

@@ -13,6 +13,9 @@ WITH chosen AS (
         ][1] AS ratio
     FROM {{quote_entries}}
 )
-SELECT snapshot_id, fetched_at, place, upper(name ->> '$') AS symbol, ratio ->> '$' AS ratio_text
+SELECT
+    feed_id, snapshot_id, fetched_at, place,
+    upper(name ->> '$') AS symbol,
+    ratio ->> '$' AS ratio_text
 FROM chosen
 WHERE json_type(name) = 'VARCHAR'

@@ -11,7 +11,7 @@ from earnlens.jobs import catch_up, refresh, seed, updates
 from earnlens.session import materialize, scratch_folder
 from earnlens.settings import DEFAULT_RUN, Run
 from earnlens.sources import exports
-from earnlens.sources.landing import Landing
+from earnlens.sources.landing import Inputs, Landing
 from earnlens.sources.valuation_table import ValuationTable, create_valuation_table
 
 _NEWEST_CHANGE = """
@@ -28,68 +28,68 @@ def working_copy(landing: Landing) -> ValuationTable:
     return table
 
 
-def monthly_refresh(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def monthly_refresh(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN) -> DataFrame:
     """The valuation table after a refresh from provider bars, history and live quotes."""
-    landing = Landing(spark, folder)
+    landing = Landing.at(spark, folder)
     table = working_copy(landing)
     refresh.refresh(landing, table, run)
     return table.read()
 
 
-def refresh_change_set(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def refresh_change_set(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN) -> DataFrame:
     """What a refresh would insert, fill, change or erase. No table is written."""
-    landing = Landing(spark, folder)
+    landing = Landing.at(spark, folder)
     return refresh.dry_run(landing, landing.read("stored_valuations"), run)
 
 
-def backfill_from_ticks(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def backfill_from_ticks(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN) -> DataFrame:
     """A new valuation table filled with months rolled up from trades."""
     table = ValuationTable(spark, scratch_folder(spark, "valuations"))
-    refresh.backfill(Landing(spark, folder), table, run)
+    refresh.backfill(Landing.at(spark, folder), table, run)
     return table.read()
 
 
 def scheduled_catch_up(
-    spark: SparkSession, folder: str, run: Run = DEFAULT_RUN, since: date = date(2025, 3, 1)
+    spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN, since: date = date(2025, 3, 1)
 ) -> DataFrame:
     """The log of working off every monthly run that has been due from the month `since` on."""
-    landing = Landing(spark, folder)
+    landing = Landing.at(spark, folder)
     table = working_copy(landing)
     catch_up.catch_up(landing, table, catch_up.due_runs(since, run))
     return catch_up.run_log(table)
 
 
-def upsert_valuations(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def upsert_valuations(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN) -> DataFrame:
     """The valuation table after all staged batches that keep its rules."""
-    return _after_upsert(Landing(spark, folder), run, preserve_known=False)
+    return _after_upsert(Landing.at(spark, folder), run, preserve_known=False)
 
 
-def upsert_preserve_known(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def upsert_preserve_known(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN) -> DataFrame:
     """The valuation table after the staged batches, where no missing P/E erases a known one."""
-    return _after_upsert(Landing(spark, folder), run, preserve_known=True)
+    return _after_upsert(Landing.at(spark, folder), run, preserve_known=True)
 
 
 def valuation_revision_history(
-    spark: SparkSession, folder: str, run: Run = DEFAULT_RUN
+    spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN
 ) -> DataFrame:
     """The versions that the staged batches overwrite, with the batches between which each held."""
-    landing = Landing(spark, folder)
+    landing = Landing.at(spark, folder)
     staged, stored = landing.read_as_sent("staged_rows"), landing.read("stored_valuations")
     path = scratch_folder(spark, "revisions")
     return updates.record_revisions(staged, stored, path, run.time).read()
 
 
-def apply_published_eps(spark: SparkSession, folder: str) -> DataFrame:
+def apply_published_eps(spark: SparkSession, folder: Inputs) -> DataFrame:
     """The valuation table with published in place of implied EPS, and the P/E that follows."""
-    landing = Landing(spark, folder)
+    landing = Landing.at(spark, folder)
     table = working_copy(landing)
     updates.apply_published_eps(landing.read("published_eps"), table)
     return table.read()
 
 
-def views_after_upsert(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def views_after_upsert(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN) -> DataFrame:
     """What SQL users see in the two views, before and after the staged batches are applied."""
-    landing, name = Landing(spark, folder), f"valuations_{uuid4().hex}"
+    landing, name = Landing.at(spark, folder), f"valuations_{uuid4().hex}"
     table = create_valuation_table(spark, name, working_copy(landing).path)
     views = {"latest": f"{name}_latest", "yoy": f"{name}_yoy"}
     before = materialize(spark.sql(_NEWEST_CHANGE, views | {"phase": "before"}))
@@ -97,17 +97,17 @@ def views_after_upsert(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN)
     return before.unionByName(spark.sql(_NEWEST_CHANGE, views | {"phase": "after"}))
 
 
-def export_json_batches(spark: SparkSession, folder: str) -> DataFrame:
+def export_json_batches(spark: SparkSession, folder: Inputs) -> DataFrame:
     """The stored valuations as read back from JSON batches of at most 500 records."""
     path = scratch_folder(spark, "json-export")
-    exports.export_json_batches(Landing(spark, folder).read("stored_valuations"), path)
+    exports.export_json_batches(Landing.at(spark, folder).read("stored_valuations"), path)
     return exports.read_json_batches(spark, path)
 
 
-def roll_quotes_into_seed(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def roll_quotes_into_seed(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN) -> DataFrame:
     """History extended by finished months' last quotes, as read back from its CSV files."""
     path = scratch_folder(spark, "seed-export")
-    seed.roll_quotes_into_seed(Landing(spark, folder), path, run)
+    seed.roll_quotes_into_seed(Landing.at(spark, folder), path, run)
     return exports.read_seed_csv(spark, path)
 
 

@@ -8,57 +8,57 @@ from earnlens.plans.storage import working_copy
 from earnlens.session import scratch_folder
 from earnlens.settings import DEFAULT_RUN, Run
 from earnlens.sources.keyed_table import KeyedTable
-from earnlens.sources.landing import Landing
+from earnlens.sources.landing import Inputs, Landing
 from earnlens.streaming import bars, monitors, upserts
 
 
-def refresh_stream(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def refresh_stream(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN) -> DataFrame:
     """The valuation table after every landed quote has updated its own month."""
-    landing = Landing(spark, folder)
+    landing = Landing.at(spark, folder)
     table = working_copy(landing)
     upserts.refresh_stream(landing, table, run).awaitTermination()
     return table.read()
 
 
-def stream_staged_upserts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_staged_upserts(spark: SparkSession, folder: Inputs) -> DataFrame:
     """The valuation table after the staged rows have streamed in and the newest have won."""
-    landing = Landing(spark, folder)
+    landing = Landing.at(spark, folder)
     table = working_copy(landing)
     upserts.stream_staged_upserts(landing, table).awaitTermination()
     return table.read()
 
 
-def stream_monthly_bars(spark: SparkSession, folder: str) -> DataFrame:
+def stream_monthly_bars(spark: SparkSession, folder: Inputs) -> DataFrame:
     """Monthly bars kept current from trades that come late, out of order and twice."""
     path = scratch_folder(spark, "monthly-bars")
-    bars.stream_monthly_bars(Landing(spark, folder), path).awaitTermination()
+    bars.stream_monthly_bars(Landing.at(spark, folder), path).awaitTermination()
     return KeyedTable(spark, path, bars.MONTHLY_BARS).read()
 
 
-def stream_live_valuations(spark: SparkSession, folder: str) -> DataFrame:
+def stream_live_valuations(spark: SparkSession, folder: Inputs) -> DataFrame:
     """Last price, live P/E and implied EPS per ticker and month, from trades and quotes."""
     path = scratch_folder(spark, "live-valuations")
-    bars.stream_live_valuations(Landing(spark, folder), path).awaitTermination()
+    bars.stream_live_valuations(Landing.at(spark, folder), path).awaitTermination()
     return KeyedTable(spark, path, bars.LIVE_VALUATIONS).read()
 
 
-def stream_feed_health(spark: SparkSession, folder: str) -> DataFrame:
+def stream_feed_health(spark: SparkSession, folder: Inputs) -> DataFrame:
     """Each feed's daily successes and failures, with an alert for days without a usable response."""
     path = scratch_folder(spark, "feed-health")
-    monitors.stream_feed_health(Landing(spark, folder), path).awaitTermination()
+    monitors.stream_feed_health(Landing.at(spark, folder), path).awaitTermination()
     return KeyedTable(spark, path, monitors.FEED_HEALTH).read()
 
 
-def stream_valuation_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_valuation_alerts(spark: SparkSession, folder: Inputs) -> DataFrame:
     """One alert a day when a live P/E is very cheap or very dear against the stored history."""
-    landing, path = Landing(spark, folder), scratch_folder(spark, "valuation-alerts")
+    landing, path = Landing.at(spark, folder), scratch_folder(spark, "valuation-alerts")
     stored = landing.read("stored_valuations")
     monitors.stream_valuation_alerts(landing, stored, path).awaitTermination()
     return KeyedTable(spark, path, monitors.VALUATION_ALERTS).read()
 
 
-def stream_ratio_jumps(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ratio_jumps(spark: SparkSession, folder: Inputs) -> DataFrame:
     """Live quotes that leap from the one before, the usual sign of a feed error."""
     path = scratch_folder(spark, "ratio-jumps")
-    monitors.stream_ratio_jumps(Landing(spark, folder), path).awaitTermination()
+    monitors.stream_ratio_jumps(Landing.at(spark, folder), path).awaitTermination()
     return KeyedTable(spark, path, monitors.RATIO_JUMPS).read()

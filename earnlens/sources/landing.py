@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,24 +16,27 @@ from earnlens.sources.schemas import INPUT_SCHEMAS
 class Landing:
     """Inputs under `folder`: one Parquet file or folder `<name>.parquet` per input.
 
-    If `seed_folder` is given, the seed files are read from there instead of from `ratio_files`.
-    `bytes_per_batch` bounds how much a stream takes on at once; the rest follows in later batches.
+    A frame in `supplied` takes the place of the input of that name. `bytes_per_batch` bounds how
+    much a stream takes on at once; the rest follows in later batches.
     """
 
     spark: SparkSession
     folder: str
-    seed_folder: str | None = None
+    supplied: Mapping[str, DataFrame] = field(default_factory=dict)
     bytes_per_batch: int = 64 * 2**30
 
+    @classmethod
+    def at(cls, spark: SparkSession, inputs: Inputs) -> Landing:
+        return inputs if isinstance(inputs, cls) else cls(spark, str(inputs))
+
     def read(self, name: str) -> DataFrame:
-        if name == "ratio_files" and self.seed_folder is not None:
-            return read_seed_folder(self.spark, self.seed_folder)
+        if name in self.supplied:
+            return self.supplied[name]
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self._path(name))
 
     def read_optional(self, name: str) -> DataFrame:
         """Like `read`, but an input that has not landed has no rows."""
-        seeded = name == "ratio_files" and self.seed_folder is not None
-        if files.exists(self.spark, self.seed_folder if seeded else self._path(name)):
+        if name in self.supplied or files.exists(self.spark, self._path(name)):
             return self.read(name)
         return no_rows(self.spark, INPUT_SCHEMAS[name])
 
@@ -41,9 +45,11 @@ class Landing:
 
         The difference matters for writes: an omitted column takes a default, a null does not.
         """
+        rows = self.read(name)
+        if name in self.supplied:
+            return rows
         sent = self.spark.read.option("mergeSchema", True).parquet(self._path(name)).columns
-        rows, present = self.read(name), {column.lower() for column in sent}
-        return rows.select([column for column in rows.columns if column in present])
+        return rows.select([column for column in rows.columns if column in map(str.lower, sent)])
 
     def stream(self, name: str) -> DataFrame:
         """The input as a stream of the files that land in it."""
@@ -57,8 +63,14 @@ class Landing:
         return f"{self.folder}/{name}.parquet"
 
 
+# What a named query reads: the path of a landing folder, or one that is already opened.
+Inputs = str | Landing
+
+
 def read_seed_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """`(ticker, content)` of the files `<ticker>.csv`; the content is null unless it is UTF-8."""
+    """The files `<ticker>.csv` as the input `ratio_files`. Content that is not UTF-8 is null."""
+    if not files.exists(spark, folder):
+        return no_rows(spark, INPUT_SCHEMAS["ratio_files"])
     found = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
     return found.select(
         F.regexp_extract("path", r"([^/]*)\.csv\z", 1).alias("ticker"),

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from earnlens.functions.dates import midnight, utc_day, utc_month
 from earnlens.operators import upserts
 from earnlens.operators.constraints import is_storable, prepare_for_storage
-from earnlens.operators.prices import monthly_prices
+from earnlens.operators.prices import monthly_prices, scan_price_window
 from earnlens.operators.quotes import symbol_quotes, without_zeros
 from earnlens.operators.selection import keep_last, overlay
 from earnlens.operators.valuations import implied_eps
@@ -58,8 +58,9 @@ def refresh_stream(
         if first_month is None:
             return
         recent = F.col("bar_ts") >= midnight(first_month - timedelta(days=1))
-        bars = monthly_prices(landing.read("raw_bars").where(recent), run or Run.now())
-        named = bars.join(landing.read("symbols").select("ticker", "symbol"), "ticker")
+        bars = scan_price_window(landing.read("raw_bars").where(recent), run or Run.now())
+        symbols = landing.read("symbols").select("ticker", "symbol")
+        named = monthly_prices(bars).join(symbols, "ticker")
         rows = quotes.join(lookup_table(named), ["symbol", "date"]).withColumns(
             {"pe_source": F.lit(LIVE), "updated_at": F.col("fetched_at")}
         )
