@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from datetime import date, datetime, timezone
@@ -61,6 +62,34 @@ def stored(ticker: str, when: str | date, ratio=None, **others) -> dict:
     return row | {"updated_at": "2025-01-01T00:00"} | others
 
 
+def bar(number: int, ticker: str, when: str, close: float | None = 100.0, **others) -> dict:
+    """A provider's bar that needs no adjustment."""
+    prices = dict.fromkeys(("open", "high", "low", "close", "adj_close"), close)
+    return {"bar_id": number, "ticker": ticker, "bar_ts": when, "volume": 1} | prices | others
+
+
+def response(number: int, when: str, *entries, **others) -> dict:
+    """A quote response, made up for the tests, whose `data` holds `entries`."""
+    return {
+        "snapshot_id": number,
+        "feed_id": 1,
+        "fetched_at": when,
+        "status": 200,
+        "content_type": "application/json",
+        "body": json.dumps({"data": entries}),
+    } | others
+
+
+def staged(number: int, batch: int, ticker: str | None, when: str | None, ratio=None, **others) -> dict:
+    return {"row_id": number, "batch_id": batch} | stored(ticker, when, ratio, **others)
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan as it was run, after adaptive execution has had its say."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def rows(result: DataFrame, *columns: str) -> list[tuple]:
     """The result as sorted tuples, with decimals as floats."""
     table = (result.select(*columns) if columns else result).toArrow()
