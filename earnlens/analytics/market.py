@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earnlens.analytics.series import monthly_rows, months_away, valued_months
+from earnlens.operators.lookup import Lookup
 from earnlens.operators.medians import exact_median
-from earnlens.session import lookup_table, materialize
+from earnlens.session import materialize
 
 # Implied earnings beyond these percentages of the month before have jumped.
 _FALL_PERCENT, _RISE_PERCENT = 85, 115
@@ -51,7 +52,7 @@ def cheapest_in_sector(valuations: DataFrame, symbols: DataFrame, count: int = 5
     lowest = tied.withColumn("place", F.row_number().over(rising)).where(F.col("place") <= count)
     rank = (F.sum("tied").over(rising) - F.col("tied") + 1).cast("int")
     ranks = lowest.withColumn("pe_rank", rank).where(F.col("pe_rank") <= count).join(peers, group)
-    return rows.join(lookup_table(ranks), [*group, "pe_ratio"]).select(
+    return Lookup(ranks).join(rows, [*group, "pe_ratio"]).select(
         *group,
         "ticker",
         "pe_ratio",

@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 from earnlens.analytics.series import monthly_rows, months_away, timeline, valued_months
 from earnlens.functions.numbers import hundredths
+from earnlens.operators.lookup import Lookup
 from earnlens.operators.medians import exact_median
-from earnlens.session import lookup_table, materialize
+from earnlens.session import materialize
 
 # A percentile says little until this many earlier months stand behind it.
 MIN_HISTORY = 36
 
 HORIZONS = (12, 36, 60)
 
+# More hundredths than any stored ratio has. Null stands in line here.
+_LAST = 10**8
+
 
 def percent_rank(lower: Column, total: Column) -> Column:
     """From 0 to 100, given how many of `total` rows are lower. An only row gets 0."""
@@ -35,20 +39,19 @@ def ratio_percentile_pooled(valuations: DataFrame) -> DataFrame:
     Rows are counted per distinct ratio, and the counts are summed up in bands 100 wide. The stored
     type allows 10,000 ratios in a band and 20,000 bands, which bounds both windows.
     """
-    counts = valuations.groupBy(F.col("pe_ratio").alias("ratio")).agg(F.count("*").alias("rows"))
-    null_band = 10**6
-    band = F.coalesce(F.floor(F.col("ratio") / 100).cast("int"), F.lit(null_band))
-    counts = materialize(counts.withColumn("band", band))
+    keyed = valuations.withColumn("cents", F.coalesce(hundredths(F.col("pe_ratio")), F.lit(_LAST)))
+    counts = keyed.groupBy("cents").agg(F.count("*").alias("rows"))
+    counts = materialize(counts.withColumn("band", F.floor(F.col("cents") / 10_000)))
 
-    earlier = (Window.unboundedPreceding, -1)
+    rows = F.col("rows")
     bands = counts.groupBy("band").agg(
-        F.sum(F.sum("rows")).over(Window.orderBy("band").rowsBetween(*earlier)).alias("below_band"),
-        F.sum(F.sum("rows")).over(Window.partitionBy()).alias("total"),
+        (F.sum(F.sum(rows)).over(Window.orderBy("band")) - F.sum(rows)).alias("below_band"),
+        F.sum(F.sum(rows)).over(Window.partitionBy()).alias("total"),
     )
-    in_band = F.sum("rows").over(Window.partitionBy("band").orderBy("ratio").rowsBetween(*earlier))
-    percentile = percent_rank(F.zeroifnull("below_band") + F.zeroifnull(in_band), F.col("total"))
-    ranks = counts.join(F.broadcast(bands), "band").select("ratio", percentile.alias("pe_percentile"))
-    ranked = valuations.join(lookup_table(ranks), F.col("pe_ratio").eqNullSafe(F.col("ratio")))
+    below_in_band = F.sum(rows).over(Window.partitionBy("band").orderBy("cents")) - rows
+    percentile = percent_rank(F.col("below_band") + below_in_band, F.col("total"))
+    ranks = counts.join(F.broadcast(bands), "band").withColumn("pe_percentile", percentile)
+    ranked = Lookup(ranks.select("cents", "pe_percentile")).join(keyed, "cents")
     return ranked.select("ticker", "date", "pe_ratio", "pe_percentile")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from earnlens.analytics.series import months_away, valued_months
 from earnlens.functions.numbers import hundredths
 from earnlens.models.arrays import calendar_matrix, series_arrays
-from earnlens.session import lookup_table
+from earnlens.operators.lookup import Lookup
 
 # Below this share of their sum of squares, the variance of some changes may be rounding noise.
 _NOISE = 1e-8
@@ -33,7 +33,7 @@ def peer_comovement(
     series = (
         series_arrays(changes.where(F.isnotnull("change")), change=F.col("change"))
         .where(F.size("month") >= min_months)
-        .join(listed.join(lookup_table(blocks), "feed_id"), "ticker")
+        .join(Lookup(blocks).join(listed, "feed_id"), "ticker")
         .withColumn("block", F.pmod(F.xxhash64("ticker"), F.col("blocks")))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("tile", F.sort_array(F.array("block", "partner")))

@@ -2,37 +2,40 @@
 
 A real move of the ratio comes with a move of the price, is often shared by the sector, and leaves
 the implied earnings in line with their neighbours and with published EPS. Nobody has labelled the
-errors, so rows are modelled as a mixture of a sound and a faulty class, and EM learns how common
-faults are and how each piece of evidence looks in either class.
+errors, so rows are modelled as a mixture of sound rows and several kinds of fault, and EM learns
+how common each kind is and what its evidence looks like.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earnlens.functions.dates import month_number
 from earnlens.models.regression import clamp
+from earnlens.operators.lookup import Lookup
 from earnlens.operators.valuations import latest_releases
-from earnlens.session import lookup_table, materialize
+from earnlens.session import materialize
 from earnlens.sources.schemas import VALUATION_KEY
 
-# Distances in logs, each taken to be exponentially distributed within a class, and yes-no signs.
+# The evidence: distances in logs, exponentially distributed within a kind, and yes-or-no signs.
 _GAPS = ("earnings_gap", "published_gap", "sector_gap")
-_SIGNS = ("frozen", "wrong_sign")
-
-# What EM starts from: the faulty share, then each class's mean gaps and chances of the signs.
-_FIRST_SHARE = 0.01
-_FIRST_SOUND = (0.01, 0.01, 0.05, 0.005, 0.001)
-_FIRST_FAULTY = (1.0, 1.0, 1.0, 0.3, 0.3)
-
-# The starting values weigh as much as this many rows, which keeps a clean table from having its
-# ordinary rows divided into two classes.
+_SIGNS = ("unchanged", "odd_sign")
+
+# For each kind of row: the share and the mean gaps that EM starts from, and the chances of the
+# signs. Those stay fixed, because they are what tells the kinds apart.
+_KINDS = {
+    "sound": (0.99, 0.01, 0.01, 0.05, 0.005, 0.0001),
+    "spike": (0.004, 1.0, 1.0, 1.0, 0.005, 0.0001),
+    "frozen": (0.003, 0.05, 0.05, 0.05, 0.9, 0.0001),
+    "zero_or_wrong_sign": (0.003, 0.02, 0.02, 0.05, 0.1, 0.99),
+}
+
+# The starting values weigh as much as this many rows of each kind, which keeps a kind that the
+# table lacks from drifting off to claim ordinary rows.
 _PRIOR_ROWS = 50
-_EM_STEPS = 50
+_EM_STEPS = 30
 
 # Rows on each side that a value is compared with, and months for which published EPS stays fresh.
 _NEIGHBOURS, _FRESH_MONTHS = 3, 6
@@ -44,31 +47,26 @@ def suspect_ratio_scores(
     """Every stored ratio with the probability that it is wrong, and the evidence for that.
 
     `log_odds` orders rows whose `suspect_score` is all but 1. `expected_pe` is the ratio that the
-    neighbouring months' earnings suggest, and `reason` names the fault of rows more likely wrong
-    than right.
+    neighbouring months' earnings suggest, and `reason` names the likeliest fault of rows that are
+    more likely wrong than right.
     """
     own = materialize(_own_evidence(valuations, published, symbols))
     shared = own.groupBy("sector", "month").agg(F.avg(clamp(F.col("swing"), 0.5)).alias("shared"))
-    evidence = own.join(lookup_table(shared), ["sector", "month"]).withColumn(
-        "sector_gap", F.col("swing") - F.col("shared")
-    )
-    scored = evidence.withColumn("log_odds", _learn_log_odds(evidence))
-    decades = F.abs("earnings_gap") / math.log(10)
-    reason = (
-        F.when(F.col("log_odds") <= 0, None)
-        .when(F.col("pe_ratio") == 0, "zero")
-        .when(F.col("wrong_sign"), "wrong_sign")
-        .when((decades > 0.5) & (F.abs(decades - F.round(decades)) < 0.1), "misplaced_point")
-        .when(F.col("frozen"), "frozen")
-        .otherwise("spike")
-    )
+    evidence = Lookup(shared).join(own, ["sector", "month"])
+    evidence = evidence.withColumn("sector_gap", F.col("swing") - F.col("shared"))
+
+    faults = _learn_log_odds(evidence)
+    likeliest = F.greatest(*faults)
+    any_fault = likeliest + F.log(sum(F.exp(F.col(kind) - likeliest) for kind in faults))
+    reason = F.coalesce(*(F.when(F.col(kind) == likeliest, kind) for kind in faults))
+    scored = evidence.withColumns(faults).withColumn("log_odds", any_fault)
     return scored.select(
         "ticker",
         "date",
         "pe_ratio",
         (1 / (1 + F.exp(-F.col("log_odds")))).alias("suspect_score"),
         "log_odds",
-        reason.alias("reason"),
+        F.when(F.col("log_odds") > 0, reason).alias("reason"),
         "expected_pe",
         *_GAPS,
     )
@@ -78,7 +76,7 @@ def _own_evidence(valuations: DataFrame, published: DataFrame, symbols: DataFram
     """What a ticker's own rows and releases say about each of its ratios."""
     ratio, by_date = F.col("pe_ratio"), Window.partitionBy("ticker").orderBy("date")
     releases = latest_releases(published).select(
-        *VALUATION_KEY, F.struct(month_number("date").alias("month"), "eps_ttm").alias("release")
+        *VALUATION_KEY, F.struct("date", "eps_ttm").alias("release")
     )
     rows = (
         valuations.where(ratio.isNotNull())
@@ -87,85 +85,76 @@ def _own_evidence(valuations: DataFrame, published: DataFrame, symbols: DataFram
         .withColumn("release", F.max("release").over(by_date))
         .where(ratio.isNotNull())
     )
-    fresh = F.col("month") - F.col("release.month") <= _FRESH_MONTHS
+    fresh = F.col("month") - month_number("release.date") <= _FRESH_MONTHS
     eps = F.when(fresh, F.col("release.eps_ttm"))
     level = F.log(F.abs(ratio))
     earnings = F.log("close") - level
-    usual_sign = F.signum(F.sum(F.signum(ratio)).over(_neighbourhood()))
-    unchanged = ratio.eqNullSafe(F.lag(ratio).over(by_date))
-    evidence = rows.select(
+    # Adjusted closes drift slowly away from published EPS, so only a sudden `drift` counts.
+    logs = {"level": level, "earnings": earnings, "drift": earnings - F.log(F.abs(eps))}
+    usual = _with_local_medians(rows, logs | {"sign": F.signum(F.nullif(ratio, F.lit(0)))})
+
+    gap, drift = F.expr("earnings - usual_earnings"), F.expr("drift - usual_drift")
+    unchanged = (ratio == F.lag(ratio).over(by_date)) & (rows.close != F.lag("close").over(by_date))
+    sign_fits = F.greatest(ratio * F.col("usual_sign") > 0, ratio * eps > 0, F.lit(False))
+    evidence = usual.select(
         *VALUATION_KEY,
         "month",
         ratio,
-        _off_median(level).alias("swing"),
-        _off_median(earnings).alias("earnings_gap"),
-        # Adjusted closes drift slowly away from published EPS, so only a sudden gap counts.
-        _off_median(earnings - F.log(F.abs(eps))).alias("published_gap"),
-        (unchanged & (F.col("close") != F.lag("close").over(by_date))).alias("frozen"),
-        ((ratio * usual_sign <= 0) & ~F.coalesce(ratio * eps > 0, F.lit(False))).alias("wrong_sign"),
-        (usual_sign * F.col("close") / F.exp(_local_median(earnings))).alias("expected_pe"),
+        F.expr("usual_sign * close / exp(usual_earnings)").alias("expected_pe"),
+        F.expr("level - usual_level").alias("swing"),
+        gap.alias("earnings_gap"),
+        # Releases hold errors too. They may clear a row or confirm a gap, but not accuse it alone.
+        (F.least(F.abs(drift), F.abs(gap)) * F.signum(drift)).alias("published_gap"),
+        unchanged.alias("unchanged"),
+        (~sign_fits).alias("odd_sign"),
     )
-    # Releases hold errors too. They may clear a row or confirm a gap, but not accuse it alone.
-    confirmed = F.least(F.abs("published_gap"), F.abs("earnings_gap")) * F.signum("published_gap")
     sectors = symbols.select("ticker", "sector")
-    return (
-        evidence.withColumn("published_gap", confirmed)
-        .join(sectors, "ticker", "left")
-        .fillna({"sector": "unknown"})
-    )
-
+    return evidence.join(sectors, "ticker", "left").fillna({"sector": "unknown"})
 
-def _neighbourhood() -> WindowSpec:
-    return Window.partitionBy("ticker").orderBy("date").rowsBetween(-_NEIGHBOURS, _NEIGHBOURS)
 
+def _with_local_medians(rows: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Add `values`, and as `usual_<name>` their medians over each row and its neighbours.
 
-def _local_median(value: Column) -> Column:
-    """The median over a row and its neighbours. It follows a lasting shift but not a spike."""
-    around = F.collect_list(value).over(_neighbourhood())
-    return F.get(F.sort_array(around), F.floor(F.count(value).over(_neighbourhood()) / 2).cast("int"))
-
-
-def _off_median(value: Column) -> Column:
-    return value - _local_median(value)
+    Such a median follows a lasting shift but not a spike.
+    """
+    near = Window.partitionBy("ticker").orderBy("date").rowsBetween(-_NEIGHBOURS, _NEIGHBOURS)
+    lists = {f"usual_{name}": F.collect_list(name).over(near) for name in values}
+    medians = {name: F.get(F.sort_array(name), F.shiftright(F.size(name), 1)) for name in lists}
+    return rows.withColumns(values).withColumns(lists).withColumns(medians)
 
 
-def _learn_log_odds(evidence: DataFrame) -> Column:
-    """Fit the mixture, and return the log odds of the faulty class as an expression.
+def _learn_log_odds(evidence: DataFrame) -> dict[str, Column]:
+    """Fit the mixture, and return each fault's log odds against a sound row as an expression.
 
     Gaps are rounded to half-octaves and counted, so EM runs on a histogram of bounded size.
     """
-    rounded = (F.pow(2.0, F.round(2 * F.log2(F.abs(name) + 0.001)) / 2) for name in _GAPS)
-    signs = (F.col(name).cast("double") for name in _SIGNS)
+    gaps, signs = [F.abs(name) for name in _GAPS], [F.col(name).cast("double") for name in _SIGNS]
+    rounded = (F.pow(2.0, F.round(2 * F.log2(gap + 0.001)) / 2) for gap in gaps)
     cells = np.array(evidence.groupBy(*rounded, *signs).count().collect(), dtype=float)
-    cells = cells.reshape(-1, len(_GAPS) + len(_SIGNS) + 1)
-    share, sound, faulty = _fit_mixture(cells[:, :-1], cells[:, -1])
+    cells = cells.reshape(-1, len(gaps) + len(signs) + 1)
 
-    values = [*(F.abs(name) for name in _GAPS), *(F.col(name).cast("double") for name in _SIGNS)]
-    slopes, offsets = (part.tolist() for part in _log_likelihood_ratio(sound, faulty))
-    terms = (F.zeroifnull(value * a + b) for value, a, b in zip(values, slopes, offsets))
-    return sum(terms, F.lit(math.log(share / (1 - share))))
+    odds = {}
+    against_sound = (part - part[0] for part in _fit_mixture(cells[:, :-1], cells[:, -1]))
+    for kind, prior, slopes, offsets in zip(_KINDS, *(part.tolist() for part in against_sound)):
+        terms = (F.zeroifnull(x * a + b) for x, a, b in zip(gaps + signs, slopes, offsets))
+        odds[kind] = sum(terms, F.lit(prior))
+    del odds["sound"]
+    return odds
 
 
-def _fit_mixture(values: np.ndarray, counts: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """The faulty share and each class's mean of every column of `values`, where NaN is unknown."""
+def _fit_mixture(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Per kind: its log share, and the slope and offset by which each piece of evidence adds to
+    its log likelihood. Evidence that is NaN is unknown and adds nothing.
+    """
     known, filled = np.isfinite(values), np.nan_to_num(values)
-
-    def mean(weights: np.ndarray, prior: tuple[float, ...]) -> np.ndarray:
-        return (weights @ filled + _PRIOR_ROWS * np.array(prior)) / (weights @ known + _PRIOR_ROWS)
-
-    share, sound, faulty = _FIRST_SHARE, np.array(_FIRST_SOUND), np.array(_FIRST_FAULTY)
+    first_shares, first_gaps, signs = np.hsplit(np.array([*_KINDS.values()]), [1, 1 + len(_GAPS)])
+    shares, gaps = first_shares.ravel(), first_gaps
     for _ in range(_EM_STEPS):
-        slopes, offsets = _log_likelihood_ratio(sound, faulty)
-        log_odds = math.log(share / (1 - share)) + filled @ slopes + known @ offsets
-        faults = counts * (1 + np.tanh(log_odds / 2)) / 2
-        share = (faults.sum() + _PRIOR_ROWS * _FIRST_SHARE) / (counts.sum() + _PRIOR_ROWS)
-        sound, faulty = mean(counts - faults, _FIRST_SOUND), mean(faults, _FIRST_FAULTY)
-    return share, sound, faulty
-
-
-def _log_likelihood_ratio(sound: np.ndarray, faulty: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Slope and offset by which each piece of evidence moves the log odds toward faulty."""
-    gaps, signs = slice(len(_GAPS)), slice(len(_GAPS), None)
-    if_absent = np.log((1 - faulty[signs]) / (1 - sound[signs]))
-    slopes = [1 / sound[gaps] - 1 / faulty[gaps], np.log(faulty[signs] / sound[signs]) - if_absent]
-    return np.concatenate(slopes), np.concatenate([np.log(sound[gaps] / faulty[gaps]), if_absent])
+        slopes = np.hstack([-1 / gaps, np.log(signs / (1 - signs))])
+        offsets = np.hstack([-np.log(gaps), np.log(1 - signs)])
+        scores = np.log(shares) + filled @ slopes.T + known @ offsets.T
+        rows = counts * np.exp(scores.T - np.logaddexp.reduce(scores, axis=1))
+        shares = (rows.sum(axis=1) + _PRIOR_ROWS * first_shares.ravel()) / (rows.sum() + _PRIOR_ROWS)
+        sums, sizes = (rows @ part[:, : len(_GAPS)] for part in (filled, known))
+        gaps = (sums + _PRIOR_ROWS * first_gaps) / (sizes + _PRIOR_ROWS)
+    return np.log(shares), slopes, offsets

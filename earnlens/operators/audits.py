@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from earnlens.functions.numbers import is_positive
 from earnlens.operators import history, prices
-from earnlens.session import lookup_table
+from earnlens.operators.lookup import Lookup
 from earnlens.sources.schemas import VALUATION_KEY
 
 
@@ -23,7 +23,7 @@ def ratio_file_audit(files: DataFrame, lines: DataFrame, pairs: DataFrame) -> Da
 def seed_backup_reconciliation(lines: DataFrame, pairs: DataFrame) -> DataFrame:
     """Compare each seed file in use with the backup, date by date."""
     both = history.seed_ratio_table(lines).unionByName(history.backup_ratio_table(pairs))
-    seeded = both.join(lookup_table(history.seeded_tickers(lines)), "ticker", "left_semi")
+    seeded = history.seeded_tickers(lines).join(both, "ticker", "left_semi")
     by_date = seeded.groupBy(VALUATION_KEY).agg(
         *(
             F.max_by("pe_ratio", F.when(F.col("origin") == side, F.col("sequence"))).alias(side)
@@ -61,13 +61,12 @@ def ticks_outside_bar_range(ticks: DataFrame, raw_bars: DataFrame) -> DataFrame:
     Copies are removed from the findings rather than from the whole archive.
     """
     dated = prices.align_to_month(prices.normalize_bars(raw_bars), "bar_ts", "tz_name")
-    ranges = lookup_table(prices.latest_fetch(dated).select(*VALUATION_KEY, "bar_id", "low", "high"))
+    ranges = Lookup(prices.latest_fetch(dated).select(*VALUATION_KEY, "bar_id", "low", "high"))
     below, above = F.col("price") < F.col("low"), F.col("price") > F.col("high")
     finding = F.when(F.isnull("bar_id"), "no_bar").when(below, "below_low").when(above, "above_high")
     crossed = F.when(below, F.col("low")).when(above, F.col("high"))
     return (
-        prices.usable_ticks(ticks)
-        .join(ranges, VALUATION_KEY, "left")
+        ranges.join(prices.usable_ticks(ticks), VALUATION_KEY, "left")
         .select(
             "tick_id", "ticker", "date", "price", finding.alias("finding"), crossed.alias("crossed")
         )

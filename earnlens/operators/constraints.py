@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earnlens.functions.numbers import nan_to_null, whole_part
-from earnlens.session import lookup_table
+from earnlens.operators.lookup import Lookup
 from earnlens.settings import DEFAULT_TICKER
 from earnlens.sources.schemas import (
     DECIMAL_COLUMNS,
@@ -77,8 +77,8 @@ def flag_repeated_keys(conformed: DataFrame, within: list[str]) -> DataFrame:
     Keys are counted by aggregation rather than in a window, so one key may hold any number of rows.
     """
     key = [*within, *VALUATION_KEY]
-    repeated = lookup_table(conformed.groupBy(key).count().where("count > 1"))
-    flagged = conformed.join(repeated, key, "left")
+    repeated = Lookup(conformed.groupBy(key).count().where("count > 1"))
+    flagged = repeated.join(conformed, key, "left")
     rules = F.nvl2("count", F.array_append("broken_rules", REPEATED_KEY), "broken_rules")
     return flagged.withColumn("broken_rules", rules).select(conformed.columns)
 
@@ -96,6 +96,6 @@ def constraint_violations(checked: DataFrame) -> DataFrame:
 
 def split_by_verdict(checked: DataFrame, unit: str) -> tuple[DataFrame, DataFrame]:
     """The accepted and the refused rows, where one bad row refuses all that share its `unit`."""
-    spoiled = lookup_table(checked.where(~is_storable()).select(unit).distinct())
-    accepted = checked.join(spoiled, unit, "left_anti").select(checked.columns)
-    return accepted.drop("broken_rules"), checked.join(spoiled, unit, "left_semi")
+    spoiled = Lookup(checked.where(~is_storable()).select(unit).distinct())
+    accepted = spoiled.join(checked, unit, "left_anti").select(checked.columns)
+    return accepted.drop("broken_rules"), spoiled.join(checked, unit, "left_semi")

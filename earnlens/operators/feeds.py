@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from earnlens.functions import json_values
 from earnlens.functions.dates import utc_day, utc_month
+from earnlens.operators.lookup import Lookup
 from earnlens.operators.medians import exact_median
 from earnlens.operators.quotes import FETCH_ORDER, OUTCOMES, named_entries, scan_quote_snapshots
 from earnlens.operators.selection import keep_last
 from earnlens.operators.sequences import scan_in_order
-from earnlens.session import lookup_table, materialize
+from earnlens.session import materialize
 
 # A quote outside this multiple of the one before it is a jump.
 JUMP_DOWN, JUMP_UP = 0.8, 1.25
@@ -78,11 +79,9 @@ def feed_key_drift(responses: DataFrame) -> DataFrame:
 def unmapped_feed_names(responses: DataFrame, symbols: DataFrame) -> DataFrame:
     """Names that the feeds send but no tracked ticker goes by."""
     names = F.explode(F.array_distinct("entries.symbol")).alias("symbol")
-    tracked = lookup_table(symbols.select("symbol").distinct().withColumn("tracked", F.lit(True)))
+    tracked = Lookup(symbols.select("symbol").distinct().withColumn("tracked", F.lit(True)))
     unmapped = (
-        named_entries(responses)
-        .select(*FETCH_ORDER, names)
-        .join(tracked, "symbol", "left_anti")
+        tracked.join(named_entries(responses).select(*FETCH_ORDER, names), "symbol", "left_anti")
         .groupBy(F.col("symbol").alias("feed_name"))
         .agg(
             F.count_distinct("snapshot_id").alias("snapshots"),
@@ -90,7 +89,7 @@ def unmapped_feed_names(responses: DataFrame, symbols: DataFrame) -> DataFrame:
             F.max("fetched_at").alias("last_seen"),
         )
     )
-    trimmed = unmapped.withColumn("symbol", F.trim("feed_name")).join(tracked, "symbol", "left")
+    trimmed = tracked.join(unmapped.withColumn("symbol", F.trim("feed_name")), "symbol", "left")
     return trimmed.select(*unmapped.columns, F.isnotnull("tracked").alias("matches_when_trimmed"))
 
 
@@ -119,9 +118,9 @@ def feed_disagreement(quotes: DataFrame, min_feeds: int = 3, limit_pct: float =
     dated = quotes.where("pe_ratio > 0").withColumn("day", utc_day("fetched_at"))
     says = materialize(keep_last(dated, [*group, "feed_id"], FETCH_ORDER).drop(*FETCH_ORDER))
     contested = says.groupBy(group).count().where(F.col("count") >= min_feeds)
-    says = says.join(lookup_table(contested), group, "left_semi")
+    says = Lookup(contested).join(says, group, "left_semi")
     gap = 100 * (F.col("pe_ratio") / F.col("median") - 1)
-    compared = says.join(lookup_table(exact_median(says, group, "pe_ratio")), group)
+    compared = Lookup(exact_median(says, group, "pe_ratio")).join(says, group)
     return compared.groupBy("feed_id").agg(
         F.count("*").alias("comparisons"),
         F.count_if(F.abs(gap) > limit_pct).alias("outliers"),

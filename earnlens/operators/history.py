@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from earnlens.functions.csv_text import header_names, split_fields, split_lines, unquote
 from earnlens.functions.dates import parse_day
 from earnlens.functions.numbers import is_finite, parse_number
+from earnlens.operators.lookup import Lookup
 from earnlens.operators.selection import keep_last
-from earnlens.session import lookup_table
 from earnlens.settings import SEED
 from earnlens.sources.schemas import VALUATION_KEY
 
@@ -85,9 +85,9 @@ def file_verdicts(files: DataFrame, lines: DataFrame, min_bytes: int = MIN_BYTES
     )
 
 
-def seeded_tickers(lines: DataFrame) -> DataFrame:
+def seeded_tickers(lines: DataFrame) -> Lookup:
     """The tickers whose seed file is used."""
-    return _line_verdicts(lines).where("verdict = 'ok'").select("ticker")
+    return Lookup(_line_verdicts(lines).where("verdict = 'ok'").select("ticker"))
 
 
 def seed_ratio_table(lines: DataFrame) -> DataFrame:
@@ -118,9 +118,9 @@ def history_with_fallback(lines: DataFrame, pairs: DataFrame) -> DataFrame:
 
     A good file is never topped up from the longer backup, and a bad one contributes nothing.
     """
-    seeded = lookup_table(seeded_tickers(lines))
-    from_seed = seed_ratio_table(lines).join(seeded, "ticker", "left_semi")
-    from_backup = backup_ratio_table(pairs.join(seeded, "ticker", "left_anti"))
+    seeded = seeded_tickers(lines)
+    from_seed = seeded.join(seed_ratio_table(lines), "ticker", "left_semi")
+    from_backup = backup_ratio_table(seeded.join(pairs, "ticker", "left_anti"))
     chosen = from_seed.unionByName(from_backup)
     return keep_last(chosen, VALUATION_KEY, ["sequence"]).drop("sequence")
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earnlens.session import lookup_table
+from earnlens.operators.lookup import Lookup
 
 _BINS = 256
 _SORTABLE_ROWS = 200_000
@@ -32,11 +32,11 @@ def exact_median(
 
     narrowed, bin_of = values, F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BINS / 8)
     while True:
-        ranges = lookup_table(_middle_range(narrowed, keys, bin_of))
+        ranges = Lookup(_middle_range(narrowed, keys, bin_of))
         # Moving the values outside a range onto its ends leaves the middle where it is.
         clamped = F.least(F.greatest(value, low), high)
-        narrowed = values.join(ranges, keys).withColumn("value", clamped)
-        if ranges.where(F.col("unsorted") > sortable_rows).isEmpty():
+        narrowed = ranges.join(values, keys).withColumn("value", clamped)
+        if ranges.table.where(F.col("unsorted") > sortable_rows).isEmpty():
             break
         inner_bin = F.floor((value - low) / (high - low) * _BINS)
         bin_of = F.when(value == low, -1).when(value == high, _BINS + 1).otherwise(inner_bin)

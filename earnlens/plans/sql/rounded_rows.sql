@@ -19,11 +19,11 @@ SELECT
         kept.pe_ratio AS pe_ratio, kept.eps_ttm AS eps_ttm
     ),
     list_distinct([
-        if(kept.open IS NULL AND NOT isnan(open), 'open', NULL),
-        if(kept.high IS NULL AND NOT isnan(high), 'high', NULL),
-        if(kept.low IS NULL AND NOT isnan(low), 'low', NULL),
-        if(kept.close IS NULL AND NOT isnan(close), 'close', NULL),
-        if(kept.pe_ratio IS NULL AND NOT isnan(pe_ratio), 'pe_ratio', NULL),
-        if(kept.eps_ttm IS NULL AND NOT isnan(eps_ttm), 'eps_ttm', NULL)
+        if(kept.open IS NULL AND open::VARCHAR NOT LIKE '%nan', 'open', NULL),
+        if(kept.high IS NULL AND high::VARCHAR NOT LIKE '%nan', 'high', NULL),
+        if(kept.low IS NULL AND low::VARCHAR NOT LIKE '%nan', 'low', NULL),
+        if(kept.close IS NULL AND close::VARCHAR NOT LIKE '%nan', 'close', NULL),
+        if(kept.pe_ratio IS NULL AND pe_ratio::VARCHAR NOT LIKE '%nan', 'pe_ratio', NULL),
+        if(kept.eps_ttm IS NULL AND eps_ttm::VARCHAR NOT LIKE '%nan', 'eps_ttm', NULL)
     ]) AS overflows
 FROM rounded

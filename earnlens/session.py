@@ -6,10 +6,6 @@ import tempfile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Lookup tables are a few short columns wide, so this many rows take some tens of megabytes.
-BROADCAST_ROWS = 500_000
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -53,14 +49,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they survive the loss of any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
-
-
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Prepare the small side of a join whose large side may have hot keys.
-
-    It is broadcast only if a count shows that it is small. Otherwise the join shuffles both
-    sides, and adaptive execution splits the hot partitions. Spark can do that only when no
-    aggregate feeds the join directly, which is the second reason for materializing.
-    """
-    rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows.hint("merge")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from earnlens.functions.dates import utc_month
+from earnlens.operators.lookup import Lookup
 from earnlens.operators.prices import monthly_ohlcv, usable_ticks
 from earnlens.operators.quotes import FETCH_ORDER, symbol_quotes, without_zeros
 from earnlens.operators.valuations import implied_eps
@@ -13,7 +14,7 @@ from earnlens.settings import LIVE, UNAVAILABLE
 from earnlens.sources.keyed_table import KeyedTable, Layout
 from earnlens.sources.landing import Landing
 from earnlens.sources.schemas import VALUATION_KEY
-from earnlens.streaming.runner import join_static, start
+from earnlens.streaming.runner import start
 
 MONTHLY_BARS = Layout(
     "date date, ticker string, open double, high double, low double, close double, "
@@ -51,8 +52,8 @@ def stream_live_valuations(
         *VALUATION_KEY, F.struct("ts", "tick_id", "price").alias("trade")
     )
     named = without_zeros(symbol_quotes(landing.stream("quote_responses")))
-    symbols = landing.read("symbols").select("symbol", "ticker")
-    quotes = join_static(named, symbols, "symbol", spread_by="snapshot_id").select(
+    symbols = Lookup(landing.read("symbols").select("symbol", "ticker"))
+    quotes = symbols.join(named, "symbol").select(
         "ticker",
         utc_month("fetched_at").alias("date"),
         F.struct(*FETCH_ORDER, "pe_ratio").alias("quote"),

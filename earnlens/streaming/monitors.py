@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from earnlens.functions.dates import month_number, utc_day
 from earnlens.operators import feeds
+from earnlens.operators.lookup import Lookup
 from earnlens.operators.quotes import (
     FETCH_ORDER,
     extract_live_ratio,
@@ -15,10 +16,10 @@ from earnlens.operators.quotes import (
     triage_responses,
 )
 from earnlens.operators.selection import keep_last
-from earnlens.session import lookup_table, materialize
+from earnlens.session import materialize
 from earnlens.sources.keyed_table import KeyedTable, Layout
 from earnlens.sources.landing import Landing
-from earnlens.streaming.runner import join_static, start
+from earnlens.streaming.runner import start
 
 
 def _fetch_month() -> Column:
@@ -65,9 +66,9 @@ def stream_valuation_alerts(
     Quotes are judged against `valuations` as they are when the stream starts.
     """
     symbols = landing.read("symbols").select("symbol", "ticker")
-    thresholds = feeds.alert_thresholds(valuations).join(symbols, "ticker")
+    thresholds = Lookup(feeds.alert_thresholds(valuations).join(symbols, "ticker"))
     quotes = symbol_quotes(landing.stream("quote_responses"))
-    alerts = feeds.daily_alerts(join_static(quotes, thresholds, "symbol", spread_by="snapshot_id"))
+    alerts = feeds.daily_alerts(thresholds.join(quotes, "symbol"))
     table = KeyedTable(landing.spark, path, VALUATION_ALERTS)
     return start(alerts, table, "alerts", table.upsert, interval)
 
@@ -94,8 +95,8 @@ def stream_ratio_jumps(landing: Landing, path: str, interval: str | None = None)
 
         earlier = [month for month in archive.partitions() if month < months[0]]
         affected = [month for month in archive.partitions() if month >= months[0]]
-        since = lookup_table(new.groupBy("ticker").agg(F.min("fetched_at").alias("since")))
-        known = archive.read(affected).unionByName(closings.read(earlier)).join(since, "ticker")
+        since = Lookup(new.groupBy("ticker").agg(F.min("fetched_at").alias("since")))
+        known = since.join(archive.read(affected).unionByName(closings.read(earlier)), "ticker")
         predecessors = keep_last(known.where("fetched_at < since"), ["ticker"], FETCH_ORDER)
         found = feeds.ratio_jumps(known.where("fetched_at >= since").unionByName(predecessors))
         flags.rewrite(affected, lambda held: _settled(held, since).unionByName(found))
@@ -107,7 +108,7 @@ def _closing_quotes(quotes: DataFrame) -> DataFrame:
     return keep_last(quotes.withColumn("month", _fetch_month()), ["ticker", "month"], FETCH_ORDER)
 
 
-def _settled(flags: DataFrame, since: DataFrame) -> DataFrame:
+def _settled(flags: DataFrame, since: Lookup) -> DataFrame:
     """The flags that no new quote can affect."""
-    compared = flags.join(since, "ticker", "left")
+    compared = since.join(flags, "ticker", "left")
     return compared.where("since IS NULL OR fetched_at < since").drop("since")

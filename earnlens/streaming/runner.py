@@ -1,4 +1,4 @@
-"""Starting a stream that feeds a table, and joining a stream to a table at rest."""
+"""Starting a stream that feeds a table."""
 
 from __future__ import annotations
 
@@ -6,10 +6,8 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from earnlens import session
 from earnlens.sources.keyed_table import KeyedTable
 
 # Without a watermark, state grows with the input. RocksDB keeps it off the heap, and a change log
@@ -22,8 +20,6 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_SALTS = 32
-
 
 def start(
     stream: DataFrame,
@@ -49,19 +45,6 @@ def start(
         return writer.start()
 
 
-def join_static(stream: DataFrame, static: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Inner join to `static` as it is now: broadcast if a count shows it small, else salted.
-
-    Adaptive execution is off in a stateful stream, so nothing else would split a hot key.
-    """
-    static = session.materialize(static)
-    if static.count() <= session.BROADCAST_ROWS:
-        return stream.join(F.broadcast(static), key)
-    copies = static.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    salted = stream.withColumn("salt", F.pmod(F.hash(spread_by), _SALTS))
-    return salted.join(copies.hint("merge"), [key, "salt"]).drop("salt")
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Fill in settings that the session lacks, just for as long as a stream takes to copy them."""

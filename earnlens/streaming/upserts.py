@@ -15,11 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 from earnlens.functions.dates import midnight, utc_day, utc_month
 from earnlens.operators import upserts
 from earnlens.operators.constraints import is_storable, prepare_for_storage
+from earnlens.operators.lookup import Lookup
 from earnlens.operators.prices import monthly_prices, scan_price_window
 from earnlens.operators.quotes import symbol_quotes, without_zeros
 from earnlens.operators.selection import keep_last, overlay
 from earnlens.operators.valuations import implied_eps
-from earnlens.session import lookup_table, materialize
+from earnlens.session import materialize
 from earnlens.settings import LIVE, Run
 from earnlens.sources.keyed_table import KeyedTable, Layout
 from earnlens.sources.landing import Landing
@@ -60,8 +61,8 @@ def refresh_stream(
         recent = F.col("bar_ts") >= midnight(first_month - timedelta(days=1))
         bars = scan_price_window(landing.read("raw_bars").where(recent), run or Run.now())
         symbols = landing.read("symbols").select("ticker", "symbol")
-        named = monthly_prices(bars).join(symbols, "ticker")
-        rows = quotes.join(lookup_table(named), ["symbol", "date"]).withColumns(
+        named = Lookup(monthly_prices(bars).join(symbols, "ticker"))
+        rows = named.join(quotes, ["symbol", "date"]).withColumns(
             {"pe_source": F.lit(LIVE), "updated_at": F.col("fetched_at")}
         )
         storable = prepare_for_storage(implied_eps(rows)).where(is_storable())

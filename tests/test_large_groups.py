@@ -7,9 +7,8 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from earnlens import session
 from earnlens.cli import NAMED_QUERIES
-from earnlens.operators import audits
+from earnlens.operators import audits, lookup
 from earnlens.operators.medians import exact_median
 from earnlens.operators.sequences import scan_in_order
 from earnlens.plans import sql
@@ -59,7 +58,7 @@ def test_medians_are_exact_however_often_they_are_narrowed(spark, sortable_rows)
 
 
 def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(spark, configure, monkeypatch):
-    monkeypatch.setattr(session, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(lookup, "BROADCAST_ROWS", 0)
     configure(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -79,7 +78,7 @@ def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(spark, configure,
 
 @pytest.mark.parametrize("name", ["feed_outages", "ratio_percentile_pooled", "cheapest_in_sector"])
 def test_results_hold_without_any_broadcast(spark, name, many_partitions, configure, monkeypatch):
-    monkeypatch.setattr(session, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(lookup, "BROADCAST_ROWS", 0)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     folder = data_folder("sf0.01")
     assert_same(NAMED_QUERIES[name](spark, folder), run_sql(folder, sql.statement(name)))

@@ -254,8 +254,8 @@ def test_planted_errors_score_high_and_real_moves_do_not(spark):
     )
     assert scores.where("suspect_score BETWEEN 0 AND 1").count() == len(records)
     assert rows(scores.where("suspect_score > 0.5"), "ticker", "date", "reason") == [
-        ("A", month(10), "misplaced_point"),
-        ("A", month(25), "misplaced_point"),
-        ("A", month(40), "zero"),
-        ("A", month(55), "wrong_sign"),
+        ("A", month(10), "spike"),
+        ("A", month(25), "spike"),
+        ("A", month(40), "zero_or_wrong_sign"),
+        ("A", month(55), "zero_or_wrong_sign"),
     ]

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from earnlens import session
+from earnlens.operators import lookup
 from earnlens.plans import sql
 from earnlens.settings import DEFAULT_RUN
 from earnlens.sources.keyed_table import KeyedTable
@@ -70,7 +70,7 @@ def test_monthly_bars(spark, landing, path, deliver):
 
 
 def test_live_valuations_with_symbols_too_many_to_broadcast(spark, landing, path, deliver, monkeypatch):
-    monkeypatch.setattr(session, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(lookup, "BROADCAST_ROWS", 0)
     deliver(lambda: bars.stream_live_valuations(landing, path), "ticks", "quote_responses")
     assert_same(KeyedTable(spark, path, bars.LIVE_VALUATIONS).read(), expected("stream_live_valuations"))
 
