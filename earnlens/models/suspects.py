@@ -8,6 +8,8 @@ how common each kind is and what its evidence looks like.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,14 +25,22 @@ from earnlens.sources.schemas import VALUATION_KEY
 _GAPS = ("earnings_gap", "published_gap", "sector_gap")
 _SIGNS = ("unchanged", "odd_sign")
 
-# For each kind of row: the share and the mean gaps that EM starts from, and the chances of the
-# signs. Those stay fixed, because they are what tells the kinds apart.
+
+class _Kind(NamedTuple):
+    """A kind of row. EM learns its share and its gaps; the chances of the signs define it."""
+
+    first_share: float
+    times_sound_gaps: tuple[float, float, float]
+    sign_chances: tuple[float, float]
+
+
 _KINDS = {
-    "sound": (0.99, 0.01, 0.01, 0.05, 0.005, 0.0001),
-    "spike": (0.004, 1.0, 1.0, 1.0, 0.005, 0.0001),
-    "frozen": (0.003, 0.05, 0.05, 0.05, 0.9, 0.0001),
-    "zero_or_wrong_sign": (0.003, 0.02, 0.02, 0.05, 0.1, 0.99),
+    "sound": _Kind(0.99, (1, 1, 1), (0.005, 0.0001)),
+    "spike": _Kind(0.004, (100, 100, 20), (0.005, 0.0001)),
+    "frozen": _Kind(0.003, (5, 5, 1), (0.9, 0.0001)),
+    "zero_or_wrong_sign": _Kind(0.003, (1, 1, 1), (0.1, 0.99)),
 }
+_FIRST_SOUND_GAPS = (0.01, 0.01, 0.05)
 
 # The starting values weigh as much as this many rows of each kind, which keeps a kind that the
 # table lacks from drifting off to claim ordinary rows.
@@ -143,18 +153,19 @@ def _learn_log_odds(evidence: DataFrame) -> dict[str, Column]:
 
 
 def _fit_mixture(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Per kind: its log share, and the slope and offset by which each piece of evidence adds to
-    its log likelihood. Evidence that is NaN is unknown and adds nothing.
+    """Each kind's log share, and the slopes and offsets of its log likelihood.
+
+    A piece of evidence adds slope times value plus offset, or nothing if it is unknown (NaN).
     """
     known, filled = np.isfinite(values), np.nan_to_num(values)
-    first_shares, first_gaps, signs = np.hsplit(np.array([*_KINDS.values()]), [1, 1 + len(_GAPS)])
-    shares, gaps = first_shares.ravel(), first_gaps
+    first_shares, multiples, signs = map(np.array, zip(*_KINDS.values()))
+    shares, gaps = first_shares, multiples * _FIRST_SOUND_GAPS
     for _ in range(_EM_STEPS):
         slopes = np.hstack([-1 / gaps, np.log(signs / (1 - signs))])
         offsets = np.hstack([-np.log(gaps), np.log(1 - signs)])
         scores = np.log(shares) + filled @ slopes.T + known @ offsets.T
         rows = counts * np.exp(scores.T - np.logaddexp.reduce(scores, axis=1))
-        shares = (rows.sum(axis=1) + _PRIOR_ROWS * first_shares.ravel()) / (rows.sum() + _PRIOR_ROWS)
+        shares = (rows.sum(axis=1) + _PRIOR_ROWS * first_shares) / (rows.sum() + _PRIOR_ROWS)
         sums, sizes = (rows @ part[:, : len(_GAPS)] for part in (filled, known))
-        gaps = (sums + _PRIOR_ROWS * first_gaps) / (sizes + _PRIOR_ROWS)
+        gaps = (sums + _PRIOR_ROWS * multiples * gaps[0]) / (sizes + _PRIOR_ROWS)
     return np.log(shares), slopes, offsets
