@@ -120,8 +120,8 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     """Work off the monthly runs that are due and not yet finished."""
-    runs = catch_up.due_runs(args.since, _run(args))
-    catch_up.catch_up(_landing(spark, args), ValuationTable(spark, args.table), runs)
+    table = ValuationTable(spark, args.table)
+    catch_up.catch_up(_landing(spark, args), table, args.since, _run(args))
 
 
 def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:

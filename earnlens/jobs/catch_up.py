@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import replace
 from datetime import date, datetime, timezone
 
@@ -10,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earnlens.functions.dates import utc_day
-from earnlens.jobs.inputs import RunInputs
+from earnlens.jobs.inputs import RunInputs, require_prices
 from earnlens.jobs.refresh import validate
-from earnlens.operators.valuations import build_valuations
+from earnlens.operators.prices import in_window
+from earnlens.operators.valuations import enrich_with_ratio, finish_valuations
 from earnlens.session import materialize
 from earnlens.settings import Run
 from earnlens.sources.keyed_table import KeyedTable, Layout
@@ -40,23 +40,25 @@ def due_runs(first_month: date, now: Run) -> list[Run]:
     return [replace(now, time=time) for time in times if time <= now.time]
 
 
-def catch_up(landing: Landing, table: ValuationTable, runs: Iterable[Run]) -> None:
-    """Perform, oldest first, those of `runs` that come after the last one finished on this table.
+def catch_up(landing: Landing, table: ValuationTable, first_month: date, now: Run) -> None:
+    """Perform, oldest first, the `due_runs` that come after the last one finished on this table.
 
     A run writes its log first and then its rows, together with the note that it has finished.
     After a stop between the two, it starts again from the same rows and so writes the same log.
     """
     finished = _finished_through(table)
-    histories = {}
-    for run in sorted(set(runs), key=lambda run: run.time):
-        if finished and run.time <= finished:
-            continue
-        inputs = RunInputs(landing, run)
-        if run.tickers not in histories:
-            histories[run.tickers] = materialize(inputs.history())
-        built = build_valuations(inputs.prices(), histories[run.tickers], inputs.live(), run.time)
+    runs = [run for run in due_runs(first_month, now) if not finished or run.time > finished]
+    if not runs:
+        return
+    # Prices and history are the same for every run, so they are joined once for all the windows.
+    inputs = RunInputs(landing, replace(now, years=now.day.year - runs[0].first_month.year + 1))
+    recorded = materialize(enrich_with_ratio(inputs.prices(), inputs.history()))
+    for run in runs:
+        window = require_prices(in_window(recorded, run), run)
+        built = finish_valuations(window, RunInputs(landing, run).live(), run.time)
         accepted, refused = validate(materialize(built))
-        _log_table(table).upsert(_log_entries(table.read(), accepted, refused, run.time))
+        entries = _log_entries(table.read(), accepted, refused, run.time)
+        _log_table(table).upsert(materialize(entries))
         table.upsert(accepted, notes={_FINISHED: run.time.isoformat()})
 
 

@@ -24,13 +24,12 @@ class RunInputs:
     def prices(self) -> DataFrame:
         """Adjusted monthly prices from the provider's bars. Fails if the window holds none."""
         bars = prices.scan_price_window(self.landing.read("raw_bars"), self.run)
-        self._require_rows(bars, "bar")
-        return prices.monthly_prices(bars)
+        return prices.monthly_prices(require_prices(bars, self.run))
 
     def prices_from_ticks(self) -> DataFrame:
         """Unadjusted monthly prices rolled up from trades. Fails if the window holds none."""
         ticks = prices.scan_tick_window(self.landing.read("ticks"), self.run)
-        self._require_rows(prices.usable_ticks(ticks), "usable tick")
+        require_prices(prices.usable_ticks(ticks), self.run)
         return prices.monthly_ohlcv(ticks).select(prices.PRICE_COLUMNS)
 
     @cached_property
@@ -62,6 +61,9 @@ class RunInputs:
     def _optional(self, name: str) -> DataFrame:
         return self.run.restrict(self.landing.read_optional(name))
 
-    def _require_rows(self, window: DataFrame, what: str) -> None:
-        if window.isEmpty():
-            raise NoPricesError(f"no {what} from {self.run.first_month} through {self.run.day}")
+
+def require_prices(window: DataFrame, run: Run) -> DataFrame:
+    """Pass on the prices of a run's window, or fail if there are none."""
+    if window.isEmpty():
+        raise NoPricesError(f"no usable price from {run.first_month} through {run.day}")
+    return window

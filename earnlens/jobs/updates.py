@@ -5,20 +5,18 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from earnlens.operators import upserts, valuations
 from earnlens.operators.constraints import check_batches, split_by_verdict
+from earnlens.session import materialize
 from earnlens.sources.keyed_table import KeyedTable, Layout
 from earnlens.sources.reports import Reports
 from earnlens.sources.valuation_table import ValuationTable
 
-REVISIONS = Layout(
+REVISIONS = Layout.by_year(
     "ticker string, date date, version int, close decimal(12,2), pe_ratio decimal(8,2), "
     "pe_source string, from_batch bigint, to_batch bigint",
     ["ticker", "date", "version"],
-    "year",
-    lambda: F.year("date"),
 )
 
 
@@ -33,7 +31,7 @@ def upsert_valuations(
     With `preserve_known`, a row without a ratio does not erase a known one. Returns the reports,
     of which `refused_rows` holds the refused batches with the rules that each row breaks.
     """
-    accepted, refused = split_by_verdict(check_batches(staged, run_time), "batch_id")
+    accepted, refused = _validate(staged, run_time)
     reports = table.reports("upsert")
     reports.publish({"refused_rows": refused})
     rule = upserts.preserve_known_ratio if preserve_known else upserts.last_batch_wins
@@ -45,7 +43,7 @@ def record_revisions(
     staged: DataFrame, stored: DataFrame, path: str, run_time: datetime | None = None
 ) -> KeyedTable:
     """Write to `path` every version that the `stored` rows go through under the staged batches."""
-    accepted, _ = split_by_verdict(check_batches(staged, run_time), "batch_id")
+    accepted, _ = _validate(staged, run_time)
     revisions = KeyedTable(stored.sparkSession, path, REVISIONS)
     revisions.replace(upserts.revision_history(stored, accepted))
     return revisions
@@ -53,4 +51,9 @@ def record_revisions(
 
 def apply_published_eps(published: DataFrame, table: ValuationTable) -> None:
     """Replace implied by published EPS wherever the table has a row for a release."""
-    table.merge(valuations.latest_releases(published), valuations.apply_published_eps)
+    releases = materialize(valuations.latest_releases(published))
+    table.merge(releases, valuations.apply_published_eps)
+
+
+def _validate(staged: DataFrame, run_time: datetime | None) -> tuple[DataFrame, DataFrame]:
+    return split_by_verdict(materialize(check_batches(staged, run_time)), "batch_id")

@@ -44,11 +44,16 @@ def feed_outages(triaged: DataFrame) -> DataFrame:
     )
 
 
-def daily_feed_health(triaged: DataFrame) -> DataFrame:
-    """Responses per feed, UTC day and outcome, with an alert for days without a usable one."""
+def daily_outcomes(triaged: DataFrame) -> DataFrame:
+    """How many of the distinct `triaged` responses had each outcome, per feed and UTC day."""
     days = triaged.groupBy("feed_id", utc_day("fetched_at").alias("fetch_day"))
-    outcomes = (F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES)
-    return days.agg(F.count("*").alias("responses"), *outcomes).withColumn("alert", F.col("ok") == 0)
+    return days.agg(*(F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES))
+
+
+def merge_outcomes(parts: DataFrame) -> DataFrame:
+    """Add up `daily_outcomes`, with their total and an alert for days without a usable response."""
+    days = parts.groupBy("feed_id", "fetch_day").agg(*(F.sum(n).alias(n) for n in OUTCOMES))
+    return days.withColumns({"responses": sum(map(F.col, OUTCOMES)), "alert": F.col("ok") == 0})
 
 
 def feed_key_drift(responses: DataFrame) -> DataFrame:
@@ -150,15 +155,23 @@ def alert_thresholds(valuations: DataFrame, percent: int = 90, min_rows: int = 3
     )
 
 
-def daily_alerts(quotes: DataFrame) -> DataFrame:
-    """One alert per ticker, UTC day and side, from quotes joined to their `alert_thresholds`."""
+def extreme_quotes(quotes: DataFrame) -> DataFrame:
+    """The positive quotes beyond the `alert_thresholds` joined to them, each as one alert."""
     ratio = F.col("pe_ratio")
     side = F.when(ratio > F.col("dear_above"), "dear").when(ratio < F.col("cheap_below"), "cheap")
-    extreme = quotes.where((ratio > 0) & side.isNotNull()).withColumn("side", side)
-    alerts = (
-        extreme.dropDuplicates(["snapshot_id", "ticker"])
-        .groupBy("ticker", utc_day("fetched_at").alias("alert_day"), "side")
-        .agg(F.count("*").alias("quotes"), F.min(F.struct(*FETCH_ORDER, ratio)).alias("first"))
+    return quotes.where((ratio > 0) & side.isNotNull()).select(
+        "ticker",
+        utc_day("fetched_at").alias("alert_day"),
+        side.alias("side"),
+        F.lit(1).alias("quotes"),
+        *FETCH_ORDER,
+        ratio,
+    )
+
+
+def merge_alerts(alerts: DataFrame) -> DataFrame:
+    """One alert per ticker, day and side, with its number of quotes and the earliest of them."""
+    merged = alerts.groupBy("ticker", "alert_day", "side").agg(
+        F.sum("quotes").alias("quotes"), F.min(F.struct(*FETCH_ORDER, "pe_ratio")).alias("first")
     )
-    first = ("first.snapshot_id", "first.fetched_at", "first.pe_ratio")
-    return alerts.select("ticker", "alert_day", "side", "quotes", *first)
+    return merged.select("ticker", "alert_day", "side", "quotes", "first.*")

@@ -46,7 +46,11 @@ def scan_price_window(raw: DataFrame, run: Run) -> DataFrame:
     earliest, latest = run.first_month - timedelta(days=1), run.month + timedelta(days=32)
     near = F.col("bar_ts").between(midnight(earliest), midnight(latest))
     bars = align_to_month(run.restrict(normalize_bars(raw)).where(near), "bar_ts", "tz_name")
-    return bars.where(F.col("date").between(run.first_month, run.day))
+    return in_window(bars, run)
+
+
+def in_window(months: DataFrame, run: Run) -> DataFrame:
+    return months.where(F.col("date").between(run.first_month, run.day))
 
 
 def latest_fetch(bars: DataFrame) -> DataFrame:
@@ -80,26 +84,40 @@ def scan_tick_window(ticks: DataFrame, run: Run) -> DataFrame:
 
 
 def monthly_ohlcv(ticks: DataFrame) -> DataFrame:
-    """Roll trades up into monthly bars, counting each trade once. Also works on a stream.
+    """Roll trades up into monthly bars, counting each trade once.
 
-    Copies meet by trade number, which spreads evenly however busy a ticker is, and every task
-    then reduces its trades to partial bars before the shuffle by ticker and month.
+    Removing copies spreads the trades evenly however busy a ticker is, and every task then reduces
+    its share to partial bars before the shuffle by ticker and month.
     """
-    order = F.struct("ts", "tick_id")
-    trades = usable_ticks(ticks).select("tick_id", "ticker", "date", "ts", "price", "qty")
-    # Copies are equal in every column. Comparing them all lets a batch aggregate by hashing,
-    # whereas a stream has to remember what it compares.
-    trades = trades.dropDuplicates(["tick_id"]) if ticks.isStreaming else trades.distinct()
-    return trades.groupBy("date", "ticker").agg(
-        F.min_by("price", order).alias("open"),
+    return finish_bars(partial_bars(usable_ticks(ticks.distinct())))
+
+
+def partial_bars(trades: DataFrame) -> DataFrame:
+    """Bars over distinct `usable_ticks`, in a form to which further trades can be added."""
+    trade = F.struct("ts", "tick_id", "price")
+    return trades.groupBy(VALUATION_KEY).agg(
+        F.min(trade).alias("first_trade"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
-        F.max_by("price", order).alias("close"),
+        F.max(trade).alias("last_trade"),
         F.sum(F.zeroifnull("qty")).alias("volume"),
         F.count("*").alias("tick_count"),
     )
 
 
+def merge_partial_bars(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(VALUATION_KEY).agg(
+        *(F.min(name).alias(name) for name in ("first_trade", "low")),
+        *(F.max(name).alias(name) for name in ("last_trade", "high")),
+        *(F.sum(name).alias(name) for name in ("volume", "tick_count")),
+    )
+
+
+def finish_bars(parts: DataFrame) -> DataFrame:
+    ends = {"open": F.col("first_trade.price"), "close": F.col("last_trade.price")}
+    return parts.withColumns(ends).select(*PRICE_COLUMNS, "tick_count")
+
+
 def daily_closes(ticks: DataFrame) -> DataFrame:
     """The price of each ticker's last trade of every day."""
     days = usable_ticks(ticks).groupBy("ticker", F.col("ts").cast("date").alias("trade_day"))

@@ -1,7 +1,7 @@
 """Live P/E ratios, taken from the landed responses of the quote feeds.
 
-A body is parsed once, where it is read, and reduced to its quotes within its own row. Bodies are
-therefore never shuffled, and the same expressions serve batches and streams.
+A body is parsed once and reduced to its quotes within its own row. That takes no shuffle and no
+state, so the same expressions serve batches and streams.
 """
 
 from __future__ import annotations

@@ -15,18 +15,20 @@ from earnlens.sources.schemas import VALUATION_COLUMNS, VALUATION_KEY, VALUATION
 RATIO_COLUMNS = ["ticker", "date", "pe_ratio", "pe_source"]
 
 
-def enrich_with_ratio(prices: DataFrame, *sources: DataFrame) -> DataFrame:
-    """Give every bar the ratio and label of the first source with a row for its exact date.
+def enrich_with_ratio(prices: DataFrame, history: DataFrame) -> DataFrame:
+    """Give every bar the ratio and label recorded for its exact date.
 
-    That row counts even if its ratio is null. Nothing is carried forward, and ratios without a
-    bar vanish.
+    Nothing is carried forward, and ratios without a bar vanish.
     """
-    found = [f"source_{rank}" for rank in range(len(sources))]
-    joined = prices
-    for name, source in zip(found, sources):
-        ratios = source.select(*VALUATION_KEY, F.struct("pe_ratio", "pe_source").alias(name))
-        joined = joined.join(ratios, VALUATION_KEY, "left")
-    return joined.withColumn("ratio", F.coalesce(*found)).select(*prices.columns, "ratio.*")
+    return prices.join(history.select(RATIO_COLUMNS), VALUATION_KEY, "left")
+
+
+def prefer_live(rows: DataFrame, live: DataFrame) -> DataFrame:
+    """Replace ratio and label wherever there is a live row, even one whose ratio is null."""
+    ratio = F.struct("pe_ratio", "pe_source")
+    joined = rows.join(live.select(*VALUATION_KEY, ratio.alias("live")), VALUATION_KEY, "left")
+    chosen = {name: F.nvl2("live", f"live.{name}", name) for name in ("pe_ratio", "pe_source")}
+    return joined.withColumns(chosen).drop("live")
 
 
 def implied_eps(rows: DataFrame) -> DataFrame:
@@ -47,7 +49,12 @@ def build_valuations(
 
     Prices and history arrive grouped by ticker and date, so the joins shuffle neither again.
     """
-    return stamp_provenance(implied_eps(enrich_with_ratio(prices, live, history)), run_time)
+    return finish_valuations(enrich_with_ratio(prices, history), live, run_time)
+
+
+def finish_valuations(enriched: DataFrame, live: DataFrame, run_time: datetime) -> DataFrame:
+    """The part of `build_valuations` that depends on when the run takes place."""
+    return stamp_provenance(implied_eps(prefer_live(enriched, live)), run_time)
 
 
 def append_live(history: DataFrame, live: DataFrame, live_wins: bool = True) -> DataFrame:

@@ -55,7 +55,7 @@ def scheduled_catch_up(
     """The log of working off every monthly run that has been due from the month `since` on."""
     landing = Landing.at(spark, folder)
     table = working_copy(landing)
-    catch_up.catch_up(landing, table, catch_up.due_runs(since, run))
+    catch_up.catch_up(landing, table, since, run)
     return catch_up.run_log(table)
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from earnlens.plans.storage import working_copy
 from earnlens.session import scratch_folder
 from earnlens.settings import DEFAULT_RUN, Run
-from earnlens.sources.keyed_table import KeyedTable
 from earnlens.sources.landing import Inputs, Landing
 from earnlens.streaming import bars, monitors, upserts
 
@@ -32,21 +31,21 @@ def stream_monthly_bars(spark: SparkSession, folder: Inputs) -> DataFrame:
     """Monthly bars kept current from trades that come late, out of order and twice."""
     path = scratch_folder(spark, "monthly-bars")
     bars.stream_monthly_bars(Landing.at(spark, folder), path).awaitTermination()
-    return KeyedTable(spark, path, bars.MONTHLY_BARS).read()
+    return bars.read_monthly_bars(spark, path)
 
 
 def stream_live_valuations(spark: SparkSession, folder: Inputs) -> DataFrame:
     """Last price, live P/E and implied EPS per ticker and month, from trades and quotes."""
     path = scratch_folder(spark, "live-valuations")
     bars.stream_live_valuations(Landing.at(spark, folder), path).awaitTermination()
-    return KeyedTable(spark, path, bars.LIVE_VALUATIONS).read()
+    return bars.read_live_valuations(spark, path)
 
 
 def stream_feed_health(spark: SparkSession, folder: Inputs) -> DataFrame:
     """Each feed's daily successes and failures, with an alert for days without a usable response."""
     path = scratch_folder(spark, "feed-health")
     monitors.stream_feed_health(Landing.at(spark, folder), path).awaitTermination()
-    return KeyedTable(spark, path, monitors.FEED_HEALTH).read()
+    return monitors.read_feed_health(spark, path)
 
 
 def stream_valuation_alerts(spark: SparkSession, folder: Inputs) -> DataFrame:
@@ -54,11 +53,11 @@ def stream_valuation_alerts(spark: SparkSession, folder: Inputs) -> DataFrame:
     landing, path = Landing.at(spark, folder), scratch_folder(spark, "valuation-alerts")
     stored = landing.read("stored_valuations")
     monitors.stream_valuation_alerts(landing, stored, path).awaitTermination()
-    return KeyedTable(spark, path, monitors.VALUATION_ALERTS).read()
+    return monitors.read_valuation_alerts(spark, path)
 
 
 def stream_ratio_jumps(spark: SparkSession, folder: Inputs) -> DataFrame:
     """Live quotes that leap from the one before, the usual sign of a feed error."""
     path = scratch_folder(spark, "ratio-jumps")
     monitors.stream_ratio_jumps(Landing.at(spark, folder), path).awaitTermination()
-    return KeyedTable(spark, path, monitors.RATIO_JUMPS).read()
+    return monitors.read_ratio_jumps(spark, path)

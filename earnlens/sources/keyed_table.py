@@ -10,9 +10,10 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from earnlens.operators.selection import overlay
-from earnlens.session import materialize
 from earnlens.sources import files
 from earnlens.sources.landing import no_rows
 from earnlens.sources.pointer import Pointer, Version
@@ -33,9 +34,17 @@ class Layout:
     partition_name: str
     partition: Callable[[], Column]
 
+    @classmethod
+    def by_year(cls, schema: str, key: list[str]) -> Layout:
+        return cls(schema, key, "year", lambda: F.year("date"))
+
 
 class KeyedTable:
-    """The table at `path`, which reads as empty until something is written to it."""
+    """The table at `path`, which reads as empty until something is written to it.
+
+    The methods that take `rows` may read them more than once, so costly ones are best
+    materialized first.
+    """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
@@ -71,7 +80,6 @@ class KeyedTable:
         notes: dict | None = None,
     ) -> None:
         """Replace the partitions that `rows` fall into by `combine(their stored rows, rows)`."""
-        rows = materialize(rows)
         self.rewrite(self.partitions_of(rows), lambda stored: combine(stored, rows), notes)
 
     def rewrite(
@@ -92,19 +100,21 @@ class KeyedTable:
         """Make `rows` the whole content of the table."""
         self._commit(self.pointer.current(), self._write(rows), None)
 
-    def insert_new(self, rows: DataFrame) -> None:
-        """Append those of `rows` whose key is not stored yet; stored rows are not rewritten."""
-        rows = materialize(rows)
-        touched = self.partitions_of(rows)
+    def append(self, rows: DataFrame) -> None:
+        """Add `rows` without looking at the keys or rewriting what is stored."""
         version = self.pointer.current()
         folders = _folders(version)
-        if any(len(folders.get(part, ())) >= _MAX_FOLDERS for part in touched):
-            self.rewrite(touched, lambda stored: overlay(rows, stored, self.layout.key))
-        elif touched:
-            unseen = rows.join(self._read(version, touched), self.layout.key, "left_anti")
-            for part, added in self._write(unseen).items():
-                folders[part] = folders.get(part, []) + added
-            self._commit(version, folders, None)
+        crowded = [part for part, held in folders.items() if len(held) >= _MAX_FOLDERS]
+        rows = self._read(version, crowded).unionByName(rows)
+        kept = {part: held for part, held in folders.items() if part not in crowded}
+        for part, added in self._write(rows).items():
+            kept[part] = kept.get(part, []) + added
+        self._commit(version, kept, None)
+
+    def insert_new(self, rows: DataFrame) -> None:
+        """Append those of `rows` whose key is not stored yet."""
+        if touched := self.partitions_of(rows):
+            self.append(rows.join(self.read(touched), self.layout.key, "left_anti"))
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         return sorted(row[0] for row in rows.select(self.layout.partition()).distinct().collect())
@@ -128,9 +138,12 @@ class KeyedTable:
         return self.spark.read.schema(self.layout.schema).parquet(*paths)
 
     def _write(self, rows: DataFrame) -> dict[int, list[str]]:
-        """Write evenly sized files sorted by key, so that key filters skip row groups."""
+        """Write files sorted by key, so that key filters skip row groups.
+
+        Unlike a repartition, a rebalance spreads a large partition over as many tasks as it needs.
+        """
         folder, name = self.pointer.new_folder(), self.layout.partition_name
-        typed = rows.to(no_rows(self.spark, self.layout.schema).schema)
+        typed = rows.to(StructType.fromDDL(self.layout.schema))
         (
             typed.withColumn(name, self.layout.partition())
             .hint("rebalance", name)

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from earnlens.sources import files
 from earnlens.sources.schemas import INPUT_SCHEMAS
 
+# Spark gives a scan task at least this many bytes, but far fewer are worth parsing in a task.
+_SMALLEST_SPLIT, _PARSED_PER_TASK = 4 * 2**20, 128 * 2**10
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -32,7 +35,8 @@ class Landing:
     def read(self, name: str) -> DataFrame:
         if name in self.supplied:
             return self.supplied[name]
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self._path(name))
+        rows = self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self._path(name))
+        return self._spread(name, rows)
 
     def read_optional(self, name: str) -> DataFrame:
         """Like `read`, but an input that has not landed has no rows."""
@@ -57,7 +61,18 @@ class Landing:
         # Files that arrive with an old modification time must not be skipped as expired.
         reader = reader.options(maxBytesPerTrigger=self.bytes_per_batch, maxFileAge="36500d")
         # The file source takes a single file only when the path is a pattern.
-        return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
+        return self._spread(name, reader.parquet(f"{self.folder}/{{{name}}}.parquet"))
+
+    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
+        """Deal out quote responses that are too few bytes for the scan to occupy every core.
+
+        They compress tenfold and are costly to parse. Larger amounts are parsed where they are read.
+        """
+        if name != "quote_responses" or not files.exists(self.spark, self._path(name)):
+            return rows
+        cores, size = self.spark.sparkContext.defaultParallelism, files.size(self.spark, self._path(name))
+        tasks = min(cores, size // _PARSED_PER_TASK)
+        return rows.repartition(tasks) if tasks > 1 + size // _SMALLEST_SPLIT else rows
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from earnlens.analytics.views import LATEST_VIEW, YEAR_OVER_YEAR_VIEW
 from earnlens.errors import ConstraintError
@@ -21,7 +20,7 @@ from earnlens.sources.schemas import (
     VALUATION_TYPES,
 )
 
-_LAYOUT = Layout(VALUATION_SCHEMA, VALUATION_KEY, "year", lambda: F.year("date"))
+_LAYOUT = Layout.by_year(VALUATION_SCHEMA, VALUATION_KEY)
 _DEFAULTS = {"ticker": f"'{DEFAULT_TICKER}'", "updated_at": "current_timestamp()"}
 _CATALOG_NAME = "catalog_name"
 

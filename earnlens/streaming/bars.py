@@ -2,53 +2,62 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from earnlens.functions.dates import utc_month
+from earnlens.operators import prices
 from earnlens.operators.lookup import Lookup
-from earnlens.operators.prices import monthly_ohlcv, usable_ticks
 from earnlens.operators.quotes import FETCH_ORDER, symbol_quotes, without_zeros
 from earnlens.operators.valuations import implied_eps
+from earnlens.session import materialize
 from earnlens.settings import LIVE, UNAVAILABLE
 from earnlens.sources.keyed_table import KeyedTable, Layout
 from earnlens.sources.landing import Landing
 from earnlens.sources.schemas import VALUATION_KEY
 from earnlens.streaming.runner import start
+from earnlens.streaming.totals import add_once
 
-MONTHLY_BARS = Layout(
-    "date date, ticker string, open double, high double, low double, close double, "
-    "volume bigint, tick_count bigint",
+_TRADE = "struct<ts timestamp_ntz, tick_id bigint, price double>"
+_PARTIAL_BARS = Layout.by_year(
+    f"date date, ticker string, first_trade {_TRADE}, high double, low double, "
+    f"last_trade {_TRADE}, volume bigint, tick_count bigint",
     VALUATION_KEY,
-    "year",
-    lambda: F.year("date"),
 )
-LIVE_VALUATIONS = Layout(
+_LIVE_VALUATIONS = Layout.by_year(
     "ticker string, date date, close double, pe_ratio double, eps_ttm double, pe_source string",
     VALUATION_KEY,
-    "year",
-    lambda: F.year("date"),
 )
 
 
 def stream_monthly_bars(landing: Landing, path: str, interval: str | None = None) -> StreamingQuery:
-    """Keep the `MONTHLY_BARS` table at `path` equal to the roll-up of all trades so far.
+    """Keep the bars at `path` equal to the roll-up of all trades so far.
 
-    State is one entry per bar, and the number of every trade, since its copy may come at any time.
+    A bar remembers its first and last trade, so a late trade corrects it without a recount.
     """
-    table = KeyedTable(landing.spark, path, MONTHLY_BARS)
-    return start(monthly_ohlcv(landing.stream("ticks")), table, "bars", table.upsert, interval)
+    table = KeyedTable(landing.spark, path, _PARTIAL_BARS)
+
+    def apply(ticks: DataFrame) -> None:
+        trades, day = prices.usable_ticks(ticks), F.col("ts").cast("date")
+        add_once(trades, "tick_id", day, table, prices.partial_bars, prices.merge_partial_bars)
+
+    return start(landing.stream("ticks"), table, "bars", apply, interval)
+
+
+def read_monthly_bars(spark: SparkSession, path: str) -> DataFrame:
+    return prices.finish_bars(KeyedTable(spark, path, _PARTIAL_BARS).read())
 
 
 def stream_live_valuations(
     landing: Landing, path: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each ticker's last price and last quote per month in the `LIVE_VALUATIONS` table.
+    """Keep each ticker's last price, last quote and implied EPS per month at `path`.
 
     The two streams are united and aggregated rather than joined. A join would have to remember
-    every row of both sides, whereas this keeps two per ticker and month.
+    every row of both sides, whereas this state is one trade and one quote per ticker and month.
     """
-    trades = usable_ticks(landing.stream("ticks")).select(
+    trades = prices.usable_ticks(landing.stream("ticks")).select(
         *VALUATION_KEY, F.struct("ts", "tick_id", "price").alias("trade")
     )
     named = without_zeros(symbol_quotes(landing.stream("quote_responses")))
@@ -69,5 +78,13 @@ def stream_live_valuations(
         "quote.pe_ratio",
         F.nvl2("quote", F.lit(LIVE), F.lit(UNAVAILABLE)).alias("pe_source"),
     )
-    table = KeyedTable(landing.spark, path, LIVE_VALUATIONS)
-    return start(implied_eps(valued), table, "valuations", table.upsert, interval)
+    table = KeyedTable(landing.spark, path, _LIVE_VALUATIONS)
+
+    def apply(changed: DataFrame) -> None:
+        table.upsert(materialize(implied_eps(changed)))
+
+    return start(valued, table, "valuations", apply, interval)
+
+
+def read_live_valuations(spark: SparkSession, path: str) -> DataFrame:
+    return KeyedTable(spark, path, _LIVE_VALUATIONS).read()

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,75 +14,83 @@ from earnlens.operators.lookup import Lookup
 from earnlens.operators.quotes import (
     FETCH_ORDER,
     extract_live_ratio,
+    scan_quote_snapshots,
     symbol_quotes,
-    triage_responses,
 )
 from earnlens.operators.selection import keep_last
 from earnlens.session import materialize
 from earnlens.sources.keyed_table import KeyedTable, Layout
 from earnlens.sources.landing import Landing
 from earnlens.streaming.runner import start
-
-
-def _fetch_month() -> Column:
-    return month_number(utc_day("fetched_at"))
-
+from earnlens.streaming.totals import add_once
 
 _QUOTE = "ticker string, snapshot_id bigint, fetched_at timestamp, pe_ratio double"
-_QUOTES = Layout(_QUOTE, ["ticker", "snapshot_id"], "month", _fetch_month)
-
-FEED_HEALTH = Layout(
+_QUOTES = Layout(
+    _QUOTE, ["ticker", "snapshot_id"], "month", lambda: month_number(utc_day("fetched_at"))
+)
+_JUMPS = replace(_QUOTES, schema=f"{_QUOTE}, previous_snapshot_id bigint, previous_pe double")
+_HEALTH = Layout(
     "feed_id bigint, fetch_day date, responses bigint, ok bigint, no_response bigint, "
     "http_error bigint, not_json bigint, bad_body bigint, no_data bigint, alert boolean",
     ["feed_id", "fetch_day"],
     "month",
     lambda: month_number("fetch_day"),
 )
-VALUATION_ALERTS = Layout(
+_ALERTS = Layout(
     "ticker string, alert_day date, side string, quotes bigint, snapshot_id bigint, "
     "fetched_at timestamp, pe_ratio double",
     ["ticker", "alert_day", "side"],
     "month",
     lambda: month_number("alert_day"),
 )
-RATIO_JUMPS = Layout(
-    f"{_QUOTE}, previous_snapshot_id bigint, previous_pe double",
-    ["ticker", "snapshot_id"],
-    "month",
-    _fetch_month,
-)
 
 
 def stream_feed_health(landing: Landing, path: str, interval: str | None = None) -> StreamingQuery:
-    """Keep each feed's daily counts of outcomes in the `FEED_HEALTH` table at `path`."""
-    table = KeyedTable(landing.spark, path, FEED_HEALTH)
-    health = feeds.daily_feed_health(triage_responses(landing.stream("quote_responses")))
-    return start(health, table, "health", table.upsert, interval)
+    """Keep each feed's daily counts of outcomes at `path`. A late success clears its day's alert."""
+    table = KeyedTable(landing.spark, path, _HEALTH)
+
+    def apply(responses: DataFrame) -> None:
+        triaged, day = scan_quote_snapshots(responses).drop("data"), utc_day("fetched_at")
+        add_once(triaged, "snapshot_id", day, table, feeds.daily_outcomes, feeds.merge_outcomes)
+
+    return start(landing.stream("quote_responses"), table, "health", apply, interval)
+
+
+def read_feed_health(spark: SparkSession, path: str) -> DataFrame:
+    return KeyedTable(spark, path, _HEALTH).read()
 
 
 def stream_valuation_alerts(
     landing: Landing, valuations: DataFrame, path: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep daily alerts for very cheap or dear quotes in the `VALUATION_ALERTS` table at `path`.
+    """Keep one alert per ticker, day and side at `path` for very cheap or very dear quotes.
 
     Quotes are judged against `valuations` as they are when the stream starts.
     """
+    table = KeyedTable(landing.spark, path, _ALERTS)
     symbols = landing.read("symbols").select("symbol", "ticker")
     thresholds = Lookup(feeds.alert_thresholds(valuations).join(symbols, "ticker"))
-    quotes = symbol_quotes(landing.stream("quote_responses"))
-    alerts = feeds.daily_alerts(thresholds.join(quotes, "symbol"))
-    table = KeyedTable(landing.spark, path, VALUATION_ALERTS)
-    return start(alerts, table, "alerts", table.upsert, interval)
+
+    def apply(responses: DataFrame) -> None:
+        alerts = feeds.extreme_quotes(thresholds.join(symbol_quotes(responses), "symbol"))
+        day = F.col("alert_day")
+        add_once(alerts, "snapshot_id", day, table, feeds.merge_alerts, feeds.merge_alerts)
+
+    return start(landing.stream("quote_responses"), table, "alerts", apply, interval)
+
+
+def read_valuation_alerts(spark: SparkSession, path: str) -> DataFrame:
+    return KeyedTable(spark, path, _ALERTS).read()
 
 
 def stream_ratio_jumps(landing: Landing, path: str, interval: str | None = None) -> StreamingQuery:
-    """Keep the quotes that leap from their predecessor in the `RATIO_JUMPS` table at `path`.
+    """Keep the quotes that leap from their predecessor at `path`.
 
     A late quote can add, change or withdraw flags, so all quotes are archived. Each batch judges
     a ticker again only from its earliest new quote onward. Older months are not read: a table of
     each month's closing quotes supplies the predecessor.
     """
-    flags = KeyedTable(landing.spark, path, RATIO_JUMPS)
+    flags = KeyedTable(landing.spark, path, _JUMPS)
     archive = KeyedTable(landing.spark, f"{path}/quotes", _QUOTES)
     closings = KeyedTable(landing.spark, f"{path}/closing_quotes", _QUOTES)
 
@@ -104,8 +114,13 @@ def stream_ratio_jumps(landing: Landing, path: str, interval: str | None = None)
     return start(landing.stream("quote_responses"), flags, "jumps", apply, interval)
 
 
+def read_ratio_jumps(spark: SparkSession, path: str) -> DataFrame:
+    return KeyedTable(spark, path, _JUMPS).read()
+
+
 def _closing_quotes(quotes: DataFrame) -> DataFrame:
-    return keep_last(quotes.withColumn("month", _fetch_month()), ["ticker", "month"], FETCH_ORDER)
+    monthly = quotes.withColumn("month", _QUOTES.partition())
+    return keep_last(monthly, ["ticker", "month"], FETCH_ORDER)
 
 
 def _settled(flags: DataFrame, since: Lookup) -> DataFrame:

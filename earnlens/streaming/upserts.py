@@ -28,11 +28,8 @@ from earnlens.sources.schemas import INPUT_SCHEMAS, VALUATION_COLUMNS, VALUATION
 from earnlens.sources.valuation_table import ValuationTable
 from earnlens.streaming.runner import start
 
-_WINNERS = Layout(
-    "ticker string, date date, updated_at timestamp, sequence bigint",
-    VALUATION_KEY,
-    "year",
-    lambda: F.year("date"),
+_WINNERS = Layout.by_year(
+    "ticker string, date date, updated_at timestamp, sequence bigint", VALUATION_KEY
 )
 _QUARANTINE = Layout(
     f"{INPUT_SCHEMAS['staged_rows']}, broken_rules array<string>",
@@ -77,7 +74,7 @@ def stream_staged_upserts(
     """Merge staged rows so that the latest `updated_at` wins, and quarantine bad rows one by one."""
 
     def apply(staged: DataFrame) -> None:
-        checked = prepare_for_storage(staged.withColumn("sent", F.struct("*")))
+        checked = materialize(prepare_for_storage(staged.withColumn("sent", F.struct("*"))))
         quarantine(table).insert_new(checked.where(~is_storable()).select("sent.*", "broken_rules"))
         _merge_newest(checked.where(is_storable()), "row_id", table, upserts.newest_wins)
 

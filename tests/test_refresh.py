@@ -118,8 +118,8 @@ def test_due_runs_end_with_the_last_that_has_come():
 def test_catch_up_resumes_with_the_first_unfinished_run(spark, landing, tmp_path, stop_at_commit):
     target = ValuationTable(spark, str(tmp_path))
     target.upsert(frame(spark, "stored_valuations", [stored("A", "2023-04-01", 7)]))
-    runs = catch_up.due_runs(day("2024-01-01"), Run(utc("2024-02-20")))
-    january, february = (run.time for run in runs)
+    missed = day("2024-01-01"), Run(utc("2024-02-20"))
+    january, february = utc("2024-01-01T06:00"), utc("2024-02-01T06:00")
     log = [
         (january, "A", "written", 4, 1, 1, 5),
         (january, "BAD", "written", 1, 0, 0, 1),
@@ -128,11 +128,11 @@ def test_catch_up_resumes_with_the_first_unfinished_run(spark, landing, tmp_path
     ]
     stop_at_commit(4)
     with pytest.raises(InterruptedError):
-        catch_up.catch_up(landing, target, runs)
+        catch_up.catch_up(landing, target, *missed)
     assert rows(catch_up.run_log(target)) == log[:2]
 
-    catch_up.catch_up(landing, target, runs)
+    catch_up.catch_up(landing, target, *missed)
     finished = target.pointer.current()
-    catch_up.catch_up(landing, target, runs)
+    catch_up.catch_up(landing, target, *missed)
     assert target.pointer.current() == finished
     assert rows(catch_up.run_log(target)) == log

@@ -8,7 +8,6 @@ from pyspark.errors import StreamingQueryException
 from earnlens.operators import lookup
 from earnlens.plans import sql
 from earnlens.settings import DEFAULT_RUN
-from earnlens.sources.keyed_table import KeyedTable
 from earnlens.sources.landing import Landing
 from earnlens.sources.valuation_table import ValuationTable
 from earnlens.streaming import bars, monitors, upserts
@@ -65,31 +64,32 @@ def expected(name):
 
 
 def test_monthly_bars(spark, landing, path, deliver):
-    deliver(lambda: bars.stream_monthly_bars(landing, path), "ticks")
-    assert_same(KeyedTable(spark, path, bars.MONTHLY_BARS).read(), expected("monthly_ohlcv"))
+    deliver(lambda: bars.stream_monthly_bars(landing, path), "ticks", failing_commit=2)
+    assert_same(bars.read_monthly_bars(spark, path), expected("monthly_ohlcv"))
 
 
 def test_live_valuations_with_symbols_too_many_to_broadcast(spark, landing, path, deliver, monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_ROWS", 0)
     deliver(lambda: bars.stream_live_valuations(landing, path), "ticks", "quote_responses")
-    assert_same(KeyedTable(spark, path, bars.LIVE_VALUATIONS).read(), expected("stream_live_valuations"))
+    assert_same(bars.read_live_valuations(spark, path), expected("stream_live_valuations"))
 
 
-def test_feed_health(spark, landing, path, deliver):
-    deliver(lambda: monitors.stream_feed_health(landing, path), "quote_responses")
-    assert_same(KeyedTable(spark, path, monitors.FEED_HEALTH).read(), expected("stream_feed_health"))
+@pytest.mark.parametrize("commit", [1, 2])
+def test_feed_health(spark, landing, path, deliver, commit):
+    deliver(lambda: monitors.stream_feed_health(landing, path), "quote_responses", failing_commit=commit)
+    assert_same(monitors.read_feed_health(spark, path), expected("stream_feed_health"))
 
 
 def test_valuation_alerts(spark, landing, path, deliver):
     history = landing.read("stored_valuations")
     deliver(lambda: monitors.stream_valuation_alerts(landing, history, path), "quote_responses")
-    alerts = KeyedTable(spark, path, monitors.VALUATION_ALERTS).read()
+    alerts = monitors.read_valuation_alerts(spark, path)
     assert_same(alerts, expected("stream_valuation_alerts"))
 
 
 def test_ratio_jumps(spark, landing, path, deliver):
     deliver(lambda: monitors.stream_ratio_jumps(landing, path), "quote_responses", failing_commit=3)
-    assert_same(KeyedTable(spark, path, monitors.RATIO_JUMPS).read(), expected("stream_ratio_jumps"))
+    assert_same(monitors.read_ratio_jumps(spark, path), expected("stream_ratio_jumps"))
 
 
 def test_refresh(spark, landing, path, deliver):
@@ -114,7 +114,7 @@ def test_late_quote_withdraws_a_flag_months_later(spark, landing, path, tmp_path
         sent = [response(n, when, {"index": "X", "pe": ratio}) for n, when, ratio in quotes]
         land(tmp_path, "quote_responses", sent)
         monitors.stream_ratio_jumps(landing, path).awaitTermination()
-        flags = KeyedTable(spark, path, monitors.RATIO_JUMPS).read()
+        flags = monitors.read_ratio_jumps(spark, path)
         return rows(flags, "snapshot_id", "previous_snapshot_id")
 
     land(tmp_path, "symbols", [{"ticker": "A", "symbol": "X"}])
