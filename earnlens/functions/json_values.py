@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 _END_MARK = "end of document"
 
-# How zero, false and the empty containers read once they are cast to a string.
-_FALSY_TEXTS = ("0", "0.0", "-0.0", "false", "[]", "{}")
+# How zero, false and the empty values read once they are cast to a string.
+_FALSY_TEXTS = ("0", "0.0", "-0.0", "false", "", "[]", "{}")
 
 # JSON's names for Spark's variant types. Every other type is a number.
 _JSON_TYPES = (
@@ -48,24 +48,26 @@ def members(value: Column) -> Column:
 
 
 def json_type(value: Column) -> Column:
+    """One of null, string, boolean, array, object and number."""
     spark_type = F.substring_index(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "<", 1)
     return F.coalesce(F.try_element_at(F.expr(_JSON_TYPES), spark_type), F.lit("number"))
 
 
-def first_truthy(entry: Column, keys: Sequence[str]) -> Column:
-    """The first value of an object under `keys` that is not null, false, zero or empty.
+def is_string(value: Column) -> Column:
+    return F.schema_of_variant(value) == "STRING"
 
-    The result is a struct of the value's `text` and whether it `is_string`, or null.
-    """
-    values = F.array_compact(F.array(*(F.try_variant_get(entry, f"$.{key}", "variant") for key in keys)))
-    return F.get(F.filter(F.transform(values, _as_text), _is_truthy), 0)
+
+def first_truthy(value: Column, keys: Sequence[str], kind: str = "variant") -> Column:
+    """An object's first member under `keys` that is not null, false, zero or empty, as `kind`."""
+    return F.coalesce(*(F.when(_is_truthy(value, key), _get(value, key, kind)) for key in keys))
 
 
-def _as_text(value: Column) -> Column:
-    is_string = F.schema_of_variant(value) == "STRING"
-    return F.struct(value.try_cast("string").alias("text"), is_string.alias("is_string"))
+def _is_truthy(value: Column, key: str) -> Column:
+    # Asking for the type is slow, so that is done only where the text leaves a doubt.
+    text = _get(value, key, "string")
+    quoted = is_string(_get(value, key, "variant")) & (text != "")
+    return F.when(text.isin(*_FALSY_TEXTS), quoted).otherwise(text.isNotNull())
 
 
-def _is_truthy(value: Column) -> Column:
-    text = value["text"]
-    return F.when(value["is_string"], text != "").otherwise(~text.isin(*_FALSY_TEXTS))
+def _get(value: Column, key: str, kind: str) -> Column:
+    return F.try_variant_get(value, f"$.{key}", kind)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 from datetime import date, datetime, timezone
 
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 from earnlens.functions.dates import utc_day
 from earnlens.jobs.inputs import RunInputs, require_prices
 from earnlens.jobs.refresh import validate
+from earnlens.operators.constraints import Verdict
 from earnlens.operators.prices import in_window
+from earnlens.operators.upserts import replace_rows
 from earnlens.operators.valuations import enrich_with_ratio, finish_valuations
 from earnlens.session import materialize
 from earnlens.settings import Run
@@ -20,6 +23,8 @@ from earnlens.sources.landing import Landing
 from earnlens.sources.schemas import VALUATION_KEY
 from earnlens.sources.valuation_table import ValuationTable
 
+log = logging.getLogger(__name__)
+
 # The refresh is due on the first of every month at this hour, UTC.
 DUE_HOUR = 6
 
@@ -28,8 +33,8 @@ _LOG = Layout(
     "run_ts timestamp, ticker string, status string, inserted bigint, replaced bigint, "
     "ratios_erased bigint, table_rows bigint",
     ["run_ts", "ticker"],
-    "run_day",
-    lambda: F.unix_date(utc_day("run_ts")),
+    "run_month",
+    lambda: F.year(utc_day("run_ts")) * 100 + F.month(utc_day("run_ts")),
 )
 
 
@@ -54,12 +59,9 @@ def catch_up(landing: Landing, table: ValuationTable, first_month: date, now: Ru
     inputs = RunInputs(landing, replace(now, years=now.day.year - runs[0].first_month.year + 1))
     recorded = materialize(enrich_with_ratio(inputs.prices(), inputs.history()))
     for run in runs:
-        window = require_prices(in_window(recorded, run), run)
-        built = finish_valuations(window, RunInputs(landing, run).live(), run.time)
-        accepted, refused = validate(materialize(built))
-        entries = _log_entries(table.read(), accepted, refused, run.time)
-        _log_table(table).upsert(materialize(entries))
-        table.upsert(accepted, notes={_FINISHED: run.time.isoformat()})
+        window = require_prices(recorded.where(in_window(run)), run)
+        built = finish_valuations(window, materialize(RunInputs(landing, run).live()), run.time)
+        _log_and_store(validate(built), table, run)
 
 
 def run_log(table: ValuationTable) -> DataFrame:
@@ -68,6 +70,17 @@ def run_log(table: ValuationTable) -> DataFrame:
     return _log_table(table).read().where(F.col("run_ts") <= finished)
 
 
+def _log_and_store(verdict: Verdict, table: ValuationTable, run: Run) -> None:
+    entries = _log_entries(table.read(), verdict).withColumn("run_ts", F.lit(run.time))
+    _log_table(table).rewrite([run.day.year * 100 + run.day.month], lambda _: entries)
+    table.rewrite(
+        run.calendar_years,
+        lambda stored: replace_rows(stored, verdict.accepted),
+        notes={_FINISHED: run.time.isoformat()},
+    )
+    log.info("finished the run of %s, refusing %d tickers", run.day, verdict.refused_groups)
+
+
 def _finished_through(table: ValuationTable) -> datetime | None:
     noted = table.notes().get(_FINISHED)
     return datetime.fromisoformat(noted) if noted else None
@@ -77,12 +90,11 @@ def _log_table(table: ValuationTable) -> KeyedTable:
     return KeyedTable(table.spark, f"{table.path}/run_log", _LOG)
 
 
-def _log_entries(
-    stored: DataFrame, accepted: DataFrame, refused: DataFrame, run_time: datetime
-) -> DataFrame:
-    new = accepted.select(*VALUATION_KEY, "pe_ratio", F.lit(True).alias("written")).unionByName(
-        refused.select(*VALUATION_KEY, "pe_ratio", F.lit(False).alias("written"))
-    )
+def _log_entries(stored: DataFrame, verdict: Verdict) -> DataFrame:
+    """What storing the verdict's rows will do to each ticker that the run has priced."""
+    accepted = verdict.accepted.select(*VALUATION_KEY, "pe_ratio", F.lit(True).alias("written"))
+    refused = verdict.refused.select(*VALUATION_KEY, "pe_ratio", F.lit(False).alias("written"))
+    new = accepted.unionByName(refused)
     old = stored.select(*VALUATION_KEY, F.isnotnull("pe_ratio").alias("had_ratio"))
     written, existed = F.col("written"), F.isnotnull("had_ratio")
     counts = (
@@ -96,4 +108,4 @@ def _log_entries(
             F.count_if(written | existed).alias("table_rows"),
         )
     )
-    return counts.where(F.isnotnull("status")).withColumn("run_ts", F.lit(run_time))
+    return counts.where(F.isnotnull("status"))

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from earnlens.operators import upserts, valuations
-from earnlens.operators.constraints import check_batches, split_by_verdict
+from earnlens.operators.constraints import Verdict, check_batches, split_by_verdict
 from earnlens.session import materialize
 from earnlens.sources.keyed_table import KeyedTable, Layout
 from earnlens.sources.reports import Reports
@@ -31,11 +31,12 @@ def upsert_valuations(
     With `preserve_known`, a row without a ratio does not erase a known one. Returns the reports,
     of which `refused_rows` holds the refused batches with the rules that each row breaks.
     """
-    accepted, refused = _validate(staged, run_time)
+    verdict = _validate(staged, run_time)
     reports = table.reports("upsert")
-    reports.publish({"refused_rows": refused})
+    reports.publish({"refused_rows": verdict.refused})
+    reports.warn_of("refused_rows", f"rows of {verdict.refused_groups} batches were refused")
     rule = upserts.preserve_known_ratio if preserve_known else upserts.last_batch_wins
-    table.merge(accepted, rule)
+    table.merge(verdict.accepted, rule)
     return reports
 
 
@@ -43,7 +44,7 @@ def record_revisions(
     staged: DataFrame, stored: DataFrame, path: str, run_time: datetime | None = None
 ) -> KeyedTable:
     """Write to `path` every version that the `stored` rows go through under the staged batches."""
-    accepted, _ = _validate(staged, run_time)
+    accepted = _validate(staged, run_time).accepted
     revisions = KeyedTable(stored.sparkSession, path, REVISIONS)
     revisions.replace(upserts.revision_history(stored, accepted))
     return revisions
@@ -55,5 +56,5 @@ def apply_published_eps(published: DataFrame, table: ValuationTable) -> None:
     table.merge(releases, valuations.apply_published_eps)
 
 
-def _validate(staged: DataFrame, run_time: datetime | None) -> tuple[DataFrame, DataFrame]:
+def _validate(staged: DataFrame, run_time: datetime | None) -> Verdict:
     return split_by_verdict(materialize(check_batches(staged, run_time)), "batch_id")

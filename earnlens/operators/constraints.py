@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,17 @@ from earnlens.sources.schemas import (
 OVERFLOW = "overflow_"
 REPEATED_KEY = "repeated_key"
 
+# A number nearer to zero than this fits every stored type.
+_ALWAYS_FITS = 999_999
+
+
+class Verdict(NamedTuple):
+    """The rows to store, the rows refused with their `broken_rules`, and how many groups those are."""
+
+    accepted: DataFrame
+    refused: DataFrame
+    refused_groups: int
+
 
 def sanitize_for_sink(rows: DataFrame) -> DataFrame:
     """Turn NaN into null, and a missing or unreadable volume into 0."""
@@ -50,10 +62,11 @@ def conform_to_schema(
 
     stored = {name: F.col(name).try_cast(kind) for name, kind in VALUATION_TYPES.items()}
     numbers = [*DECIMAL_COLUMNS, "volume"]
-    rules = {
+    nulls = {
         f"null_{name}": F.isnull(name if name in numbers else stored[name])
         for name in REQUIRED_COLUMNS
-    } | {f"{OVERFLOW}{name}": F.isnotnull(name) & stored[name].isNull() for name in numbers}
+    }
+    rules = nulls | {f"{OVERFLOW}{name}": _overflows(F.col(name), stored[name]) for name in numbers}
     broken = F.concat_ws(",", *(F.when(test, rule) for rule, test in rules.items()))
     return rows.withColumns(stored | {"broken_rules": F.array_remove(F.split(broken, ","), "")})
 
@@ -94,8 +107,15 @@ def constraint_violations(checked: DataFrame) -> DataFrame:
     return checked.select("row_id", rule, "batch_id", "ticker", "date")
 
 
-def split_by_verdict(checked: DataFrame, unit: str) -> tuple[DataFrame, DataFrame]:
-    """The accepted and the refused rows, where one bad row refuses all that share its `unit`."""
-    spoiled = Lookup(checked.where(~is_storable()).select(unit).distinct())
-    accepted = spoiled.join(checked, unit, "left_anti").select(checked.columns)
-    return accepted.drop("broken_rules"), spoiled.join(checked, unit, "left_semi")
+def split_by_verdict(checked: DataFrame, group: str) -> Verdict:
+    """Judge rows by the column `group`: one bad row refuses all that share its value."""
+    spoiled = Lookup(checked.where(~is_storable()).select(group).distinct())
+    accepted = spoiled.join(checked, group, "left_anti").select(checked.columns)
+    refused = spoiled.join(checked, group, "left_semi")
+    return Verdict(accepted.drop("broken_rules"), refused, spoiled.size)
+
+
+def _overflows(sent: Column, stored: Column) -> Column:
+    # Casting to a decimal is slow, so that is tried only on values large enough to be in doubt.
+    small = F.abs(sent.try_cast("double")) < _ALWAYS_FITS
+    return F.when(sent.isNull() | small, False).otherwise(stored.isNull())

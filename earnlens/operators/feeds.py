@@ -9,7 +9,7 @@ from earnlens.functions import json_values
 from earnlens.functions.dates import utc_day, utc_month
 from earnlens.operators.lookup import Lookup
 from earnlens.operators.medians import exact_median
-from earnlens.operators.quotes import FETCH_ORDER, OUTCOMES, named_entries, scan_quote_snapshots
+from earnlens.operators.quotes import FETCH_ORDER, OUTCOMES, list_entries, scan_quote_snapshots
 from earnlens.operators.selection import keep_last
 from earnlens.operators.sequences import scan_in_order
 from earnlens.session import materialize
@@ -83,10 +83,10 @@ def feed_key_drift(responses: DataFrame) -> DataFrame:
 
 def unmapped_feed_names(responses: DataFrame, symbols: DataFrame) -> DataFrame:
     """Names that the feeds send but no tracked ticker goes by."""
-    names = F.explode(F.array_distinct("entries.symbol")).alias("symbol")
+    named = list_entries(responses).select("symbol", *FETCH_ORDER).where("symbol != ''")
     tracked = Lookup(symbols.select("symbol").distinct().withColumn("tracked", F.lit(True)))
     unmapped = (
-        tracked.join(named_entries(responses).select(*FETCH_ORDER, names), "symbol", "left_anti")
+        tracked.join(named, "symbol", "left_anti")
         .groupBy(F.col("symbol").alias("feed_name"))
         .agg(
             F.count_distinct("snapshot_id").alias("snapshots"),

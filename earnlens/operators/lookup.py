@@ -10,7 +10,10 @@ from earnlens.session import materialize
 # Lookup tables are a few short columns wide, so this many rows take some tens of megabytes.
 BROADCAST_ROWS = 500_000
 
-_SALTS = 32
+# This many of the most frequent keys are salted. Any other holds under a thousandth of the rows.
+_HOT_KEYS = 1_000
+_COUNTED_SHARE = 0.01
+_MIN_SALTS = 64
 
 
 class Lookup:
@@ -25,13 +28,26 @@ class Lookup:
         keys = [on] if isinstance(on, str) else on
         if self.size <= BROADCAST_ROWS:
             return rows.join(F.broadcast(self.table), keys, how)
-        if rows.isStreaming:
-            # Adaptive execution is off in a stateful stream, so the keys are salted.
-            own_tag = F.pmod(F.hash(*rows.columns), _SALTS)
-            table_tag = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
-        else:
-            # Adaptive execution splits hot partitions unless a later step relies on the join's
-            # partitioning. None can, because one of the join's keys is dropped afterwards.
-            own_tag = table_tag = F.hash(*keys)
-        tagged = self.table.withColumn("_tag", table_tag).hint("merge")
-        return rows.withColumn("_tag", own_tag).join(tagged, [*keys, "_tag"], how).drop("_tag")
+        return salted_join(rows, self.table, keys, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A shuffle join that deals the rows of hot keys out over all tasks.
+
+    The table's rows for those keys are repeated once per salt. Finding the hot keys costs an extra
+    pass over the key columns of `rows`. It decides only where a row is joined, never whether.
+    """
+    salts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_SALTS)
+    # Keys go by their hash here, so that null can be a hot key too.
+    key = F.xxhash64(*keys)
+    counts = rows.sample(_COUNTED_SHARE, seed=1).groupBy(key.alias("_hot")).count()
+    hottest = counts.orderBy(F.desc("count")).limit(_HOT_KEYS)
+    hot, is_hot = F.broadcast(materialize(hottest.select("_hot"))), key == F.col("_hot")
+
+    key_salts = F.nvl2("_hot", F.lit(salts), F.lit(1))
+    # The task's number separates exact copies. Unlike a random salt, it is the same on a retry.
+    own_salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), key_salts)
+    every_salt = F.explode(F.sequence(F.lit(0), key_salts - 1))
+    dealt = rows.join(hot, is_hot, "left").select(*rows.columns, own_salt.alias("_salt"))
+    repeated = table.join(hot, is_hot, "left").select(*table.columns, every_salt.alias("_salt"))
+    return dealt.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")

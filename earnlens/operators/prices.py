@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
@@ -42,15 +42,18 @@ def align_to_month(rows: DataFrame, time: str, zone: str | None = None) -> DataF
 
 def scan_price_window(raw: DataFrame, run: Run) -> DataFrame:
     """Every fetched bar of the run's tickers whose local month lies in the run's window."""
-    # No zone is a day from UTC. This looser test on the stored column reaches the scan.
-    earliest, latest = run.first_month - timedelta(days=1), run.month + timedelta(days=32)
-    near = F.col("bar_ts").between(midnight(earliest), midnight(latest))
+    start, end, instant = midnight(run.first_month), midnight(run.month), F.col("bar_ts")
+    # No zone is a day from UTC. So a looser test on the stored column can reach the scan, and
+    # only bars near the window's edges need their local month to be judged.
+    near = instant.between(start - timedelta(days=1), end + timedelta(days=32))
+    well_inside = instant.between(start + timedelta(days=1), end)
     bars = align_to_month(run.restrict(normalize_bars(raw)).where(near), "bar_ts", "tz_name")
-    return in_window(bars, run)
+    return bars.where(well_inside | in_window(run))
 
 
-def in_window(months: DataFrame, run: Run) -> DataFrame:
-    return months.where(F.col("date").between(run.first_month, run.day))
+def in_window(run: Run) -> Column:
+    """Whether a row's `date` is one of the months that the run builds."""
+    return F.col("date").between(run.first_month, run.day)
 
 
 def latest_fetch(bars: DataFrame) -> DataFrame:

@@ -1,17 +1,19 @@
 """Live P/E ratios, taken from the landed responses of the quote feeds.
 
-A body is parsed once and reduced to its quotes within its own row. That takes no shuffle and no
-state, so the same expressions serve batches and streams.
+A body is parsed once, in the task that reads it. Only names and numbers are shuffled.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earnlens.functions import json_values
 from earnlens.functions.dates import midnight, utc_month
-from earnlens.functions.numbers import parse_number
+from earnlens.functions.numbers import nan_to_null, parse_number
+from earnlens.operators.lookup import Lookup
 from earnlens.operators.selection import keep_last
 from earnlens.settings import LIVE, Run
 
@@ -24,7 +26,7 @@ FETCH_ORDER = ["fetched_at", "snapshot_id"]
 
 
 def scan_quote_snapshots(responses: DataFrame) -> DataFrame:
-    """Every response with its `outcome`, and with the elements of its `data` if that is `ok`."""
+    """Every response with its `outcome`, and with the entries of its `data` if that is `ok`."""
     status, content_type, body = F.col("status"), F.col("content_type"), F.col("body")
     announces_json = content_type.contains("json") | content_type.contains("javascript")
     refusal = (
@@ -54,45 +56,42 @@ def triage_responses(responses: DataFrame) -> DataFrame:
     return counted.dropDuplicates(["snapshot_id"])
 
 
-def named_entries(responses: DataFrame) -> DataFrame:
-    """Every response with `entries`: the upper-cased name, position and ratio text of each.
+def list_entries(responses: DataFrame) -> DataFrame:
+    """One row per entry: its position, its name in upper case as `symbol`, and its ratio `text`.
 
-    Entries without a name are left out. The text is null if no ratio key holds anything.
+    The symbol is empty without a name, and the text is null if no ratio key holds anything. A
+    response that landed twice counts twice.
     """
-    chosen = F.transform(
-        "data",
-        lambda entry: F.struct(
-            json_values.first_truthy(entry, NAME_KEYS).alias("name"),
-            json_values.first_truthy(entry, RATIO_KEYS)["text"].alias("text"),
-        ),
+    entries = scan_quote_snapshots(responses).select(
+        "feed_id", *FETCH_ORDER, F.posexplode_outer("data").alias("position", "entry")
     )
-    entries = F.transform(
-        F.filter(chosen, lambda entry: entry["name"]["is_string"]),
-        lambda entry, position: F.struct(
-            F.upper(entry["name"]["text"]).alias("symbol"),
-            position.alias("position"),
-            entry["text"].alias("text"),
-        ),
+    entry, name = F.col("entry"), F.col("name")
+    symbol = F.when(json_values.is_string(name), F.upper(name.cast("string")))
+    return entries.withColumn("name", json_values.first_truthy(entry, NAME_KEYS)).select(
+        "feed_id",
+        *FETCH_ORDER,
+        "position",
+        F.coalesce(symbol, F.lit("")).alias("symbol"),
+        json_values.first_truthy(entry, RATIO_KEYS, "string").alias("text"),
     )
-    return scan_quote_snapshots(responses).select("feed_id", *FETCH_ORDER, entries.alias("entries"))
 
 
 def symbol_quotes(responses: DataFrame) -> DataFrame:
-    """The ratio that each response gives each name. A response that landed twice counts twice.
+    """The ratio that each snapshot gives each name.
 
     The first entry with a value decides alone: if that value is no number, the name has no quote
-    in this response. `"NaN"` is a quote whose ratio is null.
+    in this snapshot. `"NaN"` is a quote whose ratio is null.
     """
-    valued = F.filter("entries", lambda entry: entry["text"].isNotNull())
-    by_name = named_entries(responses).withColumn("entries", F.sort_array(valued))
-    deciding = F.filter(
-        "entries", lambda entry, at: ~entry["symbol"].eqNullSafe(F.get("entries", at - 1)["symbol"])
-    )
-    quotes = by_name.select("feed_id", *FETCH_ORDER, F.inline(deciding))
+    text = F.col("text")
+    number = F.when(text == "NaN", math.nan).otherwise(parse_number(text))
+    # `min_by` skips rows without a position. A filter would work out name and text a second time.
+    position = F.when((F.col("symbol") != "") & text.isNotNull(), F.col("position"))
     return (
-        quotes.withColumn("pe_ratio", parse_number(F.col("text")))
-        .where("text = 'NaN' OR pe_ratio IS NOT NULL")
-        .select("feed_id", "snapshot_id", "symbol", "fetched_at", "pe_ratio")
+        list_entries(responses)
+        .groupBy("feed_id", "snapshot_id", "symbol", "fetched_at")
+        .agg(F.min_by(number, position).alias("pe_ratio"))
+        .where(F.isnotnull("pe_ratio"))
+        .withColumn("pe_ratio", nan_to_null(F.col("pe_ratio")))
     )
 
 
@@ -101,25 +100,21 @@ def without_zeros(quotes: DataFrame) -> DataFrame:
     return quotes.where(~F.col("pe_ratio").eqNullSafe(0.0))
 
 
-def to_tickers(quotes: DataFrame, symbols: DataFrame) -> DataFrame:
-    """Replace `symbol` by each tracked ticker that goes by it."""
-    columns = ["ticker" if name == "symbol" else name for name in quotes.columns]
-    return quotes.join(symbols.select("symbol", "ticker"), "symbol").select(columns)
-
-
 def extract_live_ratio(responses: DataFrame, symbols: DataFrame) -> DataFrame:
     """One row per snapshot and tracked ticker that it quotes."""
-    return to_tickers(symbol_quotes(responses).drop("feed_id"), symbols).distinct()
+    tracked = Lookup(symbols.select("symbol", "ticker"))
+    quotes = tracked.join(symbol_quotes(responses), "symbol")
+    return quotes.select("snapshot_id", "ticker", "fetched_at", "pe_ratio")
 
 
 def live_month_rows(quotes: DataFrame, symbols: DataFrame) -> DataFrame:
     """Each ticker's last quote of every UTC month, as a history row labelled live.
 
-    The last is chosen per name before the join, so a name that every feed lists is one row by then.
+    The last is chosen before the join, so a name that every feed lists is one row a month by then.
     """
-    dated = quotes.withColumn("date", utc_month("fetched_at"))
-    last = to_tickers(keep_last(dated, ["symbol", "date"], FETCH_ORDER), symbols)
-    return last.select(
+    dated = quotes.drop("feed_id").withColumn("date", utc_month("fetched_at"))
+    last = keep_last(dated, ["symbol", "date"], FETCH_ORDER)
+    return last.join(symbols.select("symbol", "ticker"), "symbol").select(
         "ticker", "date", "pe_ratio", F.lit(LIVE).alias("pe_source"), "snapshot_id", "fetched_at"
     )
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earnlens.jobs.inputs import RunInputs
 from earnlens.operators import coverage, history, prices, quotes, valuations
-from earnlens.session import materialize
+from earnlens.session import materialize, scratch_folder
 from earnlens.settings import DEFAULT_RUN, Run
 from earnlens.sources.landing import Inputs, Landing
-from earnlens.sources.reports import warn_of
+from earnlens.sources.reports import Reports
 
 
 def load_monthly_prices(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -28,9 +28,11 @@ def scan_ratio_csv(spark: SparkSession, folder: Inputs) -> DataFrame:
 
 
 def load_ratio_history(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN) -> DataFrame:
-    """Each ticker's P/E history from its seed file or the backup. Logs who fell back."""
+    """Each ticker's P/E history from its seed file or the backup. Reports who fell back."""
     inputs = RunInputs(Landing.at(spark, folder), run)
-    warn_of(materialize(inputs.fallback_tickers()), "tickers fell back to the backup")
+    reports = Reports(spark, scratch_folder(spark, "history"))
+    reports.publish({"fallback_tickers": inputs.fallback_tickers()})
+    reports.warn_of("fallback_tickers", "tickers fell back to the backup")
     return inputs.history()
 
 
@@ -46,9 +48,11 @@ def current_live_ratio(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_R
 
 
 def build_valuations(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN) -> DataFrame:
-    """Monthly prices with their P/E, its source and implied EPS. Logs months without a ratio."""
+    """Monthly prices with their P/E, its source and implied EPS. Reports months without a P/E."""
     built = materialize(_built(spark, folder, run))
-    warn_of(coverage.missing_ratio_months(built), "priced months have no ratio")
+    reports = Reports(spark, scratch_folder(spark, "build"))
+    reports.publish({"missing_ratios": coverage.missing_ratio_months(built)})
+    reports.warn_of("missing_ratios", "priced months have no ratio")
     return built
 
 

@@ -111,6 +111,6 @@ def stale_tickers(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN) -
     """Tracked tickers whose stored P/E is out of date, and what it takes to bring each up to date."""
     landing = Landing.at(spark, folder)
     built = materialize(RunInputs(landing, run).valuations())
-    _, refused = refresh.validate(built)
+    refused = refresh.validate(built).refused
     stored, symbols = landing.read("stored_valuations"), run.restrict(landing.read("symbols"))
     return coverage.stale_tickers(stored, built, refused, symbols, run.month)

@@ -18,8 +18,8 @@ from earnlens.sources import files
 from earnlens.sources.landing import no_rows
 from earnlens.sources.pointer import Pointer, Version
 
-# A partition that appends have spread over this many folders is rewritten as one.
-_MAX_FOLDERS = 16
+# Once a partition's newest folders are this many and together this small, they are made one.
+_CROWD_FOLDERS, _CROWD_BYTES = 16, 2**30
 
 
 @dataclass(frozen=True)
@@ -38,6 +38,10 @@ class Layout:
     def by_year(cls, schema: str, key: list[str]) -> Layout:
         return cls(schema, key, "year", lambda: F.year("date"))
 
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
 
 class KeyedTable:
     """The table at `path`, which reads as empty until something is written to it.
@@ -69,9 +73,9 @@ class KeyedTable:
         version = self.pointer.current()
         self._commit(version, _folders(version), notes)
 
-    def upsert(self, rows: DataFrame, notes: dict | None = None) -> None:
+    def upsert(self, rows: DataFrame) -> None:
         """Insert `rows`, which must be unique on the key, replacing those stored under it."""
-        self.merge(rows, lambda stored, new: overlay(stored, new, self.layout.key), notes)
+        self.merge(rows, lambda stored, new: overlay(stored, new, self.layout.key))
 
     def merge(
         self,
@@ -92,24 +96,22 @@ class KeyedTable:
         if not partitions and not notes:
             return
         version = self.pointer.current()
-        written = self._write(change(self._read(version, partitions))) if partitions else {}
+        changed = change(self._read(version, partitions))
+        written = self._write(self._gathered(changed)) if partitions else {}
         kept = {part: held for part, held in _folders(version).items() if part not in partitions}
         self._commit(version, kept | written, notes)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
-        self._commit(self.pointer.current(), self._write(rows), None)
+        self._commit(self.pointer.current(), self._write(self._gathered(rows)), None)
 
     def append(self, rows: DataFrame) -> None:
-        """Add `rows` without looking at the keys or rewriting what is stored."""
+        """Add `rows` without looking at their keys and without shuffling them."""
         version = self.pointer.current()
         folders = _folders(version)
-        crowded = [part for part, held in folders.items() if len(held) >= _MAX_FOLDERS]
-        rows = self._read(version, crowded).unionByName(rows)
-        kept = {part: held for part, held in folders.items() if part not in crowded}
         for part, added in self._write(rows).items():
-            kept[part] = kept.get(part, []) + added
-        self._commit(version, kept, None)
+            folders[part] = self._uncrowded(part, folders.get(part, []) + added)
+        self._commit(version, folders, None)
 
     def insert_new(self, rows: DataFrame) -> None:
         """Append those of `rows` whose key is not stored yet."""
@@ -132,27 +134,38 @@ class KeyedTable:
     def _read(self, version: Version, partitions: Iterable[int] | None) -> DataFrame:
         folders = _folders(version)
         wanted = folders if partitions is None else partitions
-        paths = [self.pointer.path(folder) for part in wanted for folder in folders.get(part, ())]
-        if not paths:
+        return self._scan([folder for part in wanted for folder in folders.get(part, ())])
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return no_rows(self.spark, self.layout.schema)
-        return self.spark.read.schema(self.layout.schema).parquet(*paths)
+        return self.spark.read.schema(self.layout.schema).parquet(*map(self.pointer.path, folders))
 
-    def _write(self, rows: DataFrame) -> dict[int, list[str]]:
-        """Write files sorted by key, so that key filters skip row groups.
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Rows in few files per partition. Unlike a repartition, this splits a large one."""
+        name = self.layout.partition_name
+        stored = rows.select(self.layout.columns.names)
+        return stored.withColumn(name, self.layout.partition()).hint("rebalance", name)
 
-        Unlike a repartition, a rebalance spreads a large partition over as many tasks as it needs.
-        """
+    def _write(self, rows: DataFrame) -> dict[int, list[str]]:
+        """Write files sorted by key, so that key filters skip row groups."""
         folder, name = self.pointer.new_folder(), self.layout.partition_name
-        typed = rows.to(StructType.fromDDL(self.layout.schema))
         (
-            typed.withColumn(name, self.layout.partition())
-            .hint("rebalance", name)
+            rows.to(self.layout.columns)
+            .withColumn(name, self.layout.partition())
             .sortWithinPartitions(name, *self.layout.key)
             .write.partitionBy(name)
             .parquet(self.pointer.path(folder))
         )
         return self._partitions_in(folder)
 
+    def _uncrowded(self, part: int, folders: list[str]) -> list[str]:
+        older, newest = folders[:-_CROWD_FOLDERS], folders[-_CROWD_FOLDERS:]
+        sizes = (files.size(self.spark, self.pointer.path(folder)) for folder in newest)
+        if len(newest) < _CROWD_FOLDERS or sum(sizes) > _CROWD_BYTES:
+            return folders
+        return older + self._write(self._gathered(self._scan(newest)))[part]
+
     def _partitions_in(self, folder: str) -> dict[int, list[str]]:
         prefix = f"{self.layout.partition_name}="
         return {

@@ -6,14 +6,13 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from earnlens.sources.pointer import Pointer
 
 log = logging.getLogger(__name__)
 
-_EXAMPLES = 10
-
 
 class Reports:
     """Sets of named Parquet reports. Every set is kept; `read` serves the newest."""
@@ -26,29 +25,31 @@ class Reports:
         """Write the reports side by side, since few of them fill a cluster alone."""
         version, folder = self.pointer.current(), self.pointer.new_folder()
 
-        def write(name: str) -> None:
-            reports[name].write.parquet(self.pointer.path(f"{folder}/{name}"))
+        def write(name: str) -> int:
+            written = Observation()
+            counted = reports[name].observe(written, F.count("*").alias("rows"))
+            counted.write.parquet(self.pointer.path(f"{folder}/{name}"))
+            return written.get["rows"]
 
         with ThreadPoolExecutor(len(reports)) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self.spark)(write), name) for name in reports
-            ]
-            for pending in writes:
-                pending.result()
-        self.pointer.move(version, {"folder": folder, "reports": sorted(reports)})
-
-    def read(self, name: str) -> DataFrame:
+            writes = {
+                name: pool.submit(inheritable_thread_target(self.spark)(write), name)
+                for name in reports
+            }
+            sizes = {name: pending.result() for name, pending in writes.items()}
+        self.pointer.move(version, {"folder": folder, "reports": sizes})
+
+    def path(self, name: str) -> str:
+        """The folder of the newest report of this name."""
         state = self.pointer.current().state
         if name not in state.get("reports", ()):
             raise FileNotFoundError(f"no report {name!r} under {self.pointer.root}")
-        return self.spark.read.parquet(self.pointer.path(f"{state['folder']}/{name}"))
+        return self.pointer.path(f"{state['folder']}/{name}")
 
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(name))
 
-def warn_of(findings: DataFrame, what: str) -> int:
-    """Log how many findings there are, with the first few, and return their number."""
-    count = findings.count()
-    if count:
-        first = findings.orderBy(findings.columns).take(_EXAMPLES)
-        examples = "; ".join(" ".join(map(str, row)) for row in first)
-        log.warning("%d %s: %s%s", count, what, examples, " ..." if count > _EXAMPLES else "")
-    return count
+    def warn_of(self, name: str, what: str) -> None:
+        """Unless the report is empty, log how many rows it has and where to find them."""
+        if count := self.pointer.current().state["reports"][name]:
+            log.warning("%d %s; see %s", count, what, self.path(name))

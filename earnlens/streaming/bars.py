@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from earnlens.functions.dates import utc_month
 from earnlens.operators import prices
-from earnlens.operators.lookup import Lookup
-from earnlens.operators.quotes import FETCH_ORDER, symbol_quotes, without_zeros
+from earnlens.operators.quotes import FETCH_ORDER, live_month_rows, symbol_quotes, without_zeros
 from earnlens.operators.valuations import implied_eps
 from earnlens.session import materialize
 from earnlens.settings import LIVE, UNAVAILABLE
@@ -25,8 +23,9 @@ _PARTIAL_BARS = Layout.by_year(
     f"last_trade {_TRADE}, volume bigint, tick_count bigint",
     VALUATION_KEY,
 )
-_LIVE_VALUATIONS = Layout.by_year(
-    "ticker string, date date, close double, pe_ratio double, eps_ttm double, pe_source string",
+_LAST_SEEN = Layout.by_year(
+    f"ticker string, date date, trade {_TRADE}, "
+    "quote struct<fetched_at timestamp, snapshot_id bigint, pe_ratio double>",
     VALUATION_KEY,
 )
 
@@ -52,39 +51,37 @@ def read_monthly_bars(spark: SparkSession, path: str) -> DataFrame:
 def stream_live_valuations(
     landing: Landing, path: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each ticker's last price, last quote and implied EPS per month at `path`.
+    """Keep each ticker's last trade and last quote of every month at `path`.
 
-    The two streams are united and aggregated rather than joined. A join would have to remember
-    every row of both sides, whereas this state is one trade and one quote per ticker and month.
+    The two streams are united rather than joined. A join would have to remember every row of both
+    sides, whereas the table holds one of each per ticker and month. Keeping the greater of two
+    values needs no guard against copies or repeated batches.
     """
-    trades = prices.usable_ticks(landing.stream("ticks")).select(
-        *VALUATION_KEY, F.struct("ts", "tick_id", "price").alias("trade")
-    )
-    named = without_zeros(symbol_quotes(landing.stream("quote_responses")))
-    symbols = Lookup(landing.read("symbols").select("symbol", "ticker"))
-    quotes = symbols.join(named, "symbol").select(
-        "ticker",
-        utc_month("fetched_at").alias("date"),
-        F.struct(*FETCH_ORDER, "pe_ratio").alias("quote"),
-    )
-    latest = (
-        trades.unionByName(quotes, allowMissingColumns=True)
-        .groupBy(VALUATION_KEY)
-        .agg(F.max("trade").alias("trade"), F.max("quote").alias("quote"))
-    )
-    valued = latest.where(F.isnotnull("trade")).select(
-        *VALUATION_KEY,
-        F.col("trade.price").alias("close"),
-        "quote.pe_ratio",
-        F.nvl2("quote", F.lit(LIVE), F.lit(UNAVAILABLE)).alias("pe_source"),
-    )
-    table = KeyedTable(landing.spark, path, _LIVE_VALUATIONS)
-
-    def apply(changed: DataFrame) -> None:
-        table.upsert(materialize(implied_eps(changed)))
-
-    return start(valued, table, "valuations", apply, interval)
+    table = KeyedTable(landing.spark, path, _LAST_SEEN)
+
+    def apply(arrivals: DataFrame) -> None:
+        trades = prices.usable_ticks(arrivals).select(
+            *VALUATION_KEY, F.struct("ts", "tick_id", "price").alias("trade")
+        )
+        named = without_zeros(symbol_quotes(arrivals.where(F.isnotnull("snapshot_id"))))
+        quotes = live_month_rows(named, landing.read("symbols")).select(
+            *VALUATION_KEY, F.struct(*FETCH_ORDER, "pe_ratio").alias("quote")
+        )
+        table.merge(materialize(_last_seen(trades, quotes)), _last_seen)
+
+    ticks, responses = landing.stream("ticks"), landing.stream("quote_responses")
+    both = ticks.unionByName(responses, allowMissingColumns=True)
+    return start(both, table, "valuations", apply, interval)
 
 
 def read_live_valuations(spark: SparkSession, path: str) -> DataFrame:
-    return KeyedTable(spark, path, _LIVE_VALUATIONS).read()
+    """Close, live ratio and implied EPS of every month in which the stream has seen a trade."""
+    traded = KeyedTable(spark, path, _LAST_SEEN).read().where(F.isnotnull("trade"))
+    valued = implied_eps(traded.select("*", F.col("trade.price").alias("close"), "quote.pe_ratio"))
+    source = F.nvl2("quote", F.lit(LIVE), F.lit(UNAVAILABLE)).alias("pe_source")
+    return valued.select(*VALUATION_KEY, "close", "pe_ratio", "eps_ttm", source)
+
+
+def _last_seen(some: DataFrame, more: DataFrame) -> DataFrame:
+    months = some.unionByName(more, allowMissingColumns=True).groupBy(VALUATION_KEY)
+    return months.agg(F.max("trade").alias("trade"), F.max("quote").alias("quote"))

@@ -2,24 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from earnlens.sources.keyed_table import KeyedTable
 
-# Without a watermark, state grows with the input. RocksDB keeps it off the heap, and a change log
-# makes each batch upload only what it changed.
-_STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def start(
     stream: DataFrame,
@@ -28,31 +17,16 @@ def start(
     apply: Callable[[DataFrame], None],
     interval: str | None,
 ) -> StreamingQuery:
-    """Call `apply` with the new or changed rows of every batch.
+    """Call `apply` with the rows of every batch.
 
     Spark repeats the last batch after a stop, so applying it twice must be harmless. Progress is
     kept inside the table's folder, so the two cannot be mismatched. Without an `interval`, such
     as "5 minutes", the stream works off what has landed and ends.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{table.path}/streams/{name}")
+    return (
+        stream.writeStream.option("checkpointLocation", f"{table.path}/streams/{name}")
         .trigger(**trigger)
         .foreachBatch(lambda batch, _: apply(batch))
+        .start()
     )
-    with _defaults(stream.sparkSession, _STATE_STORE):
-        return writer.start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in settings that the session lacks, just for as long as a stream takes to copy them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

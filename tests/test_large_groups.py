@@ -57,8 +57,23 @@ def test_medians_are_exact_however_often_they_are_narrowed(spark, sortable_rows)
     assert dict(rows(medians)) == {key: statistics.median(own) for key, own in groups.items()}
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_hot_keys_and_changes_no_row(spark, many_partitions, how):
+    key = "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id % 500) END AS key"
+    sent = spark.range(0, 30_000, numPartitions=4).selectExpr(key, "id")
+    held = [{"key": key, "value": n} for n, key in enumerate(["hot", "hot", "7", "absent", None])]
+    table = frame(spark, "key string, value int", held)
+
+    joined = lookup.salted_join(sent, table, ["key"], how)
+    assert rows(joined) == rows(sent.join(table, "key", how))
+    per_task = [size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())]
+    assert max(per_task) < sum(per_task) / 5
+
+
 def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(spark, configure, monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_ROWS", 0)
+    # Without salts the join must still leave adaptive execution free to split it.
+    monkeypatch.setattr(lookup, "_HOT_KEYS", 0)
     configure(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -67,8 +82,10 @@ def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(spark, configure,
         }
     )
     ticks = spark.range(0, 20_000, numPartitions=4).selectExpr(
-        "id AS tick_id", "if(id < 9, string(id), 'HOT') AS ticker",
-        "make_timestamp_ntz(2024, 1, 1 + id % 28, 0, 0, 0) AS ts", "double(100 + id % 2) AS price",
+        "id AS tick_id",
+        "if(id < 9, string(id), 'HOT') AS ticker",
+        "make_timestamp_ntz(2024, 1, 1 + id % 28, 0, 0, 0) AS ts",
+        "double(100 + id % 2) AS price",
     )
     bars = frame(spark, "raw_bars", [bar(1, "HOT", "2024-01-01")])
     found = audits.ticks_outside_bar_range(ticks, bars)

@@ -62,6 +62,7 @@ def test_first_truthy_value_of_the_first_such_entry_decides(spark):
         (["end of list", None, [alpha(pe=1)], alpha(pe=20)], 20.0),
         ([{"indexSymbol": "", "index": "alpha 10", "PE": 17}], 17.0),
         ([{"indexSymbol": 0, "index": "ALPHA 10", "pe": 17}], 17.0),
+        ([{"indexSymbol": None, "index": "ALPHA 10", "pe": 17}], 17.0),
         ([{"indexSymbol": "OTHER", "index": "ALPHA 10", "pe": 17}], NO_ROW),
         ([{"indexSymbol": 7, "index": "ALPHA 10", "pe": 17}], NO_ROW),
         ([{"index": "ALPHA 10 ", "pe": 17}], NO_ROW),

@@ -71,7 +71,7 @@ def test_a_partition_can_be_emptied(table):
 
 
 def test_appends_skip_known_keys_and_are_compacted(table, valuations, monkeypatch):
-    monkeypatch.setattr(keyed_table, "_MAX_FOLDERS", 2)
+    monkeypatch.setattr(keyed_table, "_CROWD_FOLDERS", 3)
     for ticker, folders in (("C", 2), ("D", 1)):
         table.insert_new(valuations(stored("A", "2024-01-01", 9), stored(ticker, "2024-01-01", 4)))
         assert len(table.partitions()[2024]) == folders
