@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earnlens.analytics.series import monthly_rows, months_away, trailing_sum, valued_months
+from earnlens.analytics.series import (
+    monthly_rows,
+    months_away,
+    timeline,
+    trailing_sum,
+    valued_months,
+)
 from earnlens.functions.dates import is_month_start, month_from_number, month_number
 from earnlens.functions.numbers import hundredths
 
@@ -146,5 +152,36 @@ def frozen_ratio_runs(valuations: DataFrame, min_months: int = 3) -> DataFrame:
     return runs.where((runs.months >= min_months) & (runs.min_close < runs.max_close)).drop("run")
 
 
+def valuation_drawdowns(valuations: DataFrame, min_fall_pct: int = 20) -> DataFrame:
+    """Every deep fall from a record close, with the ratio at its peak and at its trough.
+
+    A fall lasts until the close is back at the record; `recovered_on` is null until then.
+    """
+    close, date = F.col("close"), F.col("date")
+    months = (
+        monthly_rows(valuations)
+        .where(close > 0)
+        .withColumn("at_record", close == F.max(close).over(timeline()))
+        .withColumn("peak_date", F.max(F.when(F.col("at_record"), date)).over(timeline()))
+        .withColumn("next_date", F.lead(date).over(timeline()))
+    )
+    falls = months.groupBy("ticker", "peak_date").agg(
+        F.max(close).alias("peak"),
+        F.min_by("pe_ratio", date).alias("peak_pe"),
+        F.min(F.struct(close, date, "pe_ratio")).alias("trough"),
+        F.max_by("next_date", date).alias("recovered_on"),
+    )
+    peak, loss = F.col("peak"), F.col("peak") - F.col("trough.close")
+    return falls.where(100 * loss >= min_fall_pct * peak).select(
+        "ticker",
+        "peak_date",
+        F.col("trough.date").alias("trough_date"),
+        "recovered_on",
+        (100 * loss.cast("double") / peak).alias("fall_pct"),
+        "peak_pe",
+        F.col("trough.pe_ratio").alias("trough_pe"),
+    )
+
+
 def _stretch(kind: Column, first: Column, last: Column) -> Column:
     return F.struct(kind.alias("kind"), first.alias("first"), last.alias("last"))

@@ -11,12 +11,15 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from earnlens.errors import EarnlensError
-from earnlens.jobs import catch_up, migrate, refresh, seed, updates
+from earnlens.jobs import catch_up, migrate, refresh, seed, triage, updates
 from earnlens.plans import analysis, loading, modelling, quality, storage, streams
 from earnlens.session import build_session
 from earnlens.settings import Run
 from earnlens.sources import exports
+from earnlens.sources.keyed_table import superseded_folders
 from earnlens.sources.landing import Landing, read_seed_folder
+from earnlens.sources.layout import Grain
+from earnlens.sources.reports import Reports
 from earnlens.sources.valuation_table import ValuationTable
 from earnlens.streaming import bars, monitors, upserts
 
@@ -43,6 +46,12 @@ _OPTIONS = {
     "--seed-folder": {"help": "read seed files named <ticker>.csv from here"},
     "--history": {"help": "use the history that roll-seed exported to here"},
     "--preserve-known": {"action": "store_true", "help": "let no missing ratio erase a known one"},
+    "--grain": {
+        "type": Grain,
+        "choices": list(Grain),
+        "default": Grain.YEAR,
+        "help": "how to partition a new table; month suits a large one (default: year)",
+    },
 }
 _RUN_OPTIONS = ("--inputs", "--run-time", "--years", "--tickers", "--seed-folder", "--history")
 
@@ -73,7 +82,7 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(option, **_OPTIONS[option])
         return subparser
 
-    setup = add(_setup, "--table", "--run-time")
+    setup = add(_setup, "--table", "--run-time", "--grain")
     setup.add_argument("--name", default="valuations", help="the table's name in the catalog")
     setup.add_argument("--load", nargs="+", default=[], help="Parquet rows to move in")
     add(_refresh, "--table", *_RUN_OPTIONS, "--preserve-known")
@@ -81,11 +90,14 @@ def _parser() -> argparse.ArgumentParser:
     missed = add(_catch_up, "--table", *_RUN_OPTIONS)
     missed.add_argument("--since", required=True, type=date.fromisoformat, help="first month due")
     add(_upsert, "--table", "--inputs", "--run-time", "--preserve-known")
+    add(_revisions, "--table", "--inputs", "--run-time", "--output")
     add(_apply_eps, "--table", "--inputs")
     add(_roll_seed, "--output", *_RUN_OPTIONS)
     add(_export, "--table", "--output")
+    add(_triage, "--inputs", "--output")
+    add(_superseded, "--table")
 
-    stream = add(_stream, "--inputs", "--run-time")
+    stream = add(_stream, "--inputs", "--run-time", "--grain")
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--table", required=True, help="the folder of the table to keep current")
     stream.add_argument("--valuations", help="for alerts: the valuation table to judge quotes by")
@@ -103,7 +115,7 @@ def _parser() -> argparse.ArgumentParser:
 def _setup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create the valuation table and its views, and move existing rows in."""
     existing = (spark.read.parquet(path) for path in args.load)
-    migrate.migrate(spark, args.name, args.table, existing, _run(args).time)
+    migrate.migrate(spark, args.name, args.table, existing, _run(args).time, args.grain)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -131,6 +143,13 @@ def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     updates.upsert_valuations(staged, table, args.preserve_known, _run(args).time)
 
 
+def _revisions(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Before an upsert, keep every version of the rows that its batches will overwrite."""
+    staged = _landing(spark, args).read_as_sent("staged_rows")
+    stored = ValuationTable(spark, args.table).read()
+    updates.record_revisions(staged, stored, args.output, _run(args).time)
+
+
 def _apply_eps(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace implied by published EPS."""
     published = _landing(spark, args).read("published_eps")
@@ -148,19 +167,31 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     log.info("wrote %s", exports.export_json_batches(rows, args.output))
 
 
+def _triage(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Set aside the quote responses that cannot be used."""
+    triage.triage(_landing(spark, args).read("quote_responses"), Reports(spark, args.output))
+
+
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that a table no longer uses, which may be removed while it is idle."""
+    for folder in superseded_folders(spark, args.table):
+        print(folder)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume a stream."""
     landing, path, interval = _landing(spark, args), args.table, args.interval
     match args.name:
         case "refresh":
-            run = _run(args) if args.run_time else None
-            query = upserts.refresh_stream(landing, ValuationTable(spark, path), run, interval)
+            table, run = ValuationTable(spark, path, args.grain), args.run_time and _run(args)
+            query = upserts.refresh_stream(landing, table, run, interval)
         case "staged":
-            query = upserts.stream_staged_upserts(landing, ValuationTable(spark, path), interval)
+            table = ValuationTable(spark, path, args.grain)
+            query = upserts.stream_staged_upserts(landing, table, interval)
         case "bars":
-            query = bars.stream_monthly_bars(landing, path, interval)
+            query = bars.stream_monthly_bars(landing, path, interval, args.grain)
         case "valuations":
-            query = bars.stream_live_valuations(landing, path, interval)
+            query = bars.stream_live_valuations(landing, path, interval, args.grain)
         case "health":
             query = monitors.stream_feed_health(landing, path, interval)
         case "alerts":

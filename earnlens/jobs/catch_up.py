@@ -9,7 +9,6 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earnlens.functions.dates import utc_day
 from earnlens.jobs.inputs import RunInputs, require_prices
 from earnlens.jobs.refresh import validate
 from earnlens.operators.constraints import Verdict
@@ -18,8 +17,9 @@ from earnlens.operators.upserts import replace_rows
 from earnlens.operators.valuations import enrich_with_ratio, finish_valuations
 from earnlens.session import materialize
 from earnlens.settings import Run
-from earnlens.sources.keyed_table import KeyedTable, Layout
+from earnlens.sources.keyed_table import KeyedTable
 from earnlens.sources.landing import Landing
+from earnlens.sources.layout import Grain, Layout
 from earnlens.sources.schemas import VALUATION_KEY
 from earnlens.sources.valuation_table import ValuationTable
 
@@ -32,9 +32,9 @@ _FINISHED = "scheduled_through"
 _LOG = Layout(
     "run_ts timestamp, ticker string, status string, inserted bigint, replaced bigint, "
     "ratios_erased bigint, table_rows bigint",
-    ["run_ts", "ticker"],
-    "run_month",
-    lambda: F.year(utc_day("run_ts")) * 100 + F.month(utc_day("run_ts")),
+    key=["run_ts", "ticker"],
+    time="run_ts",
+    grain=Grain.MONTH,
 )
 
 
@@ -72,9 +72,9 @@ def run_log(table: ValuationTable) -> DataFrame:
 
 def _log_and_store(verdict: Verdict, table: ValuationTable, run: Run) -> None:
     entries = _log_entries(table.read(), verdict).withColumn("run_ts", F.lit(run.time))
-    _log_table(table).rewrite([run.day.year * 100 + run.day.month], lambda _: entries)
+    _log_table(table).rewrite(_LOG.grain.between(run.day, run.day), lambda _: entries)
     table.rewrite(
-        run.calendar_years,
+        table.grain.between(run.first_month, run.day),
         lambda stored: replace_rows(stored, verdict.accepted),
         notes={_FINISHED: run.time.isoformat()},
     )

@@ -49,7 +49,13 @@ class RunInputs:
         audit = audits.ratio_file_audit(files, self.seed_lines, pairs)
         return audit.where("verdict != 'ok'").select("ticker", "verdict")
 
+    def closing_quotes(self) -> DataFrame:
+        """Each ticker's last live ratio of every month that ended before the run."""
+        responses = self.landing.read_optional("quote_responses")
+        return quotes.closing_ratios(responses, self._optional("symbols"), self.run)
+
     def live(self) -> DataFrame:
+        """Each ticker's live ratio for the month of the run."""
         responses = self.landing.read_optional("quote_responses")
         return quotes.current_live_ratio(responses, self._optional("symbols"), self.run)
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from earnlens.jobs.inputs import RunInputs
-from earnlens.operators.quotes import closing_ratios
 from earnlens.operators.valuations import append_live
 from earnlens.settings import Run
 from earnlens.sources.exports import export_seed_csv
@@ -16,6 +15,6 @@ def roll_quotes_into_seed(landing: Landing, path: str, run: Run) -> str:
     A refresh knows only history and the current month's quote, so it would erase these ratios.
     Months that history already holds stay as they are.
     """
-    closing = closing_ratios(landing.read("quote_responses"), landing.read("symbols"), run)
-    extended = append_live(RunInputs(landing, run).history(), closing, live_wins=False)
+    inputs = RunInputs(landing, run)
+    extended = append_live(inputs.history(), inputs.closing_quotes(), live_wins=False)
     return export_seed_csv(extended, path)

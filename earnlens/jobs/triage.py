@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from earnlens.operators.lookup import Lookup
-from earnlens.operators.quotes import triage_responses
+from earnlens.operators.quotes import EVIDENCE_COLUMNS, triage_responses
 from earnlens.session import materialize
 from earnlens.sources.reports import Reports
 
 
 def triage(responses: DataFrame, reports: Reports) -> DataFrame:
     """Return every snapshot's outcome, and report the refused ones whole as `refused_responses`."""
-    outcomes = materialize(triage_responses(responses))
-    refusals = Lookup(outcomes.where("outcome != 'ok'").select("snapshot_id", "outcome"))
-    reports.publish({"refused_responses": refusals.join(responses, "snapshot_id").distinct()})
-    return outcomes
+    triaged = materialize(triage_responses(responses, keep_refused=True))
+    reports.publish({"refused_responses": triaged.where("outcome != 'ok'").drop("entry_count")})
+    reports.warn_of("refused_responses", "quote responses were refused")
+    return triaged.drop(*EVIDENCE_COLUMNS)

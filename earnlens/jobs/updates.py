@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame
 from earnlens.operators import upserts, valuations
 from earnlens.operators.constraints import Verdict, check_batches, split_by_verdict
 from earnlens.session import materialize
-from earnlens.sources.keyed_table import KeyedTable, Layout
+from earnlens.sources.keyed_table import KeyedTable
+from earnlens.sources.layout import Layout
 from earnlens.sources.reports import Reports
 from earnlens.sources.valuation_table import ValuationTable
 
-REVISIONS = Layout.by_year(
+REVISIONS = Layout(
     "ticker string, date date, version int, close decimal(12,2), pe_ratio decimal(8,2), "
     "pe_source string, from_batch bigint, to_batch bigint",
-    ["ticker", "date", "version"],
+    key=["ticker", "date", "version"],
 )
 
 
@@ -31,7 +32,7 @@ def upsert_valuations(
     With `preserve_known`, a row without a ratio does not erase a known one. Returns the reports,
     of which `refused_rows` holds the refused batches with the rules that each row breaks.
     """
-    verdict = _validate(staged, run_time)
+    verdict = validate_batches(staged, run_time)
     reports = table.reports("upsert")
     reports.publish({"refused_rows": verdict.refused})
     reports.warn_of("refused_rows", f"rows of {verdict.refused_groups} batches were refused")
@@ -44,7 +45,7 @@ def record_revisions(
     staged: DataFrame, stored: DataFrame, path: str, run_time: datetime | None = None
 ) -> KeyedTable:
     """Write to `path` every version that the `stored` rows go through under the staged batches."""
-    accepted = _validate(staged, run_time).accepted
+    accepted = validate_batches(staged, run_time).accepted
     revisions = KeyedTable(stored.sparkSession, path, REVISIONS)
     revisions.replace(upserts.revision_history(stored, accepted))
     return revisions
@@ -56,5 +57,6 @@ def apply_published_eps(published: DataFrame, table: ValuationTable) -> None:
     table.merge(releases, valuations.apply_published_eps)
 
 
-def _validate(staged: DataFrame, run_time: datetime | None) -> Verdict:
+def validate_batches(staged: DataFrame, run_time: datetime | None = None) -> Verdict:
+    """The staged rows to store, and those of batches that are refused whole for any bad one."""
     return split_by_verdict(materialize(check_batches(staged, run_time)), "batch_id")

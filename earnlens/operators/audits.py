@@ -1,15 +1,21 @@
-"""Checks of the price and history inputs against each other."""
+"""Checks of the inputs against each other."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earnlens.functions.numbers import is_positive
+from earnlens.functions.numbers import is_finite, is_positive
 from earnlens.operators import history, prices
 from earnlens.operators.lookup import Lookup
+from earnlens.operators.medians import exact_median
+from earnlens.operators.valuations import latest_releases
+from earnlens.session import materialize
 from earnlens.sources.schemas import VALUATION_KEY
 
+# An estimate within this percentage of the truth is close.
+_CLOSE_PCT = 5
+
 
 def ratio_file_audit(files: DataFrame, lines: DataFrame, pairs: DataFrame) -> DataFrame:
     """For every ticker with a seed file or a backup: is the file used, and if not, why not?"""
@@ -73,3 +79,54 @@ def ticks_outside_bar_range(ticks: DataFrame, raw_bars: DataFrame) -> DataFrame:
         .where(F.isnotnull("finding"))
         .distinct()
     )
+
+
+def untracked_trade_tickers(ticks: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Tickers with trades that are not tracked, for which a backfill would store stray rows.
+
+    `probably_means` is the tracked ticker that differs only in case and outer spaces, if any.
+    """
+    spelling = F.upper(F.trim("ticker")).alias("spelling")
+    meant = symbols.groupBy(spelling).agg(F.min("ticker").alias("probably_means"))
+    strays = (
+        Lookup(symbols.select("ticker"))
+        .join(prices.usable_ticks(ticks), "ticker", "left_anti")
+        .groupBy("ticker")
+        .agg(
+            F.count_distinct("tick_id").alias("trades"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+        )
+    )
+    return strays.select("*", spelling).join(meant, "spelling", "left").drop("spelling")
+
+
+def implied_eps_error(valuations: DataFrame, published: DataFrame) -> DataFrame:
+    """Per year, how far the stored, implied EPS lies from the positive EPS last published.
+
+    Closes are adjusted for later dividends and ratios are not, so old years come out too low.
+    """
+    releases = latest_releases(published).withColumnRenamed("eps_ttm", "truth")
+    pairs = valuations.join(releases, VALUATION_KEY).withColumn("year", F.year("date"))
+    return _error_summary(pairs, "year", F.col("eps_ttm"), F.col("truth"))
+
+
+def live_ratio_error(closing: DataFrame, recorded: DataFrame) -> DataFrame:
+    """Per month, how far its last live quotes lie from the ratios that history records for it.
+
+    It shows how good a stand-in such quotes are when they are rolled into the seed.
+    """
+    truths = recorded.select(*VALUATION_KEY, F.col("pe_ratio").alias("truth"))
+    pairs = closing.join(truths, VALUATION_KEY)
+    return _error_summary(pairs, "date", F.col("pe_ratio"), F.col("truth"))
+
+
+def _error_summary(pairs: DataFrame, by: str, estimate: Column, truth: Column) -> DataFrame:
+    """Over the pairs of positive values: their number, the close ones, and the median error."""
+    error = 100 * (estimate.cast("double") / truth.cast("double") - 1)
+    errors = materialize(pairs.where((estimate > 0) & (truth > 0)).select(by, error.alias("error")))
+    totals = errors.groupBy(by).agg(
+        F.count("*").alias("pairs"), F.count_if(F.abs("error") <= _CLOSE_PCT).alias("close_pairs")
+    )
+    medians = exact_median(errors.where(is_finite(errors.error)), [by], "error")
+    return totals.join(medians.withColumnRenamed("median", "median_error_pct"), by, "left")

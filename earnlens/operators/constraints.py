@@ -76,6 +76,12 @@ def prepare_for_storage(rows: DataFrame, run_time: datetime | None = None) -> Da
     return conform_to_schema(sanitize_for_sink(rows), run_time)
 
 
+def flag_broken_rules(rows: DataFrame) -> DataFrame:
+    """Rows in flight as they were sent, with the `broken_rules` of `prepare_for_storage`."""
+    judged = prepare_for_storage(rows.withColumn("sent", F.struct("*")))
+    return judged.select("sent.*", "broken_rules")
+
+
 def is_storable() -> Column:
     return F.size("broken_rules") == 0
 

@@ -23,6 +23,7 @@ RATIO_KEYS = ("pe", "trailingPE", "PE")
 
 OUTCOMES = ("ok", "no_response", "http_error", "not_json", "bad_body", "no_data")
 FETCH_ORDER = ["fetched_at", "snapshot_id"]
+EVIDENCE_COLUMNS = ["status", "content_type", "body"]
 
 
 def scan_quote_snapshots(responses: DataFrame) -> DataFrame:
@@ -46,14 +47,22 @@ def scan_quote_snapshots(responses: DataFrame) -> DataFrame:
         }
     )
     outcome = F.coalesce("refusal", F.when(F.size("data") > 0, "ok").otherwise("no_data"))
-    return opened.select("snapshot_id", "feed_id", "fetched_at", outcome.alias("outcome"), "data")
+    return opened.select(*responses.columns, outcome.alias("outcome"), "data")
 
 
-def triage_responses(responses: DataFrame) -> DataFrame:
-    """One row per snapshot, with its outcome and its number of entries."""
-    snapshots = scan_quote_snapshots(responses)
-    counted = snapshots.withColumn("entry_count", F.zeroifnull(F.array_size("data"))).drop("data")
-    return counted.dropDuplicates(["snapshot_id"])
+def triage_responses(responses: DataFrame, keep_refused: bool = False) -> DataFrame:
+    """One row per snapshot, with its outcome and its number of entries.
+
+    With `keep_refused`, a refused response keeps its `EVIDENCE_COLUMNS`. Good bodies never travel.
+    """
+    refused = F.col("outcome") != "ok"
+    kept = [F.when(refused, F.col(name)).alias(name) for name in EVIDENCE_COLUMNS if keep_refused]
+    entry_count = F.zeroifnull(F.array_size("data")).alias("entry_count")
+    return (
+        scan_quote_snapshots(responses)
+        .select("snapshot_id", "feed_id", "fetched_at", "outcome", entry_count, *kept)
+        .distinct()
+    )
 
 
 def list_entries(responses: DataFrame) -> DataFrame:

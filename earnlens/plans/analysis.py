@@ -83,6 +83,11 @@ def return_decomposition(spark: SparkSession, folder: Inputs) -> DataFrame:
     return trends.return_decomposition(_stored(spark, folder))
 
 
+def valuation_drawdowns(spark: SparkSession, folder: Inputs) -> DataFrame:
+    """Falls of a fifth or more from a record close, with the P/E at which each began and ended."""
+    return trends.valuation_drawdowns(_stored(spark, folder))
+
+
 def fill_ratio_from_last_eps(spark: SparkSession, folder: Inputs) -> DataFrame:
     """Estimates of missing ratios from the month's close and the most recent earlier EPS."""
     return trends.fill_ratio_from_last_eps(_stored(spark, folder))

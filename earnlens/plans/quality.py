@@ -43,6 +43,25 @@ def ticks_outside_bar_range(spark: SparkSession, folder: Inputs) -> DataFrame:
     return audits.ticks_outside_bar_range(landing.read("ticks"), landing.read("raw_bars"))
 
 
+def untracked_trade_tickers(spark: SparkSession, folder: Inputs) -> DataFrame:
+    """Tickers in the trade archive that nobody tracks, and what each is probably a typo for."""
+    landing = Landing.at(spark, folder)
+    return audits.untracked_trade_tickers(landing.read("ticks"), landing.read("symbols"))
+
+
+def implied_eps_error(spark: SparkSession, folder: Inputs) -> DataFrame:
+    """How wrong, year by year, the EPS implied by close and P/E is against the published one."""
+    landing = Landing.at(spark, folder)
+    stored, published = landing.read("stored_valuations"), landing.read("published_eps")
+    return audits.implied_eps_error(stored, published)
+
+
+def live_ratio_error(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN) -> DataFrame:
+    """How far each finished month's last live quotes lie from the recorded history."""
+    inputs = RunInputs(Landing.at(spark, folder), run)
+    return audits.live_ratio_error(inputs.closing_quotes(), inputs.history())
+
+
 def triage_quote_responses(spark: SparkSession, folder: Inputs) -> DataFrame:
     """The outcome of every quote response. The refused ones are set aside in a report."""
     reports = Reports(spark, scratch_folder(spark, "triage"))

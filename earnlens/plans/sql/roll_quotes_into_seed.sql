@@ -2,7 +2,5 @@
 WITH history AS {{load_ratio_history}}
 SELECT ticker, date, pe_ratio, pe_source FROM history
 UNION ALL
-SELECT ticker, date, last(pe_ratio ORDER BY fetched_at, snapshot_id), 'live'
-FROM {{nonzero_quotes}} ANTI JOIN history USING (ticker, date)
-WHERE date < DATE '2025-06-01' AND pe_ratio IS NOT NULL
-GROUP BY ticker, date
+SELECT ticker, date, pe_ratio, 'live'
+FROM {{closing_ratios}} ANTI JOIN history USING (ticker, date)

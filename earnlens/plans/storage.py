@@ -8,6 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from earnlens.jobs import catch_up, refresh, seed, updates
+from earnlens.operators import upserts
 from earnlens.session import materialize, scratch_folder
 from earnlens.settings import DEFAULT_RUN, Run
 from earnlens.sources import exports
@@ -69,6 +70,13 @@ def upsert_preserve_known(spark: SparkSession, folder: Inputs, run: Run = DEFAUL
     return _after_upsert(Landing.at(spark, folder), run, preserve_known=True)
 
 
+def upsert_batch_log(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN) -> DataFrame:
+    """What each staged batch would insert and replace, and how much of it later ones leave."""
+    landing = Landing.at(spark, folder)
+    verdict = updates.validate_batches(landing.read_as_sent("staged_rows"), run.time)
+    return upserts.batch_log(landing.read("stored_valuations"), verdict)
+
+
 def valuation_revision_history(
     spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN
 ) -> DataFrame:

@@ -55,11 +55,6 @@ class Run:
         months = (self.day.year - self.years) * 12 + self.day.month - (self.day.day == 1)
         return date(months // 12, months % 12 + 1, 1)
 
-    @property
-    def calendar_years(self) -> list[int]:
-        """The years that the run's months fall into."""
-        return list(range(self.first_month.year, self.day.year + 1))
-
     def restrict(self, rows: DataFrame) -> DataFrame:
         """Keep the rows of the run's tickers."""
         return rows if self.tickers is None else rows.where(rows.ticker.isin(*self.tickers))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -24,12 +26,14 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in `folder`; none if it does not exist."""
-    system, location = _resolve(spark, folder)
-    if not system.exists(location):
-        return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files in `folder`; none if it does not exist."""
+    return [entry.getPath().getName() for entry in _entries(spark, folder) if entry.isFile()]
+
+
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the folders in `folder`; none if it does not exist."""
+    return [entry.getPath().getName() for entry in _entries(spark, folder) if entry.isDirectory()]
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -53,6 +57,12 @@ def create_text(spark: SparkSession, path: str, text: str) -> bool:
     return not system.exists(location) and system.rename(draft, location)
 
 
-def _resolve(spark: SparkSession, path: str):
+def _entries(spark: SparkSession, folder: str) -> Iterable[JavaObject]:
+    system, location = _resolve(spark, folder)
+    return system.listStatus(location) if system.exists(location) else ()
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path. PySpark has no public way to them."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

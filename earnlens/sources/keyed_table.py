@@ -1,68 +1,59 @@
 """Partitioned Parquet tables with a unique key, updated without overwriting files.
 
-An update writes the partitions that it touches to a new folder and then moves the table's pointer
-to them. Untouched partitions are neither read nor copied.
+Plain Parquet has no MERGE, and overwriting a partition loses its rows if the job stops at the wrong
+moment. So an update writes the partitions that it touches to a new folder and then moves the
+table's pointer to them. Untouched partitions are neither read nor copied.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
 from earnlens.operators.selection import overlay
 from earnlens.sources import files
 from earnlens.sources.landing import no_rows
+from earnlens.sources.layout import Grain, Layout
 from earnlens.sources.pointer import Pointer, Version
 
+# The folders, relative to a table's path, that hold each of its partitions.
+Folders = dict[int, list[str]]
+
 # Once a partition's newest folders are this many and together this small, they are made one.
 _CROWD_FOLDERS, _CROWD_BYTES = 16, 2**30
 
 
-@dataclass(frozen=True)
-class Layout:
-    """A table's columns, its key, and how a row maps to a whole-numbered partition.
-
-    Rows with one key must share a partition, and partitions must be few, such as years or months.
-    """
-
-    schema: str
-    key: list[str]
-    partition_name: str
-    partition: Callable[[], Column]
-
-    @classmethod
-    def by_year(cls, schema: str, key: list[str]) -> Layout:
-        return cls(schema, key, "year", lambda: F.year("date"))
-
-    @property
-    def columns(self) -> StructType:
-        return StructType.fromDDL(self.schema)
-
-
 class KeyedTable:
     """The table at `path`, which reads as empty until something is written to it.
 
-    The methods that take `rows` may read them more than once, so costly ones are best
-    materialized first.
+    A table keeps the grain with which it was first written. The methods that take `rows` may read
+    them more than once, so costly ones are best materialized first.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
-        self.layout = layout
         self.pointer = Pointer(spark, path)
         self.path = self.pointer.root
+        self.grain = Grain(self.pointer.current().state.get("grain", layout.grain))
+        self.layout = replace(layout, grain=self.grain)
+
+    def companion(self, name: str, layout: Layout) -> KeyedTable:
+        """A table of the same grain inside this one's folder, for a job's own records."""
+        return KeyedTable(self.spark, f"{self.path}/{name}", replace(layout, grain=self.grain))
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The rows as they are now. Later writes do not change the frame."""
-        return self._read(self.pointer.current(), partitions)
+        return self._read(self.partitions(), partitions)
+
+    def partitions(self) -> Folders:
+        """The partitions that hold rows, with their folders."""
+        return folders_of(self.pointer.current())
 
-    def partitions(self) -> dict[int, list[str]]:
-        """The folders, relative to the table's path, that hold each partition."""
-        return _folders(self.pointer.current())
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions that `rows` fall into. The calendar bounds their number."""
+        return sorted(row[0] for row in rows.select(self.layout.partition()).distinct().collect())
 
     def notes(self) -> dict:
         """What jobs have recorded together with their writes, such as how far they have come."""
@@ -71,7 +62,7 @@ class KeyedTable:
     def record(self, notes: dict) -> None:
         """Add notes without changing any row."""
         version = self.pointer.current()
-        self._commit(version, _folders(version), notes)
+        self._commit(version, folders_of(version), notes)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert `rows`, which must be unique on the key, replacing those stored under it."""
@@ -96,88 +87,85 @@ class KeyedTable:
         if not partitions and not notes:
             return
         version = self.pointer.current()
-        changed = change(self._read(version, partitions))
-        written = self._write(self._gathered(changed)) if partitions else {}
-        kept = {part: held for part, held in _folders(version).items() if part not in partitions}
+        folders = folders_of(version)
+        written = self._write(change(self._read(folders, partitions))) if partitions else {}
+        if strays := sorted(set(written) - set(partitions)):
+            raise ValueError(f"rows for the partitions {strays} would hide those stored there")
+        kept = {part: held for part, held in folders.items() if part not in partitions}
         self._commit(version, kept | written, notes)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
-        self._commit(self.pointer.current(), self._write(self._gathered(rows)), None)
+        self._commit(self.pointer.current(), self._write(rows))
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` without looking at their keys and without shuffling them."""
         version = self.pointer.current()
-        folders = _folders(version)
-        for part, added in self._write(rows).items():
+        folders = folders_of(version)
+        for part, added in self._write(rows, gather=False).items():
             folders[part] = self._uncrowded(part, folders.get(part, []) + added)
-        self._commit(version, folders, None)
+        self._commit(version, folders)
 
-    def insert_new(self, rows: DataFrame) -> None:
-        """Append those of `rows` whose key is not stored yet."""
+    def insert_new(self, rows: DataFrame) -> list[int]:
+        """Append those of `rows` whose key is not stored yet. Returns `partitions_of` them all."""
         if touched := self.partitions_of(rows):
             self.append(rows.join(self.read(touched), self.layout.key, "left_anti"))
+        return touched
 
-    def partitions_of(self, rows: DataFrame) -> list[int]:
-        return sorted(row[0] for row in rows.select(self.layout.partition()).distinct().collect())
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that the table no longer uses, for a retention policy to remove between jobs."""
-        in_use = {folder for held in self.partitions().values() for folder in held}
-        return sorted(
-            self.pointer.path(folder)
-            for name in files.list_names(self.spark, self.pointer.path("data"))
-            for (folder,) in self._partitions_in(f"data/{name}").values()
-            if folder not in in_use
-        )
-
-    def _read(self, version: Version, partitions: Iterable[int] | None) -> DataFrame:
-        folders = _folders(version)
+    def _read(self, folders: Folders, partitions: Iterable[int] | None = None) -> DataFrame:
         wanted = folders if partitions is None else partitions
-        return self._scan([folder for part in wanted for folder in folders.get(part, ())])
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
+        paths = [self.pointer.path(folder) for part in wanted for folder in folders.get(part, ())]
+        if not paths:
             return no_rows(self.spark, self.layout.schema)
-        return self.spark.read.schema(self.layout.schema).parquet(*map(self.pointer.path, folders))
-
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Rows in few files per partition. Unlike a repartition, this splits a large one."""
-        name = self.layout.partition_name
-        stored = rows.select(self.layout.columns.names)
-        return stored.withColumn(name, self.layout.partition()).hint("rebalance", name)
+        return self.spark.read.schema(self.layout.schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame) -> dict[int, list[str]]:
+    def _write(self, rows: DataFrame, gather: bool = True) -> Folders:
         """Write files sorted by key, so that key filters skip row groups."""
-        folder, name = self.pointer.new_folder(), self.layout.partition_name
-        (
-            rows.to(self.layout.columns)
-            .withColumn(name, self.layout.partition())
-            .sortWithinPartitions(name, *self.layout.key)
-            .write.partitionBy(name)
-            .parquet(self.pointer.path(folder))
-        )
-        return self._partitions_in(folder)
+        folder, name = self.pointer.new_folder(), self.grain.value
+        filed = rows.to(self.layout.columns).withColumn(name, self.layout.partition())
+        if gather:
+            # Unlike a repartition, a rebalance gives a large partition as many tasks as it needs.
+            filed = filed.hint("rebalance", name)
+        in_order = filed.sortWithinPartitions(name, *self.layout.key)
+        in_order.write.partitionBy(name).parquet(self.pointer.path(folder))
+        return {
+            int(written.removeprefix(f"{name}=")): [f"{folder}/{written}"]
+            for written in files.list_folders(self.spark, self.pointer.path(folder))
+        }
 
     def _uncrowded(self, part: int, folders: list[str]) -> list[str]:
         older, newest = folders[:-_CROWD_FOLDERS], folders[-_CROWD_FOLDERS:]
         sizes = (files.size(self.spark, self.pointer.path(folder)) for folder in newest)
         if len(newest) < _CROWD_FOLDERS or sum(sizes) > _CROWD_BYTES:
             return folders
-        return older + self._write(self._gathered(self._scan(newest)))[part]
+        return older + self._write(self._read({part: newest}))[part]
 
-    def _partitions_in(self, folder: str) -> dict[int, list[str]]:
-        prefix = f"{self.layout.partition_name}="
-        return {
-            int(name.removeprefix(prefix)): [f"{folder}/{name}"]
-            for name in files.list_names(self.spark, self.pointer.path(folder))
-            if name.startswith(prefix)
-        }
-
-    def _commit(self, since: Version, folders: dict[int, list[str]], notes: dict | None) -> None:
+    def _commit(self, since: Version, folders: Folders, notes: dict | None = None) -> None:
         notes = since.state.get("notes", {}) | (notes or {})
-        self.pointer.move(since, {"partitions": folders, "notes": notes})
+        self.pointer.move(since, {"grain": self.grain, "partitions": folders, "notes": notes})
 
 
-def _folders(version: Version) -> dict[int, list[str]]:
+def folders_of(version: Version) -> Folders:
+    """Where a table's partitions lay at that version."""
     return {int(part): held for part, held in version.state.get("partitions", {}).items()}
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders that the table at `path` and its companions no longer use.
+
+    Nothing is deleted here. A retention policy can remove them while no job uses the table.
+    """
+    pointer = Pointer(spark, path)
+    version = pointer.current()
+    if "partitions" not in version.state:
+        return []
+    in_use = {folder for held in folders_of(version).values() for folder in held}
+    written = (
+        f"data/{write}/{partition}"
+        for write in files.list_folders(spark, pointer.path("data"))
+        for partition in files.list_folders(spark, pointer.path(f"data/{write}"))
+    )
+    superseded = [pointer.path(folder) for folder in written if folder not in in_use]
+    for name in files.list_folders(spark, pointer.root):
+        superseded += superseded_folders(spark, pointer.path(name))
+    return sorted(superseded)

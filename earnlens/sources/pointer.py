@@ -33,7 +33,7 @@ class Pointer:
 
     def current(self) -> Version:
         if not self._seen:
-            names = files.list_names(self.spark, f"{self.root}/versions")
+            names = files.list_files(self.spark, f"{self.root}/versions")
             numbers = (int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
             self._seen = max(numbers, default=0)
         while files.exists(self.spark, self._file(self._seen + 1)):

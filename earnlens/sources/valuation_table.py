@@ -10,7 +10,8 @@ from earnlens.analytics.views import LATEST_VIEW, YEAR_OVER_YEAR_VIEW
 from earnlens.errors import ConstraintError
 from earnlens.operators.constraints import conform_to_schema, flag_repeated_keys, is_storable
 from earnlens.settings import DEFAULT_TICKER
-from earnlens.sources.keyed_table import KeyedTable, Layout
+from earnlens.sources.keyed_table import Folders, KeyedTable, folders_of
+from earnlens.sources.layout import Grain, Layout
 from earnlens.sources.pointer import Version
 from earnlens.sources.reports import Reports
 from earnlens.sources.schemas import (
@@ -20,56 +21,68 @@ from earnlens.sources.schemas import (
     VALUATION_TYPES,
 )
 
-_LAYOUT = Layout.by_year(VALUATION_SCHEMA, VALUATION_KEY)
 _DEFAULTS = {"ticker": f"'{DEFAULT_TICKER}'", "updated_at": "current_timestamp()"}
-_CATALOG_NAME = "catalog_name"
+_EXAMPLES = 5
+
+# The table notes its name in the catalog, and the catalog notes the version that it shows.
+_CATALOG_NAME, _SHOWN_VERSION = "catalog_name", "earnlens.version"
 
 
 class ValuationTable(KeyedTable):
-    """One row per ticker and date, partitioned by year and sorted by ticker within each file."""
+    """One row per ticker and date, partitioned by date and sorted by ticker within each file."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, _LAYOUT)
+    def __init__(self, spark: SparkSession, path: str, grain: Grain = Grain.YEAR):
+        super().__init__(spark, path, Layout(VALUATION_SCHEMA, VALUATION_KEY, grain=grain))
 
     def load(self, rows: DataFrame, run_time: datetime | None = None) -> None:
-        """Upsert `rows`, filling omitted columns with their defaults. One bad row refuses them all."""
+        """Upsert `rows`, giving omitted columns their defaults. One bad row refuses them all."""
         checked = flag_repeated_keys(conform_to_schema(rows, run_time), within=[])
-        broken = checked.where(~is_storable()).select(*VALUATION_KEY, "broken_rules").take(5)
-        if broken:
-            examples = "; ".join(f"{ticker} {day}: {', '.join(rules)}" for ticker, day, rules in broken)
-            raise ConstraintError(f"nothing was written to {self.path}, because of {examples}")
+        broken = checked.where(~is_storable()).select(*VALUATION_KEY, "broken_rules")
+        if examples := broken.take(_EXAMPLES):
+            why = "; ".join(f"{ticker} {day}: {rules}" for ticker, day, rules in examples)
+            raise ConstraintError(f"nothing was written to {self.path}, because of {why}")
         self.upsert(checked.drop("broken_rules"))
 
     def reports(self, job: str) -> Reports:
         """The reports that `job` keeps about its writes to this table."""
         return Reports(self.spark, f"{self.path}/reports/{job}")
 
-    def _commit(self, since: Version, folders: dict[int, list[str]], notes: dict | None) -> None:
+    def _commit(self, since: Version, folders: Folders, notes: dict | None = None) -> None:
         super()._commit(since, folders, notes)
         name = self.notes().get(_CATALOG_NAME)
         if name and self.spark.catalog.tableExists(name):
-            self._repoint(name)
+            self._update_catalog(name, since, folders)
+
+    def _update_catalog(self, name: str, since: Version, folders: Folders) -> None:
+        """Point the catalog at the partitions that moved, or at all if it has missed a write."""
+        sql = self.spark.sql
+        shown = dict(sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_SHOWN_VERSION)
+        known = folders_of(since) if shown == str(since.number) else {}
+        listed = {int(row[0].split("=")[1]) for row in sql(f"SHOW PARTITIONS {name}").collect()}
 
-    def _repoint(self, name: str) -> None:
-        """Point each partition of the catalog's table at its current folder."""
-        listed = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
         added = []
-        for year, (folder,) in self.partitions().items():
-            partition, location = f"PARTITION (year = {year})", _location(self.pointer.path(folder))
-            if f"year={year}" in listed:
-                self.spark.sql(f"ALTER TABLE {name} {partition} SET {location}")
-            else:
-                added.append(f"{partition} {location}")
+        for part, (folder,) in folders.items():
+            spec, place = f"PARTITION ({self.grain} = {part})", _location(self.pointer.path(folder))
+            if part not in listed:
+                added.append(f"{spec} {place}")
+            elif known.get(part) != [folder]:
+                sql(f"ALTER TABLE {name} {spec} SET {place}")
         if added:
-            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
+            sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
+        # The table is external, so the catalog forgets a partition without touching its files.
+        for part in listed - set(folders):
+            sql(f"ALTER TABLE {name} DROP PARTITION ({self.grain} = {part})")
+        sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_SHOWN_VERSION}' = '{since.number + 1}')")
 
 
-def create_valuation_table(spark: SparkSession, name: str, path: str) -> ValuationTable:
+def create_valuation_table(
+    spark: SparkSession, name: str, path: str, grain: Grain = Grain.YEAR
+) -> ValuationTable:
     """Set up the table at `path` and publish it to SQL users as `name`, with both views.
 
     Safe to repeat: rows already stored stay. SQL users read; writes go through the jobs.
     """
-    table = ValuationTable(spark, path)
+    table = ValuationTable(spark, path, grain)
     columns = ", ".join(
         f"{column} {kind}"
         + (" NOT NULL" if column in REQUIRED_COLUMNS else "")
@@ -77,8 +90,8 @@ def create_valuation_table(spark: SparkSession, name: str, path: str) -> Valuati
         for column, kind in VALUATION_TYPES.items()
     )
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({columns}, year int) USING parquet "
-        f"PARTITIONED BY (year) {_location(table.pointer.path('catalog'))}"
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}, {table.grain} int) USING parquet "
+        f"PARTITIONED BY ({table.grain}) {_location(table.pointer.path('catalog'))}"
     )
     table.record({_CATALOG_NAME: name})
     register_views(spark, name)

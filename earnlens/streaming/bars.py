@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,45 +13,55 @@ from earnlens.operators.quotes import FETCH_ORDER, live_month_rows, symbol_quote
 from earnlens.operators.valuations import implied_eps
 from earnlens.session import materialize
 from earnlens.settings import LIVE, UNAVAILABLE
-from earnlens.sources.keyed_table import KeyedTable, Layout
+from earnlens.sources.keyed_table import KeyedTable
 from earnlens.sources.landing import Landing
+from earnlens.sources.layout import Grain, Layout
 from earnlens.sources.schemas import VALUATION_KEY
 from earnlens.streaming.runner import start
 from earnlens.streaming.totals import add_once
 
 _TRADE = "struct<ts timestamp_ntz, tick_id bigint, price double>"
-_PARTIAL_BARS = Layout.by_year(
+_PARTIAL_BARS = Layout(
     f"date date, ticker string, first_trade {_TRADE}, high double, low double, "
     f"last_trade {_TRADE}, volume bigint, tick_count bigint",
     VALUATION_KEY,
 )
-_LAST_SEEN = Layout.by_year(
+_LAST_SEEN = Layout(
     f"ticker string, date date, trade {_TRADE}, "
     "quote struct<fetched_at timestamp, snapshot_id bigint, pe_ratio double>",
     VALUATION_KEY,
 )
 
 
-def stream_monthly_bars(landing: Landing, path: str, interval: str | None = None) -> StreamingQuery:
+def stream_monthly_bars(
+    landing: Landing, path: str, interval: str | None = None, grain: Grain = Grain.YEAR
+) -> StreamingQuery:
     """Keep the bars at `path` equal to the roll-up of all trades so far.
 
     A bar remembers its first and last trade, so a late trade corrects it without a recount.
     """
-    table = KeyedTable(landing.spark, path, _PARTIAL_BARS)
+    table = KeyedTable(landing.spark, path, replace(_PARTIAL_BARS, grain=grain))
 
     def apply(ticks: DataFrame) -> None:
-        trades, day = prices.usable_ticks(ticks), F.col("ts").cast("date")
-        add_once(trades, "tick_id", day, table, prices.partial_bars, prices.merge_partial_bars)
+        add_once(
+            prices.usable_ticks(ticks),
+            table,
+            id_column="tick_id",
+            day=F.col("ts").cast("date"),
+            summarise=prices.partial_bars,
+            combine=prices.merge_partial_bars,
+        )
 
     return start(landing.stream("ticks"), table, "bars", apply, interval)
 
 
 def read_monthly_bars(spark: SparkSession, path: str) -> DataFrame:
+    """The bars that `stream_monthly_bars` keeps at `path`."""
     return prices.finish_bars(KeyedTable(spark, path, _PARTIAL_BARS).read())
 
 
 def stream_live_valuations(
-    landing: Landing, path: str, interval: str | None = None
+    landing: Landing, path: str, interval: str | None = None, grain: Grain = Grain.YEAR
 ) -> StreamingQuery:
     """Keep each ticker's last trade and last quote of every month at `path`.
 
@@ -57,7 +69,7 @@ def stream_live_valuations(
     sides, whereas the table holds one of each per ticker and month. Keeping the greater of two
     values needs no guard against copies or repeated batches.
     """
-    table = KeyedTable(landing.spark, path, _LAST_SEEN)
+    table = KeyedTable(landing.spark, path, replace(_LAST_SEEN, grain=grain))
 
     def apply(arrivals: DataFrame) -> None:
         trades = prices.usable_ticks(arrivals).select(

@@ -8,55 +8,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from earnlens.functions.dates import month_number, utc_day
+from earnlens.functions.dates import utc_day, utc_month
 from earnlens.operators import feeds
 from earnlens.operators.lookup import Lookup
 from earnlens.operators.quotes import (
     FETCH_ORDER,
     extract_live_ratio,
-    scan_quote_snapshots,
     symbol_quotes,
+    triage_responses,
 )
 from earnlens.operators.selection import keep_last
 from earnlens.session import materialize
-from earnlens.sources.keyed_table import KeyedTable, Layout
+from earnlens.sources.keyed_table import KeyedTable
 from earnlens.sources.landing import Landing
+from earnlens.sources.layout import Grain, Layout
 from earnlens.streaming.runner import start
 from earnlens.streaming.totals import add_once
 
 _QUOTE = "ticker string, snapshot_id bigint, fetched_at timestamp, pe_ratio double"
-_QUOTES = Layout(
-    _QUOTE, ["ticker", "snapshot_id"], "month", lambda: month_number(utc_day("fetched_at"))
-)
+_QUOTES = Layout(_QUOTE, key=["ticker", "snapshot_id"], time="fetched_at", grain=Grain.MONTH)
 _JUMPS = replace(_QUOTES, schema=f"{_QUOTE}, previous_snapshot_id bigint, previous_pe double")
 _HEALTH = Layout(
     "feed_id bigint, fetch_day date, responses bigint, ok bigint, no_response bigint, "
     "http_error bigint, not_json bigint, bad_body bigint, no_data bigint, alert boolean",
-    ["feed_id", "fetch_day"],
-    "month",
-    lambda: month_number("fetch_day"),
+    key=["feed_id", "fetch_day"],
+    time="fetch_day",
+    grain=Grain.MONTH,
 )
 _ALERTS = Layout(
     "ticker string, alert_day date, side string, quotes bigint, snapshot_id bigint, "
     "fetched_at timestamp, pe_ratio double",
-    ["ticker", "alert_day", "side"],
-    "month",
-    lambda: month_number("alert_day"),
+    key=["ticker", "alert_day", "side"],
+    time="alert_day",
+    grain=Grain.MONTH,
 )
 
 
 def stream_feed_health(landing: Landing, path: str, interval: str | None = None) -> StreamingQuery:
-    """Keep each feed's daily counts of outcomes at `path`. A late success clears its day's alert."""
+    """Keep each feed's daily counts of outcomes at `path`. A late success clears an alert."""
     table = KeyedTable(landing.spark, path, _HEALTH)
 
     def apply(responses: DataFrame) -> None:
-        triaged, day = scan_quote_snapshots(responses).drop("data"), utc_day("fetched_at")
-        add_once(triaged, "snapshot_id", day, table, feeds.daily_outcomes, feeds.merge_outcomes)
+        add_once(
+            triage_responses(responses),
+            table,
+            id_column="snapshot_id",
+            day=utc_day("fetched_at"),
+            summarise=feeds.daily_outcomes,
+            combine=feeds.merge_outcomes,
+        )
 
     return start(landing.stream("quote_responses"), table, "health", apply, interval)
 
 
 def read_feed_health(spark: SparkSession, path: str) -> DataFrame:
+    """The counts that `stream_feed_health` keeps at `path`."""
     return KeyedTable(spark, path, _HEALTH).read()
 
 
@@ -72,14 +78,20 @@ def stream_valuation_alerts(
     thresholds = Lookup(feeds.alert_thresholds(valuations).join(symbols, "ticker"))
 
     def apply(responses: DataFrame) -> None:
-        alerts = feeds.extreme_quotes(thresholds.join(symbol_quotes(responses), "symbol"))
-        day = F.col("alert_day")
-        add_once(alerts, "snapshot_id", day, table, feeds.merge_alerts, feeds.merge_alerts)
+        add_once(
+            feeds.extreme_quotes(thresholds.join(symbol_quotes(responses), "symbol")),
+            table,
+            id_column="snapshot_id",
+            day=F.col("alert_day"),
+            summarise=feeds.merge_alerts,
+            combine=feeds.merge_alerts,
+        )
 
     return start(landing.stream("quote_responses"), table, "alerts", apply, interval)
 
 
 def read_valuation_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """The alerts that `stream_valuation_alerts` keeps at `path`."""
     return KeyedTable(spark, path, _ALERTS).read()
 
 
@@ -91,16 +103,15 @@ def stream_ratio_jumps(landing: Landing, path: str, interval: str | None = None)
     each month's closing quotes supplies the predecessor.
     """
     flags = KeyedTable(landing.spark, path, _JUMPS)
-    archive = KeyedTable(landing.spark, f"{path}/quotes", _QUOTES)
-    closings = KeyedTable(landing.spark, f"{path}/closing_quotes", _QUOTES)
+    archive = flags.companion("quotes", _QUOTES)
+    closings = flags.companion("closing_quotes", _QUOTES)
 
     def apply(responses: DataFrame) -> None:
         quotes = extract_live_ratio(responses, landing.read("symbols"))
         new = materialize(quotes.where("pe_ratio > 0"))
-        months = archive.partitions_of(new)
+        months = archive.insert_new(new)
         if not months:
             return
-        archive.insert_new(new)
         closings.rewrite(months, lambda held: _closing_quotes(held.unionByName(new)))
 
         earlier = [month for month in archive.partitions() if month < months[0]]
@@ -115,11 +126,12 @@ def stream_ratio_jumps(landing: Landing, path: str, interval: str | None = None)
 
 
 def read_ratio_jumps(spark: SparkSession, path: str) -> DataFrame:
+    """The flags that `stream_ratio_jumps` keeps at `path`."""
     return KeyedTable(spark, path, _JUMPS).read()
 
 
 def _closing_quotes(quotes: DataFrame) -> DataFrame:
-    monthly = quotes.withColumn("month", _QUOTES.partition())
+    monthly = quotes.withColumn("month", utc_month("fetched_at"))
     return keep_last(monthly, ["ticker", "month"], FETCH_ORDER)
 
 

@@ -14,19 +14,19 @@ from pyspark.sql import functions as F
 
 from earnlens.operators.lookup import Lookup
 from earnlens.session import materialize
-from earnlens.sources.keyed_table import KeyedTable, Layout
+from earnlens.sources.keyed_table import KeyedTable
+from earnlens.sources.layout import Layout
 
-_LEDGER = Layout(
-    "day int, id bigint", ["day", "id"], "year", lambda: F.year(F.date_from_unix_date("day"))
-)
+_LEDGER = Layout("day date, id bigint", key=["day", "id"], time="day")
 _COUNTED = "counted_after_ledger_version"
 
 
 def add_once(
     rows: DataFrame,
+    table: KeyedTable,
+    *,
     id_column: str,
     day: Column,
-    table: KeyedTable,
     summarise: Callable[[DataFrame], DataFrame],
     combine: Callable[[DataFrame], DataFrame],
 ) -> None:
@@ -38,24 +38,23 @@ def add_once(
     The table is written before the ledger, with a note of the ledger's version. If the batch is
     repeated after a stop between the two, that note shows that the table already has it.
     """
-    ledger = KeyedTable(table.spark, f"{table.path}/counted_ids", _LEDGER)
+    ledger = table.companion("counted_ids", _LEDGER)
     version = ledger.pointer.current().number
-    keyed = rows.distinct().withColumns({"day": F.unix_date(day), "id": F.col(id_column)})
-    new = materialize(keyed)
+    new = materialize(rows.distinct()).withColumns({"day": day, "id": F.col(id_column)})
     if ledger.partitions():
-        new = materialize(new.join(_already_counted(new, ledger), "id", "left_anti"))
+        new = Lookup(_already_counted(new, ledger)).join(new, "id", "left_anti")
     if table.notes().get(_COUNTED) != version:
-        totals = materialize(summarise(new))
         table.merge(
-            totals,
+            materialize(summarise(new)),
             lambda held, more: combine(held.select(more.columns).union(more)),
             notes={_COUNTED: version},
         )
-    ledger.append(new.select("day", "id"))
+    ledger.append(new)
 
 
 def _already_counted(batch: DataFrame, ledger: KeyedTable) -> DataFrame:
     """The batch's ids that the ledger holds. For a small batch the ledger is not shuffled."""
-    days = batch.select("day", _LEDGER.partition()).distinct().collect()
-    nearby = ledger.read({year for _, year in days}).where(F.col("day").isin([d for d, _ in days]))
-    return Lookup(batch.select("id")).join(nearby, "id", "left_semi")
+    partition_by_day = dict(batch.select("day", ledger.layout.partition()).distinct().collect())
+    nearby = ledger.read(set(partition_by_day.values()))
+    same_days = nearby.where(F.col("day").isin(list(partition_by_day))).select("id")
+    return Lookup(batch.select("id")).join(same_days, "id", "left_semi")

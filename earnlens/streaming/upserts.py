@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from earnlens.functions.dates import midnight, utc_day, utc_month
+from earnlens.functions.dates import midnight, utc_month
 from earnlens.operators import upserts
-from earnlens.operators.constraints import is_storable, prepare_for_storage
+from earnlens.operators.constraints import flag_broken_rules, is_storable, prepare_for_storage
 from earnlens.operators.lookup import Lookup
 from earnlens.operators.prices import monthly_prices, scan_price_window
 from earnlens.operators.quotes import symbol_quotes, without_zeros
@@ -22,20 +22,16 @@ from earnlens.operators.selection import keep_last, overlay
 from earnlens.operators.valuations import implied_eps
 from earnlens.session import materialize
 from earnlens.settings import LIVE, Run
-from earnlens.sources.keyed_table import KeyedTable, Layout
+from earnlens.sources.keyed_table import KeyedTable
 from earnlens.sources.landing import Landing
+from earnlens.sources.layout import Layout
 from earnlens.sources.schemas import INPUT_SCHEMAS, VALUATION_COLUMNS, VALUATION_KEY
 from earnlens.sources.valuation_table import ValuationTable
 from earnlens.streaming.runner import start
 
-_WINNERS = Layout.by_year(
-    "ticker string, date date, updated_at timestamp, sequence bigint", VALUATION_KEY
-)
+_WINNERS = Layout("ticker string, date date, updated_at timestamp, sequence bigint", VALUATION_KEY)
 _QUARANTINE = Layout(
-    f"{INPUT_SCHEMAS['staged_rows']}, broken_rules array<string>",
-    ["row_id"],
-    "year_sent",
-    lambda: F.zeroifnull(F.year(utc_day("updated_at"))),
+    f"{INPUT_SCHEMAS['staged_rows']}, broken_rules array<string>", key=["row_id"], time="updated_at"
 )
 
 
@@ -62,7 +58,7 @@ def refresh_stream(
         rows = named.join(quotes, ["symbol", "date"]).withColumns(
             {"pe_source": F.lit(LIVE), "updated_at": F.col("fetched_at")}
         )
-        storable = prepare_for_storage(implied_eps(rows)).where(is_storable())
+        storable = flag_broken_rules(implied_eps(rows)).where(is_storable())
         _merge_newest(storable, "snapshot_id", table, upserts.newest_live_wins)
 
     return start(landing.stream("quote_responses"), table, "refresh", apply, interval)
@@ -71,11 +67,11 @@ def refresh_stream(
 def stream_staged_upserts(
     landing: Landing, table: ValuationTable, interval: str | None = None
 ) -> StreamingQuery:
-    """Merge staged rows so that the latest `updated_at` wins, and quarantine bad rows one by one."""
+    """Merge staged rows so that the latest `updated_at` wins, and quarantine each bad row."""
 
     def apply(staged: DataFrame) -> None:
-        checked = materialize(prepare_for_storage(staged.withColumn("sent", F.struct("*"))))
-        quarantine(table).insert_new(checked.where(~is_storable()).select("sent.*", "broken_rules"))
+        checked = materialize(flag_broken_rules(staged))
+        quarantine(table).insert_new(checked.where(~is_storable()))
         _merge_newest(checked.where(is_storable()), "row_id", table, upserts.newest_wins)
 
     return start(landing.stream("staged_rows"), table, "staged", apply, interval)
@@ -83,7 +79,7 @@ def stream_staged_upserts(
 
 def quarantine(table: ValuationTable) -> KeyedTable:
     """The streamed rows that `table` refused, as they were sent and with the rules they break."""
-    return KeyedTable(table.spark, f"{table.path}/quarantine", _QUARANTINE)
+    return table.companion("quarantine", _QUARANTINE)
 
 
 def _merge_newest(
@@ -92,19 +88,19 @@ def _merge_newest(
     table: ValuationTable,
     rule: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> None:
-    """Offer to `rule` each key's newest row, unless an earlier batch brought a newer one.
+    """Offer to `rule` each key's newest storable row, unless an earlier batch brought a newer one.
 
     The table has no column for the id that breaks ties in time, so a narrow side table remembers
     each key's winner. A repeated batch ties with itself there and is applied again.
     """
-    winners = KeyedTable(table.spark, f"{table.path}/winners_by_{tie_break}", _WINNERS)
+    winners = table.companion(f"winners_by_{tie_break}", _WINNERS)
     order = ["updated_at", "sequence"]
     numbered = rows.select(*VALUATION_COLUMNS, F.col(tie_break).alias("sequence"))
-    newest = materialize(keep_last(numbered, VALUATION_KEY, order))
-    years = table.partitions_of(newest)
+    newest = materialize(prepare_for_storage(keep_last(numbered, VALUATION_KEY, order)))
+    touched = table.partitions_of(newest)
 
-    held = winners.read(years).select(*VALUATION_KEY, F.struct(order).alias("held"))
+    held = winners.read(touched).select(*VALUATION_KEY, F.struct(order).alias("held"))
     unbeaten = F.isnull("held") | (F.col("held") <= F.struct(order))
     winning = newest.join(held, VALUATION_KEY, "left").where(unbeaten)
-    winners.rewrite(years, lambda stored: overlay(stored, winning, VALUATION_KEY))
-    table.rewrite(years, lambda stored: rule(stored, winning))
+    winners.rewrite(touched, lambda stored: overlay(stored, winning, VALUATION_KEY))
+    table.rewrite(touched, lambda stored: rule(stored, winning))

@@ -41,7 +41,8 @@ def test_upsert_rewrites_only_the_years_it_touches(table, valuations):
     assert ratios(table.read()) == [1, None, 3, 5]
     assert table.partitions()[2023] == before[2023]
     assert ratios(snapshot) == [1, 2, 3]
-    assert table.superseded_folders() == [f"{table.path}/{before[2024][0]}"]
+    superseded = keyed_table.superseded_folders(table.spark, table.path)
+    assert superseded == [f"{table.path}/{before[2024][0]}"]
 
 
 def test_a_stopped_write_changes_nothing(spark, table, valuations, stop_at_commit):
