@@ -19,11 +19,12 @@ def valued_months(valuations: DataFrame) -> DataFrame:
 
 
 def timeline() -> WindowSpec:
+    """Each ticker's `monthly_rows` in calendar order."""
     return Window.partitionBy("ticker").orderBy("month")
 
 
 def months_away(value: Column | str, offset: int) -> Column:
-    """`value` exactly `offset` calendar months later, or earlier if negative; null without a row."""
+    """`value` exactly `offset` calendar months later (earlier if negative); null without a row."""
     return F.first(value).over(timeline().rangeBetween(offset, offset))
 
 

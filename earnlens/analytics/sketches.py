@@ -38,7 +38,7 @@ def approx_yearly_ratio_quantiles(
 
 
 def approx_pooled_percentile(valuations: DataFrame) -> DataFrame:
-    """Place each ticker's newest known ratio among all stored ratios, within one percentage point."""
+    """Place each ticker's newest known ratio among all stored ones, within a percentage point."""
     known = valuations.where(F.isnotnull("pe_ratio")).select("ticker", "date", "pe_ratio")
     middles = [(share + 0.5) / _SHARES for share in range(_SHARES)]
     cuts = known.approxQuantile("pe_ratio", middles, 1 / _ACCURACY)

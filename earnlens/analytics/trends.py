@@ -16,7 +16,9 @@ from earnlens.functions.dates import is_month_start, month_from_number, month_nu
 from earnlens.functions.numbers import hundredths
 
 
-def rolling_valuation_bands(valuations: DataFrame, months: int = 60, min_rows: int = 24) -> DataFrame:
+def rolling_valuation_bands(
+    valuations: DataFrame, months: int = 60, min_rows: int = 24
+) -> DataFrame:
     """Mean and spread of the ratio over the trailing `months`, and each month's z-score.
 
     The sums are exact, so a frozen ratio has a spread of exactly 0 and no z-score.

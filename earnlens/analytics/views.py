@@ -77,8 +77,11 @@ def valuation_dashboard(valuations: DataFrame, symbols: DataFrame) -> DataFrame:
     """
     fields = ("date", "price", "pe_current", "pe_change_pct")
     ticker = Window.partitionBy("ticker")
-    newest = {f"newest_{name}": F.max_by(name, "date").over(ticker) for name in ("date", "pe_current")}
-    ratio, newest_ratio = F.col("pe_current"), F.col("newest_pe_current")
+    ratio, newest_ratio = F.col("pe_current"), F.col("newest_ratio")
+    newest = {
+        "newest_date": F.max("date").over(ticker),
+        "newest_ratio": F.max_by(ratio, "date").over(ticker),
+    }
     percentile = percent_rank(F.count_if(ratio < newest_ratio), F.count("*"))
     lines = (
         year_over_year(valuations)

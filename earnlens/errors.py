@@ -15,3 +15,7 @@ class ConstraintError(EarnlensError):
 
 class ConcurrentWriteError(EarnlensError):
     """Another writer committed first; rerunning the job is safe."""
+
+
+class NameTakenError(EarnlensError):
+    """The catalog already has a different table of the requested name."""

@@ -8,13 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 # One field, quoted or bare, with the comma that ends it.
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
 def split_lines(content: Column) -> Column:
+    """The lines of a file, ended by LF or CRLF."""
     return F.split(content, r"\r?\n")
 
 
@@ -25,6 +26,7 @@ def split_fields(line: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
+    """A field's text, without its outer quotes and with doubled ones made single."""
     inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.like('"%"'), inner).otherwise(field)
 

@@ -25,10 +25,12 @@ def parse_day(text: Column) -> Column:
 
 
 def utc_day(instant: Column | str) -> Column:
+    """The day of an instant in UTC. A cast would use the session's zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
 def utc_month(instant: Column | str) -> Column:
+    """The first day of an instant's month in UTC."""
     return month_start(utc_day(instant))
 
 

@@ -15,6 +15,7 @@ _TOO_MANY_DIGITS = 20
 
 
 def nan_to_null(value: Column) -> Column:
+    """Spark counts NaN as a value, and as greater than any other. Here it means missing."""
     return F.nanvl(value, F.lit(None).cast("double"))
 
 

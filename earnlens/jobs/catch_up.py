@@ -60,12 +60,12 @@ def catch_up(landing: Landing, table: ValuationTable, first_month: date, now: Ru
     recorded = materialize(enrich_with_ratio(inputs.prices(), inputs.history()))
     for run in runs:
         window = require_prices(recorded.where(in_window(run)), run)
-        built = finish_valuations(window, materialize(RunInputs(landing, run).live()), run.time)
-        _log_and_store(validate(built), table, run)
+        built = finish_valuations(window, RunInputs(landing, run).live(), run.time)
+        _log_and_store(validate(materialize(built)), table, run)
 
 
 def run_log(table: ValuationTable) -> DataFrame:
-    """Per finished run and ticker: rows inserted and replaced, ratios erased, and rows held after."""
+    """Per finished run and ticker: rows inserted, replaced and then held, and ratios erased."""
     finished = F.lit(_finished_through(table)).cast("timestamp")
     return _log_table(table).read().where(F.col("run_ts") <= finished)
 

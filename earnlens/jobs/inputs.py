@@ -34,7 +34,7 @@ class RunInputs:
 
     @cached_property
     def seed_lines(self) -> DataFrame:
-        """The lines of the seed files, parsed once for the verdicts, the history and the reports."""
+        """The lines of the seed files, parsed once for verdicts, history and reports."""
         return materialize(history.scan_ratio_csv(self._optional("ratio_files")))
 
     def history(self) -> DataFrame:

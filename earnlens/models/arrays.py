@@ -28,8 +28,9 @@ def calendar_matrix(
     """Column `name` of `series_arrays` as tickers by `calendar` months, with NaN in the gaps."""
     months = _whole(series["month"])
     rows = np.repeat(np.arange(len(months)), months.value_lengths().to_numpy())
+    columns = calendar.searchsorted(months.flatten().to_numpy())
     matrix = np.full((len(months), len(calendar)), np.nan)
-    matrix[rows, calendar.searchsorted(months.flatten().to_numpy())] = _whole(series[name]).flatten()
+    matrix[rows, columns] = _whole(series[name]).flatten()
     return matrix
 
 

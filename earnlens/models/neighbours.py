@@ -118,7 +118,7 @@ def _probes_for_recall(
 def _search_cells(seekers: DataFrame, members: DataFrame, count: int) -> DataFrame:
     """Each seeker's nearest members in every tile of the cells that it probes.
 
-    A cell's tiles form a grid. A seeker goes to all tiles of one row, a member to all of one column.
+    A cell's tiles form a grid. A seeker goes to one row of it, and a member to one column.
     """
     seeking = F.col("seeking")
     both = seekers.withColumn("seeking", F.lit(True)).unionByName(

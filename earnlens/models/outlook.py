@@ -43,7 +43,7 @@ def ratio_forecast(valuations: DataFrame, cut_off: date = CUT_OFF) -> Evaluated:
 
 
 def derating_risk(valuations: DataFrame, cut_off: date = CUT_OFF) -> Evaluated:
-    """The chance, for every month from `cut_off` on, that the ratio is a fifth lower a year later."""
+    """For every month from `cut_off` on, the chance of a ratio a fifth lower a year later."""
     training, later = _split(valuations, cut_off)
     derated = F.col("actual_pe") * 5 <= F.col("pe_ratio") * 4
     log_odds = fit_predictor(training, _features(), derated, family="binomial")

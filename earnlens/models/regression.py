@@ -45,4 +45,5 @@ def clamp(value: Column, limit: float) -> Column:
 
 
 def mean_log_error(estimate: Column | str, actual: Column | str) -> Column:
+    """The mean absolute log of estimate over actual, so that half and double weigh the same."""
     return F.avg(F.abs(F.log(estimate) - F.log(actual)))

@@ -103,7 +103,8 @@ def robust_eps_growth(valuations: DataFrame, min_months: int = 24) -> DataFrame:
 
     series = series_arrays(monthly_rows(valuations).where("eps_ttm > 0"), level=F.log("eps_ttm"))
     long_enough = series.withColumn("months", F.size("month")).where(F.col("months") >= min_months)
-    return long_enough.withColumn("line", fit("month", "level")).select("ticker", "months", "line.*")
+    fitted = long_enough.withColumn("line", fit("month", "level"))
+    return fitted.select("ticker", "months", "line.*")
 
 
 def _least_absolute_lines(years: np.ndarray, levels: np.ndarray) -> np.ndarray:

@@ -69,7 +69,8 @@ def ticks_outside_bar_range(ticks: DataFrame, raw_bars: DataFrame) -> DataFrame:
     dated = prices.align_to_month(prices.normalize_bars(raw_bars), "bar_ts", "tz_name")
     ranges = Lookup(prices.latest_fetch(dated).select(*VALUATION_KEY, "bar_id", "low", "high"))
     below, above = F.col("price") < F.col("low"), F.col("price") > F.col("high")
-    finding = F.when(F.isnull("bar_id"), "no_bar").when(below, "below_low").when(above, "above_high")
+    no_bar = F.isnull("bar_id")
+    finding = F.when(no_bar, "no_bar").when(below, "below_low").when(above, "above_high")
     crossed = F.when(below, F.col("low")).when(above, F.col("high"))
     return (
         ranges.join(prices.usable_ticks(ticks), VALUATION_KEY, "left")

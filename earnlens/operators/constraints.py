@@ -26,7 +26,7 @@ _ALWAYS_FITS = 999_999
 
 
 class Verdict(NamedTuple):
-    """The rows to store, the rows refused with their `broken_rules`, and how many groups those are."""
+    """The rows to store, those refused with their `broken_rules`, and how many groups were."""
 
     accepted: DataFrame
     refused: DataFrame
@@ -83,10 +83,12 @@ def flag_broken_rules(rows: DataFrame) -> DataFrame:
 
 
 def is_storable() -> Column:
+    """Whether a checked row breaks no rule."""
     return F.size("broken_rules") == 0
 
 
 def has_overflowed() -> Column:
+    """Whether a checked row held a value too large for its stored type."""
     return F.exists("broken_rules", lambda rule: rule.startswith(OVERFLOW))
 
 
@@ -118,7 +120,7 @@ def split_by_verdict(checked: DataFrame, group: str) -> Verdict:
     spoiled = Lookup(checked.where(~is_storable()).select(group).distinct())
     accepted = spoiled.join(checked, group, "left_anti").select(checked.columns)
     refused = spoiled.join(checked, group, "left_semi")
-    return Verdict(accepted.drop("broken_rules"), refused, spoiled.size)
+    return Verdict(accepted.drop("broken_rules"), refused, spoiled.rows)
 
 
 def _overflows(sent: Column, stored: Column) -> Column:

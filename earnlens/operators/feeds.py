@@ -141,8 +141,10 @@ def alert_thresholds(valuations: DataFrame, percent: int = 90, min_rows: int = 3
     """
     ticker = Window.partitionBy("ticker")
     rows, place, ratio = F.col("rows"), F.col("place"), F.col("pe_ratio").cast("double")
-    ranked = valuations.where("pe_ratio > 0").withColumns(
-        {"place": F.row_number().over(ticker.orderBy("pe_ratio")), "rows": F.count("*").over(ticker)}
+    ranked = (
+        valuations.where("pe_ratio > 0")
+        .withColumn("place", F.row_number().over(ticker.orderBy("pe_ratio")))
+        .withColumn("rows", F.count("*").over(ticker))
     )
     needed = F.ceil(rows * percent / 100)
     return (

@@ -70,7 +70,7 @@ def clean_ratio_history(text: DataFrame) -> DataFrame:
 
 
 def file_verdicts(files: DataFrame, lines: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """Judge every seed file as a whole, given its `lines`. Only the verdict `ok` lets it be used."""
+    """Judge every seed file as a whole, given its `lines`. Only one that is `ok` is used."""
     described = files.withColumn("header", header_names(F.col("content"))).select(
         "ticker",
         _defect(min_bytes).alias("defect"),

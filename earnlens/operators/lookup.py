@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earnlens.session import materialize
 
-# Lookup tables are a few short columns wide, so this many rows take some tens of megabytes.
-BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 48 * 2**20
 
 # This many of the most frequent keys are salted. Any other holds under a thousandth of the rows.
 _HOT_KEYS = 1_000
@@ -17,16 +16,17 @@ _MIN_SALTS = 64
 
 
 class Lookup:
-    """A table that is computed once, counted, and broadcast only if the count is small."""
+    """A flat table that is computed once, measured, and broadcast only if it turns out small."""
 
     def __init__(self, table: DataFrame):
         self.table = materialize(table)
-        self.size = self.table.count()
+        measures = F.count("*"), F.zeroifnull(F.sum(_row_bytes(table)))
+        self.rows, self.bytes = self.table.agg(*measures).first()
 
     def join(self, rows: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
         """`rows.join(table, on, how)` for an inner, left, semi or anti join, safe for hot keys."""
         keys = [on] if isinstance(on, str) else on
-        if self.size <= BROADCAST_ROWS:
+        if self.bytes <= BROADCAST_BYTES:
             return rows.join(F.broadcast(self.table), keys, how)
         return salted_join(rows, self.table, keys, how)
 
@@ -51,3 +51,9 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) ->
     dealt = rows.join(hot, is_hot, "left").select(*rows.columns, own_salt.alias("_salt"))
     repeated = table.join(hot, is_hot, "left").select(*table.columns, every_salt.alias("_salt"))
     return dealt.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _row_bytes(table: DataFrame) -> Column:
+    """About what a row takes in a hash table: 16 bytes a column, and its text."""
+    texts = (name for name, kind in table.dtypes if kind == "string")
+    return sum((F.zeroifnull(F.octet_length(n)) for n in texts), F.lit(16 * len(table.columns)))

@@ -109,6 +109,7 @@ def partial_bars(trades: DataFrame) -> DataFrame:
 
 
 def merge_partial_bars(parts: DataFrame) -> DataFrame:
+    """Combine `partial_bars` over different trades into one per ticker and month."""
     return parts.groupBy(VALUATION_KEY).agg(
         *(F.min(name).alias(name) for name in ("first_trade", "low")),
         *(F.max(name).alias(name) for name in ("last_trade", "high")),
@@ -117,6 +118,7 @@ def merge_partial_bars(parts: DataFrame) -> DataFrame:
 
 
 def finish_bars(parts: DataFrame) -> DataFrame:
+    """`partial_bars` with their first and last trade reduced to open and close."""
     ends = {"open": F.col("first_trade.price"), "close": F.col("last_trade.price")}
     return parts.withColumns(ends).select(*PRICE_COLUMNS, "tick_count")
 

@@ -65,7 +65,7 @@ def common_valuation_factors(spark: SparkSession, folder: Inputs) -> DataFrame:
 
 
 def valuation_profile_clusters(spark: SparkSession, folder: Inputs) -> DataFrame:
-    """Six groups of tickers, by how high their P/E is, how it swings and how stretched it is now."""
+    """Six groups of tickers, by how high their P/E is, how it swings and how stretched it is."""
     return clusters.valuation_profile_clusters(_stored(spark, folder))
 
 
@@ -85,12 +85,12 @@ def impute_missing_ratios(spark: SparkSession, folder: Inputs) -> DataFrame:
 
 
 def latent_valuation_regimes(spark: SparkSession, folder: Inputs) -> DataFrame:
-    """The market's hidden state in each month (crash, calm or boom) and its chances of switching."""
+    """The market's hidden state per month (crash, calm or boom) and its chances of switching."""
     return regimes.market_regimes(_stored(spark, folder))
 
 
 def ticker_valuation_regimes(spark: SparkSession, folder: Inputs) -> DataFrame:
-    """Each ticker's own hidden state in each month, to find slumps that the market did not share."""
+    """Each ticker's own hidden state per month, to find slumps that the market did not share."""
     return regimes.ticker_regimes(_stored(spark, folder))
 
 

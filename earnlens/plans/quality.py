@@ -127,7 +127,7 @@ def source_counts(spark: SparkSession, folder: Inputs) -> DataFrame:
 
 
 def stale_tickers(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN) -> DataFrame:
-    """Tracked tickers whose stored P/E is out of date, and what it takes to bring each up to date."""
+    """Tracked tickers whose stored P/E is out of date, and what would bring each up to date."""
     landing = Landing.at(spark, folder)
     built = materialize(RunInputs(landing, run).valuations())
     refused = refresh.validate(built).refused

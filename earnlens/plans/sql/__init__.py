@@ -12,6 +12,7 @@ from importlib import resources
 
 
 def names() -> list[str]:
+    """The names of all statements, including those that only serve others."""
     files = resources.files(__name__).iterdir()
     return sorted(file.name.removesuffix(".sql") for file in files if file.name.endswith(".sql"))
 

@@ -4,7 +4,7 @@ WITH dated AS (
         ticker,
         date_trunc('month', timezone(coalesce(zone.name, 'UTC'), bar_ts))::DATE AS date,
         bar_id,
-        [if(isnan(value), NULL, value) FOR value IN [open, high, low, close, adj_close, volume]] AS bar
+        [if(isnan(x), NULL, x) FOR x IN [open, high, low, close, adj_close, volume]] AS bar
     FROM raw_bars LEFT JOIN pg_timezone_names() AS zone ON zone.name = tz_name
 ), editions AS (
     SELECT ticker, date, count(*) AS fetches, min_by(bar, bar_id) AS old, max_by(bar, bar_id) AS new

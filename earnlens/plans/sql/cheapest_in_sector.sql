@@ -11,6 +11,7 @@ WITH cheapest AS (
 SELECT
     *,
     NOT EXISTS (
-        FROM cheapest AS past WHERE past.ticker = own.ticker AND past.date = own.date - INTERVAL 1 MONTH
+        FROM cheapest AS past
+        WHERE past.ticker = own.ticker AND past.date = own.date - INTERVAL 1 MONTH
     ) AS newcomer
 FROM cheapest AS own

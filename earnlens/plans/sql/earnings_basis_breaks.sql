@@ -1,12 +1,14 @@
 -- Monthly jumps of implied earnings across tickers.
 WITH months AS (
-    SELECT ticker, date, month_no, (close * 100)::HUGEINT AS price, (pe_ratio * 100)::HUGEINT AS ratio
+    SELECT
+        ticker, date, month_no, (close * 100)::HUGEINT AS price, (pe_ratio * 100)::HUGEINT AS ratio
     FROM {{valued_months}}
     WHERE close > 0
 ), growth AS (
     SELECT later.date, later.price * earlier.ratio AS p, earlier.price * later.ratio AS q
     FROM months AS later
-    JOIN months AS earlier ON earlier.ticker = later.ticker AND earlier.month_no = later.month_no - 1
+    JOIN months AS earlier
+        ON earlier.ticker = later.ticker AND earlier.month_no = later.month_no - 1
 )
 SELECT
     date,

@@ -5,5 +5,7 @@ WITH bodies AS (
     WHERE snapshot_id IN (SELECT snapshot_id FROM {{triage_quote_responses}} WHERE outcome = 'ok')
 )
 SELECT *
-FROM (SELECT * EXCLUDE data, generate_subscripts(data, 1) AS place, unnest(data) AS entry FROM bodies)
+FROM (
+    SELECT * EXCLUDE data, generate_subscripts(data, 1) AS place, unnest(data) AS entry FROM bodies
+)
 WHERE json_type(entry) = 'OBJECT'

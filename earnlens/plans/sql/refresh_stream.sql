@@ -14,6 +14,8 @@ WITH unrounded AS (
         WHERE (old.ticker, old.date, old.pe_source) = (quote.ticker, quote.date, 'live')
             AND old.updated_at > quote.updated_at
     )
-    QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY fetched_at DESC, snapshot_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY ticker, date ORDER BY fetched_at DESC, snapshot_id DESC
+    ) = 1
 )
 SELECT * FROM {{upserted_table}}

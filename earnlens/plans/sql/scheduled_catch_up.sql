@@ -1,11 +1,15 @@
 -- The log of four monthly runs. Stored rows count as the writes of an earliest run.
 WITH runs AS (
-    SELECT make_date(2025, month, 1) AS day, make_timestamptz(2025, month, 1, 6, 0, 0, 'UTC') AS run_ts
+    SELECT
+        make_date(2025, month, 1) AS day,
+        make_timestamptz(2025, month, 1, 6, 0, 0, 'UTC') AS run_ts
     FROM range(3, 7) AS months(month)
 ), live AS (
     SELECT run_ts, ticker, date, pe_ratio
     FROM runs JOIN {{nonzero_quotes}} ON date = day AND fetched_at <= run_ts
-    QUALIFY row_number() OVER (PARTITION BY run_ts, ticker ORDER BY fetched_at DESC, snapshot_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY run_ts, ticker ORDER BY fetched_at DESC, snapshot_id DESC
+    ) = 1
 ), quoted AS (
     SELECT run_ts, bars.*, if(live.ticker IS NULL, history.pe_ratio, live.pe_ratio) AS pe_ratio
     FROM runs
@@ -16,7 +20,8 @@ WITH runs AS (
     SELECT *, if(pe_ratio > 0, round_even(close / pe_ratio * 10000, 0) / 10000, NULL) AS eps_ttm
     FROM quoted
 ), judged AS (
-    SELECT *, bool_and(close IS NOT NULL AND overflows = []) OVER (PARTITION BY run_ts, ticker) AS ok
+    SELECT
+        *, bool_and(close IS NOT NULL AND overflows = []) OVER (PARTITION BY run_ts, ticker) AS ok
     FROM {{rounded_rows}}
 ), writes AS (
     SELECT *, lag(run_ts) OVER key IS NOT NULL AS existed, lag(pe_ratio) OVER key AS old_ratio

@@ -1,6 +1,9 @@
 -- Monthly level and coverage per sector and overall.
 WITH months AS (
-    SELECT coalesce(sector, 'unknown') AS sector, date, if(pe_ratio > 0, pe_ratio::DOUBLE, NULL) AS ratio
+    SELECT
+        coalesce(sector, 'unknown') AS sector,
+        date,
+        if(pe_ratio > 0, pe_ratio::DOUBLE, NULL) AS ratio
     FROM stored_valuations LEFT JOIN symbols USING (ticker)
     WHERE day(date) = 1
 )

@@ -21,4 +21,6 @@ SELECT
     snapshot_id, fetched_at, pe_ratio
 FROM sides
 WHERE side IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY ticker, alert_day, side ORDER BY fetched_at, snapshot_id) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY ticker, alert_day, side ORDER BY fetched_at, snapshot_id
+) = 1

@@ -108,7 +108,8 @@ def views_after_upsert(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_R
 def export_json_batches(spark: SparkSession, folder: Inputs) -> DataFrame:
     """The stored valuations as read back from JSON batches of at most 500 records."""
     path = scratch_folder(spark, "json-export")
-    exports.export_json_batches(Landing.at(spark, folder).read("stored_valuations"), path)
+    stored = Landing.at(spark, folder).read("stored_valuations", costly=True)
+    exports.export_json_batches(stored, path)
     return exports.read_json_batches(spark, path)
 
 

@@ -42,7 +42,7 @@ def stream_live_valuations(spark: SparkSession, folder: Inputs) -> DataFrame:
 
 
 def stream_feed_health(spark: SparkSession, folder: Inputs) -> DataFrame:
-    """Each feed's daily successes and failures, with an alert for days without a usable response."""
+    """Each feed's daily successes and failures, with an alert for days without a success."""
     path = scratch_folder(spark, "feed-health")
     monitors.stream_feed_health(Landing.at(spark, folder), path).awaitTermination()
     return monitors.read_feed_health(spark, path)

@@ -49,4 +49,6 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they survive the loss of any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Without adaptive execution, Spark can fail to tell a checkpoint's columns from those of its
+    # source when the two are joined. Naming them anew makes them distinct.
+    return rows.checkpoint().toDF(*rows.columns)

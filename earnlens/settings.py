@@ -38,10 +38,12 @@ class Run:
 
     @classmethod
     def now(cls) -> Run:
+        """A run at the present time, over all tickers."""
         return cls(datetime.now(timezone.utc))
 
     @property
     def day(self) -> date:
+        """The day of the run in UTC."""
         return self.time.date()
 
     @property

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from earnlens.sources.pointer import Pointer
 from earnlens.sources.schemas import VALUATION_COLUMNS, VALUATION_SCHEMA
 
+# The most records that the database downstream is sent in one upsert call.
 BATCH_RECORDS = 500
 
 _JSON_FORMAT = {

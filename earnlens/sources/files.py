@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from typing import NamedTuple
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class Usage(NamedTuple):
+    """A number of files and their total size."""
+
+    files: int
+    bytes: int
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """`path` with its scheme and made absolute, so that every reader takes it the same way."""
     system, location = _resolve(spark, path)
@@ -20,10 +28,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all the files under a folder."""
+def usage(spark: SparkSession, path: str) -> Usage:
+    """How much a file or a folder holds; nothing if it does not exist."""
     system, location = _resolve(spark, path)
-    return system.getContentSummary(location).getLength()
+    if not system.exists(location):
+        return Usage(0, 0)
+    summary = system.getContentSummary(location)
+    return Usage(summary.getFileCount(), summary.getLength())
 
 
 def list_files(spark: SparkSession, folder: str) -> list[str]:

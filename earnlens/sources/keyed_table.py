@@ -135,7 +135,7 @@ class KeyedTable:
 
     def _uncrowded(self, part: int, folders: list[str]) -> list[str]:
         older, newest = folders[:-_CROWD_FOLDERS], folders[-_CROWD_FOLDERS:]
-        sizes = (files.size(self.spark, self.pointer.path(folder)) for folder in newest)
+        sizes = (files.usage(self.spark, self.pointer.path(folder)).bytes for folder in newest)
         if len(newest) < _CROWD_FOLDERS or sum(sizes) > _CROWD_BYTES:
             return folders
         return older + self._write(self._read({part: newest}))[part]

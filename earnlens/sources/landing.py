@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from earnlens.sources import files
 from earnlens.sources.schemas import INPUT_SCHEMAS
 
-# Spark gives a scan task at least this many bytes, but far fewer are worth parsing in a task.
-_SMALLEST_SPLIT, _PARSED_PER_TASK = 4 * 2**20, 128 * 2**10
+# These inputs compress tenfold and are costly to parse.
+_TEXT_INPUTS = ("quote_responses", "ratio_files")
+
+# A Parquet file may not split below the first size, yet costly rows fill a task at the second.
+_ROW_GROUP_BYTES, _COSTLY_TASK_BYTES = 128 * 2**20, 128 * 2**10
 
 
 @dataclass(frozen=True)
@@ -30,13 +33,15 @@ class Landing:
 
     @classmethod
     def at(cls, spark: SparkSession, inputs: Inputs) -> Landing:
+        """Open the folder `inputs`, unless it is already opened."""
         return inputs if isinstance(inputs, cls) else cls(spark, str(inputs))
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, costly: bool = False) -> DataFrame:
+        """The input under its declared schema. `costly` says that each row will take much work."""
         if name in self.supplied:
             return self.supplied[name]
         rows = self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self._path(name))
-        return self._spread(name, rows)
+        return self._spread(name, rows) if costly or name in _TEXT_INPUTS else rows
 
     def read_optional(self, name: str) -> DataFrame:
         """Like `read`, but an input that has not landed has no rows."""
@@ -61,18 +66,15 @@ class Landing:
         # Files that arrive with an old modification time must not be skipped as expired.
         reader = reader.options(maxBytesPerTrigger=self.bytes_per_batch, maxFileAge="36500d")
         # The file source takes a single file only when the path is a pattern.
-        return self._spread(name, reader.parquet(f"{self.folder}/{{{name}}}.parquet"))
+        rows = reader.parquet(f"{self.folder}/{{{name}}}.parquet")
+        return self._spread(name, rows) if name in _TEXT_INPUTS else rows
 
     def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        """Deal out quote responses that are too few bytes for the scan to occupy every core.
-
-        They compress tenfold and are costly to parse. Larger amounts are parsed where they are read.
-        """
-        if name != "quote_responses" or not files.exists(self.spark, self._path(name)):
-            return rows
-        cores, size = self.spark.sparkContext.defaultParallelism, files.size(self.spark, self._path(name))
-        tasks = min(cores, size // _PARSED_PER_TASK)
-        return rows.repartition(tasks) if tasks > 1 + size // _SMALLEST_SPLIT else rows
+        """Deal out an input whose scan would leave cores idle. A large one is never shuffled."""
+        landed = files.usage(self.spark, self._path(name))
+        wanted = min(self.spark.sparkContext.defaultParallelism, landed.bytes // _COSTLY_TASK_BYTES)
+        scanning = max(landed.files, landed.bytes // _ROW_GROUP_BYTES)
+        return rows.repartition(wanted) if wanted > scanning else rows
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -32,6 +32,7 @@ class Pointer:
         self._seen = 0
 
     def current(self) -> Version:
+        """The newest version. After the first call it looks only past the last one seen."""
         if not self._seen:
             names = files.list_files(self.spark, f"{self.root}/versions")
             numbers = (int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
@@ -52,6 +53,7 @@ class Pointer:
         return f"data/{uuid4().hex}"
 
     def path(self, folder: str) -> str:
+        """The full path of a folder under the root."""
         return f"{self.root}/{folder}"
 
     def _file(self, number: int) -> str:

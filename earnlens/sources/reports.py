@@ -6,8 +6,7 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from earnlens.sources.pointer import Pointer
 
@@ -26,10 +25,9 @@ class Reports:
         version, folder = self.pointer.current(), self.pointer.new_folder()
 
         def write(name: str) -> int:
-            written = Observation()
-            counted = reports[name].observe(written, F.count("*").alias("rows"))
-            counted.write.parquet(self.pointer.path(f"{folder}/{name}"))
-            return written.get["rows"]
+            path = self.pointer.path(f"{folder}/{name}")
+            reports[name].write.parquet(path)
+            return self.spark.read.schema(reports[name].schema).parquet(path).count()
 
         with ThreadPoolExecutor(len(reports)) as pool:
             writes = {
@@ -47,6 +45,7 @@ class Reports:
         return self.pointer.path(f"{state['folder']}/{name}")
 
     def read(self, name: str) -> DataFrame:
+        """The newest report of this name."""
         return self.spark.read.parquet(self.path(name))
 
     def warn_of(self, name: str, what: str) -> None:

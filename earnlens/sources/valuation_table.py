@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from datetime import datetime
+from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 
 from earnlens.analytics.views import LATEST_VIEW, YEAR_OVER_YEAR_VIEW
-from earnlens.errors import ConstraintError
+from earnlens.errors import ConstraintError, NameTakenError
 from earnlens.operators.constraints import conform_to_schema, flag_repeated_keys, is_storable
 from earnlens.settings import DEFAULT_TICKER
 from earnlens.sources.keyed_table import Folders, KeyedTable, folders_of
@@ -24,8 +25,9 @@ from earnlens.sources.schemas import (
 _DEFAULTS = {"ticker": f"'{DEFAULT_TICKER}'", "updated_at": "current_timestamp()"}
 _EXAMPLES = 5
 
-# The table notes its name in the catalog, and the catalog notes the version that it shows.
-_CATALOG_NAME, _SHOWN_VERSION = "catalog_name", "earnlens.version"
+# The table notes its name in the catalog. The catalog notes which table it shows, at what version.
+_CATALOG_NAME = "catalog_name"
+_SHOWN_TABLE, _SHOWN_VERSION = "earnlens.table", "earnlens.version"
 
 
 class ValuationTable(KeyedTable):
@@ -50,19 +52,20 @@ class ValuationTable(KeyedTable):
     def _commit(self, since: Version, folders: Folders, notes: dict | None = None) -> None:
         super()._commit(since, folders, notes)
         name = self.notes().get(_CATALOG_NAME)
-        if name and self.spark.catalog.tableExists(name):
+        if name and _properties(self.spark, name).get(_SHOWN_TABLE) == _identity(self.path):
             self._update_catalog(name, since, folders)
 
     def _update_catalog(self, name: str, since: Version, folders: Folders) -> None:
         """Point the catalog at the partitions that moved, or at all if it has missed a write."""
         sql = self.spark.sql
-        shown = dict(sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_SHOWN_VERSION)
+        shown = _properties(self.spark, name).get(_SHOWN_VERSION)
         known = folders_of(since) if shown == str(since.number) else {}
         listed = {int(row[0].split("=")[1]) for row in sql(f"SHOW PARTITIONS {name}").collect()}
 
         added = []
         for part, (folder,) in folders.items():
-            spec, place = f"PARTITION ({self.grain} = {part})", _location(self.pointer.path(folder))
+            spec = f"PARTITION ({self.grain} = {part})"
+            place = f"LOCATION {_quoted(self.pointer.path(folder))}"
             if part not in listed:
                 added.append(f"{spec} {place}")
             elif known.get(part) != [folder]:
@@ -91,8 +94,11 @@ def create_valuation_table(
     )
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({columns}, {table.grain} int) USING parquet "
-        f"PARTITIONED BY ({table.grain}) {_location(table.pointer.path('catalog'))}"
+        f"PARTITIONED BY ({table.grain}) LOCATION {_quoted(table.pointer.path('catalog'))} "
+        f"TBLPROPERTIES ('{_SHOWN_TABLE}' = '{_identity(table.path)}')"
     )
+    if _properties(spark, name).get(_SHOWN_TABLE) != _identity(table.path):
+        raise NameTakenError(f"{name} already names something other than {table.path}")
     table.record({_CATALOG_NAME: name})
     register_views(spark, name)
     return table
@@ -104,6 +110,17 @@ def register_views(spark: SparkSession, name: str) -> None:
         spark.sql(f"CREATE OR REPLACE VIEW {name}_{suffix} AS {query.format(table=name)}")
 
 
-def _location(path: str) -> str:
-    escaped = path.replace("\\", "\\\\").replace("'", "\\'")
-    return f"LOCATION '{escaped}'"
+def _properties(spark: SparkSession, name: str) -> dict[str, str]:
+    if not spark.catalog.tableExists(name):
+        return {}
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+
+
+def _identity(path: str) -> str:
+    """Stands for a path in a table property, where Spark may redact the path itself."""
+    return uuid5(NAMESPACE_URL, path).hex
+
+
+def _quoted(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"

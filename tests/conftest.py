@@ -16,6 +16,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     options = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC on purpose: no result may depend on the session's zone.
@@ -45,7 +47,10 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 def many_partitions(configure: Callable[[dict[str, str]], None]) -> None:
     """Spread even a few rows over many tasks, as a large table would be."""
     configure(
-        {"spark.sql.shuffle.partitions": "13", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+        {
+            "spark.sql.shuffle.partitions": "13",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
     )
 
 

@@ -40,7 +40,7 @@ def month(number: int, first_year: int = 2003) -> date:
 def arrow_table(schema: str, records: list[dict]) -> pa.Table:
     """Records under a schema or an input's name. Dates and decimals may be written plainly."""
     fields = to_arrow_schema(StructType.fromDDL(INPUT_SCHEMAS.get(schema, schema)))
-    columns = [[_coerce(record.get(field.name), field.type) for record in records] for field in fields]
+    columns = [[_coerce(row.get(field.name), field.type) for row in records] for field in fields]
     return pa.table(columns, schema=fields)
 
 
@@ -80,7 +80,9 @@ def response(number: int, when: str, *entries, **others) -> dict:
     } | others
 
 
-def staged(number: int, batch: int, ticker: str | None, when: str | None, ratio=None, **others) -> dict:
+def staged(
+    number: int, batch: int, ticker: str | None, when: str | None, ratio=None, **others
+) -> dict:
     return {"row_id": number, "batch_id": batch} | stored(ticker, when, ratio, **others)
 
 
@@ -107,7 +109,8 @@ def run_sql(folder: str | Path, statement: str) -> pa.Table:
         for name in INPUT_SCHEMAS:
             path = Path(folder) / f"{name}.parquet"
             if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+                pattern = path / "*.parquet" if path.is_dir() else path
+                database.read_parquet(str(pattern)).create_view(name)
         return database.sql(statement).to_arrow_table()
 
 

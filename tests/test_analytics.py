@@ -1,12 +1,11 @@
 """The analyses on a small table built to be awkward."""
 
+import math
 import random
 
-import numpy as np
-import pandas as pd
 import pytest
 
-from earnlens.analytics import daily, views
+from earnlens.analytics import daily, trends, views
 from earnlens.cli import NAMED_QUERIES
 from earnlens.plans import analysis, sql
 from tests.support import (
@@ -30,18 +29,31 @@ def awkward(tmp_path_factory):
     for ticker in ("A", "a", "A ", "É", "*", "B", "C", "D"):
         for number in range(130):
             ratio = draw.choices([None, 0, -5, 10, 11.5, 20, 8.5], [2, 1, 1, 6, 6, 6, 6])[0]
-            values = {"close": draw.choice([0, 85, 100, 100, 115]), "eps_ttm": draw.choice([-1, 1, 0.5])}
-            for when in (month(number), month(number).replace(day=15), month(number).replace(day=28)):
+            close, eps = draw.choice([0, 85, 100, 100, 115]), draw.choice([-1, 1, 0.5])
+            for when in (month(number).replace(day=n) for n in (1, 15, 28)):
                 if draw.random() < (0.92 if when.day == 1 else 0.15):
-                    records.append(stored(ticker, when, ratio, **values))
+                    records.append(stored(ticker, when, ratio, close=close, eps_ttm=eps))
     records += [stored("frozen", month(n), 33.33, close=100 + n, eps_ttm=0) for n in range(130)]
     records += [stored("extreme", month(n), 999999.99 if n % 7 else 0.01) for n in range(70)]
-    records += [stored("leap", when, 10 + n) for n, when in enumerate(["2023-02-28", "2024-02-28", "2024-02-29", "2025-02-28"])]
+    februaries = ["2023-02-28", "2024-02-28", "2024-02-29", "2025-02-28"]
+    records += [stored("leap", when, 10 + n) for n, when in enumerate(februaries)]
     records += [stored("lone", "2020-05-31", 5), stored("blank", "2019-01-01")]
 
     folder = tmp_path_factory.mktemp("awkward")
-    land(folder, "symbols", [{"ticker": t, "sector": "*", "feed_id": 1} for t in ("A", "a", "A ", "É", "B", "C", "frozen")])
-    land(folder, "symbols", [{"ticker": "D"}, {"ticker": "extreme", "sector": "unknown", "feed_id": 2}])
+    peers = ("A", "a", "A ", "É", "B", "C", "frozen")
+    loners = [{"ticker": "D"}, {"ticker": "extreme", "sector": "unknown", "feed_id": 2}]
+    land(folder, "symbols", [{"ticker": t, "sector": "*", "feed_id": 1} for t in peers] + loners)
+    times = ["2023-12-31T23:59:59.999999", "2024-01-01", "2024-01-02", "2024-02-29T12:00"]
+    ticks = [
+        {
+            "tick_id": number,
+            "ticker": draw.choice(["T", "t", "T "]) + str(draw.randrange(40)),
+            "ts": draw.choice(times),
+            "price": draw.choice([1.0, 2.0, 3.0, 0.0, -1.0, None, math.nan, math.inf]),
+        }
+        for number in range(900)
+    ]
+    land(folder, "ticks", ticks + ticks[:100])
     table = arrow_table("stored_valuations", records)
     land(folder, "stored_valuations", table.add_column(0, "id", [range(table.num_rows)]))
     return str(folder)
@@ -67,6 +79,7 @@ def awkward(tmp_path_factory):
         "rolling_valuation_bands",
         "sector_valuation_rollup",
         "valuation_dashboard",
+        "valuation_drawdowns",
         "valuation_regime_spans",
         "year_over_year",
         "yearly_ratio_stats",
@@ -98,20 +111,37 @@ def test_daily_ratio_has_no_hindsight(spark):
         {"release_id": n, "ticker": "A", "date": period, "eps_ttm": eps, "published_on": public}
         for n, (period, eps, public) in enumerate(releases)
     ]
-    known = {"2024-02-10": None, "2024-02-11": 10, "2024-05-10": 10, "2024-05-25": 5, "2024-06-02": None}
-    ticks = [{"tick_id": n, "ticker": "A", "ts": when, "price": 100} for n, when in enumerate(known)]
-    ratios = daily.daily_ratio_as_known(frame(spark, "ticks", ticks), frame(spark, "published_eps", published))
-    assert rows(ratios, "trade_day", "pe_ratio") == [(day(when), ratio) for when, ratio in known.items()]
+    days = [day(f"2024-{when}") for when in ("02-10", "02-11", "05-10", "05-25", "06-02")]
+    ticks = [{"tick_id": n, "ticker": "A", "ts": str(d), "price": 100} for n, d in enumerate(days)]
+    ratios = daily.daily_ratio_as_known(
+        frame(spark, "ticks", ticks), frame(spark, "published_eps", published)
+    )
+    assert rows(ratios, "trade_day", "pe_ratio") == list(zip(days, [None, 10, 10, 5, None]))
+
+
+def test_a_fall_runs_from_the_last_record_to_the_first_low(spark):
+    closes = [100, 100, 80, 0, 80, 100, 81, 120, 60]
+    table = [stored("A", month(n), 10 + n, close=close) for n, close in enumerate(closes)]
+    assert rows(trends.valuation_drawdowns(frame(spark, "stored_valuations", table))) == [
+        ("A", month(1), month(2), month(5), 20, 11, 12),
+        ("A", month(7), month(8), None, 50, 17, 18),
+    ]
+
+
+@pytest.fixture(scope="module", params=["awkward", "large"])
+def folder(request, awkward):
+    """Sketches are exact on few rows, so they are tried on many as well."""
+    return awkward if request.param == "awkward" else data_folder("sf0.1")
 
 
 @pytest.fixture(scope="module")
-def known_ratios():
-    statement = "SELECT ticker, date, year(date) AS year, pe_ratio::DOUBLE AS ratio FROM stored_valuations"
-    return run_sql(data_folder("sf0.1"), statement).to_pandas().dropna()
+def known_ratios(folder):
+    columns = "ticker, date, year(date) AS year, pe_ratio::DOUBLE AS ratio"
+    return run_sql(folder, f"SELECT {columns} FROM stored_valuations").to_pandas().dropna()
 
 
-def test_yearly_quantiles_are_within_half_a_percent_in_rank(spark, known_ratios):
-    found = rows(analysis.approx_yearly_ratio_quantiles(spark, data_folder("sf0.1")))
+def test_yearly_quantiles_are_within_half_a_percent_in_rank(spark, folder, known_ratios):
+    found = rows(analysis.approx_yearly_ratio_quantiles(spark, folder))
     assert len(found) == 5 * known_ratios.year.nunique()
     for year, percent, count, quantile in found:
         values = known_ratios.ratio[known_ratios.year == year]
@@ -120,19 +150,19 @@ def test_yearly_quantiles_are_within_half_a_percent_in_rank(spark, known_ratios)
         assert (values <= quantile).sum() >= count * (percent - 0.5) / 100 - 1
 
 
-def test_pooled_percentile_is_within_one_point(spark, known_ratios):
-    found = rows(analysis.approx_pooled_percentile(spark, data_folder("sf0.1")))
+def test_pooled_percentile_is_within_one_point(spark, folder, known_ratios):
+    found = rows(analysis.approx_pooled_percentile(spark, folder))
     newest = known_ratios.sort_values("date").groupby("ticker")[["date", "ratio"]].last()
     assert [row[:3] for row in found] == list(newest.itertuples(name=None))
-    pool = np.sort(known_ratios.ratio)
+    pool = known_ratios.ratio.to_numpy()
     for *_, ratio, percentile in found:
-        below, through = (100 * pool.searchsorted(ratio, side) / len(pool) for side in ("left", "right"))
+        below, through = 100 * (pool < ratio).mean(), 100 * (pool <= ratio).mean()
         assert below - 1 <= percentile <= through + 1
-    assert pd.Series(row[3] for row in sorted(found, key=lambda row: row[2])).is_monotonic_increasing
+    by_ratio = [row[3] for row in sorted(found, key=lambda row: row[2])]
+    assert by_ratio == sorted(by_ratio)
 
 
-def test_traded_tickers_are_within_five_percent(spark):
-    folder = data_folder("sf0.1")
+def test_traded_tickers_are_within_five_percent(spark, folder):
     exact = run_sql(
         folder,
         """

@@ -3,7 +3,7 @@ import pytest
 from earnlens.cli import main
 from earnlens.sources import exports
 from earnlens.sources.valuation_table import ValuationTable
-from tests.support import bar, land, response, rows
+from tests.support import bar, land, response, rows, staged
 
 
 @pytest.fixture
@@ -26,10 +26,27 @@ def test_rolled_quotes_survive_the_next_refresh(spark, tmp_path, command):
 def test_queries_can_read_a_streamed_table(spark, tmp_path, command):
     assert command("setup --table {tmp}/table --name streamed") == 0
     assert command("stream refresh --inputs {tmp} --table {tmp}/table --run-time 2025-02-10") == 0
-    assert command("query latest_snapshot --inputs {tmp} --valuations {tmp}/table --output {tmp}/out") == 0
+    query = "query latest_snapshot --inputs {tmp} --valuations {tmp}/table --output {tmp}/out"
+    assert command(query) == 0
     assert rows(spark.read.parquet(f"{tmp_path}/out")) == rows(spark.table("streamed_latest")) != []
 
 
 def test_a_refused_run_exits_with_an_error(spark, tmp_path, command):
     assert command("refresh --inputs {tmp} --table {tmp}/table --tickers UNKNOWN") == 1
     assert ValuationTable(spark, f"{tmp_path}/table").read().isEmpty()
+
+
+def test_a_table_is_caught_up_corrected_and_lists_what_it_left_behind(
+    spark, tmp_path, command, capsys
+):
+    land(tmp_path, "staged_rows", [staged(1, 1, "A", "2025-01-01", 10)])
+    release = {"ticker": "A", "date": "2025-02-01", "eps_ttm": 5, "published_on": "2025-02-09"}
+    land(tmp_path, "published_eps", [release | {"release_id": 1}])
+    where = " --inputs {tmp} --table {tmp}/table"
+    assert command("catch-up --since 2025-02-01 --run-time 2025-02-10" + where) == 0
+    for job in ("revisions --output {tmp}/revisions", "upsert", "apply-eps"):
+        assert command(job + where) == 0
+    assert rows(ValuationTable(spark, f"{tmp_path}/table").read(), "pe_ratio") == [(10,), (20,)]
+
+    assert command("superseded --table {tmp}/table") == 0
+    assert capsys.readouterr().out.count("/year=2025\n") == 2

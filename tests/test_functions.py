@@ -41,7 +41,8 @@ def test_whole_part_truncates_exactly(spark):
 
 def test_whole_part_keeps_huge_numbers_huge(spark):
     texts = ["1e20", "-1e400", "9223372036854775808", "1e99999999999999999999"]
-    assert all(abs(int(whole)) >= 2**63 for whole in evaluate(spark, "string", texts, numbers.whole_part))
+    wholes = evaluate(spark, "string", texts, numbers.whole_part)
+    assert all(abs(int(whole)) >= 2**63 for whole in wholes)
 
 
 def test_earnings_round_like_numpy(spark):

@@ -40,7 +40,7 @@ def test_columns_are_bound_by_each_files_own_header(spark):
         spark,
         plain=HEADER + GOOD + PADDING,
         reordered='note,pe_source,"pe_ratio",date\n"x,y",seed,20.5,2024-01-01' + PADDING,
-        windows="﻿" + (HEADER + GOOD + PADDING).replace("\n", "\r\n"),
+        windows="\ufeff" + (HEADER + GOOD + PADDING).replace("\n", "\r\n"),
         repeated="date,pe_ratio,pe_source,pe_ratio\n2024-01-01,20.5,seed,99" + PADDING,
     )
     scanned = rows(history.scan_ratio_csv(contents), "date", "pe_ratio", "pe_source", "outcome")
@@ -91,7 +91,7 @@ def test_broken_quoting_never_fails_the_scan(spark):
 
 
 def test_seed_files_can_come_from_a_folder(spark, tmp_path):
-    content = "﻿" + HEADER + "2024-01-01,1,révisé\r\n"
+    content = "\ufeff" + HEADER + "2024-01-01,1,révisé\r\n"
     (tmp_path / "^A B.QV.csv").write_bytes(content.encode())
     (tmp_path / "LATIN.csv").write_bytes("révisé".encode("latin-1"))
     (tmp_path / "notes.txt").write_text("not a seed file")

@@ -4,6 +4,8 @@ import random
 import statistics
 from itertools import accumulate
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,13 +14,14 @@ from earnlens.operators import audits, lookup
 from earnlens.operators.medians import exact_median
 from earnlens.operators.sequences import scan_in_order
 from earnlens.plans import sql
-from tests.support import assert_same, bar, data_folder, final_plan, frame, rows, run_sql
+from earnlens.sources.schemas import INPUT_SCHEMAS
+from tests.support import assert_same, bar, data_folder, final_plan, frame, land, rows, run_sql
 
 
 def test_ordered_scan_carries_values_across_ranges(spark, many_partitions):
     draw = random.Random(1)
     sizes = {"hot": 400, "warm": 60, "one": 1, "two": 2}
-    values = {key: [draw.choice([None, 1, 2, 5]) for _ in range(size)] for key, size in sizes.items()}
+    values = {key: [draw.choice([None, 1, 2, 5]) for _ in range(n)] for key, n in sizes.items()}
     records = [{"key": k, "at": at, "value": v} for k in values for at, v in enumerate(values[k])]
     draw.shuffle(records)
 
@@ -71,7 +74,7 @@ def test_salting_spreads_hot_keys_and_changes_no_row(spark, many_partitions, how
 
 
 def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(spark, configure, monkeypatch):
-    monkeypatch.setattr(lookup, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
     # Without salts the join must still leave adaptive execution free to split it.
     monkeypatch.setattr(lookup, "_HOT_KEYS", 0)
     configure(
@@ -95,7 +98,70 @@ def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(spark, configure,
 
 @pytest.mark.parametrize("name", ["feed_outages", "ratio_percentile_pooled", "cheapest_in_sector"])
 def test_results_hold_without_any_broadcast(spark, name, many_partitions, configure, monkeypatch):
-    monkeypatch.setattr(lookup, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     folder = data_folder("sf0.01")
     assert_same(NAMED_QUERIES[name](spark, folder), run_sql(folder, sql.statement(name)))
+
+
+def test_long_texts_count_against_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 1_000)
+    for length, join in ((10, "BroadcastHashJoin"), (1_000, "SortMergeJoin")):
+        table = lookup.Lookup(spark.range(2).withColumn("text", F.lit("x" * length)))
+        assert join in final_plan(table.join(spark.range(5), "id"))
+
+
+# The id columns that differ between the rows added to an input. Without any they are copies.
+CROWDS = {
+    "ticks": [],
+    "quote_responses": ["snapshot_id"],
+    "raw_bars": ["bar_id"],
+    "backup_pairs": ["pair_id"],
+    "published_eps": ["release_id"],
+    "staged_rows": ["row_id", "batch_id"],
+}
+
+
+@pytest.fixture(scope="module")
+def lopsided(tmp_path_factory):
+    """A landing folder in which one key holds a third of every input that allows it."""
+    folder = tmp_path_factory.mktemp("lopsided")
+    for name in INPUT_SCHEMAS:
+        given = pq.read_table(f"{data_folder('sf0.001')}/{name}.parquet")
+        land(folder, name, given)
+        if name in CROWDS:
+            crowd = given.take([len(given) // 2] * (len(given) // 2))
+            for column in CROWDS[name]:
+                place = crowd.schema.get_field_index(column)
+                crowd = crowd.set_column(place, column, pa.array(range(len(crowd))))
+            land(folder, name, crowd)
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "daily_ratio_as_known",
+        "extract_live_ratios",
+        "feed_key_drift",
+        "feed_outages",
+        "monthly_ohlcv",
+        "monthly_refresh",
+        "ticks_outside_bar_range",
+        "unmapped_feed_names",
+        "upsert_preserve_known",
+        "valuation_revision_history",
+    ],
+)
+def test_results_hold_with_hot_keys_and_no_help_from_spark(
+    spark, lopsided, name, configure, monkeypatch
+):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.ansi.enabled": "false",
+        }
+    )
+    assert_same(NAMED_QUERIES[name](spark, lopsided), run_sql(lopsided, sql.statement(name)))

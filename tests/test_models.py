@@ -22,23 +22,53 @@ from earnlens.models import (
 )
 from earnlens.plans import sql
 from earnlens.sources.landing import Landing
-from tests.support import assert_same, data_folder, day, frame, month, rows, run_sql, stored
+from tests.support import assert_same, data_folder, day, frame, land, month, rows, run_sql, stored
+
+
+def built_panel():
+    """Ratios that revert to a level, with late listings, gaps, typos and unusable rows."""
+    draw, records = np.random.default_rng(7), []
+    for number in range(24):
+        usual, stretch, eps = draw.normal(2.9, 0.3), 0.0, draw.uniform(2, 50)
+        for when in map(month, range(draw.choice([0, 0, 70, 190]), 266)):
+            stretch = 0.88 * stretch + draw.normal(0, 0.05 + number / 400)
+            eps *= np.exp(draw.normal(0.005, 0.005))
+            ratio = np.exp(usual + stretch)
+            sent = draw.choice([ratio, None, 0, -ratio, 10 * ratio], p=[0.95, 0.044, *[0.002] * 3])
+            dated = when.replace(day=draw.choice([1, 28], p=[0.98, 0.02]))
+            records.append(stored(f"T{number}", dated, sent, close=ratio * eps, eps_ttm=eps))
+    records += [stored("frozen", month(n), 33.33, close=n) for n in range(200, 266)]
+    return [*records, stored("lone", "2019-05-01", 5, close=0), stored("blank", "2015-01-01")]
+
+
+@pytest.fixture(scope="module", params=["built", "given"])
+def folder(request, tmp_path_factory):
+    if request.param == "given":
+        return data_folder("sf0.01")
+    built = tmp_path_factory.mktemp("panel")
+    land(built, "stored_valuations", built_panel())
+    land(built, "symbols", [{"ticker": f"T{n}", "feed_id": n % 3 or None} for n in range(24)])
+    return str(built)
 
 
 @pytest.fixture(scope="module")
-def table(spark):
-    return Landing(spark, data_folder("sf0.01")).read("stored_valuations")
+def table(spark, folder):
+    return Landing(spark, folder).read("stored_valuations")
 
 
 @pytest.fixture(scope="module")
-def levels():
+def levels(folder):
     """Log ratios as months by tickers."""
-    months = run_sql(data_folder("sf0.01"), sql.statement("valued_months")).to_pandas()
+    months = run_sql(folder, sql.statement("valued_months")).to_pandas()
     return np.log(months.pivot(index="date", columns="ticker", values="pe_ratio").astype(float))
 
 
 def series(spark, first_year=2003, **ratios):
-    records = [stored(t, month(n, first_year), r) for t, own in ratios.items() for n, r in enumerate(own)]
+    records = [
+        stored(ticker, month(number, first_year), ratio)
+        for ticker, own in ratios.items()
+        for number, ratio in enumerate(own)
+    ]
     return frame(spark, "stored_valuations", records)
 
 
@@ -84,7 +114,8 @@ def test_segments_match_trying_every_cut(table, levels):
         cut = min(totals, key=totals.get, default=None)
         if cut and own.nunique() > 1 and totals[cut] < 0.75 * cost(values):
             return split(own.iloc[:cut]) + split(own.iloc[cut:])
-        return [(own.name, own.index[0], own.index[-1], len(own), pytest.approx(np.exp(own.mean())))]
+        level = pytest.approx(np.exp(own.mean()))
+        return [(own.name, own.index[0], own.index[-1], len(own), level)]
 
     expected = [segment for ticker in levels for segment in split(levels[ticker].dropna())]
     assert rows(ticker_fits.ratio_level_segments(table)) == expected
@@ -119,8 +150,7 @@ def test_frozen_ratios_have_no_factors(spark):
     assert profiles.common_valuation_factors(series(spark, 2020, frozen=[33.33] * 60)).isEmpty()
 
 
-def test_blocks_do_not_change_peer_correlations(spark, table):
-    folder = data_folder("sf0.01")
+def test_blocks_do_not_change_peer_correlations(spark, folder, table):
     pairs = peers.peer_comovement(table, Landing(spark, folder).read("symbols"), block_size=3)
     assert_same(pairs, run_sql(folder, sql.statement("peer_comovement")))
 
@@ -209,7 +239,8 @@ def test_imputation_beats_the_usual_level_without_seeing_hidden_values(table, le
 
     tripled = F.expr("if(year(date) IN (2012, 2019), 3 * pe_ratio, pe_ratio)")
     again = imputation.impute_missing_ratios(table.withColumn("pe_ratio", tripled)).predictions
-    np.testing.assert_allclose([row[2] for row in rows(again, "date", "ticker", "estimated_pe")], found.estimated_pe)
+    unmoved = [row[2] for row in rows(again, "date", "ticker", "estimated_pe")]
+    np.testing.assert_allclose(unmoved, found.estimated_pe)
 
 
 @pytest.mark.parametrize("model", [regimes.market_regimes, regimes.ticker_regimes])

@@ -31,6 +31,7 @@ def plan(spark, configure):
         "return_decomposition",
         "rolling_valuation_bands",
         "valuation_dashboard",
+        "valuation_drawdowns",
         "valuation_regime_spans",
         "year_over_year",
         "yearly_ratio_stats",
@@ -56,7 +57,8 @@ def test_filters_reach_the_scan(plan, name, pushed):
 
 
 def test_unused_columns_are_not_read(plan):
-    assert "ReadSchema: struct<date:date,ticker:string,pe_ratio:decimal(8,2)>" in plan("history_gaps")
+    needed = "struct<date:date,ticker:string,pe_ratio:decimal(8,2)>"
+    assert f"ReadSchema: {needed}" in plan("history_gaps")
 
 
 @pytest.mark.parametrize("name", ["extract_live_ratios", "feed_key_drift", "unmapped_feed_names"])

@@ -89,12 +89,13 @@ def test_an_empty_window_fails(spark, tmp_path):
 
 
 def test_trades_roll_up_in_time_order_and_count_once(spark):
+    unusable = [None, math.nan, math.inf, 0, -1]
     ticks = [
         tick(9, "2024-01-01T00:00", 10.0, 2**33),
         tick(2, "2024-01-31T23:59:59.999999", 30.0, None),
         tick(3, "2024-01-31T23:59:59.999999", 20.0),
         tick(3, "2024-01-31T23:59:59.999999", 20.0),
-        *(tick(20 + n, "2024-01-05", bad) for n, bad in enumerate([None, math.nan, math.inf, 0, -1])),
+        *(tick(20 + n, "2024-01-05", bad) for n, bad in enumerate(unusable)),
         tick(4, "2024-01-05", 7.0, None, ticker="A "),
     ]
     assert rows(prices.monthly_ohlcv(frame(spark, "ticks", ticks))) == [
@@ -107,5 +108,10 @@ def test_missing_bounds_are_never_crossed(spark):
     bars = [bar(1, "A", "2024-01-01", low=math.nan, high=50.0)]
     ticks = [tick(1, "2024-01-02", 1.0), tick(2, "2024-01-02", 50.0), tick(4, "2024-02-01", 9.0)]
     ticks += [tick(3, "2024-01-02", 51.0)] * 2
-    found = audits.ticks_outside_bar_range(frame(spark, "ticks", ticks), frame(spark, "raw_bars", bars))
-    assert rows(found, "tick_id", "finding", "crossed") == [(3, "above_high", 50.0), (4, "no_bar", None)]
+    found = audits.ticks_outside_bar_range(
+        frame(spark, "ticks", ticks), frame(spark, "raw_bars", bars)
+    )
+    assert rows(found, "tick_id", "finding", "crossed") == [
+        (3, "above_high", 50.0),
+        (4, "no_bar", None),
+    ]

@@ -1,7 +1,9 @@
 """Quote responses. All bodies, broken ones included, are made up for the tests."""
 
+from earnlens.jobs.triage import triage
 from earnlens.operators import feeds, quotes
 from earnlens.settings import DEFAULT_RUN
+from earnlens.sources.reports import Reports
 from tests.support import day, frame, response, rows
 
 WHEN = "2025-06-02T10:00"
@@ -45,6 +47,15 @@ def test_triage_names_the_first_thing_wrong(spark):
     ]
 
 
+def test_refused_responses_are_kept_whole_and_once(spark, tmp_path):
+    failed = response(2, WHEN, status=503, body="try later")
+    reports = Reports(spark, str(tmp_path))
+    outcomes = triage(responses(spark, response(1, WHEN, alpha()), failed, failed), reports)
+    assert rows(outcomes, "snapshot_id", "outcome") == [(1, "ok"), (2, "http_error")]
+    kept = rows(reports.read("refused_responses"), "snapshot_id", "outcome", "status", "body")
+    assert kept == [(2, "http_error", 503, "try later")]
+
+
 def test_first_truthy_value_of_the_first_such_entry_decides(spark):
     cases = [
         ([alpha(pe=18.5)], 18.5),
@@ -76,7 +87,7 @@ def test_first_truthy_value_of_the_first_such_entry_decides(spark):
 
 def test_a_name_matches_every_ticker_that_goes_by_it(spark):
     sent = response(1, WHEN, {"index": "élan straße", "pe": 5}, {"index": 500, "pe": 6})
-    tracked = symbols(spark, A="ÉLAN STRASSE", B="ÉLAN STRASSE", C="500", D=None)
+    tracked = symbols(spark, A="ÉLAN STRASSE", B="ÉLAN STRASSE", C="500", D=None, E="")
     found = quotes.extract_live_ratio(responses(spark, sent), tracked)
     assert rows(found, "ticker", "pe_ratio") == [("A", 5.0), ("B", 5.0)]
 
@@ -93,7 +104,8 @@ def test_live_ratio_is_the_last_usable_quote_up_to_the_run(spark):
         response(7, "2025-06-16T06:00", alpha(pe=13), status=503),
         response(8, "2025-06-16T06:00:00.000001", alpha(pe=14)),
     )
-    live = quotes.current_live_ratio(sent, symbols(spark, A="ALPHA 10", B="OLD", C="EARLY"), DEFAULT_RUN)
+    tracked = symbols(spark, A="ALPHA 10", B="OLD", C="EARLY")
+    live = quotes.current_live_ratio(sent, tracked, DEFAULT_RUN)
     assert rows(live, "ticker", "date", "pe_ratio", "snapshot_id") == [
         ("A", day("2025-06-01"), 12.0, 4),
         ("C", day("2025-06-01"), 2.0, 9),
@@ -101,7 +113,8 @@ def test_live_ratio_is_the_last_usable_quote_up_to_the_run(spark):
 
 
 def test_key_profile_counts_a_repeated_response_once(spark):
-    entries = [{"pe": 1, "PE": "1"}, {"pe": 1e300}, {"pe": None}, {"x": {"pe": 1}, "y": [], "z": True}]
+    entries = [{"pe": 1, "PE": "1"}, {"pe": 1e300}, {"pe": None}]
+    entries += [{"x": {"pe": 1}, "y": [], "z": True}]
     sent = response(1, WHEN, *entries, "not an object", {})
     profile = feeds.feed_key_drift(responses(spark, sent, sent))
     assert rows(profile, "key_name", "json_type", "entries") == [
@@ -116,7 +129,8 @@ def test_key_profile_counts_a_repeated_response_once(spark):
 
 def test_unmapped_names_are_not_hidden_by_null_symbols(spark):
     sent = response(1, WHEN, alpha(), {"index": "alpha 10 "}, {"index": "new"}, {"index": "NEW"})
-    names = feeds.unmapped_feed_names(responses(spark, sent, sent), symbols(spark, A="ALPHA 10", B=None))
+    tracked = symbols(spark, A="ALPHA 10", B=None)
+    names = feeds.unmapped_feed_names(responses(spark, sent, sent), tracked)
     assert rows(names, "feed_name", "snapshots", "matches_when_trimmed") == [
         ("ALPHA 10 ", 1, True),
         ("NEW", 1, False),

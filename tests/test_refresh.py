@@ -10,6 +10,7 @@ from earnlens.jobs import catch_up
 from earnlens.jobs.refresh import dry_run, refresh
 from earnlens.settings import Run
 from earnlens.sources.landing import Landing
+from earnlens.sources.layout import Grain
 from earnlens.sources.valuation_table import ValuationTable
 from tests.support import bar, day, frame, land, response, rows, stored, utc
 
@@ -31,7 +32,8 @@ MONTHS = [
 def landing(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("landing")
     bars = [bar(n, "A", month, close) for n, (month, close, *_) in enumerate(MONTHS)]
-    land(folder, "raw_bars", [*bars, bar(8, "BAD", "2024-01-01"), bar(9, "BAD", "2024-02-01", math.nan)])
+    bars += [bar(8, "BAD", "2024-01-01"), bar(9, "BAD", "2024-02-01", math.nan)]
+    land(folder, "raw_bars", bars)
     lines = "".join(f"{month},{text},seed\n" for month, _, text, *_ in MONTHS)
     content = f"date,pe_ratio,pe_source\n2022-12-01,9,seed\n{lines}"
     land(folder, "ratio_files", [{"ticker": "A", "content": content}, {"ticker": "BAD"}])
@@ -48,7 +50,8 @@ def table(spark, landing, tmp_path_factory):
 
 
 def test_table_holds_the_expected_rows(table):
-    assert rows(table.read(), "date", "close", "pe_ratio", "eps_ttm", "pe_source", "updated_at") == [
+    columns = ("date", "close", "pe_ratio", "eps_ttm", "pe_source", "updated_at")
+    assert rows(table.read(), *columns) == [
         (day(month), close, *expected, RUN.time) for month, close, _, *expected in MONTHS
     ]
 
@@ -63,7 +66,10 @@ def test_run_leaves_its_reports(table):
     assert rows(report("missing_ratios").where("ticker = 'A'"), "date") == [(day("2023-04-01"),)]
     assert rows(report("newest_rows").where("position = 5"), "date") == [(day("2024-03-01"),)]
     assert rows(report("fallback_tickers")) == [("BAD", "unreadable")]
-    assert rows(report("refused_rows"), "ticker", "broken_rules") == [("BAD", []), ("BAD", ["null_close"])]
+    assert rows(report("refused_rows"), "ticker", "broken_rules") == [
+        ("BAD", []),
+        ("BAD", ["null_close"]),
+    ]
 
 
 def test_everyday_questions(table):
@@ -77,12 +83,23 @@ def test_everyday_questions(table):
     ]
 
 
+def test_monthly_partitions_hold_the_same_rows(spark, landing, table, tmp_path, caplog):
+    monthly = ValuationTable(spark, str(tmp_path), Grain.MONTH)
+    refresh(landing, monthly, RUN)
+    assert len(monthly.partitions()) == len(MONTHS)
+    assert rows(monthly.read()) == rows(table.read())
+    assert "3 priced months have no ratio" in caplog.text
+
+
 def test_a_rerun_has_nothing_to_change(landing, table):
     assert dry_run(landing, table.read(), RUN).isEmpty()
 
 
-def test_restart_after_a_stop_keeps_refused_and_old_rows(spark, landing, table, tmp_path, stop_at_commit):
-    held = frame(spark, "stored_valuations", [stored("A", "2001-01-01", 7), stored("BAD", "2024-01-01", 8)])
+def test_restart_after_a_stop_keeps_refused_and_old_rows(
+    spark, landing, table, tmp_path, stop_at_commit
+):
+    untouched = [stored("A", "2001-01-01", 7), stored("BAD", "2024-01-01", 8)]
+    held = frame(spark, "stored_valuations", untouched)
     target = ValuationTable(spark, str(tmp_path))
     target.upsert(held)
     stop_at_commit(2)
@@ -96,10 +113,13 @@ def test_restart_after_a_stop_keeps_refused_and_old_rows(spark, landing, table,
 @pytest.mark.parametrize(
     ("preserve", "expected"), [(False, (None, None, "unavailable")), (True, (20, 10, "live"))]
 )
-def test_prices_alone_erase_a_live_ratio_unless_it_is_preserved(spark, tmp_path, preserve, expected):
+def test_prices_alone_erase_a_live_ratio_unless_it_is_preserved(
+    spark, tmp_path, preserve, expected
+):
     land(tmp_path, "raw_bars", [bar(1, "A", "2024-02-01", 200.0)])
     target = ValuationTable(spark, str(tmp_path / "table"))
-    target.upsert(frame(spark, "stored_valuations", [stored("A", "2024-02-01", 20, pe_source="live")]))
+    quoted = stored("A", "2024-02-01", 20, pe_source="live")
+    target.upsert(frame(spark, "stored_valuations", [quoted]))
     refresh(Landing(spark, str(tmp_path)), target, RUN, preserve_known=preserve)
     assert rows(target.read(), "pe_ratio", "eps_ttm", "pe_source") == [expected]
 

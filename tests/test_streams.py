@@ -1,4 +1,6 @@
-"""Streams fed in shuffled instalments, stopped mid-write and restarted, against the batch result."""
+"""Streams fed in shuffled instalments, stopped and restarted, against the batch result."""
+
+from functools import partial
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -9,6 +11,7 @@ from earnlens.operators import lookup
 from earnlens.plans import sql
 from earnlens.settings import DEFAULT_RUN
 from earnlens.sources.landing import Landing
+from earnlens.sources.layout import Grain
 from earnlens.sources.valuation_table import ValuationTable
 from earnlens.streaming import bars, monitors, upserts
 from tests.support import (
@@ -68,15 +71,43 @@ def test_monthly_bars(spark, landing, path, deliver):
     assert_same(bars.read_monthly_bars(spark, path), expected("monthly_ohlcv"))
 
 
-def test_live_valuations_with_symbols_too_many_to_broadcast(spark, landing, path, deliver, monkeypatch):
-    monkeypatch.setattr(lookup, "BROADCAST_ROWS", 0)
+def test_copies_in_later_batches_of_one_run_count_once(spark, path, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    first, last = (
+        {"tick_id": n, "ticker": "A", "ts": f"2025-01-0{n}", "price": n, "qty": 10} for n in (1, 2)
+    )
+    for instalment in ([last], [last, first], [first]):
+        land(tmp_path, "ticks", instalment)
+    file_by_file = Landing(spark, str(tmp_path), bytes_per_batch=1)
+    stream = bars.stream_monthly_bars(file_by_file, path, grain=Grain.MONTH)
+    stream.awaitTermination()
+    assert len(stream.recentProgress) == 3
+    assert rows(bars.read_monthly_bars(spark, path), "open", "close", "volume") == [(1, 2, 20)]
+
+
+def test_a_quote_waits_for_the_first_trade_of_its_month(spark, landing, path, tmp_path):
+    land(tmp_path, "symbols", [{"ticker": "A", "symbol": "X"}])
+    land(tmp_path, "quote_responses", [response(1, "2025-01-05", {"index": "X", "pe": 25})])
+    trade = {"tick_id": 1, "ticker": "A", "ts": "2025-01-09", "price": 100}
+    for ticks, valued in (([], []), ([trade], [(100, 4, "live")])):
+        land(tmp_path, "ticks", ticks)
+        bars.stream_live_valuations(landing, path).awaitTermination()
+        table = bars.read_live_valuations(spark, path)
+        assert rows(table, "close", "eps_ttm", "pe_source") == valued
+
+
+def test_live_valuations_with_symbols_too_many_to_broadcast(
+    spark, landing, path, deliver, configure
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     deliver(lambda: bars.stream_live_valuations(landing, path), "ticks", "quote_responses")
     assert_same(bars.read_live_valuations(spark, path), expected("stream_live_valuations"))
 
 
 @pytest.mark.parametrize("commit", [1, 2])
 def test_feed_health(spark, landing, path, deliver, commit):
-    deliver(lambda: monitors.stream_feed_health(landing, path), "quote_responses", failing_commit=commit)
+    start = partial(monitors.stream_feed_health, landing, path)
+    deliver(start, "quote_responses", failing_commit=commit)
     assert_same(monitors.read_feed_health(spark, path), expected("stream_feed_health"))
 
 
@@ -95,7 +126,8 @@ def test_ratio_jumps(spark, landing, path, deliver):
 def test_refresh(spark, landing, path, deliver):
     table = ValuationTable(spark, path)
     table.replace(landing.read("stored_valuations"))
-    deliver(lambda: upserts.refresh_stream(landing, table, DEFAULT_RUN), "quote_responses", failing_commit=2)
+    start = partial(upserts.refresh_stream, landing, table, DEFAULT_RUN)
+    deliver(start, "quote_responses", failing_commit=2)
     assert_same(table.read(), expected("refresh_stream"))
 
 
@@ -104,7 +136,8 @@ def test_staged_upserts(spark, landing, path, deliver):
     table.replace(landing.read("stored_valuations"))
     deliver(lambda: upserts.stream_staged_upserts(landing, table), "staged_rows", failing_commit=2)
     assert_same(table.read(), expected("stream_staged_upserts"))
-    broken = [row for row in expected("constraint_violations").to_pylist() if row["rule"] != "repeated_key"]
+    violations = expected("constraint_violations").to_pylist()
+    broken = [row for row in violations if row["rule"] != "repeated_key"]
     quarantined = upserts.quarantine(table).read().selectExpr("row_id", "explode(broken_rules)")
     assert rows(quarantined) == sorted((row["row_id"], row["rule"]) for row in broken)
 
@@ -129,7 +162,7 @@ def test_ties_in_time_are_settled_by_id_across_batches(spark, landing, path, tmp
     held = [stored("A", "2025-01-01", 1), stored("B", "2025-01-01", 1, updated_at="2025-06-01")]
     table.replace(frame(spark, "stored_valuations", held))
     for number in (20, 10):
-        sent = [staged(number + n, 1, ticker, "2025-01-01", number) for n, ticker in enumerate("AB")]
+        sent = [staged(number + n, 1, t, "2025-01-01", number) for n, t in enumerate("AB")]
         land(tmp_path, "staged_rows", sent)
         upserts.stream_staged_upserts(landing, table).awaitTermination()
     assert rows(table.read(), "ticker", "pe_ratio") == [("A", 20), ("B", 1)]
@@ -137,11 +170,13 @@ def test_ties_in_time_are_settled_by_id_across_batches(spark, landing, path, tmp
 
 def test_only_a_newer_live_row_resists_a_quote(spark, landing, path, tmp_path):
     table = ValuationTable(spark, path)
-    held = [stored(label, "2025-01-01", 1, pe_source=label, updated_at="2025-02-01") for label in ("live", "seed")]
+    labels = ("live", "seed")
+    held = [stored(t, "2025-01-01", 1, pe_source=t, updated_at="2025-02-01") for t in labels]
     table.replace(frame(spark, "stored_valuations", held))
-    land(tmp_path, "symbols", [{"ticker": ticker, "symbol": "X"} for ticker in ("live", "seed", "unpriced")])
+    land(tmp_path, "symbols", [{"ticker": ticker, "symbol": "X"} for ticker in (*labels, "no bar")])
     land(tmp_path, "raw_bars", [bar(1, "live", "2025-01-01"), bar(2, "seed", "2025-01-01")])
     fitting, overflowing = ({"index": "X", "pe": ratio} for ratio in (25, 1e-9))
-    land(tmp_path, "quote_responses", [response(1, "2025-01-05", fitting), response(2, "2025-01-06", overflowing)])
+    sent = [response(1, "2025-01-05", fitting), response(2, "2025-01-06", overflowing)]
+    land(tmp_path, "quote_responses", sent)
     upserts.refresh_stream(landing, table, DEFAULT_RUN).awaitTermination()
     assert rows(table.read(), "ticker", "pe_ratio") == [("live", 1), ("seed", 25)]

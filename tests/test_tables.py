@@ -1,17 +1,16 @@
 import json
 from pathlib import Path
-from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from earnlens.errors import ConcurrentWriteError, ConstraintError
+from earnlens.errors import ConcurrentWriteError, ConstraintError, NameTakenError
 from earnlens.jobs.migrate import migrate
 from earnlens.plans import storage
-from earnlens.session import shared_folder
 from earnlens.settings import DEFAULT_RUN, DEFAULT_TICKER
 from earnlens.sources import exports, keyed_table
+from earnlens.sources.layout import Grain
 from earnlens.sources.schemas import VALUATION_COLUMNS
 from earnlens.sources.valuation_table import ValuationTable
 from tests.support import assert_same, data_folder, day, frame, rows, run_sql, stored
@@ -25,9 +24,8 @@ def valuations(spark):
 @pytest.fixture
 def table(spark, tmp_path, valuations):
     table = ValuationTable(spark, str(tmp_path / "a table"))
-    table.upsert(
-        valuations(stored("A", "2023-01-01", 1), stored("A", "2024-01-01", 2), stored("B", "2024-01-01", 3))
-    )
+    held = [("A", "2023-01-01", 1), ("A", "2024-01-01", 2), ("B", "2024-01-01", 3)]
+    table.upsert(valuations(*(stored(*row) for row in held)))
     return table
 
 
@@ -71,6 +69,22 @@ def test_a_partition_can_be_emptied(table):
     assert ratios(table.read()) == [1]
 
 
+def test_a_rewrite_may_not_stray_from_its_partitions(table, valuations):
+    with pytest.raises(ValueError, match="2023"):
+        table.rewrite([2024], lambda held: held.union(valuations(stored("C", "2023-06-01"))))
+    assert ratios(table.read()) == [1, 2, 3]
+
+
+def test_a_table_keeps_the_grain_that_it_began_with(spark, tmp_path, valuations):
+    first = valuations(stored("A", "2023-12-31", 1), stored("A", "2024-01-01", 2))
+    before = migrate(spark, "by_month", str(tmp_path), [first], grain=Grain.MONTH).partitions()
+    reopened = ValuationTable(spark, str(tmp_path))
+    reopened.upsert(valuations(stored("A", "2024-02-01", 3)))
+    assert sorted(reopened.partitions()) == [202312, 202401, 202402]
+    assert reopened.partitions()[202401] == before[202401]
+    assert ratios(spark.table("by_month").where("month >= 202401")) == [2, 3]
+
+
 def test_appends_skip_known_keys_and_are_compacted(table, valuations, monkeypatch):
     monkeypatch.setattr(keyed_table, "_CROWD_FOLDERS", 3)
     for ticker, folders in (("C", 2), ("D", 1)):
@@ -80,7 +94,8 @@ def test_appends_skip_known_keys_and_are_compacted(table, valuations, monkeypatc
 
 
 @pytest.mark.parametrize(
-    "bad", [stored(None, "2025-01-01"), stored("D", "2025-01-01", close=None), stored("C", "2025-01-01")]
+    "bad",
+    [stored(None, "2025-01-01"), stored("D", "2025-01-01", close=None), stored("C", "2025-01-01")],
 )
 def test_a_load_with_one_bad_row_writes_nothing(table, valuations, bad):
     with pytest.raises(ConstraintError):
@@ -97,16 +112,34 @@ def test_setup_can_be_repeated_and_views_follow_later_writes(spark, tmp_path, va
         (DEFAULT_TICKER, DEFAULT_RUN.time, None)
     ]
 
-    later = valuations(stored(DEFAULT_TICKER, "2024-01-01", 50), stored(DEFAULT_TICKER, "2025-01-01", 60))
-    ValuationTable(spark, path).upsert(later)
+    later = stored(DEFAULT_TICKER, "2024-01-01", 50), stored(DEFAULT_TICKER, "2025-01-01", 60)
+    ValuationTable(spark, path).upsert(valuations(*later))
     assert rows(spark.table("followed_latest"), "date") == [(day("2025-01-01"),)]
     assert rows(spark.table("followed_yoy"), "pe_change_pct") == [(None,), (20.0,)]
 
 
+def test_the_catalog_catches_up_on_a_write_that_it_missed(spark, table, valuations, monkeypatch):
+    migrate(spark, "lagging", table.path)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(ValuationTable, "_update_catalog", lambda *_: None)
+        table.replace(valuations(stored("A", "2024-01-01", 8)))
+    assert ratios(spark.table("lagging")) == [1, 2, 3]
+    table.upsert(valuations(stored("A", "2025-01-01", 9)))
+    assert ratios(spark.table("lagging")) == [8, 9]
+
+
+def test_setup_leaves_a_foreign_table_of_the_same_name_alone(spark, table):
+    spark.range(2).selectExpr("id", "2020 AS year").write.partitionBy("year").saveAsTable("taken")
+    with pytest.raises(NameTakenError):
+        migrate(spark, "taken", table.path)
+    assert spark.table("taken").count() == 2
+
+
 def test_json_records_are_explicit_and_a_rerun_replaces_them(spark, tmp_path, valuations):
     many = valuations(*(stored(f"T{n}", "2024-01-01") for n in range(7))).coalesce(1)
     exports.export_json_batches(many, str(tmp_path), size=3)
-    assert rows(exports.read_json_batches(spark, str(tmp_path)), "batch_rows") == [(1,)] + [(3,)] * 6
+    sizes = rows(exports.read_json_batches(spark, str(tmp_path)), "batch_rows")
+    assert sizes == [(1,)] + [(3,)] * 6
 
     one = stored("line\nbreak", "2024-02-29", updated_at="2025-01-01T23:00:00.000001")
     folder = exports.export_json_batches(valuations(one), str(tmp_path))
@@ -128,7 +161,8 @@ def test_json_export_returns_every_stored_row(spark):
 
 
 def test_seed_csv_keeps_awkward_text_and_every_digit(spark, tmp_path):
-    labels = [None, " padded ", "a,b", 'say "so"', "révisé", "two\nlines", "cr\rinside", "back\\", "#"]
+    labels = [None, " padded ", "a,b", 'say "so"', "révisé"]
+    labels += ["two\nlines", "cr\rinside", "back\\", "#"]
     tickers = ["", " A", "#B", *(f"T{n}" for n in range(6))]
     history = frame(
         spark,
@@ -140,9 +174,3 @@ def test_seed_csv_keeps_awkward_text_and_every_digit(spark, tmp_path):
     )
     exports.export_seed_csv(history, str(tmp_path))
     assert rows(exports.read_seed_csv(spark, str(tmp_path))) == rows(history)
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -2,11 +2,13 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from earnlens.jobs import updates
+from earnlens.operators import upserts
 from earnlens.sources.valuation_table import ValuationTable
 from tests.support import day, frame, rows, staged, stored
 
@@ -82,7 +84,29 @@ def test_revisions_of_a_key_that_spans_many_tasks(spark, table, tmp_path, many_p
         for number, version in enumerate(held, start=1)
     ]
     sent = frame(spark, "staged_rows", batches())
-    assert rows(updates.record_revisions(sent, table.read(), str(tmp_path / "out")).read()) == expected
+    revisions = updates.record_revisions(sent, table.read(), str(tmp_path / "out")).read()
+    assert rows(revisions) == expected
+
+    updates.upsert_valuations(sent.where("batch_id <= 21"), table)
+    then = upserts.as_of_batch(revisions, 21)
+    assert rows(then) == rows(table.read(), *then.columns)
+
+
+def test_batch_log_tells_what_each_batch_did(spark, table):
+    writer = {(row["ticker"], row["date"]): None for row in START}
+    effects = Counter()
+    for row in accepted_in_order():
+        key = row["ticker"], row["date"]
+        effects[row["batch_id"], "replaced" if key in writer else "inserted"] += 1
+        writer[key] = row["batch_id"]
+    sizes, lasting = Counter(row["batch_id"] for row in batches()), Counter(writer.values())
+
+    verdict = updates.validate_batches(frame(spark, "staged_rows", batches()))
+    assert rows(upserts.batch_log(table.read(), verdict)) == [
+        (n, "refused" if n in SPOILED else "written", size)
+        + (effects[n, "inserted"], effects[n, "replaced"], lasting[n])
+        for n, size in sizes.items()
+    ]
 
 
 def test_published_eps_sets_the_ratio_only_where_it_gives_one(spark, table):
