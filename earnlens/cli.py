@@ -34,7 +34,7 @@ NAMED_QUERIES: dict[str, Callable[..., DataFrame]] = {
     and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
 }
 
-_STREAMS = ("refresh", "staged", "bars", "valuations", "health", "alerts", "jumps")
+_STREAMS = ("refresh", "staged", "bars", "valuations", "health", "status", "alerts", "jumps")
 
 _OPTIONS = {
     "--inputs": {"required": True, "help": "the landing folder"},
@@ -107,6 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(NAMED_QUERIES), metavar="name")
     query.add_argument("--valuations", help="read this table in place of stored_valuations")
     query.add_argument("--output", help="write the whole result as Parquet to this new folder")
+    query.add_argument("--rows", type=int, default=24, help="how many rows to show")
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in NAMED_QUERIES.items())
     return parser
@@ -194,6 +195,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
             query = bars.stream_live_valuations(landing, path, interval, args.grain)
         case "health":
             query = monitors.stream_feed_health(landing, path, interval)
+        case "status":
+            query = monitors.stream_feed_status(landing, path, interval)
         case "alerts":
             stored = landing.read("stored_valuations")
             query = monitors.stream_valuation_alerts(landing, stored, path, interval)
@@ -203,14 +206,17 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a named query, and show its first rows or write all of them."""
-    query = NAMED_QUERIES[args.name]
-    settings = {"run": _run(args)} if "run" in inspect.signature(query).parameters else {}
+    """Run a named query, and show its newest rows or write all of them."""
+    query, run = NAMED_QUERIES[args.name], _run(args)
+    settings = {"run": run} if "run" in inspect.signature(query).parameters else {}
     result = query(spark, _landing(spark, args), **settings)
+    if "ticker" in result.columns:
+        result = run.restrict(result)
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(truncate=False)
+        shown = result.orderBy(result.date.desc()) if "date" in result.columns else result
+        shown.show(args.rows, truncate=False)
 
 
 def _run(args: argparse.Namespace) -> Run:

@@ -7,8 +7,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number between spaces. The groups are its sign, whole digits, fraction and exponent.
-_DECIMAL = r"^ *+([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))? *+\z"
+# A decimal number between spaces, and everything in one but its significant digits.
+_DECIMAL = r"^ *+[+-]?(?=\.?\d)\d*+\.?\d*+(?:[eE][+-]?\d++)? *+\z"
+_INSIGNIFICANT = r"^[ +\-0.]++|[. ]|[eE].*+"
 
 # No whole number with this many digits fits a bigint.
 _TOO_MANY_DIGITS = 20
@@ -50,15 +51,15 @@ def whole_part(text: Column) -> Column:
     and a decimal rounds a long run of nines upward. A number too large for a bigint is shortened
     but stays too large.
     """
-    sign, whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL, n) for n in range(1, 5))
-    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
-    shift = F.coalesce(F.nullif(exponent, F.lit("")).cast("double"), F.lit(0.0))
-    width = F.least(F.length(digits) - F.length(fraction) + shift, F.lit(_TOO_MANY_DIGITS))
+    number, digits = text.try_cast("double"), F.regexp_replace(text, _INSIGNIFICANT, "")
+    # The number is 0.<digits> times ten to the power of `width`.
+    width = F.rint(F.log10(F.abs(number) / F.concat(F.lit("0."), digits).cast("double")))
+    whole = F.rpad(digits, F.least(width, F.lit(_TOO_MANY_DIGITS)).cast("int"), "0")
     return (
         F.when(text.rlike(r"^\d++\z"), text)
         .when(~text.rlike(_DECIMAL), None)
-        .when((digits == "") | (width < 1), "0")
-        .otherwise(F.concat(sign, F.rpad(digits, width.cast("int"), "0")))
+        .when(F.abs(number) < 1, "0")
+        .otherwise(F.concat(F.when(number < 0, "-0").otherwise("0"), whole))
     )
 
 

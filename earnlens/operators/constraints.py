@@ -26,7 +26,11 @@ _ALWAYS_FITS = 999_999
 
 
 class Verdict(NamedTuple):
-    """The rows to store, those refused with their `broken_rules`, and how many groups were."""
+    """The outcome of validating groups of rows.
+
+    `accepted` rows are in the stored types. `refused` rows are as they were sent, so that the
+    offending values can be seen, and carry their `broken_rules`.
+    """
 
     accepted: DataFrame
     refused: DataFrame
@@ -44,22 +48,32 @@ def sanitize_for_sink(rows: DataFrame) -> DataFrame:
     return rows.withColumn("volume", F.coalesce(volume, F.lit(0).cast(types["volume"])))
 
 
-def conform_to_schema(
+def with_defaults(
     rows: DataFrame, run_time: datetime | None = None, default_ticker: str = DEFAULT_TICKER
 ) -> DataFrame:
-    """Cast rows to the stored types, and list in `broken_rules` what each row gets wrong.
+    """Add the table's columns that `rows` omit: the ticker, the run time (or now), else null.
 
-    Decimals are rounded half away from zero, and a value that does not fit becomes null. A column
-    that is absent takes its default: `default_ticker`, the run time (or now), else null. A null
-    that was sent takes none. Other columns pass through.
+    A null that was sent takes no default.
     """
     defaults = {
         "ticker": F.lit(default_ticker),
         "updated_at": F.lit(run_time) if run_time else F.current_timestamp(),
     }
-    absent = [name for name in VALUATION_TYPES if name not in rows.columns]
-    rows = rows.withColumns({name: defaults.get(name, F.lit(None)) for name in absent})
+    return rows.withColumns(
+        {
+            name: defaults.get(name, F.lit(None).cast(kind))
+            for name, kind in VALUATION_TYPES.items()
+            if name not in rows.columns
+        }
+    )
+
 
+def conform_to_schema(rows: DataFrame, run_time: datetime | None = None) -> DataFrame:
+    """Cast rows to the stored types, and list in `broken_rules` what each row gets wrong.
+
+    Decimals are rounded half away from zero, and a value that does not fit becomes null. Omitted
+    columns take their defaults, and columns beyond the table's pass through.
+    """
     stored = {name: F.col(name).try_cast(kind) for name, kind in VALUATION_TYPES.items()}
     numbers = [*DECIMAL_COLUMNS, "volume"]
     nulls = {
@@ -68,7 +82,8 @@ def conform_to_schema(
     }
     rules = nulls | {f"{OVERFLOW}{name}": _overflows(F.col(name), stored[name]) for name in numbers}
     broken = F.concat_ws(",", *(F.when(test, rule) for rule, test in rules.items()))
-    return rows.withColumns(stored | {"broken_rules": F.array_remove(F.split(broken, ","), "")})
+    listed = {"broken_rules": F.array_remove(F.split(broken, ","), "")}
+    return with_defaults(rows, run_time).withColumns(stored | listed)
 
 
 def prepare_for_storage(rows: DataFrame, run_time: datetime | None = None) -> DataFrame:
@@ -76,9 +91,9 @@ def prepare_for_storage(rows: DataFrame, run_time: datetime | None = None) -> Da
     return conform_to_schema(sanitize_for_sink(rows), run_time)
 
 
-def flag_broken_rules(rows: DataFrame) -> DataFrame:
+def flag_broken_rules(rows: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """Rows in flight as they were sent, with the `broken_rules` of `prepare_for_storage`."""
-    judged = prepare_for_storage(rows.withColumn("sent", F.struct("*")))
+    judged = prepare_for_storage(with_defaults(rows, run_time).withColumn("sent", F.struct("*")))
     return judged.select("sent.*", "broken_rules")
 
 
@@ -92,21 +107,21 @@ def has_overflowed() -> Column:
     return F.exists("broken_rules", lambda rule: rule.startswith(OVERFLOW))
 
 
-def flag_repeated_keys(conformed: DataFrame, within: list[str]) -> DataFrame:
+def flag_repeated_keys(checked: DataFrame, within: list[str]) -> DataFrame:
     """Add `repeated_key` to the rules broken by rows that share their key `within` a group.
 
     Keys are counted by aggregation rather than in a window, so one key may hold any number of rows.
     """
     key = [*within, *VALUATION_KEY]
-    repeated = Lookup(conformed.groupBy(key).count().where("count > 1"))
-    flagged = repeated.join(conformed, key, "left")
+    repeated = Lookup(checked.groupBy(key).count().where("count > 1"))
+    flagged = repeated.join(checked, key, "left")
     rules = F.nvl2("count", F.array_append("broken_rules", REPEATED_KEY), "broken_rules")
-    return flagged.withColumn("broken_rules", rules).select(conformed.columns)
+    return flagged.withColumn("broken_rules", rules).select(checked.columns)
 
 
 def check_batches(staged: DataFrame, run_time: datetime | None = None) -> DataFrame:
-    """Staged rows as the table would store them, with every rule that they break in their batch."""
-    return flag_repeated_keys(prepare_for_storage(staged, run_time), ["batch_id"])
+    """Staged rows as they were sent, with every rule that they break in their batch."""
+    return flag_repeated_keys(flag_broken_rules(staged, run_time), ["batch_id"])
 
 
 def constraint_violations(checked: DataFrame) -> DataFrame:
@@ -118,9 +133,11 @@ def constraint_violations(checked: DataFrame) -> DataFrame:
 def split_by_verdict(checked: DataFrame, group: str) -> Verdict:
     """Judge rows by the column `group`: one bad row refuses all that share its value."""
     spoiled = Lookup(checked.where(~is_storable()).select(group).distinct())
-    accepted = spoiled.join(checked, group, "left_anti").select(checked.columns)
-    refused = spoiled.join(checked, group, "left_semi")
-    return Verdict(accepted.drop("broken_rules"), refused, spoiled.rows)
+    sound, refused = (
+        spoiled.join(checked, group, how).select(checked.columns)
+        for how in ("left_anti", "left_semi")
+    )
+    return Verdict(prepare_for_storage(sound).drop("broken_rules"), refused, spoiled.rows)
 
 
 def _overflows(sent: Column, stored: Column) -> Column:

@@ -44,6 +44,25 @@ def feed_outages(triaged: DataFrame) -> DataFrame:
     )
 
 
+def feed_status(snapshots: DataFrame) -> DataFrame:
+    """Each feed's last response and last success, and whether it is down as of that response.
+
+    Copies change nothing, so this can aggregate a stream without remembering its rows.
+    """
+    succeeded_at = F.when(F.col("outcome") == "ok", F.col("fetched_at"))
+    latest = snapshots.groupBy("feed_id").agg(
+        F.max(F.struct(*FETCH_ORDER, "outcome")).alias("last"),
+        F.max(succeeded_at).alias("last_ok_at"),
+    )
+    return latest.select(
+        "feed_id",
+        F.col("last.fetched_at").alias("last_fetched_at"),
+        F.col("last.outcome").alias("last_outcome"),
+        "last_ok_at",
+        (F.col("last.outcome") != "ok").alias("down"),
+    )
+
+
 def daily_outcomes(triaged: DataFrame) -> DataFrame:
     """How many of the distinct `triaged` responses had each outcome, per feed and UTC day."""
     days = triaged.groupBy("feed_id", utc_day("fetched_at").alias("fetch_day"))

@@ -74,9 +74,7 @@ def tail_sample(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN) ->
 def series_extent(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN) -> DataFrame:
     """Size and date range of each ticker's prices, history, and history with the live ratio."""
     inputs = RunInputs(Landing.at(spark, folder), run)
-    recorded = inputs.history()
-    combined = valuations.append_live(recorded, inputs.live())
-    return coverage.series_extent(bars=inputs.prices(), history=recorded, combined=combined)
+    return coverage.input_extents(inputs.prices(), inputs.history(), inputs.live())
 
 
 def scaled_ratio(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN) -> DataFrame:

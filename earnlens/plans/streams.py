@@ -48,6 +48,13 @@ def stream_feed_health(spark: SparkSession, folder: Inputs) -> DataFrame:
     return monitors.read_feed_health(spark, path)
 
 
+def stream_feed_status(spark: SparkSession, folder: Inputs) -> DataFrame:
+    """Which feeds are down as of their last response, and when each last worked."""
+    path = scratch_folder(spark, "feed-status")
+    monitors.stream_feed_status(Landing.at(spark, folder), path).awaitTermination()
+    return monitors.read_feed_status(spark, path)
+
+
 def stream_valuation_alerts(spark: SparkSession, folder: Inputs) -> DataFrame:
     """One alert a day when a live P/E is very cheap or very dear against the stored history."""
     landing, path = Landing.at(spark, folder), scratch_folder(spark, "valuation-alerts")

@@ -35,12 +35,12 @@ class Grain(StrEnum):
 class Layout:
     """A table's columns, its key, and the day or instant by which a row is partitioned.
 
-    Rows with one key must agree in that `time` column.
+    Rows with one key must agree in that `time` column. Without one the table is one partition.
     """
 
     schema: str
     key: list[str]
-    time: str = "date"
+    time: str | None = "date"
     grain: Grain = Grain.YEAR
 
     @property
@@ -49,6 +49,8 @@ class Layout:
 
     def partition(self) -> Column:
         """The number of a row's partition; 0 if it has no time."""
+        if self.time is None:
+            return F.lit(0)
         is_instant = isinstance(self.columns[self.time].dataType, TimestampType)
         day = utc_day(self.time) if is_instant else F.col(self.time)
         number = F.year(day) if self.grain is Grain.YEAR else F.year(day) * 100 + F.month(day)

@@ -14,6 +14,7 @@ from earnlens.operators.lookup import Lookup
 from earnlens.operators.quotes import (
     FETCH_ORDER,
     extract_live_ratio,
+    scan_quote_snapshots,
     symbol_quotes,
     triage_responses,
 )
@@ -35,6 +36,12 @@ _HEALTH = Layout(
     time="fetch_day",
     grain=Grain.MONTH,
 )
+_STATUS = Layout(
+    "feed_id bigint, last_fetched_at timestamp, last_outcome string, last_ok_at timestamp, "
+    "down boolean",
+    key=["feed_id"],
+    time=None,
+)
 _ALERTS = Layout(
     "ticker string, alert_day date, side string, quotes bigint, snapshot_id bigint, "
     "fetched_at timestamp, pe_ratio double",
@@ -66,6 +73,18 @@ def read_feed_health(spark: SparkSession, path: str) -> DataFrame:
     return KeyedTable(spark, path, _HEALTH).read()
 
 
+def stream_feed_status(landing: Landing, path: str, interval: str | None = None) -> StreamingQuery:
+    """Keep at `path` which feeds are down right now. Spark's state holds one row per feed."""
+    table = KeyedTable(landing.spark, path, _STATUS)
+    status = feeds.feed_status(scan_quote_snapshots(landing.stream("quote_responses")))
+    return start(status, table, "status", lambda new: table.upsert(materialize(new)), interval)
+
+
+def read_feed_status(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that `stream_feed_status` keeps at `path`."""
+    return KeyedTable(spark, path, _STATUS).read()
+
+
 def stream_valuation_alerts(
     landing: Landing, valuations: DataFrame, path: str, interval: str | None = None
 ) -> StreamingQuery:

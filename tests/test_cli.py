@@ -3,7 +3,7 @@ import pytest
 from earnlens.cli import main
 from earnlens.sources import exports
 from earnlens.sources.valuation_table import ValuationTable
-from tests.support import bar, land, response, rows, staged
+from tests.support import bar, land, response, rows, staged, stored
 
 
 @pytest.fixture
@@ -31,6 +31,14 @@ def test_queries_can_read_a_streamed_table(spark, tmp_path, command):
     assert rows(spark.read.parquet(f"{tmp_path}/out")) == rows(spark.table("streamed_latest")) != []
 
 
+def test_a_query_shows_the_newest_rows_of_the_chosen_ticker(tmp_path, command, capsys):
+    held = [("A", "2023-01-01", 40), ("A", "2024-01-01", 30), ("B", "2025-01-01", 7)]
+    land(tmp_path, "stored_valuations", [stored(*row) for row in held])
+    assert command("query year_over_year --inputs {tmp} --tickers A --rows 1") == 0
+    shown = capsys.readouterr().out
+    assert "-25.00" in shown and "2023" not in shown and "2025" not in shown
+
+
 def test_a_refused_run_exits_with_an_error(spark, tmp_path, command):
     assert command("refresh --inputs {tmp} --table {tmp}/table --tickers UNKNOWN") == 1
     assert ValuationTable(spark, f"{tmp_path}/table").read().isEmpty()

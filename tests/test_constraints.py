@@ -65,3 +65,11 @@ def test_every_broken_rule_is_listed(spark):
         (5, "null_date"),
         (6, "null_date"),
     ]
+
+
+def test_a_refused_batch_shows_the_value_that_did_not_fit(spark):
+    sent = [staged(1, 1, "A", "2024-01-01", 1e9), staged(2, 2, "A", "2024-01-01", 1.005)]
+    checked = constraints.check_batches(frame(spark, "staged_rows", sent))
+    verdict = constraints.split_by_verdict(checked, "batch_id")
+    assert rows(verdict.refused, "pe_ratio", "broken_rules") == [(1e9, ["overflow_pe_ratio"])]
+    assert rows(verdict.accepted, "pe_ratio", "volume") == [(1.01, 0)]

@@ -39,6 +39,24 @@ def test_whole_part_truncates_exactly(spark):
     assert wholes == [int(Decimal(text)) for text in texts]
 
 
+@settings(max_examples=3, deadline=None, database=None)
+@given(st.integers())
+def test_whole_part_agrees_with_exact_arithmetic(spark, seed):
+    draw = random.Random(seed)
+
+    def digits(count):
+        return "".join(draw.choices(draw.choice(["09", "9", "0", "0123456789"]), k=count))
+
+    texts = [
+        f"{draw.choice('+- ')}{digits(draw.randint(1, 25))}.{digits(draw.randint(0, 25))}"
+        f"e{draw.randint(-30, 20)} "
+        for _ in range(1000)
+    ]
+    exact = [int(Decimal(text)) for text in texts]
+    wholes = evaluate(spark, "string", texts, lambda t: numbers.whole_part(t).try_cast("bigint"))
+    assert wholes == [whole if -(2**63) <= whole < 2**63 else None for whole in exact]
+
+
 def test_whole_part_keeps_huge_numbers_huge(spark):
     texts = ["1e20", "-1e400", "9223372036854775808", "1e99999999999999999999"]
     wholes = evaluate(spark, "string", texts, numbers.whole_part)

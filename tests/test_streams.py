@@ -111,6 +111,11 @@ def test_feed_health(spark, landing, path, deliver, commit):
     assert_same(monitors.read_feed_health(spark, path), expected("stream_feed_health"))
 
 
+def test_feed_status(spark, landing, path, deliver):
+    deliver(lambda: monitors.stream_feed_status(landing, path), "quote_responses")
+    assert_same(monitors.read_feed_status(spark, path), expected("stream_feed_status"))
+
+
 def test_valuation_alerts(spark, landing, path, deliver):
     history = landing.read("stored_valuations")
     deliver(lambda: monitors.stream_valuation_alerts(landing, history, path), "quote_responses")
