@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import argparse
-import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from earnlens.errors import EarnlensError
 from earnlens.jobs import catch_up, migrate, refresh, seed, triage, updates
-from earnlens.plans import analysis, loading, modelling, quality, storage, streams
+from earnlens.plans.catalog import NAMED_QUERIES, run_query
 from earnlens.session import build_session
 from earnlens.settings import Run
 from earnlens.sources import exports
@@ -25,15 +24,6 @@ from earnlens.streaming import bars, monitors, upserts
 
 log = logging.getLogger(__name__)
 
-NAMED_QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (loading, storage, quality, analysis, modelling, streams)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
-}
-
 _STREAMS = ("refresh", "staged", "bars", "valuations", "health", "status", "alerts", "jumps")
 
 _OPTIONS = {
@@ -53,7 +43,7 @@ _OPTIONS = {
         "help": "how to partition a new table; month suits a large one (default: year)",
     },
 }
-_RUN_OPTIONS = ("--inputs", "--run-time", "--years", "--tickers", "--seed-folder", "--history")
+_RUN_OPTIONS = ("--inputs", "--run-time", "--years", "--seed-folder", "--history")
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -85,14 +75,14 @@ def _parser() -> argparse.ArgumentParser:
     setup = add(_setup, "--table", "--run-time", "--grain")
     setup.add_argument("--name", default="valuations", help="the table's name in the catalog")
     setup.add_argument("--load", nargs="+", default=[], help="Parquet rows to move in")
-    add(_refresh, "--table", *_RUN_OPTIONS, "--preserve-known")
-    add(_backfill, "--table", *_RUN_OPTIONS, "--preserve-known")
-    missed = add(_catch_up, "--table", *_RUN_OPTIONS)
+    add(_refresh, "--table", *_RUN_OPTIONS, "--tickers", "--preserve-known")
+    add(_backfill, "--table", *_RUN_OPTIONS, "--tickers", "--preserve-known")
+    missed = add(_catch_up, "--table", *_RUN_OPTIONS, "--preserve-known")
     missed.add_argument("--since", required=True, type=date.fromisoformat, help="first month due")
     add(_upsert, "--table", "--inputs", "--run-time", "--preserve-known")
     add(_revisions, "--table", "--inputs", "--run-time", "--output")
     add(_apply_eps, "--table", "--inputs")
-    add(_roll_seed, "--output", *_RUN_OPTIONS)
+    add(_roll_seed, "--output", *_RUN_OPTIONS, "--tickers")
     add(_export, "--table", "--output")
     add(_triage, "--inputs", "--output")
     add(_superseded, "--table")
@@ -103,7 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--valuations", help="for alerts: the valuation table to judge quotes by")
     stream.add_argument("--interval", help='keep running at this interval, such as "5 minutes"')
 
-    query = add(_query, *_RUN_OPTIONS)
+    query = add(_query, *_RUN_OPTIONS, "--tickers")
     query.add_argument("name", choices=sorted(NAMED_QUERIES), metavar="name")
     query.add_argument("--valuations", help="read this table in place of stored_valuations")
     query.add_argument("--output", help="write the whole result as Parquet to this new folder")
@@ -134,7 +124,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     """Work off the monthly runs that are due and not yet finished."""
     table = ValuationTable(spark, args.table)
-    catch_up.catch_up(_landing(spark, args), table, args.since, _run(args))
+    catch_up.catch_up(_landing(spark, args), table, args.since, _run(args), args.preserve_known)
 
 
 def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -207,11 +197,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query, and show its newest rows or write all of them."""
-    query, run = NAMED_QUERIES[args.name], _run(args)
-    settings = {"run": run} if "run" in inspect.signature(query).parameters else {}
-    result = query(spark, _landing(spark, args), **settings)
-    if "ticker" in result.columns:
-        result = run.restrict(result)
+    result = run_query(spark, args.name, _landing(spark, args), _run(args))
     if args.output:
         result.write.parquet(args.output)
     else:

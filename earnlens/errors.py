@@ -19,3 +19,7 @@ class ConcurrentWriteError(EarnlensError):
 
 class NameTakenError(EarnlensError):
     """The catalog already has a different table of the requested name."""
+
+
+class WrongFolderError(EarnlensError):
+    """The folder holds another kind of table, report or export than the job works with."""

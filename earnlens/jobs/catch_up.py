@@ -9,11 +9,10 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earnlens.jobs import refresh
 from earnlens.jobs.inputs import RunInputs, require_prices
-from earnlens.jobs.refresh import validate
 from earnlens.operators.constraints import Verdict
 from earnlens.operators.prices import in_window
-from earnlens.operators.upserts import replace_rows
 from earnlens.operators.valuations import enrich_with_ratio, finish_valuations
 from earnlens.session import materialize
 from earnlens.settings import Run
@@ -45,11 +44,18 @@ def due_runs(first_month: date, now: Run) -> list[Run]:
     return [replace(now, time=time) for time in times if time <= now.time]
 
 
-def catch_up(landing: Landing, table: ValuationTable, first_month: date, now: Run) -> None:
+def catch_up(
+    landing: Landing,
+    table: ValuationTable,
+    first_month: date,
+    now: Run,
+    preserve_known: bool = False,
+) -> None:
     """Perform, oldest first, the `due_runs` that come after the last one finished on this table.
 
     A run writes its log first and then its rows, together with the note that it has finished.
     After a stop between the two, it starts again from the same rows and so writes the same log.
+    The last run also leaves the reports of a refresh.
     """
     finished = _finished_through(table)
     runs = [run for run in due_runs(first_month, now) if not finished or run.time > finished]
@@ -60,8 +66,13 @@ def catch_up(landing: Landing, table: ValuationTable, first_month: date, now: Ru
     recorded = materialize(enrich_with_ratio(inputs.prices(), inputs.history()))
     for run in runs:
         window = require_prices(recorded.where(in_window(run)), run)
-        built = finish_valuations(window, RunInputs(landing, run).live(), run.time)
-        _log_and_store(validate(materialize(built)), table, run)
+        built = materialize(finish_valuations(window, RunInputs(landing, run).live(), run.time))
+        verdict = refresh.validate(built)
+        if run == runs[-1]:
+            refresh.report(table, inputs, built, verdict)
+        _write_log(table, run, _log_entries(table.read(), verdict, preserve_known))
+        finished_note = {_FINISHED: run.time.isoformat()}
+        refresh.store(table, verdict.accepted, run, preserve_known, finished_note)
 
 
 def run_log(table: ValuationTable) -> DataFrame:
@@ -70,15 +81,10 @@ def run_log(table: ValuationTable) -> DataFrame:
     return _log_table(table).read().where(F.col("run_ts") <= finished)
 
 
-def _log_and_store(verdict: Verdict, table: ValuationTable, run: Run) -> None:
-    entries = _log_entries(table.read(), verdict).withColumn("run_ts", F.lit(run.time))
-    _log_table(table).rewrite(_LOG.grain.between(run.day, run.day), lambda _: entries)
-    table.rewrite(
-        table.grain.between(run.first_month, run.day),
-        lambda stored: replace_rows(stored, verdict.accepted),
-        notes={_FINISHED: run.time.isoformat()},
-    )
-    log.info("finished the run of %s, refusing %d tickers", run.day, verdict.refused_groups)
+def _write_log(table: ValuationTable, run: Run, entries: DataFrame) -> None:
+    """A run has its month of the log to itself, so a second attempt replaces the first."""
+    stamped = entries.withColumn("run_ts", F.lit(run.time))
+    _log_table(table).rewrite(_LOG.grain.between(run.day, run.day), lambda _: stamped)
 
 
 def _finished_through(table: ValuationTable) -> datetime | None:
@@ -90,11 +96,12 @@ def _log_table(table: ValuationTable) -> KeyedTable:
     return KeyedTable(table.spark, f"{table.path}/run_log", _LOG)
 
 
-def _log_entries(stored: DataFrame, verdict: Verdict) -> DataFrame:
+def _log_entries(stored: DataFrame, verdict: Verdict, preserve_known: bool) -> DataFrame:
     """What storing the verdict's rows will do to each ticker that the run has priced."""
-    accepted = verdict.accepted.select(*VALUATION_KEY, "pe_ratio", F.lit(True).alias("written"))
-    refused = verdict.refused.select(*VALUATION_KEY, "pe_ratio", F.lit(False).alias("written"))
-    new = accepted.unionByName(refused)
+    erases = (F.isnull("pe_ratio") & F.lit(not preserve_known)).alias("erases")
+    accepted = verdict.accepted.select(*VALUATION_KEY, F.lit(True).alias("written"), erases)
+    refused = verdict.refused.select(*VALUATION_KEY, F.lit(False).alias("written"))
+    new = accepted.unionByName(refused, allowMissingColumns=True)
     old = stored.select(*VALUATION_KEY, F.isnotnull("pe_ratio").alias("had_ratio"))
     written, existed = F.col("written"), F.isnotnull("had_ratio")
     counts = (
@@ -104,7 +111,7 @@ def _log_entries(stored: DataFrame, verdict: Verdict) -> DataFrame:
             F.when(F.max(written), "written").when(~F.max(written), "refused").alias("status"),
             F.count_if(written & ~existed).alias("inserted"),
             F.count_if(written & existed).alias("replaced"),
-            F.count_if(written & F.col("had_ratio") & F.isnull("pe_ratio")).alias("ratios_erased"),
+            F.count_if(F.col("erases") & F.col("had_ratio")).alias("ratios_erased"),
             F.count_if(written | existed).alias("table_rows"),
         )
     )

@@ -7,8 +7,15 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-_DEFAULTS = {
+_STARTUP = {
     "spark.ui.enabled": "false",
+    "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and catch-ups repeat more plans than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -18,18 +25,20 @@ _DEFAULTS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Unlike the default type, this one has statistics by which a scan can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Streams and catch-ups repeat more plans than the default cache holds.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.checkpoint.compress": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:
-    """Start a session with the settings that suit these jobs. No result depends on them."""
-    builder = SparkSession.builder.appName("earnlens").config(map=_DEFAULTS | (options or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session with the settings that suit these jobs. No result depends on them.
+
+    SQL settings made in `options`, by `spark-submit` or by the cluster are left as they are.
+    """
+    builder = SparkSession.builder.appName("earnlens").config(map=_STARTUP | (options or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

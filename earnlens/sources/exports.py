@@ -15,6 +15,7 @@ from earnlens.sources.schemas import VALUATION_COLUMNS, VALUATION_SCHEMA
 # The most records that the database downstream is sent in one upsert call.
 BATCH_RECORDS = 500
 
+_KIND = "an export"
 _JSON_FORMAT = {
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -31,7 +32,7 @@ _CSV_FORMAT = {
 
 def current_export(spark: SparkSession, path: str) -> str:
     """The folder with the files of the newest finished export under `path`."""
-    pointer = Pointer(spark, path)
+    pointer = Pointer(spark, path, _KIND)
     state = pointer.current().state
     if not state:
         raise FileNotFoundError(f"nothing has been exported to {path}")
@@ -88,7 +89,7 @@ def read_seed_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _publish(spark: SparkSession, writer: DataFrameWriter, path: str) -> str:
-    pointer = Pointer(spark, path)
+    pointer = Pointer(spark, path, _KIND)
     version, folder = pointer.current(), pointer.new_folder()
     writer.save(pointer.path(folder))
     pointer.move(version, {"folder": folder})

@@ -34,7 +34,7 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
-        self.pointer = Pointer(spark, path)
+        self.pointer = Pointer(spark, path, f"a table of ({layout.schema})")
         self.path = self.pointer.root
         self.grain = Grain(self.pointer.current().state.get("grain", layout.grain))
         self.layout = replace(layout, grain=self.grain)
@@ -155,7 +155,7 @@ def superseded_folders(spark: SparkSession, path: str) -> list[str]:
 
     Nothing is deleted here. A retention policy can remove them while no job uses the table.
     """
-    pointer = Pointer(spark, path)
+    pointer = Pointer(spark, path, kind=None)
     version = pointer.current()
     if "partitions" not in version.state:
         return []

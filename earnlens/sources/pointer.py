@@ -12,7 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from earnlens.errors import ConcurrentWriteError
+from earnlens.errors import ConcurrentWriteError, WrongFolderError
 from earnlens.sources import files
 
 
@@ -24,9 +24,13 @@ class Version(NamedTuple):
 
 
 class Pointer:
-    """Numbered JSON files under `<root>/versions`, of which the highest is current."""
+    """Numbered JSON files under `<root>/versions`, of which the highest is current.
 
-    def __init__(self, spark: SparkSession, root: str):
+    `kind` says what the folder is for, so that a job given the wrong path stops. None accepts any.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, kind: str | None):
+        self.kind = kind
         self.spark = spark
         self.root = files.qualify(spark, str(root))
         self._seen = 0
@@ -41,11 +45,15 @@ class Pointer:
             self._seen += 1
         if not self._seen:
             return Version(0, {})
-        return Version(self._seen, json.loads(files.read_text(self.spark, self._file(self._seen))))
+        saved = json.loads(files.read_text(self.spark, self._file(self._seen)))
+        if self.kind not in (None, saved["kind"]):
+            raise WrongFolderError(f"{self.root} holds {saved['kind']}, not {self.kind}")
+        return Version(self._seen, saved["state"])
 
     def move(self, since: Version, state: dict) -> None:
         """Make `state` current, unless someone else has moved the pointer after `since`."""
-        if not files.create_text(self.spark, self._file(since.number + 1), json.dumps(state)):
+        saved = json.dumps({"kind": self.kind, "state": state})
+        if not files.create_text(self.spark, self._file(since.number + 1), saved):
             raise ConcurrentWriteError(f"{self.root} changed while this job was writing to it")
 
     def new_folder(self) -> str:

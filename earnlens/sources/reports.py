@@ -18,7 +18,7 @@ class Reports:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.pointer = Pointer(spark, path)
+        self.pointer = Pointer(spark, path, "reports")
 
     def publish(self, reports: dict[str, DataFrame]) -> None:
         """Write the reports side by side, since few of them fill a cluster alone."""

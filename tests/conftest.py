@@ -18,6 +18,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.buffer.pageSize": "2m",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC on purpose: no result may depend on the session's zone.

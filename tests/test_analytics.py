@@ -6,8 +6,8 @@ import random
 import pytest
 
 from earnlens.analytics import daily, trends, views
-from earnlens.cli import NAMED_QUERIES
 from earnlens.plans import analysis, sql
+from earnlens.plans.catalog import NAMED_QUERIES
 from tests.support import (
     arrow_table,
     assert_same,

@@ -9,11 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from earnlens.cli import NAMED_QUERIES
 from earnlens.operators import audits, lookup
 from earnlens.operators.medians import exact_median
 from earnlens.operators.sequences import scan_in_order
 from earnlens.plans import sql
+from earnlens.plans.catalog import NAMED_QUERIES
 from earnlens.sources.schemas import INPUT_SCHEMAS
 from tests.support import assert_same, bar, data_folder, final_plan, frame, land, rows, run_sql
 

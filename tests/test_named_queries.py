@@ -2,8 +2,8 @@
 
 import pytest
 
-from earnlens.cli import NAMED_QUERIES
 from earnlens.plans import sql
+from earnlens.plans.catalog import NAMED_QUERIES
 from tests.support import assert_same, data_folder, run_sql
 
 STATEMENTS = {name: name for name in NAMED_QUERIES if name in sql.names()}

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from earnlens.cli import NAMED_QUERIES
+from earnlens.plans.catalog import NAMED_QUERIES
 from tests.support import data_folder, final_plan
 
 

@@ -156,3 +156,12 @@ def test_catch_up_resumes_with_the_first_unfinished_run(spark, landing, tmp_path
     catch_up.catch_up(landing, target, *missed)
     assert target.pointer.current() == finished
     assert rows(catch_up.run_log(target)) == log
+
+
+def test_catch_up_can_preserve_known_ratios_and_leaves_reports(spark, landing, tmp_path):
+    target = ValuationTable(spark, str(tmp_path))
+    target.upsert(frame(spark, "stored_valuations", [stored("A", "2023-04-01", 7)]))
+    catch_up.catch_up(landing, target, day("2024-03-01"), RUN, preserve_known=True)
+    assert rows(catch_up.run_log(target), "ticker", "ratios_erased") == [("A", 0), ("BAD", 0)]
+    assert rows(target.read().where("date = '2023-04-01'"), "pe_ratio") == [(7,)]
+    assert rows(target.reports("refresh").read("refused_rows"), "ticker") == [("BAD",)] * 2

@@ -1,4 +1,4 @@
-"""Intermediate results must not live only on an executor."""
+"""The session's settings, and intermediate results that must outlive any executor."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -17,6 +17,11 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert Path(scratch_folder(spark, "anything")).is_relative_to(named)
 
 
+def test_defaults_yield_to_settings_that_were_made(spark):
+    assert spark.conf.get("spark.sql.session.timeZone") != "UTC"
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

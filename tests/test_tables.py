@@ -5,12 +5,12 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from earnlens.errors import ConcurrentWriteError, ConstraintError, NameTakenError
+from earnlens.errors import ConcurrentWriteError, ConstraintError, NameTakenError, WrongFolderError
 from earnlens.jobs.migrate import migrate
 from earnlens.plans import storage
 from earnlens.settings import DEFAULT_RUN, DEFAULT_TICKER
 from earnlens.sources import exports, keyed_table
-from earnlens.sources.layout import Grain
+from earnlens.sources.layout import Grain, Layout
 from earnlens.sources.schemas import VALUATION_COLUMNS
 from earnlens.sources.valuation_table import ValuationTable
 from tests.support import assert_same, data_folder, day, frame, rows, run_sql, stored
@@ -135,6 +135,14 @@ def test_setup_leaves_a_foreign_table_of_the_same_name_alone(spark, table):
     assert spark.table("taken").count() == 2
 
 
+def test_a_table_is_not_mistaken_for_something_else(spark, table):
+    with pytest.raises(WrongFolderError):
+        keyed_table.KeyedTable(spark, table.path, Layout("date date", ["date"]))
+    with pytest.raises(WrongFolderError):
+        exports.export_json_batches(table.read(), table.path)
+    assert ratios(table.read()) == [1, 2, 3]
+
+
 def test_json_records_are_explicit_and_a_rerun_replaces_them(spark, tmp_path, valuations):
     many = valuations(*(stored(f"T{n}", "2024-01-01") for n in range(7))).coalesce(1)
     exports.export_json_batches(many, str(tmp_path), size=3)
