@@ -7,7 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from earnlens.errors import EarnlensError
 from earnlens.jobs import catch_up, migrate, refresh, seed, triage, updates
@@ -19,7 +19,7 @@ from earnlens.sources.keyed_table import superseded_folders
 from earnlens.sources.landing import Landing, read_seed_folder
 from earnlens.sources.layout import Grain
 from earnlens.sources.reports import Reports
-from earnlens.sources.valuation_table import ValuationTable
+from earnlens.sources.valuation_table import ValuationTable, register_views
 from earnlens.streaming import bars, monitors, upserts
 
 log = logging.getLogger(__name__)
@@ -96,10 +96,14 @@ def _parser() -> argparse.ArgumentParser:
     query = add(_query, *_RUN_OPTIONS, "--tickers")
     query.add_argument("name", choices=sorted(NAMED_QUERIES), metavar="name")
     query.add_argument("--valuations", help="read this table in place of stored_valuations")
-    query.add_argument("--output", help="write the whole result as Parquet to this new folder")
-    query.add_argument("--rows", type=int, default=24, help="how many rows to show")
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in NAMED_QUERIES.items())
+
+    sql = add(_sql, "--table")
+    sql.add_argument("statement")
+    for asking in (query, sql):
+        asking.add_argument("--rows", type=int, default=24, help="how many rows to show")
+        asking.add_argument("--output", help="write the whole result as Parquet to this new folder")
     return parser
 
 
@@ -137,14 +141,14 @@ def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
 def _revisions(spark: SparkSession, args: argparse.Namespace) -> None:
     """Before an upsert, keep every version of the rows that its batches will overwrite."""
     staged = _landing(spark, args).read_as_sent("staged_rows")
-    stored = ValuationTable(spark, args.table).read()
+    stored = ValuationTable.existing(spark, args.table).read()
     updates.record_revisions(staged, stored, args.output, _run(args).time)
 
 
 def _apply_eps(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace implied by published EPS."""
     published = _landing(spark, args).read("published_eps")
-    updates.apply_published_eps(published, ValuationTable(spark, args.table))
+    updates.apply_published_eps(published, ValuationTable.existing(spark, args.table))
 
 
 def _roll_seed(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -154,7 +158,7 @@ def _roll_seed(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the valuation table as JSON batches."""
-    rows = ValuationTable(spark, args.table).read()
+    rows = ValuationTable.existing(spark, args.table).read()
     log.info("wrote %s", exports.export_json_batches(rows, args.output))
 
 
@@ -198,11 +202,23 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query, and show its newest rows or write all of them."""
     result = run_query(spark, args.name, _landing(spark, args), _run(args))
+    if "date" in result.columns and not args.output:
+        result = result.orderBy(result.date.desc())
+    _present(result, args)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run SQL over `valuations`, `valuations_latest` and `valuations_yoy`, without a catalog."""
+    ValuationTable.existing(spark, args.table).read().createOrReplaceTempView("valuations")
+    register_views(spark, "valuations")
+    _present(spark.sql(args.statement), args)
+
+
+def _present(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        shown = result.orderBy(result.date.desc()) if "date" in result.columns else result
-        shown.show(args.rows, truncate=False)
+        result.show(args.rows, truncate=False)
 
 
 def _run(args: argparse.Namespace) -> Run:
@@ -216,5 +232,5 @@ def _landing(spark: SparkSession, args: argparse.Namespace) -> Landing:
     if args.history:
         supplied["ratio_history"] = exports.read_seed_csv(spark, args.history)
     if getattr(args, "valuations", None):
-        supplied["stored_valuations"] = ValuationTable(spark, args.valuations).read()
+        supplied["stored_valuations"] = ValuationTable.existing(spark, args.valuations).read()
     return Landing(spark, args.inputs, supplied)

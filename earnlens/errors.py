@@ -22,4 +22,4 @@ class NameTakenError(EarnlensError):
 
 
 class WrongFolderError(EarnlensError):
-    """The folder holds another kind of table, report or export than the job works with."""
+    """The folder does not hold the kind of table, report or export that the job works with."""

@@ -47,7 +47,14 @@ def list_folders(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in _entries(spark, folder) if entry.isDirectory()]
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create `folder` and its parents, unless they exist."""
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small UTF-8 file."""
     system, location = _resolve(spark, path)
     stream = system.open(location)
     try:

@@ -8,9 +8,10 @@ from uuid import NAMESPACE_URL, uuid5
 from pyspark.sql import DataFrame, SparkSession
 
 from earnlens.analytics.views import LATEST_VIEW, YEAR_OVER_YEAR_VIEW
-from earnlens.errors import ConstraintError, NameTakenError
+from earnlens.errors import ConstraintError, NameTakenError, WrongFolderError
 from earnlens.operators.constraints import conform_to_schema, flag_repeated_keys, is_storable
 from earnlens.settings import DEFAULT_TICKER
+from earnlens.sources import files
 from earnlens.sources.keyed_table import Folders, KeyedTable, folders_of
 from earnlens.sources.layout import Grain, Layout
 from earnlens.sources.pointer import Version
@@ -36,6 +37,14 @@ class ValuationTable(KeyedTable):
     def __init__(self, spark: SparkSession, path: str, grain: Grain = Grain.YEAR):
         super().__init__(spark, path, Layout(VALUATION_SCHEMA, VALUATION_KEY, grain=grain))
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> ValuationTable:
+        """The table at `path`. Fails if there is none, lest a mistyped path read as empty."""
+        table = cls(spark, path)
+        if not table.pointer.current().number:
+            raise WrongFolderError(f"there is no valuation table at {table.path}")
+        return table
+
     def load(self, rows: DataFrame, run_time: datetime | None = None) -> None:
         """Upsert `rows`, giving omitted columns their defaults. One bad row refuses them all."""
         checked = flag_repeated_keys(conform_to_schema(rows, run_time), within=[])
@@ -92,9 +101,12 @@ def create_valuation_table(
         + (f" DEFAULT {_DEFAULTS[column]}" if column in _DEFAULTS else "")
         for column, kind in VALUATION_TYPES.items()
     )
+    # The catalog's table is based in an empty folder, and its partitions point elsewhere.
+    base = table.pointer.path("catalog")
+    files.make_folder(spark, base)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({columns}, {table.grain} int) USING parquet "
-        f"PARTITIONED BY ({table.grain}) LOCATION {_quoted(table.pointer.path('catalog'))} "
+        f"PARTITIONED BY ({table.grain}) LOCATION {_quoted(base)} "
         f"TBLPROPERTIES ('{_SHOWN_TABLE}' = '{_identity(table.path)}')"
     )
     if _properties(spark, name).get(_SHOWN_TABLE) != _identity(table.path):
@@ -106,8 +118,9 @@ def create_valuation_table(
 
 def register_views(spark: SparkSession, name: str) -> None:
     """Create or replace `<name>_latest` and `<name>_yoy`, which follow the table as it changes."""
+    kind = "TEMPORARY VIEW" if spark.catalog.getTable(name).isTemporary else "VIEW"
     for suffix, query in (("latest", LATEST_VIEW), ("yoy", YEAR_OVER_YEAR_VIEW)):
-        spark.sql(f"CREATE OR REPLACE VIEW {name}_{suffix} AS {query.format(table=name)}")
+        spark.sql(f"CREATE OR REPLACE {kind} {name}_{suffix} AS {query.format(table=name)}")
 
 
 def _properties(spark: SparkSession, name: str) -> dict[str, str]:

@@ -39,6 +39,19 @@ def test_a_query_shows_the_newest_rows_of_the_chosen_ticker(tmp_path, command, c
     assert "-25.00" in shown and "2023" not in shown and "2025" not in shown
 
 
+def test_sql_sees_the_table_and_its_views(spark, tmp_path, command):
+    assert command("refresh --inputs {tmp} --table {tmp}/table --run-time 2025-01-25") == 0
+    statement = "SELECT price, pe_source FROM valuations_yoy JOIN valuations_latest USING (date)"
+    places = ["--table", f"{tmp_path}/table", "--output", f"{tmp_path}/out"]
+    assert main(["sql", *places, statement], spark) == 0
+    assert rows(spark.read.parquet(f"{tmp_path}/out")) == [(100, "live")]
+
+
+def test_a_mistyped_table_is_not_exported_as_empty(tmp_path, command):
+    assert command("export --table {tmp}/tabel --output {tmp}/json") == 1
+    assert not (tmp_path / "json").exists()
+
+
 def test_a_refused_run_exits_with_an_error(spark, tmp_path, command):
     assert command("refresh --inputs {tmp} --table {tmp}/table --tickers UNKNOWN") == 1
     assert ValuationTable(spark, f"{tmp_path}/table").read().isEmpty()

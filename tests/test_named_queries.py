@@ -1,5 +1,7 @@
 """Every named query that SQL can state, against that statement."""
 
+from pathlib import Path
+
 import pytest
 
 from earnlens.plans import sql
@@ -20,3 +22,8 @@ def test_query_matches_its_statement(spark, name):
 
 def test_every_query_says_what_it_is_for():
     assert all(query.__doc__ for query in NAMED_QUERIES.values())
+
+
+def test_the_readme_lists_every_query():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in NAMED_QUERIES if f"`{name}`" not in readme] == []

@@ -5,7 +5,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from earnlens.plans.catalog import NAMED_QUERIES
 from earnlens.session import materialize, scratch_folder, shared_folder
+from tests.support import data_folder, rows
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
@@ -17,6 +19,17 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert Path(scratch_folder(spark, "anything")).is_relative_to(named)
 
 
+@pytest.mark.parametrize("name", ["feed_outages", "load_ratio_history", "sector_valuation_rollup"])
+def test_a_result_is_rebuilt_after_the_executor_loses_everything(spark, name):
+    result = NAMED_QUERIES[name](spark, data_folder("sf0.001"))
+    before = rows(result)
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached, True)
+    assert rows(result) == before
+
+
 def test_defaults_yield_to_settings_that_were_made(spark):
     assert spark.conf.get("spark.sql.session.timeZone") != "UTC"
     assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
