@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earnlens.analytics.percentiles import percent_rank
+from earnlens.operators.lookup import Lookup
 from earnlens.operators.selection import newest_rows
 from earnlens.sources.schemas import VALUATION_TYPES
 
@@ -95,7 +96,8 @@ def valuation_dashboard(valuations: DataFrame, symbols: DataFrame) -> DataFrame:
             F.count(ratio).alias("covered_rows"),
         )
     )
-    with_sector = lines.join(symbols.select("ticker", "sector"), "ticker", "left")
+    sectors = Lookup(symbols.select("ticker", "sector"))
+    with_sector = sectors.join(lines, "ticker", "left", hot_keys=False)
     return with_sector.select("ticker", "sector", *lines.columns[1:])
 
 

@@ -19,7 +19,8 @@ from earnlens.sources.keyed_table import superseded_folders
 from earnlens.sources.landing import Landing, read_seed_folder
 from earnlens.sources.layout import Grain
 from earnlens.sources.reports import Reports
-from earnlens.sources.valuation_table import ValuationTable, register_views
+from earnlens.sources.sql_names import register_views
+from earnlens.sources.valuation_table import ValuationTable
 from earnlens.streaming import bars, monitors, upserts
 
 log = logging.getLogger(__name__)

@@ -11,15 +11,20 @@ from pyspark.sql import functions as F
 
 from earnlens.analytics.series import valued_months
 from earnlens.models.arrays import dense_matrix, sum_over_batches
+from earnlens.settings import DEFAULT_RUN, Run
 
-YEARS = range(2020, 2025)
+_PROFILE_YEARS = 5
 
 # A path needs ratios in four fifths of its months.
 _MIN_SHARE = 0.8
 
 
-def recent_profiles(valuations: DataFrame, years: range = YEARS) -> DataFrame:
-    """Per ticker, its log ratio minus their mean for each month of `years`; 0 where it has none."""
+def recent_profiles(valuations: DataFrame, run: Run = DEFAULT_RUN) -> DataFrame:
+    """Per ticker, its log ratio minus their mean in each month of the last five full years.
+
+    A month without a ratio has 0.
+    """
+    years = _years_before(run)
     length = 12 * len(years)
     recent = valued_months(valuations).where(
         F.col("date").between(date(years[0], 1, 1), date(years[-1], 12, 1))
@@ -40,19 +45,19 @@ def recent_profiles(valuations: DataFrame, years: range = YEARS) -> DataFrame:
 
 
 def common_valuation_factors(
-    valuations: DataFrame, components: int = 3, years: range = YEARS
+    valuations: DataFrame, components: int = 3, run: Run = DEFAULT_RUN
 ) -> DataFrame:
     """The leading principal directions of the profiles, each with the share that it explains.
 
     They are the eigenvectors of a months-by-months matrix that tasks add up in one pass.
     """
-    dates = [date(year, month, 1) for year in years for month in range(1, 13)]
+    dates = [date(year, month, 1) for year in _years_before(run) for month in range(1, 13)]
 
     def outer_products(batch: pa.RecordBatch) -> np.ndarray:
         profiles = dense_matrix(batch["profile"])
         return profiles.T @ profiles
 
-    profiles = recent_profiles(valuations, years).select("profile")
+    profiles = recent_profiles(valuations, run).select("profile")
     gram = sum_over_batches(profiles, outer_products, (len(dates), len(dates)))
     variances, directions = np.linalg.eigh(gram)
     found = components if gram.any() else 0
@@ -68,3 +73,7 @@ def common_valuation_factors(
         }
     )
     return valuations.sparkSession.createDataFrame(loadings)
+
+
+def _years_before(run: Run) -> range:
+    return range(run.day.year - _PROFILE_YEARS, run.day.year)

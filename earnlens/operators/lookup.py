@@ -23,12 +23,19 @@ class Lookup:
         measures = F.count("*"), F.zeroifnull(F.sum(_row_bytes(table)))
         self.rows, self.bytes = self.table.agg(*measures).first()
 
-    def join(self, rows: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-        """`rows.join(table, on, how)` for an inner, left, semi or anti join, safe for hot keys."""
+    def join(
+        self, rows: DataFrame, on: str | list[str], how: str = "inner", hot_keys: bool = True
+    ) -> DataFrame:
+        """`rows.join(table, on, how)` for an inner, left, semi or anti join.
+
+        `hot_keys=False` promises that no key is frequent in `rows`, which saves looking for any.
+        """
         keys = [on] if isinstance(on, str) else on
         if self.bytes <= BROADCAST_BYTES:
             return rows.join(F.broadcast(self.table), keys, how)
-        return salted_join(rows, self.table, keys, how)
+        if hot_keys:
+            return salted_join(rows, self.table, keys, how)
+        return rows.join(self.table.hint("merge"), keys, how)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
@@ -54,6 +61,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) ->
 
 
 def _row_bytes(table: DataFrame) -> Column:
-    """About what a row takes in a hash table: 16 bytes a column, and its text."""
+    """About what a row takes in a hash table: its entry, a word for each column, and its text."""
+    fixed = F.lit(48 + 8 * len(table.columns))
     texts = (name for name, kind in table.dtypes if kind == "string")
-    return sum((F.zeroifnull(F.octet_length(n)) for n in texts), F.lit(16 * len(table.columns)))
+    return sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed)

@@ -19,6 +19,7 @@ from earnlens.models import (
     ticker_fits,
 )
 from earnlens.models.regression import Evaluated
+from earnlens.settings import DEFAULT_RUN, Run
 from earnlens.sources.landing import Inputs, Landing
 
 log = logging.getLogger(__name__)
@@ -54,14 +55,18 @@ def peer_comovement(spark: SparkSession, folder: Inputs) -> DataFrame:
     return peers.peer_comovement(_stored(spark, folder), Landing.at(spark, folder).read("symbols"))
 
 
-def approx_similar_histories(spark: SparkSession, folder: Inputs) -> DataFrame:
+def approx_similar_histories(
+    spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN
+) -> DataFrame:
     """For each ticker, the five whose recent P/E path most resembles its own."""
-    return neighbours.nearest_profiles(profiles.recent_profiles(_stored(spark, folder)))
+    return neighbours.nearest_profiles(profiles.recent_profiles(_stored(spark, folder), run))
 
 
-def common_valuation_factors(spark: SparkSession, folder: Inputs) -> DataFrame:
+def common_valuation_factors(
+    spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN
+) -> DataFrame:
     """The three patterns that explain most of all tickers' recent P/E movement."""
-    return profiles.common_valuation_factors(_stored(spark, folder))
+    return profiles.common_valuation_factors(_stored(spark, folder), run=run)
 
 
 def valuation_profile_clusters(spark: SparkSession, folder: Inputs) -> DataFrame:

@@ -1,34 +1,24 @@
-"""The valuation table: its layout, its guarded writes, and its name and views in the catalog."""
+"""The valuation table: its layout, its guarded writes and its reports."""
 
 from __future__ import annotations
 
 from datetime import datetime
-from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earnlens.analytics.views import LATEST_VIEW, YEAR_OVER_YEAR_VIEW
-from earnlens.errors import ConstraintError, NameTakenError, WrongFolderError
+from earnlens.errors import ConstraintError, WrongFolderError
 from earnlens.operators.constraints import conform_to_schema, flag_repeated_keys, is_storable
-from earnlens.settings import DEFAULT_TICKER
-from earnlens.sources import files
-from earnlens.sources.keyed_table import Folders, KeyedTable, folders_of
+from earnlens.sources.keyed_table import Folders, KeyedTable
 from earnlens.sources.layout import Grain, Layout
 from earnlens.sources.pointer import Version
 from earnlens.sources.reports import Reports
-from earnlens.sources.schemas import (
-    REQUIRED_COLUMNS,
-    VALUATION_KEY,
-    VALUATION_SCHEMA,
-    VALUATION_TYPES,
-)
-
-_DEFAULTS = {"ticker": f"'{DEFAULT_TICKER}'", "updated_at": "current_timestamp()"}
+from earnlens.sources.schemas import VALUATION_KEY, VALUATION_SCHEMA
+from earnlens.sources.sql_names import CatalogEntry, register_views
+
 _EXAMPLES = 5
 
-# The table notes its name in the catalog. The catalog notes which table it shows, at what version.
+# The note by which every writer learns which entry of the catalog to keep current.
 _CATALOG_NAME = "catalog_name"
-_SHOWN_TABLE, _SHOWN_VERSION = "earnlens.table", "earnlens.version"
 
 
 class ValuationTable(KeyedTable):
@@ -61,30 +51,8 @@ class ValuationTable(KeyedTable):
     def _commit(self, since: Version, folders: Folders, notes: dict | None = None) -> None:
         super()._commit(since, folders, notes)
         name = self.notes().get(_CATALOG_NAME)
-        if name and _properties(self.spark, name).get(_SHOWN_TABLE) == _identity(self.path):
-            self._update_catalog(name, since, folders)
-
-    def _update_catalog(self, name: str, since: Version, folders: Folders) -> None:
-        """Point the catalog at the partitions that moved, or at all if it has missed a write."""
-        sql = self.spark.sql
-        shown = _properties(self.spark, name).get(_SHOWN_VERSION)
-        known = folders_of(since) if shown == str(since.number) else {}
-        listed = {int(row[0].split("=")[1]) for row in sql(f"SHOW PARTITIONS {name}").collect()}
-
-        added = []
-        for part, (folder,) in folders.items():
-            spec = f"PARTITION ({self.grain} = {part})"
-            place = f"LOCATION {_quoted(self.pointer.path(folder))}"
-            if part not in listed:
-                added.append(f"{spec} {place}")
-            elif known.get(part) != [folder]:
-                sql(f"ALTER TABLE {name} {spec} SET {place}")
-        if added:
-            sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
-        # The table is external, so the catalog forgets a partition without touching its files.
-        for part in listed - set(folders):
-            sql(f"ALTER TABLE {name} DROP PARTITION ({self.grain} = {part})")
-        sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_SHOWN_VERSION}' = '{since.number + 1}')")
+        if name and (entry := CatalogEntry(name, self)).exists():
+            entry.follow(since)
 
 
 def create_valuation_table(
@@ -95,45 +63,7 @@ def create_valuation_table(
     Safe to repeat: rows already stored stay. SQL users read; writes go through the jobs.
     """
     table = ValuationTable(spark, path, grain)
-    columns = ", ".join(
-        f"{column} {kind}"
-        + (" NOT NULL" if column in REQUIRED_COLUMNS else "")
-        + (f" DEFAULT {_DEFAULTS[column]}" if column in _DEFAULTS else "")
-        for column, kind in VALUATION_TYPES.items()
-    )
-    # The catalog's table is based in an empty folder, and its partitions point elsewhere.
-    base = table.pointer.path("catalog")
-    files.make_folder(spark, base)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({columns}, {table.grain} int) USING parquet "
-        f"PARTITIONED BY ({table.grain}) LOCATION {_quoted(base)} "
-        f"TBLPROPERTIES ('{_SHOWN_TABLE}' = '{_identity(table.path)}')"
-    )
-    if _properties(spark, name).get(_SHOWN_TABLE) != _identity(table.path):
-        raise NameTakenError(f"{name} already names something other than {table.path}")
+    CatalogEntry(name, table).create()
     table.record({_CATALOG_NAME: name})
     register_views(spark, name)
     return table
-
-
-def register_views(spark: SparkSession, name: str) -> None:
-    """Create or replace `<name>_latest` and `<name>_yoy`, which follow the table as it changes."""
-    kind = "TEMPORARY VIEW" if spark.catalog.getTable(name).isTemporary else "VIEW"
-    for suffix, query in (("latest", LATEST_VIEW), ("yoy", YEAR_OVER_YEAR_VIEW)):
-        spark.sql(f"CREATE OR REPLACE {kind} {name}_{suffix} AS {query.format(table=name)}")
-
-
-def _properties(spark: SparkSession, name: str) -> dict[str, str]:
-    if not spark.catalog.tableExists(name):
-        return {}
-    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
-
-
-def _identity(path: str) -> str:
-    """Stands for a path in a table property, where Spark may redact the path itself."""
-    return uuid5(NAMESPACE_URL, path).hex
-
-
-def _quoted(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"

@@ -42,7 +42,7 @@ def add_once(
     version = ledger.pointer.current().number
     new = materialize(rows.distinct()).withColumns({"day": day, "id": F.col(id_column)})
     if ledger.partitions():
-        new = Lookup(_already_counted(new, ledger)).join(new, "id", "left_anti")
+        new = Lookup(_already_counted(new, ledger)).join(new, "id", "left_anti", hot_keys=False)
     if table.notes().get(_COUNTED) != version:
         table.merge(
             materialize(summarise(new)),
@@ -57,4 +57,4 @@ def _already_counted(batch: DataFrame, ledger: KeyedTable) -> DataFrame:
     partition_by_day = dict(batch.select("day", ledger.layout.partition()).distinct().collect())
     nearby = ledger.read(set(partition_by_day.values()))
     same_days = nearby.where(F.col("day").isin(list(partition_by_day))).select("id")
-    return Lookup(batch.select("id")).join(same_days, "id", "left_semi")
+    return Lookup(batch.select("id")).join(same_days, "id", "left_semi", hot_keys=False)

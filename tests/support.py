@@ -49,11 +49,12 @@ def frame(spark: SparkSession, schema: str, records: list[dict]) -> DataFrame:
 
 
 def land(folder: Path, name: str, records: list[dict] | pa.Table) -> None:
-    """Add one file to an input of a landing folder."""
+    """Add one file to an input of a landing folder, in one step since a stream may be watching."""
     target = folder / f"{name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     table = records if isinstance(records, pa.Table) else arrow_table(name, records)
-    pq.write_table(table, target / f"{uuid4().hex}.parquet")
+    pq.write_table(table, target / ".landing")
+    (target / ".landing").rename(target / f"{uuid4().hex}.parquet")
 
 
 def stored(ticker: str, when: str | date, ratio=None, **others) -> dict:

@@ -1,5 +1,6 @@
 """Every named query that SQL can state, against that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -12,12 +13,23 @@ STATEMENTS = {name: name for name in NAMED_QUERIES if name in sql.names()}
 STATEMENTS["stream_monthly_bars"] = "monthly_ohlcv"
 
 
+@pytest.fixture(scope="module")
+def started(spark, request):
+    """The selected queries, run side by side because none is large enough to occupy the session."""
+    own = (item for item in request.session.items if "started" in item.fixturenames)
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            name: pool.submit(NAMED_QUERIES[name], spark, data_folder("sf0.01"))
+            for name in (item.callspec.params["name"] for item in own)
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, name):
-    folder = data_folder("sf0.01")
-    expected = run_sql(folder, sql.statement(STATEMENTS[name]))
+def test_query_matches_its_statement(started, name):
+    expected = run_sql(data_folder("sf0.01"), sql.statement(STATEMENTS[name]))
     assert expected.num_rows > 0
-    assert_same(NAMED_QUERIES[name](spark, folder), expected)
+    assert_same(started[name].result(), expected)
 
 
 def test_every_query_says_what_it_is_for():

@@ -116,6 +116,19 @@ def test_feed_status(spark, landing, path, deliver):
     assert_same(monitors.read_feed_status(spark, path), expected("stream_feed_status"))
 
 
+def test_a_running_stream_picks_up_a_late_success(spark, landing, path, tmp_path):
+    land(tmp_path, "quote_responses", [response(1, "2025-01-05T10:00", status=503)])
+    stream = monitors.stream_feed_health(landing, path, interval="1 second")
+    try:
+        stream.processAllAvailable()
+        assert rows(monitors.read_feed_health(spark, path), "responses", "alert") == [(1, True)]
+        land(tmp_path, "quote_responses", [response(2, "2025-01-05T09:00", {})])
+        stream.processAllAvailable()
+        assert rows(monitors.read_feed_health(spark, path), "responses", "alert") == [(2, False)]
+    finally:
+        stream.stop()
+
+
 def test_valuation_alerts(spark, landing, path, deliver):
     history = landing.read("stored_valuations")
     deliver(lambda: monitors.stream_valuation_alerts(landing, history, path), "quote_responses")

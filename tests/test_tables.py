@@ -12,6 +12,7 @@ from earnlens.settings import DEFAULT_RUN, DEFAULT_TICKER
 from earnlens.sources import exports, keyed_table
 from earnlens.sources.layout import Grain, Layout
 from earnlens.sources.schemas import VALUATION_COLUMNS
+from earnlens.sources.sql_names import CatalogEntry
 from earnlens.sources.valuation_table import ValuationTable
 from tests.support import assert_same, data_folder, day, frame, rows, run_sql, stored
 
@@ -121,7 +122,7 @@ def test_setup_can_be_repeated_and_views_follow_later_writes(spark, tmp_path, va
 def test_the_catalog_catches_up_on_a_write_that_it_missed(spark, table, valuations, monkeypatch):
     migrate(spark, "lagging", table.path)
     with monkeypatch.context() as stopped:
-        stopped.setattr(ValuationTable, "_update_catalog", lambda *_: None)
+        stopped.setattr(CatalogEntry, "follow", lambda *_: None)
         table.replace(valuations(stored("A", "2024-01-01", 8)))
     assert ratios(spark.table("lagging")) == [1, 2, 3]
     table.upsert(valuations(stored("A", "2025-01-01", 9)))
