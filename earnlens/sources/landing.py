@@ -85,7 +85,10 @@ Inputs = str | Landing
 
 
 def read_seed_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files `<ticker>.csv` as the input `ratio_files`. Content that is not UTF-8 is null."""
+    """The files `<ticker>.csv` as the input `ratio_files`.
+
+    Content that is not UTF-8 is null. Spark skips empty files, so those count as missing.
+    """
     if not files.exists(spark, folder):
         return no_rows(spark, INPUT_SCHEMAS["ratio_files"])
     found = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)

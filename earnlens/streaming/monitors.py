@@ -76,8 +76,12 @@ def read_feed_health(spark: SparkSession, path: str) -> DataFrame:
 def stream_feed_status(landing: Landing, path: str, interval: str | None = None) -> StreamingQuery:
     """Keep at `path` which feeds are down right now. Spark's state holds one row per feed."""
     table = KeyedTable(landing.spark, path, _STATUS)
+
+    def apply(changed: DataFrame) -> None:
+        table.upsert(materialize(changed))
+
     status = feeds.feed_status(scan_quote_snapshots(landing.stream("quote_responses")))
-    return start(status, table, "status", lambda new: table.upsert(materialize(new)), interval)
+    return start(status, table, "status", apply, interval)
 
 
 def read_feed_status(spark: SparkSession, path: str) -> DataFrame:

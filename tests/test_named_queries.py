@@ -36,6 +36,7 @@ def test_every_query_says_what_it_is_for():
     assert all(query.__doc__ for query in NAMED_QUERIES.values())
 
 
-def test_the_readme_lists_every_query():
-    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
-    assert [name for name in NAMED_QUERIES if f"`{name}`" not in readme] == []
+@pytest.mark.parametrize("document", ["README.md", "docs/queries.md"])
+def test_the_documentation_lists_every_query(document):
+    text = (Path(__file__).parent.parent / document).read_text(encoding="utf-8")
+    assert [name for name in NAMED_QUERIES if f"`{name}`" not in text] == []
