@@ -115,7 +115,10 @@ def forward_return_by_percentile(valuations: DataFrame) -> DataFrame:
 
 
 def _rank_against_past(months: DataFrame) -> DataFrame:
-    """Add how many earlier rows the ticker has, and how many of them had a lower ratio."""
+    """Add how many earlier rows the ticker has, and how many of them had a lower ratio.
+
+    A row's past is one integer per calendar month, and it never leaves the task.
+    """
     earlier = timeline().rangeBetween(Window.unboundedPreceding, -1)
     exact = months.withColumn("cents", hundredths(F.col("pe_ratio")).cast("int"))
     return exact.withColumn("past", F.collect_list("cents").over(earlier)).select(
