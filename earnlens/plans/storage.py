@@ -15,10 +15,12 @@ from earnlens.sources import exports
 from earnlens.sources.landing import Inputs, Landing
 from earnlens.sources.valuation_table import ValuationTable, create_valuation_table
 
+# No row is later than the latest. Equal dates as a join key would shuffle both views a second time.
 _NEWEST_CHANGE = """
-SELECT :phase AS phase, ticker, date, latest.close AS price, latest.pe_ratio AS pe_current,
+SELECT :phase AS phase, ticker, yoy.date, latest.close AS price, latest.pe_ratio AS pe_current,
     yoy.pe_1y_ago, yoy.pe_change_pct, latest.pe_source
-FROM IDENTIFIER(:latest) AS latest JOIN IDENTIFIER(:yoy) AS yoy USING (ticker, date)
+FROM IDENTIFIER(:latest) AS latest JOIN IDENTIFIER(:yoy) AS yoy USING (ticker)
+WHERE yoy.date >= latest.date
 """
 
 

@@ -14,8 +14,20 @@ from earnlens.operators.medians import exact_median
 from earnlens.operators.sequences import scan_in_order
 from earnlens.plans import sql
 from earnlens.plans.catalog import NAMED_QUERIES
+from earnlens.sources.keyed_table import KeyedTable
+from earnlens.sources.layout import Layout
 from earnlens.sources.schemas import INPUT_SCHEMAS
-from tests.support import assert_same, bar, data_folder, final_plan, frame, land, rows, run_sql
+from tests.support import (
+    assert_same,
+    bar,
+    data_folder,
+    final_plan,
+    frame,
+    land,
+    month,
+    rows,
+    run_sql,
+)
 
 
 def test_ordered_scan_carries_values_across_ranges(spark, many_partitions):
@@ -104,6 +116,13 @@ def test_results_hold_without_any_broadcast(spark, name, many_partitions, config
     assert_same(NAMED_QUERIES[name](spark, folder), run_sql(folder, sql.statement(name)))
 
 
+def test_a_large_partition_is_written_by_several_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"})
+    table = KeyedTable(spark, str(tmp_path), Layout("id bigint, date date", ["id"]))
+    table.replace(spark.range(0, 20_000, numPartitions=4).withColumn("date", F.lit(month(0))))
+    assert len(table.partitions()) == 1 and len(table.read().inputFiles()) == 4
+
+
 def test_long_texts_count_against_a_broadcast(spark, monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 1_000)
     for length, join in ((10, "BroadcastHashJoin"), (1_000, "SortMergeJoin")):
