@@ -48,7 +48,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) ->
     # Keys go by their hash here, so that null can be a hot key too.
     key = F.xxhash64(*keys)
     counts = rows.sample(_COUNTED_SHARE, seed=1).groupBy(key.alias("_hot")).count()
-    hottest = counts.orderBy(F.desc("count")).limit(_HOT_KEYS)
+    hottest = counts.where("count > 1").orderBy(F.desc("count")).limit(_HOT_KEYS)
     hot, is_hot = F.broadcast(materialize(hottest.select("_hot"))), key == F.col("_hot")
 
     key_salts = F.nvl2("_hot", F.lit(salts), F.lit(1))
