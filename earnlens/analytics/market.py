@@ -17,10 +17,9 @@ _FALL_PERCENT, _RISE_PERCENT = 85, 115
 def sector_valuation_rollup(valuations: DataFrame, symbols: DataFrame) -> DataFrame:
     """Coverage and the median and harmonic mean of positive ratios, per sector and month."""
     ratio = F.col("ratio")
-    sectors = Lookup(symbols.select("ticker", "sector"))
     months = monthly_rows(valuations.select("ticker", "date", "pe_ratio"))
     rows = materialize(
-        sectors.join(months, "ticker", "left").select(
+        months.join(symbols.select("ticker", "sector"), "ticker", "left").select(
             F.coalesce("sector", F.lit("unknown")).alias("own_sector"),
             "date",
             F.when(F.col("pe_ratio") > 0, F.col("pe_ratio").cast("double")).alias("ratio"),
@@ -43,8 +42,8 @@ def cheapest_in_sector(valuations: DataFrame, symbols: DataFrame, count: int = 5
 
     Distinct ratios are ranked rather than rows, so any number of tickers may tie.
     """
-    sectors = Lookup(symbols.where(F.isnotnull("sector")).select("ticker", "sector"))
-    rows = sectors.join(valued_months(valuations.select("ticker", "date", "pe_ratio")), "ticker")
+    sectors = symbols.where(F.isnotnull("sector")).select("ticker", "sector")
+    rows = valued_months(valuations.select("ticker", "date", "pe_ratio")).join(sectors, "ticker")
     group = ["sector", "date"]
     tied = rows.groupBy(*group, "pe_ratio").agg(F.count("*").alias("tied"))
     peers = tied.groupBy(group).agg(F.sum("tied").alias("peers"))

@@ -1,7 +1,4 @@
-"""The table's two views and the everyday questions asked of it.
-
-The views are SQL text, so that the catalog and the DataFrame functions share one definition.
-"""
+"""The table's views and the everyday questions asked of it."""
 
 from __future__ import annotations
 
@@ -11,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earnlens.analytics.percentiles import percent_rank
-from earnlens.operators.lookup import Lookup
 from earnlens.operators.selection import newest_rows
 from earnlens.sources.schemas import VALUATION_TYPES
 
@@ -38,10 +34,33 @@ FROM (
 )
 """
 
+NEWEST_VIEW = """
+SELECT date, ticker, open, high, low, close, volume, pe_ratio, eps_ttm, pe_source, updated_at
+FROM {table}
+ORDER BY date DESC, ticker
+LIMIT 1
+"""
+
+RECENT_YOY_VIEW = f"""
+SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS position
+    FROM ({YEAR_OVER_YEAR_VIEW})
+)
+WHERE position <= 24
+"""
+
+# By the suffix that each adds to the table's name.
+SQL_VIEWS = {
+    "latest": LATEST_VIEW,
+    "newest": NEWEST_VIEW,
+    "yoy": YEAR_OVER_YEAR_VIEW,
+    "recent_yoy": RECENT_YOY_VIEW,
+}
+
 
-def latest_snapshot(valuations: DataFrame) -> DataFrame:
-    """Each ticker's newest row, even if it has no ratio."""
-    return valuations.sparkSession.sql(LATEST_VIEW, table=valuations)
+def latest_snapshot(valuations: DataFrame, by: Sequence[str] = ("ticker",)) -> DataFrame:
+    """Each group's newest row, even if it has no ratio; the whole table's if `by` is empty."""
+    return newest_rows(valuations, 1, by).select(*VALUATION_TYPES)
 
 
 def year_over_year(valuations: DataFrame) -> DataFrame:
@@ -96,8 +115,7 @@ def valuation_dashboard(valuations: DataFrame, symbols: DataFrame) -> DataFrame:
             F.count(ratio).alias("covered_rows"),
         )
     )
-    sectors = Lookup(symbols.select("ticker", "sector"))
-    with_sector = sectors.join(lines, "ticker", "left", hot_keys=False)
+    with_sector = lines.join(symbols.select("ticker", "sector"), "ticker", "left")
     return with_sector.select("ticker", "sector", *lines.columns[1:])
 
 

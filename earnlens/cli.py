@@ -10,18 +10,16 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from earnlens.errors import EarnlensError
-from earnlens.jobs import catch_up, migrate, refresh, seed, triage, updates
+from earnlens.jobs import catch_up, migrate, refresh, repair, seed, triage, updates
 from earnlens.plans.catalog import NAMED_QUERIES, run_query
 from earnlens.session import build_session
 from earnlens.settings import Run
 from earnlens.sources import exports
-from earnlens.sources.keyed_table import superseded_folders
 from earnlens.sources.landing import Landing, read_seed_folder
-from earnlens.sources.layout import Grain
+from earnlens.sources.layout import Filing, Grain
 from earnlens.sources.reports import Reports
-from earnlens.sources.sql_names import register_views
-from earnlens.sources.valuation_table import ValuationTable
-from earnlens.streaming import bars, monitors, upserts
+from earnlens.sources.valuation_table import ValuationTable, read_valuations, register_views
+from earnlens.streaming import bars, jumps, monitors, upserts
 
 log = logging.getLogger(__name__)
 
@@ -39,9 +37,13 @@ _OPTIONS = {
     "--preserve-known": {"action": "store_true", "help": "let no missing ratio erase a known one"},
     "--grain": {
         "type": Grain,
-        "choices": list(Grain),
-        "default": Grain.YEAR,
-        "help": "how to partition a new table; month suits a large one (default: year)",
+        "choices": [Grain.YEAR, Grain.MONTH],
+        "help": "the periods of a new table (default: month for a stream, else year)",
+    },
+    "--buckets": {
+        "type": int,
+        "default": Filing().buckets,
+        "help": "into how many cells a new table cuts each period, by ticker",
     },
 }
 _RUN_OPTIONS = ("--inputs", "--run-time", "--years", "--seed-folder", "--history")
@@ -73,7 +75,7 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(option, **_OPTIONS[option])
         return subparser
 
-    setup = add(_setup, "--table", "--run-time", "--grain")
+    setup = add(_setup, "--table", "--run-time", "--grain", "--buckets")
     setup.add_argument("--name", default="valuations", help="the table's name in the catalog")
     setup.add_argument("--load", nargs="+", default=[], help="Parquet rows to move in")
     add(_refresh, "--table", *_RUN_OPTIONS, "--tickers", "--preserve-known")
@@ -81,14 +83,15 @@ def _parser() -> argparse.ArgumentParser:
     missed = add(_catch_up, "--table", *_RUN_OPTIONS, "--preserve-known")
     missed.add_argument("--since", required=True, type=date.fromisoformat, help="first month due")
     add(_upsert, "--table", "--inputs", "--run-time", "--preserve-known")
+    add(_insert, "--table", "--inputs", "--run-time")
+    add(_repair, "--table", *_RUN_OPTIONS, "--tickers")
     add(_revisions, "--table", "--inputs", "--run-time", "--output")
     add(_apply_eps, "--table", "--inputs")
     add(_roll_seed, "--output", *_RUN_OPTIONS, "--tickers")
     add(_export, "--table", "--output")
     add(_triage, "--inputs", "--output")
-    add(_superseded, "--table")
 
-    stream = add(_stream, "--inputs", "--run-time", "--grain")
+    stream = add(_stream, "--inputs", "--run-time", "--grain", "--buckets")
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--table", required=True, help="the folder of the table to keep current")
     stream.add_argument("--valuations", help="for alerts: the valuation table to judge quotes by")
@@ -111,7 +114,8 @@ def _parser() -> argparse.ArgumentParser:
 def _setup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create the valuation table and its views, and move existing rows in."""
     existing = (spark.read.parquet(path) for path in args.load)
-    migrate.migrate(spark, args.name, args.table, existing, _run(args).time, args.grain)
+    filing = Filing(args.grain or Grain.YEAR, args.buckets)
+    migrate.migrate(spark, args.name, args.table, existing, _run(args).time, filing)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -139,10 +143,22 @@ def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     updates.upsert_valuations(staged, table, args.preserve_known, _run(args).time)
 
 
+def _insert(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the staged batches that replace no row."""
+    staged = _landing(spark, args).read_as_sent("staged_rows")
+    updates.insert_valuations(staged, ValuationTable(spark, args.table), _run(args).time)
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the rows of older loads up to today's rules, keeping their originals."""
+    table = ValuationTable.existing(spark, args.table)
+    repair.repair_legacy_rows(_landing(spark, args), table, _run(args))
+
+
 def _revisions(spark: SparkSession, args: argparse.Namespace) -> None:
     """Before an upsert, keep every version of the rows that its batches will overwrite."""
     staged = _landing(spark, args).read_as_sent("staged_rows")
-    stored = ValuationTable.existing(spark, args.table).read()
+    stored = read_valuations(spark, args.table)
     updates.record_revisions(staged, stored, args.output, _run(args).time)
 
 
@@ -159,7 +175,7 @@ def _roll_seed(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the valuation table as JSON batches."""
-    rows = ValuationTable.existing(spark, args.table).read()
+    rows = read_valuations(spark, args.table)
     log.info("wrote %s", exports.export_json_batches(rows, args.output))
 
 
@@ -168,26 +184,21 @@ def _triage(spark: SparkSession, args: argparse.Namespace) -> None:
     triage.triage(_landing(spark, args).read("quote_responses"), Reports(spark, args.output))
 
 
-def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the folders that a table no longer uses, which may be removed while it is idle."""
-    for folder in superseded_folders(spark, args.table):
-        print(folder)
-
-
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume a stream."""
     landing, path, interval = _landing(spark, args), args.table, args.interval
+    filing = Filing(args.grain or Grain.MONTH, args.buckets)
     match args.name:
         case "refresh":
-            table, run = ValuationTable(spark, path, args.grain), args.run_time and _run(args)
+            table, run = ValuationTable(spark, path, filing), args.run_time and _run(args)
             query = upserts.refresh_stream(landing, table, run, interval)
         case "staged":
-            table = ValuationTable(spark, path, args.grain)
+            table = ValuationTable(spark, path, filing)
             query = upserts.stream_staged_upserts(landing, table, interval)
         case "bars":
-            query = bars.stream_monthly_bars(landing, path, interval, args.grain)
+            query = bars.stream_monthly_bars(landing, path, interval, filing)
         case "valuations":
-            query = bars.stream_live_valuations(landing, path, interval, args.grain)
+            query = bars.stream_live_valuations(landing, path, interval, filing)
         case "health":
             query = monitors.stream_feed_health(landing, path, interval)
         case "status":
@@ -196,7 +207,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
             stored = landing.read("stored_valuations")
             query = monitors.stream_valuation_alerts(landing, stored, path, interval)
         case "jumps":
-            query = monitors.stream_ratio_jumps(landing, path, interval)
+            query = jumps.stream_ratio_jumps(landing, path, interval)
     query.awaitTermination()
 
 
@@ -209,8 +220,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run SQL over `valuations`, `valuations_latest` and `valuations_yoy`, without a catalog."""
-    ValuationTable.existing(spark, args.table).read().createOrReplaceTempView("valuations")
+    """Run SQL over `valuations` and its views, such as `valuations_yoy`, without a catalog."""
+    read_valuations(spark, args.table).createOrReplaceTempView("valuations")
     register_views(spark, "valuations")
     _present(spark.sql(args.statement), args)
 
@@ -233,5 +244,5 @@ def _landing(spark: SparkSession, args: argparse.Namespace) -> Landing:
     if args.history:
         supplied["ratio_history"] = exports.read_seed_csv(spark, args.history)
     if getattr(args, "valuations", None):
-        supplied["stored_valuations"] = ValuationTable.existing(spark, args.valuations).read()
+        supplied["stored_valuations"] = read_valuations(spark, args.valuations)
     return Landing(spark, args.inputs, supplied)

@@ -23,3 +23,7 @@ class NameTakenError(EarnlensError):
 
 class WrongFolderError(EarnlensError):
     """The folder does not hold the kind of table, report or export that the job works with."""
+
+
+class ConvergenceError(EarnlensError):
+    """A model was still changing when it reached its limit of steps."""

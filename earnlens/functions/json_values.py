@@ -10,8 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = "end of document"
-
 # How zero, false and the empty values read once they are cast to a string.
 _FALSY_TEXTS = ("0", "0.0", "-0.0", "false", "", "[]", "{}")
 
@@ -28,13 +26,13 @@ def parse_document(text: Column) -> Column:
     Spark's parser ignores whatever follows the first value. Parsing the text as the first element
     of an array, followed by a mark, makes trailing junk visible.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), _end_mark(text), F.lit('"]')))
 
 
 def is_one_object(text: Column, document: Column) -> Column:
     """Whether `text`, parsed to `document`, is exactly one JSON object. Never null."""
-    complete = F.try_variant_get(document, "$[1]", "string").eqNullSafe(_END_MARK)
-    return complete & text.rlike(r"^\s*\{")
+    complete = F.try_variant_get(document, "$[1]", "string").eqNullSafe(_end_mark(text))
+    return document.isNotNull() & complete & text.rlike(r"^\s*\{")
 
 
 def array_member(document: Column, key: str) -> Column:
@@ -62,6 +60,11 @@ def first_truthy(value: Column, keys: Sequence[str], kind: str = "variant") -> C
     return F.coalesce(*(F.when(_is_truthy(value, key), _get(value, key, kind)) for key in keys))
 
 
+def _end_mark(text: Column) -> Column:
+    """A text cannot hold its own digest, and so cannot fake its end."""
+    return F.sha2(text, 256)
+
+
 def _is_truthy(value: Column, key: str) -> Column:
     # Asking for the type is slow, so that is done only where the text leaves a doubt.
     text = _get(value, key, "string")

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import replace
 from datetime import date, datetime, timezone
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earnlens.jobs import refresh
@@ -16,24 +16,16 @@ from earnlens.operators.prices import in_window
 from earnlens.operators.valuations import enrich_with_ratio, finish_valuations
 from earnlens.session import materialize
 from earnlens.settings import Run
-from earnlens.sources.keyed_table import KeyedTable
 from earnlens.sources.landing import Landing
-from earnlens.sources.layout import Grain, Layout
-from earnlens.sources.schemas import VALUATION_KEY
 from earnlens.sources.valuation_table import ValuationTable
 
-log = logging.getLogger(__name__)
-
 # The refresh is due on the first of every month at this hour, UTC.
 DUE_HOUR = 6
 
 _FINISHED = "scheduled_through"
-_LOG = Layout(
+_LOG = (
     "run_ts timestamp, ticker string, status string, inserted bigint, replaced bigint, "
-    "ratios_erased bigint, table_rows bigint",
-    key=["run_ts", "ticker"],
-    time="run_ts",
-    grain=Grain.MONTH,
+    "ratios_erased bigint, table_rows bigint"
 )
 
 
@@ -55,7 +47,7 @@ def catch_up(
 
     A run writes its log first and then its rows, together with the note that it has finished.
     After a stop between the two, it starts again from the same rows and so writes the same log.
-    The last run also leaves the reports of a refresh.
+    Every run also leaves the reports of a refresh.
     """
     finished = _finished_through(table)
     runs = [run for run in due_runs(first_month, now) if not finished or run.time > finished]
@@ -63,28 +55,27 @@ def catch_up(
         return
     # Prices and history are the same for every run, so they are joined once for all the windows.
     inputs = RunInputs(landing, replace(now, years=now.day.year - runs[0].first_month.year + 1))
-    recorded = materialize(enrich_with_ratio(inputs.prices(), inputs.history()))
+    history = materialize(inputs.history())
+    recorded = materialize(enrich_with_ratio(inputs.prices(), history))
     for run in runs:
         window = require_prices(recorded.where(in_window(run)), run)
-        built = materialize(finish_valuations(window, RunInputs(landing, run).live(), run.time))
+        live = materialize(RunInputs(landing, run).live())
+        built = materialize(finish_valuations(window, live, run.time))
         verdict = refresh.validate(built)
-        if run == runs[-1]:
-            refresh.report(table, inputs, built, verdict)
-        _write_log(table, run, _log_entries(table.read(), verdict, preserve_known))
+        refresh.report(table, run, refresh.Sources(inputs, history, live), built, verdict)
+        entries = _log_entries(run.restrict(table.read()), verdict, preserve_known)
+        stamped = entries.select(F.lit(run.time).alias("run_ts"), "*")
+        table.reports("catch_up").of_run(run.time).publish({"log": stamped})
         finished_note = {_FINISHED: run.time.isoformat()}
         refresh.store(table, verdict.accepted, run, preserve_known, finished_note)
 
 
 def run_log(table: ValuationTable) -> DataFrame:
     """Per finished run and ticker: rows inserted, replaced and then held, and ratios erased."""
-    finished = F.lit(_finished_through(table)).cast("timestamp")
-    return _log_table(table).read().where(F.col("run_ts") <= finished)
-
-
-def _write_log(table: ValuationTable, run: Run, entries: DataFrame) -> None:
-    """A run has its month of the log to itself, so a second attempt replaces the first."""
-    stamped = entries.withColumn("run_ts", F.lit(run.time))
-    _log_table(table).rewrite(_LOG.grain.between(run.day, run.day), lambda _: stamped)
+    reports, finished = table.reports("catch_up"), _finished_through(table)
+    times = [time for time in reports.run_times() if finished and time <= finished]
+    logs = (reports.of_run(time).path("log") for time in times)
+    return table.spark.read.schema(_LOG).parquet(*logs)
 
 
 def _finished_through(table: ValuationTable) -> datetime | None:
@@ -92,27 +83,28 @@ def _finished_through(table: ValuationTable) -> datetime | None:
     return datetime.fromisoformat(noted) if noted else None
 
 
-def _log_table(table: ValuationTable) -> KeyedTable:
-    return KeyedTable(table.spark, f"{table.path}/run_log", _LOG)
-
-
 def _log_entries(stored: DataFrame, verdict: Verdict, preserve_known: bool) -> DataFrame:
     """What storing the verdict's rows will do to each ticker that the run has priced."""
-    erases = (F.isnull("pe_ratio") & F.lit(not preserve_known)).alias("erases")
-    accepted = verdict.accepted.select(*VALUATION_KEY, F.lit(True).alias("written"), erases)
-    refused = verdict.refused.select(*VALUATION_KEY, F.lit(False).alias("written"))
-    new = accepted.unionByName(refused, allowMissingColumns=True)
-    old = stored.select(*VALUATION_KEY, F.isnotnull("pe_ratio").alias("had_ratio"))
-    written, existed = F.col("written"), F.isnotnull("had_ratio")
-    counts = (
-        new.join(old, VALUATION_KEY, "full")
-        .groupBy("ticker")
-        .agg(
-            F.when(F.max(written), "written").when(~F.max(written), "refused").alias("status"),
-            F.count_if(written & ~existed).alias("inserted"),
-            F.count_if(written & existed).alias("replaced"),
-            F.count_if(F.col("erases") & F.col("had_ratio")).alias("ratios_erased"),
-            F.count_if(written | existed).alias("table_rows"),
-        )
+    ratio = F.col("pe_ratio")
+    parts = [
+        verdict.accepted.select("ticker", F.struct("date", ratio).alias("sent")),
+        verdict.refused.select("ticker", F.lit(True).alias("refused")),
+        stored.select("ticker", F.struct("date", ratio).alias("held")),
+    ]
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+    # The calendar bounds a ticker's dates, so one aggregation can compare them without a join.
+    def dates(side: str, condition: Column | bool = True) -> Column:
+        return F.collect_list(F.when(F.lit(condition), F.col(f"{side}.date")))
+
+    sent, blank = F.count("sent"), F.isnull("sent.pe_ratio") & F.lit(not preserve_known)
+    replaced = F.size(F.array_intersect(dates("sent"), dates("held"))).cast("bigint")
+    erased = F.array_intersect(dates("sent", blank), dates("held", F.isnotnull("held.pe_ratio")))
+    counts = rows.groupBy("ticker").agg(
+        F.when(sent > 0, "written").when(F.count("refused") > 0, "refused").alias("status"),
+        (sent - replaced).alias("inserted"),
+        replaced.alias("replaced"),
+        F.size(erased).cast("bigint").alias("ratios_erased"),
+        (F.count("held") + sent - replaced).alias("table_rows"),
     )
     return counts.where(F.isnotnull("status"))

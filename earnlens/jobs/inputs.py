@@ -6,9 +6,11 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from earnlens.errors import NoPricesError
-from earnlens.operators import audits, history, prices, quotes, valuations
+from earnlens.operators import history, prices, quotes, valuations
+from earnlens.operators.lookup import Lookup
 from earnlens.session import materialize
 from earnlens.settings import Run
 from earnlens.sources.landing import Landing
@@ -37,32 +39,43 @@ class RunInputs:
         """The lines of the seed files, parsed once for verdicts, history and reports."""
         return materialize(history.scan_ratio_csv(self._optional("ratio_files")))
 
+    @cached_property
+    def seed_verdicts(self) -> Lookup:
+        """Which seed files are used, worked out once for history and reports."""
+        verdicts = history.file_verdicts(self._optional("ratio_files"), self.seed_lines)
+        return Lookup(verdicts.select("ticker", "verdict"))
+
     def history(self) -> DataFrame:
         """From the seed files and the backup, unless a finished `ratio_history` is supplied."""
         if "ratio_history" in self.landing.supplied:
-            return self._optional("ratio_history")
-        return history.history_with_fallback(self.seed_lines, self._optional("backup_pairs"))
+            return self._optional("ratio_history").withColumn("origin", F.lit("supplied"))
+        pairs = self._optional("backup_pairs")
+        return history.history_with_fallback(self.seed_lines, pairs, self.seed_verdicts)
 
     def fallback_tickers(self) -> DataFrame:
         """The tickers whose history has to come from the backup, with the reason."""
-        files, pairs = self._optional("ratio_files"), self._optional("backup_pairs")
-        audit = audits.ratio_file_audit(files, self.seed_lines, pairs)
-        return audit.where("verdict != 'ok'").select("ticker", "verdict")
+        backed_up = self._optional("backup_pairs").select("ticker")
+        known = self.seed_verdicts.table.unionByName(backed_up, allowMissingColumns=True)
+        verdict = F.coalesce(F.max("verdict"), F.lit("missing")).alias("verdict")
+        return known.groupBy("ticker").agg(verdict).where("verdict != 'ok'")
+
+    def symbols(self) -> DataFrame:
+        """The tracked tickers that the run covers."""
+        return self._optional("symbols")
 
     def closing_quotes(self) -> DataFrame:
         """Each ticker's last live ratio of every month that ended before the run."""
         responses = self.landing.read_optional("quote_responses")
-        return quotes.closing_ratios(responses, self._optional("symbols"), self.run)
+        return quotes.closing_ratios(responses, self.symbols(), self.run)
 
     def live(self) -> DataFrame:
         """Each ticker's live ratio for the month of the run."""
         responses = self.landing.read_optional("quote_responses")
-        return quotes.current_live_ratio(responses, self._optional("symbols"), self.run)
+        return quotes.current_live_ratio(responses, self.symbols(), self.run)
 
-    def valuations(self, monthly: DataFrame | None = None) -> DataFrame:
-        """The unrounded valuation rows for `monthly` prices, by default the provider's."""
-        monthly = self.prices() if monthly is None else monthly
-        return valuations.build_valuations(monthly, self.history(), self.live(), self.run.time)
+    def valuations(self) -> DataFrame:
+        """The unrounded valuation rows for the provider's prices."""
+        return valuations.build_valuations(self.prices(), self.history(), self.live(), self.run.time)
 
     def _optional(self, name: str) -> DataFrame:
         return self.run.restrict(self.landing.read_optional(name))

@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earnlens.sources.layout import Grain
+from earnlens.sources.layout import Filing
 from earnlens.sources.valuation_table import ValuationTable, create_valuation_table
 
 
@@ -17,14 +17,14 @@ def migrate(
     path: str,
     existing: Iterable[DataFrame] = (),
     run_time: datetime | None = None,
-    grain: Grain = Grain.YEAR,
+    filing: Filing = Filing(),
 ) -> ValuationTable:
     """Create the table and its views if absent, and move each frame of `existing` rows in.
 
     A frame may omit the ticker or the time of its last update, which then take their defaults.
     Repeating the setup neither fails nor loses or doubles rows.
     """
-    table = create_valuation_table(spark, name, path, grain)
+    table = create_valuation_table(spark, name, path, filing)
     for rows in existing:
         table.load(rows, run_time)
     return table

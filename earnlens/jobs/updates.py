@@ -5,8 +5,9 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from earnlens.operators import upserts, valuations
+from earnlens.operators import inserts, upserts, valuations
 from earnlens.operators.constraints import Verdict, check_batches, split_by_verdict
 from earnlens.session import materialize
 from earnlens.sources.keyed_table import KeyedTable
@@ -19,6 +20,7 @@ REVISIONS = Layout(
     "pe_source string, from_batch bigint, to_batch bigint",
     key=["ticker", "date", "version"],
 )
+_RECORDED = "recorded_through_batch"
 
 
 def upsert_valuations(
@@ -33,21 +35,41 @@ def upsert_valuations(
     of which `refused_rows` holds the refused batches with the rules that each row breaks.
     """
     verdict = validate_batches(staged, run_time)
-    reports = table.reports("upsert")
-    reports.publish({"refused_rows": verdict.refused})
-    reports.warn_of("refused_rows", f"rows of {verdict.refused_groups} batches were refused")
+    reports = _report_refused(table, "upsert", verdict)
     rule = upserts.preserve_known_ratio if preserve_known else upserts.last_batch_wins
     table.merge(verdict.accepted, rule)
     return reports
 
 
+def insert_valuations(
+    staged: DataFrame, table: ValuationTable, run_time: datetime | None = None
+) -> Reports:
+    """Like `upsert_valuations`, but a batch that names a key which the table holds is refused too.
+
+    So nothing is ever replaced, and sending the same batches again changes nothing.
+    """
+    checked = materialize(check_batches(staged, run_time))
+    verdict = inserts.judge_inserts(checked, table.read(table.cells_of(checked)))
+    reports = _report_refused(table, "insert", verdict)
+    table.merge(verdict.accepted, lambda stored, new: stored.unionByName(new.select(stored.columns)))
+    return reports
+
+
 def record_revisions(
     staged: DataFrame, stored: DataFrame, path: str, run_time: datetime | None = None
 ) -> KeyedTable:
-    """Write to `path` every version that the `stored` rows go through under the staged batches."""
-    accepted = validate_batches(staged, run_time).accepted
+    """Extend the history at `path` by the versions that the `stored` rows go through.
+
+    Batch ids must rise from call to call, because batches up to the last one recorded are skipped.
+    What other jobs do to a key that has a history is not seen.
+    """
     revisions = KeyedTable(stored.sparkSession, path, REVISIONS)
-    revisions.replace(upserts.revision_history(stored, accepted))
+    if (recorded := revisions.notes().get(_RECORDED)) is not None:
+        staged = staged.where(F.col("batch_id") > recorded)
+    accepted = validate_batches(staged, run_time).accepted
+    last = accepted.agg(F.coalesce(F.max("batch_id"), F.lit(recorded))).first()[0]
+    changes = materialize(upserts.next_revisions(revisions.read(), stored, accepted))
+    revisions.upsert(changes, notes={_RECORDED: last})
     return revisions
 
 
@@ -60,3 +82,9 @@ def apply_published_eps(published: DataFrame, table: ValuationTable) -> None:
 def validate_batches(staged: DataFrame, run_time: datetime | None = None) -> Verdict:
     """The staged rows to store, and those of batches that are refused whole for any bad one."""
     return split_by_verdict(materialize(check_batches(staged, run_time)), "batch_id")
+
+
+def _report_refused(table: ValuationTable, job: str, verdict: Verdict) -> Reports:
+    reports = table.reports(job).publish({"refused_rows": verdict.refused})
+    reports.warn_of("refused_rows", "rows were refused with their batches")
+    return reports

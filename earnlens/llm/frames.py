@@ -36,7 +36,7 @@ def unused_name(rows: DataFrame, stem: str) -> str:
 
 
 def one_row_per_id(rows: DataFrame, id_col: str) -> DataFrame:
-    """The rows that have an id. Of several with one id, the last by its JSON form stands for all.
+    """The rows that have an id. Of several with one id, the first by its JSON form stands for all.
 
     Only the ids are shuffled to find out whether any repeats.
     """
@@ -46,7 +46,7 @@ def one_row_per_id(rows: DataFrame, id_col: str) -> DataFrame:
         return identified
     log.warning("%s is null or repeated in some rows; going on with one row per id", id_col)
     whole = identified.select(F.col(id_col).alias("id"), F.struct("*").alias("row"))
-    return whole.groupBy("id").agg(F.max_by("row", F.to_json("row")).alias("row")).select("row.*")
+    return whole.groupBy("id").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*")
 
 
 def rows_with_ids(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:

@@ -4,7 +4,7 @@ Shards of whole documents would miss the repeats between shards, and streaming e
 every shard grows with the square of the corpus. Here documents are cut into passages whose keys
 bring equal windows together (see `windows`), and shards are made of whole keys:
 
-1. A passage whose key occurs nowhere else repeats nothing. It is dropped before any text moves.
+1. A passage whose key occurs only once repeats nothing. It is dropped before any text moves.
 2. Equal passages are indexed once, with their number of copies and their first and last document.
    They are recognised by a 128-bit digest.
 3. Where many different passages share a key, as around a common footer, they are cut again with
@@ -33,7 +33,10 @@ from earnlens.operators.lookup import Lookup, salted_join
 
 _DIGEST = ["digest_high", "digest_low"]
 _WEIGHTS = ["copies", "first_doc", "last_doc"]
-_PLACE = "offset int, size int, digest_high long, digest_low long, salted_key long, salt int"
+_PLACE = (
+    "offset int, size int, digest_high long, digest_low long, salted_key long, salt int, "
+    "periodic boolean"
+)
 
 # Each further cut of crowded passages divides the spread by this.
 _NARROWING = 16
@@ -101,7 +104,7 @@ class PassageSearch:
         distinct = checkpoint(_distinct(places))
         crowds = Lookup(distinct.groupBy("key").count().where(F.col("count") > self.crowd))
 
-        if spread == 1 or not crowds.rows:
+        if spread == 1 or crowds.is_empty:
             found = self._search_shards(_with_data(_with_region(distinct), texts))
         else:
             sparse = _with_region(crowds.join(distinct, "key", "left_anti"))
@@ -134,9 +137,9 @@ class PassageSearch:
         # Salts depend on the order of the texts, and a repeated task must deal them as before.
         places = texts.sortWithinPartitions("id").mapInArrow(cut, f"{carried}, {_PLACE}")
         met = F.sum(_weights(places)["copies"]).over(Window.partitionBy("salted_key"))
-        repeated = places.withColumn("met", met).where("met > 1 OR salt != 0")
+        repeated = places.withColumn("met", met).where("met > 1 OR salt != 0 OR periodic")
         key = F.col("salted_key").bitwiseXOR(F.col("salt"))
-        return repeated.withColumn("key", key).drop("met", "salted_key", "salt")
+        return repeated.withColumn("key", key).drop("met", "salted_key", "salt", "periodic")
 
     def _search_shards(self, passages: DataFrame) -> DataFrame:
         search, shard_bytes = self.search, self.shard_bytes
@@ -155,12 +158,12 @@ def _places(texts: pa.RecordBatch, windows: Windows, spread: int) -> pa.RecordBa
     pieces = []
     for part in text_slices(texts["data"]):
         some = Texts.of(texts["data"][part])
-        keys, rows, starts, ends = windows.passages(some, spread)
+        keys, rows, starts, ends, periodic = windows.passages(some, spread)
         digests = b"".join(map(xxhash.xxh3_128_digest, some.ranges(starts, ends)))
         high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
         offsets = starts - some.offsets[rows]
-        pieces.append((keys, rows + part.start, offsets, ends - starts, high, low))
-    keys, rows, offsets, sizes, high, low = map(np.concatenate, zip(*pieces))
+        pieces.append((keys, rows + part.start, offsets, ends - starts, high, low, periodic))
+    keys, rows, offsets, sizes, high, low, periodic = map(np.concatenate, zip(*pieces))
 
     # Two passages of each key go unsalted to meet those of other tasks. The rest need not.
     order = keys.argsort()
@@ -174,6 +177,7 @@ def _places(texts: pa.RecordBatch, windows: Windows, spread: int) -> pa.RecordBa
         "digest_low": low,
         "salted_key": keys ^ salts,
         "salt": salts,
+        "periodic": periodic,
     }
     return pa.record_batch(carried | place)
 

@@ -23,12 +23,17 @@ _WINDOWS_AT_ONCE = 2**15
 
 
 class Passages(NamedTuple):
-    """Each passage's key, the number of its text, and its byte range in the texts' data."""
+    """Each passage's key, the number of its text, and its byte range in the texts' data.
+
+    A passage is `periodic` if its least core occurs in it twice. Only then can two of its own
+    windows be equal.
+    """
 
     keys: np.ndarray
     rows: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    periodic: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -49,11 +54,11 @@ class Windows:
         words = Words.of(texts)
         hashes = map(xxhash.xxh3_64_intdigest, words.values.dictionary.to_numpy(False))
         codes = np.fromiter(hashes, np.uint64).take(words.values.indices)
-        keys, rows, starts, ends = self._cut(codes, words.offsets, spread)
-        return Passages(keys, rows, words.starts[starts], words.ends[ends - 1])
+        cut = self._cut(codes, words.offsets, spread)
+        return cut._replace(starts=words.starts[cut.starts], ends=words.ends[cut.ends - 1])
 
     def _cut(self, codes: np.ndarray, offsets: np.ndarray, spread: int) -> Passages:
-        run_starts, run_keys = self._runs_of_equal_keys(codes, spread)
+        run_starts, run_keys, ties = self._runs_of_equal_keys(codes, spread)
         # Windows from here on would reach beyond their text.
         limits = np.maximum(offsets[1:] - self.width + 1, offsets[:-1])
         cuts = np.sort(np.concatenate([run_starts, offsets, limits]))
@@ -62,16 +67,18 @@ class Windows:
 
         run, step = enumerate_pieces(-(-windows // spread))
         starts = cuts[run] + step * spread
-        ends = np.minimum(starts + spread, cuts[run + 1]) + self.width - 1
+        lasts = np.minimum(starts + spread, cuts[run + 1]) - 1
         keys = run_keys[np.searchsorted(run_starts, starts, side="right") - 1]
-        return Passages(keys.view(np.int64), rows[run], starts, ends)
+        periodic = ties.searchsorted(starts, side="right") < ties.searchsorted(lasts, side="right")
+        return Passages(keys.view(np.int64), rows[run], starts, lasts + self.width, periodic)
 
-    def _runs_of_equal_keys(self, codes: np.ndarray, spread: int) -> tuple[np.ndarray, np.ndarray]:
-        core, reach = self.width - spread + 1, _WINDOWS_AT_ONCE + self.width - 1
+    def _runs_of_equal_keys(self, codes: np.ndarray, spread: int) -> tuple[np.ndarray, ...]:
+        """Where runs start, their keys, and the windows whose last core has the key before them."""
+        core, reach = self.width - spread + 1, _WINDOWS_AT_ONCE + self.width
         powers = np.cumprod(np.full(reach, _BASE, np.uint64))
         inverses = np.cumprod(np.full(reach, pow(_BASE, -1, 2**64), np.uint64)) * np.uint64(_BASE)
 
-        starts, keys = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+        found = [(np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64))]
         for first in range(0, len(codes) - self.width + 1, _WINDOWS_AT_ONCE):
             some = codes[first : first + reach]
             sums = np.zeros(len(some) + 1, np.uint64)
@@ -79,8 +86,8 @@ class Windows:
             hashes = (sums[core:] - sums[:-core]) * inverses[: len(sums) - core]
             least = sliding_minimum(hashes, spread)
             changes = run_offsets(least)[:-1]
-            starts.append(first + changes)
-            keys.append(least[changes])
-        starts, keys = np.concatenate(starts), np.concatenate(keys)
+            ties = 1 + np.flatnonzero(hashes[spread:] == least[:-1])
+            found.append((first + changes, least[changes], first + ties))
+        starts, keys, ties = map(np.concatenate, zip(*found))
         changes = run_offsets(keys)[:-1]
-        return starts[changes], keys[changes]
+        return starts[changes], keys[changes], ties

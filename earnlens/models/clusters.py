@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -10,13 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earnlens.analytics.series import valued_months
+from earnlens.errors import ConvergenceError
 from earnlens.session import materialize
 
+log = logging.getLogger(__name__)
+
 TRAITS = ("log_level", "log_spread", "log_stretch")
 
 # K-means can settle badly. It starts again, up to this often, while a cluster is empty or the
-# clusters leave over this share of the variance unexplained.
+# clusters leave over this share of the variance unexplained. If that never helps, the job says so.
 _STARTS, _UNEXPLAINED = 6, 0.5
+_MAX_STEPS = 1_000
 
 # A trait that varies by less than this varies only through rounding.
 _CONSTANT = 1e-12
@@ -54,14 +59,18 @@ def valuation_profile_clusters(
 def _fit_centres(points: DataFrame, clusters: int, variance: float) -> list[list[float]]:
     vectors, tried = points.select(array_to_vector(F.col("point")).alias("features")), []
     for start in range(_STARTS):
-        kmeans = KMeans(k=clusters, initSteps=2 + start, maxIter=200, tol=3e-3, seed=start)
+        kmeans = KMeans(k=clusters, initSteps=2 + start, maxIter=_MAX_STEPS, tol=3e-3, seed=start)
         model = kmeans.fit(vectors)
-        empty = clusters - sum(size > 0 for size in model.summary.clusterSizes)
-        cost = model.summary.trainingCost
-        tried.append((empty, cost, [centre.tolist() for centre in model.clusterCenters()]))
-        if not empty and cost <= _UNEXPLAINED * variance:
-            break
-    return min(tried)[2]
+        if model.summary.numIter < _MAX_STEPS and sum(map(bool, model.summary.clusterSizes)) == clusters:
+            centres = [centre.tolist() for centre in model.clusterCenters()]
+            tried.append((model.summary.trainingCost / variance, centres))
+            if tried[-1][0] <= _UNEXPLAINED:
+                return centres
+    if not tried:
+        raise ConvergenceError(f"none of {_STARTS} starts has settled on {clusters} clusters")
+    unexplained, centres = min(tried)
+    log.warning("the tickers cluster poorly: %.0f%% of the variance is left", 100 * unexplained)
+    return centres
 
 
 def _nearest_centre(centres: Sequence[Sequence[float]]) -> Column:

@@ -1,6 +1,7 @@
 """A hidden Markov model whose states differ in their mean monthly move of price and ratio.
 
-What a step of fitting needs from the data adds up across series, so tasks can share the work.
+The ratio's move is modelled given the price's, so a month without it still counts by its price. What
+a step of fitting needs from the data adds up across series, so tasks can share the work.
 """
 
 from __future__ import annotations
@@ -10,25 +11,31 @@ from typing import NamedTuple
 
 import numpy as np
 
+from earnlens.errors import ConvergenceError
+
 STATES = ("crash", "calm", "boom")
 MOVES = ("price_move", "ratio_move")
 
-# The parts of the statistics: log likelihood, months per state, summed moves per state, summed
-# products of moves, and switches between states.
-_PARTS = ((1,), (3,), (3, 2), (2, 2), (3, 3))
+# The parts of the statistics: log likelihood, switches between states, and for each of the moves
+# the summed products of the three states and two moves over the months in which it is known.
+_PARTS = ((1,), (3, 3), (2, 5, 5))
 STATISTICS_SHAPE = (sum(int(np.prod(shape)) for shape in _PARTS),)
 
 # Fitting ends when a step adds less than this to the log likelihood per month.
 _TOLERANCE = 1e-3
-_MAX_STEPS = 100
+_MAX_STEPS = 1_000
 _VARIANCE_FLOOR = 1e-6
 
 
 class RegimeModel(NamedTuple):
-    """Each state's mean moves, the covariance around them, and the monthly chances of switching."""
+    """In state `s`, move `m` is `means[s, m] + slopes[m] * price move`, give or take `variances[m]`.
+
+    `switching` has the monthly chances of going from each state to each.
+    """
 
     means: np.ndarray
-    covariance: np.ndarray
+    slopes: np.ndarray
+    variances: np.ndarray
     switching: np.ndarray
 
 
@@ -40,40 +47,51 @@ def fit(gather: Callable[[RegimeModel], np.ndarray], centre: float, spread: floa
     """
     spread = max(spread, _VARIANCE_FLOOR**0.5)
     sticky = 0.1 + 0.7 * np.eye(len(STATES))
-    first_means = np.outer(centre + spread * np.array([-1.5, 0, 1.5]), [1, 1])
-    model = RegimeModel(first_means, spread**2 * np.eye(2) / 2, sticky)
+    first_means = np.outer(centre + spread * np.array([-1.5, 0, 1.5]), [1, 0])
+    model = RegimeModel(first_means, np.array([0, 1]), np.full(2, spread**2 / 2), sticky)
     best = -np.inf
     for _ in range(_MAX_STEPS):
         flat = np.split(gather(model), np.cumsum([np.prod(shape) for shape in _PARTS]))
-        likelihood, months, sums, products, switches = map(np.reshape, flat, _PARTS)
-        if not months.any() or likelihood[0] / months.sum() - best < _TOLERANCE:
-            break
-        best = likelihood[0] / months.sum()
-        means = sums / np.maximum(months, 1e-9)[:, None]
-        covariance = (products - means.T @ sums) / months.sum() + _VARIANCE_FLOOR * np.eye(2)
+        likelihood, switches, products = map(np.reshape, flat, _PARTS)
+        months = products[0].diagonal()[: len(STATES)].sum()
+        if not months or likelihood[0] / months - best < _TOLERANCE:
+            return model
+        best = likelihood[0] / months
+        means, slopes, variances = map(np.array, zip(*map(_regress, range(len(MOVES)), products)))
         # One imagined switch of each kind keeps every switch possible.
         switching = (switches + 1) / (switches + 1).sum(axis=1, keepdims=True)
-        order = means[:, 0].argsort()
-        model = RegimeModel(means[order], covariance, switching[np.ix_(order, order)])
-    return model
+        order = means[0].argsort()
+        model = RegimeModel(means.T[order], slopes, variances, switching[np.ix_(order, order)])
+    raise ConvergenceError(f"the regimes have not settled after {_MAX_STEPS} steps")
+
+
+def _regress(move: int, products: np.ndarray) -> tuple[np.ndarray, float, float]:
+    """Least squares of a move on the states and any move before it: means, slope and variance."""
+    states, own = len(STATES), len(STATES) + move
+    weights = np.linalg.lstsq(products[:own, :own], products[:own, own])[0]
+    residual = products[own, own] - weights @ products[:own, own]
+    months = max(products.diagonal()[:states].sum(), 1)
+    return weights[:states], weights[states:].sum(), residual / months + _VARIANCE_FLOOR
 
 
 def statistics(model: RegimeModel, moves: np.ndarray) -> np.ndarray:
     """What `fit` needs from `moves`, an array of series by months by `MOVES` with NaN in gaps."""
     chances, switches, likelihood = smooth(model, moves)
-    seen = np.isfinite(moves).all(axis=2)
-    weights, points = chances[seen], moves[seen]
-    parts = (likelihood, weights.sum(axis=0), weights.T @ points, points.T @ points, switches)
+    parts = [likelihood, switches]
+    for seen in np.isfinite(moves).transpose(2, 0, 1):
+        columns = np.hstack([chances[seen], np.nan_to_num(moves[seen])])
+        products = columns.T @ columns
+        # A month is in one state at a time.
+        products[: len(STATES), : len(STATES)] = np.diag(chances[seen].sum(axis=0))
+        parts.append(products)
     return np.concatenate([np.ravel(part) for part in parts])
 
 
 def smooth(model: RegimeModel, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
     """The chance of each state in each month, the expected switches, and the log likelihood."""
-    seen = np.isfinite(moves).all(axis=2)
-    whitener = np.linalg.cholesky(np.linalg.inv(model.covariance))
-    offsets = (moves @ whitener)[:, :, None] - model.means @ whitener
-    log_density = np.log(whitener.diagonal()).sum() - (offsets**2).sum(axis=3) / 2
-    log_density[~seen] = 0
+    seen = np.isfinite(moves[:, :, 0])
+    offsets = (moves - model.slopes * moves[:, :, :1])[:, :, None] - model.means
+    log_density = -np.nansum(offsets**2 / model.variances + np.log(model.variances), axis=3) / 2
     peak = log_density.max(axis=2, keepdims=True)
     evidence = np.exp(log_density - peak)
 

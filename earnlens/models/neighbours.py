@@ -1,31 +1,25 @@
 """Approximate nearest neighbours among the tickers' recent P/E paths.
 
-Profiles are filed in cells around k-means centres, and each one is compared only with the members
-of its nearest cells. How many cells that takes is measured on the data: a fixed number of profiles
-is searched exactly, and enough cells are probed to have found nearly all of their neighbours.
+Profiles are filed in cells around k-means centres. Each profile first searches its own cell, which
+tells how far off its neighbours can be at most. It then searches only the cells whose border lies
+well within that distance. The steps are the same at every size, and none works on a sample.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earnlens.models.arrays import dense_matrix
+from earnlens.models.arrays import dense_matrix, sum_over_batches
 from earnlens.session import materialize
 
-# Bounds the centres, which every task gets, to 16 MB.
-_MAX_CELLS = 32_768
-_TRAINING_ROWS_PER_CELL = 64
-_EXACT_SEARCHES = 400
-
 # No task compares more than about this many profiles with as many others, however full a cell is.
 _TILE = 4_096
 
@@ -33,86 +27,97 @@ _TILE = 4_096
 _CHUNK = 256
 
 
+class Neighbours(NamedTuple):
+    """The result of a search, and in one row how many `comparisons` of two profiles it takes."""
+
+    nearest: DataFrame
+    effort: DataFrame
+
+
 def nearest_profiles(
-    profiles: DataFrame, count: int = 5, recall: float = 0.97, cell_size: int = 1_024
-) -> DataFrame:
-    """For each ticker its `count` nearest others, of which a share of about `recall` is right.
+    profiles: DataFrame, count: int = 5, reach: float = 0.35, refinements: int = 3
+) -> Neighbours:
+    """For each ticker its `count` nearest others, or all if there are fewer, at exact distances.
 
-    Distances are exact. Every ticker gets `count` neighbours if there are that many others.
+    A cell is skipped if its border is further off than `reach` times the last neighbour found in
+    the own cell. A reach of 1 is exact. Much less does nearly as well, because a neighbour among
+    sixty dimensions rarely lies straight across a border. `refinements` are steps of k-means.
     """
     profiles = materialize(profiles)
+    # There is a centre per root of the profiles: 15 MB for a billion tickers.
+    centres = profiles.sparkSession.sparkContext.broadcast(_centres(profiles, refinements))
+
+    @F.arrow_udf("int")
+    def own_cell(points: pa.Array) -> pa.Array:
+        return pa.array(_nearest_centres(dense_matrix(points), centres.value), pa.int32())
+
+    @F.arrow_udf("array<int>")
+    def cells_within(points: pa.Array, own: pa.Array, distance: pa.Array) -> pa.Array:
+        chunks = map(_chunks, (dense_matrix(points), own.to_numpy(), distance.to_numpy()))
+        return pa.concat_arrays(list(map(partial(_cells_within, centres.value), *chunks)))
+
+    filed = materialize(profiles.withColumn("cell", own_cell("profile")))
     # Equal profiles are equally good neighbours, so more of them than can be asked for add nothing.
     copy = F.row_number().over(Window.partitionBy("profile").orderBy("ticker"))
-    distinct = profiles.withColumn("copy", copy).where(F.col("copy") <= count + 1).drop("copy")
-
-    total = profiles.count()
-    cells = min(total // cell_size, _MAX_CELLS)
-    if cells < 2:
-        members, seekers = (rows.withColumn("cell", F.lit(0)) for rows in (distinct, profiles))
-    else:
-        centres = _train_centres(profiles, cells, total)
-        members = materialize(distinct.withColumn("cell", _nearest_cells(centres, 1)[0]))
-        sizes = np.zeros(len(centres.value), dtype=np.int64)
-        for cell, size in members.groupBy("cell").count().collect():
-            sizes[cell] = size
-        probes = _probes_for_recall(profiles, members, centres.value, count, recall)
-        probed = profiles.withColumn("cells", _nearest_cells(centres, probes, sizes, count + 1))
-        seekers = materialize(probed).select("ticker", "profile", F.explode("cells").alias("cell"))
-
-    nearest_first = Window.partitionBy("ticker").orderBy("distance", "neighbour")
-    ranked = _search_cells(seekers, members, count).withColumn(
-        "position", F.row_number().over(nearest_first)
-    )
-    return ranked.where(F.col("position") <= count).select(
-        "ticker", "position", "neighbour", "distance"
+    members = filed.withColumn("copy", copy).where(F.col("copy") <= count + 1).drop("copy")
+    members = materialize(members)
+    at_home = materialize(_keep_nearest(_search_cells(filed, members, count), count))
+
+    last = at_home.where(F.col("position") == count).select("ticker", "distance")
+    limit = F.coalesce(reach * F.col("distance"), F.lit(math.inf))
+    routed = filed.join(last, "ticker", "left").select(
+        "ticker", "profile", cells_within("profile", "cell", limit).alias("cells")
     )
+    visits = materialize(routed).select("ticker", "profile", F.explode("cells").alias("cell"))
+    found = at_home.drop("position").union(_search_cells(visits, members, count))
 
+    seekers = filed.union(visits).groupBy("cell").agg(F.count("*").alias("seekers"))
+    pairs = seekers.join(members.groupBy("cell").count(), "cell")
+    return Neighbours(_keep_nearest(found, count), pairs.selectExpr("sum(seekers * count) comparisons"))
 
-def _train_centres(profiles: DataFrame, cells: int, total: int) -> Broadcast:
-    sample = profiles.sample(min(1.0, cells * _TRAINING_ROWS_PER_CELL / total), seed=1)
-    vectors = sample.select(array_to_vector(F.col("profile")).alias("features"))
-    model = KMeans(k=cells, initMode="random", maxIter=8, seed=1).fit(vectors)
-    return profiles.sparkSession.sparkContext.broadcast(np.array(model.clusterCenters()))
 
+def _centres(profiles: DataFrame, refinements: int) -> np.ndarray:
+    if not (cells := math.isqrt(profiles.count())):
+        return np.empty((0, 0))
+    first = profiles.orderBy(F.xxhash64("ticker")).limit(cells).toArrow()["profile"]
+    centres = np.unique(dense_matrix(first), axis=0)
+    for _ in range(refinements):
+        shape = (len(centres), 1 + centres.shape[1])
+        sums = sum_over_batches(profiles.select("profile"), partial(_cell_sums, centres), shape)
+        sums = sums[sums[:, 0] > 0]
+        centres = sums[:, 1:] / sums[:, :1]
+    return centres
 
-def _nearest_cells(
-    centres: Broadcast, probes: int, sizes: np.ndarray | None = None, wanted: int = 0
-) -> Column:
-    """A profile's `probes` nearest cells, or as many more as it takes to hold `wanted` members."""
 
-    @F.arrow_udf("array<int>")
-    def nearest(profiles: pa.Array) -> pa.Array:
-        chosen = []
-        for chunk in _chunks(dense_matrix(profiles)):
-            for order in _closeness(chunk, centres.value).argsort(axis=1):
-                needed = sizes[order].cumsum().searchsorted(wanted) + 1 if wanted else 0
-                chosen.append(order[: max(probes, needed)].astype(np.int32))
-        return pa.array(chosen, pa.list_(pa.int32()))
-
-    return nearest("profile")
-
-
-def _probes_for_recall(
-    profiles: DataFrame, members: DataFrame, centres: np.ndarray, count: int, recall: float
-) -> int:
-    """How many cells hold a share `recall` of the true neighbours of some sampled profiles."""
-    sampled = profiles.orderBy(F.xxhash64("ticker")).limit(_EXACT_SEARCHES)
-    sample = dense_matrix(sampled.toArrow()["profile"])
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seeker, member, distance = _nearest(sample, dense_matrix(batch["profile"]), count + 1)
-            yield pa.record_batch(
-                {"seeker": seeker, "cell": batch["cell"].take(member), "distance": distance}
-            )
-
-    place = F.row_number().over(Window.partitionBy("seeker").orderBy("distance"))
-    found = members.mapInArrow(search, "seeker bigint, cell int, distance double")
-    # The nearest of all is the profile itself.
-    true = found.withColumn("place", place).where(F.col("place").between(2, count + 1)).toArrow()
-    cell_ranks = _closeness(sample, centres).argsort(axis=1).argsort(axis=1)
-    ranks = cell_ranks[true["seeker"].to_numpy(), true["cell"].to_numpy()]
-    return int(np.quantile(ranks, recall, method="higher")) + 1
+def _cell_sums(centres: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    """Per cell, the number of its profiles and then their sum."""
+    points = dense_matrix(batch["profile"])
+    sums = np.zeros((len(centres), 1 + points.shape[1]))
+    np.add.at(sums, _nearest_centres(points, centres), np.insert(points, 0, 1, axis=1))
+    return sums
+
+
+def _nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.concatenate([_closeness(chunk, centres).argmin(axis=1) for chunk in _chunks(points)])
+
+
+def _cells_within(
+    centres: np.ndarray, points: np.ndarray, own: np.ndarray, distance: np.ndarray
+) -> pa.Array:
+    """For each point, the other cells that it is within `distance` of being nearer to than its own."""
+    rows, closeness = np.arange(len(points)), _closeness(points, centres)
+    squared_gaps = _closeness(centres[own], centres) + (centres[own] ** 2).sum(axis=1, keepdims=True)
+    to_border = (closeness - closeness[rows, own, None]) / (2 * np.sqrt(squared_gaps.clip(1e-18)))
+    near = to_border < distance[:, None]
+    near[rows, own] = False
+    offsets = np.append(0, near.sum(axis=1).cumsum()).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, near.nonzero()[1].astype(np.int32))
+
+
+def _keep_nearest(pairs: DataFrame, count: int) -> DataFrame:
+    position = F.row_number().over(Window.partitionBy("ticker").orderBy("distance", "neighbour"))
+    ranked = pairs.select("ticker", position.alias("position"), "neighbour", "distance")
+    return ranked.where(F.col("position") <= count)
 
 
 def _search_cells(seekers: DataFrame, members: DataFrame, count: int) -> DataFrame:
@@ -137,7 +142,7 @@ def _search_cells(seekers: DataFrame, members: DataFrame, count: int) -> DataFra
         asking, held = tile.filter(tile["seeking"]), tile.filter(pc.invert(tile["seeking"]))
         return _search_tile(asking, held, count)
 
-    # There is one grid per cell, so at most _MAX_CELLS of them.
+    # There is one grid per centre.
     return (
         both.join(F.broadcast(grids.where("rows > 0 AND columns > 0")), "cell")
         .withColumn("row", lines("rows", seeking))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from earnlens.analytics.series import months_away, timeline, trailing_sum, valued_months
 from earnlens.models.regression import Evaluated, clamp, fit_predictor, mean_log_error
+from earnlens.operators.sequences import scan_in_order
 from earnlens.session import materialize
 
 CUT_OFF = date(2018, 1, 1)
@@ -22,9 +23,6 @@ HORIZON = 12
 # A log ratio further than this from the usual level is more likely a typo than a market move.
 _PLAUSIBLE = 0.9
 
-# Risks are binned this finely to measure how well they rank.
-_RISK_BINS = 10_000
-
 
 def ratio_forecast(valuations: DataFrame, cut_off: date = CUT_OFF) -> Evaluated:
     """Forecast the ratio a year ahead for every month from `cut_off` on."""
@@ -84,12 +82,12 @@ def _features() -> list[Column]:
 
 def _area_under_roc(risks: DataFrame) -> dict[str, float | None]:
     """The chance that a derated month had a higher risk than another one, ties counting half."""
-    bins = risks.groupBy(F.floor(F.col("risk") * _RISK_BINS).alias("bin")).agg(
+    tied = risks.groupBy("risk").agg(
         F.count_if("derated").cast("double").alias("hits"),
         F.count_if(~F.col("derated")).cast("double").alias("misses"),
     )
-    lower = F.sum("misses").over(Window.orderBy("bin")) - F.col("misses") / 2
-    area = bins.withColumn("lower", lower).selectExpr(
+    ranked = scan_in_order(tied, [], ["risk"], sum_before=F.col("misses"))
+    area = ranked.withColumn("lower", F.col("sum_before") + F.col("misses") / 2).selectExpr(
         "bigint(sum(hits + misses)) AS test_rows",
         "try_divide(sum(hits * lower), sum(hits) * sum(misses)) AS area_under_roc",
     )

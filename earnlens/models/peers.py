@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from earnlens.analytics.series import months_away, valued_months
@@ -16,6 +16,8 @@ from earnlens.operators.lookup import Lookup
 # Below this share of their sum of squares, the variance of some changes may be rounding noise.
 _NOISE = 1e-8
 
+_PAIRS = "feed_id bigint, ticker string, peer string, shared_months int, correlation double"
+
 
 def peer_comovement(
     valuations: DataFrame, symbols: DataFrame, min_months: int = 36, block_size: int = 256
@@ -26,6 +28,40 @@ def peer_comovement(
     does. Each ticker is one row of arrays, a feed is cut into blocks of about `block_size`
     tickers, and a task correlates two blocks with a few matrix products.
     """
+    pairs = _tiles(valuations, symbols, min_months, block_size).applyInArrow(
+        lambda tile: _correlate_tile(tile, min_months), _PAIRS
+    )
+    return pairs.select(
+        "feed_id",
+        F.least("ticker", "peer").alias("ticker_a"),
+        F.greatest("ticker", "peer").alias("ticker_b"),
+        "shared_months",
+        "correlation",
+    )
+
+
+def closest_peers(
+    valuations: DataFrame,
+    symbols: DataFrame,
+    count: int = 5,
+    min_months: int = 36,
+    block_size: int = 512,
+) -> DataFrame:
+    """Each ticker's `count` peers with the highest correlation in `peer_comovement`.
+
+    Every pair is weighed, but a task passes on only each ticker's best, so pairs are not shuffled.
+    """
+    best = _tiles(valuations, symbols, min_months, block_size).applyInArrow(
+        lambda tile: _best_pairs(_correlate_tile(tile, min_months), count), _PAIRS
+    )
+    position = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("correlation"), "peer"))
+    ranked = best.select(
+        "ticker", position.alias("position"), "peer", "feed_id", "shared_months", "correlation"
+    )
+    return ranked.where(F.col("position") <= count)
+
+
+def _tiles(valuations: DataFrame, symbols: DataFrame, min_months: int, block_size: int) -> GroupedData:
     cents = hundredths(F.col("pe_ratio"))
     changes = valued_months(valuations).withColumn("change", F.log(cents / months_away(cents, -1)))
     listed = symbols.where(F.isnotnull("feed_id")).select("ticker", "feed_id")
@@ -38,20 +74,18 @@ def peer_comovement(
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("tile", F.sort_array(F.array("block", "partner")))
     )
+    return series.groupBy("feed_id", "tile")
 
-    def correlate(tile: pa.Table) -> pa.Table:
-        return _correlate_tile(tile, min_months)
 
-    pairs = series.groupBy("feed_id", "tile").applyInArrow(
-        correlate, "feed_id bigint, one string, other string, shared_months int, correlation double"
-    )
-    return pairs.select(
-        "feed_id",
-        F.least("one", "other").alias("ticker_a"),
-        F.greatest("one", "other").alias("ticker_b"),
-        "shared_months",
-        "correlation",
-    )
+def _best_pairs(pairs: pa.Table, count: int) -> pa.Table:
+    pairs = pairs.drop_null()
+    mirrored = pairs.rename_columns({"ticker": "peer", "peer": "ticker"}).select(pairs.column_names)
+    order = [("ticker", "ascending"), ("correlation", "descending"), ("peer", "ascending")]
+    ranked = pa.concat_tables([pairs, mirrored]).sort_by(order)
+    # A row is among its ticker's best if the row `count` places up is another ticker's.
+    rest = ranked[count:]
+    among_best = pc.not_equal(rest["ticker"], ranked["ticker"][: len(rest)])
+    return pa.concat_tables([ranked[:count], rest.filter(among_best)])
 
 
 def _correlate_tile(tile: pa.Table, min_months: int) -> pa.Table:
@@ -74,8 +108,8 @@ def _correlate_tile(tile: pa.Table, min_months: int) -> pa.Table:
     return pa.table(
         {
             "feed_id": tile["feed_id"].take(one),
-            "one": tile["ticker"].take(one),
-            "other": tile["ticker"].take(other),
+            "ticker": tile["ticker"].take(one),
+            "peer": tile["ticker"].take(other),
             "shared_months": months.astype(np.int32),
             "correlation": pa.array(correlation.clip(-1, 1), mask=np.isnan(correlation)),
         }

@@ -2,6 +2,10 @@
 
 Both results give each month's likeliest `state`, the chance of each state (`p_crash` and so on),
 and the learned chances of switching from that likeliest state next month (`to_crash` and so on).
+
+Every stored month gets a state. A move that is unknown is null, and so is a ratio's move that lies
+`max_earnings_move` or more from the price's. Such a month is judged by what is left of it and by
+the months around it.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earnlens.analytics.series import months_away, valued_months
+from earnlens.analytics.series import monthly_rows, months_away
 from earnlens.functions.dates import month_from_number
 from earnlens.models import markov
 from earnlens.models.arrays import calendar_matrix, series_arrays, sum_over_batches
@@ -23,13 +27,16 @@ from earnlens.models.markov import MOVES, STATES, RegimeModel
 from earnlens.session import materialize
 
 # A ratio that moves this much more than the price, in logs, was mistyped or changed its basis.
-_IMPLAUSIBLE_EARNINGS_MOVE = 0.15
+MAX_EARNINGS_MOVE = 0.15
 
 
-def market_regimes(valuations: DataFrame) -> DataFrame:
-    """The market's state in each month, learned from the mean moves of all tickers."""
-    monthly = _monthly_moves(valuations).groupBy("month").agg(
-        F.count("*").alias("tickers"), *(F.avg(name).alias(name) for name in MOVES)
+def market_regimes(valuations: DataFrame, max_earnings_move: float = MAX_EARNINGS_MOVE) -> DataFrame:
+    """The market's state in each month, learned from the mean moves of its `tickers`."""
+    price, ratio = map(F.col, MOVES)
+    monthly = _monthly_moves(valuations, max_earnings_move).groupBy("month").agg(
+        F.count(price).alias("tickers"),
+        F.avg(price).alias("price_move"),
+        (F.avg(price) + F.avg(ratio - price)).alias("ratio_move"),
     )
     monthly = materialize(monthly.withColumn("ticker", F.lit("*")))
     series = series_arrays(monthly, **{name: F.col(name) for name in MOVES})
@@ -42,9 +49,9 @@ def market_regimes(valuations: DataFrame) -> DataFrame:
     return counts.join(states, "date")
 
 
-def ticker_regimes(valuations: DataFrame) -> DataFrame:
+def ticker_regimes(valuations: DataFrame, max_earnings_move: float = MAX_EARNINGS_MOVE) -> DataFrame:
     """Each ticker's own state in each month, under one model learned from all tickers' series."""
-    moves = _monthly_moves(valuations)
+    moves = _monthly_moves(valuations, max_earnings_move)
     series = materialize(series_arrays(moves, **{name: F.col(name) for name in MOVES}))
 
     def gather(model: RegimeModel) -> np.ndarray:
@@ -54,15 +61,12 @@ def ticker_regimes(valuations: DataFrame) -> DataFrame:
     return _label_months(series, markov.fit(gather, centre, spread))
 
 
-def _monthly_moves(valuations: DataFrame) -> DataFrame:
-    price, ratio = F.log("close"), F.log("pe_ratio")
-    moves = valued_months(valuations).select(
-        "ticker",
-        "month",
-        (price - months_away(price, -1)).alias("price_move"),
-        (ratio - months_away(ratio, -1)).alias("ratio_move"),
+def _monthly_moves(valuations: DataFrame, max_earnings_move: float) -> DataFrame:
+    price, ratio = (F.log(name) - months_away(F.log(name), -1) for name in ("close", "pe_ratio"))
+    plausible = F.when(F.abs(price - ratio) < max_earnings_move, ratio)
+    return monthly_rows(valuations).select("ticker", "month", price, plausible).toDF(
+        "ticker", "month", *MOVES
     )
-    return moves.where(F.abs(moves.price_move - moves.ratio_move) < _IMPLAUSIBLE_EARNINGS_MOVE)
 
 
 def _typical_move(moves: DataFrame) -> tuple[float, float]:
@@ -87,12 +91,14 @@ def _label_months(series: DataFrame, model: RegimeModel) -> DataFrame:
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             calendar, moves = _on_calendar(batch)
-            ticker, month = np.nonzero(np.isfinite(moves).all(axis=2))
+            ticker = batch["month"].value_parent_indices().to_numpy()
+            month = calendar.searchsorted(batch["month"].flatten())
             chances = markov.smooth(model, moves)[0][ticker, month].clip(0, 1)
             state = chances.argmax(axis=1)
             values = np.hstack([moves[ticker, month], chances, model.switching[state]])
             keys = [batch["ticker"].take(ticker), calendar[month], pa.array(STATES).take(state)]
-            yield pa.record_batch([*keys, *values.T], ["ticker", "month", "state", *numbers])
+            known = (pa.array(column, mask=np.isnan(column)) for column in values.T)
+            yield pa.record_batch([*keys, *known], ["ticker", "month", "state", *numbers])
 
     schema = "ticker string, month int, state string, " + ", ".join(f"{n} double" for n in numbers)
     date = month_from_number(F.col("month")).alias("date")

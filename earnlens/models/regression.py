@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -10,9 +12,14 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Just enough of a penalty to keep the fit defined when features coincide.
-_RIDGE = 1e-5
-_MIN_EXAMPLES = 30
+from earnlens.errors import ConvergenceError
+
+log = logging.getLogger(__name__)
+
+# The penalty on the weights counts as much as this many rows. It keeps the fit defined when rows
+# are few or features coincide, and fades as rows are added.
+_PRIOR_ROWS = 0.1
+_MAX_STEPS = 500
 
 
 class Evaluated(NamedTuple):
@@ -27,14 +34,25 @@ def fit_predictor(
 ) -> Column:
     """The fitted linear predictor: of `label`, or of its log odds if `family` is binomial.
 
-    Rows without a label are not used. If there is next to nothing to learn from, it predicts 0.
+    Rows without a label are not used. A label that never varies gives a constant: itself, or its log
+    odds with half a row of each outcome added. Without any label this warns and predicts 0.
     """
     vector = array_to_vector(F.array(*features)).alias("features")
     labelled = examples.where(label.isNotNull()).select(vector, label.cast("double").alias("label"))
-    count, varies = labelled.agg(F.count("*"), F.min("label") < F.max("label")).first()
-    if count < _MIN_EXAMPLES or not varies:
+    count, lowest, highest = labelled.agg(F.count("*"), F.min("label"), F.max("label")).first()
+    if not count:
+        log.warning("there is no labelled row to learn from, so the model predicts no effect")
         return F.lit(0.0)
-    model = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-4).fit(labelled)
+    if lowest == highest:
+        if family == "binomial":
+            return F.lit(math.log((count * lowest + 0.5) / (count * (1 - lowest) + 0.5)))
+        return F.lit(lowest)
+
+    model = GeneralizedLinearRegression(
+        family=family, regParam=_PRIOR_ROWS / count, tol=1e-4, maxIter=_MAX_STEPS
+    ).fit(labelled)
+    if model.summary.numIterations >= _MAX_STEPS:
+        raise ConvergenceError(f"the regression has not settled after {_MAX_STEPS} steps")
     terms = (feature * weight for feature, weight in zip(features, model.coefficients.tolist()))
     return sum(terms, F.lit(model.intercept))
 

@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from earnlens.errors import ConvergenceError
 from earnlens.functions.dates import month_number
 from earnlens.models.regression import clamp
 from earnlens.operators.lookup import Lookup
@@ -23,7 +24,7 @@ from earnlens.sources.schemas import VALUATION_KEY
 
 # The evidence: distances in logs, exponentially distributed within a kind, and yes-or-no signs.
 _GAPS = ("earnings_gap", "published_gap", "sector_gap")
-_SIGNS = ("unchanged", "odd_sign")
+_SIGNS = ("unchanged", "unchanged_twice", "odd_sign")
 
 
 class _Kind(NamedTuple):
@@ -31,21 +32,23 @@ class _Kind(NamedTuple):
 
     first_share: float
     times_sound_gaps: tuple[float, float, float]
-    sign_chances: tuple[float, float]
+    sign_chances: tuple[float, float, float]
 
 
 _KINDS = {
-    "sound": _Kind(0.99, (1, 1, 1), (0.005, 0.0001)),
-    "spike": _Kind(0.004, (100, 100, 20), (0.005, 0.0001)),
-    "frozen": _Kind(0.003, (5, 5, 1), (0.9, 0.0001)),
-    "zero_or_wrong_sign": _Kind(0.003, (1, 1, 1), (0.1, 0.99)),
+    "sound": _Kind(0.99, (1, 1, 1), (0.005, 0.00001, 0.0001)),
+    "spike": _Kind(0.004, (100, 100, 20), (0.005, 0.00001, 0.0001)),
+    "frozen": _Kind(0.003, (5, 5, 1), (0.9, 0.8, 0.0001)),
+    "zero_or_wrong_sign": _Kind(0.003, (1, 1, 1), (0.1, 0.1, 0.99)),
 }
 _FIRST_SOUND_GAPS = (0.01, 0.01, 0.05)
 
 # The starting values weigh as much as this many rows of each kind, which keeps a kind that the
 # table lacks from drifting off to claim ordinary rows.
 _PRIOR_ROWS = 50
-_EM_STEPS = 30
+
+# EM ends when no share or gap changes by more than this fraction in a step.
+_TOLERANCE, _MAX_STEPS = 1e-6, 10_000
 
 # Rows on each side that a value is compared with, and months for which published EPS stays fresh.
 _NEIGHBOURS, _FRESH_MONTHS = 3, 6
@@ -104,7 +107,8 @@ def _own_evidence(valuations: DataFrame, published: DataFrame, symbols: DataFram
     usual = _with_local_medians(rows, logs | {"sign": F.signum(F.nullif(ratio, F.lit(0)))})
 
     gap, drift = F.expr("earnings - usual_earnings"), F.expr("drift - usual_drift")
-    unchanged = (ratio == F.lag(ratio).over(by_date)) & (rows.close != F.lag("close").over(by_date))
+    same = {back: ratio == F.lag(ratio, back).over(by_date) for back in (2, 1, -1)}
+    unchanged = same[1] & (rows.close != F.lag("close").over(by_date))
     sign_fits = F.greatest(ratio * F.col("usual_sign") > 0, ratio * eps > 0, F.lit(False))
     evidence = usual.select(
         *VALUATION_KEY,
@@ -116,6 +120,8 @@ def _own_evidence(valuations: DataFrame, published: DataFrame, symbols: DataFram
         # Releases hold errors too. They may clear a row or confirm a gap, but not accuse it alone.
         (F.least(F.abs(drift), F.abs(gap)) * F.signum(drift)).alias("published_gap"),
         unchanged.alias("unchanged"),
+        # A ratio may repeat once by chance, but hardly twice in a row.
+        (unchanged & (same[2] | same[-1])).alias("unchanged_twice"),
         (~sign_fits).alias("odd_sign"),
     )
     sectors = symbols.select("ticker", "sector")
@@ -160,12 +166,15 @@ def _fit_mixture(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ..
     known, filled = np.isfinite(values), np.nan_to_num(values)
     first_shares, multiples, signs = map(np.array, zip(*_KINDS.values()))
     shares, gaps = first_shares, multiples * _FIRST_SOUND_GAPS
-    for _ in range(_EM_STEPS):
+    for _ in range(_MAX_STEPS):
         slopes = np.hstack([-1 / gaps, np.log(signs / (1 - signs))])
         offsets = np.hstack([-np.log(gaps), np.log(1 - signs)])
         scores = np.log(shares) + filled @ slopes.T + known @ offsets.T
         rows = counts * np.exp(scores.T - np.logaddexp.reduce(scores, axis=1))
+        before = np.append(shares, gaps)
         shares = (rows.sum(axis=1) + _PRIOR_ROWS * first_shares) / (rows.sum() + _PRIOR_ROWS)
         sums, sizes = (rows @ part[:, : len(_GAPS)] for part in (filled, known))
         gaps = (sums + _PRIOR_ROWS * multiples * gaps[0]) / (sizes + _PRIOR_ROWS)
-    return np.log(shares), slopes, offsets
+        if np.allclose(np.append(shares, gaps), before, rtol=_TOLERANCE):
+            return np.log(shares), slopes, offsets
+    raise ConvergenceError(f"the kinds of fault have not settled after {_MAX_STEPS} steps")

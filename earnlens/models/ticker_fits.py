@@ -6,7 +6,8 @@ Iterating in Spark would shuffle it again for every step of the slowest ticker.
 
 from __future__ import annotations
 
-from itertools import count
+from itertools import accumulate, count
+from operator import mul
 
 import numpy as np
 import pandas as pd
@@ -73,18 +74,18 @@ def clipped_normal_ratio(valuations: DataFrame) -> DataFrame:
 
 def _clip(values: list[int]) -> tuple[int, int, float, int, int]:
     """Clip sorted whole numbers. The test is multiplied out, so a value on the limit stays."""
+    sums = list(accumulate(values, initial=0))
+    squares = list(accumulate(map(mul, values, values), initial=0))
+    start, end = 0, len(values)
     for passes in count():
-        size, total = len(values), sum(values)
-        scatter = size * sum(value * value for value in values) - total * total
-        limit = _CLIP_DEVIATIONS**2 * size * scatter
-        start, end = 0, size
+        size, total = end - start, sums[end] - sums[start]
+        limit = _CLIP_DEVIATIONS**2 * size * (size * (squares[end] - squares[start]) - total * total)
         while (size * values[start] - total) ** 2 * (size - 1) > limit:
             start += 1
         while (size * values[end - 1] - total) ** 2 * (size - 1) > limit:
             end -= 1
         if end - start == size:
-            return size, passes, total / size, values[0], values[-1]
-        values = values[start:end]
+            return size, passes, total / size, values[start], values[end - 1]
 
 
 def robust_eps_growth(valuations: DataFrame, min_months: int = 24) -> DataFrame:

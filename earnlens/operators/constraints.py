@@ -34,14 +34,17 @@ class Verdict(NamedTuple):
 
     accepted: DataFrame
     refused: DataFrame
-    refused_groups: int
+
+
+def without_nan(rows: DataFrame) -> DataFrame:
+    """Turn NaN into null in every floating-point column."""
+    floats = [name for name, kind in rows.dtypes if kind in ("float", "double")]
+    return rows.withColumns({name: nan_to_null(F.col(name)) for name in floats})
 
 
 def sanitize_for_sink(rows: DataFrame) -> DataFrame:
     """Turn NaN into null, and a missing or unreadable volume into 0."""
-    types = dict(rows.dtypes)
-    floats = [name for name, kind in types.items() if kind in ("float", "double")]
-    rows = rows.withColumns({name: nan_to_null(F.col(name)) for name in floats})
+    rows, types = without_nan(rows), dict(rows.dtypes)
     if "volume" not in types:
         return rows
     volume = whole_part(F.col("volume")) if types["volume"] == "string" else F.col("volume")
@@ -137,7 +140,7 @@ def split_by_verdict(checked: DataFrame, group: str) -> Verdict:
         spoiled.join(checked, group, how).select(checked.columns)
         for how in ("left_anti", "left_semi")
     )
-    return Verdict(prepare_for_storage(sound).drop("broken_rules"), refused, spoiled.rows)
+    return Verdict(prepare_for_storage(sound).drop("broken_rules"), refused)
 
 
 def _overflows(sent: Column, stored: Column) -> Column:

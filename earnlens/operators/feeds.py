@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from earnlens.functions import json_values
 from earnlens.functions.dates import utc_day, utc_month
 from earnlens.operators.lookup import Lookup
-from earnlens.operators.medians import exact_median
+from earnlens.operators.medians import with_median_of_others
 from earnlens.operators.quotes import FETCH_ORDER, OUTCOMES, list_entries, scan_quote_snapshots
 from earnlens.operators.selection import keep_last
 from earnlens.operators.sequences import scan_in_order
@@ -117,10 +117,13 @@ def unmapped_feed_names(responses: DataFrame, symbols: DataFrame) -> DataFrame:
     return trimmed.select(*unmapped.columns, F.isnotnull("tracked").alias("matches_when_trimmed"))
 
 
-def ratio_jumps(quotes: DataFrame) -> DataFrame:
-    """The positive, distinct `quotes` that leap from their ticker's previous one on any feed."""
-    quote = F.struct("snapshot_id", "pe_ratio")
-    ordered = scan_in_order(quotes, ["ticker"], FETCH_ORDER, previous=quote)
+def with_previous_quote(quotes: DataFrame) -> DataFrame:
+    """Add `previous`: the whole of the ticker's quote before, on any feed. Quotes must be distinct."""
+    return scan_in_order(quotes, ["ticker"], FETCH_ORDER, previous=F.struct(quotes.columns))
+
+
+def ratio_jumps(ordered: DataFrame) -> DataFrame:
+    """The positive quotes that leap from their `previous` one."""
     step = F.col("pe_ratio") / F.col("previous.pe_ratio")
     return ordered.where(~step.between(JUMP_DOWN, JUMP_UP)).select(
         "ticker",
@@ -136,15 +139,13 @@ def feed_disagreement(quotes: DataFrame, min_feeds: int = 3, limit_pct: float =
     """How far each feed lies from the others, over names that `min_feeds` quote on the same day.
 
     A feed has one say per name and UTC day, its last positive quote, and is compared with the
-    median of all feeds. `outliers` counts the comparisons that are over `limit_pct` off.
+    median of the others. `outliers` counts the comparisons that are over `limit_pct` off.
     """
     group = ["symbol", "day"]
     dated = quotes.where("pe_ratio > 0").withColumn("day", utc_day("fetched_at"))
     says = materialize(keep_last(dated, [*group, "feed_id"], FETCH_ORDER).drop(*FETCH_ORDER))
-    contested = says.groupBy(group).count().where(F.col("count") >= min_feeds)
-    says = Lookup(contested).join(says, group, "left_semi")
-    gap = 100 * (F.col("pe_ratio") / F.col("median") - 1)
-    compared = Lookup(exact_median(says, group, "pe_ratio")).join(says, group)
+    compared = with_median_of_others(says, group, "pe_ratio").where(F.col("others") >= min_feeds - 1)
+    gap = 100 * (F.col("pe_ratio") / F.col("median_of_others") - 1)
     return compared.groupBy("feed_id").agg(
         F.count("*").alias("comparisons"),
         F.count_if(F.abs(gap) > limit_pct).alias("outliers"),

@@ -113,16 +113,19 @@ def backup_ratio_table(pairs: DataFrame, label: str = SEED) -> DataFrame:
     return typed.where(F.isnotnull("date"))
 
 
-def history_with_fallback(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+def history_with_fallback(
+    lines: DataFrame, pairs: DataFrame, verdicts: Lookup | None = None
+) -> DataFrame:
     """One ratio per ticker and date, wholly from its seed file or wholly from the backup.
 
-    A good file is never topped up from the longer backup, and a bad one contributes nothing.
+    A good file is never topped up from the longer backup, and a bad one contributes nothing. Pass
+    the `file_verdicts` if they are at hand.
     """
-    seeded = seeded_tickers(lines)
-    from_seed = seeded.join(seed_ratio_table(lines), "ticker", "left_semi")
-    from_backup = backup_ratio_table(seeded.join(pairs, "ticker", "left_anti"))
-    chosen = from_seed.unionByName(from_backup)
-    return keep_last(chosen, VALUATION_KEY, ["sequence"]).drop("sequence")
+    verdicts = verdicts or Lookup(_line_verdicts(lines).select("ticker", "verdict"))
+    both = seed_ratio_table(lines).unionByName(backup_ratio_table(pairs))
+    trusted = F.when(F.col("verdict") == "ok", "csv").otherwise("backup")
+    chosen = verdicts.join(both, "ticker", "left").where(F.col("origin") == trusted)
+    return keep_last(chosen.select(both.columns), VALUATION_KEY, ["sequence"]).drop("sequence")
 
 
 def _defect(min_bytes: int) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from earnlens.session import materialize
 
 BROADCAST_BYTES = 48 * 2**20
+_ENTRY_BYTES = 48
 
 # This many of the most frequent keys are salted. Any other holds under a thousandth of the rows.
 _HOT_KEYS = 1_000
@@ -20,8 +21,10 @@ class Lookup:
 
     def __init__(self, table: DataFrame):
         self.table = materialize(table)
-        measures = F.count("*"), F.zeroifnull(F.sum(_row_bytes(table)))
-        self.rows, self.bytes = self.table.agg(*measures).first()
+        # One task reads just enough rows to know whether the table is too large.
+        enough = self.table.coalesce(1).limit(BROADCAST_BYTES // _ENTRY_BYTES + 2)
+        rows, size = enough.agg(F.count("*"), F.zeroifnull(F.sum(_row_bytes(table)))).first()
+        self.is_empty, self.is_small = rows == 0, size <= BROADCAST_BYTES
 
     def join(
         self, rows: DataFrame, on: str | list[str], how: str = "inner", hot_keys: bool = True
@@ -31,7 +34,7 @@ class Lookup:
         `hot_keys=False` promises that no key is frequent in `rows`, which saves looking for any.
         """
         keys = [on] if isinstance(on, str) else on
-        if self.bytes <= BROADCAST_BYTES:
+        if self.is_small:
             return rows.join(F.broadcast(self.table), keys, how)
         if hot_keys:
             return salted_join(rows, self.table, keys, how)
@@ -62,6 +65,6 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) ->
 
 def _row_bytes(table: DataFrame) -> Column:
     """About what a row takes in a hash table: its entry, a word for each column, and its text."""
-    fixed = F.lit(48 + 8 * len(table.columns))
+    fixed = F.lit(_ENTRY_BYTES + 8 * len(table.columns))
     texts = (name for name, kind in table.dtypes if kind == "string")
     return sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed)

@@ -43,6 +43,34 @@ def exact_median(
     return _middle_range(narrowed, keys, value).select(*keys, ((low + high) / 2).alias("median"))
 
 
+def with_median_of_others(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Add how many `others` share each row's key, and the `median_of_others` in `column`.
+
+    Leaving one value out moves the middle by a place at most, so the values next to the whole
+    group's median are enough. Keys and values must not be null, and `rows` be cheap to read.
+    """
+    keys, value, median, size = list(keys), F.col(column), F.col("median"), F.col("size")
+    centred = Lookup(exact_median(rows, keys, column)).join(rows, keys)
+    middles = centred.groupBy(*keys, "median").agg(
+        F.count("*").alias("size"),
+        F.count_if(value < median).alias("below"),
+        F.count_if(value > median).alias("above"),
+        F.max(F.when(value < median, value)).alias("next_below"),
+        F.min(F.when(value > median, value)).alias("next_above"),
+    )
+
+    def of_all(place: Column) -> Column:
+        lower = F.when(place <= F.col("below"), F.col("next_below"))
+        return lower.when(place > size - F.col("above"), F.col("next_above")).otherwise(median)
+
+    def of_others(place: Column) -> Column:
+        return F.when(value <= of_all(place), of_all(place + 1)).otherwise(of_all(place))
+
+    middle = F.when(size > 1, (of_others(F.floor(size / 2)) + of_others(F.ceil(size / 2))) / 2)
+    added = (size - 1).alias("others"), middle.alias("median_of_others")
+    return Lookup(middles).join(rows, keys).select(*rows.columns, *added)
+
+
 def _middle_range(values: DataFrame, keys: list[str], bin_of: Column) -> DataFrame:
     """Per key, bounds `low` and `high` on the middle two values, from bins that rise with them.
 

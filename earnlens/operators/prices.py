@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from earnlens.functions.dates import local_day, midnight, month_start, utc_day
-from earnlens.functions.numbers import is_positive, nan_to_null
+from earnlens.functions.numbers import is_finite, is_positive, nan_to_null
 from earnlens.operators.selection import keep_last
 from earnlens.settings import Run
 from earnlens.sources.schemas import VALUATION_KEY
@@ -127,3 +127,28 @@ def daily_closes(ticks: DataFrame) -> DataFrame:
     """The price of each ticker's last trade of every day."""
     days = usable_ticks(ticks).groupBy("ticker", F.col("ts").cast("date").alias("trade_day"))
     return days.agg(F.max_by("price", F.struct("ts", "tick_id")).alias("close"))
+
+
+def adjust_for_actions(raw: DataFrame) -> DataFrame:
+    """Every month's raw prices, restated for the splits and dividends that later bars report.
+
+    `provider_ratio` is the provider's adjusted close over this one, so 1 where the two agree.
+    """
+    bars = latest_fetch(align_to_month(raw.drop("volume"), "bar_ts", "tz_name"))
+    close, split, dividend = F.col("close"), F.col("stock_splits"), F.col("dividends")
+    paid = is_positive(close) & (dividend > 0) & (dividend < close)
+    steps = {
+        "split_factor": F.when(is_positive(split), 1 / split),
+        "dividend_factor": F.when(paid, 1 - dividend / close),
+    }
+    newest_first = Window.partitionBy("ticker").orderBy(F.desc("date"))
+    later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    factors = {name: F.coalesce(F.product(s).over(later), F.lit(1.0)) for name, s in steps.items()}
+    factor = F.col("split_factor") * F.col("dividend_factor")
+    restated = {
+        name: F.when(is_finite(F.col(name)), F.col(name) * factor)
+        for name in ("open", "high", "low", "close")
+    }
+    ratio = F.when(is_positive(F.col("adj_close")) & is_positive(close), F.col("adj_close") / close)
+    adjusted = bars.withColumns(factors).withColumns(restated)
+    return adjusted.select(*VALUATION_KEY, *factors, *restated, ratio.alias("provider_ratio"))

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from earnlens.operators.lookup import Lookup
-
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """One whole row per key: the greatest by `order_by`, which only copies may share."""
@@ -36,10 +34,6 @@ def newest_rows(rows: DataFrame, count: int, by: Sequence[str] = ("ticker",)) ->
 
 
 def overlay(under: DataFrame, over: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows of `over`, and those of `under` whose key is not among them.
-
-    Both must be unique on the key. If `over` is small, `under` is not shuffled.
-    """
-    covering = Lookup(over.select(*keys))
-    uncovered = covering.join(under, list(keys), "left_anti", hot_keys=False)
+    """All rows of `over`, and those of `under` whose key is not among them. Keys must be unique."""
+    uncovered = under.join(over.select(*keys), list(keys), "left_anti")
     return uncovered.select(under.columns).unionByName(over.select(under.columns))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earnlens.analytics import daily, market, percentiles, sketches, trends, views
+from earnlens.analytics import daily, market, percentiles, portfolios, sketches, trends, views
 from earnlens.sources.landing import Inputs, Landing
 
 
@@ -68,6 +68,11 @@ def forward_return_by_percentile(spark: SparkSession, folder: Inputs) -> DataFra
     return percentiles.forward_return_by_percentile(_stored(spark, folder))
 
 
+def value_portfolio_backtest(spark: SparkSession, folder: Inputs) -> DataFrame:
+    """Five portfolios formed by P/E every month, with their turnover and compounded value."""
+    return portfolios.value_portfolio_backtest(_stored(spark, folder))
+
+
 def rolling_valuation_bands(spark: SparkSession, folder: Inputs) -> DataFrame:
     """Five-year mean and spread of each ticker's P/E, and how far each month lies from them."""
     return trends.rolling_valuation_bands(_stored(spark, folder))

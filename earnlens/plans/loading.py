@@ -17,6 +17,11 @@ def load_monthly_prices(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_
     return RunInputs(Landing.at(spark, folder), run).prices()
 
 
+def rebuild_adjusted_prices(spark: SparkSession, folder: Inputs) -> DataFrame:
+    """Prices adjusted from the reported splits and dividends, beside the provider's adjustment."""
+    return prices.adjust_for_actions(Landing.at(spark, folder).read("raw_bars"))
+
+
 def monthly_ohlcv(spark: SparkSession, folder: Inputs) -> DataFrame:
     """The whole trade archive rolled up into monthly bars."""
     return prices.monthly_ohlcv(Landing.at(spark, folder).read("ticks"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from earnlens.models import (
@@ -19,8 +20,10 @@ from earnlens.models import (
     ticker_fits,
 )
 from earnlens.models.regression import Evaluated
+from earnlens.session import shared_folder
 from earnlens.settings import DEFAULT_RUN, Run
 from earnlens.sources.landing import Inputs, Landing
+from earnlens.sources.reports import Reports
 
 log = logging.getLogger(__name__)
 
@@ -55,11 +58,17 @@ def peer_comovement(spark: SparkSession, folder: Inputs) -> DataFrame:
     return peers.peer_comovement(_stored(spark, folder), Landing.at(spark, folder).read("symbols"))
 
 
+def closest_peers(spark: SparkSession, folder: Inputs) -> DataFrame:
+    """Each ticker's five peers on its feed whose P/E changes go most closely with its own."""
+    return peers.closest_peers(_stored(spark, folder), Landing.at(spark, folder).read("symbols"))
+
+
 def approx_similar_histories(
     spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN
 ) -> DataFrame:
     """For each ticker, the five whose recent P/E path most resembles its own."""
-    return neighbours.nearest_profiles(profiles.recent_profiles(_stored(spark, folder), run))
+    recent = profiles.recent_profiles(_stored(spark, folder), run)
+    return neighbours.nearest_profiles(recent).nearest
 
 
 def common_valuation_factors(
@@ -75,18 +84,19 @@ def valuation_profile_clusters(spark: SparkSession, folder: Inputs) -> DataFrame
 
 
 def ratio_forecast(spark: SparkSession, folder: Inputs) -> DataFrame:
-    """One-year P/E forecasts from 2018 on. Logs their error beside that of assuming no change."""
-    return _reported("ratio forecast", outlook.ratio_forecast(_stored(spark, folder)))
+    """One-year P/E forecasts from 2018 on. Reports their error beside that of no change."""
+    return _reported("ratio_forecast", outlook.ratio_forecast(_stored(spark, folder)))
 
 
 def derating_risk(spark: SparkSession, folder: Inputs) -> DataFrame:
-    """The chance that a P/E is a fifth lower a year on. Logs the area under the ROC curve."""
-    return _reported("derating risk", outlook.derating_risk(_stored(spark, folder)))
+    """The chance that a P/E is a fifth lower a year on. Reports the area under the ROC curve."""
+    return _reported("derating_risk", outlook.derating_risk(_stored(spark, folder)))
 
 
 def impute_missing_ratios(spark: SparkSession, folder: Inputs) -> DataFrame:
-    """Estimates of the missing ratios. Logs the error on two years hidden from the model."""
-    return _reported("imputed ratios", imputation.impute_missing_ratios(_stored(spark, folder)))
+    """Estimates of the missing ratios. Reports the error on two years hidden from the model."""
+    imputed = imputation.impute_missing_ratios(_stored(spark, folder))
+    return _reported("impute_missing_ratios", imputed)
 
 
 def latent_valuation_regimes(spark: SparkSession, folder: Inputs) -> DataFrame:
@@ -107,10 +117,19 @@ def suspect_ratio_scores(spark: SparkSession, folder: Inputs) -> DataFrame:
     )
 
 
+def model_reports(spark: SparkSession, query: str) -> Reports:
+    """Where a query that learns leaves its `metrics` on held-out rows, run by run."""
+    return Reports(spark, f"{shared_folder(spark)}/earnlens/reports/{query}")
+
+
 def _stored(spark: SparkSession, folder: Inputs) -> DataFrame:
     return Landing.at(spark, folder).read("stored_valuations")
 
 
 def _reported(model: str, result: Evaluated) -> DataFrame:
-    log.info("%s on held-out rows: %s", model, result.metrics)
+    spark = result.predictions.sparkSession
+    values = pa.array(result.metrics.values(), pa.float64())
+    metrics = spark.createDataFrame(pa.table({"metric": list(result.metrics), "value": values}))
+    reports = model_reports(spark, model).publish({"metrics": metrics.coalesce(1)})
+    log.info("%s on held-out rows: %s; see %s", model, result.metrics, reports.path("metrics"))
     return result.predictions

@@ -1,4 +1,4 @@
--- Each feed's daily last quotes against the median of all feeds.
+-- Each feed's daily last quotes against the median of the other feeds.
 WITH says AS (
     SELECT
         feed_id,
@@ -9,9 +9,11 @@ WITH says AS (
     WHERE pe_ratio > 0
     GROUP BY ALL
 ), gaps AS (
-    SELECT feed_id, 100 * (ratio / median(ratio) OVER (PARTITION BY symbol, day) - 1) AS gap
-    FROM says
-    QUALIFY count(*) OVER (PARTITION BY symbol, day) >= 3
+    SELECT own.feed_id, 100 * (own.ratio / median(other.ratio) - 1) AS gap
+    FROM says AS own JOIN says AS other USING (symbol, day)
+    WHERE own.feed_id <> other.feed_id
+    GROUP BY own.feed_id, symbol, day, own.ratio
+    HAVING count(*) >= 2
 )
 SELECT
     feed_id,

@@ -2,7 +2,7 @@
 WITH unrounded AS {{build_valuations}}, accepted AS {{accepted_tickers}}, newest AS (
     SELECT ticker, max(date) AS last_ratio_date
     FROM stored_valuations
-    WHERE pe_ratio IS NOT NULL
+    WHERE pe_ratio IS NOT NULL AND date < DATE '2025-07-01'
     GROUP BY ticker
 )
 SELECT

@@ -7,12 +7,13 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earnlens.jobs import catch_up, refresh, seed, updates
+from earnlens.jobs import catch_up, refresh, repair, seed, updates
 from earnlens.operators import upserts
 from earnlens.session import materialize, scratch_folder
 from earnlens.settings import DEFAULT_RUN, Run
 from earnlens.sources import exports
 from earnlens.sources.landing import Inputs, Landing
+from earnlens.sources.layout import Filing
 from earnlens.sources.valuation_table import ValuationTable, create_valuation_table
 
 # No row is later than the latest. Equal dates as a join key would shuffle both views a second time.
@@ -24,10 +25,10 @@ WHERE yoy.date >= latest.date
 """
 
 
-def working_copy(landing: Landing) -> ValuationTable:
-    """A new valuation table that holds the landed `stored_valuations`."""
-    table = ValuationTable(landing.spark, scratch_folder(landing.spark, "valuations"))
-    table.replace(landing.read("stored_valuations"))
+def working_copy(landing: Landing, filing: Filing = Filing()) -> ValuationTable:
+    """A new valuation table that holds `stored_valuations`, the landed snapshot of another."""
+    table = ValuationTable(landing.spark, scratch_folder(landing.spark, "valuations"), filing)
+    table.rewrite([], lambda _: landing.read("stored_valuations"))
     return table
 
 
@@ -39,6 +40,12 @@ def monthly_refresh(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN)
     return table.read()
 
 
+def refresh_run_report(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN) -> DataFrame:
+    """The report that a refresh leaves: per ticker, what it loaded from where and what it wrote."""
+    landing = Landing.at(spark, folder)
+    return refresh.refresh(landing, working_copy(landing), run).read("run")
+
+
 def refresh_change_set(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN) -> DataFrame:
     """What a refresh would insert, fill, change or erase. No table is written."""
     landing = Landing.at(spark, folder)
@@ -72,6 +79,22 @@ def upsert_preserve_known(spark: SparkSession, folder: Inputs, run: Run = DEFAUL
     return _after_upsert(Landing.at(spark, folder), run, preserve_known=True)
 
 
+def guarded_inserts(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN) -> DataFrame:
+    """The table as SQL users see it after the staged batches that replace no row and break no rule."""
+    landing = Landing.at(spark, folder)
+    name, table = _published_copy(landing)
+    updates.insert_valuations(landing.read_as_sent("staged_rows"), table, run.time)
+    return spark.table(name)
+
+
+def repair_legacy_rows(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN) -> DataFrame:
+    """The valuation table after the rows of older loads have been brought up to today's rules."""
+    landing = Landing.at(spark, folder)
+    table = working_copy(landing)
+    repair.repair_legacy_rows(landing, table, run)
+    return table.read()
+
+
 def upsert_batch_log(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN) -> DataFrame:
     """What each staged batch would insert and replace, and how much of it later ones leave."""
     landing = Landing.at(spark, folder)
@@ -99,14 +122,25 @@ def apply_published_eps(spark: SparkSession, folder: Inputs) -> DataFrame:
 
 def views_after_upsert(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN) -> DataFrame:
     """What SQL users see in the two views, before and after the staged batches are applied."""
-    landing, name = Landing.at(spark, folder), f"valuations_{uuid4().hex}"
-    table = create_valuation_table(spark, name, working_copy(landing).path)
+    landing = Landing.at(spark, folder)
+    name, table = _published_copy(landing)
     views = {"latest": f"{name}_latest", "yoy": f"{name}_yoy"}
     before = materialize(spark.sql(_NEWEST_CHANGE, views | {"phase": "before"}))
     updates.upsert_valuations(landing.read_as_sent("staged_rows"), table, run_time=run.time)
     return before.unionByName(spark.sql(_NEWEST_CHANGE, views | {"phase": "after"}))
 
 
+def documented_sql_views(spark: SparkSession, folder: Inputs) -> DataFrame:
+    """What SQL users read by name: the table's newest row, and each ticker's recent yearly changes."""
+    name, _ = _published_copy(Landing.at(spark, folder))
+    newest = spark.sql(f"SELECT 'latest' AS view_kind, * FROM {name}_newest")
+    recent = spark.sql(
+        "SELECT 'recent_yoy' AS view_kind, date, ticker, price AS close, pe_current AS pe_ratio, "
+        f"pe_1y_ago, pe_change_pct FROM {name}_recent_yoy"
+    )
+    return newest.unionByName(recent, allowMissingColumns=True)
+
+
 def export_json_batches(spark: SparkSession, folder: Inputs) -> DataFrame:
     """The stored valuations as read back from JSON batches of at most 500 records."""
     path = scratch_folder(spark, "json-export")
@@ -122,6 +156,11 @@ def roll_quotes_into_seed(spark: SparkSession, folder: Inputs, run: Run = DEFAUL
     return exports.read_seed_csv(spark, path)
 
 
+def _published_copy(landing: Landing) -> tuple[str, ValuationTable]:
+    name = f"valuations_{uuid4().hex}"
+    return name, create_valuation_table(landing.spark, name, working_copy(landing).path)
+
+
 def _after_upsert(landing: Landing, run: Run, preserve_known: bool) -> DataFrame:
     table = working_copy(landing)
     updates.upsert_valuations(landing.read_as_sent("staged_rows"), table, preserve_known, run.time)

@@ -8,13 +8,14 @@ from earnlens.plans.storage import working_copy
 from earnlens.session import scratch_folder
 from earnlens.settings import DEFAULT_RUN, Run
 from earnlens.sources.landing import Inputs, Landing
-from earnlens.streaming import bars, monitors, upserts
+from earnlens.sources.layout import BY_MONTH
+from earnlens.streaming import bars, jumps, monitors, upserts
 
 
 def refresh_stream(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN) -> DataFrame:
     """The valuation table after every landed quote has updated its own month."""
     landing = Landing.at(spark, folder)
-    table = working_copy(landing)
+    table = working_copy(landing, BY_MONTH)
     upserts.refresh_stream(landing, table, run).awaitTermination()
     return table.read()
 
@@ -22,7 +23,7 @@ def refresh_stream(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN)
 def stream_staged_upserts(spark: SparkSession, folder: Inputs) -> DataFrame:
     """The valuation table after the staged rows have streamed in and the newest have won."""
     landing = Landing.at(spark, folder)
-    table = working_copy(landing)
+    table = working_copy(landing, BY_MONTH)
     upserts.stream_staged_upserts(landing, table).awaitTermination()
     return table.read()
 
@@ -66,5 +67,5 @@ def stream_valuation_alerts(spark: SparkSession, folder: Inputs) -> DataFrame:
 def stream_ratio_jumps(spark: SparkSession, folder: Inputs) -> DataFrame:
     """Live quotes that leap from the one before, the usual sign of a feed error."""
     path = scratch_folder(spark, "ratio-jumps")
-    monitors.stream_ratio_jumps(Landing.at(spark, folder), path).awaitTermination()
-    return monitors.read_ratio_jumps(spark, path)
+    jumps.stream_ratio_jumps(Landing.at(spark, folder), path).awaitTermination()
+    return jumps.read_ratio_jumps(spark, path)

@@ -1,7 +1,7 @@
 """Text exports for other systems: JSON batches of valuations and CSV seed history.
 
-Each export goes to a new folder under its path and then replaces the earlier one in a single
-step, so a consumer that asks `current_export` never picks up half of one.
+An export is written aside and then takes the place of the one before, so its folder never holds
+half an export, or two.
 """
 
 from __future__ import annotations
@@ -9,13 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from earnlens.sources.pointer import Pointer
+from earnlens.sources.files import publishing
 from earnlens.sources.schemas import VALUATION_COLUMNS, VALUATION_SCHEMA
 
 # The most records that the database downstream is sent in one upsert call.
 BATCH_RECORDS = 500
 
-_KIND = "an export"
 _JSON_FORMAT = {
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -30,15 +29,6 @@ _CSV_FORMAT = {
 }
 
 
-def current_export(spark: SparkSession, path: str) -> str:
-    """The folder with the files of the newest finished export under `path`."""
-    pointer = Pointer(spark, path, _KIND)
-    state = pointer.current().state
-    if not state:
-        raise FileNotFoundError(f"nothing has been exported to {path}")
-    return pointer.path(state["folder"])
-
-
 def export_json_batches(valuations: DataFrame, path: str, size: int = BATCH_RECORDS) -> str:
     """Write JSON lines in files of at most `size` records, and return their folder.
 
@@ -56,7 +46,7 @@ def read_json_batches(spark: SparkSession, path: str) -> DataFrame:
 
     A batch file is small by construction, so it is read whole and counted without a shuffle.
     """
-    batches = spark.read.text(current_export(spark, path), wholetext=True).select(
+    batches = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_name").alias("batch_file"),
         F.array_remove(F.split("value", "\n"), "").alias("lines"),
     )
@@ -80,7 +70,7 @@ def export_seed_csv(history: DataFrame, path: str) -> str:
 def read_seed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Exported ratio history, bound by the names in the header."""
     reader = spark.read.options(multiLine=True, enforceSchema=False, **_CSV_FORMAT)
-    return reader.csv(current_export(spark, path)).select(
+    return reader.csv(path).select(
         F.coalesce("ticker", F.lit("")).alias("ticker"),
         F.col("date").cast("date"),
         F.col("pe_ratio").cast("double"),
@@ -89,8 +79,6 @@ def read_seed_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _publish(spark: SparkSession, writer: DataFrameWriter, path: str) -> str:
-    pointer = Pointer(spark, path, _KIND)
-    version, folder = pointer.current(), pointer.new_folder()
-    writer.save(pointer.path(folder))
-    pointer.move(version, {"folder": folder})
-    return pointer.path(folder)
+    with publishing(spark, path, "export") as draft:
+        writer.save(draft)
+    return path

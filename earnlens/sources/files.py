@@ -1,14 +1,16 @@
-"""Small metadata operations on whichever file system Spark reads and writes."""
+"""Listing and renaming on whichever file system Spark reads and writes. Nothing here deletes."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from earnlens.errors import ConcurrentWriteError, WrongFolderError
+
 
 class Usage(NamedTuple):
     """A number of files and their total size."""
@@ -17,70 +19,69 @@ class Usage(NamedTuple):
     bytes: int
 
 
-def qualify(spark: SparkSession, path: str) -> str:
-    """`path` with its scheme and made absolute, so that every reader takes it the same way."""
-    system, location = _resolve(spark, path)
-    return system.makeQualified(location).toString()
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _resolve(spark, path)
-    return system.exists(location)
-
-
-def usage(spark: SparkSession, path: str) -> Usage:
-    """How much a file or a folder holds; nothing if it does not exist."""
-    system, location = _resolve(spark, path)
-    if not system.exists(location):
-        return Usage(0, 0)
-    summary = system.getContentSummary(location)
-    return Usage(summary.getFileCount(), summary.getLength())
-
-
-def list_files(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the files in `folder`; none if it does not exist."""
-    return [entry.getPath().getName() for entry in _entries(spark, folder) if entry.isFile()]
-
-
-def list_folders(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the folders in `folder`; none if it does not exist."""
-    return [entry.getPath().getName() for entry in _entries(spark, folder) if entry.isDirectory()]
-
-
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create `folder` and its parents, unless they exist."""
-    system, location = _resolve(spark, folder)
-    system.mkdirs(location)
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    """The whole of a small UTF-8 file."""
-    system, location = _resolve(spark, path)
-    stream = system.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
-
-
-def create_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Make a file appear whole or not at all. Returns False if it already exists."""
-    system, location = _resolve(spark, path)
-    draft = location.suffix(f".{uuid4().hex}.draft")
-    stream = system.create(draft, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-    return not system.exists(location) and system.rename(draft, location)
-
-
-def _entries(spark: SparkSession, folder: str) -> Iterable[JavaObject]:
-    system, location = _resolve(spark, folder)
-    return system.listStatus(location) if system.exists(location) else ()
-
-
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """The Hadoop file system and path. PySpark has no public way to them."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+class Folder:
+    """The folder `path`; names are relative to it. PySpark has no public way to these operations."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        location = self._to_path(str(path))
+        self._system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._system.makeQualified(location).toString()
+
+    def exists(self, name: str = "") -> bool:
+        return self._system.exists(self._at(name))
+
+    def names(self, name: str = "") -> list[str]:
+        """What a folder holds, in order; nothing if it does not exist."""
+        entries = self._system.listStatus(self._at(name)) if self.exists(name) else ()
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def usage(self) -> Usage:
+        if not self.exists():
+            return Usage(0, 0)
+        summary = self._system.getContentSummary(self._at(""))
+        return Usage(summary.getFileCount(), summary.getLength())
+
+    def read_text(self, name: str) -> str:
+        stream = self._system.open(self._at(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str = "") -> None:
+        stream = self._system.create(self._at(name), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Fails rather than replace anything."""
+        target = self._at(new_name)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(self._at(name), target):
+            raise ConcurrentWriteError(f"another job has written {self.path}/{new_name}")
+
+    def _at(self, name: str):
+        return self._to_path(f"{self.path}/{name}")
+
+
+@contextmanager
+def publishing(spark: SparkSession, path: str, kind: str) -> Iterator[str]:
+    """Yield a new folder to write to, which then takes the place of `path`.
+
+    The edition before it is kept in `_<name>.editions` next to it. A folder that holds anything but
+    an earlier edition of the same `kind` is refused and left alone.
+    """
+    target, mark = Folder(spark, path), f"_{kind}"
+    if not target.exists(mark) and target.names():
+        raise WrongFolderError(f"{target.path} is in use for something other than {kind}")
+    above, _, name = target.path.rpartition("/")
+    parent, edition = Folder(spark, f"{above}/"), f"_{name}.editions/{uuid4().hex}"
+
+    yield f"{above}/{edition}"
+    parent.write_text(f"{edition}/{mark}")
+    if target.exists():
+        parent.rename(name, f"{edition}.replaced")
+    parent.rename(edition, name)

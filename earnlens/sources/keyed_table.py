@@ -1,72 +1,102 @@
-"""Partitioned Parquet tables with a unique key, updated without overwriting files.
+"""Tables that are plain partitioned Parquet under `<path>/data`, for any engine to read.
 
-Plain Parquet has no MERGE, and overwriting a partition loses its rows if the job stops at the wrong
-moment. So an update writes the partitions that it touches to a new folder and then moves the
-table's pointer to them. Untouched partitions are neither read nor copied.
+Overwriting partitions in place loses rows if the job stops at the wrong moment. So an update writes
+the cells that it touches aside, and then swaps them in by renaming. If it stops during the swap,
+the next job that opens the table finishes it. Replaced cells stay under `<path>/writes`.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable
 from dataclasses import replace
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from earnlens.errors import ConcurrentWriteError, WrongFolderError
 from earnlens.operators.selection import overlay
-from earnlens.sources import files
+from earnlens.sources.files import Folder
 from earnlens.sources.landing import no_rows
-from earnlens.sources.layout import Grain, Layout
-from earnlens.sources.pointer import Pointer, Version
+from earnlens.sources.layout import Cell, Filing, Grain, Layout
 
-# The folders, relative to a table's path, that hold each of its partitions.
-Folders = dict[int, list[str]]
-
-# Once a partition's newest folders are this many and together this small, they are made one.
-_CROWD_FOLDERS, _CROWD_BYTES = 16, 2**30
 
+class _Table:
+    def __init__(self, spark: SparkSession, path: str, layout: Layout):
+        self.spark, self.layout, self.folder = spark, layout, Folder(spark, path)
+        self.path = self.folder.path
 
-class KeyedTable:
-    """The table at `path`, which reads as empty until something is written to it.
+    def read(self, cells: Iterable[Cell] | None = None) -> DataFrame:
+        """The rows of these cells, or of all. The frame is good until they are next rewritten."""
+        names = ["data"] if cells is None else [f"data/{cell.folder}" for cell in cells]
+        paths = [f"{self.path}/{name}" for name in names if self.folder.exists(name)]
+        if not paths:
+            return no_rows(self.spark, self.layout.schema)
+        return self.spark.read.schema(self.layout.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def cells(self, under: str = "data") -> list[Cell]:
+        """The cells that have been written."""
+        return [
+            Cell(int(period.partition("=")[2]), int(bucket.partition("=")[2]))
+            for period in self.folder.names(under)
+            if period.startswith("period=")
+            for bucket in self.folder.names(f"{under}/{period}")
+        ]
+
+    def cells_of(self, rows: DataFrame) -> list[Cell]:
+        """The cells that `rows` fall into. The calendar and the buckets bound their number."""
+        found = rows.select(*self.layout.cell_columns().values()).distinct().collect()
+        return sorted(map(Cell._make, found))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Files are sorted by key, so that key filters skip row groups."""
+        filed = rows.to(self.layout.columns).withColumns(self.layout.cell_columns())
+        # Unlike a repartition, a rebalance gives a large cell as many tasks as it needs.
+        gathered = filed.hint("rebalance", *Cell._fields)
+        in_order = gathered.sortWithinPartitions(*Cell._fields, *self.layout.key)
+        return in_order.write.partitionBy(*Cell._fields)
+
+
+class Archive(_Table):
+    """A table that only grows. A stopped write may leave some of its rows; repeat it for the rest."""
 
-    A table keeps the grain with which it was first written. The methods that take `rows` may read
-    them more than once, so costly ones are best materialized first.
-    """
+    def append(self, rows: DataFrame) -> None:
+        """Add `rows` without looking at their keys."""
+        self._writer(rows).mode("append").parquet(f"{self.path}/data")
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout):
-        self.spark = spark
-        self.pointer = Pointer(spark, path, f"a table of ({layout.schema})")
-        self.path = self.pointer.root
-        self.grain = Grain(self.pointer.current().state.get("grain", layout.grain))
-        self.layout = replace(layout, grain=self.grain)
+    def insert_new(self, rows: DataFrame) -> None:
+        """Add those of `rows` whose key is not stored yet."""
+        if touched := self.cells_of(rows):
+            self.append(rows.join(self.read(touched), self.layout.key, "left_anti"))
 
-    def companion(self, name: str, layout: Layout) -> KeyedTable:
-        """A table of the same grain inside this one's folder, for a job's own records."""
-        return KeyedTable(self.spark, f"{self.path}/{name}", replace(layout, grain=self.grain))
 
-    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
-        """The rows as they are now. Later writes do not change the frame."""
-        return self._read(self.partitions(), partitions)
+class KeyedTable(_Table):
+    """A table with a unique key, for one job at a time. It is empty until something is written.
 
-    def partitions(self) -> Folders:
-        """The partitions that hold rows, with their folders."""
-        return folders_of(self.pointer.current())
+    It keeps the filing with which it was first written. The methods that take `rows` read them more
+    than once, so costly ones are best materialized first.
+    """
 
-    def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions that `rows` fall into. The calendar bounds their number."""
-        return sorted(row[0] for row in rows.select(self.layout.partition()).distinct().collect())
+    def __init__(self, spark: SparkSession, path: str, layout: Layout):
+        super().__init__(spark, path, layout)
+        _, last = self._last_write()
+        if last:
+            if last["schema"] != layout.schema:
+                raise WrongFolderError(f"{self.path} holds another table, of ({last['schema']})")
+            grain, buckets = last["filing"]
+            self.layout = replace(layout, filing=Filing(Grain(grain), buckets))
+
+    def read(self, cells: Iterable[Cell] | None = None) -> DataFrame:
+        self._last_write()
+        return super().read(cells)
 
     def notes(self) -> dict:
         """What jobs have recorded together with their writes, such as how far they have come."""
-        return self.pointer.current().state.get("notes", {})
-
-    def record(self, notes: dict) -> None:
-        """Add notes without changing any row."""
-        version = self.pointer.current()
-        self._commit(version, folders_of(version), notes)
+        return self._last_write()[1].get("notes", {})
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, notes: dict | None = None) -> None:
         """Insert `rows`, which must be unique on the key, replacing those stored under it."""
-        self.merge(rows, lambda stored, new: overlay(stored, new, self.layout.key))
+        self.merge(rows, lambda stored, new: overlay(stored, new, self.layout.key), notes)
 
     def merge(
         self,
@@ -74,98 +104,48 @@ class KeyedTable:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         notes: dict | None = None,
     ) -> None:
-        """Replace the partitions that `rows` fall into by `combine(their stored rows, rows)`."""
-        self.rewrite(self.partitions_of(rows), lambda stored: combine(stored, rows), notes)
+        """Replace the cells that `rows` fall into by `combine(their stored rows, rows)`."""
+        if (touched := self.cells_of(rows)) or notes:
+            self.rewrite(touched, lambda stored: combine(stored, rows), notes)
 
     def rewrite(
-        self,
-        partitions: list[int],
-        change: Callable[[DataFrame], DataFrame],
-        notes: dict | None = None,
+        self, cells: list[Cell], change: Callable[[DataFrame], DataFrame], notes: dict | None = None
     ) -> None:
-        """Replace `partitions` by `change(their stored rows)`, which must stay within them."""
-        if not partitions and not notes:
-            return
-        version = self.pointer.current()
-        folders = folders_of(version)
-        written = self._write(change(self._read(folders, partitions))) if partitions else {}
-        if strays := sorted(set(written) - set(partitions)):
-            raise ValueError(f"rows for the partitions {strays} would hide those stored there")
-        kept = {part: held for part, held in folders.items() if part not in partitions}
-        self._commit(version, kept | written, notes)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the table."""
-        self._commit(self.pointer.current(), self._write(rows))
-
-    def append(self, rows: DataFrame) -> None:
-        """Add `rows` without looking at their keys and without shuffling them."""
-        version = self.pointer.current()
-        folders = folders_of(version)
-        for part, added in self._write(rows, gather=False).items():
-            folders[part] = self._uncrowded(part, folders.get(part, []) + added)
-        self._commit(version, folders)
-
-    def insert_new(self, rows: DataFrame) -> list[int]:
-        """Append those of `rows` whose key is not stored yet. Returns `partitions_of` them all."""
-        if touched := self.partitions_of(rows):
-            self.append(rows.join(self.read(touched), self.layout.key, "left_anti"))
-        return touched
-
-    def _read(self, folders: Folders, partitions: Iterable[int] | None = None) -> DataFrame:
-        wanted = folders if partitions is None else partitions
-        paths = [self.pointer.path(folder) for part in wanted for folder in folders.get(part, ())]
-        if not paths:
-            return no_rows(self.spark, self.layout.schema)
-        return self.spark.read.schema(self.layout.schema).parquet(*paths)
-
-    def _write(self, rows: DataFrame, gather: bool = True) -> Folders:
-        """Write files sorted by key, so that key filters skip row groups."""
-        folder, name = self.pointer.new_folder(), self.grain.value
-        filed = rows.to(self.layout.columns).withColumn(name, self.layout.partition())
-        if gather:
-            # Unlike a repartition, a rebalance gives a large partition as many tasks as it needs.
-            filed = filed.hint("rebalance", name)
-        in_order = filed.sortWithinPartitions(name, *self.layout.key)
-        in_order.write.partitionBy(name).parquet(self.pointer.path(folder))
-        return {
-            int(written.removeprefix(f"{name}=")): [f"{folder}/{written}"]
-            for written in files.list_folders(self.spark, self.pointer.path(folder))
+        """Replace `cells` by `change(their stored rows)`, which may also fill cells that are new."""
+        number, last = self._last_write()
+        draft, final = f"drafts/{uuid4().hex}", f"writes/{number + 1:010d}"
+        try:
+            self._writer(change(super().read(cells))).parquet(f"{self.path}/{draft}/new")
+        finally:
+            if self.folder.exists(final):
+                raise ConcurrentWriteError(f"{self.path} changed while this job was writing to it")
+        written = self.cells(f"{draft}/new")
+        replaced = {cell for cell in {*cells, *written} if self.folder.exists(f"data/{cell.folder}")}
+        if strays := sorted(replaced - set(cells)):
+            raise ValueError(f"rows for {strays} would hide those stored there")
+        write = {
+            "schema": self.layout.schema,
+            "filing": self.layout.filing,
+            "notes": last.get("notes", {}) | (notes or {}),
+            "replaced": sorted(cell.folder for cell in replaced),
+            "written": [cell.folder for cell in written] if self.folder.exists("data") else [""],
         }
-
-    def _uncrowded(self, part: int, folders: list[str]) -> list[str]:
-        older, newest = folders[:-_CROWD_FOLDERS], folders[-_CROWD_FOLDERS:]
-        sizes = (files.usage(self.spark, self.pointer.path(folder)).bytes for folder in newest)
-        if len(newest) < _CROWD_FOLDERS or sum(sizes) > _CROWD_BYTES:
-            return folders
-        return older + self._write(self._read({part: newest}))[part]
-
-    def _commit(self, since: Version, folders: Folders, notes: dict | None = None) -> None:
-        notes = since.state.get("notes", {}) | (notes or {})
-        self.pointer.move(since, {"grain": self.grain, "partitions": folders, "notes": notes})
-
-
-def folders_of(version: Version) -> Folders:
-    """Where a table's partitions lay at that version."""
-    return {int(part): held for part, held in version.state.get("partitions", {}).items()}
-
-
-def superseded_folders(spark: SparkSession, path: str) -> list[str]:
-    """The folders that the table at `path` and its companions no longer use.
-
-    Nothing is deleted here. A retention policy can remove them while no job uses the table.
-    """
-    pointer = Pointer(spark, path, kind=None)
-    version = pointer.current()
-    if "partitions" not in version.state:
-        return []
-    in_use = {folder for held in folders_of(version).values() for folder in held}
-    written = (
-        f"data/{write}/{partition}"
-        for write in files.list_folders(spark, pointer.path("data"))
-        for partition in files.list_folders(spark, pointer.path(f"data/{write}"))
-    )
-    superseded = [pointer.path(folder) for folder in written if folder not in in_use]
-    for name in files.list_folders(spark, pointer.root):
-        superseded += superseded_folders(spark, pointer.path(name))
-    return sorted(superseded)
+        self.folder.write_text(f"{draft}/write.json", json.dumps(write))
+        # From here on the write counts, whether or not this job lives to swap it in.
+        self.folder.rename(draft, final)
+        self._last_write()
+
+    def _last_write(self) -> tuple[int, dict]:
+        """Its number and what it says, once its cells have all been swapped in."""
+        if not (last := max(self.folder.names("writes"), default=None)):
+            return 0, {}
+        write = json.loads(self.folder.read_text(f"writes/{last}/write.json"))
+        if not self.folder.exists(f"writes/{last}/done"):
+            for cell in write["replaced"]:
+                if not self.folder.exists(f"writes/{last}/old/{cell}"):
+                    self.folder.rename(f"data/{cell}", f"writes/{last}/old/{cell}")
+            for cell in write["written"]:
+                if self.folder.exists(f"writes/{last}/new/{cell}"):
+                    self.folder.rename(f"writes/{last}/new/{cell}", f"data/{cell}")
+            self.folder.write_text(f"writes/{last}/done")
+        return int(last), write

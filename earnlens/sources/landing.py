@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earnlens.sources import files
+from earnlens.sources.files import Folder
 from earnlens.sources.schemas import INPUT_SCHEMAS
 
 # These inputs compress tenfold and are costly to parse.
@@ -45,7 +45,7 @@ class Landing:
 
     def read_optional(self, name: str) -> DataFrame:
         """Like `read`, but an input that has not landed has no rows."""
-        if name in self.supplied or files.exists(self.spark, self._path(name)):
+        if name in self.supplied or Folder(self.spark, self._path(name)).exists():
             return self.read(name)
         return no_rows(self.spark, INPUT_SCHEMAS[name])
 
@@ -71,7 +71,7 @@ class Landing:
 
     def _spread(self, name: str, rows: DataFrame) -> DataFrame:
         """Deal out an input whose scan would leave cores idle. A large one is never shuffled."""
-        landed = files.usage(self.spark, self._path(name))
+        landed = Folder(self.spark, self._path(name)).usage()
         wanted = min(self.spark.sparkContext.defaultParallelism, landed.bytes // _COSTLY_TASK_BYTES)
         scanning = max(landed.files, landed.bytes // _ROW_GROUP_BYTES)
         return rows.repartition(wanted) if wanted > scanning else rows
@@ -89,7 +89,7 @@ def read_seed_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     Content that is not UTF-8 is null. Spark skips empty files, so those count as missing.
     """
-    if not files.exists(spark, folder):
+    if not Folder(spark, folder).exists():
         return no_rows(spark, INPUT_SCHEMAS["ratio_files"])
     found = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
     return found.select(

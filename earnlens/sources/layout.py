@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
 from enum import StrEnum
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,44 +14,65 @@ from earnlens.functions.dates import utc_day
 
 
 class Grain(StrEnum):
-    """How much time a partition covers. Partitions are numbered yyyy or yyyymm.
-
-    An update rewrites whole partitions, so months suit a large table that streams update. Years
-    spare a small one hundreds of tiny files.
-    """
+    """How much time a period covers. Periods are numbered yyyy, yyyymm or yyyymmdd."""
 
     YEAR = "year"
     MONTH = "month"
+    DAY = "day"
+
+
+class Filing(NamedTuple):
+    """How a table is cut into cells: by period, and by a hash of its first key column.
+
+    An update rewrites the cells that it touches, so aim at no more than some 100 MB in each.
+    """
+
+    grain: Grain = Grain.YEAR
+    buckets: int = 4
 
-    def between(self, first: date, last: date) -> list[int]:
-        """The partitions that the days from `first` through `last` fall into."""
-        if self is Grain.YEAR:
-            return list(range(first.year, last.year + 1))
-        months = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
-        return [month // 12 * 100 + month % 12 + 1 for month in months]
+
+# Streams change a few recent rows at a time.
+BY_MONTH = Filing(Grain.MONTH)
+
+
+class Cell(NamedTuple):
+    """One partition of a table."""
+
+    period: int
+    bucket: int
+
+    @property
+    def folder(self) -> str:
+        return f"period={self.period}/bucket={self.bucket}"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, its key, and the day or instant by which a row is partitioned.
+    """A table's columns, its key, and the day or instant that gives a row its period.
 
-    Rows with one key must agree in that `time` column. Without one the table is one partition.
+    Rows with one key must agree in that `time` column. Without one, all rows are in period 0.
     """
 
     schema: str
     key: list[str]
     time: str | None = "date"
-    grain: Grain = Grain.YEAR
+    filing: Filing = Filing()
 
     @property
     def columns(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
-    def partition(self) -> Column:
-        """The number of a row's partition; 0 if it has no time."""
+    def cell_columns(self) -> dict[str, Column]:
+        """The `Cell` of a row."""
+        first_key = F.col(self.key[0]).cast(self.columns[self.key[0]].dataType)
+        bucket = F.pmod(F.xxhash64(first_key), F.lit(self.filing.buckets)).cast("int")
+        return {"period": F.zeroifnull(self._period()), "bucket": bucket}
+
+    def _period(self) -> Column:
         if self.time is None:
             return F.lit(0)
         is_instant = isinstance(self.columns[self.time].dataType, TimestampType)
         day = utc_day(self.time) if is_instant else F.col(self.time)
-        number = F.year(day) if self.grain is Grain.YEAR else F.year(day) * 100 + F.month(day)
-        return F.zeroifnull(number)
+        month = F.year(day) * 100 + F.month(day)
+        numbers = {Grain.YEAR: F.year(day), Grain.MONTH: month, Grain.DAY: month * 100 + F.day(day)}
+        return numbers[self.filing.grain]

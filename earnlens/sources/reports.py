@@ -4,51 +4,63 @@ from __future__ import annotations
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
+from datetime import datetime, timezone
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from earnlens.sources.pointer import Pointer
+from earnlens.sources.files import Folder, publishing
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
 class Reports:
-    """Sets of named Parquet reports. Every set is kept; `read` serves the newest."""
+    """Parquet reports in `<root>/<run time>/<name>`: those of `run_time`, or else of the last run."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.pointer = Pointer(spark, path, "reports")
+    spark: SparkSession
+    root: str
+    run_time: datetime | None = None
 
-    def publish(self, reports: dict[str, DataFrame]) -> None:
-        """Write the reports side by side, since few of them fill a cluster alone."""
-        version, folder = self.pointer.current(), self.pointer.new_folder()
+    def of_run(self, run_time: datetime) -> Reports:
+        return replace(self, run_time=run_time)
 
-        def write(name: str) -> int:
-            path = self.pointer.path(f"{folder}/{name}")
-            reports[name].write.parquet(path)
-            return self.spark.read.schema(reports[name].schema).parquet(path).count()
+    def run_times(self) -> list[datetime]:
+        """The runs that have left reports, oldest first."""
+        names = Folder(self.spark, self.root).names()
+        return [datetime.fromisoformat(name) for name in names if name[0].isdigit()]
 
-        with ThreadPoolExecutor(len(reports)) as pool:
-            writes = {
-                name: pool.submit(inheritable_thread_target(self.spark)(write), name)
-                for name in reports
-            }
-            sizes = {name: pending.result() for name, pending in writes.items()}
-        self.pointer.move(version, {"folder": folder, "reports": sizes})
+    def publish(self, reports: dict[str, DataFrame]) -> Reports:
+        """Replace this run's reports, or add a run at the present time. Returns that run's.
+
+        They are written side by side, since few of them fill a cluster alone.
+        """
+        run = self.of_run(self.run_time or datetime.now(timezone.utc))
+        with publishing(self.spark, run._folder(), "reports") as draft:
+            in_thread = inheritable_thread_target(self.spark)
+            with ThreadPoolExecutor(len(reports)) as pool:
+                writes = [
+                    pool.submit(in_thread(rows.write.parquet), f"{draft}/{name}")
+                    for name, rows in reports.items()
+                ]
+            for write in writes:
+                write.result()
+        return run
 
     def path(self, name: str) -> str:
-        """The folder of the newest report of this name."""
-        state = self.pointer.current().state
-        if name not in state.get("reports", ()):
-            raise FileNotFoundError(f"no report {name!r} under {self.pointer.root}")
-        return self.pointer.path(f"{state['folder']}/{name}")
+        return f"{self._folder()}/{name}"
 
     def read(self, name: str) -> DataFrame:
-        """The newest report of this name."""
         return self.spark.read.parquet(self.path(name))
 
-    def warn_of(self, name: str, what: str) -> None:
-        """Unless the report is empty, log how many rows it has and where to find them."""
-        if count := self.pointer.current().state["reports"][name]:
+    def warn_of(self, name: str, what: str, count: int | None = None) -> None:
+        """Unless the report is empty, log where it is and its `count` of rows, if need be counted."""
+        if count := self.read(name).count() if count is None else count:
             log.warning("%d %s; see %s", count, what, self.path(name))
+
+    def _folder(self) -> str:
+        run_time = self.run_time or max(self.run_times(), default=None)
+        if run_time is None:
+            raise FileNotFoundError(f"there are no reports under {self.root}")
+        return f"{self.root}/{run_time.astimezone(timezone.utc):%Y%m%dT%H%M%S.%fZ}"

@@ -27,7 +27,8 @@ INPUT_SCHEMAS = {
     "ticks": "tick_id bigint, ticker string, ts timestamp_ntz, price double, qty bigint",
     "raw_bars": (
         "bar_id bigint, ticker string, bar_ts timestamp, tz_name string, open double, "
-        "high double, low double, close double, adj_close double, volume bigint"
+        "high double, low double, close double, adj_close double, volume bigint, "
+        "dividends double, stock_splits double"
     ),
     "ratio_files": "ticker string, content string",
     "backup_pairs": "pair_id bigint, ticker string, date string, pe_ratio double",

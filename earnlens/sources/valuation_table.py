@@ -1,69 +1,107 @@
-"""The valuation table: its layout, its guarded writes and its reports."""
+"""The valuation table: its guarded writes, its reports and its names in SQL."""
 
 from __future__ import annotations
 
 from datetime import datetime
+from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earnlens.errors import ConstraintError, WrongFolderError
-from earnlens.operators.constraints import conform_to_schema, flag_repeated_keys, is_storable
-from earnlens.sources.keyed_table import Folders, KeyedTable
-from earnlens.sources.layout import Grain, Layout
-from earnlens.sources.pointer import Version
+from earnlens.analytics.views import SQL_VIEWS
+from earnlens.errors import ConcurrentWriteError, ConstraintError, NameTakenError, WrongFolderError
+from earnlens.operators import constraints
+from earnlens.session import materialize
+from earnlens.sources.files import Folder
+from earnlens.sources.keyed_table import KeyedTable
+from earnlens.sources.landing import no_rows
+from earnlens.sources.layout import Cell, Filing, Layout
 from earnlens.sources.reports import Reports
-from earnlens.sources.schemas import VALUATION_KEY, VALUATION_SCHEMA
-from earnlens.sources.sql_names import CatalogEntry, register_views
+from earnlens.sources.schemas import VALUATION_COLUMNS, VALUATION_KEY, VALUATION_SCHEMA
 
-_EXAMPLES = 5
-
-# The note by which every writer learns which entry of the catalog to keep current.
-_CATALOG_NAME = "catalog_name"
+# The property in which a view notes which table it shows.
+_SHOWN_TABLE = "earnlens.table"
+# No row falls into this cell. It holds a file without rows, from which SQL learns the columns.
+_SCHEMA_CELL = Cell(period=0, bucket=-1)
 
 
 class ValuationTable(KeyedTable):
-    """One row per ticker and date, partitioned by date and sorted by ticker within each file."""
+    """One row per ticker and date. `merge` and `rewrite` are for jobs that have checked their rows."""
 
-    def __init__(self, spark: SparkSession, path: str, grain: Grain = Grain.YEAR):
-        super().__init__(spark, path, Layout(VALUATION_SCHEMA, VALUATION_KEY, grain=grain))
+    def __init__(self, spark: SparkSession, path: str, filing: Filing = Filing()):
+        super().__init__(spark, path, Layout(VALUATION_SCHEMA, VALUATION_KEY, filing=filing))
 
     @classmethod
     def existing(cls, spark: SparkSession, path: str) -> ValuationTable:
         """The table at `path`. Fails if there is none, lest a mistyped path read as empty."""
         table = cls(spark, path)
-        if not table.pointer.current().number:
+        if not table.folder.exists("writes"):
             raise WrongFolderError(f"there is no valuation table at {table.path}")
         return table
 
-    def load(self, rows: DataFrame, run_time: datetime | None = None) -> None:
-        """Upsert `rows`, giving omitted columns their defaults. One bad row refuses them all."""
-        checked = flag_repeated_keys(conform_to_schema(rows, run_time), within=[])
-        broken = checked.where(~is_storable()).select(*VALUATION_KEY, "broken_rules")
-        if examples := broken.take(_EXAMPLES):
-            why = "; ".join(f"{ticker} {day}: {rules}" for ticker, day, rules in examples)
-            raise ConstraintError(f"nothing was written to {self.path}, because of {why}")
-        self.upsert(checked.drop("broken_rules"))
+    def load(
+        self, rows: DataFrame, run_time: datetime | None = None, notes: dict | None = None
+    ) -> None:
+        """Upsert `rows`, with NaN as null and omitted columns at their defaults.
+
+        One bad row refuses them all. Every bad one is then in the report `refused_rows` of `load`.
+        """
+        conformed = constraints.conform_to_schema(constraints.without_nan(rows), run_time)
+        checked = constraints.flag_repeated_keys(materialize(conformed), within=[])
+        broken = checked.where(~constraints.is_storable())
+        if not broken.isEmpty():
+            where = self.reports("load").publish({"refused_rows": broken}).path("refused_rows")
+            raise ConstraintError(f"nothing was written to {self.path}; see the rows in {where}")
+        super().upsert(checked.drop("broken_rules"), notes)
+
+    def upsert(self, rows: DataFrame, notes: dict | None = None) -> None:
+        """The same as `load`, so that no row gets in unchecked."""
+        self.load(rows, notes=notes)
 
     def reports(self, job: str) -> Reports:
         """The reports that `job` keeps about its writes to this table."""
         return Reports(self.spark, f"{self.path}/reports/{job}")
 
-    def _commit(self, since: Version, folders: Folders, notes: dict | None = None) -> None:
-        super()._commit(since, folders, notes)
-        name = self.notes().get(_CATALOG_NAME)
-        if name and (entry := CatalogEntry(name, self)).exists():
-            entry.follow(since)
+
+def read_valuations(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a table, without opening it for writing. A mistyped path does not read as empty."""
+    folder = Folder(spark, path)
+    last = max(folder.names("writes"), default=None)
+    if not last or VALUATION_SCHEMA not in folder.read_text(f"writes/{last}/write.json"):
+        raise WrongFolderError(f"there is no valuation table at {folder.path}")
+    if not folder.exists(f"writes/{last}/done"):
+        raise ConcurrentWriteError(f"a write to {folder.path} is unfinished; wait, or run it again")
+    return spark.read.schema(VALUATION_SCHEMA).parquet(f"{folder.path}/data").select(VALUATION_COLUMNS)
 
 
 def create_valuation_table(
-    spark: SparkSession, name: str, path: str, grain: Grain = Grain.YEAR
+    spark: SparkSession, name: str, path: str, filing: Filing = Filing()
 ) -> ValuationTable:
-    """Set up the table at `path` and publish it to SQL users as `name`, with both views.
+    """Set up the table at `path`, and publish it and its views to SQL users. Safe to repeat.
 
-    Safe to repeat: rows already stored stay. SQL users read; writes go through the jobs.
+    `name` is a view, so SQL cannot write to it and get round the table's rules. It lists the files
+    anew for every query, and so follows every write.
     """
-    table = ValuationTable(spark, path, grain)
-    CatalogEntry(name, table).create()
-    table.record({_CATALOG_NAME: name})
+    table = ValuationTable(spark, path, filing)
+    # Spark may redact a property that holds a path, so a digest stands for it.
+    identity = uuid5(NAMESPACE_URL, table.path).hex
+    if spark.catalog.tableExists(name):
+        if dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_SHOWN_TABLE) != identity:
+            raise NameTakenError(f"{name} names something other than {table.path}")
+    if not table.folder.exists("writes"):
+        table.rewrite([], lambda nothing: nothing)
+    if not table.folder.exists(f"data/{_SCHEMA_CELL.folder}/_SUCCESS"):
+        empty = no_rows(spark, VALUATION_SCHEMA).write.mode("append")
+        empty.parquet(f"{table.path}/data/{_SCHEMA_CELL.folder}")
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('{_SHOWN_TABLE}' = '{identity}') AS "
+        f"SELECT {', '.join(VALUATION_COLUMNS)} FROM parquet.`{table.path.replace('`', '``')}/data`"
+    )
     register_views(spark, name)
     return table
+
+
+def register_views(spark: SparkSession, name: str) -> None:
+    """Create or replace each of `SQL_VIEWS` as `<name>_<suffix>`."""
+    kind = "TEMPORARY VIEW" if spark.catalog.getTable(name).isTemporary else "VIEW"
+    for suffix, query in SQL_VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE {kind} {name}_{suffix} AS {query.format(table=name)}")

@@ -15,7 +15,7 @@ from earnlens.session import materialize
 from earnlens.settings import LIVE, UNAVAILABLE
 from earnlens.sources.keyed_table import KeyedTable
 from earnlens.sources.landing import Landing
-from earnlens.sources.layout import Grain, Layout
+from earnlens.sources.layout import BY_MONTH, Filing, Layout
 from earnlens.sources.schemas import VALUATION_KEY
 from earnlens.streaming.runner import start
 from earnlens.streaming.totals import add_once
@@ -34,17 +34,18 @@ _LAST_SEEN = Layout(
 
 
 def stream_monthly_bars(
-    landing: Landing, path: str, interval: str | None = None, grain: Grain = Grain.YEAR
+    landing: Landing, path: str, interval: str | None = None, filing: Filing = BY_MONTH
 ) -> StreamingQuery:
     """Keep the bars at `path` equal to the roll-up of all trades so far.
 
     A bar remembers its first and last trade, so a late trade corrects it without a recount.
     """
-    table = KeyedTable(landing.spark, path, replace(_PARTIAL_BARS, grain=grain))
+    table = KeyedTable(landing.spark, path, replace(_PARTIAL_BARS, filing=filing))
 
-    def apply(ticks: DataFrame) -> None:
+    def apply(ticks: DataFrame, number: int) -> None:
         add_once(
             prices.usable_ticks(ticks),
+            number,
             table,
             id_column="tick_id",
             day=F.col("ts").cast("date"),
@@ -61,7 +62,7 @@ def read_monthly_bars(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_live_valuations(
-    landing: Landing, path: str, interval: str | None = None, grain: Grain = Grain.YEAR
+    landing: Landing, path: str, interval: str | None = None, filing: Filing = BY_MONTH
 ) -> StreamingQuery:
     """Keep each ticker's last trade and last quote of every month at `path`.
 
@@ -69,9 +70,9 @@ def stream_live_valuations(
     sides, whereas the table holds one of each per ticker and month. Keeping the greater of two
     values needs no guard against copies or repeated batches.
     """
-    table = KeyedTable(landing.spark, path, replace(_LAST_SEEN, grain=grain))
+    table = KeyedTable(landing.spark, path, replace(_LAST_SEEN, filing=filing))
 
-    def apply(arrivals: DataFrame) -> None:
+    def apply(arrivals: DataFrame, _: int) -> None:
         trades = prices.usable_ticks(arrivals).select(
             *VALUATION_KEY, F.struct("ts", "tick_id", "price").alias("trade")
         )

@@ -1,40 +1,28 @@
-"""Streams that watch the quote feeds: their health, extreme valuations and sudden jumps."""
+"""Streams that watch the quote feeds: their health, and extreme valuations."""
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from earnlens.functions.dates import utc_day, utc_month
+from earnlens.functions.dates import utc_day
 from earnlens.operators import feeds
 from earnlens.operators.lookup import Lookup
-from earnlens.operators.quotes import (
-    FETCH_ORDER,
-    extract_live_ratio,
-    scan_quote_snapshots,
-    symbol_quotes,
-    triage_responses,
-)
-from earnlens.operators.selection import keep_last
+from earnlens.operators.quotes import scan_quote_snapshots, symbol_quotes, triage_responses
 from earnlens.session import materialize
 from earnlens.sources.keyed_table import KeyedTable
 from earnlens.sources.landing import Landing
-from earnlens.sources.layout import Grain, Layout
+from earnlens.sources.layout import BY_MONTH, Layout
 from earnlens.streaming.runner import start
 from earnlens.streaming.totals import add_once
 
-_QUOTE = "ticker string, snapshot_id bigint, fetched_at timestamp, pe_ratio double"
-_QUOTES = Layout(_QUOTE, key=["ticker", "snapshot_id"], time="fetched_at", grain=Grain.MONTH)
-_JUMPS = replace(_QUOTES, schema=f"{_QUOTE}, previous_snapshot_id bigint, previous_pe double")
 _HEALTH = Layout(
     "feed_id bigint, fetch_day date, responses bigint, ok bigint, no_response bigint, "
     "http_error bigint, not_json bigint, bad_body bigint, no_data bigint, alert boolean",
     key=["feed_id", "fetch_day"],
     time="fetch_day",
-    grain=Grain.MONTH,
+    filing=BY_MONTH,
 )
 _STATUS = Layout(
     "feed_id bigint, last_fetched_at timestamp, last_outcome string, last_ok_at timestamp, "
@@ -47,7 +35,7 @@ _ALERTS = Layout(
     "fetched_at timestamp, pe_ratio double",
     key=["ticker", "alert_day", "side"],
     time="alert_day",
-    grain=Grain.MONTH,
+    filing=BY_MONTH,
 )
 
 
@@ -55,9 +43,10 @@ def stream_feed_health(landing: Landing, path: str, interval: str | None = None)
     """Keep each feed's daily counts of outcomes at `path`. A late success clears an alert."""
     table = KeyedTable(landing.spark, path, _HEALTH)
 
-    def apply(responses: DataFrame) -> None:
+    def apply(responses: DataFrame, number: int) -> None:
         add_once(
             triage_responses(responses),
+            number,
             table,
             id_column="snapshot_id",
             day=utc_day("fetched_at"),
@@ -77,7 +66,7 @@ def stream_feed_status(landing: Landing, path: str, interval: str | None = None)
     """Keep at `path` which feeds are down right now. Spark's state holds one row per feed."""
     table = KeyedTable(landing.spark, path, _STATUS)
 
-    def apply(changed: DataFrame) -> None:
+    def apply(changed: DataFrame, _: int) -> None:
         table.upsert(materialize(changed))
 
     status = feeds.feed_status(scan_quote_snapshots(landing.stream("quote_responses")))
@@ -100,9 +89,10 @@ def stream_valuation_alerts(
     symbols = landing.read("symbols").select("symbol", "ticker")
     thresholds = Lookup(feeds.alert_thresholds(valuations).join(symbols, "ticker"))
 
-    def apply(responses: DataFrame) -> None:
+    def apply(responses: DataFrame, number: int) -> None:
         add_once(
             feeds.extreme_quotes(thresholds.join(symbol_quotes(responses), "symbol")),
+            number,
             table,
             id_column="snapshot_id",
             day=F.col("alert_day"),
@@ -116,49 +106,3 @@ def stream_valuation_alerts(
 def read_valuation_alerts(spark: SparkSession, path: str) -> DataFrame:
     """The alerts that `stream_valuation_alerts` keeps at `path`."""
     return KeyedTable(spark, path, _ALERTS).read()
-
-
-def stream_ratio_jumps(landing: Landing, path: str, interval: str | None = None) -> StreamingQuery:
-    """Keep the quotes that leap from their predecessor at `path`.
-
-    A late quote can add, change or withdraw flags, so all quotes are archived. Each batch judges
-    a ticker again only from its earliest new quote onward. Older months are not read: a table of
-    each month's closing quotes supplies the predecessor.
-    """
-    flags = KeyedTable(landing.spark, path, _JUMPS)
-    archive = flags.companion("quotes", _QUOTES)
-    closings = flags.companion("closing_quotes", _QUOTES)
-
-    def apply(responses: DataFrame) -> None:
-        quotes = extract_live_ratio(responses, landing.read("symbols"))
-        new = materialize(quotes.where("pe_ratio > 0"))
-        months = archive.insert_new(new)
-        if not months:
-            return
-        closings.rewrite(months, lambda held: _closing_quotes(held.unionByName(new)))
-
-        earlier = [month for month in archive.partitions() if month < months[0]]
-        affected = [month for month in archive.partitions() if month >= months[0]]
-        since = Lookup(new.groupBy("ticker").agg(F.min("fetched_at").alias("since")))
-        known = since.join(archive.read(affected).unionByName(closings.read(earlier)), "ticker")
-        predecessors = keep_last(known.where("fetched_at < since"), ["ticker"], FETCH_ORDER)
-        found = feeds.ratio_jumps(known.where("fetched_at >= since").unionByName(predecessors))
-        flags.rewrite(affected, lambda held: _settled(held, since).unionByName(found))
-
-    return start(landing.stream("quote_responses"), flags, "jumps", apply, interval)
-
-
-def read_ratio_jumps(spark: SparkSession, path: str) -> DataFrame:
-    """The flags that `stream_ratio_jumps` keeps at `path`."""
-    return KeyedTable(spark, path, _JUMPS).read()
-
-
-def _closing_quotes(quotes: DataFrame) -> DataFrame:
-    monthly = quotes.withColumn("month", utc_month("fetched_at"))
-    return keep_last(monthly, ["ticker", "month"], FETCH_ORDER)
-
-
-def _settled(flags: DataFrame, since: Lookup) -> DataFrame:
-    """The flags that no new quote can affect."""
-    compared = since.join(flags, "ticker", "left")
-    return compared.where("since IS NULL OR fetched_at < since").drop("since")

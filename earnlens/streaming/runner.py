@@ -14,10 +14,10 @@ def start(
     stream: DataFrame,
     table: KeyedTable,
     name: str,
-    apply: Callable[[DataFrame], None],
+    apply: Callable[[DataFrame, int], None],
     interval: str | None,
 ) -> StreamingQuery:
-    """Call `apply` with the new or changed rows of every batch.
+    """Call `apply` with the new or changed rows of every batch, and its number.
 
     Spark repeats the last batch after a stop, so applying it twice must be harmless. Progress is
     kept inside the table's folder, so the two cannot be mismatched. Without an `interval`, such
@@ -28,6 +28,6 @@ def start(
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{table.path}/streams/{name}")
         .trigger(**trigger)
-        .foreachBatch(lambda batch, _: apply(batch))
+        .foreachBatch(apply)
         .start()
     )

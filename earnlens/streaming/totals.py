@@ -12,17 +12,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earnlens.operators.lookup import Lookup
 from earnlens.session import materialize
-from earnlens.sources.keyed_table import KeyedTable
-from earnlens.sources.layout import Layout
+from earnlens.sources.keyed_table import Archive, KeyedTable
+from earnlens.sources.layout import Cell, Filing, Grain, Layout
 
-_LEDGER = Layout("day date, id bigint", key=["day", "id"], time="day")
-_COUNTED = "counted_after_ledger_version"
+_LEDGER = Layout("day date, id bigint", ["day", "id"], "day", Filing(Grain.MONTH, buckets=1))
+_COUNTED = "counted_batch"
 
 
 def add_once(
     rows: DataFrame,
+    batch_number: int,
     table: KeyedTable,
     *,
     id_column: str,
@@ -35,26 +35,23 @@ def add_once(
     Copies of a row must be equal. `summarise` turns rows into totals, and `combine` merges several
     totals of one key.
 
-    The table is written before the ledger, with a note of the ledger's version. If the batch is
+    The table is written before the ledger, with a note of the batch's number. If the batch is
     repeated after a stop between the two, that note shows that the table already has it.
     """
-    ledger = table.companion("counted_ids", _LEDGER)
-    version = ledger.pointer.current().number
+    ledger = Archive(table.spark, f"{table.path}/counted_ids", _LEDGER)
     new = materialize(rows.distinct()).withColumns({"day": day, "id": F.col(id_column)})
-    if ledger.partitions():
-        new = Lookup(_already_counted(new, ledger)).join(new, "id", "left_anti", hot_keys=False)
-    if table.notes().get(_COUNTED) != version:
+    if ledger.folder.exists():
+        new = new.join(_ids_of_same_days(new, ledger), "id", "left_anti")
+    if table.notes().get(_COUNTED) != batch_number:
         table.merge(
             materialize(summarise(new)),
             lambda held, more: combine(held.select(more.columns).union(more)),
-            notes={_COUNTED: version},
+            notes={_COUNTED: batch_number},
         )
     ledger.append(new)
 
 
-def _already_counted(batch: DataFrame, ledger: KeyedTable) -> DataFrame:
-    """The batch's ids that the ledger holds. For a small batch the ledger is not shuffled."""
-    partition_by_day = dict(batch.select("day", ledger.layout.partition()).distinct().collect())
-    nearby = ledger.read(set(partition_by_day.values()))
-    same_days = nearby.where(F.col("day").isin(list(partition_by_day))).select("id")
-    return Lookup(batch.select("id")).join(same_days, "id", "left_semi", hot_keys=False)
+def _ids_of_same_days(batch: DataFrame, ledger: Archive) -> DataFrame:
+    days = batch.select("day", *ledger.layout.cell_columns().values()).distinct().collect()
+    nearby = ledger.read({Cell(*cell) for _, *cell in days})
+    return nearby.where(F.col("day").isin([row.day for row in days])).select("id")

@@ -6,6 +6,7 @@ The newest row wins a key whenever it arrives, so these need no state beyond tab
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ from earnlens.operators.selection import keep_last, overlay
 from earnlens.operators.valuations import implied_eps
 from earnlens.session import materialize
 from earnlens.settings import LIVE, Run
-from earnlens.sources.keyed_table import KeyedTable
+from earnlens.sources.keyed_table import Archive, KeyedTable
 from earnlens.sources.landing import Landing
 from earnlens.sources.layout import Layout
 from earnlens.sources.schemas import INPUT_SCHEMAS, VALUATION_COLUMNS, VALUATION_KEY
@@ -44,7 +45,7 @@ def refresh_stream(
     window; without it the window follows the clock.
     """
 
-    def apply(responses: DataFrame) -> None:
+    def apply(responses: DataFrame, _: int) -> None:
         quotes = materialize(
             without_zeros(symbol_quotes(responses)).withColumn("date", utc_month("fetched_at"))
         )
@@ -69,7 +70,7 @@ def stream_staged_upserts(
 ) -> StreamingQuery:
     """Merge staged rows so that the latest `updated_at` wins, and quarantine each bad row."""
 
-    def apply(staged: DataFrame) -> None:
+    def apply(staged: DataFrame, _: int) -> None:
         checked = materialize(flag_broken_rules(staged))
         quarantine(table).insert_new(checked.where(~is_storable()))
         _merge_newest(checked.where(is_storable()), "row_id", table, upserts.newest_wins)
@@ -77,9 +78,9 @@ def stream_staged_upserts(
     return start(landing.stream("staged_rows"), table, "staged", apply, interval)
 
 
-def quarantine(table: ValuationTable) -> KeyedTable:
+def quarantine(table: ValuationTable) -> Archive:
     """The streamed rows that `table` refused, as they were sent and with the rules they break."""
-    return table.companion("quarantine", _QUARANTINE)
+    return Archive(table.spark, f"{table.path}/quarantine", _QUARANTINE)
 
 
 def _merge_newest(
@@ -93,14 +94,16 @@ def _merge_newest(
     The table has no column for the id that breaks ties in time, so a narrow side table remembers
     each key's winner. A repeated batch ties with itself there and is applied again.
     """
-    winners = table.companion(f"winners_by_{tie_break}", _WINNERS)
+    layout = replace(_WINNERS, filing=table.layout.filing)
+    winners = KeyedTable(table.spark, f"{table.path}/winners_by_{tie_break}", layout)
     order = ["updated_at", "sequence"]
     numbered = rows.select(*VALUATION_COLUMNS, F.col(tie_break).alias("sequence"))
     newest = materialize(prepare_for_storage(keep_last(numbered, VALUATION_KEY, order)))
-    touched = table.partitions_of(newest)
+    if not (touched := table.cells_of(newest)):
+        return
 
     held = winners.read(touched).select(*VALUATION_KEY, F.struct(order).alias("held"))
     unbeaten = F.isnull("held") | (F.col("held") <= F.struct(order))
-    winning = newest.join(held, VALUATION_KEY, "left").where(unbeaten)
+    winning = materialize(newest.join(held, VALUATION_KEY, "left").where(unbeaten))
     winners.rewrite(touched, lambda stored: overlay(stored, winning, VALUATION_KEY))
     table.rewrite(touched, lambda stored: rule(stored, winning))

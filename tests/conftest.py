@@ -1,12 +1,15 @@
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import count
 
 import pytest
 from pyspark.sql import SparkSession
 
 from earnlens.session import build_session
-from earnlens.sources.pointer import Pointer
+from earnlens.sources.files import Folder
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -56,18 +59,24 @@ def many_partitions(configure: Callable[[dict[str, str]], None]) -> None:
 
 
 @pytest.fixture
-def stop_at_commit(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
-    """Make the given commits, counted from 1, fail after their files have been written."""
-    move = Pointer.move
+def stop_at_rename(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
+    """Of the renames to a name that matches a pattern, make the given ones fail; the first is 1."""
+    rename = Folder.rename
 
-    def arm(*failing: int) -> None:
-        commits = iter(range(1, 10_000))
+    def arm(pattern: str, *failing: int) -> None:
+        matching = count(1)
 
-        def interrupted(self: Pointer, *args) -> None:
-            if next(commits) in failing:
+        def interrupted(self: Folder, name: str, new_name: str) -> None:
+            if re.fullmatch(pattern, new_name) and next(matching) in failing:
                 raise InterruptedError("stopped by the test")
-            move(self, *args)
+            rename(self, name, new_name)
 
-        monkeypatch.setattr(Pointer, "move", interrupted)
+        monkeypatch.setattr(Folder, "rename", interrupted)
 
     return arm
+
+
+@pytest.fixture
+def stop_at_commit(stop_at_rename: Callable[..., None]) -> Callable[..., None]:
+    """Make the given writes to tables, counted from 1, fail after their files have been written."""
+    return partial(stop_at_rename, r"writes/\d+")

@@ -21,6 +21,8 @@ from earnlens.sources.schemas import INPUT_SCHEMAS
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -87,6 +89,19 @@ def staged(
     return {"row_id": number, "batch_id": batch} | stored(ticker, when, ratio, **others)
 
 
+def files_by_cell(table: str | Path) -> dict[str, set[str]]:
+    """The names of the data files in each cell of the table at this local path."""
+    data = Path(str(table).removeprefix("file:")) / "data"
+    return {
+        str(cell.relative_to(data)): {file.name for file in cell.glob("*.parquet")}
+        for cell in data.glob("period=*/bucket=*")
+    }
+
+
+def changed_cells(before: dict[str, set[str]], after: dict[str, set[str]]) -> list[str]:
+    return sorted(cell for cell in before | after if before.get(cell) != after.get(cell))
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan as it was run, after adaptive execution has had its say."""
     result.collect()

@@ -57,17 +57,16 @@ def test_a_refused_run_exits_with_an_error(spark, tmp_path, command):
     assert ValuationTable(spark, f"{tmp_path}/table").read().isEmpty()
 
 
-def test_a_table_is_caught_up_corrected_and_lists_what_it_left_behind(
-    spark, tmp_path, command, capsys
-):
+def test_a_table_is_caught_up_corrected_and_repaired(spark, tmp_path, command):
     land(tmp_path, "staged_rows", [staged(1, 1, "A", "2025-01-01", 10)])
     release = {"ticker": "A", "date": "2025-02-01", "eps_ttm": 5, "published_on": "2025-02-09"}
     land(tmp_path, "published_eps", [release | {"release_id": 1}])
     where = " --inputs {tmp} --table {tmp}/table"
     assert command("catch-up --since 2025-02-01 --run-time 2025-02-10" + where) == 0
-    for job in ("revisions --output {tmp}/revisions", "upsert", "apply-eps"):
+    for job in ("revisions --output {tmp}/revisions", "upsert", "insert", "apply-eps"):
         assert command(job + where) == 0
     assert rows(ValuationTable(spark, f"{tmp_path}/table").read(), "pe_ratio") == [(10,), (20,)]
 
-    assert command("superseded --table {tmp}/table") == 0
-    assert capsys.readouterr().out.count("/year=2025\n") == 2
+    assert command("repair" + where) == 0
+    repaired = ValuationTable(spark, f"{tmp_path}/table").read()
+    assert rows(repaired, "eps_ttm", "pe_source") == [(5, "actual"), (10, "unavailable")]

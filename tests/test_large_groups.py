@@ -118,9 +118,9 @@ def test_results_hold_without_any_broadcast(spark, name, many_partitions, config
 
 def test_a_large_partition_is_written_by_several_tasks(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"})
-    table = KeyedTable(spark, str(tmp_path), Layout("id bigint, date date", ["id"]))
-    table.replace(spark.range(0, 20_000, numPartitions=4).withColumn("date", F.lit(month(0))))
-    assert len(table.partitions()) == 1 and len(table.read().inputFiles()) == 4
+    table = KeyedTable(spark, str(tmp_path), Layout("id bigint, date date", ["date", "id"]))
+    table.upsert(spark.range(0, 20_000, numPartitions=4).withColumn("date", F.lit(month(0))))
+    assert len(table.cells()) == 1 and len(table.read().inputFiles()) == 4
 
 
 def test_long_texts_count_against_a_broadcast(spark, monkeypatch):

@@ -8,19 +8,22 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from earnlens.errors import ConvergenceError
 from earnlens.models import (
     clusters,
     imputation,
     market_level,
+    markov,
     neighbours,
     outlook,
     peers,
     profiles,
     regimes,
+    regression,
     suspects,
     ticker_fits,
 )
-from earnlens.plans import sql
+from earnlens.plans import modelling, sql
 from earnlens.sources.landing import Landing
 from tests.support import assert_same, data_folder, day, frame, land, month, rows, run_sql, stored
 
@@ -155,13 +158,16 @@ def test_blocks_do_not_change_peer_correlations(spark, folder, table):
     assert_same(pairs, run_sql(folder, sql.statement("peer_comovement")))
 
 
-@pytest.mark.parametrize(("count", "least_recall"), [(4, 1.0), (50, 1.0), (1500, 0.9)])
-def test_neighbours_against_all_distances(spark, monkeypatch, count, least_recall):
+@pytest.mark.parametrize(
+    ("count", "options", "least_recall"),
+    [(4, {}, 1.0), (50, {"reach": 1.0}, 1.0), (50, {}, 0.9), (1500, {}, 0.9)],
+)
+def test_neighbours_against_all_distances(spark, monkeypatch, count, options, least_recall):
     monkeypatch.setattr(neighbours, "_TILE", 64)
     points = np.random.default_rng(1).normal(size=(count, 60)).cumsum(axis=1)
     points[: count // 3] = 0
     given = pa.table({"ticker": [str(n) for n in range(count)], "profile": list(points)})
-    found = neighbours.nearest_profiles(spark.createDataFrame(given), cell_size=60).toPandas()
+    found = neighbours.nearest_profiles(spark.createDataFrame(given), **options).nearest.toPandas()
 
     wanted = min(5, count - 1)
     distances = np.array([np.linalg.norm(points - point, axis=1) for point in points])
@@ -210,7 +216,7 @@ def test_risk_ranks_later_deratings(table):
     assert found.risk.between(0, 1).all()
     hits, misses = (found.risk[found.derated == outcome].to_numpy() for outcome in (True, False))
     area = (1 + np.sign(hits[:, None] - misses).mean()) / 2
-    assert area > 0.7 and metrics["area_under_roc"] == pytest.approx(area, abs=1e-3)
+    assert area > 0.7 and metrics["area_under_roc"] == pytest.approx(area, abs=1e-12)
 
 
 @pytest.mark.parametrize(
@@ -272,6 +278,9 @@ def test_planted_errors_score_high_and_real_moves_do_not(spark):
         if ticker == "A":
             # Mistakes made up for the test: two slipped points, a lost value and a stray sign.
             ratios[[10, 25, 40, 55]] *= [10, 0.1, 0, -1]
+        if ticker == "B":
+            # Made up too: a value copied on for three months while the price hardly moves.
+            closes[61:64], ratios[61:64] = closes[60] * np.array([1.01, 1.02, 1.01]), ratios[60]
         records += [stored(ticker, month(n), ratios[n], close=closes[n]) for n in range(120)]
         releases += [
             {"release_id": n, "ticker": ticker, "date": month(n), "published_on": month(n + 1)}
@@ -289,4 +298,68 @@ def test_planted_errors_score_high_and_real_moves_do_not(spark):
         ("A", month(25), "spike"),
         ("A", month(40), "zero_or_wrong_sign"),
         ("A", month(55), "zero_or_wrong_sign"),
+        *(("B", month(n), "frozen") for n in (61, 62, 63)),
     ]
+
+
+def test_closest_peers_are_the_best_of_all_pairs(spark, folder, table):
+    best = peers.closest_peers(table, Landing(spark, folder).read("symbols"), block_size=4)
+    assert_same(best, run_sql(folder, sql.statement("closest_peers")))
+
+
+def test_no_profiles_have_no_neighbours(spark):
+    recent = profiles.recent_profiles(series(spark, 2020, short=[5, 6]))
+    assert neighbours.nearest_profiles(recent).nearest.isEmpty()
+
+
+@pytest.mark.parametrize("count", [2, 29, 30])
+@pytest.mark.parametrize("family", ["gaussian", "binomial"])
+def test_few_examples_are_fitted_like_many(spark, count, family):
+    examples = spark.range(count).withColumn("x", (F.col("id") % 2).cast("double"))
+    fitted = regression.fit_predictor(examples, [F.col("x"), F.lit(0.0)], F.col("x"), family)
+    (_, low), (_, high) = rows(examples.select("x", fitted).distinct())
+    assert high - low > 0.9
+
+
+def test_a_ticker_that_never_derated_has_a_low_risk(spark):
+    risks, _ = outlook.derating_risk(series(spark, 2008, steady=[20] * 121))
+    # Nine years of outcomes, none of them a derating.
+    assert rows(risks, "risk") == [(pytest.approx(0.5 / 109),)]
+
+
+def test_a_model_without_examples_says_so(spark, caplog):
+    outlook.derating_risk(series(spark, 2020, new=[12.5]))
+    assert "no labelled row" in caplog.text
+
+
+def test_a_named_model_publishes_its_test_error(spark, folder):
+    modelling.ratio_forecast(spark, folder)
+    metrics = dict(rows(modelling.model_reports(spark, "ratio_forecast").read("metrics")))
+    assert 0 < metrics["error"] < metrics["no_change_error"] < metrics["test_rows"]
+
+
+@pytest.mark.parametrize("model", [regimes.market_regimes, regimes.ticker_regimes])
+def test_every_priced_month_has_a_state_whatever_its_ratio(spark, model):
+    moves = np.repeat([0, -0.2, 0, 0.1, 0, -0.2, 0], [20, 4, 20, 8, 20, 4, 20])
+    closes = 1000 * np.exp((moves + np.random.default_rng(3).normal(0, 0.01, len(moves))).cumsum())
+    ratios = list(closes / 40)
+    # The second slump has no ratio at first, and then one that is off by ten.
+    ratios[72:75] = [None, None, 10 * ratios[74]]
+    records = [stored("A", month(n), ratios[n], close=close) for n, close in enumerate(closes)]
+    found = rows(model(frame(spark, "stored_valuations", records)), "date", "state", "ratio_move")
+    assert [row[0] for row in found] == list(map(month, range(len(closes))))
+    assert [row[1:] for row in found[72:76]] == [("crash", None)] * 4
+
+
+@pytest.mark.parametrize("module", [markov, suspects, clusters, regression])
+def test_no_fit_stops_short_in_silence(spark, monkeypatch, module):
+    read = Landing(spark, data_folder("sf0.01")).read
+    fits = {
+        markov: regimes.market_regimes,
+        suspects: lambda t: suspects.suspect_ratio_scores(t, read("published_eps"), read("symbols")),
+        clusters: clusters.valuation_profile_clusters,
+        regression: outlook.derating_risk,
+    }
+    monkeypatch.setattr(module, "_MAX_STEPS", 1)
+    with pytest.raises(ConvergenceError):
+        fits[module](read("stored_valuations"))

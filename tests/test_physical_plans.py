@@ -30,7 +30,6 @@ def plan(spark, configure):
         "recent_yoy",
         "return_decomposition",
         "rolling_valuation_bands",
-        "valuation_dashboard",
         "valuation_drawdowns",
         "valuation_regime_spans",
         "year_over_year",
@@ -43,6 +42,12 @@ def test_one_shuffle_and_no_python(plan, name):
     assert not re.search("Python|Cartesian|NestedLoop", text)
 
 
+def test_the_dashboard_shuffles_the_table_and_the_symbols_once_each(plan):
+    text = plan("valuation_dashboard")
+    assert re.findall(r"\bExchange (\w+)", text) == ["hashpartitioning"] * 2
+    assert text.count("FileScan") == 2 and not re.search("Python|Cartesian|NestedLoop", text)
+
+
 @pytest.mark.parametrize(
     ("name", "pushed"),
     [

@@ -7,12 +7,23 @@ import pytest
 from earnlens.analytics import percentiles, views
 from earnlens.errors import NoPricesError
 from earnlens.jobs import catch_up
-from earnlens.jobs.refresh import dry_run, refresh
+from earnlens.jobs.refresh import backfill, dry_run, refresh
 from earnlens.settings import Run
 from earnlens.sources.landing import Landing
-from earnlens.sources.layout import Grain
+from earnlens.sources.layout import BY_MONTH
 from earnlens.sources.valuation_table import ValuationTable
-from tests.support import bar, day, frame, land, response, rows, stored, utc
+from tests.support import (
+    bar,
+    changed_cells,
+    day,
+    files_by_cell,
+    frame,
+    land,
+    response,
+    rows,
+    stored,
+    utc,
+)
 
 RUN = Run(utc("2024-03-15T06:00"))
 
@@ -84,9 +95,9 @@ def test_everyday_questions(table):
 
 
 def test_monthly_partitions_hold_the_same_rows(spark, landing, table, tmp_path, caplog):
-    monthly = ValuationTable(spark, str(tmp_path), Grain.MONTH)
+    monthly = ValuationTable(spark, str(tmp_path), BY_MONTH)
     refresh(landing, monthly, RUN)
-    assert len(monthly.partitions()) == len(MONTHS)
+    assert len(monthly.cells()) == len(MONTHS)
     assert rows(monthly.read()) == rows(table.read())
     assert "3 priced months have no ratio" in caplog.text
 
@@ -102,7 +113,7 @@ def test_restart_after_a_stop_keeps_refused_and_old_rows(
     held = frame(spark, "stored_valuations", untouched)
     target = ValuationTable(spark, str(tmp_path))
     target.upsert(held)
-    stop_at_commit(2)
+    stop_at_commit(1)
     with pytest.raises(InterruptedError):
         refresh(landing, target, RUN)
     assert rows(target.read()) == rows(held)
@@ -146,15 +157,15 @@ def test_catch_up_resumes_with_the_first_unfinished_run(spark, landing, tmp_path
         (february, "A", "written", 1, 5, 0, 6),
         (february, "BAD", "refused", 0, 0, 0, 1),
     ]
-    stop_at_commit(4)
+    stop_at_commit(2)
     with pytest.raises(InterruptedError):
         catch_up.catch_up(landing, target, *missed)
     assert rows(catch_up.run_log(target)) == log[:2]
 
     catch_up.catch_up(landing, target, *missed)
-    finished = target.pointer.current()
+    finished = target.folder.names("writes")
     catch_up.catch_up(landing, target, *missed)
-    assert target.pointer.current() == finished
+    assert target.folder.names("writes") == finished
     assert rows(catch_up.run_log(target)) == log
 
 
@@ -165,3 +176,61 @@ def test_catch_up_can_preserve_known_ratios_and_leaves_reports(spark, landing, t
     assert rows(catch_up.run_log(target), "ticker", "ratios_erased") == [("A", 0), ("BAD", 0)]
     assert rows(target.read().where("date = '2023-04-01'"), "pe_ratio") == [(7,)]
     assert rows(target.reports("refresh").read("refused_rows"), "ticker") == [("BAD",)] * 2
+
+
+def test_every_missed_run_keeps_the_rows_that_it_refused(spark, tmp_path):
+    # The bar without a close leaves the one-year window between the two runs.
+    land(tmp_path, "raw_bars", [bar(1, "A", "2023-03-01", None), bar(2, "A", "2024-01-01")])
+    target = ValuationTable(spark, str(tmp_path / "table"))
+    now = Run(utc("2024-04-02"), years=1)
+    catch_up.catch_up(Landing(spark, str(tmp_path)), target, day("2024-03-01"), now)
+    march, april = utc("2024-03-01T06:00"), utc("2024-04-01T06:00")
+    log = rows(catch_up.run_log(target), "run_ts", "status")
+    assert log == [(march, "refused"), (april, "written")]
+    refused = [target.reports("refresh").of_run(run).read("refused_rows") for run in (march, april)]
+    assert [rows(kept, "broken_rules") for kept in refused] == [[([],), (["null_close"],)], []]
+
+
+def test_run_reports_the_extent_of_each_series(table):
+    first, last = day("2022-12-01"), day("2024-03-01")
+    bars, bad_bars = (7, day("2023-01-01"), last), (2, day("2024-01-01"), day("2024-02-01"))
+    assert rows(table.reports("refresh").read("run")) == [
+        (RUN.time, "A", "written", *bars, 7, first, last, 7, first, last, "csv", 26, 6, 7),
+        (RUN.time, "BAD", "refused", *bad_bars, 0, None, None, 0, None, None, None, None, 0, 0),
+    ]
+
+
+def test_refreshing_one_ticker_leaves_the_other_buckets_alone(spark, landing, tmp_path):
+    target = ValuationTable(spark, str(tmp_path))
+    others = [stored(f"T{n}", f"{year}-01-01") for n in range(20) for year in (2010, 2023, 2024)]
+    target.upsert(frame(spark, "stored_valuations", others))
+    before = files_by_cell(tmp_path)
+    refresh(landing, target, Run(RUN.time, tickers=("A",)))
+    own = target.cells_of(target.read().where("ticker = 'A'"))
+    assert changed_cells(before, files_by_cell(tmp_path)) == [cell.folder for cell in own]
+    assert (len(own), len(before)) == (2, 12)
+
+
+def test_backfill_refuses_restarts_and_needs_a_usable_trade(spark, tmp_path, stop_at_commit):
+    trades = [("A", "01-02", 10), ("A", "01-09", 30), ("A", "01-20", 20), ("A", "03-16", 99)]
+    trades += [("HUGE", "01-05", 5), ("HUGE", "02-05", 1e10), ("FREE", "01-01", 0)]
+    ticks = [
+        {"tick_id": n, "ticker": ticker, "ts": f"2024-{when}", "price": price, "qty": 2}
+        for n, (ticker, when, price) in enumerate(trades)
+    ]
+    land(tmp_path, "ticks", [*ticks, ticks[0]])
+    land(tmp_path, "backup_pairs", [{"pair_id": 1, "ticker": "A", "date": "2024-01-01", "pe_ratio": 8}])
+    landing, target = Landing(spark, str(tmp_path)), ValuationTable(spark, str(tmp_path / "table"))
+
+    with pytest.raises(NoPricesError):
+        backfill(landing, target, Run(utc("2024-01-01")))
+    assert not (tmp_path / "table").exists()
+
+    stop_at_commit(1)
+    with pytest.raises(InterruptedError):
+        backfill(landing, target, RUN)
+    assert target.read().isEmpty()
+    reports = backfill(landing, target, RUN)
+    assert rows(target.read()) == [(day("2024-01-01"), "A", 10, 30, 10, 20, 6, 8, 2.5, "seed", RUN.time)]
+    refused = rows(reports.read("refused_rows").selectExpr("ticker", "size(broken_rules)"))
+    assert refused == [("HUGE", 0), ("HUGE", 4)]

@@ -1,6 +1,7 @@
 """Streams fed in shuffled instalments, stopped and restarted, against the batch result."""
 
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -10,14 +11,17 @@ from pyspark.errors import StreamingQueryException
 from earnlens.operators import lookup
 from earnlens.plans import sql
 from earnlens.settings import DEFAULT_RUN
+from earnlens.sources.keyed_table import Archive
 from earnlens.sources.landing import Landing
-from earnlens.sources.layout import Grain
+from earnlens.sources.layout import BY_MONTH
 from earnlens.sources.valuation_table import ValuationTable
-from earnlens.streaming import bars, monitors, upserts
+from earnlens.streaming import bars, jumps, monitors, upserts
 from tests.support import (
     assert_same,
     bar,
+    changed_cells,
     data_folder,
+    files_by_cell,
     frame,
     land,
     response,
@@ -39,13 +43,32 @@ def path(tmp_path):
 
 
 @pytest.fixture
-def deliver(tmp_path, stop_at_commit):
+def stop_at_append(monkeypatch):
+    """Make one append to an archive, counted from 1, fail when it has added some of its rows."""
+    append = Archive.append
+
+    def arm(failing):
+        appends = count(1)
+
+        def interrupted(self, rows):
+            stops = next(appends) == failing
+            append(self, rows.limit(3) if stops else rows)
+            if stops:
+                raise InterruptedError("stopped by the test")
+
+        monkeypatch.setattr(Archive, "append", interrupted)
+
+    return arm
+
+
+@pytest.fixture
+def deliver(tmp_path, stop_at_commit, stop_at_append):
     """Land the tables at rest, and return a function that feeds a stream the others in halves."""
     source = data_folder("sf0.001")
     for name in ("symbols", "raw_bars", "stored_valuations"):
         land(tmp_path, name, pq.read_table(f"{source}/{name}.parquet"))
 
-    def run(start, *streamed, failing_commit=1):
+    def run(start, *streamed, failing_commit=1, failing_append=None):
         for half in (0, 1):
             for name in streamed:
                 whole = pq.read_table(f"{source}/{name}.parquet")
@@ -54,7 +77,7 @@ def deliver(tmp_path, stop_at_commit):
                 if name != "staged_rows":
                     land(tmp_path, name, whole.take(order[:20]))
             if half:
-                stop_at_commit(failing_commit)
+                stop_at_append(failing_append) if failing_append else stop_at_commit(failing_commit)
                 with pytest.raises(StreamingQueryException, match="stopped by the test"):
                     start().awaitTermination()
             start().awaitTermination()
@@ -67,7 +90,7 @@ def expected(name):
 
 
 def test_monthly_bars(spark, landing, path, deliver):
-    deliver(lambda: bars.stream_monthly_bars(landing, path), "ticks", failing_commit=2)
+    deliver(lambda: bars.stream_monthly_bars(landing, path), "ticks", failing_append=1)
     assert_same(bars.read_monthly_bars(spark, path), expected("monthly_ohlcv"))
 
 
@@ -79,7 +102,7 @@ def test_copies_in_later_batches_of_one_run_count_once(spark, path, tmp_path, mo
     for instalment in ([last], [last, first], [first]):
         land(tmp_path, "ticks", instalment)
     file_by_file = Landing(spark, str(tmp_path), bytes_per_batch=1)
-    stream = bars.stream_monthly_bars(file_by_file, path, grain=Grain.MONTH)
+    stream = bars.stream_monthly_bars(file_by_file, path)
     stream.awaitTermination()
     assert len(stream.recentProgress) == 3
     assert rows(bars.read_monthly_bars(spark, path), "open", "close", "volume") == [(1, 2, 20)]
@@ -104,10 +127,10 @@ def test_live_valuations_with_symbols_too_many_to_broadcast(
     assert_same(bars.read_live_valuations(spark, path), expected("stream_live_valuations"))
 
 
-@pytest.mark.parametrize("commit", [1, 2])
-def test_feed_health(spark, landing, path, deliver, commit):
+@pytest.mark.parametrize("append", [None, 1])
+def test_feed_health(spark, landing, path, deliver, append):
     start = partial(monitors.stream_feed_health, landing, path)
-    deliver(start, "quote_responses", failing_commit=commit)
+    deliver(start, "quote_responses", failing_append=append)
     assert_same(monitors.read_feed_health(spark, path), expected("stream_feed_health"))
 
 
@@ -137,13 +160,13 @@ def test_valuation_alerts(spark, landing, path, deliver):
 
 
 def test_ratio_jumps(spark, landing, path, deliver):
-    deliver(lambda: monitors.stream_ratio_jumps(landing, path), "quote_responses", failing_commit=3)
-    assert_same(monitors.read_ratio_jumps(spark, path), expected("stream_ratio_jumps"))
+    deliver(lambda: jumps.stream_ratio_jumps(landing, path), "quote_responses", failing_append=2)
+    assert_same(jumps.read_ratio_jumps(spark, path), expected("stream_ratio_jumps"))
 
 
 def test_refresh(spark, landing, path, deliver):
     table = ValuationTable(spark, path)
-    table.replace(landing.read("stored_valuations"))
+    table.upsert(landing.read("stored_valuations"))
     start = partial(upserts.refresh_stream, landing, table, DEFAULT_RUN)
     deliver(start, "quote_responses", failing_commit=2)
     assert_same(table.read(), expected("refresh_stream"))
@@ -151,7 +174,7 @@ def test_refresh(spark, landing, path, deliver):
 
 def test_staged_upserts(spark, landing, path, deliver):
     table = ValuationTable(spark, path)
-    table.replace(landing.read("stored_valuations"))
+    table.upsert(landing.read("stored_valuations"))
     deliver(lambda: upserts.stream_staged_upserts(landing, table), "staged_rows", failing_commit=2)
     assert_same(table.read(), expected("stream_staged_upserts"))
     violations = expected("constraint_violations").to_pylist()
@@ -164,8 +187,8 @@ def test_late_quote_withdraws_a_flag_months_later(spark, landing, path, tmp_path
     def arrive(*quotes):
         sent = [response(n, when, {"index": "X", "pe": ratio}) for n, when, ratio in quotes]
         land(tmp_path, "quote_responses", sent)
-        monitors.stream_ratio_jumps(landing, path).awaitTermination()
-        flags = monitors.read_ratio_jumps(spark, path)
+        jumps.stream_ratio_jumps(landing, path).awaitTermination()
+        flags = jumps.read_ratio_jumps(spark, path)
         return rows(flags, "snapshot_id", "previous_snapshot_id")
 
     land(tmp_path, "symbols", [{"ticker": "A", "symbol": "X"}])
@@ -178,7 +201,7 @@ def test_late_quote_withdraws_a_flag_months_later(spark, landing, path, tmp_path
 def test_ties_in_time_are_settled_by_id_across_batches(spark, landing, path, tmp_path):
     table = ValuationTable(spark, path)
     held = [stored("A", "2025-01-01", 1), stored("B", "2025-01-01", 1, updated_at="2025-06-01")]
-    table.replace(frame(spark, "stored_valuations", held))
+    table.upsert(frame(spark, "stored_valuations", held))
     for number in (20, 10):
         sent = [staged(number + n, 1, t, "2025-01-01", number) for n, t in enumerate("AB")]
         land(tmp_path, "staged_rows", sent)
@@ -190,7 +213,7 @@ def test_only_a_newer_live_row_resists_a_quote(spark, landing, path, tmp_path):
     table = ValuationTable(spark, path)
     labels = ("live", "seed")
     held = [stored(t, "2025-01-01", 1, pe_source=t, updated_at="2025-02-01") for t in labels]
-    table.replace(frame(spark, "stored_valuations", held))
+    table.upsert(frame(spark, "stored_valuations", held))
     land(tmp_path, "symbols", [{"ticker": ticker, "symbol": "X"} for ticker in (*labels, "no bar")])
     land(tmp_path, "raw_bars", [bar(1, "live", "2025-01-01"), bar(2, "seed", "2025-01-01")])
     fitting, overflowing = ({"index": "X", "pe": ratio} for ratio in (25, 1e-9))
@@ -198,3 +221,40 @@ def test_only_a_newer_live_row_resists_a_quote(spark, landing, path, tmp_path):
     land(tmp_path, "quote_responses", sent)
     upserts.refresh_stream(landing, table, DEFAULT_RUN).awaitTermination()
     assert rows(table.read(), "ticker", "pe_ratio") == [("live", 1), ("seed", 25)]
+
+
+def test_one_streamed_row_rewrites_one_cell(spark, landing, path, tmp_path):
+    table = ValuationTable(spark, path, BY_MONTH)
+    held = [stored(f"T{n}", f"2025-0{month}-01", 1) for n in range(20) for month in (1, 2)]
+    table.upsert(frame(spark, "stored_valuations", held))
+    before = files_by_cell(path)
+    land(tmp_path, "staged_rows", [staged(1, 1, "T7", "2025-02-01", 2)])
+    upserts.stream_staged_upserts(landing, table).awaitTermination()
+    assert (len(changed_cells(before, files_by_cell(path))), len(before)) == (1, 8)
+    assert rows(table.read().where("pe_ratio = 2"), "ticker") == [("T7",)]
+
+
+def test_a_late_quote_touches_only_its_own_cell_and_its_successors(
+    spark, landing, path, tmp_path, monkeypatch
+):
+    def arrive(*quotes):
+        sent = [response(n, f"2025-0{n}-05", {"index": "X", "pe": ratio}) for n, ratio in quotes]
+        land(tmp_path, "quote_responses", sent)
+        jumps.stream_ratio_jumps(landing, path).awaitTermination()
+        return files_by_cell(path)
+
+    land(tmp_path, "symbols", [{"ticker": "A", "symbol": "X"}])
+    before = arrive((1, 10), (2, 20), (4, 40), (5, 80), (6, 160))
+    read, opened = Archive.read, set()
+
+    def watched(self, cells):
+        cells = list(cells)
+        opened.update(cell.period for cell in cells if self.path.endswith("/quotes"))
+        return read(self, cells)
+
+    monkeypatch.setattr(Archive, "read", watched)
+    changed = changed_cells(before, arrive((3, 39)))
+    assert [cell.split("/")[0] for cell in changed] == ["period=202503", "period=202504"]
+    assert opened == {20250205, 20250305, 20250405}
+    flags = rows(jumps.read_ratio_jumps(spark, path), "snapshot_id", "previous_snapshot_id")
+    assert flags == [(2, 1), (3, 2), (5, 4), (6, 5)]

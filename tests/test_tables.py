@@ -1,20 +1,35 @@
 import json
+import math
 from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from earnlens.errors import ConcurrentWriteError, ConstraintError, NameTakenError, WrongFolderError
 from earnlens.jobs.migrate import migrate
+from earnlens.operators.selection import overlay
 from earnlens.plans import storage
 from earnlens.settings import DEFAULT_RUN, DEFAULT_TICKER
 from earnlens.sources import exports, keyed_table
-from earnlens.sources.layout import Grain, Layout
+from earnlens.sources.layout import Filing, Grain, Layout
+from earnlens.sources.reports import Reports
 from earnlens.sources.schemas import VALUATION_COLUMNS
-from earnlens.sources.sql_names import CatalogEntry
-from earnlens.sources.valuation_table import ValuationTable
-from tests.support import assert_same, data_folder, day, frame, rows, run_sql, stored
+from earnlens.sources.valuation_table import ValuationTable, read_valuations
+from tests.support import (
+    assert_same,
+    changed_cells,
+    data_folder,
+    day,
+    files_by_cell,
+    frame,
+    month,
+    rows,
+    run_sql,
+    staged,
+    stored,
+    utc,
+)
 
 
 @pytest.fixture
@@ -34,14 +49,37 @@ def ratios(result):
     return [ratio for *_, ratio in rows(result, "ticker", "date", "pe_ratio")]
 
 
-def test_upsert_rewrites_only_the_years_it_touches(table, valuations):
-    before, snapshot = table.partitions(), table.read()
+def cells_of_2024(table):
+    return [cell for cell in table.cells() if cell.period == 2024]
+
+
+def test_upsert_rewrites_only_the_cells_it_touches(spark, table, valuations):
+    table.upsert(valuations(*(stored(f"T{n:02}", "2024-01-01", 9) for n in range(20))))
+    before = files_by_cell(table.path)
+    assert len(cells_of_2024(table)) == Filing().buckets
     table.upsert(valuations(stored("A", "2024-01-01"), stored("C", "2025-01-01", 5)))
-    assert ratios(table.read()) == [1, None, 3, 5]
-    assert table.partitions()[2023] == before[2023]
-    assert ratios(snapshot) == [1, 2, 3]
-    superseded = keyed_table.superseded_folders(table.spark, table.path)
-    assert superseded == [f"{table.path}/{before[2024][0]}"]
+    changed = changed_cells(before, files_by_cell(table.path))
+    assert [cell.split("/")[0] for cell in changed] == ["period=2024", "period=2025"]
+    for reader in (table.read(), spark.read.parquet(f"{table.path}/data")):
+        assert ratios(reader) == [1, None, 3, 5] + [9] * 20
+
+
+def test_overlay_starts_no_job(spark):
+    broken = spark.range(1).where(F.raise_error("computed too early").isNull())
+    assert overlay(spark.range(3), broken, ["id"]).columns == ["id"]
+
+
+@pytest.mark.parametrize("rename", [1, 2, 3, 4])
+def test_a_stop_during_the_swap_is_made_good_by_the_next_job(
+    spark, table, valuations, stop_at_rename, rename
+):
+    stop_at_rename(".*/bucket=.*", rename)
+    with pytest.raises(InterruptedError):
+        table.upsert(valuations(stored("A", "2023-01-01", 7), stored("A", "2024-01-01", 8)))
+    with pytest.raises(ConcurrentWriteError, match="unfinished"):
+        read_valuations(spark, table.path)
+    assert ratios(ValuationTable(spark, table.path).read()) == [7, 8, 3]
+    assert ratios(read_valuations(spark, table.path)) == [7, 8, 3]
 
 
 def test_a_stopped_write_changes_nothing(spark, table, valuations, stop_at_commit):
@@ -61,37 +99,36 @@ def test_the_slower_of_two_writers_is_refused(spark, table, valuations):
         return held
 
     with pytest.raises(ConcurrentWriteError):
-        table.rewrite([2024], overtaken)
+        table.rewrite(cells_of_2024(table), overtaken)
     assert ratios(table.read()) == [1, 2, 9]
 
 
 def test_a_partition_can_be_emptied(table):
-    table.rewrite([2024], lambda held: held.limit(0))
+    table.rewrite(cells_of_2024(table), lambda held: held.limit(0))
     assert ratios(table.read()) == [1]
 
 
 def test_a_rewrite_may_not_stray_from_its_partitions(table, valuations):
+    stray = valuations(stored("A", "2023-06-01"))
     with pytest.raises(ValueError, match="2023"):
-        table.rewrite([2024], lambda held: held.union(valuations(stored("C", "2023-06-01"))))
+        table.rewrite(cells_of_2024(table), lambda held: held.union(stray))
     assert ratios(table.read()) == [1, 2, 3]
 
 
-def test_a_table_keeps_the_grain_that_it_began_with(spark, tmp_path, valuations):
+def test_a_table_keeps_the_filing_that_it_began_with(spark, tmp_path, valuations):
     first = valuations(stored("A", "2023-12-31", 1), stored("A", "2024-01-01", 2))
-    before = migrate(spark, "by_month", str(tmp_path), [first], grain=Grain.MONTH).partitions()
-    reopened = ValuationTable(spark, str(tmp_path))
-    reopened.upsert(valuations(stored("A", "2024-02-01", 3)))
-    assert sorted(reopened.partitions()) == [202312, 202401, 202402]
-    assert reopened.partitions()[202401] == before[202401]
-    assert ratios(spark.table("by_month").where("month >= 202401")) == [2, 3]
+    migrate(spark, "by_month", str(tmp_path), [first], filing=Filing(Grain.MONTH, buckets=1))
+    before = files_by_cell(tmp_path)
+    ValuationTable(spark, str(tmp_path)).upsert(valuations(stored("A", "2024-02-01", 3)))
+    assert changed_cells(before, files_by_cell(tmp_path)) == ["period=202402/bucket=0"]
+    assert ratios(spark.table("by_month").where("date >= '2024-01-01'")) == [2, 3]
 
 
-def test_appends_skip_known_keys_and_are_compacted(table, valuations, monkeypatch):
-    monkeypatch.setattr(keyed_table, "_CROWD_FOLDERS", 3)
-    for ticker, folders in (("C", 2), ("D", 1)):
-        table.insert_new(valuations(stored("A", "2024-01-01", 9), stored(ticker, "2024-01-01", 4)))
-        assert len(table.partitions()[2024]) == folders
-    assert ratios(table.read()) == [1, 2, 3, 4, 4]
+def test_an_archive_skips_known_keys(spark, tmp_path):
+    archive = keyed_table.Archive(spark, str(tmp_path), Layout("id bigint", ["id"], time=None))
+    for size in (2, 3):
+        archive.insert_new(spark.range(size))
+    assert rows(archive.read()) == [(0,), (1,), (2,)]
 
 
 @pytest.mark.parametrize(
@@ -119,14 +156,42 @@ def test_setup_can_be_repeated_and_views_follow_later_writes(spark, tmp_path, va
     assert rows(spark.table("followed_yoy"), "pe_change_pct") == [(None,), (20.0,)]
 
 
-def test_the_catalog_catches_up_on_a_write_that_it_missed(spark, table, valuations, monkeypatch):
-    migrate(spark, "lagging", table.path)
-    with monkeypatch.context() as stopped:
-        stopped.setattr(CatalogEntry, "follow", lambda *_: None)
-        table.replace(valuations(stored("A", "2024-01-01", 8)))
-    assert ratios(spark.table("lagging")) == [1, 2, 3]
-    table.upsert(valuations(stored("A", "2025-01-01", 9)))
-    assert ratios(spark.table("lagging")) == [8, 9]
+def test_an_empty_table_has_empty_views_that_fill_later(spark, tmp_path, valuations):
+    table = migrate(spark, "filling", str(tmp_path))
+    assert spark.table("filling_newest").isEmpty() and spark.table("filling_recent_yoy").isEmpty()
+    table.upsert(valuations(*(stored(ticker, month(n), 10) for ticker in "éa" for n in range(30))))
+    assert rows(spark.table("filling_newest"), "ticker", "date") == [("a", month(29))]
+    recent = spark.table("filling_recent_yoy").where("ticker = 'a'")
+    assert rows(recent, "date") == [(month(n),) for n in range(6, 30)]
+
+
+@pytest.mark.parametrize(("when", "close"), [("2024", "1"), ("2030", "NULL"), ("2030", "1")])
+def test_sql_cannot_write_to_the_table(spark, table, when, close):
+    name = f"guarded_{when}_{close}"
+    migrate(spark, name, table.path)
+    row = f"DATE '{when}-01-01', 'A', 1, 1, 1, {close}, 1, 1, 1, 'sql', current_timestamp()"
+    with pytest.raises(AnalysisException, match="view"):
+        spark.sql(f"INSERT INTO {name} VALUES ({row})")
+    assert ratios(spark.table(name)) == ratios(table.read()) == [1, 2, 3]
+
+
+def test_a_load_stores_nan_as_null_and_leaves_a_null_volume(spark, table):
+    table.load(frame(spark, "staged_rows", [staged(1, 1, "C", "2024-01-01", math.nan)]))
+    assert rows(table.read().where("ticker = 'C'"), "pe_ratio", "volume") == [(None, None)]
+
+
+def test_a_refused_write_reports_every_bad_row(table, valuations):
+    with pytest.raises(ConstraintError):
+        table.upsert(valuations(*(stored("C", month(n), close=None) for n in range(9))))
+    assert rows(table.reports("load").read("refused_rows"), "broken_rules") == [(["null_close"],)] * 9
+
+
+def test_a_rerun_replaces_its_own_reports_and_no_others(spark, tmp_path):
+    reports, first, second = Reports(spark, str(tmp_path)), utc("2025-01-01"), utc("2025-02-01")
+    for run_time, size in ((first, 1), (second, 2), (first, 3)):
+        reports.of_run(run_time).publish({"ids": spark.range(size)})
+    assert reports.run_times() == [first, second]
+    assert (reports.of_run(first).read("ids").count(), reports.read("ids").count()) == (3, 2)
 
 
 def test_setup_leaves_a_foreign_table_of_the_same_name_alone(spark, table):
@@ -152,12 +217,13 @@ def test_json_records_are_explicit_and_a_rerun_replaces_them(spark, tmp_path, va
 
     one = stored("line\nbreak", "2024-02-29", updated_at="2025-01-01T23:00:00.000001")
     folder = exports.export_json_batches(valuations(one), str(tmp_path))
-    written = "".join(file.read_text() for file in Path(urlparse(folder).path).glob("*.json"))
+    written = "".join(file.read_text() for file in Path(folder).glob("*.json"))
     assert json.loads(written) == dict.fromkeys(VALUATION_COLUMNS) | one | {
         "volume": 0,
         "updated_at": "2025-01-01T23:00:00.000001Z",
     }
     assert rows(exports.read_json_batches(spark, str(tmp_path)), "ticker") == [("line\nbreak",)]
+    assert spark.read.json(str(tmp_path)).count() == 1
 
 
 def test_json_export_returns_every_stored_row(spark):
@@ -181,5 +247,6 @@ def test_seed_csv_keeps_awkward_text_and_every_digit(spark, tmp_path):
             for ticker, label in zip(tickers, labels)
         ],
     )
-    exports.export_seed_csv(history, str(tmp_path))
+    for _ in range(2):
+        exports.export_seed_csv(history, str(tmp_path))
     assert rows(exports.read_seed_csv(spark, str(tmp_path))) == rows(history)

@@ -7,10 +7,13 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from earnlens.jobs import updates
+from earnlens.jobs import repair, updates
 from earnlens.operators import upserts
+from earnlens.plans import sql, storage
+from earnlens.settings import DEFAULT_RUN
+from earnlens.sources.landing import Landing
 from earnlens.sources.valuation_table import ValuationTable
-from tests.support import day, frame, rows, staged, stored
+from tests.support import assert_same, data_folder, day, frame, land, rows, run_sql, staged, stored
 
 KEYS = [(ticker, when) for ticker in "ABC" for when in ("2023-12-01", "2024-01-01", "2024-01-31")]
 VALUES = ("close", "pe_ratio", "eps_ttm", "pe_source")
@@ -53,7 +56,7 @@ def one_by_one(preserve):
 @pytest.fixture
 def table(spark, tmp_path):
     table = ValuationTable(spark, str(tmp_path / "table"))
-    table.replace(frame(spark, "stored_valuations", START))
+    table.upsert(frame(spark, "stored_valuations", START))
     return table
 
 
@@ -132,3 +135,78 @@ def test_published_eps_sets_the_ratio_only_where_it_gives_one(spark, table):
             (-2, 0.0001, "old"),
             (8, None, "old"),
         ]
+
+
+def test_revisions_outlast_the_upserts_between_them(spark, tmp_path):
+    table, sent = ValuationTable(spark, str(tmp_path / "table")), []
+    table.upsert(frame(spark, "stored_valuations", [stored("A", "2024-01-01", 10)]))
+    for batch, ratio in ((1, 20), (2, 30)):
+        sent.append(staged(batch, batch, "A", "2024-01-01", ratio))
+        so_far = frame(spark, "staged_rows", sent)
+        updates.record_revisions(so_far, table.read(), str(tmp_path / "out"))
+        updates.upsert_valuations(so_far, table)
+    revisions = updates.record_revisions(so_far, table.read(), str(tmp_path / "out")).read()
+    assert rows(revisions, "version", "pe_ratio", "from_batch", "to_batch") == [
+        (1, 10, None, 1),
+        (2, 20, 1, 2),
+        (3, 30, 2, None),
+    ]
+
+
+def test_an_accepted_insert_blocks_later_ones_and_a_refused_one_does_not(spark, table):
+    # Each batch shares a ticker with the next. "A" is stored already, and None breaks a rule.
+    chain = [["A", "P"], ["P", "Q"], ["Q", "R"], ["R", "S"], ["S", "T"], ["T", None], ["T"]]
+    sent = [
+        staged(10 * batch + n, batch, ticker, "2023-12-01", batch)
+        for batch, tickers in enumerate(chain)
+        for n, ticker in enumerate(tickers)
+    ]
+    refused = updates.insert_valuations(frame(spark, "staged_rows", sent), table).read("refused_rows")
+    assert rows(refused.selectExpr("row_id", "array_join(broken_rules, '')")) == [
+        *((0, "existing_key"), (1, ""), (20, "existing_key"), (21, "")),
+        *((40, "existing_key"), (41, ""), (50, ""), (51, "null_ticker")),
+    ]
+    once = rows(table.read())
+    added = rows(table.read().where("ticker > 'C'"), "ticker", "pe_ratio")
+    assert added == [("P", 1), ("Q", 1), ("R", 3), ("S", 3), ("T", 6)]
+    updates.insert_valuations(frame(spark, "staged_rows", sent), table)
+    assert rows(table.read()) == once and len(once) == len(START) + len(added)
+
+
+def test_inserts_match_trying_one_batch_after_another(spark):
+    folder, sound = data_folder("sf0.01"), sql.statement("accepted_batches")
+    keys = "list(ticker || date) AS keys"
+    held = set(run_sql(folder, f"SELECT {keys} FROM stored_valuations")["keys"][0].as_py())
+    in_order, accepted = f"SELECT batch_id, {keys} FROM ({sound}) GROUP BY 1 ORDER BY 1", []
+    for batch in run_sql(folder, in_order).to_pylist():
+        if held.isdisjoint(batch["keys"]):
+            held.update(batch["keys"])
+            accepted.append(batch["batch_id"])
+    inserted = f"WITH sent AS (FROM ({sound}) WHERE batch_id IN {accepted})"
+    expected = run_sql(folder, f"{inserted} FROM ({sql.statement('upserted_table')})")
+    assert_same(storage.guarded_inserts(spark, folder), expected)
+
+
+def test_repair_keeps_the_originals_and_has_nothing_to_do_twice(spark, tmp_path):
+    legacy = [
+        stored("A", "2020-01-01", 5, eps_ttm=7, pe_source="seed"),
+        stored("A", "2020-01-31", 6),
+        stored("A", "2020-02-29", 8),
+        *(stored("A", f"2020-0{n}-01", 9, eps_ttm=1, pe_source="scaled") for n in (3, 4, 5)),
+    ]
+    pairs = [(1, 50), (3, 12.495), (4, 1e7)]
+    backup = [{"pair_id": n, "ticker": "A", "date": f"2020-0{n}-01", "pe_ratio": x} for n, x in pairs]
+    land(tmp_path, "backup_pairs", backup)
+    table = ValuationTable(spark, str(tmp_path / "table"))
+    table.upsert(frame(spark, "stored_valuations", legacy))
+    for _ in range(2):
+        repair.repair_legacy_rows(Landing(spark, str(tmp_path)), table, DEFAULT_RUN)
+        found = rows(table.read(), "date", *VALUES[1:], "updated_at")
+        assert [(*row[:-1], row[-1] == DEFAULT_RUN.time) for row in found] == [
+            (day("2020-01-01"), 5, 7, "seed", False),
+            (day("2020-02-01"), 8, 12.5, "unavailable", True),
+            (day("2020-03-01"), 12.5, 8, "seed", True),
+            (day("2020-04-01"), None, None, "unavailable", True),
+            (day("2020-05-01"), None, None, "unavailable", True),
+        ]
+    assert rows(repair.originals(table).read()) == rows(frame(spark, "stored_valuations", legacy[1:]))
