@@ -34,8 +34,9 @@ def fit_predictor(
 ) -> Column:
     """The fitted linear predictor: of `label`, or of its log odds if `family` is binomial.
 
-    Rows without a label are not used. A label that never varies gives a constant: itself, or its log
-    odds with half a row of each outcome added. Without any label this warns and predicts 0.
+    Rows without a label are not used, and a label that never varies gives a constant. Half a row of
+    each outcome is added, so log odds stay finite even where the features decide the outcome.
+    Without any label this warns and predicts 0.
     """
     vector = array_to_vector(F.array(*features)).alias("features")
     labelled = examples.where(label.isNotNull()).select(vector, label.cast("double").alias("label"))
@@ -47,6 +48,8 @@ def fit_predictor(
         if family == "binomial":
             return F.lit(math.log((count * lowest + 0.5) / (count * (1 - lowest) + 0.5)))
         return F.lit(lowest)
+    if family == "binomial":
+        labelled = labelled.withColumn("label", (count * F.col("label") + 0.5) / (count + 1))
 
     model = GeneralizedLinearRegression(
         family=family, regParam=_PRIOR_ROWS / count, tol=1e-4, maxIter=_MAX_STEPS
