@@ -2,8 +2,24 @@
 
 import pytest
 
-from earnlens.operators import audits, feeds, quotes, revisions
-from tests.support import bar, day, frame, response, rows, stored
+from earnlens.operators import (
+    audits,
+    coverage,
+    feeds,
+    history,
+    quotes,
+    revisions,
+    upserts,
+    valuations,
+)
+from tests.support import bar, day, frame, response, rows, stored, utc
+
+MAY, JUNE = "2025-05-01", "2025-06-01"
+
+
+def dated(spark, column, *values):
+    records = [dict(zip(("ticker", "date", column), value)) for value in values]
+    return frame(spark, f"ticker string, date date, {column} double", records)
 
 
 def releases(spark, *figures):
@@ -56,11 +72,117 @@ def test_only_bars_that_changed_are_revisions(spark):
     ]
 
 
-def test_a_feed_is_judged_by_its_last_quote_of_the_day(spark):
-    said = [(1, "X", 99), (1, "X", 20), (2, "X", 20), (3, "X", 200), (3, "ALONE", 5)]
+def disagreement(spark, *said):
     sent = [
         response(n, "2025-01-02", {"index": name, "pe": ratio}, feed_id=feed)
         for n, (feed, name, ratio) in enumerate(said)
     ]
-    judged = feeds.feed_disagreement(quotes.symbol_quotes(frame(spark, "quote_responses", sent)))
-    assert rows(judged, "feed_id", "comparisons", "outliers") == [(1, 1, 0), (2, 1, 0), (3, 1, 1)]
+    return feeds.feed_disagreement(quotes.symbol_quotes(frame(spark, "quote_responses", sent)))
+
+
+def test_a_feed_is_judged_by_its_last_quote_of_the_day(spark):
+    said = [(1, "X", 99), (1, "X", 20), (2, "X", 20), (3, "X", 200), (3, "ALONE", 5), (4, "X", 20)]
+    judged = rows(disagreement(spark, *said), "feed_id", "comparisons", "outliers")
+    assert judged == [(1, 1, 0), (2, 1, 0), (3, 1, 1), (4, 1, 0)]
+
+
+def test_a_feed_has_no_say_in_the_median_that_it_is_held_against(spark):
+    judged = disagreement(spark, (1, "X", 20), (2, "X", 20), (3, "X", 22), (4, "X", 22))
+    low, high = (1, pytest.approx(100 * 2 / 22)), (1, pytest.approx(10))
+    assert rows(judged, "outliers", "worst_gap_pct") == [low, low, high, high]
+
+
+def test_an_outage_lasts_from_a_failure_to_the_next_success(spark):
+    entry = {"index": "X", "pe": 1}
+    statuses = [200, None, 503, 200, 200, 404]
+    sent = [response(n, f"2025-01-0{n + 1}", entry, status=s) for n, s in enumerate(statuses)]
+    sent += [sent[1], response(9, "2025-01-02T12:00", entry, feed_id=2)]
+    outages = feeds.feed_outages(quotes.triage_responses(frame(spark, "quote_responses", sent)))
+    assert rows(outages) == [
+        (1, 1, utc("2025-01-02"), utc("2025-01-03"), utc("2025-01-04"), 2, "no_response"),
+        (5, 1, utc("2025-01-06"), utc("2025-01-06"), None, 1, "http_error"),
+    ]
+
+
+def test_scaled_ratios_and_how_far_they_are_off(spark):
+    closes = [("A", "2024-06-01", 50.0), ("A", MAY, None), ("A", JUNE, 100.0)]
+    closes += [("loss", JUNE, 100.0), ("unquoted", JUNE, 100.0), ("unpriced", MAY, 100.0)]
+    live = dated(spark, "pe_ratio", ("A", JUNE, 20.0), ("loss", JUNE, -4.0), ("unpriced", JUNE, 5.0))
+    scaled = valuations.scaled_ratio(dated(spark, "close", *closes), live)
+    assert rows(scaled) == [
+        ("A", day("2024-06-01"), 50, 5, 10, "scaled"),
+        ("A", day(MAY), None, 5, None, "scaled"),
+        ("A", day(JUNE), 100, 5, 20, "scaled"),
+    ]
+    recorded = dated(spark, "pe_ratio", ("A", "2024-06-01", 8.0), ("A", MAY, 9.0), ("A", JUNE, 25.0))
+    errors = audits.scaled_ratio_error(scaled, recorded)
+    assert rows(errors) == [(2024, 1, 1, 10, 8, 25), (2025, 1, 1, 20, 25, 20)]
+
+
+def test_live_quotes_are_held_against_positive_history(spark):
+    closing = dated(spark, "pe_ratio", ("A", MAY, 20.8), ("B", MAY, 30.0), ("C", MAY, 10.0))
+    recorded = dated(spark, "pe_ratio", ("A", MAY, 20.0), ("B", MAY, 20.0), ("C", MAY, -1.0))
+    assert rows(audits.live_ratio_error(closing, recorded)) == [(day(MAY), 2, 1, pytest.approx(27))]
+
+
+def test_a_live_row_extends_a_series_unless_history_has_its_month(spark):
+    recorded = dated(spark, "pe_ratio", ("A", "2025-04-15", 1.0), ("A", MAY, 2.0), ("B", JUNE, 3.0))
+    live = dated(spark, "pe_ratio", ("A", JUNE, None), ("B", JUNE, 4.0))
+    assert rows(coverage.input_extents(dated(spark, "close", ("A", MAY, 9.0)), recorded, live)) == [
+        ("A", "bars", 1, day(MAY), day(MAY)),
+        ("A", "combined", 3, day("2025-04-15"), day(JUNE)),
+        ("A", "history", 2, day("2025-04-15"), day(MAY)),
+        ("B", "combined", 1, day(JUNE), day(JUNE)),
+        ("B", "history", 1, day(JUNE), day(JUNE)),
+    ]
+
+
+def test_a_seed_file_is_compared_with_the_corrected_backup(spark):
+    lines = "".join(f"2024-0{n}-01,{10 * n},kept by hand\n" for n in range(1, 5))
+    files = [{"ticker": "A", "content": f"date,pe_ratio,pe_source\n{lines}"}]
+    backup = [("A", 1, 99.0), ("A", 1, 10.0), ("A", 2, 22.5), ("A", 3, None), ("A", 5, 1.0), ("B", 1, 1.0)]
+    pairs = [
+        {"pair_id": n, "ticker": ticker, "date": f"2024-0{month}-01", "pe_ratio": ratio}
+        for n, (ticker, month, ratio) in enumerate(backup)
+    ]
+    compared = audits.seed_backup_reconciliation(
+        history.scan_ratio_csv(frame(spark, "ratio_files", files)), frame(spark, "backup_pairs", pairs)
+    )
+    assert rows(compared) == [("A", 1, 1, 2, 1, 2.5)]
+
+
+def test_a_later_row_does_not_hide_a_stale_ticker(spark):
+    held = [stored("fresh", JUNE, 5), stored("gap", "2025-01-01", 5), stored("gap", "2025-07-01", 5)]
+    ratios = {"fresh": 5.0, "gap": 5.0, "bad": 5.0, "silent": None, "unnamed": None}
+    built = dated(spark, "pe_ratio", *((ticker, JUNE, ratio) for ticker, ratio in ratios.items()))
+    tracked = [{"ticker": t, "symbol": None if t == "unnamed" else t} for t in [*ratios, "unpriced"]]
+    stale = coverage.stale_tickers(
+        frame(spark, "stored_valuations", held),
+        built,
+        built.where("ticker = 'bad'"),
+        frame(spark, "symbols", tracked),
+        day(JUNE),
+    )
+    assert rows(stale) == [
+        ("bad", None, None, "repair_bad_rows"),
+        ("gap", day("2025-01-01"), 5, "refresh"),
+        ("silent", None, None, "check_feed"),
+        ("unnamed", None, None, "map_symbol"),
+        ("unpriced", None, None, "fetch_bars"),
+    ]
+
+
+def test_a_change_set_names_each_kind_of_change(spark):
+    ratios = {"same": (5, 5), "erased": (5, None), "filled": (None, 5), "moved": (5, 6)}
+    old = [stored(ticker, MAY, before) for ticker, (before, _) in ratios.items()]
+    new = [stored(ticker, MAY, after, updated_at=JUNE) for ticker, (_, after) in ratios.items()]
+    old += [stored("repriced", MAY), stored("untouched", MAY, 5)]
+    new += [stored("repriced", MAY, close=90), stored("new", MAY, 5)]
+    tables = (frame(spark, "stored_valuations", records) for records in (old, new))
+    assert rows(upserts.change_set(*tables).drop("date")) == [
+        ("erased", "ratio_erased", 100, 100, 5, None),
+        ("filled", "ratio_filled", 100, 100, None, 5),
+        ("moved", "ratio_changed", 100, 100, 5, 6),
+        ("new", "inserted", None, 100, None, 5),
+        ("repriced", "other", 100, 90, None, None),
+    ]

@@ -68,9 +68,24 @@ def test_prices_are_adjusted_by_the_close(spark):
 
 
 def test_provider_names_are_normalised(spark):
-    sent = frame(spark, "raw_bars", [bar(1, "A", "2024-01-01")]).selectExpr("*", "0 AS Dividends")
+    sent = frame(spark, "raw_bars", [bar(1, "A", "2024-01-01")])
     renamed = sent.withColumnsRenamed({"open": "Open", "adj_close": "Adj Close"})
-    assert prices.normalize_bars(renamed).columns == sent.columns[:-1]
+    assert prices.normalize_bars(renamed).columns == sent.drop("dividends", "stock_splits").columns
+
+
+def test_prices_are_restated_for_later_actions_only(spark):
+    bars = [
+        bar(1, "A", "2024-01-01", adj_close=45.0),
+        bar(2, "A", "2024-02-01", stock_splits=7.0),
+        bar(3, "A", "2024-02-01", dividends=10.0),
+        bar(4, "A", "2024-03-01", 50.0, stock_splits=2.0, dividends=50.0),
+    ]
+    restated = prices.adjust_for_actions(frame(spark, "raw_bars", bars))
+    assert rows(restated, "date", "split_factor", "dividend_factor", "close", "provider_ratio") == [
+        (day("2024-01-01"), 0.5, 0.9, 45, 1),
+        (day("2024-02-01"), 0.5, 1, 50, 2),
+        (day("2024-03-01"), 1, 1, 50, 1),
+    ]
 
 
 def test_run_can_be_limited_to_tickers_and_years(spark):

@@ -36,6 +36,7 @@ def test_triage_names_the_first_thing_wrong(spark):
     ]
     broken = [None, "", "<html>", '{"data": [1', '[{"data": [1]}]', "null", "{'data': [1]}"]
     broken += ['{"data": [1]} junk', '{"data": [1]},{}', '{"data": [1]}]', '{"data": [NaN]}']
+    broken += ['{"data":[1]},"end of document"] junk']
     cases += [({"body": body}, "bad_body", 0) for body in broken]
     empty = ["{}", '{"data": []}', '{"data": null}', '{"data": "[1]"}', '{"Data": [1]}']
     cases += [({"body": body}, "no_data", 0) for body in empty]

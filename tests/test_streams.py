@@ -21,14 +21,17 @@ from tests.support import (
     bar,
     changed_cells,
     data_folder,
+    day,
     files_by_cell,
     frame,
     land,
+    month,
     response,
     rows,
     run_sql,
     staged,
     stored,
+    utc,
 )
 
 
@@ -258,3 +261,37 @@ def test_a_late_quote_touches_only_its_own_cell_and_its_successors(
     assert opened == {20250205, 20250305, 20250405}
     flags = rows(jumps.read_ratio_jumps(spark, path), "snapshot_id", "previous_snapshot_id")
     assert flags == [(2, 1), (3, 2), (5, 4), (6, 5)]
+
+
+def test_an_alert_takes_nine_tenths_of_history_and_shows_the_days_first_quote(
+    spark, landing, path, tmp_path
+):
+    land(tmp_path, "symbols", [{"ticker": "A", "symbol": "X"}, {"ticker": "young", "symbol": "X"}])
+    past = [stored(t, month(n), n + 1) for t, size in (("A", 40), ("young", 35)) for n in range(size)]
+    said = [("12:00", 50), ("11:00", 36.5), ("10:00", 36), ("09:00", 5), ("13:00", 4.5), ("08:00", -1)]
+    sent = [
+        response(n, f"2025-01-02T{time}", {"index": "X", "pe": ratio})
+        for n, (time, ratio) in enumerate(said)
+    ]
+    land(tmp_path, "quote_responses", sent)
+    table = frame(spark, "stored_valuations", past)
+    monitors.stream_valuation_alerts(landing, table, path).awaitTermination()
+    assert rows(monitors.read_valuation_alerts(spark, path)) == [
+        ("A", day("2025-01-02"), "cheap", 1, 4, utc("2025-01-02T13:00"), 4.5),
+        ("A", day("2025-01-02"), "dear", 2, 1, utc("2025-01-02T11:00"), 36.5),
+    ]
+
+
+def test_a_feed_is_down_if_its_last_fetch_failed(spark, landing, path, tmp_path):
+    fetches = [(1, 3, 503), (1, 1, 200), (1, 2, 200), (2, 2, 200), (2, 1, 503), (3, 1, None)]
+    sent = [
+        response(n, f"2025-01-0{when}", {"index": "X"}, feed_id=feed, status=status)
+        for n, (feed, when, status) in enumerate(fetches)
+    ]
+    land(tmp_path, "quote_responses", sent)
+    monitors.stream_feed_status(landing, path).awaitTermination()
+    assert rows(monitors.read_feed_status(spark, path)) == [
+        (1, utc("2025-01-03"), "http_error", utc("2025-01-02"), True),
+        (2, utc("2025-01-02"), "ok", utc("2025-01-02"), False),
+        (3, utc("2025-01-01"), "no_response", None, True),
+    ]
