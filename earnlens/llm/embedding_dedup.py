@@ -4,13 +4,15 @@ Equal vectors are reduced to one first. Each of the others is sent to its cell a
 neighbouring cells in several tables (see `lattice`), and compared there with the vectors that live
 in the cell. Two vectors can meet in many cells, but each can work out which came first and counts
 the link only there. So cells pass on link counts and a spanning forest, and never a list of pairs.
+
+More vectors need more tables. These take their turns, so that the disk holds the shuffle of one.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earnlens.llm.batches import group_offsets
-from earnlens.llm.components import Forest, connected_components
+from earnlens.llm.components import LINKS, Forest, connected_components
 from earnlens.llm.frames import checkpoint, one_row_per_id
 from earnlens.llm.lattice import LatticeHash, meet, visits
 from earnlens.llm.tiles import TILE, map_tiles
@@ -62,10 +64,13 @@ def find_near_duplicate_vectors(
 
     cells = max(_FEWEST_CELLS, distinct.count() / _VECTORS_PER_CELL)
     hasher = LatticeHash.tuned(cells, min_cosine, recall, probes, seed)
-    compare = partial(_link_tiles, hasher=hasher, min_cosine=min_cosine)
-    schema = "node long, parent long, links long"
-    found = checkpoint(map_tiles(_send_to_cells(distinct, hasher), compare, schema, part_rows))
 
+    def search(table: int) -> DataFrame:
+        sent = _send_to_cells(distinct, hasher, table)
+        compare = partial(_link_tiles, hasher=hasher, table=table, min_cosine=min_cosine)
+        return checkpoint(map_tiles(sent, compare, f"{LINKS}, links long", part_rows))
+
+    found = reduce(DataFrame.union, map(search, range(hasher.tables)))
     components = connected_components(found.where("parent < node").drop("links"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     labelled = distinct.join(links, "node", "left").join(components, "node", "left")
@@ -90,30 +95,21 @@ def _has_direction(vector: Column) -> Column:
     return F.coalesce(complete & (largest > 0) & (largest < math.inf), F.lit(False))
 
 
-def _send_to_cells(distinct: DataFrame, hasher: LatticeHash) -> DataFrame:
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in _of_one_length(batches):
-            vectors, squares = _matrix(some["vector"])
-            directions = vectors / np.sqrt(squares)[:, None]
-            for table in range(hasher.tables):
-                for probe, keys in enumerate(hasher.cells(directions, table).T):
-                    added = {
-                        "bucket": keys,
-                        "table": np.full(len(some), table, np.int32),
-                        "at_home": np.full(len(some), probe == 0),
-                    }
-                    yield pa.record_batch(dict(zip(some.column_names, some.columns)) | added)
-
-    carried = ", ".join(f"{name} {kind}" for name, kind in distinct.dtypes)
-    return distinct.mapInArrow(send, f"{carried}, bucket long, table int, at_home boolean")
+def _send_to_cells(distinct: DataFrame, hasher: LatticeHash, table: int) -> DataFrame:
+    """A row for each `bucket` that a vector goes to. It lives in that of `probe` 0."""
 
+    @F.arrow_udf("array<long>")
+    def cells(lists: pa.Array) -> pa.Array:
+        lengths = lists.value_lengths().to_numpy()
+        keys = np.empty((len(lists), 1 + hasher.probes), np.int64)
+        for length in np.unique(lengths):
+            alike = np.flatnonzero(lengths == length)
+            for some in np.array_split(alike, math.ceil(len(alike) / _HASHED_AT_ONCE)):
+                vectors, squares = _matrix(lists.take(some))
+                keys[some] = hasher.cells(vectors / np.sqrt(squares)[:, None], table)
+        return pa.array(list(keys), pa.list_(pa.int64()))
 
-def _of_one_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), _HASHED_AT_ONCE):
-            some = batch.slice(start, _HASHED_AT_ONCE)
-            lengths = some["vector"].value_lengths().to_numpy()
-            yield from (some.filter(lengths == length) for length in np.unique(lengths))
+    return distinct.select("*", F.posexplode(cells("vector")).alias("probe", "bucket"))
 
 
 def _matrix(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,13 +119,15 @@ def _matrix(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return vectors, (vectors**2).sum(axis=1)
 
 
-def _link_tiles(batch: pa.RecordBatch, hasher: LatticeHash, min_cosine: float) -> pa.RecordBatch:
+def _link_tiles(
+    batch: pa.RecordBatch, hasher: LatticeHash, table: int, min_cosine: float
+) -> pa.RecordBatch:
     nodes, copies = batch["node"].to_numpy(), batch["copies"].to_numpy()
     forest, links = Forest(nodes), np.zeros(len(batch), np.int64)
     edges = group_offsets(batch, TILE).tolist()
     for start, stop in zip(edges, edges[1:]):
         if stop - start > 1:
-            for guests, hosts in _first_meetings(batch[start:stop], hasher, min_cosine):
+            for guests, hosts in _first_meetings(batch[start:stop], hasher, table, min_cosine):
                 guests, hosts = guests + start, hosts + start
                 np.add.at(links, guests, copies[hosts])
                 np.add.at(links, hosts, copies[guests])
@@ -139,13 +137,13 @@ def _link_tiles(batch: pa.RecordBatch, hasher: LatticeHash, min_cosine: float) -
 
 
 def _first_meetings(
-    tile: pa.RecordBatch, hasher: LatticeHash, min_cosine: float
+    tile: pa.RecordBatch, hasher: LatticeHash, table: int, min_cosine: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The linked pairs of rows for which this tile is the first of all where they meet."""
     vectors, squares = _matrix(tile["vector"])
     nodes, parts = tile["node"].to_numpy(), tile["part"].to_numpy()
     two_parts = tile["low_part"][0] != tile["high_part"][0]
-    residents, cells = np.flatnonzero(tile["at_home"].to_numpy(False)), []
+    residents, cells = np.flatnonzero(tile["probe"].to_numpy() == 0), []
 
     for start in range(0, len(tile), _GUESTS_AT_ONCE):
         some = slice(start, start + _GUESTS_AT_ONCE)
@@ -157,7 +155,7 @@ def _first_meetings(
             continue
         if not cells:
             directions = vectors / np.sqrt(squares)[:, None]
-            cells = [hasher.cells(directions, table) for table in range(tile["table"][0].as_py() + 1)]
+            cells = [hasher.cells(directions, number) for number in range(table + 1)]
         for earlier in cells[:-1]:
             guests, hosts = guests[due], hosts[due]
             due = ~meet(earlier[guests], earlier[hosts])
