@@ -1,5 +1,7 @@
 """From raw documents to packed training sequences.
 
+    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <inputs> <output>
+
 Each stage is a function of a session, the documents that the stage before it kept, and the folder
 of input tables. All but the last return the columns that they were given.
 
@@ -9,6 +11,8 @@ share one become one. An empty table passes through every stage and gives no seq
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +22,7 @@ from earnlens.llm.simhash import drop_near_duplicates
 from earnlens.llm.suffix_dedup import find_repeated_bytes
 from earnlens.llm.toxicity import drop_toxic
 from earnlens.llm.toxicity_fit import fit_toxicity
-from earnlens.session import scratch_folder
+from earnlens.session import build_session, scratch_folder
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +73,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean, deduplicate and pack a corpus.")
+    parser.add_argument("inputs", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    args = parser.parse_args()
+    packing.assemble_sequences(run(build_session(), args.inputs)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
