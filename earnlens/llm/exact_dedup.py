@@ -13,7 +13,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earnlens.llm.frames import checkpoint, one_row_per_id, rows_with_ids
+from earnlens.llm.frames import checkpoint, one_row_per_id
 
 Normalizer = Callable[[Column], Column]
 Keep = Literal["smallest", "largest"]
@@ -44,50 +44,24 @@ def find_exact_duplicates(
     largest id is kept. Null and empty texts form one group. A repeated id counts once, and a row
     without an id is left out.
     """
-    return _groups(one_row_per_id(documents, id_col), normalize, keep, id_col, text_col)
-
-
-def drop_exact_duplicates(
-    documents: DataFrame,
-    *,
-    normalize: Normalizer | None = None,
-    keep: Keep = "smallest",
-    id_col: str = "doc_id",
-    text_col: str = "text",
-) -> DataFrame:
-    """The documents that `find_exact_duplicates` keeps, with all their columns unchanged."""
-    documents = one_row_per_id(documents, id_col)
-    kept = _groups(documents, normalize, keep, id_col, text_col).where("kept")
-    return rows_with_ids(documents, kept, id_col)
-
-
-def _groups(
-    documents: DataFrame, normalize: Normalizer | None, keep: Keep, id_col: str, text_col: str
-) -> DataFrame:
-    if keep not in ("smallest", "largest"):
-        raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    content = (normalize(text) if normalize else text).cast("binary")
-    texts = documents.select(
-        F.col(id_col).alias("id"), content.alias("content"), F.lit(1).alias("copies")
-    )
-
+    content = _content(text_col, normalize)
+    texts = _in_pieces(one_row_per_id(documents, id_col).select(id_col, text_col), id_col, content)
     leads_piece = F.col("piece").isNotNull() & (F.col("id") == F.col("leader"))
     runs = checkpoint(
-        _sorted_runs(_cut_frequent_texts(texts), keep).select(
+        _sorted_runs(texts, content, keep).select(
             "id",
             "leader",
             "run_size",
             F.sha2("content", 256).alias("text_sha256"),
-            F.when(leads_piece, F.col("content")).alias("content"),
+            F.when(leads_piece, F.col("row")).alias("row"),
         )
     )
 
     # The leaders of the pieces meet in a second sort. There are at most eight per partition.
-    leaders = runs.where(F.col("content").isNotNull()).select(
-        "id", "content", F.col("run_size").alias("copies"), F.lit(0).alias("piece")
+    leaders = runs.where(F.col("row").isNotNull()).select(
+        "id", "row", F.col("run_size").alias("copies"), F.lit(0).alias("piece")
     )
-    rejoined = _sorted_runs(leaders, keep).select("id", "leader", "run_size")
+    rejoined = _sorted_runs(leaders, content, keep).select("id", "leader", "run_size")
     rejoined = F.broadcast(rejoined.toDF("leader", "overall_leader", "overall_size"))
 
     keep_id = F.coalesce("overall_leader", "leader")
@@ -100,24 +74,51 @@ def _groups(
     )
 
 
-def _cut_frequent_texts(texts: DataFrame) -> DataFrame:
-    """Add `piece`, which lets a splitter fall between the copies of a text; null for most texts."""
+def drop_exact_duplicates(
+    documents: DataFrame,
+    *,
+    normalize: Normalizer | None = None,
+    keep: Keep = "smallest",
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """The documents that `find_exact_duplicates` keeps, with all their columns unchanged.
+
+    Whole rows go through the sort, so they need not be shuffled again to be joined to its verdict.
+    """
+    content = _content(text_col, normalize)
+    texts = _in_pieces(one_row_per_id(documents, id_col), id_col, content)
+
+    def leaders(some: DataFrame) -> DataFrame:
+        return _sorted_runs(some, content, keep).where("id = leader").select(texts.columns)
+
+    thinned = texts.where("piece IS NULL").union(leaders(texts.where("piece IS NOT NULL")))
+    return leaders(thinned.withColumn("piece", F.lit(0))).select("row.*")
+
+
+def _content(text_col: str, normalize: Normalizer | None) -> Column:
+    text = F.coalesce(F.col("row")[text_col], F.lit(""))
+    return (normalize(text) if normalize else text).cast("binary")
+
+
+def _in_pieces(documents: DataFrame, id_col: str, content: Column) -> DataFrame:
+    """Each document as a `row`. A `piece` lets splitters fall between a frequent text's copies."""
+    texts = documents.select(F.col(id_col), F.struct("*"), F.lit(1)).toDF("id", "row", "copies")
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     piece_rows = texts.count() // (_PIECES_PER_PARTITION * partitions) + 2
-    counts = texts.groupBy(F.xxhash64("content").alias("frequent")).count()
+    counts = texts.groupBy(F.xxhash64(content).alias("frequent")).count()
     # Fewer than `_PIECES_PER_PARTITION` texts per partition can be this frequent.
     frequent = F.broadcast(counts.where(F.col("count") > piece_rows))
     piece = F.pmod(F.xxhash64("id"), F.ceil(F.col("count") / piece_rows))
-    marked = texts.join(frequent, F.xxhash64("content") == F.col("frequent"), "left")
+    marked = texts.join(frequent, F.xxhash64(content) == F.col("frequent"), "left")
     return marked.select(*texts.columns, piece.alias("piece"))
 
 
-def _sorted_runs(texts: DataFrame, keep: Keep) -> DataFrame:
-    """Sort by content, and give each run of equal neighbours its `leader` and `run_size`."""
-    splitter = {
-        "opening": F.substring("content", 1, _SPLITTER_BYTES),
-        "hash": F.xxhash64("content"),
-    }
+def _sorted_runs(texts: DataFrame, content: Column, keep: Keep) -> DataFrame:
+    """Sort by `content`, and give each run of equal neighbours its `leader` and `run_size`."""
+    if keep not in ("smallest", "largest"):
+        raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
+    splitter = {"opening": F.substring(content, 1, _SPLITTER_BYTES), "hash": F.xxhash64(content)}
     place = [*splitter, "piece"]
     preferred = F.asc("id") if keep == "smallest" else F.desc("id")
     # Both windows keep to the ranges and share one sort, so the texts are shuffled once.
@@ -129,6 +130,7 @@ def _sorted_runs(texts: DataFrame, keep: Keep) -> DataFrame:
     return (
         texts.withColumns(splitter)
         .repartitionByRange(*place)
+        .withColumn("content", content)
         .withColumn("leader", F.when(opens_run, F.col("id")))
         .withColumn("leader", F.last("leader", ignorenulls=True).over(so_far))
         .withColumn("run_size", F.sum("copies").over(equals))

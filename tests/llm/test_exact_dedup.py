@@ -30,8 +30,10 @@ def test_query_matches_its_statement(spark):
 def test_a_text_with_a_third_of_the_rows_is_split_and_rejoined(spark, many_partitions, keep, choose):
     opening = "the same long opening for every one of them "
     texts = {n: opening + ("hot" if n % 3 == 0 else str(n % 200)) for n in range(900)}
-    found = find_exact_duplicates(corpus.documents(spark, texts), keep=keep)
-    assert rows(found) == expected(texts, choose)
+    table, wanted = corpus.documents(spark, texts), expected(texts, choose)
+    assert rows(find_exact_duplicates(table, keep=keep)) == wanted
+    kept = [(doc_id, texts[doc_id]) for doc_id, keep_id, *_ in wanted if doc_id == keep_id]
+    assert rows(drop_exact_duplicates(table, keep=keep)) == kept
 
 
 def test_texts_are_shuffled_once_in_even_ranges_and_never_reach_python(
@@ -46,6 +48,12 @@ def test_texts_are_shuffled_once_in_even_ranges_and_never_reach_python(
     assert max(size for _, size in rows(sorted_rows[0].groupBy(F.spark_partition_id()).count())) < 400
 
 
+def test_dropping_copies_takes_one_shuffle_of_the_texts(spark, many_partitions):
+    table = spark.range(3000).selectExpr("id doc_id", "string(id % 1000) text")
+    plan = final_plan(drop_exact_duplicates(table))
+    assert re.findall(r"\bExchange (\w+)", plan) == ["rangepartitioning"]
+
+
 def test_texts_with_one_hash_are_still_told_apart(spark, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda column: F.length(column).cast("long") * 0)
     texts = {n: "x" * 40 + "ab"[n % 2] for n in range(6)}
@@ -67,4 +75,5 @@ def test_odd_rows(spark):
 
 
 def test_an_empty_table(spark):
-    assert find_exact_duplicates(corpus.documents(spark, {})).isEmpty()
+    table = corpus.documents(spark, {})
+    assert find_exact_duplicates(table).isEmpty() and drop_exact_duplicates(table).isEmpty()
