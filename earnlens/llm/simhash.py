@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from earnlens.llm.batches import group_offsets
 from earnlens.llm.bit_slices import BITS, bits_of, pairs_within
 from earnlens.llm.components import LINKS, Forest, connected_components
-from earnlens.llm.frames import checkpoint, one_row_per_id, rows_with_ids, utf8
+from earnlens.llm.frames import checkpoint, columns_of, one_row_per_id, utf8
 from earnlens.llm.tiles import TILE, map_tiles
-from earnlens.operators.lookup import salted_join
+from earnlens.operators.lookup import Lookup, salted_join
 
 _SHINGLE_SEED = 42
 _FIELDS_PER_KEY = 2
@@ -96,11 +96,15 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The document with the smallest id of each group, with all its columns unchanged."""
+    """The document with the smallest id of each group, with all its columns unchanged.
+
+    The texts are shuffled only if the ids that go are too many to broadcast.
+    """
     documents = one_row_per_id(documents, id_col)
     signed = documents.select(id_col, fingerprint(text_col, shingle_words).alias("fingerprint"))
     groups = link_fingerprints(signed, max_distance, id_col=id_col)
-    return rows_with_ids(documents, groups.where(F.col(id_col) == F.col("component_id")), id_col)
+    going = Lookup(groups.where(F.col(id_col) != F.col("component_id")).select(id_col))
+    return going.join(documents, id_col, "left_anti", hot_keys=False).select(columns_of(documents))
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
