@@ -55,8 +55,13 @@ class Words(NamedTuple):
     def of(cls, texts: Texts) -> Words:
         """Split at ASCII white space: the blank, and tab through carriage return."""
         solid = (texts.data != ord(" ")) & ((texts.data < ord("\t")) | (texts.data > ord("\r")))
+        return cls.marked(texts, solid, solid[:-1] & solid[1:])
+
+    @classmethod
+    def marked(cls, texts: Texts, solid: np.ndarray, goes_on: np.ndarray) -> Words:
+        """Words are made of the `solid` bytes. `goes_on` marks those that end no word."""
         joined = np.zeros(len(solid) + 1, bool)
-        joined[1:-1] = solid[:-1] & solid[1:]
+        joined[1:-1] = goes_on
         joined[texts.offsets] = False
         starts = np.flatnonzero(solid & ~joined[:-1])
         ends = np.flatnonzero(solid & ~joined[1:]) + 1

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earnlens.llm.batches import Texts, list_offsets, text_slices
+from earnlens.llm.frames import valid_utf8
 from earnlens.llm.pretokenize import WordSplitter
 from earnlens.llm.vocabulary import Vocabulary
 from earnlens.llm.word_trie import WordEncoder
@@ -77,7 +78,7 @@ def encode(
     def token_ids(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays(list(codec.value.encode(texts)))
 
-    return rows.withColumn(ids_col, token_ids(_valid_utf8(text_col)))
+    return rows.withColumn(ids_col, token_ids(valid_utf8(text_col)))
 
 
 def decode(
@@ -118,7 +119,7 @@ def map_encoded(
                 yield function(batch["id"].slice(done, len(ids)), ids, codec.value)
                 done += len(ids)
 
-    texts = documents.select(F.col(id_col).cast("long"), _valid_utf8(text_col)).toDF("id", "text")
+    texts = documents.select(F.col(id_col).cast("long"), valid_utf8(text_col)).toDF("id", "text")
     return texts.mapInArrow(run, schema)
 
 
@@ -135,7 +136,3 @@ class _WithCode:
 
     def __reduce__(self) -> tuple:
         return cloudpickle.loads, (self._pickled,)
-
-
-def _valid_utf8(text_col: str) -> Column:
-    return F.make_valid_utf8(F.coalesce(F.col(text_col), F.lit(""))).cast("binary")

@@ -22,6 +22,11 @@ def utf8(text_col: str) -> Column:
     return F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
 
 
+def valid_utf8(text_col: str) -> Column:
+    """Like `utf8`, with the replacement character in place of bytes that are no character."""
+    return F.make_valid_utf8(F.coalesce(F.col(text_col), F.lit(""))).cast("binary")
+
+
 def columns_of(rows: DataFrame) -> list[Column]:
     """The columns of `rows` by name, also where a name holds dots or backticks."""
     return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
@@ -49,11 +54,6 @@ def one_row_per_id(rows: DataFrame, id_col: str) -> DataFrame:
     return whole.groupBy("id").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*")
 
 
-def rows_with_ids(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
-    """Those of `rows` whose id is among `ids`, with their columns as they were."""
-    return rows.join(ids.select(id_col), id_col, "left_semi").select(columns_of(rows))
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, and let Spark release the shuffles behind them.
 

@@ -8,15 +8,15 @@ The split is that of the usual pattern, worked out for all bytes at once:
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Iterable
 
 import numpy as np
 from tokenizers import pre_tokenizers
 
 from earnlens.llm.batches import Texts
+from earnlens.llm.characters import CharacterKinds
 
-_UNKNOWN, _LETTER, _NUMBER, _OTHER, _SPACE = range(5)
+_LETTER, _NUMBER, _OTHER, _SPACE = range(1, 5)
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
 
@@ -26,8 +26,7 @@ class WordSplitter:
     def __init__(self, reserved: Iterable[bytes] = ()):
         longest_first = sorted(reserved, key=len, reverse=True)
         self._reserved = re.compile(b"|".join(map(re.escape, longest_first)))
-        self._kinds = np.full(sys.maxunicode + 1, _UNKNOWN, np.uint8)
-        self._byte_kinds = self._kinds_of(np.arange(256)).tobytes()
+        self._kinds = CharacterKinds(_kind)
 
     def word_offsets(self, texts: Texts) -> np.ndarray:
         """Where each word of these valid UTF-8 texts starts, followed by their total size."""
@@ -39,7 +38,7 @@ class WordSplitter:
         wall[texts.offsets] = True
         wall[np.array(reserved, np.int64).ravel()] = True
 
-        kind = self._kind_of_each_byte(data, raw)
+        kind = self._kinds.of_bytes(data)
         space = kind == _SPACE
         starts = wall.copy()
         # A word starts where the kind changes, except that it takes one blank before it along.
@@ -61,19 +60,6 @@ class WordSplitter:
         searches = (self._reserved.finditer(raw, *text) for text in zip(edges, edges[1:]))
         return [match.span() for search in searches for match in search]
 
-    def _kind_of_each_byte(self, data: np.ndarray, raw: bytes) -> np.ndarray:
-        """The kind of the character that each byte belongs to."""
-        kind = np.frombuffer(raw.translate(self._byte_kinds), np.uint8).copy()
-        wide = np.flatnonzero(data >= 0x80)
-        points = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<u4")
-        kind[wide] = np.repeat(self._kinds_of(points), 2 + (points > 0x7FF) + (points > 0xFFFF))
-        return kind
-
-    def _kinds_of(self, points: np.ndarray) -> np.ndarray:
-        for point in np.unique(points[self._kinds[points] == _UNKNOWN]).tolist():
-            self._kinds[point] = _kind(chr(point))
-        return self._kinds[points]
-
 
 def _kind(character: str) -> int:
     """Asked of the library that defines the format, as Unicode versions disagree on new letters."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from earnlens.llm.arrays import offsets_of
 from earnlens.llm.batches import Texts, list_offsets, text_slices
+from earnlens.llm.characters import mid_character
 from earnlens.llm.frames import checkpoint, columns_of, unused_name, utf8
 
 _LONGEST_CHARACTER = 4
@@ -84,10 +85,10 @@ def _cut(texts: Texts, lists: pa.ListArray, whole_characters: bool) -> pa.Struct
     # Texts do not overlap, so sorting starts and ends apart leaves each with its text.
     starts, ends = (np.sort(texts.offsets[rows] + spans.field(edge)) for edge in ("start", "end"))
     if whole_characters:
-        mid_character = np.append(texts.data & 0xC0 == 0x80, False)
-        mid_character[texts.offsets] = False
+        inside = np.append(mid_character(texts.data), False)
+        inside[texts.offsets] = False
         for _ in range(_LONGEST_CHARACTER - 1):
-            starts, ends = starts - mid_character[starts], ends + mid_character[ends]
+            starts, ends = starts - inside[starts], ends + inside[ends]
 
     gap = np.ones(len(rows) + 1, bool)
     gap[1:-1] = (ends[:-1] < starts[1:]) | (rows[:-1] != rows[1:])

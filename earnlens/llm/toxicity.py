@@ -12,57 +12,74 @@ import math
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earnlens.llm.arrays import offsets_of
-from earnlens.llm.batches import text_slices
-from earnlens.llm.frames import unused_name, utf8
+from earnlens.llm.batches import Texts, Words, text_slices
+from earnlens.llm.characters import CharacterKinds, mid_character
+from earnlens.llm.frames import unused_name, valid_utf8
 from earnlens.llm.segments import ExtremeValueLaw, Segment, maximal_segments
 
 # A word is also known by its first letters, so that one form of it tells about the others.
 STEM_LENGTHS = (6, 5, 4)
 STEM_MARK = "-"
 
-# A run of word characters; or a single one of kana and ideographs, which have no spaces.
-_UNSPACED = r"぀-ヿ㐀-鿿"
-_TOKEN = re.compile(rf"[^\W{_UNSPACED}]+|[{_UNSPACED}]")
+# A token is a run of word characters; or a single one of kana and ideographs, which have no spaces.
+_GAP, _RUN, _SINGLE = range(1, 4)
+_UNSPACED = re.compile(r"[\u3040-\u30ff\u3400-\u9fff]")
 _TOKENISED_BYTES = 2**21
 _PASSAGES = "array<struct<start: long, end: long, log_odds: double, p_value: double>>"
 
 
 class Tokens(NamedTuple):
-    """The tokens of some texts, as `codes` into the case-folded `words`, cut by `offsets`."""
+    """The tokens of some `texts`, as `codes` into the lower-case `words`, and their `places`."""
 
-    words: list[str]
+    words: pa.Array
     codes: np.ndarray
-    offsets: np.ndarray
+    texts: Texts
+    places: Words
 
     @classmethod
     def in_slices(cls, texts: pa.Array) -> Iterator[tuple[slice, Tokens]]:
-        """Tokenise UTF-8 texts, a few at a time."""
+        """Tokenise valid UTF-8 texts, a few at a time."""
+        kinds = CharacterKinds(_kind)
         for part in text_slices(texts, _TOKENISED_BYTES):
-            lists = [_TOKEN.findall(_decoded(text)) for text in texts[part]]
-            tokens = pa.array(list(chain.from_iterable(lists)), pa.string()).dictionary_encode()
-            words = [word.casefold() for word in tokens.dictionary.to_numpy(False)]
-            yield part, cls(words, tokens.indices.to_numpy(), offsets_of(list(map(len, lists))))
+            some = Texts.of(texts[part])
+            kind = kinds.of_bytes(some.data)
+            run = kind == _RUN
+            places = Words.marked(some, kind != _GAP, run[:-1] & run[1:] | mid_character(some.data[1:]))
+            words = pc.utf8_lower(places.values.dictionary.cast(pa.string()))
+            yield part, cls(words, places.values.indices.to_numpy(), some, places)
+
+    @property
+    def counts(self) -> np.ndarray:
+        """How many tokens each text has."""
+        return np.diff(self.places.offsets)
 
     def of_text(self, row: int) -> np.ndarray:
-        return self.codes[self.offsets[row] : self.offsets[row + 1]]
+        return self.codes[self.places.offsets[row] : self.places.offsets[row + 1]]
 
+    def character_ranges(self, row: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where in its text each token of that text starts and ends."""
+        first, last = self.texts.offsets[row : row + 2]
+        before = offsets_of(~mid_character(self.texts.data[first:last]))
+        own = slice(*self.places.offsets[row : row + 2])
+        return before[self.places.starts[own] - first], before[self.places.ends[own] - first]
 
-def terms_of(words: Sequence[str]) -> list[Sequence[str | None]]:
+
+def terms_of(words: pa.Array) -> list[pa.Array]:
     """The words, then their stems of each length. A word has no stem as long as itself."""
-    stems = (
-        [word[:length] + STEM_MARK if len(word) > length else None for word in words]
-        for length in STEM_LENGTHS
-    )
-    return [words, *stems]
+    terms, sizes = [words], pc.utf8_length(words)
+    for length in STEM_LENGTHS:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), STEM_MARK, "")
+        terms.append(pc.if_else(pc.greater(sizes, length), stems, None))
+    return terms
 
 
 @dataclass(frozen=True)
@@ -72,12 +89,11 @@ class Lexicon:
     log_odds: Mapping[str, float]
     ordinary: float
 
-    def word_scores(self, terms: Sequence[Sequence[str | None]]) -> np.ndarray:
-        """For `terms_of` some words: each word's own score, or else that of its longest known stem."""
-        scores = [self.ordinary] * len(terms[0])
-        for kind in reversed(terms):
-            scores = list(map(self.log_odds.get, kind, scores))
-        return np.array(scores)
+    def word_scores(self, terms: Sequence[pa.Array]) -> np.ndarray:
+        """For `terms_of` some words: each one's own score, or else that of its longest known stem."""
+        known = pa.array(self.log_odds.keys(), pa.string())
+        entries = pc.coalesce(*(pc.index_in(kind, known) for kind in terms), len(known))
+        return np.array([*self.log_odds.values(), self.ordinary]).take(entries)
 
 
 @dataclass(frozen=True)
@@ -128,26 +144,27 @@ def _with_verdict(
     @F.arrow_udf(f"score double, passages {_PASSAGES}")
     def judge(texts: pa.Array) -> pa.Array:
         verdicts = []
-        for part, tokens in Tokens.in_slices(texts):
+        for _, tokens in Tokens.in_slices(texts):
             word_scores = model.lexicon.word_scores(terms_of(tokens.words))
-            for row, text in enumerate(texts[part]):
-                scores = word_scores[tokens.of_text(row)]
-                segments = maximal_segments(scores)
-                chances = {s: model.law.p_value(s.score, len(scores)) for s in segments}
-                passages = _passages(text, {s: p for s, p in chances.items() if p <= max_p_value})
-                verdicts.append({"score": model.score(segments, len(scores)), "passages": passages})
+            for row, count in enumerate(tokens.counts.tolist()):
+                segments = maximal_segments(word_scores[tokens.of_text(row)])
+                chances = {s: model.law.p_value(s.score, count) for s in segments}
+                significant = {s: p for s, p in chances.items() if p <= max_p_value}
+                passages = _passages(significant, *tokens.character_ranges(row)) if significant else []
+                verdicts.append({"score": model.score(segments, count), "passages": passages})
         return pa.array(verdicts)
 
-    return documents.withColumn(name, judge(utf8(text_col)))
+    return documents.withColumn(name, judge(valid_utf8(text_col)))
 
 
-def _passages(text: pa.Scalar, p_values: Mapping[Segment, float]) -> list[dict]:
-    places = [token.span() for token in _TOKEN.finditer(_decoded(text))] if p_values else []
+def _passages(p_values: Mapping[Segment, float], starts: np.ndarray, ends: np.ndarray) -> list[dict]:
     return [
-        {"start": places[start][0], "end": places[end - 1][1], "log_odds": score, "p_value": p_value}
+        {"start": starts[start], "end": ends[end - 1], "log_odds": score, "p_value": p_value}
         for (start, end, score), p_value in p_values.items()
     ]
 
 
-def _decoded(text: pa.Scalar) -> str:
-    return text.as_py().decode(errors="replace")
+def _kind(character: str) -> int:
+    if _UNSPACED.match(character):
+        return _SINGLE
+    return _RUN if character.isalnum() or character == "_" else _GAP

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earnlens.llm.frames import checkpoint, utf8
+from earnlens.llm.frames import checkpoint, valid_utf8
 from earnlens.llm.segments import ExtremeValueLaw, maximal_segments
 from earnlens.llm.toxicity import Lexicon, Tokens, ToxicityModel, predictors, terms_of
 from earnlens.llm.toxicity_lexicon import CLEAN, FOLDS, MIN_LOG_ODDS, TOXIC, learn_lexicons
@@ -56,7 +56,7 @@ def fit_toxicity(
     weigh as one example together. Without examples of both kinds nothing can be learned: this
     warns, and the model scores every text alike.
     """
-    texts = documents.select(id_col, utf8(text_col)).toDF("id", "text")
+    texts = documents.select(id_col, valid_utf8(text_col)).toDF("id", "text")
     marks = labels.select(id_col, F.col(label_col).cast("int")).toDF("id", "label")
     examples = _weighted(texts.join(F.broadcast(_sample(marks, max_examples)), "id"))
     *held_out, lexicon = learn_lexicons(examples, max_terms, prior_count)
@@ -115,7 +115,7 @@ def _scan(
                 for row, fold in enumerate(batch["fold"][part].to_pylist())
             ]
             scanned = batch[part].select(["label", "weight"])
-            scanned = scanned.append_column("tokens", pa.array(np.diff(tokens.offsets)))
+            scanned = scanned.append_column("tokens", pa.array(tokens.counts))
             yield scanned.append_column("scores", pa.array(scores, pa.list_(pa.float64())))
 
 

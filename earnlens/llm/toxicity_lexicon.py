@@ -79,12 +79,12 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _slice_counts(examples: pa.RecordBatch) -> Iterator[pa.Table]:
     for part, tokens in Tokens.in_slices(examples["text"]):
         fold, label, weight = (examples[name][part].to_numpy() for name in ("fold", "label", "weight"))
-        cell, sizes = 2 * fold + label, np.diff(tokens.offsets)
+        cell, sizes = 2 * fold + label, tokens.counts
         yield pa.table({"term": [_ANY_TOKEN] * len(cell), "cell": cell, "count": weight * sizes})
 
         row_of_token, _ = enumerate_pieces(sizes)
         for kind in terms_of(tokens.words):
-            terms = pa.array(kind, pa.string()).dictionary_encode()
+            terms = kind.dictionary_encode()
             codes = terms.indices.fill_null(-1).to_numpy().astype(np.int64)[tokens.codes]
             pairs, uses = np.unique((codes * len(cell) + row_of_token)[codes >= 0], return_counts=True)
             codes, rows = np.divmod(pairs, len(cell))
@@ -138,7 +138,7 @@ def _lexicon(
     splits = {term: posterior(term, shares) for term in sorted(significant)}
     splits = {term: split for term, split in splits.items() if log_odds(split) > MIN_LOG_ODDS}
     words = [term for term in counts if not term.endswith(STEM_MARK)]
-    for word, *stems in zip(*terms_of(words)):
+    for word, *stems in zip(*(kind.to_pylist() for kind in terms_of(pa.array(words, pa.string())))):
         if stem := next((stem for stem in stems if stem in splits), None):
             splits[word] = posterior(word, splits[stem])
 
