@@ -42,8 +42,7 @@ class RunInputs:
     @cached_property
     def seed_verdicts(self) -> Lookup:
         """Which seed files are used, worked out once for history and reports."""
-        verdicts = history.file_verdicts(self._optional("ratio_files"), self.seed_lines)
-        return Lookup(verdicts.select("ticker", "verdict"))
+        return history.verdicts_of_lines(self.seed_lines)
 
     def history(self) -> DataFrame:
         """From the seed files and the backup, unless a finished `ratio_history` is supplied."""
@@ -54,10 +53,8 @@ class RunInputs:
 
     def fallback_tickers(self) -> DataFrame:
         """The tickers whose history has to come from the backup, with the reason."""
-        backed_up = self._optional("backup_pairs").select("ticker")
-        known = self.seed_verdicts.table.unionByName(backed_up, allowMissingColumns=True)
-        verdict = F.coalesce(F.max("verdict"), F.lit("missing")).alias("verdict")
-        return known.groupBy("ticker").agg(verdict).where("verdict != 'ok'")
+        files, pairs = self._optional("ratio_files"), self._optional("backup_pairs")
+        return history.fallback_tickers(files, pairs, self.seed_verdicts)
 
     def symbols(self) -> DataFrame:
         """The tracked tickers that the run covers."""

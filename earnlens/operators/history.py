@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,20 +73,28 @@ def clean_ratio_history(text: DataFrame) -> DataFrame:
 
 def file_verdicts(files: DataFrame, lines: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """Judge every seed file as a whole, given its `lines`. Only one that is `ok` is used."""
-    described = files.withColumn("header", header_names(F.col("content"))).select(
-        "ticker",
-        _defect(min_bytes).alias("defect"),
-        F.octet_length("content").cast("bigint").alias("size_bytes"),
-    )
-    return described.join(_line_verdicts(lines), "ticker", "left").select(
+    return _described(files, min_bytes).join(_line_verdicts(lines), "ticker", "left").select(
         "ticker",
-        F.coalesce("defect", "verdict", F.lit("no_valid_row")).alias("verdict"),
+        F.coalesce("verdict", "otherwise").alias("verdict"),
         "size_bytes",
         F.zeroifnull("kept_lines").alias("kept_lines"),
         F.zeroifnull("dropped_lines").alias("dropped_lines"),
     )
 
 
+def verdicts_of_lines(lines: DataFrame) -> Lookup:
+    """Each seed file's `verdict` as far as its lines give one, which is enough to know the `ok`."""
+    return Lookup(_line_verdicts(lines).select("ticker", "verdict"))
+
+
+def fallback_tickers(files: DataFrame, pairs: DataFrame, verdicts: Lookup) -> DataFrame:
+    """The tickers whose history has to come from the backup, with the reason as `verdict`."""
+    parts = (verdicts.table, _described(files, MIN_BYTES), pairs.select("ticker"))
+    known = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    verdict = F.coalesce(F.max("verdict"), F.max("otherwise"), F.lit("missing")).alias("verdict")
+    return known.groupBy("ticker").agg(verdict).where("verdict != 'ok'")
+
+
 def seeded_tickers(lines: DataFrame) -> Lookup:
     """The tickers whose seed file is used."""
     return Lookup(_line_verdicts(lines).where("verdict = 'ok'").select("ticker"))
@@ -119,15 +129,24 @@ def history_with_fallback(
     """One ratio per ticker and date, wholly from its seed file or wholly from the backup.
 
     A good file is never topped up from the longer backup, and a bad one contributes nothing. Pass
-    the `file_verdicts` if they are at hand.
+    the `verdicts_of_lines` if they are at hand.
     """
-    verdicts = verdicts or Lookup(_line_verdicts(lines).select("ticker", "verdict"))
+    verdicts = verdicts or verdicts_of_lines(lines)
     both = seed_ratio_table(lines).unionByName(backup_ratio_table(pairs))
     trusted = F.when(F.col("verdict") == "ok", "csv").otherwise("backup")
     chosen = verdicts.join(both, "ticker", "left").where(F.col("origin") == trusted)
     return keep_last(chosen.select(both.columns), VALUATION_KEY, ["sequence"]).drop("sequence")
 
 
+def _described(files: DataFrame, min_bytes: int) -> DataFrame:
+    """Each file's size, and as `otherwise` its verdict if no line gives one."""
+    return files.withColumn("header", header_names(F.col("content"))).select(
+        "ticker",
+        F.coalesce(_defect(min_bytes), F.lit("no_valid_row")).alias("otherwise"),
+        F.octet_length("content").cast("bigint").alias("size_bytes"),
+    )
+
+
 def _defect(min_bytes: int) -> Column:
     """Why a file's lines are not even read; null if they are."""
     absent = F.array_except(F.lit(list(SEED_COLUMNS)), "header")

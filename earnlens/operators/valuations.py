@@ -23,6 +23,11 @@ def enrich_with_ratio(prices: DataFrame, history: DataFrame) -> DataFrame:
     return prices.join(history.select(RATIO_COLUMNS), VALUATION_KEY, "left")
 
 
+def beside_history(prices: DataFrame, history: DataFrame) -> DataFrame:
+    """Like `enrich_with_ratio`, but all of history stays. The rows that have a bar are `priced`."""
+    return prices.withColumn("priced", F.lit(True)).join(history, VALUATION_KEY, "full")
+
+
 def prefer_live(rows: DataFrame, live: DataFrame) -> DataFrame:
     """Replace ratio and label wherever there is a live row, even one whose ratio is null."""
     ratio = F.struct("pe_ratio", "pe_source")
