@@ -17,7 +17,7 @@ def value_portfolio_backtest(valuations: DataFrame) -> DataFrame:
     the month before. A holding without a close the month after is `unpriced` and keeps its value.
     `wealth` compounds the quintile's `month_growth`. The last month has no outcome yet, and no row.
     """
-    priced = monthly_rows(valuations.select("ticker", "date", "close", "pe_ratio")).where("close > 0")
+    priced = monthly_rows(valuations).where("close > 0")
     last_month = priced.agg(F.max("date")).first()[0]
 
     reached = F.filter("floors", lambda floor: floor.ratio <= F.col("pe_ratio"))
@@ -26,7 +26,7 @@ def value_portfolio_backtest(valuations: DataFrame) -> DataFrame:
     holdings = (
         priced.join(F.broadcast(_quintile_floors(priced)), "date", "left")
         .withColumn("quintile", F.array_max(reached).quintile)
-        .select("date", "quintile", months_away("quintile", -1).alias("was"), growth.alias("growth"))
+        .withColumns({"was": months_away("quintile", -1), "growth": growth})
         .where(F.isnotnull("quintile") & (F.col("date") < F.lit(last_month)))
     )
     months = holdings.groupBy("date", "quintile").agg(

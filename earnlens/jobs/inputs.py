@@ -72,7 +72,9 @@ class RunInputs:
 
     def valuations(self) -> DataFrame:
         """The unrounded valuation rows for the provider's prices."""
-        return valuations.build_valuations(self.prices(), self.history(), self.live(), self.run.time)
+        return valuations.build_valuations(
+            self.prices(), self.history(), self.live(), self.run.time
+        )
 
     def _optional(self, name: str) -> DataFrame:
         return self.run.restrict(self.landing.read_optional(name))

@@ -27,9 +27,9 @@ _ORIGINALS = Layout(VALUATION_SCHEMA, [*VALUATION_KEY, "updated_at"])
 def repair_legacy_rows(landing: Landing, table: ValuationTable, run: Run) -> None:
     """Repair all years of the run's tickers. A second repair finds nothing to do.
 
-    A month keeps its earliest row, dated at the first. A scaled ratio gives way to the recorded one,
-    or to none. Missing EPS is implied, and a missing label becomes `unavailable`. Changed rows get
-    the run's time, and every changed or dropped row is first put among the `originals`.
+    A month keeps its earliest row, dated at the first. A scaled ratio gives way to the recorded
+    one, or to none. Missing EPS is implied, and a missing label becomes `unavailable`. Changed rows
+    get the run's time, and every changed or dropped row is first put among the `originals`.
     """
     history = RunInputs(landing, run).history()
     changes = materialize(_changes(run.restrict(table.read()), history))
@@ -37,7 +37,9 @@ def repair_legacy_rows(landing: Landing, table: ValuationTable, run: Run) -> Non
     after = changes.where(F.isnotnull("after")).select("after.*")
     after = after.withColumn("updated_at", F.lit(run.time))
     originals(table).insert_new(before)
-    table.merge(before, lambda held, gone: held.join(gone, VALUATION_KEY, "anti").unionByName(after))
+    table.merge(
+        before, lambda held, gone: held.join(gone, VALUATION_KEY, "anti").unionByName(after)
+    )
 
 
 def originals(table: ValuationTable) -> Archive:

@@ -51,7 +51,9 @@ def insert_valuations(
     checked = materialize(check_batches(staged, run_time))
     verdict = inserts.judge_inserts(checked, table.read(table.cells_of(checked)))
     reports = _report_refused(table, "insert", verdict)
-    table.merge(verdict.accepted, lambda stored, new: stored.unionByName(new.select(stored.columns)))
+    table.merge(
+        verdict.accepted, lambda stored, new: stored.unionByName(new.select(stored.columns))
+    )
     return reports
 
 

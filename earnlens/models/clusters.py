@@ -61,7 +61,8 @@ def _fit_centres(points: DataFrame, clusters: int, variance: float) -> list[list
     for start in range(_STARTS):
         kmeans = KMeans(k=clusters, initSteps=2 + start, maxIter=_MAX_STEPS, tol=3e-3, seed=start)
         model = kmeans.fit(vectors)
-        if model.summary.numIter < _MAX_STEPS and sum(map(bool, model.summary.clusterSizes)) == clusters:
+        filled = sum(map(bool, model.summary.clusterSizes))
+        if model.summary.numIter < _MAX_STEPS and filled == clusters:
             centres = [centre.tolist() for centre in model.clusterCenters()]
             tried.append((model.summary.trainingCost / variance, centres))
             if tried[-1][0] <= _UNEXPLAINED:

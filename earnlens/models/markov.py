@@ -1,6 +1,6 @@
 """A hidden Markov model whose states differ in their mean monthly move of price and ratio.
 
-The ratio's move is modelled given the price's, so a month without it still counts by its price. What
+The ratio's move is modelled given the price's, so a month without it counts by its price. What
 a step of fitting needs from the data adds up across series, so tasks can share the work.
 """
 
@@ -28,7 +28,7 @@ _VARIANCE_FLOOR = 1e-6
 
 
 class RegimeModel(NamedTuple):
-    """In state `s`, move `m` is `means[s, m] + slopes[m] * price move`, give or take `variances[m]`.
+    """In state `s`, move `m` is `means[s, m] + slopes[m] * price move`, with `variances[m]`.
 
     `switching` has the monthly chances of going from each state to each.
     """

@@ -73,7 +73,8 @@ def nearest_profiles(
 
     seekers = filed.union(visits).groupBy("cell").agg(F.count("*").alias("seekers"))
     pairs = seekers.join(members.groupBy("cell").count(), "cell")
-    return Neighbours(_keep_nearest(found, count), pairs.selectExpr("sum(seekers * count) comparisons"))
+    effort = pairs.selectExpr("sum(seekers * count) AS comparisons")
+    return Neighbours(_keep_nearest(found, count), effort)
 
 
 def _centres(profiles: DataFrame, refinements: int) -> np.ndarray:
@@ -104,9 +105,9 @@ def _nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def _cells_within(
     centres: np.ndarray, points: np.ndarray, own: np.ndarray, distance: np.ndarray
 ) -> pa.Array:
-    """For each point, the other cells that it is within `distance` of being nearer to than its own."""
+    """For each point, the other cells whose border with its own lies within `distance`."""
     rows, closeness = np.arange(len(points)), _closeness(points, centres)
-    squared_gaps = _closeness(centres[own], centres) + (centres[own] ** 2).sum(axis=1, keepdims=True)
+    squared_gaps = _closeness(centres[own], centres) + (centres**2).sum(axis=1)[own, None]
     to_border = (closeness - closeness[rows, own, None]) / (2 * np.sqrt(squared_gaps.clip(1e-18)))
     near = to_border < distance[:, None]
     near[rows, own] = False

@@ -54,14 +54,17 @@ def closest_peers(
     best = _tiles(valuations, symbols, min_months, block_size).applyInArrow(
         lambda tile: _best_pairs(_correlate_tile(tile, min_months), count), _PAIRS
     )
-    position = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("correlation"), "peer"))
+    closest_first = Window.partitionBy("ticker").orderBy(F.desc("correlation"), "peer")
+    position = F.row_number().over(closest_first)
     ranked = best.select(
         "ticker", position.alias("position"), "peer", "feed_id", "shared_months", "correlation"
     )
     return ranked.where(F.col("position") <= count)
 
 
-def _tiles(valuations: DataFrame, symbols: DataFrame, min_months: int, block_size: int) -> GroupedData:
+def _tiles(
+    valuations: DataFrame, symbols: DataFrame, min_months: int, block_size: int
+) -> GroupedData:
     cents = hundredths(F.col("pe_ratio"))
     changes = valued_months(valuations).withColumn("change", F.log(cents / months_away(cents, -1)))
     listed = symbols.where(F.isnotnull("feed_id")).select("ticker", "feed_id")

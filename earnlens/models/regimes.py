@@ -30,7 +30,9 @@ from earnlens.session import materialize
 MAX_EARNINGS_MOVE = 0.15
 
 
-def market_regimes(valuations: DataFrame, max_earnings_move: float = MAX_EARNINGS_MOVE) -> DataFrame:
+def market_regimes(
+    valuations: DataFrame, max_earnings_move: float = MAX_EARNINGS_MOVE
+) -> DataFrame:
     """The market's state in each month, learned from the mean moves of its `tickers`."""
     price, ratio = map(F.col, MOVES)
     monthly = _monthly_moves(valuations, max_earnings_move).groupBy("month").agg(
@@ -49,7 +51,9 @@ def market_regimes(valuations: DataFrame, max_earnings_move: float = MAX_EARNING
     return counts.join(states, "date")
 
 
-def ticker_regimes(valuations: DataFrame, max_earnings_move: float = MAX_EARNINGS_MOVE) -> DataFrame:
+def ticker_regimes(
+    valuations: DataFrame, max_earnings_move: float = MAX_EARNINGS_MOVE
+) -> DataFrame:
     """Each ticker's own state in each month, under one model learned from all tickers' series."""
     moves = _monthly_moves(valuations, max_earnings_move)
     series = materialize(series_arrays(moves, **{name: F.col(name) for name in MOVES}))

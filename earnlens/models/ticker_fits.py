@@ -79,7 +79,7 @@ def _clip(values: list[int]) -> tuple[int, int, float, int, int]:
     start, end = 0, len(values)
     for passes in count():
         size, total = end - start, sums[end] - sums[start]
-        limit = _CLIP_DEVIATIONS**2 * size * (size * (squares[end] - squares[start]) - total * total)
+        limit = _CLIP_DEVIATIONS**2 * size * (size * (squares[end] - squares[start]) - total**2)
         while (size * values[start] - total) ** 2 * (size - 1) > limit:
             start += 1
         while (size * values[end - 1] - total) ** 2 * (size - 1) > limit:

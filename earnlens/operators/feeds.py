@@ -118,7 +118,7 @@ def unmapped_feed_names(responses: DataFrame, symbols: DataFrame) -> DataFrame:
 
 
 def with_previous_quote(quotes: DataFrame) -> DataFrame:
-    """Add `previous`: the whole of the ticker's quote before, on any feed. Quotes must be distinct."""
+    """Add `previous`: the ticker's whole quote before, on any feed. Quotes must be distinct."""
     return scan_in_order(quotes, ["ticker"], FETCH_ORDER, previous=F.struct(quotes.columns))
 
 
@@ -144,7 +144,8 @@ def feed_disagreement(quotes: DataFrame, min_feeds: int = 3, limit_pct: float =
     group = ["symbol", "day"]
     dated = quotes.where("pe_ratio > 0").withColumn("day", utc_day("fetched_at"))
     says = materialize(keep_last(dated, [*group, "feed_id"], FETCH_ORDER).drop(*FETCH_ORDER))
-    compared = with_median_of_others(says, group, "pe_ratio").where(F.col("others") >= min_feeds - 1)
+    compared = with_median_of_others(says, group, "pe_ratio")
+    compared = compared.where(F.col("others") >= min_feeds - 1)
     gap = 100 * (F.col("pe_ratio") / F.col("median_of_others") - 1)
     return compared.groupBy("feed_id").agg(
         F.count("*").alias("comparisons"),

@@ -80,7 +80,7 @@ def upsert_preserve_known(spark: SparkSession, folder: Inputs, run: Run = DEFAUL
 
 
 def guarded_inserts(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN) -> DataFrame:
-    """The table as SQL users see it after the staged batches that replace no row and break no rule."""
+    """The table as SQL users see it after the batches that replace no row and break no rule."""
     landing = Landing.at(spark, folder)
     name, table = _published_copy(landing)
     updates.insert_valuations(landing.read_as_sent("staged_rows"), table, run.time)
@@ -131,7 +131,7 @@ def views_after_upsert(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_R
 
 
 def documented_sql_views(spark: SparkSession, folder: Inputs) -> DataFrame:
-    """What SQL users read by name: the table's newest row, and each ticker's recent yearly changes."""
+    """What SQL users read by name: the newest row, and each ticker's recent yearly changes."""
     name, _ = _published_copy(Landing.at(spark, folder))
     newest = spark.sql(f"SELECT 'latest' AS view_kind, * FROM {name}_newest")
     recent = spark.sql(

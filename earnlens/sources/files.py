@@ -20,7 +20,7 @@ class Usage(NamedTuple):
 
 
 class Folder:
-    """The folder `path`; names are relative to it. PySpark has no public way to these operations."""
+    """The folder `path`; names are relative to it. PySpark has no public API for this."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path

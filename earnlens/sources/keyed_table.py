@@ -58,7 +58,7 @@ class _Table:
 
 
 class Archive(_Table):
-    """A table that only grows. A stopped write may leave some of its rows; repeat it for the rest."""
+    """A table that only grows. A stopped write may leave some rows; repeat it for the rest."""
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` without looking at their keys."""
@@ -111,7 +111,7 @@ class KeyedTable(_Table):
     def rewrite(
         self, cells: list[Cell], change: Callable[[DataFrame], DataFrame], notes: dict | None = None
     ) -> None:
-        """Replace `cells` by `change(their stored rows)`, which may also fill cells that are new."""
+        """Replace `cells` by `change(their stored rows)`, which may also fill new cells."""
         number, last = self._last_write()
         draft, final = f"drafts/{uuid4().hex}", f"writes/{number + 1:010d}"
         try:
@@ -120,7 +120,9 @@ class KeyedTable(_Table):
             if self.folder.exists(final):
                 raise ConcurrentWriteError(f"{self.path} changed while this job was writing to it")
         written = self.cells(f"{draft}/new")
-        replaced = {cell for cell in {*cells, *written} if self.folder.exists(f"data/{cell.folder}")}
+        replaced = {
+            cell for cell in {*cells, *written} if self.folder.exists(f"data/{cell.folder}")
+        }
         if strays := sorted(replaced - set(cells)):
             raise ValueError(f"rows for {strays} would hide those stored there")
         write = {

@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Reports:
-    """Parquet reports in `<root>/<run time>/<name>`: those of `run_time`, or else of the last run."""
+    """Parquet reports in `<root>/<run time>/<name>`: those of `run_time`, or of the last run."""
 
     spark: SparkSession
     root: str
@@ -55,7 +55,7 @@ class Reports:
         return self.spark.read.parquet(self.path(name))
 
     def warn_of(self, name: str, what: str, count: int | None = None) -> None:
-        """Unless the report is empty, log where it is and its `count` of rows, if need be counted."""
+        """Unless the report is empty, log its place and its `count` of rows, if need be counted."""
         if count := self.read(name).count() if count is None else count:
             log.warning("%d %s; see %s", count, what, self.path(name))
 

@@ -25,7 +25,7 @@ _SCHEMA_CELL = Cell(period=0, bucket=-1)
 
 
 class ValuationTable(KeyedTable):
-    """One row per ticker and date. `merge` and `rewrite` are for jobs that have checked their rows."""
+    """One row per ticker and date. `merge` and `rewrite` are for jobs that check their rows."""
 
     def __init__(self, spark: SparkSession, path: str, filing: Filing = Filing()):
         super().__init__(spark, path, Layout(VALUATION_SCHEMA, VALUATION_KEY, filing=filing))
@@ -63,14 +63,15 @@ class ValuationTable(KeyedTable):
 
 
 def read_valuations(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of a table, without opening it for writing. A mistyped path does not read as empty."""
+    """The rows of a table, without opening it for writing. A mistyped path is an error."""
     folder = Folder(spark, path)
     last = max(folder.names("writes"), default=None)
     if not last or VALUATION_SCHEMA not in folder.read_text(f"writes/{last}/write.json"):
         raise WrongFolderError(f"there is no valuation table at {folder.path}")
     if not folder.exists(f"writes/{last}/done"):
         raise ConcurrentWriteError(f"a write to {folder.path} is unfinished; wait, or run it again")
-    return spark.read.schema(VALUATION_SCHEMA).parquet(f"{folder.path}/data").select(VALUATION_COLUMNS)
+    stored = spark.read.schema(VALUATION_SCHEMA).parquet(f"{folder.path}/data")
+    return stored.select(VALUATION_COLUMNS)
 
 
 def create_valuation_table(

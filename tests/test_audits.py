@@ -107,14 +107,18 @@ def test_an_outage_lasts_from_a_failure_to_the_next_success(spark):
 def test_scaled_ratios_and_how_far_they_are_off(spark):
     closes = [("A", "2024-06-01", 50.0), ("A", MAY, None), ("A", JUNE, 100.0)]
     closes += [("loss", JUNE, 100.0), ("unquoted", JUNE, 100.0), ("unpriced", MAY, 100.0)]
-    live = dated(spark, "pe_ratio", ("A", JUNE, 20.0), ("loss", JUNE, -4.0), ("unpriced", JUNE, 5.0))
+    live = dated(
+        spark, "pe_ratio", ("A", JUNE, 20.0), ("loss", JUNE, -4.0), ("unpriced", JUNE, 5.0)
+    )
     scaled = valuations.scaled_ratio(dated(spark, "close", *closes), live)
     assert rows(scaled) == [
         ("A", day("2024-06-01"), 50, 5, 10, "scaled"),
         ("A", day(MAY), None, 5, None, "scaled"),
         ("A", day(JUNE), 100, 5, 20, "scaled"),
     ]
-    recorded = dated(spark, "pe_ratio", ("A", "2024-06-01", 8.0), ("A", MAY, 9.0), ("A", JUNE, 25.0))
+    recorded = dated(
+        spark, "pe_ratio", ("A", "2024-06-01", 8.0), ("A", MAY, 9.0), ("A", JUNE, 25.0)
+    )
     errors = audits.scaled_ratio_error(scaled, recorded)
     assert rows(errors) == [(2024, 1, 1, 10, 8, 25), (2025, 1, 1, 20, 25, 20)]
 
@@ -140,22 +144,29 @@ def test_a_live_row_extends_a_series_unless_history_has_its_month(spark):
 def test_a_seed_file_is_compared_with_the_corrected_backup(spark):
     lines = "".join(f"2024-0{n}-01,{10 * n},kept by hand\n" for n in range(1, 5))
     files = [{"ticker": "A", "content": f"date,pe_ratio,pe_source\n{lines}"}]
-    backup = [("A", 1, 99.0), ("A", 1, 10.0), ("A", 2, 22.5), ("A", 3, None), ("A", 5, 1.0), ("B", 1, 1.0)]
+    backup = [
+        ("A", 1, 99.0), ("A", 1, 10.0), ("A", 2, 22.5), ("A", 3, None), ("A", 5, 1.0), ("B", 1, 1.0)
+    ]
     pairs = [
         {"pair_id": n, "ticker": ticker, "date": f"2024-0{month}-01", "pe_ratio": ratio}
         for n, (ticker, month, ratio) in enumerate(backup)
     ]
     compared = audits.seed_backup_reconciliation(
-        history.scan_ratio_csv(frame(spark, "ratio_files", files)), frame(spark, "backup_pairs", pairs)
+        history.scan_ratio_csv(frame(spark, "ratio_files", files)),
+        frame(spark, "backup_pairs", pairs),
     )
     assert rows(compared) == [("A", 1, 1, 2, 1, 2.5)]
 
 
 def test_a_later_row_does_not_hide_a_stale_ticker(spark):
-    held = [stored("fresh", JUNE, 5), stored("gap", "2025-01-01", 5), stored("gap", "2025-07-01", 5)]
+    held = [
+        stored("fresh", JUNE, 5), stored("gap", "2025-01-01", 5), stored("gap", "2025-07-01", 5)
+    ]
     ratios = {"fresh": 5.0, "gap": 5.0, "bad": 5.0, "silent": None, "unnamed": None}
     built = dated(spark, "pe_ratio", *((ticker, JUNE, ratio) for ticker, ratio in ratios.items()))
-    tracked = [{"ticker": t, "symbol": None if t == "unnamed" else t} for t in [*ratios, "unpriced"]]
+    tracked = [
+        {"ticker": t, "symbol": None if t == "unnamed" else t} for t in [*ratios, "unpriced"]
+    ]
     stale = coverage.stale_tickers(
         frame(spark, "stored_valuations", held),
         built,

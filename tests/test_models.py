@@ -356,7 +356,9 @@ def test_no_fit_stops_short_in_silence(spark, monkeypatch, module):
     read = Landing(spark, data_folder("sf0.01")).read
     fits = {
         markov: regimes.market_regimes,
-        suspects: lambda t: suspects.suspect_ratio_scores(t, read("published_eps"), read("symbols")),
+        suspects: lambda t: suspects.suspect_ratio_scores(
+            t, read("published_eps"), read("symbols")
+        ),
         clusters: clusters.valuation_profile_clusters,
         regression: outlook.derating_risk,
     }

@@ -219,7 +219,8 @@ def test_backfill_refuses_restarts_and_needs_a_usable_trade(spark, tmp_path, sto
         for n, (ticker, when, price) in enumerate(trades)
     ]
     land(tmp_path, "ticks", [*ticks, ticks[0]])
-    land(tmp_path, "backup_pairs", [{"pair_id": 1, "ticker": "A", "date": "2024-01-01", "pe_ratio": 8}])
+    pair = {"pair_id": 1, "ticker": "A", "date": "2024-01-01", "pe_ratio": 8}
+    land(tmp_path, "backup_pairs", [pair])
     landing, target = Landing(spark, str(tmp_path)), ValuationTable(spark, str(tmp_path / "table"))
 
     with pytest.raises(NoPricesError):
@@ -231,6 +232,8 @@ def test_backfill_refuses_restarts_and_needs_a_usable_trade(spark, tmp_path, sto
         backfill(landing, target, RUN)
     assert target.read().isEmpty()
     reports = backfill(landing, target, RUN)
-    assert rows(target.read()) == [(day("2024-01-01"), "A", 10, 30, 10, 20, 6, 8, 2.5, "seed", RUN.time)]
+    assert rows(target.read()) == [
+        (day("2024-01-01"), "A", 10, 30, 10, 20, 6, 8, 2.5, "seed", RUN.time)
+    ]
     refused = rows(reports.read("refused_rows").selectExpr("ticker", "size(broken_rules)"))
     assert refused == [("HUGE", 0), ("HUGE", 4)]

@@ -267,8 +267,12 @@ def test_an_alert_takes_nine_tenths_of_history_and_shows_the_days_first_quote(
     spark, landing, path, tmp_path
 ):
     land(tmp_path, "symbols", [{"ticker": "A", "symbol": "X"}, {"ticker": "young", "symbol": "X"}])
-    past = [stored(t, month(n), n + 1) for t, size in (("A", 40), ("young", 35)) for n in range(size)]
-    said = [("12:00", 50), ("11:00", 36.5), ("10:00", 36), ("09:00", 5), ("13:00", 4.5), ("08:00", -1)]
+    past = [
+        stored(t, month(n), n + 1) for t, size in (("A", 40), ("young", 35)) for n in range(size)
+    ]
+    said = [
+        ("12:00", 50), ("11:00", 36.5), ("10:00", 36), ("09:00", 5), ("13:00", 4.5), ("08:00", -1)
+    ]
     sent = [
         response(n, f"2025-01-02T{time}", {"index": "X", "pe": ratio})
         for n, (time, ratio) in enumerate(said)

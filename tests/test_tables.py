@@ -183,7 +183,8 @@ def test_a_load_stores_nan_as_null_and_leaves_a_null_volume(spark, table):
 def test_a_refused_write_reports_every_bad_row(table, valuations):
     with pytest.raises(ConstraintError):
         table.upsert(valuations(*(stored("C", month(n), close=None) for n in range(9))))
-    assert rows(table.reports("load").read("refused_rows"), "broken_rules") == [(["null_close"],)] * 9
+    refused = table.reports("load").read("refused_rows")
+    assert rows(refused, "broken_rules") == [(["null_close"],)] * 9
 
 
 def test_a_rerun_replaces_its_own_reports_and_no_others(spark, tmp_path):

@@ -161,7 +161,8 @@ def test_an_accepted_insert_blocks_later_ones_and_a_refused_one_does_not(spark,
         for batch, tickers in enumerate(chain)
         for n, ticker in enumerate(tickers)
     ]
-    refused = updates.insert_valuations(frame(spark, "staged_rows", sent), table).read("refused_rows")
+    reports = updates.insert_valuations(frame(spark, "staged_rows", sent), table)
+    refused = reports.read("refused_rows")
     assert rows(refused.selectExpr("row_id", "array_join(broken_rules, '')")) == [
         *((0, "existing_key"), (1, ""), (20, "existing_key"), (21, "")),
         *((40, "existing_key"), (41, ""), (50, ""), (51, "null_ticker")),
@@ -195,7 +196,9 @@ def test_repair_keeps_the_originals_and_has_nothing_to_do_twice(spark, tmp_path)
         *(stored("A", f"2020-0{n}-01", 9, eps_ttm=1, pe_source="scaled") for n in (3, 4, 5)),
     ]
     pairs = [(1, 50), (3, 12.495), (4, 1e7)]
-    backup = [{"pair_id": n, "ticker": "A", "date": f"2020-0{n}-01", "pe_ratio": x} for n, x in pairs]
+    backup = [
+        {"pair_id": n, "ticker": "A", "date": f"2020-0{n}-01", "pe_ratio": x} for n, x in pairs
+    ]
     land(tmp_path, "backup_pairs", backup)
     table = ValuationTable(spark, str(tmp_path / "table"))
     table.upsert(frame(spark, "stored_valuations", legacy))
@@ -209,4 +212,6 @@ def test_repair_keeps_the_originals_and_has_nothing_to_do_twice(spark, tmp_path)
             (day("2020-04-01"), None, None, "unavailable", True),
             (day("2020-05-01"), None, None, "unavailable", True),
         ]
-    assert rows(repair.originals(table).read()) == rows(frame(spark, "stored_valuations", legacy[1:]))
+    assert rows(repair.originals(table).read()) == rows(
+        frame(spark, "stored_valuations", legacy[1:])
+    )
