@@ -42,19 +42,21 @@ class Lookup:
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """A shuffle join that deals the rows of hot keys out over all tasks.
+    """A shuffle join that deals the rows of hot keys out over many tasks.
 
-    The table's rows for those keys are repeated once per salt. Finding the hot keys costs an extra
-    pass over the key columns of `rows`. It decides only where a row is joined, never whether.
+    Finding the hot keys costs an extra pass over the key columns of `rows`. It decides only where a
+    row is joined, never whether. The table's rows are repeated once per salt, so a key gets no more
+    salts than it has rows in the sample, which keeps the repeats to a hundredth of the matches.
     """
-    salts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_SALTS)
+    most = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_SALTS)
     # Keys go by their hash here, so that null can be a hot key too.
     key = F.xxhash64(*keys)
     counts = rows.sample(_COUNTED_SHARE, seed=1).groupBy(key.alias("_hot")).count()
     hottest = counts.where("count > 1").orderBy(F.desc("count")).limit(_HOT_KEYS)
-    hot, is_hot = F.broadcast(materialize(hottest.select("_hot"))), key == F.col("_hot")
+    salts = F.least("count", F.lit(most)).cast("int").alias("_salts")
+    hot, is_hot = F.broadcast(materialize(hottest.select("_hot", salts))), key == F.col("_hot")
 
-    key_salts = F.nvl2("_hot", F.lit(salts), F.lit(1))
+    key_salts = F.coalesce("_salts", F.lit(1))
     # The task's number separates exact copies. Unlike a random salt, it is the same on a retry.
     own_salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), key_salts)
     every_salt = F.explode(F.sequence(F.lit(0), key_salts - 1))

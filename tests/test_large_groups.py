@@ -85,6 +85,13 @@ def test_salting_spreads_hot_keys_and_changes_no_row(spark, many_partitions, how
     assert max(per_task) < sum(per_task) / 5
 
 
+def test_a_mildly_frequent_key_is_not_dealt_over_all_tasks(spark, many_partitions):
+    sent = spark.range(0, 30_000, numPartitions=4).selectExpr("id % 100 AS key", "id")
+    joined = lookup.salted_join(sent, spark.range(100).toDF("key"), ["key"], "inner")
+    tasks = joined.withColumn("task", F.spark_partition_id()).select("key", "task").distinct()
+    assert 100 < tasks.count() < 400
+
+
 def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(spark, configure, monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
     # Without salts the join must still leave adaptive execution free to split it.
