@@ -115,7 +115,7 @@ class PassageSearch:
             again = checkpoint(again.select(F.struct(*_DIGEST).alias("id"), "data", *_WEIGHTS))
             finer = self._spans(again, max(1, spread // _NARROWING))
             found = self._search_shards(passages.where(F.col("region").isNotNull()))
-            found = found.unionByName(finer.select("id.*", *finer.columns[1:]))
+            found = found.unionByName(_merged(finer.select("id.*", *finer.columns[1:])))
 
         return salted_join(places.select("id", "offset", *_DIGEST), found, _DIGEST, "inner").select(
             "id",
@@ -200,6 +200,19 @@ def _distinct(places: DataFrame) -> DataFrame:
     ).select(*_DIGEST, "key", "size", "first.*", *_WEIGHTS)
 
 
+def _merged(spans: DataFrame) -> DataFrame:
+    """Join a passage's spans that overlap and agree in their extras.
+
+    A finer cut can give a span for every window, and each would be carried back to every copy.
+    """
+    alike = spans.drop("start", "end").columns
+    in_order = Window.partitionBy(alike).orderBy("start")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col("start") <= reached, None).otherwise(F.col("start"))
+    runs = spans.withColumn("opens", opens).withColumn("start", F.max("opens").over(in_order))
+    return runs.groupBy(*alike, "start").agg(F.max("end").alias("end"))
+
+
 def _with_region(places: DataFrame) -> DataFrame:
     """Add `region`, which stands for where the key first occurs. No key may be crowded."""
     where = F.struct("id", F.floor(F.col("offset") / _REGION_BYTES))

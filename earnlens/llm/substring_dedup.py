@@ -32,9 +32,10 @@ def find_copied_words(
 ) -> Spans:
     """The spans of `min_words` or more consecutive words that a document with a smaller id has too.
 
-    Each span's `source_id` is the first document that has it. Words are parted by ASCII white space
-    and compared as they are. A repeat within one document is no copy, and null, empty and short
-    texts have no spans. A repeated id counts once, and a row without an id is left out.
+    A span's `source_id` is the earlier document in which its words were found. Words are parted by
+    ASCII white space and compared as they are. A repeat within one document is no copy, and null,
+    empty and short texts have no spans. A repeated id counts once, and a row without an id is left
+    out.
 
     `shard_bytes` and `crowd` size the work of a task, as in `PassageSearch`, and never change
     which words are covered.

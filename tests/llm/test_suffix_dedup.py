@@ -93,6 +93,12 @@ def test_crowded_keys_and_tiny_shards_lose_no_repeat(spark):
     assert_cut_as_by_brute_force(spans, texts, 40)
 
 
+def test_a_common_footer_gives_a_few_spans_per_document_and_not_one_per_window(spark):
+    texts = {n: f"{corpus.prose(n, 20)} {corpus.prose(-99, 20)}{n}" for n in range(30)}
+    spans = find_repeated_bytes(corpus.documents(spark, texts), 40, crowd=2)
+    assert spans.rows.count() < 15 * len(texts)
+
+
 def test_odd_rows_and_repeats_at_the_limit(spark):
     exact, short, halves = (corpus.sha256(bytes([n])) * 7 for n in range(3))
     texts = corpus.odd_texts() | {
