@@ -35,7 +35,7 @@ _DIGEST = ["digest_high", "digest_low"]
 _WEIGHTS = ["copies", "first_doc", "last_doc"]
 _PLACE = (
     "offset int, size int, digest_high long, digest_low long, salted_key long, salt int, "
-    "periodic boolean"
+    "repeats boolean"
 )
 
 # Each further cut of crowded passages divides the spread by this.
@@ -137,9 +137,9 @@ class PassageSearch:
         # Salts depend on the order of the texts, and a repeated task must deal them as before.
         places = texts.sortWithinPartitions("id").mapInArrow(cut, f"{carried}, {_PLACE}")
         met = F.sum(_weights(places)["copies"]).over(Window.partitionBy("salted_key"))
-        repeated = places.withColumn("met", met).where("met > 1 OR salt != 0 OR periodic")
+        repeated = places.withColumn("met", met).where("met > 1 OR repeats")
         key = F.col("salted_key").bitwiseXOR(F.col("salt"))
-        return repeated.withColumn("key", key).drop("met", "salted_key", "salt", "periodic")
+        return repeated.withColumn("key", key).drop("met", "salted_key", "salt", "repeats")
 
     def _search_shards(self, passages: DataFrame) -> DataFrame:
         search, shard_bytes = self.search, self.shard_bytes
@@ -154,7 +154,7 @@ class PassageSearch:
 
 
 def _places(texts: pa.RecordBatch, windows: Windows, spread: int) -> pa.RecordBatch:
-    """Where the passages of `texts` lie. Those already known to repeat a key get a salt."""
+    """Where the passages of `texts` lie, and whether their key is already known to repeat."""
     pieces = []
     for part in text_slices(texts["data"]):
         some = Texts.of(texts["data"][part])
@@ -165,10 +165,11 @@ def _places(texts: pa.RecordBatch, windows: Windows, spread: int) -> pa.RecordBa
         pieces.append((keys, rows + part.start, offsets, ends - starts, high, low, periodic))
     keys, rows, offsets, sizes, high, low, periodic = map(np.concatenate, zip(*pieces))
 
-    # Two passages of each key go unsalted to meet those of other tasks. The rest need not.
-    order = keys.argsort()
-    salts = np.empty(len(keys), np.int32)
-    salts[order] = np.maximum(enumerate_pieces(np.diff(run_offsets(keys[order])))[1] - 1, 0)
+    # One passage of each key goes unsalted to meet those of other tasks. The rest need not.
+    order = keys.argsort(kind="stable")
+    uses = np.diff(run_offsets(keys[order]))
+    salts, shared = np.empty(len(keys), np.int32), np.empty(len(keys), bool)
+    salts[order], shared[order] = enumerate_pieces(uses)[1], np.repeat(uses > 1, uses)
     carried = {name: texts[name].take(rows) for name in texts.column_names if name != "data"}
     place = {
         "offset": offsets.astype(np.int32),
@@ -177,7 +178,7 @@ def _places(texts: pa.RecordBatch, windows: Windows, spread: int) -> pa.RecordBa
         "digest_low": low,
         "salted_key": keys ^ salts,
         "salt": salts,
-        "periodic": periodic,
+        "repeats": shared | periodic,
     }
     return pa.record_batch(carried | place)
 
