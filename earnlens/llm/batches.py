@@ -101,3 +101,10 @@ def whole_groups(
             weight = held[0].nbytes
     if held:
         yield pa.concat_batches(held)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand back what is free. A worker outlives its tasks, and would keep the most it ever used."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

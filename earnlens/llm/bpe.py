@@ -15,7 +15,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earnlens.llm.batches import Texts, list_offsets, text_slices
+from earnlens.llm.batches import Texts, list_offsets, release_memory, text_slices
 from earnlens.llm.frames import valid_utf8
 from earnlens.llm.pretokenize import WordSplitter
 from earnlens.llm.vocabulary import Vocabulary
@@ -37,6 +37,7 @@ class Codec:
         """The ids of each UTF-8 text, for a few texts at a time."""
         for part in text_slices(texts, _TRIE_BYTES):
             yield from self._encode_together(texts[part])
+            release_memory()
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""

@@ -5,9 +5,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earnlens.llm.arrays import offsets_of
 from earnlens.session import materialize
 
 log = logging.getLogger(__name__)
@@ -80,10 +82,8 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> tuple[Da
         ordered.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("serial"))
     ).withColumn("range", F.shiftright("serial", _ROW_BITS))
 
-    shifts, total = [], 0
-    for number, size in sorted(ranged.groupBy("range").count().collect()):
-        shifts.append((number, total - (number << _ROW_BITS)))
-        total += size
-    shifts = F.broadcast(rows.sparkSession.createDataFrame(shifts, "range long, shift long"))
-    place = (F.col("serial") + F.col("shift")).alias(name)
-    return ranged.join(shifts, "range").select("row.*", place), total
+    sizes = ranged.groupBy("range").count().toArrow().sort_by("range")
+    numbers, before = sizes["range"].to_numpy(), offsets_of(sizes["count"].to_numpy())
+    shifts = pa.table({"range": numbers, "shift": before[:-1] - (numbers << _ROW_BITS)})
+    shifted = ranged.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), "range")
+    return shifted.select("row.*", (F.col("serial") + F.col("shift")).alias(name)), int(before[-1])

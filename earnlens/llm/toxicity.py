@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earnlens.llm.arrays import offsets_of
-from earnlens.llm.batches import Texts, Words, text_slices
+from earnlens.llm.batches import Texts, Words, release_memory, text_slices
 from earnlens.llm.characters import CharacterKinds, mid_character
 from earnlens.llm.frames import unused_name, valid_utf8
 from earnlens.llm.segments import ExtremeValueLaw, Segment, maximal_segments
@@ -53,9 +53,11 @@ class Tokens(NamedTuple):
             some = Texts.of(texts[part])
             kind = kinds.of_bytes(some.data)
             run = kind == _RUN
-            places = Words.marked(some, kind != _GAP, run[:-1] & run[1:] | mid_character(some.data[1:]))
+            goes_on = run[:-1] & run[1:] | mid_character(some.data[1:])
+            places = Words.marked(some, kind != _GAP, goes_on)
             words = pc.utf8_lower(places.values.dictionary.cast(pa.string()))
             yield part, cls(words, places.values.indices.to_numpy(), some, places)
+        release_memory()
 
     @property
     def counts(self) -> np.ndarray:

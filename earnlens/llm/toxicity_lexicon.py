@@ -113,7 +113,8 @@ def _significance(left_out: int, shares: np.ndarray) -> Column:
 
 
 def _words_with_stems(terms: DataFrame, stems: list[str], limit: int) -> DataFrame:
-    wanted = F.broadcast(terms.sparkSession.createDataFrame(zip(stems), "stem string"))
+    listed = pa.table({"stem": pa.array(stems, pa.string())})
+    wanted = F.broadcast(terms.sparkSession.createDataFrame(listed))
     own = (
         F.when(F.length("term") > n, F.concat(F.substring("term", 1, n), F.lit(STEM_MARK)))
         for n in STEM_LENGTHS
