@@ -9,7 +9,7 @@ import numpy as np
 
 
 class CharacterKinds:
-    """`classify` gives a character's kind, from 1 to 255. It is asked once about each that occurs."""
+    """`classify` gives a character's kind, from 1 to 255. It is asked once for each one met."""
 
     def __init__(self, classify: Callable[[str], int]):
         self._classify = classify

@@ -73,7 +73,7 @@ class FMIndex:
 
 
 def sort_suffixes(text: np.ndarray) -> np.ndarray:
-    """The suffix array of a text that fits in memory, by doubling the prefix of those still tied."""
+    """The suffix array of a text that fits in memory, by doubling the prefixes that still tie."""
     size = len(text)
     order, places, rank = np.arange(size), np.arange(size), np.zeros(size + 1, np.int64)
     keys, compared = text, 1

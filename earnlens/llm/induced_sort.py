@@ -1,14 +1,14 @@
-"""The suffix array of a shard with its common-prefix lengths, by induced sorting in external memory.
+"""A shard's suffix array with its common-prefix lengths, by induced sorting in external memory.
 
 A suffix rises if it is smaller than the next one, and otherwise falls. A valley is a rising suffix
 just after a falling one. Given the valleys in order, an upward sweep puts the falling suffixes in
-order and a downward sweep the rest: whenever a suffix leaves the priority queue, the one that starts
-a symbol earlier enters it. The valleys are ordered by naming the stretches between them and sorting
-the suffixes of that shorter text in the same way (Nong, Zhang and Chan, 2009).
+order and a downward sweep the rest: whenever a suffix leaves the priority queue, the one that
+starts a symbol earlier enters it. The valleys are ordered by naming the stretches between them and
+sorting the suffixes of that shorter text in the same way (Nong, Zhang and Chan, 2009).
 
 Each queued tuple carries the prefix length that it shares with its neighbour in the order, induced
-along with it (Bingmann, Fischer and Osipov, 2013). Queues spill to disk, long arrays are mapped from
-disk, and every step allocates only a block's worth of memory.
+along with it (Bingmann, Fischer and Osipov, 2013). Queues spill to disk, long arrays are mapped
+from disk, and every step allocates only a block's worth of memory.
 """
 
 from __future__ import annotations
@@ -82,7 +82,7 @@ class _Level:
         self.valleys = valleys[:count]
 
     def name_stretches(self) -> tuple[np.ndarray, int]:
-        """For each valley, the rank of the text up to the next one; and how many ranks there are."""
+        """For each valley, the rank of the text up to the next one; and the number of ranks."""
         valleys, workspace = self.valleys, self.workspace
         unsorted = Order(valleys, np.broadcast_to(np.int16(0), len(valleys) + 1))
         by_stretch = self.induce(unsorted, with_prefixes=False).positions
@@ -100,7 +100,7 @@ class _Level:
         return names, name + 1
 
     def order_valleys(self, reduced: Order) -> Order:
-        """Turn the order of the names' suffixes into that of the valleys, in this text's symbols."""
+        """Turn the order of the names' suffixes into the valleys', in this text's symbols."""
         order = Order.allocate(len(self.valleys), len(self.text), self.workspace)
         order.positions[0] = self.valleys[-1]
         for part in self.workspace.blocks(len(self.valleys) - 1):
@@ -111,7 +111,8 @@ class _Level:
             right = self.valleys[reduced.positions[following] + equal_names]
             known = np.minimum(right - starts, self.cap)
             order.positions[following] = starts
-            order.shared[following] = known + common_prefix(self.text, left, right, self.cap - known)
+            further = common_prefix(self.text, left, right, self.cap - known)
+            order.shared[following] = known + further
         return order
 
     def induce(self, valleys: Order, with_prefixes: bool) -> Order:
@@ -142,8 +143,8 @@ class _Level:
     def _push_runs_ahead(self, queue: RankQueue, rank: int, items: np.ndarray) -> None:
         """Spare the sweep a round for each symbol of a long run. `items` are all that is due next.
 
-        Suffixes that start with equally long runs of a symbol are followed by the same suffixes with
-        one symbol more, and so on. These are pushed now; the sweep will push them again, alike.
+        Suffixes that start with equally long runs of a symbol are followed by the same suffixes
+        with one symbol more, and so on. These are pushed now; the sweep pushes them again, alike.
         """
         first, last = self.runs[items[0] >> _SHARED_BITS], self.runs[items[-1] >> _SHARED_BITS]
         if first != last or abs(first) < min(_LONG_RUN, self.cap):
@@ -178,7 +179,7 @@ class _Level:
         return positions[(self.runs.take(positions) >= 0) & (self.runs.take(positions - 1) < 0)]
 
     def _signed_runs(self) -> np.ndarray:
-        """How often each suffix repeats its first symbol; negative if it falls, zero for the last."""
+        """How often each suffix repeats its first symbol; negative if it falls, 0 for the last."""
         runs = self.workspace.zeros(len(self.text), np.int16)
         for part in reversed(self.workspace.blocks(len(self.text) - 1)):
             symbols = self.text[part.start : part.stop + 1]
@@ -203,8 +204,8 @@ class _Claim(NamedTuple):
 class _Buckets:
     """Hands out the ranks of a sweep.
 
-    Each symbol has an odd bucket for induced suffixes, then an even one for seeds. Bucket zero takes
-    the suffixes that have no part in the sweep.
+    Each symbol has an odd bucket for induced suffixes, then an even one for seeds. Bucket zero
+    takes the suffixes that have no part in the sweep.
     """
 
     def __init__(self, level: _Level, upward: bool, with_runs: bool):

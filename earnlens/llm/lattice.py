@@ -56,7 +56,7 @@ def _nearest_even(points: np.ndarray) -> np.ndarray:
 class LatticeHash:
     """`tables` hash functions. Each projects onto `lattices` copies of E8, stretched by `scale`.
 
-    A vector lives in one cell per table, and also visits the `probes` cells whose walls are nearest.
+    A vector lives in one cell per table, and visits the `probes` cells whose walls are nearest.
     """
 
     tables: int
@@ -66,8 +66,10 @@ class LatticeHash:
     seed: int
 
     @classmethod
-    def tuned(cls, cells: float, cosine: float, recall: float, probes: int, seed: int) -> LatticeHash:
-        """Unrelated vectors share one cell in `cells`; vectors at `cosine` meet with chance `recall`.
+    def tuned(
+        cls, cells: float, cosine: float, recall: float, probes: int, seed: int
+    ) -> LatticeHash:
+        """Unrelated vectors share one cell in `cells`; those at `cosine` meet with chance `recall`.
 
         The chance per table is measured on simulated pairs. It does not depend on the data, because
         a Gaussian projection of two directions depends only on their angle.
@@ -79,7 +81,8 @@ class LatticeHash:
         random = np.random.default_rng(seed)
         shape = (_SIMULATED_PAIRS, lattices * DIMENSIONS)
         first, noise = random.normal(0, one_table.scale, (2, *shape))
-        second, shifts = cosine * first + math.sqrt(1 - cosine**2) * noise, random.uniform(0, 2, shape)
+        second = cosine * first + math.sqrt(1 - cosine**2) * noise
+        shifts = random.uniform(0, 2, shape)
         weights = random.integers(2**63, size=shape[1])
         keys = (one_table._keys(points + shifts, weights) for points in (first, second))
         missed = (np.count_nonzero(~meet(*keys)) + 0.5) / (_SIMULATED_PAIRS + 1)

@@ -34,6 +34,7 @@ def write_pages(
 
     page_id, revisit = F.col("page_id").cast("string"), F.col("original").isNotNull()
     profile = F.when(revisit, F.lit(_IDENTICAL_PAYLOAD))
+    headers = F.create_map(F.lit(PAGE_ID_HEADER), page_id, F.lit("WARC-Profile"), profile)
     records = marked.select(
         F.when(revisit, "revisit").otherwise("response").alias("record_type"),
         _record_id(F.col("page_id"), date).alias("record_id"),
@@ -42,7 +43,7 @@ def write_pages(
         F.lit("application/http; msgtype=response").alias("content_type"),
         F.concat(F.lit("sha1:"), base32_sha1(F.col("payload"))).alias("payload_digest"),
         F.when(revisit, _record_id(F.col("original"), date)).alias("refers_to"),
-        F.create_map(F.lit(PAGE_ID_HEADER), page_id, F.lit("WARC-Profile"), profile).alias("headers"),
+        headers.alias("headers"),
         F.concat(F.lit(_HTTP_HEAD), F.length("payload")).cast("binary").alias("http_head"),
         F.when(~revisit, F.col("payload")).alias("payload"),
     )
@@ -64,11 +65,15 @@ def read_pages(spark: SparkSession, folder: str, *of_payload: Column) -> DataFra
         F.col("target_uri").alias("url"),
         "record_type",
     ]
-    stored = warc.read(spark, folder, where="record_type = 'response'", columns=[*shared, "payload"])
+    stored = warc.read(
+        spark, folder, where="record_type = 'response'", columns=[*shared, "payload"]
+    )
     content = F.struct(*(of_payload or ["payload"])).alias("content")
     responses = checkpoint(stored.select(*page, "record_id", content))
 
-    marks = warc.read(spark, folder, where="record_type = 'revisit'", columns=[*shared, "refers_to"])
+    marks = warc.read(
+        spark, folder, where="record_type = 'revisit'", columns=[*shared, "refers_to"]
+    )
     revisits = checkpoint(marks.select(*page, F.col("refers_to").alias("record_id")))
     originals = responses.select("record_id", F.col("page_id").alias("refers_to"), "content")
     resolved = salted_join(revisits, originals, ["record_id"], "left")
@@ -81,15 +86,17 @@ def base32_sha1(data: Column) -> Column:
     """SHA-1 in the upper-case base 32 of RFC 4648. Ten hexadecimal digits make eight of those."""
     digest = F.sha1(data)
     groups = (F.lpad(F.conv(digest.substr(at, 10), 16, 32), 8, "0") for at in range(1, 40, 10))
-    digits, letters = (string.digits + string.ascii_uppercase)[:32], string.ascii_uppercase + "234567"
-    return F.translate(F.concat(*groups), digits, letters)
+    digits = (string.digits + string.ascii_uppercase)[:32]
+    return F.translate(F.concat(*groups), digits, string.ascii_uppercase + "234567")
 
 
 def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     """`page_id` and `original` of each revisit. SHA-1 is too easily forged to decide this."""
     large = pages.where(F.length("payload") >= min_bytes)
     digests = checkpoint(large.select("page_id", F.sha2("payload", 256).alias("digest")))
-    groups = digests.groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n"))
+    groups = digests.groupBy("digest").agg(
+        F.max("page_id").alias("original"), F.count("*").alias("n")
+    )
     repeated = salted_join(digests, groups.where("n > 1"), ["digest"], "inner")
     return repeated.where("page_id != original").select("page_id", "original")
 

@@ -30,7 +30,7 @@ _ID_BYTES = 8
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's chance of being toxic, its toxic passages, and whether its label was unseen."""
+    """Each document's chance of being toxic, its toxic passages, and whether it was held out."""
     documents = recipe.table(spark, folder, "documents").select("doc_id", "text")
     model = fit_toxicity(documents, recipe.training_labels(spark, folder))
     return score_toxicity(documents, model).select(
@@ -79,7 +79,7 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def copied_words(spark: SparkSession, folder: str) -> DataFrame:
-    """How many of each document's words are copied from an earlier one, and a digest of the rest."""
+    """How many of each document's words an earlier one has too, and a digest of the rest."""
 
     @F.arrow_udf("n_words long, n_removed long, kept_sha256 string")
     def summary(kept: pa.Array, removed: pa.Array) -> pa.Array:
@@ -104,7 +104,9 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages as WARC files in the shared folder, and report what reading them gives."""
     archive = scratch_folder(spark, "pages")
-    page_archive.write_pages(recipe.table(spark, folder, "pages"), archive, datetime.now(timezone.utc))
+    page_archive.write_pages(
+        recipe.table(spark, folder, "pages"), archive, datetime.now(timezone.utc)
+    )
     pages = page_archive.read_pages(
         spark,
         archive,

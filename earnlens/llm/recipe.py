@@ -39,5 +39,7 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
 def vocabulary(tokenizer: str | None = None) -> Vocabulary:
     """From the given file, or else from `TOKENIZER_FILE` in the folder `$TOKENIZER_DIR`."""
     if tokenizer is None and "TOKENIZER_DIR" not in os.environ:
-        raise RuntimeError(f"name a tokenizer, or set TOKENIZER_DIR to a folder with {TOKENIZER_FILE}")
+        raise RuntimeError(
+            f"name a tokenizer, or set TOKENIZER_DIR to a folder with {TOKENIZER_FILE}"
+        )
     return Vocabulary.from_file(tokenizer or Path(os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE)

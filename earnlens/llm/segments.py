@@ -33,8 +33,8 @@ class _Candidate(NamedTuple):
 def maximal_segments(scores: np.ndarray) -> list[Segment]:
     """The best segment, the best ones on either side of it, and so on; in order of position.
 
-    This is the one-pass algorithm of Ruzzo and Tompa (1999). A new candidate swallows an earlier one
-    that starts lower and ends lower. Links past the candidates that start higher keep it linear.
+    This is the one-pass algorithm of Ruzzo and Tompa (1999). A new candidate swallows an earlier
+    one that starts lower and ends lower. Links past those that start higher keep it linear.
     """
     totals = np.concatenate([[0.0], np.cumsum(scores)])
     found: list[_Candidate] = []

@@ -67,7 +67,7 @@ class FeistelPermutation:
 def assign_shards(
     rows: DataFrame, shards: int, *, seed: int = 0, id_col: str = "doc_id"
 ) -> DataFrame:
-    """Add `shard` and `slot`. Shards differ by one row at most, and slots count from 0 without gaps.
+    """Add `shard` and `slot`. Shards differ by one row at most; slots count from 0 without gaps.
 
     Only the set of ids and the seed decide, so null, empty and equal texts are placed like any
     other. A repeated id counts once, and a row without an id is left out.

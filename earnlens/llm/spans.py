@@ -38,7 +38,8 @@ class Spans:
 
         texts = self.documents.select(self.id_col, utf8(self.text_col)).toDF("id", "data")
         joined = texts.join(self._per_document(), "id", "left")
-        return joined.withColumn("parts", split(_if_touched("spans", F.col("data")), "spans")).select(
+        parts = split(_if_touched("spans", F.col("data")), "spans")
+        return joined.withColumn("parts", parts).select(
             F.col("id").alias(self.id_col),
             F.nvl2("spans", "parts.kept", "data").alias("kept"),
             "parts.removed",

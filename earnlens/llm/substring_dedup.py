@@ -42,7 +42,9 @@ def find_copied_words(
     """
     documents = one_row_per_id(documents, id_col)
     in_shard = partial(_copies_in_shard, min_words=min_words)
-    search = PassageSearch(Windows(min_words, "words"), in_shard, shard_bytes, crowd, ("source_id",))
+    search = PassageSearch(
+        Windows(min_words, "words"), in_shard, shard_bytes, crowd, ("source_id",)
+    )
     copied = search.spans(documents, id_col, text_col).where(F.col("source_id") < F.col("id"))
     return Spans(copied, documents, id_col, text_col)
 

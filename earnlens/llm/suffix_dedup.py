@@ -82,5 +82,6 @@ def _symbols(texts: Texts, workspace: Workspace) -> np.ndarray:
     for part in slices_of_weight(texts.offsets, workspace.block):
         start, *ends = texts.offsets[part.start : part.stop + 1]
         some = texts.data[start : ends[-1]].astype(np.uint16) + _FIRST_BYTE
-        symbols[start + part.start : ends[-1] + part.stop] = np.insert(some, ends - start, _TEXT_END)
+        closed = np.insert(some, ends - start, _TEXT_END)
+        symbols[start + part.start : ends[-1] + part.stop] = closed
     return symbols

@@ -79,7 +79,9 @@ def terms_of(words: pa.Array) -> list[pa.Array]:
     """The words, then their stems of each length. A word has no stem as long as itself."""
     terms, sizes = [words], pc.utf8_length(words)
     for length in STEM_LENGTHS:
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), STEM_MARK, "")
+        stems = pc.binary_join_element_wise(
+            pc.utf8_slice_codeunits(words, 0, length), STEM_MARK, ""
+        )
         terms.append(pc.if_else(pc.greater(sizes, length), stems, None))
     return terms
 
@@ -92,7 +94,7 @@ class Lexicon:
     ordinary: float
 
     def word_scores(self, terms: Sequence[pa.Array]) -> np.ndarray:
-        """For `terms_of` some words: each one's own score, or else that of its longest known stem."""
+        """For `terms_of` some words: each one's own score, or that of its longest known stem."""
         known = pa.array(self.log_odds.keys(), pa.string())
         entries = pc.coalesce(*(pc.index_in(kind, known) for kind in terms), len(known))
         return np.array([*self.log_odds.values(), self.ordinary]).take(entries)
@@ -151,15 +153,17 @@ def _with_verdict(
             for row, count in enumerate(tokens.counts.tolist()):
                 segments = maximal_segments(word_scores[tokens.of_text(row)])
                 chances = {s: model.law.p_value(s.score, count) for s in segments}
-                significant = {s: p for s, p in chances.items() if p <= max_p_value}
-                passages = _passages(significant, *tokens.character_ranges(row)) if significant else []
+                rare = {s: p for s, p in chances.items() if p <= max_p_value}
+                passages = _passages(rare, *tokens.character_ranges(row)) if rare else []
                 verdicts.append({"score": model.score(segments, count), "passages": passages})
         return pa.array(verdicts)
 
     return documents.withColumn(name, judge(valid_utf8(text_col)))
 
 
-def _passages(p_values: Mapping[Segment, float], starts: np.ndarray, ends: np.ndarray) -> list[dict]:
+def _passages(
+    p_values: Mapping[Segment, float], starts: np.ndarray, ends: np.ndarray
+) -> list[dict]:
     return [
         {"start": starts[start], "end": ends[end - 1], "log_odds": score, "p_value": p_value}
         for (start, end, score), p_value in p_values.items()

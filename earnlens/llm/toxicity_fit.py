@@ -88,7 +88,8 @@ def _weighted(examples: DataFrame) -> DataFrame:
         return pa.array([_least_hashes(text.as_py()) for text in texts], pa.list_(pa.int64()))
 
     minima = checkpoint(examples.select("id", F.explode(sketch("text")).alias("least")))
-    shared = Lookup(minima.groupBy("least").count().where("count > 1")).join(minima, "least", "left")
+    repeated = Lookup(minima.groupBy("least").count().where("count > 1"))
+    shared = repeated.join(minima, "least", "left")
     copies = shared.groupBy("id").agg(F.median(F.coalesce("count", F.lit(1))).alias("copies"))
     # It has one row per example at most.
     copied = F.broadcast(checkpoint(copies.where("copies > 1")))
@@ -137,7 +138,9 @@ def _calibrate(scanned: DataFrame, law: ExtremeValueLaw) -> tuple[float, ...]:
 
     @F.arrow_udf("array<double>")
     def grid_point(scores: pa.Array, tokens: pa.Array) -> pa.Array:
-        values = np.array(list(map(partial(predictors, law), scores.to_pylist(), tokens.to_pylist())))
+        values = np.array(
+            list(map(partial(predictors, law), scores.to_pylist(), tokens.to_pylist()))
+        )
         return pa.array(list(np.rint(values / _PREDICTOR_STEP) * _PREDICTOR_STEP))
 
     grid = scanned.groupBy(grid_point("scores", "tokens"), "label").sum("weight").collect()
@@ -147,8 +150,9 @@ def _calibrate(scanned: DataFrame, law: ExtremeValueLaw) -> tuple[float, ...]:
     calibration, prior = _PRIOR_CALIBRATION, _PRIOR_PRECISION * np.eye(len(_PRIOR_CALIBRATION))
     for _ in range(_NEWTON_STEPS):
         chance = (1 + np.tanh(points @ calibration / 2)) / 2
-        gradient = points.T @ (weights * (labels - chance)) - prior @ (calibration - _PRIOR_CALIBRATION)
-        step = np.linalg.solve(points.T * weights * chance * (1 - chance) @ points + prior, gradient)
+        pull = prior @ (calibration - _PRIOR_CALIBRATION)
+        curvature = points.T * weights * chance * (1 - chance) @ points + prior
+        step = np.linalg.solve(curvature, points.T @ (weights * (labels - chance)) - pull)
         if (size := np.abs(step).max()) < 1e-9:
             return tuple(calibration.tolist())
         calibration = calibration + step / max(size, 1)

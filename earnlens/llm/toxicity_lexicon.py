@@ -72,13 +72,16 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch["text"], _COMBINED_BYTES):
             counts = pa.concat_tables(_slice_counts(batch[part]))
-            summed = counts.group_by(["term", "cell"], use_threads=False).aggregate([("count", "sum")])
+            by_term = counts.group_by(["term", "cell"], use_threads=False)
+            summed = by_term.aggregate([("count", "sum")])
             yield from summed.rename_columns({"count_sum": "count"}).to_batches()
 
 
 def _slice_counts(examples: pa.RecordBatch) -> Iterator[pa.Table]:
     for part, tokens in Tokens.in_slices(examples["text"]):
-        fold, label, weight = (examples[name][part].to_numpy() for name in ("fold", "label", "weight"))
+        fold, label, weight = (
+            examples[name][part].to_numpy() for name in ("fold", "label", "weight")
+        )
         cell, sizes = 2 * fold + label, tokens.counts
         yield pa.table({"term": [_ANY_TOKEN] * len(cell), "cell": cell, "count": weight * sizes})
 
@@ -86,7 +89,9 @@ def _slice_counts(examples: pa.RecordBatch) -> Iterator[pa.Table]:
         for kind in terms_of(tokens.words):
             terms = kind.dictionary_encode()
             codes = terms.indices.fill_null(-1).to_numpy().astype(np.int64)[tokens.codes]
-            pairs, uses = np.unique((codes * len(cell) + row_of_token)[codes >= 0], return_counts=True)
+            pairs, uses = np.unique(
+                (codes * len(cell) + row_of_token)[codes >= 0], return_counts=True
+            )
             codes, rows = np.divmod(pairs, len(cell))
             keys, key = np.unique(codes * 2 * FOLDS + cell[rows], return_inverse=True)
             sums = np.bincount(key, weight[rows] * np.minimum(uses, _USES_PER_DOCUMENT))
@@ -144,7 +149,11 @@ def _lexicon(
             splits[word] = posterior(word, splits[stem])
 
     scores = {term: log_odds(split) for term, split in splits.items()}
-    marked = sum((counts[word] for word in words if scores.get(word, 0) > MIN_LOG_ODDS), np.zeros(2))
+    marked = sum(
+        (counts[word] for word in words if scores.get(word, 0) > MIN_LOG_ODDS), np.zeros(2)
+    )
     ordinary = min(log_odds(tokens - marked), 0.0)
     # A word that has proved harmless stays in, to overrule its stem.
-    return Lexicon({term: s if s > MIN_LOG_ODDS else ordinary for term, s in scores.items()}, ordinary)
+    return Lexicon(
+        {term: s if s > MIN_LOG_ODDS else ordinary for term, s in scores.items()}, ordinary
+    )

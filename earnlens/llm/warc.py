@@ -158,7 +158,8 @@ class WarcReader(source.DataSourceReader):
         system, root = fs.FileSystem.from_uri(self._location)
         tasks, size = [[]], 0
         for file in _archives(system, root):
-            cuts = [0, *(_split_offsets(system, file.path) if file.size > self._split_bytes else ())]
+            large = file.size > self._split_bytes
+            cuts = [0, *(_split_offsets(system, file.path) if large else ())]
             for start, end in zip(cuts, [*cuts[1:], file.size]):
                 if tasks[-1] and size + end - start > self._split_bytes:
                     tasks.append([])

@@ -160,7 +160,8 @@ class _Gzip(_Plain):
             raise BadArchive(str(error)) from error
         if not (data or inflated):
             raise BadArchive("the file ends within a gzip member")
-        unread = self._inflater.unused_data if self._inflater.eof else self._inflater.unconsumed_tail
+        inflater = self._inflater
+        unread = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
         self._position += len(data) - len(unread)
         self._left_in_member -= len(inflated)
         self._buffer += inflated

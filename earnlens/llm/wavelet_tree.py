@@ -51,7 +51,8 @@ class WaveletTree:
         # What turns a count of zeros or ones into a position in the child; in a leaf, into a rank.
         start = np.concatenate(starts)
         ones = self._ones_before(start)
-        self._shift = np.append(start, 0)[self._child] - np.column_stack([start - ones, ones]).ravel()
+        before_node = np.column_stack([start - ones, ones]).ravel()
+        self._shift = np.append(start, 0)[self._child] - before_node
 
     @property
     def stored_bits(self) -> int:

@@ -63,7 +63,9 @@ def untidy_documents(spark: SparkSession, texts: Mapping[int, str | None]) -> Da
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit(name if len(name) % 2 else None).cast("string") for name in CLASHING})
+    return rows.withColumns(
+        {name: F.lit(name if len(name) % 2 else None).cast("string") for name in CLASHING}
+    )
 
 
 def given(table: str, key: str, value: str, scale: str = "sf0.001") -> dict:
@@ -107,13 +109,17 @@ def components(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[i
 def simhash(text: str | None) -> int:
     words = words_of(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
     shingles = [words[at : at + 3] for at in range(max(len(words) - 2, bool(words)))]
-    bits = [f"{xxhash.xxh64_intdigest(' '.join(shingle).encode(), 42):064b}" for shingle in shingles]
+    bits = [
+        f"{xxhash.xxh64_intdigest(' '.join(shingle).encode(), 42):064b}" for shingle in shingles
+    ]
     return int("0" + "".join("01"[2 * column.count("1") > len(bits)] for column in zip(*bits)), 2)
 
 
 def hamming_components(prints: Mapping[int, int], radius: int = 3) -> dict[int, int]:
     pairs = ((a, b) for a in prints for b in prints if a < b)
-    return components(prints, (p for p in pairs if (prints[p[0]] ^ prints[p[1]]).bit_count() <= radius))
+    return components(
+        prints, (p for p in pairs if (prints[p[0]] ^ prints[p[1]]).bit_count() <= radius)
+    )
 
 
 def repeated_byte_masks(texts: Mapping[int, str | None], width: int) -> dict[int, bytearray]:

@@ -57,10 +57,14 @@ def test_tuning_keeps_its_promise_at_any_size(cells):
 def test_query_finds_nearly_all_links_at_the_threshold_and_none_below(spark, tmp_path):
     draw = np.random.default_rng(3)
     above, below = unit(draw.normal(size=(600, 64))), unit(draw.normal(size=(200, 64)))
-    vectors = np.vstack([above, at_cosine(above, 0.9001, draw), below, at_cosine(below, 0.8999, draw)])
+    vectors = np.vstack(
+        [above, at_cosine(above, 0.9001, draw), below, at_cosine(below, 0.8999, draw)]
+    )
     pq.write_table(table_of(vectors.astype(np.float32)), tmp_path / "embeddings.parquet")
     found, wanted = rows(queries.embedding_groups(spark, str(tmp_path))), by_brute_force(vectors)
-    assert all(row in (exact, (row[0], 0, row[0], True)) for row, exact in zip(found, wanted, strict=True))
+    assert all(
+        row in (exact, (row[0], 0, row[0], True)) for row, exact in zip(found, wanted, strict=True)
+    )
     assert sum(row[1] for row in found) > 0.97 * sum(row[1] for row in wanted) > 1100
 
 
@@ -70,7 +74,9 @@ def test_each_link_of_a_crowd_counts_once(spark, many_partitions):
     for _ in range(6):
         chain.append(at_cosine(chain[-1], 0.92, draw))
     crowd = at_cosine(np.repeat(unit(draw.normal(size=(1, 16))), 150, axis=0), 0.96, draw)
-    vectors = draw.permutation(np.vstack([*chain, crowd, *[crowd[:2]] * 40, draw.normal(size=(99, 16))]))
+    vectors = draw.permutation(
+        np.vstack([*chain, crowd, *[crowd[:2]] * 40, draw.normal(size=(99, 16))])
+    )
     table = spark.createDataFrame(table_of(vectors))
     assert rows(find_near_duplicate_vectors(table, recall=1 - 1e-7, part_rows=40)) == by_brute_force(vectors)
 

@@ -27,7 +27,9 @@ def test_query_matches_its_statement(spark):
 
 
 @pytest.mark.parametrize(("keep", "choose"), [("smallest", min), ("largest", max)])
-def test_a_text_with_a_third_of_the_rows_is_split_and_rejoined(spark, many_partitions, keep, choose):
+def test_a_text_with_a_third_of_the_rows_is_split_and_rejoined(
+    spark, many_partitions, keep, choose
+):
     opening = "the same long opening for every one of them "
     texts = {n: opening + ("hot" if n % 3 == 0 else str(n % 200)) for n in range(900)}
     table, wanted = corpus.documents(spark, texts), expected(texts, choose)
@@ -41,7 +43,9 @@ def test_texts_are_shuffled_once_in_even_ranges_and_never_reach_python(
 ):
     sorted_rows = []
     monkeypatch.setattr(exact_dedup, "checkpoint", lambda runs: sorted_rows.append(runs) or runs)
-    find_exact_duplicates(spark.range(3000).selectExpr("id doc_id", "string(if(id % 3 = 0, 0, id)) text"))
+    find_exact_duplicates(
+        spark.range(3000).selectExpr("id doc_id", "string(if(id % 3 = 0, 0, id)) text")
+    )
     plan = final_plan(sorted_rows[0])
     assert re.findall(r"\bExchange (\w+)\((\w+)", plan)[0] == ("rangepartitioning", "opening")
     assert len(re.findall(r"\bExchange ", plan)) == 2 and not re.search("Python|Arrow|Pandas", plan)

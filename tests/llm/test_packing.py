@@ -41,7 +41,9 @@ def test_every_bin_is_as_full_as_its_longest_piece_allows(lengths):
     for combination, bins in packing.plan_bins(Counter(lengths), 20):
         for _ in range(bins):
             *others, longest = sorted(left.elements())
-            sums = (longest + sum(c) for n in range(len(others) + 1) for c in combinations(others, n))
+            sums = (
+                longest + sum(c) for n in range(len(others) + 1) for c in combinations(others, n)
+            )
             assert sum(combination.elements()) == max(total for total in sums if total <= 20)
             assert combination <= left and longest in combination
             left -= combination
@@ -71,7 +73,9 @@ def test_odd_rows_come_back_out_of_their_sequences(spark, many_partitions):
 
     sequences = dict(rows(packing.assemble_sequences(packed), "sequence_id", "ids"))
     restored = {doc_id: [] for doc_id in texts}
-    for doc_id, _, number, at, size in rows(packed, "doc_id", "piece", "sequence_id", "offset", "length"):
+    for doc_id, _, number, at, size in rows(
+        packed, "doc_id", "piece", "sequence_id", "offset", "length"
+    ):
         restored[doc_id] += sequences[number][at : at + size]
     assert restored == {doc_id: [*corpus.token_ids(text), 2] for doc_id, text in texts.items()}
 

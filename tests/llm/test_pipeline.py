@@ -22,7 +22,9 @@ PLANTED = {
 
 
 def write_inputs(folder, pairs):
-    schema = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "n_chars": pa.int64(), "spans": pa.string()})
+    schema = pa.schema(
+        {"doc_id": pa.int64(), "text": pa.string(), "n_chars": pa.int64(), "spans": pa.string()}
+    )
     records = [{"doc_id": n, "text": text, "n_chars": len(text or "")} for n, text in pairs]
     pq.write_table(pa.Table.from_pylist(records, schema), folder / "documents.parquet")
     labels = {"doc_id": [*CLEAN, *TOXIC], "toxic": [0] * len(CLEAN) + [1] * len(TOXIC)}

@@ -52,7 +52,9 @@ def test_odd_rows(spark):
     texts = corpus.odd_texts() | {8: "a tie of two", 9: "ONE\n", 10: "É", 11: "é"}
     prints = {doc_id: corpus.simhash(text) for doc_id, text in texts.items()}
     groups, table = corpus.hamming_components(prints), corpus.untidy_documents(spark, texts)
-    found = [(n, value % 2**64, group) for n, value, group in rows(simhash.find_near_duplicates(table))]
+    found = [
+        (n, value % 2**64, group) for n, value, group in rows(simhash.find_near_duplicates(table))
+    ]
     assert found == [(n, prints[n], groups[n]) for n in sorted(texts)]
     assert (prints[-5], groups[1], groups[9], groups[11]) == (0, -5, 2, 11)
 

@@ -67,7 +67,9 @@ def test_query_matches_its_statement(spark):
 def test_crowded_keys_and_tiny_shards_lose_no_copy(spark):
     draw = random.Random(1)
     texts = {
-        doc_id: "".join(draw.choice("abc") + draw.choice([" ", " ", "\n\t"]) for _ in range(doc_id % 30))
+        doc_id: "".join(
+            draw.choice("abc") + draw.choice([" ", " ", "\n\t"]) for _ in range(doc_id % 30)
+        )
         for doc_id in draw.sample(range(-500, 500), 80)
     }
     spans = find_copied_words(corpus.documents(spark, texts), 6, shard_bytes=3000, crowd=8)

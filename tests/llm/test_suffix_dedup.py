@@ -29,7 +29,9 @@ def assert_cut_as_by_brute_force(spans, texts, width):
         for doc_id, kept, removed in rows(spans.cut())
     }
     assert found == {
-        doc_id: (corpus.unmasked(texts[doc_id], mask), [m.span() for m in re.finditer(b"\1+", mask)])
+        doc_id: (
+            corpus.unmasked(texts[doc_id], mask), [m.span() for m in re.finditer(b"\1+", mask)]
+        )
         for doc_id, mask in masks.items()
     }
 
@@ -62,7 +64,9 @@ def test_every_window_is_in_one_passage_whose_key_its_content_decides(texts, spr
     cut = Windows(6, "bytes").passages(Texts.of(pa.array(texts).cast(pa.binary())), spread)
     keyed = [(at, key) for key, _, start, end, _ in zip(*cut) for at in range(start, end - 5)]
     starts = np.cumsum([0, *map(len, texts)])
-    assert [at for at, _ in keyed] == [at for a, b in zip(starts, starts[1:]) for at in range(a, b - 5)]
+    assert [at for at, _ in keyed] == [
+        at for a, b in zip(starts, starts[1:]) for at in range(a, b - 5)
+    ]
     contents = {(data[at : at + 6], key) for at, key in keyed}
     assert len(contents) == len(dict(contents))
     for *_, start, end, periodic in zip(*cut):
@@ -108,7 +112,9 @@ def test_odd_rows_and_repeats_at_the_limit(spark):
         13: halves[200:400],
         14: halves[:400],
     }
-    assert_cut_as_by_brute_force(find_repeated_bytes(corpus.untidy_documents(spark, texts)), texts, 400)
+    assert_cut_as_by_brute_force(
+        find_repeated_bytes(corpus.untidy_documents(spark, texts)), texts, 400
+    )
 
 
 def test_removal_keeps_the_columns_and_cuts_no_character_in_two(spark):

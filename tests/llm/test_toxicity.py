@@ -74,7 +74,9 @@ def test_every_passage_of_a_long_text_is_found(spark, model):
 def test_odd_rows_all_get_a_score(spark, model):
     table = corpus.untidy_documents(spark, corpus.odd_texts() | {8: "quexnik"})
     scores = rows(score_toxicity(table, model), "doc_id", "toxicity")
-    assert [(n, 0 < score < 0.1) for n, score in scores] == [(n, n != 8) for (n,) in rows(table, "doc_id")]
+    assert [(n, 0 < score < 0.1) for n, score in scores] == [
+        (n, n != 8) for (n,) in rows(table, "doc_id")
+    ]
     assert rows(drop_toxic(table, model, 0.3)) == rows(table.where("doc_id IS DISTINCT FROM 8"))
 
 

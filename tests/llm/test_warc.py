@@ -100,7 +100,9 @@ def test_a_large_file_is_split_and_a_lost_attempt_stays_hidden(tmp_path, level):
     ids = [f"{n:03}" for n in range(200)]
     fixed = {"record_type": "resource", "date": "2025-01-01", "payload": NESTED}
     batch = pa.RecordBatch.from_pylist([{"record_id": n} | fixed for n in ids])
-    writer = warc.WarcWriter({"path": str(tmp_path), "compressionLevel": level, "splitBytes": "900"})
+    writer = warc.WarcWriter(
+        {"path": str(tmp_path), "compressionLevel": level, "splitBytes": "900"}
+    )
     _, second_attempt = (writer.write(iter([batch])) for _ in range(2))
     assert ids_by_task(reader_of(tmp_path)) == [[]]
     writer.commit([second_attempt])
@@ -110,13 +112,17 @@ def test_a_large_file_is_split_and_a_lost_attempt_stays_hidden(tmp_path, level):
 
 def test_query_reads_back_every_page(spark, tmp_path):
     html = corpus.given("pages", "page_id", "html")
-    html |= {1000 + n: html[0] for n in range(25)} | {2000: None, 2001: "", 2002: "é\r\n\r\n" * 10**5}
+    html |= {1000 + n: html[0] for n in range(25)} | {
+        2000: None, 2001: "", 2002: "é\r\n\r\n" * 10**5
+    }
     pages = {"page_id": list(html), "url": ["http://example.org/"] * len(html), "html": list(html.values())}
     pq.write_table(pa.table(pages), tmp_path / "pages.parquet")
 
     wanted = []
     for page_id, text in sorted(html.items()):
-        payload, last = (text or "").encode(), max(n for n in html if (html[n] or "") == (text or ""))
+        payload, last = (text or "").encode(), max(
+            n for n in html if (html[n] or "") == (text or "")
+        )
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         kind = ("response", None) if page_id == last else ("revisit", last)
         wanted.append((page_id, len(payload), digest, *kind))
@@ -142,5 +148,7 @@ def test_odd_rows_and_predicates_in_a_real_scan(spark, tmp_path):
 
 
 def test_an_empty_table(spark, tmp_path):
-    page_archive.write_pages(spark.createDataFrame([], PAGES), str(tmp_path / "out"), utc("2025-01-01"))
+    page_archive.write_pages(
+        spark.createDataFrame([], PAGES), str(tmp_path / "out"), utc("2025-01-01")
+    )
     assert rows(page_archive.read_pages(spark, str(tmp_path / "out"))) == []
