@@ -44,7 +44,7 @@ def simhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long repeats out of the texts, and count `n_chars` anew. Even an emptied document stays."""
+    """Cut long repeats out of the texts, and count `n_chars` anew. An emptied document stays."""
     cleaned = find_repeated_bytes(docs, recipe.MIN_REPEAT_BYTES).remove()
     if "n_chars" not in docs.columns:
         return cleaned
@@ -67,7 +67,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written to the shared folder and read again."""
+    """Apply all stages to `documents`. Each result is written to the shared folder and reread."""
     docs, folder = recipe.table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
