@@ -11,7 +11,6 @@ from typing import BinaryIO, NamedTuple
 BLANK_LINE = b"\r\n\r\n"
 
 _CHUNK = 2**12
-_LONGEST_HEADER = 2**20
 _GZIP_MAGIC = b"\x1f\x8b"
 # A gzip header with the standard's optional "sl" field: the member's size and the record's.
 _SIZED_HEADER = "<4s6x6sII"
@@ -99,9 +98,9 @@ class _Plain:
     def read_head(self) -> bytes:
         """Everything through the next blank line, or nothing at the end of the range."""
         while (found := self._buffer.find(BLANK_LINE)) < 0:
-            if len(self._buffer) > _LONGEST_HEADER:
-                raise BadArchive("a header does not end")
-            if not self._fill(_CHUNK // 4):
+            if len(self._buffer) > _CHUNK and not self._buffer.lstrip().startswith(b"WARC/"):
+                raise BadArchive(f"expected a WARC header, found {bytes(self._buffer[:40])!r}")
+            if not self._fill(max(_CHUNK // 4, len(self._buffer))):
                 if self._buffer.strip():
                     raise BadArchive("the file ends within a header")
                 return b""

@@ -78,7 +78,8 @@ def test_each_link_of_a_crowd_counts_once(spark, many_partitions):
         np.vstack([*chain, crowd, *[crowd[:2]] * 40, draw.normal(size=(99, 16))])
     )
     table = spark.createDataFrame(table_of(vectors))
-    assert rows(find_near_duplicate_vectors(table, recall=1 - 1e-7, part_rows=40)) == by_brute_force(vectors)
+    found = find_near_duplicate_vectors(table, recall=1 - 1e-7, part_rows=40)
+    assert rows(found) == by_brute_force(vectors)
 
 
 def test_odd_rows(spark):

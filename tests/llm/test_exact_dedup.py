@@ -49,7 +49,8 @@ def test_texts_are_shuffled_once_in_even_ranges_and_never_reach_python(
     plan = final_plan(sorted_rows[0])
     assert re.findall(r"\bExchange (\w+)\((\w+)", plan)[0] == ("rangepartitioning", "opening")
     assert len(re.findall(r"\bExchange ", plan)) == 2 and not re.search("Python|Arrow|Pandas", plan)
-    assert max(size for _, size in rows(sorted_rows[0].groupBy(F.spark_partition_id()).count())) < 400
+    per_task = rows(sorted_rows[0].groupBy(F.spark_partition_id()).count())
+    assert max(size for _, size in per_task) < 400
 
 
 def test_dropping_copies_takes_one_shuffle_of_the_texts(spark, many_partitions):

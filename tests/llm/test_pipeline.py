@@ -47,7 +47,8 @@ def after(spark, tmp_path_factory):
 def test_each_stage_drops_its_own_kind_and_keeps_the_columns(after):
     *stages, _ = after.values()
     ids = [{doc_id for (doc_id,) in rows(docs, "doc_id")} for docs in stages]
-    assert [one - other for one, other in zip(ids, ids[1:])] == [set(TOXIC), {None, 0, 304}, {301}, set()]
+    dropped = [one - other for one, other in zip(ids, ids[1:])]
+    assert dropped == [set(TOXIC), {None, 0, 304}, {301}, set()]
     assert all(docs.dtypes == after["input"].dtypes for docs in stages)
 
 

@@ -48,7 +48,7 @@ def test_induced_order_and_prefixes_match_plain_sorting(runs, cap, block):
 
 
 def test_sorting_takes_less_memory_than_its_result():
-    text = np.append(np.frombuffer(corpus.prose(1, 100_000).encode(), np.uint8), 0).astype(np.uint16)
+    text = np.array([*corpus.prose(1, 100_000).encode(), 0], np.uint16)
     tracemalloc.start()
     order = suffix_array(text, 256, 400, Workspace(block=2**11))
     _, peak = tracemalloc.get_traced_memory()

@@ -67,7 +67,7 @@ def test_every_passage_of_a_long_text_is_found(spark, model):
     first, second = "Zorblat, you QUEXNIK wompzig", "wompzigs and zorblatty quexniks"
     text = f"😀 {corpus.prose(1, 9000)} {first}! {corpus.prose(2, 9000)} {second}"
     scored = score_toxicity(corpus.documents(spark, {1: text}), model).first()
-    assert [text[passage.start : passage.end] for passage in scored.toxic_passages] == [first, second]
+    assert [text[start:end] for start, end, *_ in scored.toxic_passages] == [first, second]
     assert scored.toxicity > 0.5
 
 

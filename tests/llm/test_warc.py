@@ -115,7 +115,8 @@ def test_query_reads_back_every_page(spark, tmp_path):
     html |= {1000 + n: html[0] for n in range(25)} | {
         2000: None, 2001: "", 2002: "é\r\n\r\n" * 10**5
     }
-    pages = {"page_id": list(html), "url": ["http://example.org/"] * len(html), "html": list(html.values())}
+    urls = ["http://example.org/"] * len(html)
+    pages = {"page_id": list(html), "url": urls, "html": list(html.values())}
     pq.write_table(pa.table(pages), tmp_path / "pages.parquet")
 
     wanted = []
@@ -152,3 +153,10 @@ def test_an_empty_table(spark, tmp_path):
         spark.createDataFrame([], PAGES), str(tmp_path / "out"), utc("2025-01-01")
     )
     assert rows(page_archive.read_pages(spark, str(tmp_path / "out"))) == []
+
+
+def test_a_url_of_megabytes_is_read_back(spark, tmp_path):
+    pages = [(1, "data:," + "x" * 3 * 2**20, "same"), (2, "http://example.org/", "same")]
+    page_archive.write_pages(spark.createDataFrame(pages, PAGES), str(tmp_path), utc("2025-01-01"))
+    found = rows(page_archive.read_pages(spark, str(tmp_path)), "page_id", "url", "payload")
+    assert found == [(page_id, url, b"same") for page_id, url, _ in pages]
