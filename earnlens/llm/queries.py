@@ -13,10 +13,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earnlens.llm import bpe, packing, page_archive, recipe
+from earnlens.llm import bpe, packing, page_archive, recipe, spelling
+from earnlens.llm.alignment import count_links, score_alignments
 from earnlens.llm.embedding_dedup import find_near_duplicate_vectors
 from earnlens.llm.exact_dedup import find_exact_duplicates
 from earnlens.llm.frames import utf8
+from earnlens.llm.identifiers import SURE_FORMS
+from earnlens.llm.personal_data import find_personal_data
 from earnlens.llm.sharding import assign_shards
 from earnlens.llm.simhash import find_near_duplicates
 from earnlens.llm.substring_dedup import find_copied_words
@@ -133,6 +136,55 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer: str | None = None
     return packing.pack_pieces(pieces, recipe.SEQUENCE_TOKENS)
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those found by rule."""
+    kinds = [form.kind for form in SURE_FORMS]
+
+    def of_kind(spans: Column, kind: str) -> Column:
+        return F.filter(spans, lambda span: span.kind == kind)
+
+    def listed(spans: Column) -> Column:
+        by_kind = F.concat(*(of_kind(spans, kind) for kind in kinds))
+        labels = F.transform(by_kind, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(labels, ",")
+
+    documents = recipe.table(spark, folder, "documents")
+    found = find_personal_data(documents, min_confidence=recipe.MIN_PATTERN_CONFIDENCE)
+    spans = F.col("spans")
+    base = F.filter(spans, lambda span: span.by_rule)
+    return found.per_document().select(
+        "doc_id",
+        *(F.size(of_kind(base, kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(spans).alias("spans"),
+        F.size(spans).cast("long").alias("n_spans"),
+        (F.size(spans) - F.size(base)).cast("long").alias("n_learned"),
+    )
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Each word of the documents with its count, and the commoner form that it is a variant of."""
+    return variants_of(recipe.table(spark, folder, "documents"))
+
+
+def variants_of(documents: DataFrame) -> DataFrame:
+    """`spelling_variants` for documents that are no table of a folder."""
+    words = spelling.count_words(
+        documents, min_letters=recipe.MIN_WORD_LETTERS, min_count=recipe.MIN_WORD_COUNT
+    )
+    return spelling.group_variants(words, min_ratio=recipe.MIN_FORM_RATIO)
+
+
+def token_alignments(
+    spark: SparkSession, folder: str, tokenizer: str | None = None, piece_model: str | None = None
+) -> DataFrame:
+    """How two tokenizers' tokens of each document line up, and how usual that is in the corpus."""
+    documents = recipe.table(spark, folder, "documents")
+    links = count_links(documents, recipe.aligner(tokenizer, piece_model))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return score_alignments(documents, links).withColumn("groups_sha256", digest).drop("groups")
+
+
 def _token_digests(doc_ids: pa.Array, ids: pa.ListArray, codec: bpe.Codec) -> pa.RecordBatch:
     columns = {
         "doc_id": doc_ids,

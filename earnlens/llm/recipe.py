@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earnlens.llm.token_groups import Aligner, PieceModel
 from earnlens.llm.vocabulary import Vocabulary
 
 TOXIC_SCORE = 0.3
@@ -21,6 +22,11 @@ SHARDS = 24
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 1024
 END_ID = 2
+MIN_PATTERN_CONFIDENCE = 0.5
+MIN_WORD_LETTERS = 5
+MIN_WORD_COUNT = 3
+MIN_FORM_RATIO = 2
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,8 +44,16 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def vocabulary(tokenizer: str | None = None) -> Vocabulary:
     """From the given file, or else from `TOKENIZER_FILE` in the folder `$TOKENIZER_DIR`."""
-    if tokenizer is None and "TOKENIZER_DIR" not in os.environ:
-        raise RuntimeError(
-            f"name a tokenizer, or set TOKENIZER_DIR to a folder with {TOKENIZER_FILE}"
-        )
-    return Vocabulary.from_file(tokenizer or Path(os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE)
+    return Vocabulary.from_file(tokenizer or _tokenizer_file(TOKENIZER_FILE))
+
+
+def aligner(tokenizer: str | None = None, piece_model: str | None = None) -> Aligner:
+    """Of `vocabulary` and the given model, or else `PIECE_MODEL_FILE` in the same folder."""
+    pieces = PieceModel(piece_model or _tokenizer_file(PIECE_MODEL_FILE))
+    return Aligner(vocabulary(tokenizer), pieces)
+
+
+def _tokenizer_file(name: str) -> Path:
+    if "TOKENIZER_DIR" not in os.environ:
+        raise RuntimeError(f"name a tokenizer, or set TOKENIZER_DIR to a folder with {name}")
+    return Path(os.environ["TOKENIZER_DIR"]) / name
