@@ -145,7 +145,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
     def listed(spans: Column) -> Column:
         by_kind = F.concat(*(of_kind(spans, kind) for kind in kinds))
-        labels = F.transform(by_kind, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        labels = F.transform(by_kind, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
         return F.array_join(labels, ",")
 
     documents = recipe.table(spark, folder, "documents")

@@ -90,7 +90,7 @@ class Alignment(NamedTuple):
     b: Tokens
 
     def links(self) -> Links:
-        """Equal tokens of a group are paired once, as two tokenizers may be out of step for long."""
+        """Equal tokens of a group are paired once, as tokenizers can be out of step for long."""
         (a, a_times, a_groups), (b, b_times, b_groups) = self.a.tally(), self.b.tally()
         partners = np.repeat(np.diff(b_groups), np.diff(a_groups))
         left, right = enumerate_pieces(partners)
