@@ -35,6 +35,7 @@ def maximal_segments(scores: np.ndarray) -> list[Segment]:
 
     This is the one-pass algorithm of Ruzzo and Tompa (1999). A new candidate swallows an earlier
     one that starts lower and ends lower. Links past those that start higher keep it linear.
+    On a tie the shorter segment wins: none begins or ends with a stretch whose total is zero.
     """
     totals = np.concatenate([[0.0], np.cumsum(scores)])
     found: list[_Candidate] = []

@@ -1,6 +1,6 @@
 """Finding toxic passages, and scoring documents by them. `toxicity_fit` learns the model.
 
-Every token scores its log-odds of standing in toxic rather than clean text, which is slightly
+Every token scores its log-odds of standing in a toxic passage rather than in clean text, which is
 negative for ordinary ones. One linear scan finds all maximal-scoring segments, so a short insult is
 not drowned by a long, clean text around it. An extreme-value law tells how surprising each segment
 is in a clean text of that length, and the surprises add up to the document's evidence.
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -23,12 +23,14 @@ from pyspark.sql import functions as F
 from earnlens.llm.arrays import offsets_of
 from earnlens.llm.batches import Texts, Words, release_memory, text_slices
 from earnlens.llm.characters import CharacterKinds, mid_character
-from earnlens.llm.frames import unused_name, valid_utf8
+from earnlens.llm.frames import checkpoint, columns_of, unused_name, valid_utf8
 from earnlens.llm.segments import ExtremeValueLaw, Segment, maximal_segments
+from earnlens.operators.lookup import Lookup
 
 # A word is also known by its first letters, so that one form of it tells about the others.
 STEM_LENGTHS = (6, 5, 4)
 STEM_MARK = "-"
+LOG_ODDS = "log_odds"
 
 # A token is a run of word characters; or a single one of kana and ideographs, which have no spaces.
 _GAP, _RUN, _SINGLE = range(1, 4)
@@ -86,32 +88,66 @@ def terms_of(words: pa.Array) -> list[pa.Array]:
     return terms
 
 
-@dataclass(frozen=True)
+def word_log_odds(terms: Sequence[pa.Array], entries: pa.Table, column: str) -> np.ndarray:
+    """For `terms_of` some words: each one's own log-odds, its longest known stem's, or zero."""
+    known = entries.select(["term", column]).drop_null()
+    found = pc.coalesce(*(pc.index_in(kind, known["term"]) for kind in terms), len(known))
+    return np.append(known[column].to_numpy(), 0.0).take(found)
+
+
 class Lexicon:
-    """The `log_odds` of the terms that mark toxic text, and those of an `ordinary` token."""
+    """The terms that tell toxic from clean text, however many there are.
 
-    log_odds: Mapping[str, float]
-    ordinary: float
+    `terms.table` has each `term` with one or more columns of log-odds, which may be null. If it is
+    too large to broadcast, every text is joined with the entries of its own terms instead.
+    """
 
-    def word_scores(self, terms: Sequence[pa.Array]) -> np.ndarray:
-        """For `terms_of` some words: each one's own score, or that of its longest known stem."""
-        known = pa.array(self.log_odds.keys(), pa.string())
-        entries = pc.coalesce(*(pc.index_in(kind, known) for kind in terms), len(known))
-        return np.array([*self.log_odds.values(), self.ordinary]).take(entries)
+    def __init__(self, table: DataFrame):
+        self.terms = Lookup(table)
+        context = table.sparkSession.sparkContext
+        self._whole = context.broadcast(self.terms.table.toArrow()) if self.terms.is_small else None
+
+    def beside(self, rows: DataFrame, name: str, text: Column) -> DataFrame:
+        """`rows` with a column `name`, from which `reader` gets the entries for their `text`."""
+        if self._whole:
+            return rows.withColumn(name, F.lit(False))
+
+        @F.arrow_udf("array<string>")
+        def own_terms(texts: pa.Array) -> pa.Array:
+            found = []
+            for _, tokens in Tokens.in_slices(texts):
+                for row in range(len(tokens.counts)):
+                    terms = terms_of(tokens.words.take(tokens.of_text(row)).unique())
+                    found.append(pa.concat_arrays(terms).drop_null().unique().to_pylist())
+            return pa.array(found, pa.list_(pa.string()))
+
+        serial = unused_name(rows, "serial")
+        numbered = checkpoint(rows.select(F.struct("*"), F.monotonically_increasing_id()))
+        numbered = numbered.toDF("row", serial).select("row.*", serial)
+        asked = numbered.select(serial, F.explode(own_terms(text)).alias("term"))
+        entries = F.collect_list(F.struct(self.terms.table.columns)).alias(name)
+        lists = self.terms.join(asked, "term").groupBy(serial).agg(entries)
+        return numbered.join(lists, serial, "left").select(*columns_of(rows), name)
+
+    def reader(self) -> Callable[[pa.Array], pa.Table]:
+        """A function for use in tasks, from a batch of the column that `beside` added."""
+        if whole := self._whole:
+            return lambda _: whole.value
+        return lambda lists: pa.Table.from_struct_array(lists.flatten())
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A document's log-odds of being toxic are `calibration` times its `predictors`."""
+    """A document's log-odds of being toxic are `calibration` times its `predictors`.
+
+    Every token that is not toxic adds `drift`, which is negative, to its own log-odds.
+    """
 
     lexicon: Lexicon
+    drift: float
     law: ExtremeValueLaw
     calibration: tuple[float, ...]
 
-    def score(self, segments: Sequence[Segment], tokens: int) -> float:
-        values = predictors(self.law, [segment.score for segment in segments], tokens)
-        return (1 + math.tanh(np.dot(self.calibration, values) / 2)) / 2
-
 
 def predictors(law: ExtremeValueLaw, scores: Sequence[float], tokens: int) -> tuple[float, ...]:
     """A constant, the evidence of a text's segments, and their total score per hundred tokens."""
@@ -125,7 +161,8 @@ def score_toxicity(
 
     A passage has its character range, its `log_odds`, and the `p_value` of a clean text as long
     holding one as strong. Only the text is read. A null or empty one has no passage, and the low
-    score of any text without evidence.
+    score of any text without evidence. A very long one is scanned whole. Repeated rows are scored
+    alike, and an empty table stays empty.
     """
     verdict = unused_name(documents, "verdict")
     judged = _with_verdict(documents, verdict, model, max_p_value, text_col)
@@ -145,20 +182,30 @@ def drop_toxic(
 def _with_verdict(
     documents: DataFrame, name: str, model: ToxicityModel, max_p_value: float, text_col: str
 ) -> DataFrame:
+    entries_in, drift, law = model.lexicon.reader(), model.drift, model.law
+    calibration = model.calibration
+
+    def score(segments: Sequence[Segment], tokens: int) -> float:
+        values = predictors(law, [segment.score for segment in segments], tokens)
+        return (1 + math.tanh(np.dot(calibration, values) / 2)) / 2
+
     @F.arrow_udf(f"score double, passages {_PASSAGES}")
-    def judge(texts: pa.Array) -> pa.Array:
+    def judge(texts: pa.Array, entries: pa.Array) -> pa.Array:
         verdicts = []
-        for _, tokens in Tokens.in_slices(texts):
-            word_scores = model.lexicon.word_scores(terms_of(tokens.words))
+        for part, tokens in Tokens.in_slices(texts):
+            log_odds = word_log_odds(terms_of(tokens.words), entries_in(entries[part]), LOG_ODDS)
+            word_scores = log_odds + drift * (log_odds <= 0)
             for row, count in enumerate(tokens.counts.tolist()):
                 segments = maximal_segments(word_scores[tokens.of_text(row)])
-                chances = {s: model.law.p_value(s.score, count) for s in segments}
+                chances = {s: law.p_value(s.score, count) for s in segments}
                 rare = {s: p for s, p in chances.items() if p <= max_p_value}
                 passages = _passages(rare, *tokens.character_ranges(row)) if rare else []
-                verdicts.append({"score": model.score(segments, count), "passages": passages})
+                verdicts.append({"score": score(segments, count), "passages": passages})
         return pa.array(verdicts)
 
-    return documents.withColumn(name, judge(valid_utf8(text_col)))
+    text, entries = valid_utf8(text_col), unused_name(documents, "entries")
+    prepared = model.lexicon.beside(documents, entries, text)
+    return prepared.withColumn(name, judge(text, entries)).drop(entries)
 
 
 def _passages(

@@ -1,9 +1,9 @@
 """Learning a `ToxicityModel` from documents that are labelled as a whole.
 
-Spark counts the terms of toxic and clean examples, and keeps those that are significantly and
-strongly more frequent in the toxic ones. Every example is then scanned with a lexicon that has not
-seen it. The segments of the clean ones fit the extreme-value law, and the evidence of all fits the
-step from evidence to a chance. Only the lexicon and small summaries are collected.
+Spark counts the terms of toxic and clean examples, and keeps all that lean significantly to one
+side. Every example is then scanned with a lexicon that has not seen it. The spacing of the toxic
+words in the toxic ones fits the drift, the segments of the clean ones the extreme-value law, and
+the evidence of all the step from evidence to a chance.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 import math
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from earnlens.llm.frames import checkpoint, valid_utf8
 from earnlens.llm.segments import ExtremeValueLaw, maximal_segments
-from earnlens.llm.toxicity import Lexicon, Tokens, ToxicityModel, predictors, terms_of
-from earnlens.llm.toxicity_lexicon import CLEAN, FOLDS, MIN_LOG_ODDS, TOXIC, learn_lexicons
+from earnlens.llm.toxicity import Tokens, ToxicityModel, predictors, terms_of, word_log_odds
+from earnlens.llm.toxicity_lexicon import CLEAN, FOLDS, MIN_LOG_ODDS, TOXIC, VERSIONS, learn_lexicon
 from earnlens.operators.lookup import Lookup
 
 log = logging.getLogger(__name__)
@@ -31,6 +31,13 @@ log = logging.getLogger(__name__)
 _PRIOR_CALIBRATION, _PRIOR_PRECISION = np.array([-3.0, 1.5, 0.5]), 0.5
 _PREDICTOR_STEP = 0.05
 _NEWTON_STEPS = 200
+# Until two are seen in one text, the toxic words of a passage are taken to be this far apart.
+_PRIOR_DISTANCE = 10.0
+_MARKS = "distances array<long>, between array<double>, log_odds array<double>"
+_DOUBLES = pa.list_(pa.float64())
+_MARKS_IN_ARROW = pa.struct(
+    {"distances": pa.list_(pa.int64()), "between": _DOUBLES, "log_odds": _DOUBLES}
+)
 # Odd multipliers, one for each minimum in the sketch by which near copies are recognised.
 _SKETCH = np.random.default_rng(0).integers(2**63, size=(5, 1), dtype=np.uint64) * 2 + 1
 _SHINGLE_WORDS = 5
@@ -41,7 +48,6 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     max_examples: int = 200_000,
-    max_terms: int = 50_000,
     prior_count: float = 2.0,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -50,7 +56,8 @@ def fit_toxicity(
     """Learn from the documents that `labels` marks with 1 (toxic) or 0 (clean).
 
     Of more than `max_examples` labels, that many are chosen by the hash of their id. They are
-    broadcast, so no text is shuffled. `max_terms` and `prior_count` are those of `learn_lexicons`.
+    broadcast, so no text is shuffled. That is the only bound, and examples of any length are read.
+    `prior_count` is that of `learn_lexicon`.
 
     Other and null labels are ignored, and an id labelled both ways is toxic. Copies and near copies
     weigh as one example together. Without examples of both kinds nothing can be learned: this
@@ -59,21 +66,25 @@ def fit_toxicity(
     texts = documents.select(id_col, valid_utf8(text_col)).toDF("id", "text")
     marks = labels.select(id_col, F.col(label_col).cast("int")).toDF("id", "label")
     examples = _weighted(texts.join(F.broadcast(_sample(marks, max_examples)), "id"))
-    *held_out, lexicon = learn_lexicons(examples, max_terms, prior_count)
-    if not lexicon.log_odds:
+    lexicon = learn_lexicon(examples, prior_count)
+    if lexicon.terms.is_empty:
         log.warning("no term sets the toxic examples apart; every text will get the same score")
 
-    schema = "label int, weight double, tokens long, scores array<double>"
-    scanned = checkpoint(examples.mapInArrow(partial(_scan, lexicons=held_out), schema))
+    scan = partial(_find_marks, entries_in=lexicon.reader())
+    schema = f"label int, weight double, tokens long, marks struct<{_MARKS}>"
+    marked = checkpoint(lexicon.beside(examples, "entries", F.col("text")).mapInArrow(scan, schema))
+    drift = _fit_drift(marked.where(F.col("label") == TOXIC))
+    scanned = checkpoint(_with_segment_scores(marked, drift))
     law = _fit_law(scanned.where(F.col("label") == CLEAN))
-    return ToxicityModel(lexicon, law, _calibrate(scanned, law))
+    return ToxicityModel(lexicon, drift, law, _calibrate(scanned, law))
 
 
 def _sample(marks: DataFrame, size: int) -> DataFrame:
     usable = marks.where(F.col("id").isNotNull() & F.col("label").isin(CLEAN, TOXIC))
     chosen = usable.groupBy("id").agg(F.max("label").alias("label"))
     chosen = chosen.orderBy(F.xxhash64("id"), "id").limit(size)
-    return checkpoint(chosen.withColumn("fold", F.pmod(F.hash("id"), F.lit(FOLDS))))
+    fold = F.crc32(F.col("id").cast("string")) % FOLDS
+    return checkpoint(chosen.withColumn("fold", fold.cast("int")))
 
 
 def _weighted(examples: DataFrame) -> DataFrame:
@@ -103,21 +114,54 @@ def _least_hashes(text: bytes) -> np.ndarray:
     return (shingles * _SKETCH).min(axis=1).view(np.int64)
 
 
-def _scan(
-    batches: Iterator[pa.RecordBatch], lexicons: Sequence[Lexicon]
+def _find_marks(
+    batches: Iterator[pa.RecordBatch], entries_in: Callable[[pa.Array], pa.Table]
 ) -> Iterator[pa.RecordBatch]:
-    """The segment scores of each example, by the lexicon that was learned without its fold."""
+    """The toxic tokens of each example, by the lexicon that was learned without its fold."""
     for batch in batches:
         for part, tokens in Tokens.in_slices(batch["text"]):
-            terms = terms_of(tokens.words)
-            word_scores = [lexicon.word_scores(terms) for lexicon in lexicons]
-            scores = [
-                [found.score for found in maximal_segments(word_scores[fold][tokens.of_text(row)])]
-                for row, fold in enumerate(batch["fold"][part].to_pylist())
-            ]
+            terms, entries = terms_of(tokens.words), entries_in(batch["entries"][part])
+            log_odds = [word_log_odds(terms, entries, version) for version in VERSIONS[:FOLDS]]
+            folds = enumerate(batch["fold"][part].to_pylist())
+            marks = [_marks(log_odds[fold][tokens.of_text(row)]) for row, fold in folds]
             scanned = batch[part].select(["label", "weight"])
             scanned = scanned.append_column("tokens", pa.array(tokens.counts))
-            yield scanned.append_column("scores", pa.array(scores, pa.list_(pa.float64())))
+            yield scanned.append_column("marks", pa.array(marks, _MARKS_IN_ARROW))
+
+
+def _marks(log_odds: np.ndarray) -> dict[str, np.ndarray]:
+    """For each toxic token: its distance from the one before, the total between, and its own."""
+    places = np.flatnonzero(log_odds > 0)
+    return {
+        "distances": np.diff(places, prepend=-1),
+        "between": np.diff(np.cumsum(np.minimum(log_odds, 0))[places], prepend=0),
+        "log_odds": log_odds[places],
+    }
+
+
+def _fit_drift(toxic: DataFrame) -> float:
+    """The log-chance that a token of a toxic passage is not toxic itself.
+
+    Distances between toxic tokens are then geometric. Their median tells the chance, and unlike
+    their mean it is not stretched by the clean text between one passage and the next.
+    """
+    inner = F.slice("marks.distances", 2, F.size("marks.distances"))
+    distances = toxic.select(F.explode(inner).alias("distance"), "weight")
+    median = F.percentile("distance", 0.5, F.ceil(F.col("weight") * 2**20))
+    return -math.log(2) / (distances.agg(median).first()[0] or _PRIOR_DISTANCE)
+
+
+def _with_segment_scores(marked: DataFrame, drift: float) -> DataFrame:
+    @F.arrow_udf("array<double>")
+    def scores(examples: pa.Array) -> pa.Array:
+        found = []
+        for marks in examples.to_pylist():
+            falls = np.add(marks["between"], drift * np.subtract(marks["distances"], 1))
+            steps = np.column_stack([falls, marks["log_odds"]]).ravel()
+            found.append([segment.score for segment in maximal_segments(steps)])
+        return pa.array(found, pa.list_(pa.float64()))
+
+    return marked.withColumn("scores", scores("marks")).drop("marks")
 
 
 def _fit_law(clean: DataFrame) -> ExtremeValueLaw:

@@ -3,77 +3,99 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earnlens.llm.arrays import enumerate_pieces
+from earnlens.llm.arrays import enumerate_pieces, run_offsets
 from earnlens.llm.batches import text_slices
 from earnlens.llm.frames import checkpoint
-from earnlens.llm.toxicity import STEM_LENGTHS, STEM_MARK, Lexicon, Tokens, terms_of
+from earnlens.llm.toxicity import LOG_ODDS, STEM_LENGTHS, STEM_MARK, Lexicon, Tokens
+from earnlens.operators.lookup import Lookup
 
 CLEAN, TOXIC = 0, 1
 FOLDS = 5
+# The lexicon's columns: the log-odds as learned without each fold, and then from all.
+VERSIONS = [*(f"without_{fold}" for fold in range(FOLDS)), LOG_ODDS]
 # A term must be eight times likelier in toxic text. Weaker ones tell of topic or language instead.
 MIN_LOG_ODDS = math.log(8)
 
-# One document counts a term this often at most, so that a single rant does not make it toxic.
-_USES_PER_DOCUMENT = 3
 # Chance alone is expected to pass this many of all terms as significant.
 _FALSE_TERMS = 0.1
-# The term under which all tokens are counted.
-_ANY_TOKEN = ""
-# Terms are summed up before the shuffle within this much text.
+# The term under which all words are counted.
+_ANY_WORD = ""
+# Words are summed up before the shuffle within this much text.
 _COMBINED_BYTES = 2**23
 
 
-def learn_lexicons(examples: DataFrame, max_terms: int, prior_count: float) -> list[Lexicon]:
-    """A lexicon without each `fold`, then one from all. Examples have `text`, `label` and `weight`.
+def learn_lexicon(examples: DataFrame, prior_count: float) -> Lexicon:
+    """Every significant term of examples with a `text`, a `label`, a `fold` and a `weight`.
 
-    Each class has a Dirichlet prior over terms. A term's `prior_count` is shared between the two in
-    proportion to their sizes, which pulls log-odds towards zero; or, for a word whose stem is
-    toxic, in proportion to that stem's counts. A lexicon is chosen from the `max_terms` most
-    significant terms, and the `max_terms` most frequent words with a toxic stem.
+    An example counts each of its words once, for the word, its stems and the total alike. So a
+    single rant makes no word toxic. Each class has a Dirichlet prior over terms. A term's
+    `prior_count` is shared between the two in proportion to their sizes, which pulls log-odds
+    towards zero; or, for a word whose stem is toxic, in proportion to that stem's counts.
     """
-    counted = examples.mapInArrow(_count_terms, "term string, cell int, count double")
-    sums = (F.sum(F.when(F.col("cell") == cell, F.col("count"))) for cell in range(2 * FOLDS))
-    counts = F.array(*map(F.zeroifnull, sums)).alias("counts")
-    # Tasks have summed their terms already, and a row is narrower before it is spread over cells.
-    terms = checkpoint(counted.repartition("term").groupBy("term").agg(counts))
-
-    any_token = F.max(F.when(F.col("term") == _ANY_TOKEN, F.col("counts")))
-    vocabulary, tokens = terms.agg(F.count("*"), any_token).first()
-    tokens = _leaving_out_folds(tokens or [0.0] * 2 * FOLDS) + 1
-    shares = tokens / tokens.sum(axis=1, keepdims=True)
+    terms = checkpoint(_term_counts(examples))
+    any_word = F.max(F.when(F.col("term") == _ANY_WORD, F.col("counts")))
+    vocabulary, cells = terms.agg(F.count("*"), any_word).first()
+    folds = np.reshape(cells or [0.0] * 2 * FOLDS, (FOLDS, 2))
+    totals = folds.sum(axis=0) - np.vstack([folds, [0, 0]]) + 1
+    shares = (totals[:, TOXIC] / totals.sum(axis=1)).tolist()
+
+    # From here on, a term has a row for each version.
+    clean, toxic, share = F.col("clean"), F.col("toxic"), F.col("share")
+    versions = terms.select("term", F.inline(F.array(*map(_version, range(FOLDS + 1), shares))))
+    significant = _likelihood_ratio() > math.log(max(vocabulary, 1) / _FALSE_TERMS)
+
+    def posterior(prior: Column) -> Column:
+        return (toxic + prior_count * prior) / (clean + toxic + prior_count)
+
+    def log_odds(split: Column) -> Column:
+        return F.log(split / (1 - split) * (1 - share) / share)
+
+    is_stem, own = F.col("term").endswith(STEM_MARK), log_odds(posterior(share))
+    marking = versions.where(is_stem & significant & (own > MIN_LOG_ODDS))
+    marking = marking.select("version", "term", own, posterior(share))
+    stems = Lookup(marking.toDF("version", "stem", "score", "split"))
+    words = versions.where(~is_stem & (clean + toxic > 0)).withColumn("prior", F.lit(None))
+    for stem in _stems("term"):
+        joined = stems.join(words.withColumn("stem", stem), ["version", "stem"], "left")
+        words = joined.withColumn("prior", F.coalesce("prior", "split")).select(words.columns)
+
+    # A word that has proved harmless stays in with a score of zero, to overrule its stem.
+    inherited = log_odds(posterior(F.col("prior")))
+    score = (
+        F.when(inherited > MIN_LOG_ODDS, inherited)
+        .when(significant & ((own > MIN_LOG_ODDS) | (own < 0)), own)
+        .when(inherited.isNotNull(), 0.0)
+    )
+    scored = words.select("version", "term", score.alias("score")).where(F.isnotnull("score"))
+    by_term = scored.union(stems.table.drop("split")).groupBy("term")
+    return Lexicon(by_term.pivot("version", VERSIONS).max("score"))
 
-    needed = math.log(max(vocabulary, 1) / _FALSE_TERMS)
-    terms = terms.withColumn("tests", F.array(*map(_significance, range(FOLDS + 1), shares)))
-    passing = terms.where(F.array_max("tests") > needed)
-    passing = passing.orderBy(F.array_max("tests").desc(), "term").limit(max_terms).collect()
-    kin = _words_with_stems(terms, [row.term for row in passing], max_terms).collect()
 
-    counts = {row.term: _leaving_out_folds(row.counts) for row in [*passing, *kin]}
-    return [
-        _lexicon(
-            {term: count[fold] for term, count in counts.items()},
-            {row.term for row in passing if row.tests[fold] > needed},
-            tokens[fold],
-            prior_count,
-        )
-        for fold in range(FOLDS + 1)
-    ]
+def _term_counts(examples: DataFrame) -> DataFrame:
+    """The weighted `counts` of each word and stem by cell, a cell being a fold and a label."""
+    counted = examples.mapInArrow(_count_words, "word string, cell int, count double")
+    sums = (F.sum(F.when(F.col("cell") == cell, F.col("count"))) for cell in range(2 * FOLDS))
+    counts = F.array(*map(F.zeroifnull, sums)).alias("counts")
+    # Tasks have summed their words already, and a row is narrower before it is spread over cells.
+    words = counted.repartition("word").groupBy("word").agg(counts)
+    terms = words.withColumn("term", F.explode(F.array_compact(F.array("word", *_stems("word")))))
+    sums = (F.sum(F.col("counts")[cell]) for cell in range(2 * FOLDS))
+    return terms.groupBy("term").agg(F.array(*sums).alias("counts"))
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Weighted counts per term and cell, a cell being a fold and a label."""
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch["text"], _COMBINED_BYTES):
             counts = pa.concat_tables(_slice_counts(batch[part]))
-            by_term = counts.group_by(["term", "cell"], use_threads=False)
-            summed = by_term.aggregate([("count", "sum")])
+            by_word = counts.group_by(["word", "cell"], use_threads=False)
+            summed = by_word.aggregate([("count", "sum")])
             yield from summed.rename_columns({"count_sum": "count"}).to_batches()
 
 
@@ -82,78 +104,40 @@ def _slice_counts(examples: pa.RecordBatch) -> Iterator[pa.Table]:
         fold, label, weight = (
             examples[name][part].to_numpy() for name in ("fold", "label", "weight")
         )
-        cell, sizes = 2 * fold + label, tokens.counts
-        yield pa.table({"term": [_ANY_TOKEN] * len(cell), "cell": cell, "count": weight * sizes})
-
-        row_of_token, _ = enumerate_pieces(sizes)
-        for kind in terms_of(tokens.words):
-            terms = kind.dictionary_encode()
-            codes = terms.indices.fill_null(-1).to_numpy().astype(np.int64)[tokens.codes]
-            pairs, uses = np.unique(
-                (codes * len(cell) + row_of_token)[codes >= 0], return_counts=True
-            )
-            codes, rows = np.divmod(pairs, len(cell))
-            keys, key = np.unique(codes * 2 * FOLDS + cell[rows], return_inverse=True)
-            sums = np.bincount(key, weight[rows] * np.minimum(uses, _USES_PER_DOCUMENT))
-            codes, cells = np.divmod(keys, 2 * FOLDS)
-            columns = [terms.dictionary.take(codes), cells.astype(cell.dtype), sums.astype(float)]
-            yield pa.table(columns, ["term", "cell", "count"])
-
-
-def _leaving_out_folds(cells: list[float]) -> np.ndarray:
-    """Clean and toxic totals without each fold, then with all."""
-    folds = np.reshape(cells, (FOLDS, 2))
-    return folds.sum(axis=0) - np.vstack([folds, [0, 0]])
-
-
-def _significance(left_out: int, shares: np.ndarray) -> Column:
-    """The log-likelihood ratio of a term leaning to toxic text; zero if it leans the other way."""
-    folds = [fold for fold in range(FOLDS) if fold != left_out]
-    clean, toxic = (sum(F.col("counts")[2 * f + label] for f in folds) for label in (CLEAN, TOXIC))
-    ratio = sum(
-        F.zeroifnull(count * F.log(F.try_divide(count, (clean + toxic) * share)))
-        for count, share in zip((clean, toxic), shares.tolist())
-    )
-    return F.when(toxic > (clean + toxic) * shares.item(TOXIC), ratio).otherwise(0.0)
-
-
-def _words_with_stems(terms: DataFrame, stems: list[str], limit: int) -> DataFrame:
-    listed = pa.table({"stem": pa.array(stems, pa.string())})
-    wanted = F.broadcast(terms.sparkSession.createDataFrame(listed))
-    own = (
-        F.when(F.length("term") > n, F.concat(F.substring("term", 1, n), F.lit(STEM_MARK)))
-        for n in STEM_LENGTHS
-    )
-    words = terms.where(~F.col("term").endswith(STEM_MARK))
-    kin = words.withColumn("stem", F.explode(F.array(*own))).join(wanted, "stem", "left_semi")
-    uses = F.aggregate("counts", F.lit(0.0), lambda total, count: total + count)
-    return kin.select("term", "counts").distinct().orderBy(uses.desc(), "term").limit(limit)
-
-
-def _lexicon(
-    counts: Mapping[str, np.ndarray], significant: set[str], tokens: np.ndarray, prior_count: float
-) -> Lexicon:
-    shares = tokens / tokens.sum()
+        cell, words = 2 * fold + label, tokens.words.dictionary_encode()
+        codes = words.indices.to_numpy().astype(np.int64)[tokens.codes]
+        uses = np.sort(codes * len(cell) + enumerate_pieces(tokens.counts)[0])
+        codes, rows = np.divmod(uses[run_offsets(uses)[:-1]], len(cell))
+        sizes = np.bincount(rows, minlength=len(cell))
+        yield pa.table({"word": [_ANY_WORD] * len(cell), "cell": cell, "count": weight * sizes})
+
+        keys, key = np.unique(codes * 2 * FOLDS + cell[rows], return_inverse=True)
+        codes, cells = np.divmod(keys, 2 * FOLDS)
+        sums = np.bincount(key, weight[rows]).astype(float)
+        columns = [words.dictionary.take(codes), cells.astype(cell.dtype), sums]
+        yield pa.table(columns, ["word", "cell", "count"])
+
+
+def _stems(word: str) -> list[Column]:
+    """As in `terms_of`: the longest first, and null where the word is too short."""
+    return [
+        F.when(F.length(word) > length, F.concat(F.substring(word, 1, length), F.lit(STEM_MARK)))
+        for length in STEM_LENGTHS
+    ]
 
-    def posterior(term: str, prior: np.ndarray) -> np.ndarray:
-        return (counts[term] + prior_count * prior) / (counts[term].sum() + prior_count)
 
-    def log_odds(split: np.ndarray) -> float:
-        return math.log(split[TOXIC] / shares[TOXIC] * shares[CLEAN] / split[CLEAN])
+def _version(left_out: int, share: float) -> Column:
+    """A term's `clean` and `toxic` count without one fold, and the toxic `share` of all words."""
+    folds = [fold for fold in range(FOLDS) if fold != left_out]
+    clean, toxic = (sum(F.col("counts")[2 * f + label] for f in folds) for label in (CLEAN, TOXIC))
+    fields = {"version": VERSIONS[left_out], "clean": clean, "toxic": toxic, "share": share}
+    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
-    splits = {term: posterior(term, shares) for term in sorted(significant)}
-    splits = {term: split for term, split in splits.items() if log_odds(split) > MIN_LOG_ODDS}
-    words = [term for term in counts if not term.endswith(STEM_MARK)]
-    for word, *stems in zip(*(kind.to_pylist() for kind in terms_of(pa.array(words, pa.string())))):
-        if stem := next((stem for stem in stems if stem in splits), None):
-            splits[word] = posterior(word, splits[stem])
 
-    scores = {term: log_odds(split) for term, split in splits.items()}
-    marked = sum(
-        (counts[word] for word in words if scores.get(word, 0) > MIN_LOG_ODDS), np.zeros(2)
-    )
-    ordinary = min(log_odds(tokens - marked), 0.0)
-    # A word that has proved harmless stays in, to overrule its stem.
-    return Lexicon(
-        {term: s if s > MIN_LOG_ODDS else ordinary for term, s in scores.items()}, ordinary
+def _likelihood_ratio() -> Column:
+    """The logarithm of how much better a term's own split explains its counts than `share` does."""
+    clean, toxic, share = F.col("clean"), F.col("toxic"), F.col("share")
+    return sum(
+        F.zeroifnull(count * F.log(F.try_divide(count, (clean + toxic) * expected)))
+        for count, expected in ((clean, 1 - share), (toxic, share))
     )

@@ -15,23 +15,14 @@ from earnlens.llm import queries, recipe
 from earnlens.llm.segments import ExtremeValueLaw, maximal_segments
 from earnlens.llm.toxicity import drop_toxic, score_toxicity
 from earnlens.llm.toxicity_fit import fit_toxicity
-from tests.llm import corpus
+from earnlens.operators import lookup
+from tests.llm import corpus, plain_toxicity
 from tests.support import data_folder, rows
 
 INSULTS = ["zorblat", "quexnik", "wompzig"]
 LABELS = "doc_id long, toxic int"
 
 
-def best_first(scores, offset=0):
-    """The best segment, the shortest on a tie, and then the same on either side of it."""
-    ranges = [(a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)]
-    a, b = max(ranges, key=lambda r: (sum(scores[r[0] : r[1]]), r[0] - r[1]), default=(0, 0))
-    if sum(scores[a:b]) <= 0:
-        return []
-    best = (offset + a, offset + b, sum(scores[a:b]))
-    return [*best_first(scores[:a], offset), best, *best_first(scores[b:], offset + b)]
-
-
 @pytest.fixture(scope="module")
 def model(spark):
     """Fitted on labels with dirt, and with many near copies of one toxic text about a walrus."""
@@ -49,7 +40,7 @@ def model(spark):
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.integers(-5, 4), max_size=30))
 def test_one_scan_finds_all_maximal_segments(scores):
-    assert maximal_segments(np.array(scores, float)) == best_first(scores)
+    assert maximal_segments(np.array(scores, float)) == plain_toxicity.best_first(scores)
 
 
 def test_a_segment_is_less_surprising_in_a_longer_text():
@@ -60,7 +51,37 @@ def test_a_segment_is_less_surprising_in_a_longer_text():
 
 
 def test_copies_of_a_toxic_text_do_not_taint_its_other_words(model):
-    assert {term for term in model.lexicon.log_odds if not term.endswith("-")} == set(INSULTS)
+    toxic_words = model.lexicon.terms.table.where("log_odds > 0 AND term NOT LIKE '%-'")
+    assert rows(toxic_words, "term") == [(insult,) for insult in sorted(INSULTS)]
+
+
+def test_two_insults_far_apart_are_two_passages(spark, model):
+    text = f"zorblat {corpus.prose(1, 300)} quexnik"
+    scored = score_toxicity(corpus.documents(spark, {1: text}), model).first()
+    assert [text[start:end] for start, end, *_ in scored.toxic_passages] == ["zorblat", "quexnik"]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [lookup.BROADCAST_BYTES, 0])
+def test_query_matches_a_plain_fit_at_any_size_of_lexicon(
+    spark, tmp_path, monkeypatch, broadcast_bytes
+):
+    draw = random.Random(3)
+    texts, toxic = {}, {n: int(n % 4 == 0) for n in range(400)}
+    for n in toxic:
+        words = corpus.prose(n, 25).split() + ["kindly"] * (not toxic[n])
+        for _ in range(draw.randint(1, 4) if toxic[n] else n % 41 == 0):
+            words.insert(draw.randrange(25), draw.choice(INSULTS) + draw.choice(["", "s", str(n)]))
+        texts[n] = " ".join(words + ["zorbas"] * (n % 50 == 1))
+    tables = {"documents": ("text", texts), "labels": ("toxic", toxic)}
+    for name, (column, values) in tables.items():
+        table = pa.table({"doc_id": list(values), column: list(values.values())})
+        pq.write_table(table, tmp_path / f"{name}.parquet")
+
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
+    known = [n for n in texts if zlib.crc32(str(n).encode()) % 4 != 2]
+    score = plain_toxicity.fit({n: (texts[n].split(), toxic[n]) for n in known})
+    found = dict(rows(queries.toxicity_scores(spark, str(tmp_path)), "doc_id", "score"))
+    assert found == pytest.approx({n: score(text.split()) for n, text in texts.items()}, rel=1e-6)
 
 
 def test_every_passage_of_a_long_text_is_found(spark, model):
