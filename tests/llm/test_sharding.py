@@ -1,3 +1,5 @@
+import hashlib
+import struct
 import zlib
 
 import numpy as np
@@ -10,6 +12,20 @@ from tests.llm import corpus
 from tests.support import data_folder, rows
 
 
+def plain_feistel(number, size, seed):
+    """One row's position, in Python's own integers. The constants are those of SplitMix64."""
+    side = next(2**bits for bits in range(1, 33) if 4**bits >= size)
+    while True:
+        left, right = divmod(number, side)
+        for key in struct.unpack("<8Q", hashlib.shake_128(b"%d" % seed).digest(64)):
+            mixed = (right + key) % 2**64
+            for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+                mixed = (mixed ^ mixed >> shift) * factor % 2**64
+            left, right = right, left ^ mixed % side
+        if (number := left * side + right) < size:
+            return number
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 16, 17, 1000, 4097])
 def test_the_permutation_is_one_and_can_be_undone(size):
     permutation, numbers = FeistelPermutation(size, seed=1), np.arange(size)
@@ -32,6 +48,10 @@ def test_query_fills_even_shards_without_gaps(spark):
     texts = corpus.given("documents", "doc_id", "text", "sf0.01")
     found = queries.shard_assignment(spark, data_folder("sf0.01"))
     assert rows(found, "slot", "shard") == [divmod(position, 24) for position in range(len(texts))]
+    assert rows(found, "doc_id", "slot", "shard") == [
+        (doc_id, *divmod(plain_feistel(number, len(texts), 0), 24))
+        for number, doc_id in enumerate(sorted(texts))
+    ]
     encoded = sorted((doc_id, (text or "").encode()) for doc_id, text in texts.items())
     assert rows(found, "doc_id", "size", "text_crc32", "law", "grown_shard") == [
         (doc_id, len(data) + 8, zlib.crc32(data), "rows", None) for doc_id, data in encoded
