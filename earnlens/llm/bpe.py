@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earnlens.llm.batches import Texts, list_offsets, release_memory, text_slices
@@ -71,7 +71,9 @@ def encode(
 ) -> DataFrame:
     """Add the token ids of each whole text. Null and empty texts have none, and every row stays.
 
-    Bytes that are not UTF-8 are encoded as the replacement character.
+    A very long text is not truncated. Bytes that are not UTF-8 are encoded as the replacement
+    character. A column named `ids_col` is replaced, all others pass through, and an empty table
+    stays empty.
     """
     codec = _shared_codec(rows, vocabulary)
 

@@ -41,8 +41,9 @@ def find_exact_duplicates(
     """Per document: its id, `keep_id`, `group_size`, `kept` and `text_sha256`.
 
     Of the documents whose texts are equal after `normalize`, the one with the smallest or the
-    largest id is kept. Null and empty texts form one group. A repeated id counts once, and a row
-    without an id is left out.
+    largest id is kept. Null and empty texts form one group, and very long ones are compared to
+    their last byte. A repeated id counts once, a row without an id is left out, and no other column
+    is read, whatever it is called. An empty table gives no rows.
     """
     content = _content(text_col, normalize)
     texts = _in_pieces(one_row_per_id(documents, id_col).select(id_col, text_col), id_col, content)

@@ -38,8 +38,9 @@ def cut_pieces(
     """Tokenise documents, close each with `end_id`, and cut those longer than `capacity`.
 
     Returns `doc_id`, `piece`, `start`, `length`, `ids_crc32` and, unless `keep_ids` is off, `ids`.
-    All pieces of a document but the first are full. A null or empty text is the end id alone. A
-    repeated id counts once, and a row without an id is left out.
+    All pieces of a document but the first are full, however long it is. A null or empty text is the
+    end id alone. A repeated id counts once, a row without an id is left out, and no other column is
+    read, whatever it is called. An empty table gives no pieces.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")

@@ -25,8 +25,9 @@ def write_pages(
     """Add a record for each page, given as `page_id`, `url` and `html`, to the folder.
 
     Of equal payloads of `min_revisit_bytes` or more, the largest id is a response and the others
-    revisit it. Null html is an empty payload, and a page without a URL gets `urn:page:<id>`. A
-    repeated id counts once, and a row without an id is left out.
+    revisit it. Null html is an empty payload, and a page without a URL gets `urn:page:<id>`. A very
+    long page is one record. A repeated id counts once, a row without an id is left out, and no
+    other column is read, whatever it is called. An empty table adds no file.
     """
     date = captured_at.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = one_row_per_id(pages, "page_id").select("page_id", "url", utf8("html").alias("payload"))

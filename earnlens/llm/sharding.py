@@ -69,8 +69,9 @@ def assign_shards(
 ) -> DataFrame:
     """Add `shard` and `slot`. Shards differ by one row at most; slots count from 0 without gaps.
 
-    Only the set of ids and the seed decide, so null, empty and equal texts are placed like any
-    other. A repeated id counts once, and a row without an id is left out.
+    Only the set of ids and the seed decide, so null, empty, very long and equal texts are placed
+    like any other. A repeated id counts once, and a row without an id is left out. Columns of those
+    two names are replaced, and all others pass through. An empty table stays empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -80,8 +80,9 @@ def find_near_duplicates(
 ) -> DataFrame:
     """Per document: its id, `fingerprint` and `component_id`, the smallest id of its group.
 
-    Null and empty texts share the fingerprint zero, which links like any other. A repeated id
-    counts once, and a row without an id is left out.
+    Null and empty texts share the fingerprint zero, which links like any other. Every shingle of a
+    very long text counts. A repeated id counts once, a row without an id is left out, and no other
+    column is read, whatever it is called. An empty table gives no rows.
     """
     signature = fingerprint(text_col, shingle_words).alias("fingerprint")
     signed = one_row_per_id(documents, id_col).select(id_col, signature)
