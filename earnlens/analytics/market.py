@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from earnlens.analytics.percentiles import percent_rank
 from earnlens.analytics.series import monthly_rows, months_away, valued_months
 from earnlens.operators.lookup import Lookup
 from earnlens.operators.medians import exact_median
@@ -12,6 +13,8 @@ from earnlens.session import materialize
 
 # Implied earnings beyond these percentages of the month before have jumped.
 _FALL_PERCENT, _RISE_PERCENT = 85, 115
+# A jump by more than this factor, up or down, is a typo rather than a new basis.
+_LARGEST_BREAK = 2
 
 
 def sector_valuation_rollup(valuations: DataFrame, symbols: DataFrame) -> DataFrame:
@@ -67,29 +70,59 @@ def earnings_basis_breaks(valuations: DataFrame) -> DataFrame:
 
     Growth is compared by cross-multiplying decimals, so a value on a threshold is judged exactly.
     """
-    later, earlier = F.col("later"), F.col("earlier")
-    products = (
-        valued_months(valuations)
-        .where("close > 0")
-        .select(
-            "date",
-            (F.col("close") * months_away("pe_ratio", -1)).alias("later"),
-            (F.col("pe_ratio") * months_away("close", -1)).alias("earlier"),
-        )
+    steps = _earnings_steps(valuations).where(F.isnotnull("growth"))
+    pairs = materialize(steps.select("date", "growth", "rose", "fell"))
+    medians = exact_median(pairs, ["date"], "growth").withColumnRenamed("median", "median_growth")
+    counts = ["pairs", "rises", "falls"]
+    judged = _jump_counts(pairs).join(medians, "date")
+    return judged.select("date", *counts, "median_growth", "suspected_break")
+
+
+def rebase_ratio_history(valuations: DataFrame) -> DataFrame:
+    """Every priced and valued month's ratio on its ticker's newest earnings basis, ranked again.
+
+    A ticker changes basis where its implied earnings jump in a month that `earnings_basis_breaks`
+    suspects. `basis_factor` is the growth of all its later changes, by which the ratio is divided.
+    """
+    steps = _earnings_steps(valuations)
+    # There is one row per calendar month at most.
+    months = F.broadcast(_jump_counts(steps).select("date", "suspected_break"))
+    is_break = F.expr("suspected_break AND (rose OR fell) AND plausible")
+    ticker = Window.partitionBy("ticker")
+    later = ticker.orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
+    factor = F.coalesce(F.product(F.when(is_break, F.col("growth"))).over(later), F.lit(1.0))
+    lower = F.rank().over(ticker.orderBy("rebased_pe")) - 1
+    return (
+        steps.join(months, "date", "left")
+        .select("ticker", "date", "pe_ratio", factor.alias("basis_factor"))
+        .withColumn("rebased_pe", F.col("pe_ratio").cast("double") / F.col("basis_factor"))
+        .withColumn("rebased_percentile", percent_rank(lower, F.count("*").over(ticker)))
     )
-    pairs = materialize(
-        products.where(later.isNotNull()).select(
-            "date",
-            (later.cast("double") / earlier.cast("double")).alias("growth"),
-            (later * 100 > earlier * _RISE_PERCENT).alias("rose"),
-            (later * 100 < earlier * _FALL_PERCENT).alias("fell"),
-        )
+
+
+def _earnings_steps(valuations: DataFrame) -> DataFrame:
+    """The `growth` of implied earnings over the calendar month before, if both have any."""
+    later, earlier = F.col("later"), F.col("earlier")
+    products = {
+        "later": F.col("close") * months_away("pe_ratio", -1),
+        "earlier": F.col("pe_ratio") * months_away("close", -1),
+    }
+    plausible = (later <= earlier * _LARGEST_BREAK) & (later * _LARGEST_BREAK >= earlier)
+    return valued_months(valuations).where("close > 0").withColumns(products).select(
+        "ticker",
+        "date",
+        "pe_ratio",
+        (later.cast("double") / earlier.cast("double")).alias("growth"),
+        (later * 100 > earlier * _RISE_PERCENT).alias("rose"),
+        (later * 100 < earlier * _FALL_PERCENT).alias("fell"),
+        plausible.alias("plausible"),
     )
-    totals = pairs.groupBy("date").agg(
-        F.count("*").alias("pairs"),
+
+
+def _jump_counts(steps: DataFrame) -> DataFrame:
+    counts = steps.groupBy("date").agg(
+        F.count("rose").alias("pairs"),
         F.count_if("rose").alias("rises"),
         F.count_if("fell").alias("falls"),
     )
-    medians = exact_median(pairs, ["date"], "growth").withColumnRenamed("median", "median_growth")
-    suspected = F.greatest("rises", "falls") * 5 >= F.col("pairs")
-    return totals.join(medians, "date").withColumn("suspected_break", suspected)
+    return counts.withColumn("suspected_break", F.greatest("rises", "falls") * 5 >= F.col("pairs"))

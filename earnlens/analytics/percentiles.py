@@ -62,15 +62,24 @@ def point_in_time_percentile(valuations: DataFrame) -> DataFrame:
     return ranked.select("ticker", "date", "pe_ratio", "history_rows", percentile)
 
 
+def with_regime(months: DataFrame) -> DataFrame:
+    """Add to `monthly_rows` their `regime`: cheap (lowest fifth of the past), dear or fair.
+
+    It is null for a month without a positive ratio, or with too few such months before it.
+    """
+    is_judged = (F.col("pe_ratio") > 0) & (F.col("history_rows") >= MIN_HISTORY)
+    regime = F.when(is_judged, _regime()).alias("regime")
+    return _rank_against_past(months).select(*months.columns, regime)
+
+
 def valuation_regime_spans(valuations: DataFrame) -> DataFrame:
     """Spells of consecutive months that were cheap (lowest fifth), dear (highest fifth) or fair."""
-    lower, history = F.col("lower_rows"), F.col("history_rows")
-    regime = F.when(lower * 5 < history, "cheap").when(lower * 5 > history * 4, "dear")
-    ranked = _rank_against_past(valued_months(valuations)).where(history >= MIN_HISTORY)
+    ranked = _rank_against_past(valued_months(valuations))
     # A month's number and its count within the regime rise in step for as long as a spell lasts.
     count = F.row_number().over(Window.partitionBy("ticker", "regime").orderBy("month"))
     months = (
-        ranked.withColumn("regime", regime.otherwise("fair"))
+        ranked.where(F.col("history_rows") >= MIN_HISTORY)
+        .withColumn("regime", _regime())
         .withColumn("next_regime", months_away("regime", 1))
         .withColumn("spell", F.col("month") - count)
     )
@@ -114,13 +123,20 @@ def forward_return_by_percentile(valuations: DataFrame) -> DataFrame:
     return totals.join(medians, keys)
 
 
+def _regime() -> Column:
+    lower, history = F.col("lower_rows"), F.col("history_rows")
+    extreme = F.when(lower * 5 < history, "cheap").when(lower * 5 > history * 4, "dear")
+    return extreme.otherwise("fair")
+
+
 def _rank_against_past(months: DataFrame) -> DataFrame:
-    """Add how many earlier rows the ticker has, and how many of them had a lower ratio.
+    """Add how many earlier positive ratios the ticker has, and how many of them were lower.
 
     A row's past is one integer per calendar month, and it never leaves the task.
     """
     earlier = timeline().rangeBetween(Window.unboundedPreceding, -1)
-    exact = months.withColumn("cents", hundredths(F.col("pe_ratio")).cast("int"))
+    ratio = F.col("pe_ratio")
+    exact = months.withColumn("cents", F.when(ratio > 0, hundredths(ratio).cast("int")))
     return exact.withColumn("past", F.collect_list("cents").over(earlier)).select(
         *months.columns,
         F.size("past").cast("bigint").alias("history_rows"),

@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earnlens.analytics import daily, market, percentiles, portfolios, sketches, trends, views
+from earnlens.analytics import (
+    daily,
+    market,
+    percentiles,
+    portfolios,
+    savings,
+    sketches,
+    trends,
+    views,
+)
 from earnlens.sources.landing import Inputs, Landing
 
 
@@ -73,6 +82,11 @@ def value_portfolio_backtest(spark: SparkSession, folder: Inputs) -> DataFrame:
     return portfolios.value_portfolio_backtest(_stored(spark, folder))
 
 
+def savings_plan_backtest(spark: SparkSession, folder: Inputs) -> DataFrame:
+    """Each ticker's value and return from monthly savings, with and without waiting when dear."""
+    return savings.savings_plan_backtest(_stored(spark, folder))
+
+
 def rolling_valuation_bands(spark: SparkSession, folder: Inputs) -> DataFrame:
     """Five-year mean and spread of each ticker's P/E, and how far each month lies from them."""
     return trends.rolling_valuation_bands(_stored(spark, folder))
@@ -118,6 +132,11 @@ def earnings_basis_breaks(spark: SparkSession, folder: Inputs) -> DataFrame:
     return market.earnings_basis_breaks(_stored(spark, folder))
 
 
+def rebase_ratio_history(spark: SparkSession, folder: Inputs) -> DataFrame:
+    """Each ticker's P/E history restated on its newest earnings basis, and ranked again."""
+    return market.rebase_ratio_history(_stored(spark, folder))
+
+
 def daily_ratio_as_known(spark: SparkSession, folder: Inputs) -> DataFrame:
     """Daily P/E from each day's last trade and the earnings published by then."""
     landing = Landing.at(spark, folder)

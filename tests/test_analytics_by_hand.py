@@ -5,7 +5,7 @@ import math
 import pytest
 from pytest import approx
 
-from earnlens.analytics import market, percentiles, portfolios, trends, views
+from earnlens.analytics import market, percentiles, portfolios, savings, trends, views
 from earnlens.models import peers, ticker_fits
 from tests.support import frame, month, rows, stored
 
@@ -165,3 +165,43 @@ def test_a_portfolio_keeps_ties_together_and_an_unpriced_holding_at_its_value(se
         (month(1), 1, 1, 1, 0, 2, 2.1),
         (month(1), 3, 1, 1, 0, 2, 2),
     ]
+
+
+def test_ratios_are_rebased_only_at_plausible_jumps_that_many_share(series):
+    flat = {f"F{n}": [10, 10, 10, 10] for n in range(4)}
+    table = series(
+        A=[40, 20, 20, 16], B=[41, 20, 10, 8], C=[23, 20, 20, (20, 0)], D=[..., 5, None], **flat
+    )
+    rebased = market.rebase_ratio_history(table).where("ticker < 'F'")
+    columns = ("ticker", "date", "basis_factor", "rebased_pe", "rebased_percentile")
+    # B's first jump is a typo and its second is its own. C's lies on the threshold, not beyond it.
+    assert [(ticker, *rest) for ticker, _, *rest in rows(rebased, *columns)] == [
+        *(("A", factor, 16, 0) for factor in (2.5, 1.25, 1.25, 1)),
+        ("B", 1.25, 32.8, 100),
+        ("B", 1.25, 16, approx(200 / 3)),
+        *(("B", factor, 8, 0) for factor in (1.25, 1)),
+        ("C", 1, 23, 100),
+        *[("C", 1, 20, 0)] * 2,
+        ("D", 1, 5, 0),
+    ]
+
+
+def test_savings_wait_out_dear_months_and_buy_in_those_without_a_regime(series):
+    table = series(A=[(10, 100)] * 36 + [(30, 200), (40, 0), (None, 50), (50, 100)])
+    steady, waiting = rows(savings.savings_plan_backtest(table))
+    assert steady[1:6] == ("steady", 39, 39, 0, 36 + 0.5 + 2 + 1)
+    assert waiting[1:6] == ("wait_when_dear", 39, 37, 1, 36 + 2 + 2 + 1)
+    for *_, value, factor in (steady, waiting):
+        assert sum(factor ** (age / 12) for age in range(40) if age != 2) == approx(value, 1e-12)
+
+
+def test_the_yearly_factor_is_found_at_the_limits_of_the_stored_prices(series):
+    low, high, year = (None, 0.01), (None, 9e9), [...] * 11
+    table = series(
+        A=[(None, 10), *year, (None, 30)], B=[low, high], C=[high, low], D=[5], E=[low, *year, low]
+    )
+    factors = savings.savings_plan_backtest(table).where("plan = 'steady'")
+    wanted = [3, 9e11**12, 9e11**-12, None, 1]
+    assert rows(factors, "ticker", "yearly_factor") == [
+        (ticker, factor and approx(factor, 1e-9, 0)) for ticker, factor in zip("ABCDE", wanted)
+    ]

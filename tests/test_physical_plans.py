@@ -30,6 +30,7 @@ def plan(spark, configure):
         "recent_yoy",
         "return_decomposition",
         "rolling_valuation_bands",
+        "savings_plan_backtest",
         "valuation_drawdowns",
         "valuation_regime_spans",
         "year_over_year",
@@ -74,3 +75,8 @@ def test_bodies_are_parsed_once(plan, name):
 def test_pooled_newest_rows_need_no_shuffle(plan):
     text = plan("newest_rows_pooled")
     assert "TakeOrderedAndProject" in text and "Exchange" not in text
+
+
+def test_rebasing_scans_and_shuffles_the_table_once(plan):
+    text = plan("rebase_ratio_history")
+    assert text.count("FileScan") == 1 and "ReusedExchange" in text
