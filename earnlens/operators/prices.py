@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Iterable
+from datetime import date, timedelta
+from decimal import Decimal
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,11 +14,13 @@ from pyspark.sql.types import TimestampType
 
 from earnlens.functions.dates import local_day, midnight, month_start, utc_day
 from earnlens.functions.numbers import is_finite, is_positive, nan_to_null
+from earnlens.operators.lookup import Lookup
 from earnlens.operators.selection import keep_last
 from earnlens.settings import Run
 from earnlens.sources.schemas import VALUATION_KEY
 
 PRICE_COLUMNS = ["date", "ticker", "open", "high", "low", "close", "volume"]
+TRADE_ORDER_TYPE = "decimal(36,0)"
 
 
 def normalize_bars(raw: DataFrame) -> DataFrame:
@@ -51,6 +57,17 @@ def scan_price_window(raw: DataFrame, run: Run) -> DataFrame:
     return bars.where(well_inside | in_window(run))
 
 
+def scan_wanted_prices(raw: DataFrame, run: Run, wanted: Lookup) -> DataFrame:
+    """The bars of `scan_price_window` whose `ticker` and month, as `date`, are among the `wanted`.
+
+    Their months and their range of tickers reach the scan, and a semi-join does the rest.
+    """
+    bounds = wanted.table.agg(F.collect_set("date"), F.min("ticker"), F.max("ticker"))
+    months, lowest, highest = bounds.first()
+    near = _near_months(F.col("bar_ts"), months) & F.col("ticker").between(lowest, highest)
+    return wanted.join(scan_price_window(raw, run).where(near), VALUATION_KEY, "left_semi")
+
+
 def in_window(run: Run) -> Column:
     """Whether a row's `date` is one of the months that the run builds."""
     return F.col("date").between(run.first_month, run.day)
@@ -97,12 +114,13 @@ def monthly_ohlcv(ticks: DataFrame) -> DataFrame:
 
 def partial_bars(trades: DataFrame) -> DataFrame:
     """Bars over distinct `usable_ticks`, in a form to which further trades can be added."""
-    trade = F.struct("ts", "tick_id", "price")
-    return trades.groupBy(VALUATION_KEY).agg(
-        F.min(trade).alias("first_trade"),
-        F.max("price").alias("high"),
+    return _with_trade_order(trades).groupBy(VALUATION_KEY).agg(
+        F.min_by("price", "trade_order").alias("open"),
+        F.max_by("price", "trade_order").alias("close"),
+        F.min("trade_order").alias("first_trade"),
+        F.max("trade_order").alias("last_trade"),
         F.min("price").alias("low"),
-        F.max(trade).alias("last_trade"),
+        F.max("price").alias("high"),
         F.sum(F.zeroifnull("qty")).alias("volume"),
         F.count("*").alias("tick_count"),
     )
@@ -111,6 +129,8 @@ def partial_bars(trades: DataFrame) -> DataFrame:
 def merge_partial_bars(parts: DataFrame) -> DataFrame:
     """Combine `partial_bars` over different trades into one per ticker and month."""
     return parts.groupBy(VALUATION_KEY).agg(
+        F.min_by("open", "first_trade").alias("open"),
+        F.max_by("close", "last_trade").alias("close"),
         *(F.min(name).alias(name) for name in ("first_trade", "low")),
         *(F.max(name).alias(name) for name in ("last_trade", "high")),
         *(F.sum(name).alias(name) for name in ("volume", "tick_count")),
@@ -118,15 +138,15 @@ def merge_partial_bars(parts: DataFrame) -> DataFrame:
 
 
 def finish_bars(parts: DataFrame) -> DataFrame:
-    """`partial_bars` with their first and last trade reduced to open and close."""
-    ends = {"open": F.col("first_trade.price"), "close": F.col("last_trade.price")}
-    return parts.withColumns(ends).select(*PRICE_COLUMNS, "tick_count")
+    """`partial_bars` without the ranks of their first and last trade."""
+    return parts.select(*PRICE_COLUMNS, "tick_count")
 
 
 def daily_closes(ticks: DataFrame) -> DataFrame:
     """The price of each ticker's last trade of every day."""
-    days = usable_ticks(ticks).groupBy("ticker", F.col("ts").cast("date").alias("trade_day"))
-    return days.agg(F.max_by("price", F.struct("ts", "tick_id")).alias("close"))
+    trades = _with_trade_order(usable_ticks(ticks))
+    days = trades.groupBy("ticker", F.col("ts").cast("date").alias("trade_day"))
+    return days.agg(F.max_by("price", "trade_order").alias("close"))
 
 
 def adjust_for_actions(raw: DataFrame) -> DataFrame:
@@ -152,3 +172,27 @@ def adjust_for_actions(raw: DataFrame) -> DataFrame:
     ratio = F.when(is_positive(F.col("adj_close")) & is_positive(close), F.col("adj_close") / close)
     adjusted = bars.withColumns(factors).withColumns(restated)
     return adjusted.select(*VALUATION_KEY, *factors, *restated, ratio.alias("provider_ratio"))
+
+
+def _with_trade_order(trades: DataFrame) -> DataFrame:
+    """Add `trade_order`, which ranks the trades of a month by time and then by id.
+
+    It is the microsecond of the month followed by twenty digits, which any id fits into. Unlike a
+    struct of the two it has a fixed width, so Spark aggregates by hashing and sorts no trades.
+    """
+    # `timestampdiff` would read wall-clock times in the session's zone, where some do not exist.
+    elapsed = F.col("ts") - F.col("date").cast("timestamp_ntz")
+    microsecond = (elapsed * 1_000_000).cast("bigint").cast("decimal(13,0)")
+    order = microsecond * Decimal(10**20) + F.col("tick_id")
+    return trades.withColumn("trade_order", order.cast(TRADE_ORDER_TYPE))
+
+
+def _near_months(instant: Column, months: Iterable[date]) -> Column:
+    """Whether `instant` can lie in one of `months` on some clock. Neighbours make one range."""
+    ranges = []
+    for month in sorted(months):
+        start, end = midnight(month) - timedelta(days=1), midnight(month) + timedelta(days=32)
+        if ranges and start <= ranges[-1][1]:
+            start, _ = ranges.pop()
+        ranges.append((start, end))
+    return reduce(or_, (instant.between(*ends) for ends in ranges), F.lit(False))

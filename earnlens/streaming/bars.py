@@ -22,8 +22,9 @@ from earnlens.streaming.totals import add_once
 
 _TRADE = "struct<ts timestamp_ntz, tick_id bigint, price double>"
 _PARTIAL_BARS = Layout(
-    f"date date, ticker string, first_trade {_TRADE}, high double, low double, "
-    f"last_trade {_TRADE}, volume bigint, tick_count bigint",
+    "date date, ticker string, open double, high double, low double, close double, "
+    f"first_trade {prices.TRADE_ORDER_TYPE}, last_trade {prices.TRADE_ORDER_TYPE}, "
+    "volume bigint, tick_count bigint",
     VALUATION_KEY,
 )
 _LAST_SEEN = Layout(

@@ -7,7 +7,7 @@ from earnlens.jobs.inputs import RunInputs
 from earnlens.operators import audits, prices
 from earnlens.settings import DEFAULT_RUN, Run
 from earnlens.sources.landing import Landing
-from tests.support import bar, day, frame, land, rows
+from tests.support import bar, day, final_plan, frame, land, rows
 
 
 def monthly(spark, bars, run=DEFAULT_RUN):
@@ -130,3 +130,14 @@ def test_missing_bounds_are_never_crossed(spark):
         (3, "above_high", 50.0),
         (4, "no_bar", None),
     ]
+
+
+def test_ties_follow_the_id_at_its_extremes_and_no_trade_is_sorted(spark):
+    first, last, most = "2024-03-01T00:00:00", "2024-03-31T23:59:59.99999", 2**63 - 1
+    trades = [tick(most - 1, first, 1), tick(most, first, 2), tick(-most, f"{first}.000001", 3)]
+    trades += [tick(7, f"{last}8", 4), tick(-most - 1, f"{last}9", 5), tick(-1, f"{last}9", 6)]
+    # The clocks of the session's zone skip from 02:45 to 03:45 on this day.
+    trades += [tick(9, "2024-09-29T03:30", 7), tick(8, "2024-09-29T03:50", 8)]
+    bars = prices.monthly_ohlcv(frame(spark, "ticks", trades[::-1]))
+    assert rows(bars, "open", "close") == [(1, 6), (7, 8)]
+    assert "Sort" not in final_plan(bars) and "ObjectHashAggregate" not in final_plan(bars)
