@@ -18,7 +18,8 @@ from earnlens.sources import exports
 from earnlens.sources.landing import Landing, read_seed_folder
 from earnlens.sources.layout import Filing, Grain
 from earnlens.sources.reports import Reports
-from earnlens.sources.valuation_table import ValuationTable, read_valuations, register_views
+from earnlens.sources.sql_names import publish_names
+from earnlens.sources.valuation_table import ValuationTable, read_valuations
 from earnlens.streaming import bars, jumps, monitors, upserts
 
 log = logging.getLogger(__name__)
@@ -35,6 +36,7 @@ _OPTIONS = {
     "--seed-folder": {"help": "read seed files named <ticker>.csv from here"},
     "--history": {"help": "use the history that roll-seed exported to here"},
     "--preserve-known": {"action": "store_true", "help": "let no missing ratio erase a known one"},
+    "--expire": {"action": "store_true", "help": "delete cells that this job wrote and replaced"},
     "--grain": {
         "type": Grain,
         "choices": [Grain.YEAR, Grain.MONTH],
@@ -80,7 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     setup.add_argument("--load", nargs="+", default=[], help="Parquet rows to move in")
     add(_refresh, "--table", *_RUN_OPTIONS, "--tickers", "--preserve-known")
     add(_backfill, "--table", *_RUN_OPTIONS, "--tickers", "--preserve-known")
-    missed = add(_catch_up, "--table", *_RUN_OPTIONS, "--preserve-known")
+    missed = add(_catch_up, "--table", *_RUN_OPTIONS, "--preserve-known", "--expire")
     missed.add_argument("--since", required=True, type=date.fromisoformat, help="first month due")
     add(_upsert, "--table", "--inputs", "--run-time", "--preserve-known")
     add(_insert, "--table", "--inputs", "--run-time")
@@ -90,8 +92,9 @@ def _parser() -> argparse.ArgumentParser:
     add(_roll_seed, "--output", *_RUN_OPTIONS, "--tickers")
     add(_export, "--table", "--output")
     add(_triage, "--inputs", "--output")
+    add(_superseded, "--table")
 
-    stream = add(_stream, "--inputs", "--run-time", "--grain", "--buckets")
+    stream = add(_stream, "--inputs", "--run-time", "--grain", "--buckets", "--expire")
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--table", required=True, help="the folder of the table to keep current")
     stream.add_argument("--valuations", help="for alerts: the valuation table to judge quotes by")
@@ -105,7 +108,10 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = add(_sql, "--table")
     sql.add_argument("statement")
-    for asking in (query, sql):
+    read = add(_read, "--table", "--tickers")
+    for bound in ("first", "last"):
+        read.add_argument(f"--{bound}", type=date.fromisoformat, help=f"the {bound} day to read")
+    for asking in (query, sql, read):
         asking.add_argument("--rows", type=int, default=24, help="how many rows to show")
         asking.add_argument("--output", help="write the whole result as Parquet to this new folder")
     return parser
@@ -132,7 +138,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     """Work off the monthly runs that are due and not yet finished."""
-    table = ValuationTable(spark, args.table)
+    table = ValuationTable(spark, args.table, expire=args.expire)
     catch_up.catch_up(_landing(spark, args), table, args.since, _run(args), args.preserve_known)
 
 
@@ -184,16 +190,22 @@ def _triage(spark: SparkSession, args: argparse.Namespace) -> None:
     triage.triage(_landing(spark, args).read("quote_responses"), Reports(spark, args.output))
 
 
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List what the table no longer needs, for deletion while no job uses it."""
+    for path in ValuationTable.existing(spark, args.table).superseded():
+        print(path)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume a stream."""
     landing, path, interval = _landing(spark, args), args.table, args.interval
     filing = Filing(args.grain or Grain.MONTH, args.buckets)
     match args.name:
         case "refresh":
-            table, run = ValuationTable(spark, path, filing), args.run_time and _run(args)
-            query = upserts.refresh_stream(landing, table, run, interval)
+            table = ValuationTable(spark, path, filing, args.expire)
+            query = upserts.refresh_stream(landing, table, args.run_time and _run(args), interval)
         case "staged":
-            table = ValuationTable(spark, path, filing)
+            table = ValuationTable(spark, path, filing, args.expire)
             query = upserts.stream_staged_upserts(landing, table, interval)
         case "bars":
             query = bars.stream_monthly_bars(landing, path, interval, filing)
@@ -221,11 +233,16 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run SQL over `valuations` and its views, such as `valuations_yoy`, without a catalog."""
-    read_valuations(spark, args.table).createOrReplaceTempView("valuations")
-    register_views(spark, "valuations")
+    publish_names(ValuationTable.existing(spark, args.table), "valuations", temporary=True)
     _present(spark.sql(args.statement), args)
 
 
+def _read(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Read some tickers or a range of days, without opening the rest of the table."""
+    rows = read_valuations(spark, args.table, args.tickers, args.first, args.last)
+    _present(rows if args.output else rows.orderBy(rows.date.desc(), "ticker"), args)
+
+
 def _present(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)

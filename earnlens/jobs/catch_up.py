@@ -14,7 +14,7 @@ from earnlens.jobs.inputs import RunInputs, require_prices
 from earnlens.operators.constraints import Verdict
 from earnlens.operators.prices import in_window
 from earnlens.operators.valuations import enrich_with_ratio, finish_valuations
-from earnlens.session import materialize
+from earnlens.session import materialize, side_by_side
 from earnlens.settings import Run
 from earnlens.sources.landing import Landing
 from earnlens.sources.valuation_table import ValuationTable
@@ -45,7 +45,7 @@ def catch_up(
 ) -> None:
     """Perform, oldest first, the `due_runs` that come after the last one finished on this table.
 
-    A run writes its log first and then its rows, together with the note that it has finished.
+    A run publishes its log first and then its rows, together with the note that it has finished.
     After a stop between the two, it starts again from the same rows and so writes the same log.
     Every run also leaves the reports of a refresh.
     """
@@ -61,13 +61,14 @@ def catch_up(
         window = require_prices(recorded.where(in_window(run)), run)
         live = materialize(RunInputs(landing, run).live())
         built = materialize(finish_valuations(window, live, run.time))
-        verdict = refresh.validate(built)
-        refresh.report(table, run, refresh.Sources(inputs, history, live), built, verdict)
-        entries = _log_entries(run.restrict(table.read()), verdict, preserve_known)
-        stamped = entries.select(F.lit(run.time).alias("run_ts"), "*")
-        table.reports("catch_up").of_run(run.time).publish({"log": stamped})
-        finished_note = {_FINISHED: run.time.isoformat()}
-        refresh.store(table, verdict.accepted, run, preserve_known, finished_note)
+        checked = refresh.check(run, refresh.Sources(inputs, history, live), built)
+        *_, written = side_by_side(
+            table.spark,
+            partial(refresh.report, table, run, inputs, checked),
+            partial(_publish_log, table, run, checked.verdict, preserve_known),
+            partial(refresh.draft, table, checked, preserve_known),
+        )
+        written.publish({_FINISHED: run.time.isoformat()})
 
 
 def run_log(table: ValuationTable) -> DataFrame:
@@ -83,6 +84,12 @@ def _finished_through(table: ValuationTable) -> datetime | None:
     return datetime.fromisoformat(noted) if noted else None
 
 
+def _publish_log(table: ValuationTable, run: Run, verdict: Verdict, preserve_known: bool) -> None:
+    entries = _log_entries(table.read_range(run.tickers), verdict, preserve_known)
+    stamped = entries.select(F.lit(run.time).alias("run_ts"), "*")
+    table.reports("catch_up").of_run(run.time).publish({"log": stamped})
+
+
 def _log_entries(stored: DataFrame, verdict: Verdict, preserve_known: bool) -> DataFrame:
     """What storing the verdict's rows will do to each ticker that the run has priced."""
     ratio = F.col("pe_ratio")

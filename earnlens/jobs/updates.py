@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from earnlens.operators import inserts, upserts, valuations
 from earnlens.operators.constraints import Verdict, check_batches, split_by_verdict
-from earnlens.session import materialize
+from earnlens.operators.selection import sent_wins
+from earnlens.session import materialize, side_by_side
 from earnlens.sources.keyed_table import KeyedTable
 from earnlens.sources.layout import Layout
 from earnlens.sources.reports import Reports
@@ -28,16 +30,27 @@ def upsert_valuations(
     table: ValuationTable,
     preserve_known: bool = False,
     run_time: datetime | None = None,
+    audit: Callable[[DataFrame], None] | None = None,
 ) -> Reports:
     """Apply staged batches in the order of their ids, refusing whole any batch with a bad row.
 
     With `preserve_known`, a row without a ratio does not erase a known one. Returns the reports,
     of which `refused_rows` holds the refused batches with the rules that each row breaks.
+
+    `audit` is given the table as it would be, once the new files are written. If it raises, the
+    job stops there and readers never see them.
     """
     verdict = validate_batches(staged, run_time)
-    reports = _report_refused(table, "upsert", verdict)
-    rule = upserts.preserve_known_ratio if preserve_known else upserts.last_batch_wins
-    table.merge(verdict.accepted, rule)
+    rule = upserts.preserve_known_ratio if preserve_known else sent_wins
+    net = upserts.net_of_batches(verdict.accepted, preserve_known)
+    reports, draft = side_by_side(
+        table.spark,
+        lambda: _report_refused(table, "upsert", verdict),
+        lambda: table.draft_by_key(net, rule, table.cells_of(verdict.accepted)),
+    )
+    if audit:
+        audit(draft.read())
+    draft.publish()
     return reports
 
 
@@ -51,9 +64,7 @@ def insert_valuations(
     checked = materialize(check_batches(staged, run_time))
     verdict = inserts.judge_inserts(checked, table.read(table.cells_of(checked)))
     reports = _report_refused(table, "insert", verdict)
-    table.merge(
-        verdict.accepted, lambda stored, new: stored.unionByName(new.select(stored.columns))
-    )
+    table.draft_by_key(verdict.accepted).publish()
     return reports
 
 
@@ -78,7 +89,7 @@ def record_revisions(
 def apply_published_eps(published: DataFrame, table: ValuationTable) -> None:
     """Replace implied by published EPS wherever the table has a row for a release."""
     releases = materialize(valuations.latest_releases(published))
-    table.merge(releases, valuations.apply_published_eps)
+    table.draft_by_key(releases, valuations.apply_published_eps).publish()
 
 
 def validate_batches(staged: DataFrame, run_time: datetime | None = None) -> Verdict:
@@ -87,6 +98,8 @@ def validate_batches(staged: DataFrame, run_time: datetime | None = None) -> Ver
 
 
 def _report_refused(table: ValuationTable, job: str, verdict: Verdict) -> Reports:
-    reports = table.reports(job).publish({"refused_rows": verdict.refused})
-    reports.warn_of("refused_rows", "rows were refused with their batches")
+    written = Observation()
+    refused = verdict.refused.observe(written, F.count("*").alias("rows"))
+    reports = table.reports(job).publish({"refused_rows": refused})
+    reports.warn_of("refused_rows", "rows were refused with their batches", written.get["rows"])
     return reports

@@ -133,9 +133,12 @@ def constraint_violations(checked: DataFrame) -> DataFrame:
     return checked.select("row_id", rule, "batch_id", "ticker", "date")
 
 
-def split_by_verdict(checked: DataFrame, group: str) -> Verdict:
-    """Judge rows by the column `group`: one bad row refuses all that share its value."""
-    spoiled = Lookup(checked.where(~is_storable()).select(group).distinct())
+def split_by_verdict(checked: DataFrame, group: str, spoiled: Lookup | None = None) -> Verdict:
+    """Judge rows by the column `group`: one bad row refuses all that share its value.
+
+    Pass the `spoiled` values if they are at hand.
+    """
+    spoiled = spoiled or Lookup(checked.where(~is_storable()).select(group).distinct())
     sound, refused = (
         spoiled.join(checked, group, how).select(checked.columns)
         for how in ("left_anti", "left_semi")

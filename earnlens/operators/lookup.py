@@ -17,14 +17,18 @@ _MIN_SALTS = 64
 
 
 class Lookup:
-    """A flat table that is computed once, measured, and broadcast only if it turns out small."""
+    """A flat table that is computed once, measured, and broadcast only if it turns out small.
 
-    def __init__(self, table: DataFrame):
-        self.table = materialize(table)
-        # One task reads just enough rows to know whether the table is too large.
-        enough = self.table.coalesce(1).limit(BROADCAST_BYTES // _ENTRY_BYTES + 2)
-        rows, size = enough.agg(F.count("*"), F.zeroifnull(F.sum(_row_bytes(table)))).first()
-        self.is_empty, self.is_small = rows == 0, size <= BROADCAST_BYTES
+    A `size`, the sum of its `row_bytes`, says that it has been computed and measured already.
+    """
+
+    def __init__(self, table: DataFrame, size: int | None = None):
+        if size is None:
+            table = materialize(table)
+            # One task reads just enough rows to know whether the table is too large.
+            enough = table.coalesce(1).limit(BROADCAST_BYTES // _ENTRY_BYTES + 2)
+            size = enough.agg(F.zeroifnull(F.sum(row_bytes(table)))).first()[0]
+        self.table, self.is_empty, self.is_small = table, size == 0, size <= BROADCAST_BYTES
 
     def join(
         self, rows: DataFrame, on: str | list[str], how: str = "inner", hot_keys: bool = True
@@ -65,7 +69,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) ->
     return dealt.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _row_bytes(table: DataFrame) -> Column:
+def row_bytes(table: DataFrame) -> Column:
     """About what a row takes in a hash table: its entry, a word for each column, and its text."""
     fixed = F.lit(_ENTRY_BYTES + 8 * len(table.columns))
     texts = (name for name, kind in table.dtypes if kind == "string")

@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# From a key's stored and sent values, those to keep. Each is a struct, or null for no row.
+MergeRule = Callable[[Column, Column], Column]
+
+
+def sent_wins(held: Column, sent: Column) -> Column:
+    """A sent row is inserted or replaces every stored column, nulls included."""
+    return F.coalesce(sent, held)
+
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """One whole row per key: the greatest by `order_by`, which only copies may share."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earnlens.functions.numbers import earnings_per_share, is_positive
@@ -96,20 +96,14 @@ def latest_releases(published: DataFrame) -> DataFrame:
     return last.select(*VALUATION_KEY, "eps_ttm")
 
 
-def apply_published_eps(valuations: DataFrame, releases: DataFrame) -> DataFrame:
+def apply_published_eps(held: Column, release: Column) -> Column:
     """Put published in place of implied EPS, and recompute the ratio where that gives one.
 
     A loss, or earnings so small that the ratio would not fit, leaves ratio and label as they are.
+    This is a `MergeRule`, and a release without a stored row adds none.
     """
-    published = F.col("published")
-    exact = F.try_divide("close", published).try_cast(VALUATION_TYPES["pe_ratio"])
-    joined = valuations.join(
-        releases.withColumnRenamed("eps_ttm", "published"), VALUATION_KEY, "left"
-    ).withColumn("exact", F.when(published > 0, exact))
-    return joined.withColumns(
-        {
-            "eps_ttm": F.coalesce(published, "eps_ttm"),
-            "pe_ratio": F.coalesce("exact", "pe_ratio"),
-            "pe_source": F.nvl2("exact", F.lit(ACTUAL), "pe_source"),
-        }
-    ).select(valuations.columns)
+    published = release.eps_ttm
+    exact = F.try_divide(held.close, published).try_cast(VALUATION_TYPES["pe_ratio"])
+    with_eps = held.withField("eps_ttm", F.coalesce(published, held.eps_ttm))
+    with_ratio = with_eps.withField("pe_ratio", exact).withField("pe_source", F.lit(ACTUAL))
+    return F.when((published > 0) & exact.isNotNull(), with_ratio).otherwise(with_eps)

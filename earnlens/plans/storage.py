@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
+from contextlib import suppress
 from datetime import date
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from earnlens.jobs import catch_up, refresh, repair, seed, updates
 from earnlens.operators import upserts
 from earnlens.session import materialize, scratch_folder
-from earnlens.settings import DEFAULT_RUN, Run
+from earnlens.settings import DEFAULT_RUN, DEFAULT_TICKER, Run
 from earnlens.sources import exports
 from earnlens.sources.landing import Inputs, Landing
 from earnlens.sources.layout import Filing
+from earnlens.sources.schemas import VALUATION_KEY
 from earnlens.sources.valuation_table import ValuationTable, create_valuation_table
 
 # No row is later than the latest. Equal dates as a join key would shuffle both views a second time.
@@ -24,6 +29,16 @@ FROM IDENTIFIER(:latest) AS latest JOIN IDENTIFIER(:yoy) AS yoy USING (ticker)
 WHERE yoy.date >= latest.date
 """
 
+# Each row of the table comes out once, if and only if both views agree with it.
+_AGREED_ROWS = """
+SELECT :phase AS phase, stored.*
+FROM IDENTIFIER(:name) AS stored
+JOIN IDENTIFIER(:yoy) AS yoy ON yoy.ticker = stored.ticker AND yoy.date = stored.date
+JOIN IDENTIFIER(:latest) AS latest ON latest.ticker = stored.ticker
+WHERE (yoy.price, yoy.pe_current) = (stored.close, stored.pe_ratio)
+    AND (latest.date > stored.date OR struct(latest.*) = struct(stored.*))
+"""
+
 
 def working_copy(landing: Landing, filing: Filing = Filing()) -> ValuationTable:
     """A new valuation table that holds `stored_valuations`, the landed snapshot of another."""
@@ -130,6 +145,41 @@ def views_after_upsert(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_R
     return before.unionByName(spark.sql(_NEWEST_CHANGE, views | {"phase": "after"}))
 
 
+def reads_during_upsert(spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN) -> DataFrame:
+    """What SQL users see of other keys while an upsert is stopped, and of all once it resumes."""
+    landing = Landing.at(spark, folder)
+    name, table = _published_copy(landing)
+    names = {"name": name, "latest": f"{name}_latest", "yoy": f"{name}_yoy"}
+    staged = landing.read_as_sent("staged_rows")
+
+    def stop(_: DataFrame) -> None:
+        raise InterruptedError("stopped with the new files in the table's folder")
+
+    with suppress(InterruptedError):
+        updates.upsert_valuations(staged, table, run_time=run.time, audit=stop)
+    named = updates.validate_batches(staged, run.time).accepted.select(VALUATION_KEY).distinct()
+    stopped = spark.sql(_AGREED_ROWS, names | {"phase": "stopped"})
+    stopped = materialize(stopped.join(named, VALUATION_KEY, "left_anti"))
+    updates.upsert_valuations(staged, table, run_time=run.time)
+    return spark.sql(_AGREED_ROWS, names | {"phase": "resumed"}).unionByName(stopped)
+
+
+def valuation_range_reads(
+    spark: SparkSession, folder: Inputs, run: Run = DEFAULT_RUN, month: date = date(2024, 2, 1)
+) -> DataFrame:
+    """Four everyday reads by ticker and date, each of which opens only the cells that it needs."""
+    table = working_copy(Landing.at(spark, folder))
+    month_end = month.replace(day=monthrange(month.year, month.month)[1])
+    reads = {
+        "ticker_history": table.read_range(DEFAULT_TICKER),
+        "trailing_year": table.read_range(first=run.years_before(1), last=run.day),
+        "ticker_two_years": table.read_range(DEFAULT_TICKER, run.years_before(2), run.day),
+        "one_month": table.read_range(first=month.replace(day=1), last=month_end),
+    }
+    named = (rows.select(F.lit(name).alias("read_name"), "*") for name, rows in reads.items())
+    return reduce(DataFrame.union, named)
+
+
 def documented_sql_views(spark: SparkSession, folder: Inputs) -> DataFrame:
     """What SQL users read by name: the newest row, and each ticker's recent yearly changes."""
     name, _ = _published_copy(Landing.at(spark, folder))

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _STARTUP = {
@@ -20,12 +23,15 @@ _SQL_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A file per cell takes time however few its rows, so small shuffles use all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Broadcast by measured size only. An estimate from compressed files can be tenfold too low.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Unlike the default type, this one has statistics by which a scan can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+_FEWEST_LISTING_TASKS = 16
 
 
 def build_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:
@@ -35,7 +41,10 @@ def build_session(master: str | None = None, options: dict[str, str] | None = No
     """
     builder = SparkSession.builder.appName("earnlens").config(map=_STARTUP | (options or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in _SQL_DEFAULTS.items():
+    # By default, Spark starts a task for every single folder that it lists.
+    listing_tasks = max(spark.sparkContext.defaultParallelism, _FEWEST_LISTING_TASKS)
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
+    for name, value in (_SQL_DEFAULTS | listing).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
@@ -66,3 +75,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     # Without adaptive execution, Spark can fail to tell a checkpoint's columns from those of its
     # source when the two are joined. Naming them anew makes them distinct.
     return rows.checkpoint().toDF(*rows.columns)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of independent `steps`, run at the same time since few fill a cluster alone.
+
+    If one fails, this fails once the others have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]

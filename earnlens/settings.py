@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
@@ -57,6 +58,11 @@ class Run:
         months = (self.day.year - self.years) * 12 + self.day.month - (self.day.day == 1)
         return date(months // 12, months % 12 + 1, 1)
 
+    def years_before(self, years: int) -> date:
+        """The run's day that many years earlier; the 28th if that February has no 29th."""
+        year, month = self.day.year - years, self.day.month
+        return date(year, month, min(self.day.day, monthrange(year, month)[1]))
+
     def restrict(self, rows: DataFrame) -> DataFrame:
         """Keep the rows of the run's tickers."""
         return rows if self.tickers is None else rows.where(rows.ticker.isin(*self.tickers))

@@ -1,8 +1,8 @@
-"""Listing and renaming on whichever file system Spark reads and writes. Nothing here deletes."""
+"""Small files and listings on whichever file system Spark reads and writes."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 from uuid import uuid4
@@ -36,6 +36,11 @@ class Folder:
         entries = self._system.listStatus(self._at(name)) if self.exists(name) else ()
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def matching(self, pattern: str) -> list[str]:
+        """The names that match a pattern such as `data/period=*/*`."""
+        entries = self._system.globStatus(self._at(pattern)) or ()
+        return [entry.getPath().toString().removeprefix(f"{self.path}/") for entry in entries]
+
     def usage(self) -> Usage:
         if not self.exists():
             return Usage(0, 0)
@@ -63,6 +68,11 @@ class Folder:
         if self._system.exists(target) or not self._system.rename(self._at(name), target):
             raise ConcurrentWriteError(f"another job has written {self.path}/{new_name}")
 
+    def delete(self, names: Iterable[str]) -> None:
+        """For folders that the caller has made itself."""
+        for name in names:
+            self._system.delete(self._at(name), True)
+
     def _at(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 

@@ -1,68 +1,86 @@
-"""Tables that are plain partitioned Parquet under `<path>/data`, for any engine to read.
+"""Tables of partitioned Parquet under `<path>/data`.
 
-Overwriting partitions in place loses rows if the job stops at the wrong moment. So an update writes
-the cells that it touches aside, and then swaps them in by renaming. If it stops during the swap,
-the next job that opens the table finishes it. Replaced cells stay under `<path>/writes`.
+Overwriting partitions in place hides rows from readers while it lasts, and loses them if the job
+stops. So an update of a `KeyedTable` writes the cells that it touches to a folder of its own,
+`data/edition=<name>`, and a small marker says which edition of each cell counts. Putting a new
+marker in place publishes any number of cells at once. Before that, nothing has changed for a
+reader, so a stopped job leaves nothing to repair. No data file is ever moved.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable
-from dataclasses import replace
+import math
+import posixpath
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, replace
+from itertools import groupby
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from earnlens.errors import ConcurrentWriteError, WrongFolderError
-from earnlens.operators.selection import overlay
+from earnlens.operators.selection import MergeRule, sent_wins
 from earnlens.sources.files import Folder
 from earnlens.sources.landing import no_rows
 from earnlens.sources.layout import Cell, Filing, Grain, Layout
 
+# No file has more rows than this, and a merge gives a task about two files' worth at most.
+FILE_ROWS = 2_000_000
+
 
 class _Table:
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark, self.layout, self.folder = spark, layout, Folder(spark, path)
         self.path = self.folder.path
 
-    def read(self, cells: Iterable[Cell] | None = None) -> DataFrame:
-        """The rows of these cells, or of all. The frame is good until they are next rewritten."""
-        names = ["data"] if cells is None else [f"data/{cell.folder}" for cell in cells]
-        paths = [f"{self.path}/{name}" for name in names if self.folder.exists(name)]
+    def cells_of(self, rows: DataFrame) -> dict[Cell, int]:
+        """How many of `rows` fall into each cell. The calendar and the buckets bound the cells."""
+        counts = rows.groupBy(*self.layout.cell_columns().values()).count().collect()
+        return {Cell(*cell): count for *cell, count in sorted(counts)}
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        """Read cells by their folders. A period with all its buckets is listed as one path."""
+        paths = []
+        for period, names in groupby(sorted(folders), posixpath.dirname):
+            names = list(names)
+            is_whole = len(names) == self.layout.filing.buckets
+            paths += [f"{self.path}/{name}" for name in ([period] if is_whole else names)]
         if not paths:
             return no_rows(self.spark, self.layout.schema)
         return self.spark.read.schema(self.layout.schema).parquet(*paths, recursiveFileLookup=True)
 
-    def cells(self, under: str = "data") -> list[Cell]:
-        """The cells that have been written."""
-        return [
-            Cell(int(period.partition("=")[2]), int(bucket.partition("=")[2]))
-            for period in self.folder.names(under)
-            if period.startswith("period=")
-            for bucket in self.folder.names(f"{under}/{period}")
-        ]
-
-    def cells_of(self, rows: DataFrame) -> list[Cell]:
-        """The cells that `rows` fall into. The calendar and the buckets bound their number."""
-        found = rows.select(*self.layout.cell_columns().values()).distinct().collect()
-        return sorted(map(Cell._make, found))
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Files are sorted by key, so that key filters skip row groups."""
+    def _cells_under(self, name: str) -> list[Cell]:
+        return sorted(map(Cell.at, self.folder.matching(f"{name}/period=*/bucket=*")))
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
         filed = rows.to(self.layout.columns).withColumns(self.layout.cell_columns())
         # Unlike a repartition, a rebalance gives a large cell as many tasks as it needs.
-        gathered = filed.hint("rebalance", *Cell._fields)
+        return filed.hint("rebalance", *Cell._fields)
+
+    def _writer(self, gathered: DataFrame) -> DataFrameWriter:
+        """Files are sorted by key, so that key filters skip row groups."""
         in_order = gathered.sortWithinPartitions(*Cell._fields, *self.layout.key)
-        return in_order.write.partitionBy(*Cell._fields)
+        return in_order.write.partitionBy(*Cell._fields).option("maxRecordsPerFile", FILE_ROWS)
 
 
 class Archive(_Table):
     """A table that only grows. A stopped write may leave some rows; repeat it for the rest."""
 
+    def read(self, cells: Iterable[Cell] | None = None) -> DataFrame:
+        """The rows that these cells, or all, hold by now."""
+        names = ["data"] if cells is None else [f"data/{cell.folder}" for cell in set(cells)]
+        return self._scan(filter(self.folder.exists, names))
+
+    def cells(self) -> list[Cell]:
+        return self._cells_under("data")
+
     def append(self, rows: DataFrame) -> None:
         """Add `rows` without looking at their keys."""
-        self._writer(rows).mode("append").parquet(f"{self.path}/data")
+        self._writer(self._gathered(rows)).mode("append").parquet(f"{self.path}/data")
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add those of `rows` whose key is not stored yet."""
@@ -70,33 +88,96 @@ class Archive(_Table):
             self.append(rows.join(self.read(touched), self.layout.key, "left_anti"))
 
 
+class Marker(NamedTuple):
+    """All that a table is after its `number`th write: the edition of each cell, and jobs' notes."""
+
+    number: int
+    schema: str
+    filing: Filing
+    editions: dict[Cell, str]
+    notes: dict
+
+    @classmethod
+    def parse(cls, text: str) -> Marker:
+        said = json.loads(text)
+        editions = {
+            Cell(int(period), bucket): edition
+            for period, by_bucket in said["editions"].items()
+            for bucket, edition in enumerate(by_bucket)
+            if edition
+        }
+        grain, buckets = said["filing"]
+        return cls(**said | {"filing": Filing(Grain(grain), buckets), "editions": editions})
+
+    def text(self) -> str:
+        """One line of JSON. Editions are listed by period and then bucket, for SQL to look up."""
+        buckets = range(self.filing.buckets)
+        listed = {
+            period: [self.editions.get(Cell(period, bucket)) for bucket in buckets]
+            for period in sorted({cell.period for cell in self.editions})
+        }
+        return json.dumps(self._asdict() | {"editions": listed}, separators=(",", ":"))
+
+    @property
+    def file_name(self) -> str:
+        return f"{self.number:010d}.json"
+
+    def folders(self, cells: Iterable[Cell] | None = None) -> list[str]:
+        """Where the rows of these cells, or of all, are."""
+        held = sorted(self.editions if cells is None else self.editions.keys() & set(cells))
+        return [f"data/edition={self.editions[cell]}/{cell.folder}" for cell in held]
+
+
 class KeyedTable(_Table):
-    """A table with a unique key, for one job at a time. It is empty until something is written.
+    """A table with a unique key, for one writer at a time. It is empty until something is written.
 
     It keeps the filing with which it was first written. The methods that take `rows` read them more
     than once, so costly ones are best materialized first.
+
+    Replaced cells stay on disk, so a frame from `read` remains good. With `expire`, which suits
+    jobs that write again and again, this object deletes the cells that it has itself written, one
+    write after they were replaced. It deletes nothing else; see `superseded`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, expire: bool = False):
         super().__init__(spark, path, layout)
-        _, last = self._last_write()
-        if last:
-            if last["schema"] != layout.schema:
-                raise WrongFolderError(f"{self.path} holds another table, of ({last['schema']})")
-            grain, buckets = last["filing"]
-            self.layout = replace(layout, filing=Filing(Grain(grain), buckets))
+        self.expire, self._own = expire, set()
+        marker = self.marker()
+        if marker.schema != layout.schema:
+            raise WrongFolderError(f"{self.path} holds another table, of ({marker.schema})")
+        if not marker.number and self._cells_under("data"):
+            raise WrongFolderError(f"{self.path}/data has no editions; load it into a new table")
+        self.layout = replace(layout, filing=marker.filing)
+
+    def marker(self) -> Marker:
+        """The state of the table at this moment."""
+        if names := self.folder.names("current"):
+            return Marker.parse(self.folder.read_text(f"current/{names[-1]}"))
+        return Marker(0, self.layout.schema, self.layout.filing, {}, {})
 
     def read(self, cells: Iterable[Cell] | None = None) -> DataFrame:
-        self._last_write()
-        return super().read(cells)
+        """The rows that these cells, or all, hold at this moment. No other cell is opened."""
+        return self._scan(self.marker().folders(cells))
+
+    def cells(self) -> list[Cell]:
+        return sorted(self.marker().editions)
 
     def notes(self) -> dict:
         """What jobs have recorded together with their writes, such as how far they have come."""
-        return self._last_write()[1].get("notes", {})
+        return self.marker().notes
+
+    def superseded(self) -> list[str]:
+        """The paths of replaced cells, of stopped writes and of old markers.
+
+        Delete them while no job writes to the table and no query is older than its last write.
+        """
+        patterns = ("data/edition=*_*/period=*/bucket=*", "markers/*")
+        stored = {name for pattern in patterns for name in self.folder.matching(pattern)}
+        return [f"{self.path}/{name}" for name in sorted(stored - set(self.marker().folders()))]
 
     def upsert(self, rows: DataFrame, notes: dict | None = None) -> None:
         """Insert `rows`, which must be unique on the key, replacing those stored under it."""
-        self.merge(rows, lambda stored, new: overlay(stored, new, self.layout.key), notes)
+        self.draft_by_key(rows).publish(notes)
 
     def merge(
         self,
@@ -109,45 +190,103 @@ class KeyedTable(_Table):
             self.rewrite(touched, lambda stored: combine(stored, rows), notes)
 
     def rewrite(
-        self, cells: list[Cell], change: Callable[[DataFrame], DataFrame], notes: dict | None = None
+        self,
+        cells: Iterable[Cell],
+        change: Callable[[DataFrame], DataFrame],
+        notes: dict | None = None,
     ) -> None:
         """Replace `cells` by `change(their stored rows)`, which may also fill new cells."""
-        number, last = self._last_write()
-        draft, final = f"drafts/{uuid4().hex}", f"writes/{number + 1:010d}"
-        try:
-            self._writer(change(super().read(cells))).parquet(f"{self.path}/{draft}/new")
-        finally:
-            if self.folder.exists(final):
-                raise ConcurrentWriteError(f"{self.path} changed while this job was writing to it")
-        written = self.cells(f"{draft}/new")
-        replaced = {
-            cell for cell in {*cells, *written} if self.folder.exists(f"data/{cell.folder}")
-        }
-        if strays := sorted(replaced - set(cells)):
+        self._draft(set(cells), lambda stored: self._gathered(change(stored))).publish(notes)
+
+    def draft_by_key(
+        self, rows: DataFrame, rule: MergeRule = sent_wins, cells: Mapping[Cell, int] | None = None
+    ) -> Draft:
+        """Write, for each key, what `rule` makes of its stored row and the one of `rows`.
+
+        `rows` must be unique on the key. Both sides are dealt out by cell together, so a task pairs
+        its keys and writes its files from one sort, and stored rows cross one shuffle. `cells`
+        spares counting `cells_of(rows)` where those of a superset are known.
+        """
+        if not (cells := self.cells_of(rows) if cells is None else cells):
+            return Draft(self, *[self.marker()] * 2)
+        if rule is sent_wins and not self.marker().folders(cells):
+            return self._draft(set(), lambda _: self._gathered(rows))
+        layout, place = self.layout, [*Cell._fields, *self.layout.key]
+
+        def side(some: DataFrame, name: str) -> DataFrame:
+            given = [field for field in layout.columns if field.name in some.columns]
+            typed = some.select([F.col(field.name).cast(field.dataType) for field in given])
+            values = F.struct(typed.drop(*layout.key).columns).alias(name)
+            return typed.withColumns(layout.cell_columns()).select(*place, values)
+
+        def merged(stored: DataFrame) -> DataFrame:
+            both = side(stored, "held").unionByName(side(rows, "sent"), allowMissingColumns=True)
+            part = F.pmod(F.hash(*layout.key), _tasks_per_cell(stored, cells))
+            dealt = both.withColumn("part", part).repartition(*Cell._fields, "part")
+            held, sent = (F.first(name, ignorenulls=True) for name in ("held", "sent"))
+            paired = dealt.groupBy(*place, "part").agg(rule(held, sent).alias("row"))
+            kept = paired.where(F.isnotnull("row")).select(*place, "row.*")
+            return kept.select(*layout.columns.names, *Cell._fields)
+
+        return self._draft(set(cells), merged)
+
+    def _draft(self, cells: set[Cell], gather: Callable[[DataFrame], DataFrame]) -> Draft:
+        base = self.marker()
+        edition = f"{base.number + 1}_{uuid4().hex[:8]}"
+        gathered = gather(self._scan(base.folders(cells)))
+        self._writer(gathered).parquet(f"{self.path}/data/edition={edition}")
+        written = dict.fromkeys(self._cells_under(f"data/edition={edition}"), edition)
+        untouched = {cell: name for cell, name in base.editions.items() if cell not in cells}
+        if strays := sorted(written.keys() & untouched):
             raise ValueError(f"rows for {strays} would hide those stored there")
-        write = {
-            "schema": self.layout.schema,
-            "filing": self.layout.filing,
-            "notes": last.get("notes", {}) | (notes or {}),
-            "replaced": sorted(cell.folder for cell in replaced),
-            "written": [cell.folder for cell in written] if self.folder.exists("data") else [""],
-        }
-        self.folder.write_text(f"{draft}/write.json", json.dumps(write))
-        # From here on the write counts, whether or not this job lives to swap it in.
-        self.folder.rename(draft, final)
-        self._last_write()
-
-    def _last_write(self) -> tuple[int, dict]:
-        """Its number and what it says, once its cells have all been swapped in."""
-        if not (last := max(self.folder.names("writes"), default=None)):
-            return 0, {}
-        write = json.loads(self.folder.read_text(f"writes/{last}/write.json"))
-        if not self.folder.exists(f"writes/{last}/done"):
-            for cell in write["replaced"]:
-                if not self.folder.exists(f"writes/{last}/old/{cell}"):
-                    self.folder.rename(f"data/{cell}", f"writes/{last}/old/{cell}")
-            for cell in write["written"]:
-                if self.folder.exists(f"writes/{last}/new/{cell}"):
-                    self.folder.rename(f"writes/{last}/new/{cell}", f"data/{cell}")
-            self.folder.write_text(f"writes/{last}/done")
-        return int(last), write
+        return Draft(self, base, base._replace(editions=untouched | written))
+
+    def _publish(self, base: Marker, marker: Marker) -> None:
+        ready = f"markers/{uuid4().hex}.json"
+        self.folder.write_text(ready, marker.text())
+        *earlier, last = self.folder.names("current") or [base.file_name]
+        if last != base.file_name:
+            raise ConcurrentWriteError(f"{self.path} changed while this job was writing to it")
+        # The last marker stays beside the new one, for the queries that are just starting from it.
+        for name in earlier:
+            self.folder.rename(f"current/{name}", f"markers/{name}")
+        self.folder.rename(ready, f"current/{marker.file_name}")
+
+        if self.expire:
+            before, after = _needed_by(base), _needed_by(marker)
+            self.folder.delete(self._own - before)
+            self._own = self._own & before | after - before
+
+
+@dataclass(frozen=True)
+class Draft:
+    """A write whose files are complete. Readers see none of it until it is published."""
+
+    table: KeyedTable
+    base: Marker
+    result: Marker
+
+    def read(self) -> DataFrame:
+        """The table as it would be."""
+        return self.table._scan(self.result.folders())
+
+    def publish(self, notes: dict | None = None) -> None:
+        """Make the whole write count, together with `notes`. Fails if another came in between."""
+        noted = self.result._replace(notes=self.base.notes | (notes or {}))
+        if noted != self.base or not self.base.number:
+            self.table._publish(self.base, noted._replace(number=self.base.number + 1))
+
+
+def _needed_by(marker: Marker) -> set[str]:
+    """Its cells, the editions that hold them, and the place where the marker itself will end up."""
+    editions = {f"data/edition={name}" for name in marker.editions.values()}
+    return {*marker.folders(), *editions, f"markers/{marker.file_name}"}
+
+
+def _tasks_per_cell(stored: DataFrame, sent: Mapping[Cell, int]) -> Column:
+    """How many tasks the largest cell of a row's period needs. Its files tell its stored size."""
+    files, tasks = Counter(map(Cell.at, stored.inputFiles())), {}
+    for cell, rows in sent.items():
+        if (needed := math.ceil((files[cell] + rows / FILE_ROWS) / 2)) > tasks.get(cell.period, 1):
+            tasks[cell.period] = needed
+    return F.coalesce(*(F.when(F.col("period") == at, n) for at, n in tasks.items()), F.lit(1))

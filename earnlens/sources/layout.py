@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from datetime import date
 from enum import StrEnum
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
-from earnlens.functions.dates import utc_day
-
 
 class Grain(StrEnum):
     """How much time a period covers. Periods are numbered yyyy, yyyymm or yyyymmdd."""
@@ -21,6 +22,14 @@ class Grain(StrEnum):
     DAY = "day"
 
 
+_PERIOD_FORMAT = {Grain.YEAR: "%Y", Grain.MONTH: "%Y%m", Grain.DAY: "%Y%m%d"}
+_PERIOD_SQL = {
+    Grain.YEAR: "year({0})",
+    Grain.MONTH: "year({0}) * 100 + month({0})",
+    Grain.DAY: "year({0}) * 10000 + month({0}) * 100 + day({0})",
+}
+
+
 class Filing(NamedTuple):
     """How a table is cut into cells: by period, and by a hash of its first key column.
 
@@ -30,6 +39,17 @@ class Filing(NamedTuple):
     grain: Grain = Grain.YEAR
     buckets: int = 4
 
+    def period(self, day: date) -> int:
+        return int(day.strftime(_PERIOD_FORMAT[self.grain]))
+
+    def period_sql(self, day: str) -> str:
+        """The `period` of the SQL expression `day`."""
+        return _PERIOD_SQL[self.grain].format(day)
+
+    def bucket_sql(self, key: str) -> str:
+        """The bucket of the SQL expression `key`."""
+        return f"int(pmod(xxhash64({key}), {self.buckets}))"
+
 
 # Streams change a few recent rows at a time.
 BY_MONTH = Filing(Grain.MONTH)
@@ -41,6 +61,11 @@ class Cell(NamedTuple):
     period: int
     bucket: int
 
+    @classmethod
+    def at(cls, path: str) -> Cell:
+        """The cell whose `folder` this path is, or lies in."""
+        return cls._make(map(int, re.findall(r"period=(-?\d+)/bucket=(-?\d+)", path)[-1]))
+
     @property
     def folder(self) -> str:
         return f"period={self.period}/bucket={self.bucket}"
@@ -58,21 +83,18 @@ class Layout:
     time: str | None = "date"
     filing: Filing = Filing()
 
-    @property
+    @cached_property
     def columns(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
     def cell_columns(self) -> dict[str, Column]:
         """The `Cell` of a row."""
-        first_key = F.col(self.key[0]).cast(self.columns[self.key[0]].dataType)
-        bucket = F.pmod(F.xxhash64(first_key), F.lit(self.filing.buckets)).cast("int")
-        return {"period": F.zeroifnull(self._period()), "bucket": bucket}
-
-    def _period(self) -> Column:
-        if self.time is None:
-            return F.lit(0)
-        is_instant = isinstance(self.columns[self.time].dataType, TimestampType)
-        day = utc_day(self.time) if is_instant else F.col(self.time)
-        month = F.year(day) * 100 + F.month(day)
-        numbers = {Grain.YEAR: F.year(day), Grain.MONTH: month, Grain.DAY: month * 100 + F.day(day)}
-        return numbers[self.filing.grain]
+        first_key = self.columns[self.key[0]]
+        typed_key = f"CAST(`{first_key.name}` AS {first_key.dataType.simpleString()})"
+        period = F.expr(self.filing.period_sql(self._day())) if self.time else F.lit(0)
+        return {"period": F.zeroifnull(period), "bucket": F.expr(self.filing.bucket_sql(typed_key))}
+
+    def _day(self) -> str:
+        if isinstance(self.columns[self.time].dataType, TimestampType):
+            return f"date_from_unix_date(int(floor(unix_seconds(`{self.time}`) / 86400)))"
+        return f"`{self.time}`"

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from earnlens.session import side_by_side
 from earnlens.sources.files import Folder, publishing
 
 log = logging.getLogger(__name__)
@@ -32,20 +32,11 @@ class Reports:
         return [datetime.fromisoformat(name) for name in names if name[0].isdigit()]
 
     def publish(self, reports: dict[str, DataFrame]) -> Reports:
-        """Replace this run's reports, or add a run at the present time. Returns that run's.
-
-        They are written side by side, since few of them fill a cluster alone.
-        """
+        """Replace this run's reports, or add a run at the present time. Returns that run's."""
         run = self.of_run(self.run_time or datetime.now(timezone.utc))
         with publishing(self.spark, run._folder(), "reports") as draft:
-            in_thread = inheritable_thread_target(self.spark)
-            with ThreadPoolExecutor(len(reports)) as pool:
-                writes = [
-                    pool.submit(in_thread(rows.write.parquet), f"{draft}/{name}")
-                    for name, rows in reports.items()
-                ]
-            for write in writes:
-                write.result()
+            writes = (partial(rows.write.parquet, f"{draft}/{n}") for n, rows in reports.items())
+            side_by_side(self.spark, *writes)
         return run
 
     def path(self, name: str) -> str:

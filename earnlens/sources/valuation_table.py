@@ -1,43 +1,66 @@
-"""The valuation table: its guarded writes, its reports and its names in SQL."""
+"""The valuation table: its guarded writes, its reads by ticker and date, and its reports."""
 
 from __future__ import annotations
 
-from datetime import datetime
-from uuid import NAMESPACE_URL, uuid5
+from collections.abc import Collection
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from earnlens.analytics.views import SQL_VIEWS
-from earnlens.errors import ConcurrentWriteError, ConstraintError, NameTakenError, WrongFolderError
+from earnlens.errors import ConstraintError, WrongFolderError
 from earnlens.operators import constraints
 from earnlens.session import materialize
-from earnlens.sources.files import Folder
 from earnlens.sources.keyed_table import KeyedTable
-from earnlens.sources.landing import no_rows
-from earnlens.sources.layout import Cell, Filing, Layout
+from earnlens.sources.layout import Filing, Layout
 from earnlens.sources.reports import Reports
-from earnlens.sources.schemas import VALUATION_COLUMNS, VALUATION_KEY, VALUATION_SCHEMA
-
-# The property in which a view notes which table it shows.
-_SHOWN_TABLE = "earnlens.table"
-# No row falls into this cell. It holds a file without rows, from which SQL learns the columns.
-_SCHEMA_CELL = Cell(period=0, bucket=-1)
+from earnlens.sources.schemas import VALUATION_KEY, VALUATION_SCHEMA
+from earnlens.sources.sql_names import publish_names
 
 
 class ValuationTable(KeyedTable):
-    """One row per ticker and date. `merge` and `rewrite` are for jobs that check their rows."""
+    """One row per ticker and date. Only `load` and `upsert` check rows; other writes trust them."""
 
-    def __init__(self, spark: SparkSession, path: str, filing: Filing = Filing()):
-        super().__init__(spark, path, Layout(VALUATION_SCHEMA, VALUATION_KEY, filing=filing))
+    def __init__(
+        self, spark: SparkSession, path: str, filing: Filing = Filing(), expire: bool = False
+    ):
+        layout = Layout(VALUATION_SCHEMA, VALUATION_KEY, filing=filing)
+        super().__init__(spark, path, layout, expire)
 
     @classmethod
     def existing(cls, spark: SparkSession, path: str) -> ValuationTable:
         """The table at `path`. Fails if there is none, lest a mistyped path read as empty."""
         table = cls(spark, path)
-        if not table.folder.exists("writes"):
+        if not table.marker().number:
             raise WrongFolderError(f"there is no valuation table at {table.path}")
         return table
 
+    def read_range(
+        self,
+        tickers: str | Collection[str] | None = None,
+        first: date | None = None,
+        last: date | None = None,
+    ) -> DataFrame:
+        """Every row of exactly these tickers, or of all, from day `first` through day `last`.
+
+        Only the cells that can hold such rows are listed and opened.
+        """
+        filing, wanted = self.layout.filing, F.lit(True)
+        periods = range(filing.period(first or date.min), filing.period(last or date.max) + 1)
+        buckets = range(filing.buckets)
+        if tickers is not None:
+            tickers = [tickers] if isinstance(tickers, str) else list(tickers)
+            hashed = f"transform(CAST(:tickers AS array<string>), t -> {filing.bucket_sql('t')})"
+            buckets = self.spark.sql(f"SELECT {hashed} FROM VALUES (0)", {"tickers": tickers})
+            buckets, wanted = set(buckets.first()[0]), F.col("ticker").isin(tickers)
+        if first:
+            wanted &= F.col("date") >= first
+        if last:
+            wanted &= F.col("date") <= last
+        marker = self.marker()
+        cells = (c for c in marker.editions if c.period in periods and c.bucket in buckets)
+        return self._scan(marker.folders(cells)).where(wanted)
+
     def load(
         self, rows: DataFrame, run_time: datetime | None = None, notes: dict | None = None
     ) -> None:
@@ -62,47 +85,21 @@ class ValuationTable(KeyedTable):
         return Reports(self.spark, f"{self.path}/reports/{job}")
 
 
-def read_valuations(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of a table, without opening it for writing. A mistyped path is an error."""
-    folder = Folder(spark, path)
-    last = max(folder.names("writes"), default=None)
-    if not last or VALUATION_SCHEMA not in folder.read_text(f"writes/{last}/write.json"):
-        raise WrongFolderError(f"there is no valuation table at {folder.path}")
-    if not folder.exists(f"writes/{last}/done"):
-        raise ConcurrentWriteError(f"a write to {folder.path} is unfinished; wait, or run it again")
-    stored = spark.read.schema(VALUATION_SCHEMA).parquet(f"{folder.path}/data")
-    return stored.select(VALUATION_COLUMNS)
+def read_valuations(
+    spark: SparkSession,
+    path: str,
+    tickers: str | Collection[str] | None = None,
+    first: date | None = None,
+    last: date | None = None,
+) -> DataFrame:
+    """`ValuationTable.read_range` of the table at `path`. A mistyped path is an error."""
+    return ValuationTable.existing(spark, path).read_range(tickers, first, last)
 
 
 def create_valuation_table(
     spark: SparkSession, name: str, path: str, filing: Filing = Filing()
 ) -> ValuationTable:
-    """Set up the table at `path`, and publish it and its views to SQL users. Safe to repeat.
-
-    `name` is a view, so SQL cannot write to it and get round the table's rules. It lists the files
-    anew for every query, and so follows every write.
-    """
+    """Set up the table at `path`, and `publish_names` for SQL users. Safe to repeat."""
     table = ValuationTable(spark, path, filing)
-    # Spark may redact a property that holds a path, so a digest stands for it.
-    identity = uuid5(NAMESPACE_URL, table.path).hex
-    if spark.catalog.tableExists(name):
-        if dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_SHOWN_TABLE) != identity:
-            raise NameTakenError(f"{name} names something other than {table.path}")
-    if not table.folder.exists("writes"):
-        table.rewrite([], lambda nothing: nothing)
-    if not table.folder.exists(f"data/{_SCHEMA_CELL.folder}/_SUCCESS"):
-        empty = no_rows(spark, VALUATION_SCHEMA).write.mode("append")
-        empty.parquet(f"{table.path}/data/{_SCHEMA_CELL.folder}")
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('{_SHOWN_TABLE}' = '{identity}') AS "
-        f"SELECT {', '.join(VALUATION_COLUMNS)} FROM parquet.`{table.path.replace('`', '``')}/data`"
-    )
-    register_views(spark, name)
+    publish_names(table, name)
     return table
-
-
-def register_views(spark: SparkSession, name: str) -> None:
-    """Create or replace each of `SQL_VIEWS` as `<name>_<suffix>`."""
-    kind = "TEMPORARY VIEW" if spark.catalog.getTable(name).isTemporary else "VIEW"
-    for suffix, query in SQL_VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE {kind} {name}_{suffix} AS {query.format(table=name)}")

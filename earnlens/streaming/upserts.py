@@ -5,23 +5,21 @@ The newest row wins a key whenever it arrives, so these need no state beyond tab
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import replace
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from earnlens.functions.dates import midnight, utc_month
+from earnlens.functions.dates import utc_month
 from earnlens.operators import upserts
 from earnlens.operators.constraints import flag_broken_rules, is_storable, prepare_for_storage
 from earnlens.operators.lookup import Lookup
-from earnlens.operators.prices import monthly_prices, scan_price_window
+from earnlens.operators.prices import monthly_prices, scan_wanted_prices
 from earnlens.operators.quotes import symbol_quotes, without_zeros
-from earnlens.operators.selection import keep_last, overlay
+from earnlens.operators.selection import MergeRule, keep_last
 from earnlens.operators.valuations import implied_eps
-from earnlens.session import materialize
+from earnlens.session import materialize, side_by_side
 from earnlens.settings import LIVE, Run
 from earnlens.sources.keyed_table import Archive, KeyedTable
 from earnlens.sources.landing import Landing
@@ -44,36 +42,42 @@ def refresh_stream(
     A quote without a bar, or whose row the table would refuse, is dropped. `run` fixes the price
     window; without it the window follows the clock.
     """
+    winners = _winners(table, "snapshot_id")
 
     def apply(responses: DataFrame, _: int) -> None:
         quotes = materialize(
             without_zeros(symbol_quotes(responses)).withColumn("date", utc_month("fetched_at"))
         )
-        first_month = quotes.agg(F.min("date")).first()[0]
-        if first_month is None:
-            return
-        recent = F.col("bar_ts") >= midnight(first_month - timedelta(days=1))
-        bars = scan_price_window(landing.read("raw_bars").where(recent), run or Run.now())
-        symbols = landing.read("symbols").select("ticker", "symbol")
-        named = Lookup(monthly_prices(bars).join(symbols, "ticker"))
+        named = Lookup(quoted_prices(quotes, landing, run or Run.now()))
         rows = named.join(quotes, ["symbol", "date"]).withColumns(
             {"pe_source": F.lit(LIVE), "updated_at": F.col("fetched_at")}
         )
         storable = flag_broken_rules(implied_eps(rows)).where(is_storable())
-        _merge_newest(storable, "snapshot_id", table, upserts.newest_live_wins)
+        storable = storable.withColumnRenamed("snapshot_id", "sequence")
+        _merge_newest(storable, table, winners, upserts.newest_live_wins)
 
     return start(landing.stream("quote_responses"), table, "refresh", apply, interval)
 
 
+def quoted_prices(quotes: DataFrame, landing: Landing, run: Run) -> DataFrame:
+    """The monthly prices for each `symbol` and `date` of `quotes`. No other bar is priced."""
+    symbols = landing.read("symbols").select("ticker", "symbol")
+    wanted = Lookup(quotes.select("symbol", "date").distinct().join(symbols, "symbol"))
+    prices = monthly_prices(scan_wanted_prices(landing.read("raw_bars"), run, wanted))
+    return wanted.join(prices, VALUATION_KEY, hot_keys=False)
+
+
 def stream_staged_upserts(
     landing: Landing, table: ValuationTable, interval: str | None = None
 ) -> StreamingQuery:
     """Merge staged rows so that the latest `updated_at` wins, and quarantine each bad row."""
+    winners = _winners(table, "row_id")
 
     def apply(staged: DataFrame, _: int) -> None:
         checked = materialize(flag_broken_rules(staged))
         quarantine(table).insert_new(checked.where(~is_storable()))
-        _merge_newest(checked.where(is_storable()), "row_id", table, upserts.newest_wins)
+        storable = checked.where(is_storable()).withColumnRenamed("row_id", "sequence")
+        _merge_newest(storable, table, winners, upserts.newest_wins)
 
     return start(landing.stream("staged_rows"), table, "staged", apply, interval)
 
@@ -83,21 +87,21 @@ def quarantine(table: ValuationTable) -> Archive:
     return Archive(table.spark, f"{table.path}/quarantine", _QUARANTINE)
 
 
+def _winners(table: ValuationTable, tie_break: str) -> KeyedTable:
+    layout = replace(_WINNERS, filing=table.layout.filing)
+    return KeyedTable(table.spark, f"{table.path}/winners_by_{tie_break}", layout, table.expire)
+
+
 def _merge_newest(
-    rows: DataFrame,
-    tie_break: str,
-    table: ValuationTable,
-    rule: Callable[[DataFrame, DataFrame], DataFrame],
+    rows: DataFrame, table: ValuationTable, winners: KeyedTable, rule: MergeRule
 ) -> None:
     """Offer to `rule` each key's newest storable row, unless an earlier batch brought a newer one.
 
-    The table has no column for the id that breaks ties in time, so a narrow side table remembers
-    each key's winner. A repeated batch ties with itself there and is applied again.
+    The table has no column for the `sequence` that breaks ties in time, so the narrow side table
+    `winners` remembers it. A repeated batch ties with itself there and is applied again.
     """
-    layout = replace(_WINNERS, filing=table.layout.filing)
-    winners = KeyedTable(table.spark, f"{table.path}/winners_by_{tie_break}", layout)
     order = ["updated_at", "sequence"]
-    numbered = rows.select(*VALUATION_COLUMNS, F.col(tie_break).alias("sequence"))
+    numbered = rows.select(*VALUATION_COLUMNS, "sequence")
     newest = materialize(prepare_for_storage(keep_last(numbered, VALUATION_KEY, order)))
     if not (touched := table.cells_of(newest)):
         return
@@ -105,5 +109,10 @@ def _merge_newest(
     held = winners.read(touched).select(*VALUATION_KEY, F.struct(order).alias("held"))
     unbeaten = F.isnull("held") | (F.col("held") <= F.struct(order))
     winning = materialize(newest.join(held, VALUATION_KEY, "left").where(unbeaten))
-    winners.rewrite(touched, lambda stored: overlay(stored, winning, VALUATION_KEY))
-    table.rewrite(touched, lambda stored: rule(stored, winning))
+    drafts = side_by_side(
+        rows.sparkSession,
+        lambda: winners.draft_by_key(winning, cells=touched),
+        lambda: table.draft_by_key(winning, rule, touched),
+    )
+    for draft in drafts:
+        draft.publish()

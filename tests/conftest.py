@@ -79,4 +79,4 @@ def stop_at_rename(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
 @pytest.fixture
 def stop_at_commit(stop_at_rename: Callable[..., None]) -> Callable[..., None]:
     """Make the given writes to tables, counted from 1, fail after their files have been written."""
-    return partial(stop_at_rename, r"writes/\d+")
+    return partial(stop_at_rename, r"current/\d+\.json")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import math
 import os
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -17,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from earnlens.sources.keyed_table import KeyedTable, Marker
+from earnlens.sources.layout import Cell
 from earnlens.sources.schemas import INPUT_SCHEMAS
 
 
@@ -90,14 +94,28 @@ def staged(
 
 
 def files_by_cell(table: str | Path) -> dict[str, set[str]]:
-    """The names of the data files in each cell of the table at this local path."""
-    data = Path(str(table).removeprefix("file:")) / "data"
+    """The names of the data files that count in each cell of the table at this local path."""
+    folder = local_path(table)
+    marker = Marker.parse(max(folder.glob("current/*.json")).read_text())
     return {
-        str(cell.relative_to(data)): {file.name for file in cell.glob("*.parquet")}
-        for cell in data.glob("period=*/bucket=*")
+        Cell.at(name).folder: {file.name for file in (folder / name).glob("*.parquet")}
+        for name in marker.folders()
     }
 
 
+def local_path(path: str | Path) -> Path:
+    return Path(str(path).removeprefix("file:"))
+
+
+def spoil_cells_except(table: KeyedTable, spared: Iterable[Cell]) -> None:
+    """Fill the files of all other cells with made-up bytes, so that opening one fails."""
+    others = table.marker().folders(set(table.cells()) - set(spared))
+    assert others
+    for name in others:
+        for file in local_path(f"{table.path}/{name}").glob("*.parquet"):
+            file.write_bytes(b"no Parquet")
+
+
 def changed_cells(before: dict[str, set[str]], after: dict[str, set[str]]) -> list[str]:
     return sorted(cell for cell in before | after if before.get(cell) != after.get(cell))
 
@@ -108,6 +126,17 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def counting_jobs(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Yield a function that tells how many Spark jobs the block has started."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield lambda: len(context.statusTracker().getJobIdsForGroup(group))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def rows(result: DataFrame, *columns: str) -> list[tuple]:
     """The result as sorted tuples, with decimals as floats."""
     table = (result.select(*columns) if columns else result).toArrow()

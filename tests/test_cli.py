@@ -70,3 +70,14 @@ def test_a_table_is_caught_up_corrected_and_repaired(spark, tmp_path, command):
     assert command("repair" + where) == 0
     repaired = ValuationTable(spark, f"{tmp_path}/table").read()
     assert rows(repaired, "eps_ttm", "pe_source") == [(5, "actual"), (10, "unavailable")]
+
+
+def test_a_range_is_read_and_superseded_cells_are_listed(spark, tmp_path, command, capsys):
+    where = " --inputs {tmp} --table {tmp}/table"
+    assert command("catch-up --since 2025-01-01 --run-time 2025-02-10 --expire" + where) == 0
+    assert command("read --table {tmp}/table --tickers A --first 2025-01-02") == 0
+    shown = capsys.readouterr().out
+    assert "|2025-02-01|A" in shown and "|2025-01-01|" not in shown
+    assert command("superseded --table {tmp}/table") == 0
+    (listed,) = capsys.readouterr().out.splitlines()
+    assert "/data/edition=1_" in listed

@@ -7,20 +7,26 @@ import pytest
 from earnlens.analytics import percentiles, views
 from earnlens.errors import NoPricesError
 from earnlens.jobs import catch_up
+from earnlens.jobs.inputs import RunInputs
 from earnlens.jobs.refresh import backfill, dry_run, refresh
-from earnlens.settings import Run
+from earnlens.operators import coverage
+from earnlens.settings import DEFAULT_RUN, Run
 from earnlens.sources.landing import Landing
 from earnlens.sources.layout import BY_MONTH
+from earnlens.sources.reports import Reports
 from earnlens.sources.valuation_table import ValuationTable
 from tests.support import (
     bar,
     changed_cells,
+    counting_jobs,
+    data_folder,
     day,
     files_by_cell,
     frame,
     land,
     response,
     rows,
+    spoil_cells_except,
     stored,
     utc,
 )
@@ -163,9 +169,9 @@ def test_catch_up_resumes_with_the_first_unfinished_run(spark, landing, tmp_path
     assert rows(catch_up.run_log(target)) == log[:2]
 
     catch_up.catch_up(landing, target, *missed)
-    finished = target.folder.names("writes")
+    finished = target.marker()
     catch_up.catch_up(landing, target, *missed)
-    assert target.folder.names("writes") == finished
+    assert target.marker() == finished
     assert rows(catch_up.run_log(target)) == log
 
 
@@ -237,3 +243,24 @@ def test_backfill_refuses_restarts_and_needs_a_usable_trade(spark, tmp_path, sto
     ]
     refused = rows(reports.read("refused_rows").selectExpr("ticker", "size(broken_rules)"))
     assert refused == [("HUGE", 0), ("HUGE", 4)]
+
+
+def test_a_run_logs_its_figures_without_reading_a_report(spark, tmp_path, monkeypatch, caplog):
+    given = Landing(spark, data_folder("sf0.01"))
+    with monkeypatch.context() as patch, counting_jobs(spark) as jobs:
+        patch.setattr(Reports, "path", lambda _, name: f"nowhere:{name}")
+        reports = refresh(given, ValuationTable(spark, str(tmp_path)), DEFAULT_RUN)
+        assert jobs() <= 36
+    assert f"{reports.read('missing_ratios').count()} priced months have no" in caplog.text
+    assert f"{reports.read('refused_rows').count()} rows were refused" in caplog.text
+    counted = coverage.source_counts(RunInputs(given, DEFAULT_RUN).valuations())
+    assert rows(reports.read("coverage")) == rows(counted)
+
+
+def test_catching_up_one_ticker_opens_only_its_bucket(spark, landing, tmp_path):
+    target = ValuationTable(spark, str(tmp_path))
+    held = [stored(ticker, f"{year}-01-01") for ticker in "ABCDEFGH" for year in (2001, 2024)]
+    target.upsert(frame(spark, "stored_valuations", held))
+    spoil_cells_except(target, target.cells_of(target.read_range("A")))
+    catch_up.catch_up(landing, target, day("2024-03-01"), Run(RUN.time, tickers=("A",)))
+    assert rows(catch_up.run_log(target), "ticker", "replaced", "table_rows") == [("A", 1, 8)]

@@ -23,6 +23,7 @@ from tests.support import (
     data_folder,
     day,
     files_by_cell,
+    final_plan,
     frame,
     land,
     month,
@@ -299,3 +300,32 @@ def test_a_feed_is_down_if_its_last_fetch_failed(spark, landing, path, tmp_path)
         (2, utc("2025-01-02"), "ok", utc("2025-01-02"), False),
         (3, utc("2025-01-01"), "no_response", None, True),
     ]
+
+
+def test_a_batch_prices_only_the_tickers_and_months_that_it_quotes(
+    spark, landing, tmp_path, configure
+):
+    configure({"spark.sql.maxMetadataStringLength": "4000"})
+    # In Tokyo these bars open the month after their day in UTC.
+    ends = ["2025-01-31T15:00", "2025-02-28T15:00", "2025-03-31T15:00", "2025-04-30T15:00"]
+    sent = [bar(n, t, end, n, tz_name="Asia/Tokyo") for n, end in enumerate(ends, 2) for t in "ABC"]
+    land(tmp_path, "raw_bars", sent)
+    land(tmp_path, "symbols", [{"ticker": ticker, "symbol": ticker * 2} for ticker in "ABC"])
+
+    def priced(*quoted):
+        quotes = [{"symbol": symbol, "date": month(n - 1, 2025)} for symbol, n in quoted]
+        quotes = frame(spark, "symbol string, date date", quotes)
+        return upserts.quoted_prices(quotes, landing, DEFAULT_RUN)
+
+    several = priced(("AA", 2), ("AA", 2), ("AA", 3), ("CC", 5), ("untracked", 4))
+    assert rows(several, "symbol", "close") == [("AA", 2), ("AA", 3), ("CC", 5)]
+    assert rows(priced()) == []
+
+    one = priced(("BB", 3))
+    assert rows(one, "ticker", "close") == [("B", 3)]
+    above_the_shuffle, below = final_plan(one).split("Exchange hashpartitioning")
+    assert "LeftSemi" in below and "LeftSemi" not in above_the_shuffle
+    for bound in ("GreaterThanOrEqual(ticker,B)", "LessThanOrEqual(ticker,B)"):
+        assert bound in below
+    for bound in ("GreaterThanOrEqual(bar_ts,2025-02-2", "LessThanOrEqual(bar_ts,2025-04-0"):
+        assert bound in below

@@ -15,7 +15,7 @@ from earnlens.sources import exports, keyed_table
 from earnlens.sources.layout import Filing, Grain, Layout
 from earnlens.sources.reports import Reports
 from earnlens.sources.schemas import VALUATION_COLUMNS
-from earnlens.sources.valuation_table import ValuationTable, read_valuations
+from earnlens.sources.valuation_table import ValuationTable
 from tests.support import (
     assert_same,
     changed_cells,
@@ -60,7 +60,8 @@ def test_upsert_rewrites_only_the_cells_it_touches(spark, table, valuations):
     table.upsert(valuations(stored("A", "2024-01-01"), stored("C", "2025-01-01", 5)))
     changed = changed_cells(before, files_by_cell(table.path))
     assert [cell.split("/")[0] for cell in changed] == ["period=2024", "period=2025"]
-    for reader in (table.read(), spark.read.parquet(f"{table.path}/data")):
+    migrate(spark, "touched", table.path)
+    for reader in (table.read(), spark.table("touched")):
         assert ratios(reader) == [1, None, 3, 5] + [9] * 20
 
 
@@ -69,19 +70,6 @@ def test_overlay_starts_no_job(spark):
     assert overlay(spark.range(3), broken, ["id"]).columns == ["id"]
 
 
-@pytest.mark.parametrize("rename", [1, 2, 3, 4])
-def test_a_stop_during_the_swap_is_made_good_by_the_next_job(
-    spark, table, valuations, stop_at_rename, rename
-):
-    stop_at_rename(".*/bucket=.*", rename)
-    with pytest.raises(InterruptedError):
-        table.upsert(valuations(stored("A", "2023-01-01", 7), stored("A", "2024-01-01", 8)))
-    with pytest.raises(ConcurrentWriteError, match="unfinished"):
-        read_valuations(spark, table.path)
-    assert ratios(ValuationTable(spark, table.path).read()) == [7, 8, 3]
-    assert ratios(read_valuations(spark, table.path)) == [7, 8, 3]
-
-
 def test_a_stopped_write_changes_nothing(spark, table, valuations, stop_at_commit):
     change = valuations(stored("A", "2023-01-01", 7), stored("A", "2024-01-01", 8))
     stop_at_commit(1)
