@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earnlens.operators.conflicts import contest_winners
 from earnlens.operators.constraints import Verdict, split_by_verdict
 from earnlens.operators.lookup import Lookup
 from earnlens.session import materialize
@@ -21,31 +22,10 @@ def judge_inserts(checked: DataFrame, stored: DataFrame) -> Verdict:
     held = stored.join(checked.select(VALUATION_KEY).distinct(), VALUATION_KEY, "left_semi")
     checked = _flag_held(checked, held.select(*VALUATION_KEY, F.lit(None).cast("bigint")))
     claims = split_by_verdict(checked, "batch_id").accepted.select(*VALUATION_KEY, "batch_id")
-    return split_by_verdict(_flag_held(checked, _granted(claims)), "batch_id")
-
-
-def _granted(claims: DataFrame) -> DataFrame:
-    """The claims of the batches that get all their keys, as far as those keys are contested.
-
-    A batch that is first in line for all its keys is accepted whatever happens to the others. That
-    refuses every batch that shares a key with it, which may bring others to the front. All such
-    batches are settled together, so the passes number only as many as the longest chain of them.
-    """
-    contested = Lookup(claims.groupBy(VALUATION_KEY).count().where("count > 1"))
-    waiting = materialize(contested.join(claims, VALUATION_KEY, "left_semi"))
-    granted = waiting.limit(0)
-    while not waiting.isEmpty():
-        fronts = Lookup(waiting.groupBy(VALUATION_KEY).agg(F.min("batch_id").alias("front")))
-        behind = fronts.join(waiting, VALUATION_KEY).where("batch_id > front")
-        won = Lookup(_without_batches_of(behind, waiting))
-        granted = granted.unionByName(won.table)
-        settled = won.join(waiting, VALUATION_KEY, "left_semi")
-        waiting = materialize(_without_batches_of(settled, waiting))
-    return granted
-
-
-def _without_batches_of(some: DataFrame, claims: DataFrame) -> DataFrame:
-    return Lookup(some.select("batch_id").distinct()).join(claims, "batch_id", "left_anti")
+    claims = materialize(claims)
+    winners = Lookup(contest_winners(claims, VALUATION_KEY, "batch_id"))
+    granted = winners.join(claims, "batch_id", "left_semi").select(claims.columns)
+    return split_by_verdict(_flag_held(checked, granted), "batch_id")
 
 
 def _flag_held(checked: DataFrame, holders: DataFrame) -> DataFrame:
