@@ -22,7 +22,7 @@ class Grain(StrEnum):
     DAY = "day"
 
 
-_PERIOD_FORMAT = {Grain.YEAR: "%Y", Grain.MONTH: "%Y%m", Grain.DAY: "%Y%m%d"}
+_NUMBERS_PER_YEAR = {Grain.YEAR: 1, Grain.MONTH: 100, Grain.DAY: 10_000}
 _PERIOD_SQL = {
     Grain.YEAR: "year({0})",
     Grain.MONTH: "year({0}) * 100 + month({0})",
@@ -40,12 +40,17 @@ class Filing(NamedTuple):
     buckets: int = 4
 
     def period(self, day: date) -> int:
-        return int(day.strftime(_PERIOD_FORMAT[self.grain]))
+        number = day.year * 10_000 + day.month * 100 + day.day
+        return number * _NUMBERS_PER_YEAR[self.grain] // 10_000
 
     def period_sql(self, day: str) -> str:
         """The `period` of the SQL expression `day`."""
         return _PERIOD_SQL[self.grain].format(day)
 
+    def year_sql(self, period: str) -> str:
+        """The year in which the SQL expression `period` lies."""
+        return f"int(floor({period} / {_NUMBERS_PER_YEAR[self.grain]}))"
+
     def bucket_sql(self, key: str) -> str:
         """The bucket of the SQL expression `key`."""
         return f"int(pmod(xxhash64({key}), {self.buckets}))"

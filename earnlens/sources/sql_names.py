@@ -20,8 +20,9 @@ _SCHEMA_CELL = "data/edition=0-columns/period=0/bucket=0"
 # edition in it is complete by the time that the data is listed. Its subquery prunes partitions.
 # A writer may take the older of two listed markers away before it is read, which does no harm.
 #
-# The last two conditions hold for every row. They let the optimizer turn a user's `ticker = ...` or
-# `date = ...` into a constant bucket or period, and so prune those too.
+# The bucket's condition and the join with the calendar hold for every row, and are there to prune.
+# The optimizer turns a user's `ticker = ...` into a constant bucket. It copies any condition on
+# `date` to the calendar, whose remaining periods then prune partitions dynamically.
 _CURRENT_ROWS = """
 WITH marker AS (
     SELECT from_json(
@@ -29,26 +30,26 @@ WITH marker AS (
         'editions map<string, array<string>>'
     ).editions AS editions
     FROM text.`{path}/current` WITH (ignoreMissingFiles = true)
+), calendar AS (
+    SELECT day, {period_of_day} AS period
+    FROM marker
+    LATERAL VIEW explode(array_distinct(transform(map_keys(editions), p -> {year_of_p}))) AS year
+    LATERAL VIEW explode(sequence(make_date(year, 1, 1), make_date(year, 12, 31))) AS day
 )
-SELECT {columns} FROM parquet.`{path}/data`
+SELECT /*+ BROADCAST(calendar) */ {columns}
+FROM parquet.`{path}/data` AS stored
+LEFT SEMI JOIN calendar ON stored.date = calendar.day AND stored.period = calendar.period
 WHERE edition = get(try_element_at((SELECT editions FROM marker), string(period)), bucket)
-    AND bucket = {bucket} AND period = {period}
-"""
-
-_RANGE_PARAMETERS = "of_ticker STRING DEFAULT NULL, first DATE DEFAULT NULL, last DATE DEFAULT NULL"
-_IN_RANGE = """
-    AND (of_ticker IS NULL OR ticker = of_ticker AND bucket = {bucket})
-    AND (first IS NULL OR date >= first AND period >= {first})
-    AND (last IS NULL OR date <= last AND period <= {last})
+    AND bucket = {bucket_of_ticker}
 """
 
 
 def publish_names(table: KeyedTable, name: str, temporary: bool = False) -> None:
-    """Create or replace the view `name`, its `register_views` and the function `<name>_range`.
+    """Create or replace the view `name` and its `register_views`.
 
-    All of them consult the table's marker in every query. So they follow every write, show each
-    either whole or not at all, and change nothing. Being views, they cannot be written to.
-    `<name>_range(of_ticker, first, last)` opens only the cells that can hold such rows.
+    They consult the table's marker in every query. So they follow every write, show each either
+    whole or not at all, and change nothing. Being views, they cannot be written to. A query for one
+    ticker, or for some dates of `name`, opens only the cells that can hold such rows.
     """
     spark, filing = table.spark, table.layout.filing
     # Spark may redact a property that holds a path, so a digest stands for it.
@@ -65,17 +66,12 @@ def publish_names(table: KeyedTable, name: str, temporary: bool = False) -> None
     rows = _CURRENT_ROWS.format(
         path=table.path.replace("`", "``"),
         columns=", ".join(table.layout.columns.names),
-        bucket=filing.bucket_sql("ticker"),
-        period=filing.period_sql("date"),
-    )
-    bounds = {bound: filing.period_sql(bound) for bound in ("first", "last")}
-    in_range = _IN_RANGE.format(bucket=filing.bucket_sql("of_ticker"), **bounds)
-    create = "CREATE OR REPLACE TEMPORARY" if temporary else "CREATE OR REPLACE"
-    properties = "" if temporary else f"TBLPROPERTIES ('{_SHOWN_TABLE}' = '{identity}')"
-    spark.sql(f"{create} VIEW {name} {properties} AS {rows}")
-    spark.sql(
-        f"{create} FUNCTION {name}_range({_RANGE_PARAMETERS}) RETURNS TABLE RETURN {rows}{in_range}"
+        bucket_of_ticker=filing.bucket_sql("ticker"),
+        period_of_day=filing.period_sql("day"),
+        year_of_p=filing.year_sql("int(p)"),
     )
+    lasting = f"VIEW {name} TBLPROPERTIES ('{_SHOWN_TABLE}' = '{identity}')"
+    spark.sql(f"CREATE OR REPLACE {f'TEMPORARY VIEW {name}' if temporary else lasting} AS {rows}")
     register_views(spark, name)
 
 

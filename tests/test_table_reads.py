@@ -142,7 +142,9 @@ def test_ranges_are_exact_in_python_and_in_sql(spark, published):
             if ticker in (None, own) and (first or when) <= when <= (last or when)
         ]
         assert keyed(table.read_range(ticker, first, last)) == wanted
-        in_sql = spark.sql(f"SELECT * FROM {name}_range(?, ?, ?)", [ticker, first, last])
+        bounds = {"ticker = ?": ticker, "date >= ?": first, "date <= ?": last}
+        given = {test: value for test, value in bounds.items() if value is not None}
+        in_sql = spark.sql(f"FROM {name} WHERE {' AND '.join(given) or 'true'}", [*given.values()])
         assert keyed(in_sql) == wanted and in_sql.dtypes == table.read().dtypes
     assert keyed(table.read_range(["a", "T1"])) == [row for row in HELD if row[0] in ("a", "T1")]
     assert keyed(table.read_range([])) == []
@@ -153,23 +155,24 @@ def test_a_read_of_one_ticker_opens_only_its_bucket(spark, published):
     wanted = [row for row in HELD if row[0] == "A"]
     spoil_cells_except(table, table.cells_of(table.read().where("ticker = 'A'")))
     assert keyed(read_valuations(spark, table.path, "A")) == wanted
-    assert keyed(spark.sql(f"SELECT * FROM {name}_range('A')")) == wanted
     assert keyed(spark.sql(f"SELECT * FROM {name} WHERE ticker = 'A'")) == wanted
     assert keyed(spark.sql(f"SELECT * FROM {name}_latest WHERE ticker = 'A'")) == wanted[-1:]
     recent = spark.sql(f"SELECT * FROM {name}_recent_yoy WHERE ticker = 'A'")
     assert keyed(recent, "pe_current") == wanted
 
 
-def test_a_read_of_some_days_opens_only_their_periods(spark, published, configure):
+@pytest.mark.parametrize("grain", [Grain.YEAR, Grain.MONTH])
+def test_a_read_of_some_days_opens_only_their_periods(spark, published, configure, grain):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
-    name, table = published()
+    name, table = published(Filing(grain))
     wanted = [row for row in HELD if row[1].year == 2023]
-    spoil_cells_except(table, (cell for cell in table.cells() if cell.period == 2023))
+    spoil_cells_except(table, table.cells_of(table.read().where("year(date) = 2023")))
     assert keyed(table.read_range(first=day("2023-01-01"), last=day("2023-12-31"))) == wanted
-    assert keyed(spark.sql(f"SELECT * FROM {name} WHERE date = '2023-12-01'")) == wanted
-    year = spark.sql(f"FROM {name}_range(first => DATE '2023-01-01', last => DATE '2023-12-31')")
-    assert keyed(year) == wanted
-    assert re.search(r"PartitionFilters: .*period#\d+ >= 2023", final_plan(year))
+    for days in ("date BETWEEN '2023-06-16' AND '2023-12-31'", "year(date) = 2023"):
+        found = spark.sql(f"SELECT * FROM {name} WHERE {days}")
+        assert keyed(found) == wanted
+    assert re.search(r"PartitionFilters: .*dynamicpruningexpression\(period", final_plan(found))
+    assert keyed(spark.table(name).where("date = '2023-12-01' AND ticker = 'A'")) == wanted[:1]
 
 
 def test_replaced_cells_are_not_opened(spark, published):
