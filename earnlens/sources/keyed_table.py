@@ -72,7 +72,7 @@ class Archive(_Table):
 
     def read(self, cells: Iterable[Cell] | None = None) -> DataFrame:
         """The rows that these cells, or all, hold by now."""
-        names = ["data"] if cells is None else [f"data/{cell.folder}" for cell in set(cells)]
+        names = {f"data/{cell.folder}" for cell in (self.cells() if cells is None else cells)}
         return self._scan(filter(self.folder.exists, names))
 
     def cells(self) -> list[Cell]:
@@ -171,9 +171,11 @@ class KeyedTable(_Table):
 
         Delete them while no job writes to the table and no query is older than its last write.
         """
-        patterns = ("data/edition=*_*/period=*/bucket=*", "markers/*")
-        stored = {name for pattern in patterns for name in self.folder.matching(pattern)}
-        return [f"{self.path}/{name}" for name in sorted(stored - set(self.marker().folders()))]
+        needed = _needed_by(self.marker())
+        stored = {*self.folder.matching("data/edition=*_*"), *self.folder.matching("markers/*")}
+        for edition in stored & needed:
+            stored.update(f"{edition}/{cell.folder}" for cell in self._cells_under(edition))
+        return [f"{self.path}/{name}" for name in sorted(stored - needed)]
 
     def upsert(self, rows: DataFrame, notes: dict | None = None) -> None:
         """Insert `rows`, which must be unique on the key, replacing those stored under it."""

@@ -96,7 +96,8 @@ def test_without_expiry_all_stays_and_what_is_superseded_is_listed(spark, tmp_pa
     for size in (100, 1, 1):
         table.upsert(valued(spark, size, size))
     table.draft_by_key(valued(spark, 9, 1))
-    unneeded = set(map(local_path, table.superseded()))
-    needed = {local_path(file.replace("///", "/")).parent for file in table.read().inputFiles()}
-    assert unneeded | needed == {*tmp_path.glob("data/*/*/bucket=*"), *tmp_path.glob("markers/0*")}
-    assert (len(unneeded), len(needed)) == (4, 4)
+    unneeded = list(map(local_path, table.superseded()))
+    files = {file for path in unneeded for file in path.rglob("*.parquet")}
+    needed = {local_path(file.replace("///", "/")) for file in table.read().inputFiles()}
+    assert files | needed == set(tmp_path.rglob("*.parquet"))
+    assert (len(unneeded), len(files), len(needed)) == (4, 3, 4)
