@@ -15,7 +15,7 @@ SLICE_BYTES = 2**19
 
 
 class Texts(NamedTuple):
-    """Byte strings laid end to end: text `i` is `data[offsets[i]:offsets[i + 1]]`."""
+    """Strings of bytes or other symbols: text `i` is `data[offsets[i]:offsets[i + 1]]`."""
 
     data: np.ndarray
     offsets: np.ndarray
@@ -35,7 +35,7 @@ class Texts(NamedTuple):
 
     def extract(self, starts: np.ndarray, ends: np.ndarray) -> Texts:
         """These ranges of the data as texts of their own."""
-        data = np.frombuffer(b"".join(self.ranges(starts, ends)), np.uint8)
+        data = np.frombuffer(b"".join(self.ranges(starts, ends)), self.data.dtype)
         return Texts(data, offsets_of(ends - starts))
 
     def to_arrow(self) -> pa.Array:

@@ -6,7 +6,7 @@ bring equal windows together (see `windows`), and shards are made of whole keys:
 
 1. A passage whose key occurs only once repeats nothing. It is dropped before any text moves.
 2. Equal passages are indexed once, with their number of copies and their first and last document.
-   They are recognised by a 128-bit digest.
+   They are recognised by a 128-bit digest of their bytes, or of their words however spaced.
 3. Where many different passages share a key, as around a common footer, they are cut again with
    longer cores, until the core is the whole window.
 4. Keys that first occur close together go to one shard, where overlapping passages join up again.
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from earnlens.llm.arrays import enumerate_pieces, offsets_of, run_offsets, slices_of_weight
 from earnlens.llm.batches import SLICE_BYTES, Texts, group_offsets, text_slices, whole_groups
 from earnlens.llm.frames import checkpoint, utf8
-from earnlens.llm.windows import Windows
+from earnlens.llm.windows import Windows, byte_ranges
 from earnlens.operators.lookup import Lookup, salted_join
 
 _DIGEST = ["digest_high", "digest_low"]
@@ -42,15 +42,16 @@ _PLACE = (
 _NARROWING = 16
 # Repeated keys are noticed before the shuffle within this much text, or less if it is cut finer.
 _COMBINED_BYTES = 2**23
-# The keys that first occur within this much of one text stay together.
-_REGION_BYTES = 2**12
+# The keys that first occur within this many window widths of one text stay together.
+_REGION_WINDOWS = 10
 
 
 class Shard(NamedTuple):
     """Distinct passages, laid over each other into `texts` where they overlap in their document.
 
-    Passage `i` is `texts.data[starts[i]:ends[i]]`. Both arrays ascend, and no window lies in two
-    passages. `passages` has their `copies`, `first_doc` and `last_doc`; a text has one first doc.
+    The texts are in the symbols of `Windows.numbered`, and passage `i` is
+    `texts.data[starts[i]:ends[i]]`. Both arrays ascend, and no window lies in two passages.
+    `passages` has their `copies`, `first_doc` and `last_doc`; a text has one first doc.
     """
 
     passages: pa.RecordBatch
@@ -59,9 +60,9 @@ class Shard(NamedTuple):
     ends: np.ndarray
 
     @classmethod
-    def of(cls, batch: pa.RecordBatch) -> Shard:
+    def of(cls, batch: pa.RecordBatch, windows: Windows) -> Shard:
         batch = batch.sort_by([(name, "ascending") for name in ("origin", "first_doc", "offset")])
-        apart = Texts.of(batch["data"])
+        apart = windows.numbered(Texts.of(batch["data"]))
         offsets, sizes = batch["offset"].to_numpy(), np.diff(apart.offsets)
         overlap = np.maximum(np.roll(offsets + sizes, 1) - offsets, 0)
         overlap[group_offsets(batch, ["origin", "first_doc"])[:-1]] = 0
@@ -84,7 +85,7 @@ class PassageSearch:
     """Runs `search` on shards of about `shard_bytes` that together hold every repeated window.
 
     `search` returns `Shard.spans`, with the further long columns that `extras` names. No key has
-    more than `crowd` passages in a shard, unless they differ in white space only.
+    more than `crowd` passages in a shard.
     """
 
     windows: Windows
@@ -94,23 +95,25 @@ class PassageSearch:
     extras: tuple[str, ...] = ()
 
     def spans(self, documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
-        """The spans found, as `id`, `start`, `end` and the extras. Ids must be unique."""
+        """The spans found, as `id`, `start`, `end`, the extras and `unit`. Ids must be unique."""
         texts = documents.select(F.col(id_col).cast("long"), utf8(text_col)).toDF("id", "data")
         # That leaves a core of over a third of the window, which seldom repeats by chance.
-        return self._spans(texts, spread=max(1, self.windows.width * 5 // 8))
+        found = self._spans(texts, spread=max(1, self.windows.width * 5 // 8))
+        return found.withColumn("unit", F.lit(self.windows.unit))
 
     def _spans(self, texts: DataFrame, spread: int) -> DataFrame:
+        windows = self.windows
         places = checkpoint(self._places_of_repeated_keys(texts, spread))
         distinct = checkpoint(_distinct(places))
         crowds = Lookup(distinct.groupBy("key").count().where(F.col("count") > self.crowd))
 
         if spread == 1 or crowds.is_empty:
-            found = self._search_shards(_with_data(_with_region(distinct), texts))
+            found = self._search_shards(_with_data(_with_region(distinct, windows), texts, windows))
         else:
-            sparse = _with_region(crowds.join(distinct, "key", "left_anti"))
+            sparse = _with_region(crowds.join(distinct, "key", "left_anti"), windows)
             crowded = crowds.join(distinct, "key", "left_semi")
             passages = sparse.unionByName(crowded, allowMissingColumns=True)
-            passages = checkpoint(_with_data(passages, texts))
+            passages = checkpoint(_with_data(passages, texts, windows))
             again = passages.where(F.col("region").isNull())
             again = checkpoint(again.select(F.struct(*_DIGEST).alias("id"), "data", *_WEIGHTS))
             finer = self._spans(again, max(1, spread // _NARROWING))
@@ -142,11 +145,11 @@ class PassageSearch:
         return repeated.withColumn("key", key).drop("met", "salted_key", "salt", "repeats")
 
     def _search_shards(self, passages: DataFrame) -> DataFrame:
-        search, shard_bytes = self.search, self.shard_bytes
+        search, windows, shard_bytes = self.search, self.windows, self.shard_bytes
 
         def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in whole_groups(batches, ["region"], shard_bytes):
-                yield search(Shard.of(batch))
+                yield search(Shard.of(batch, windows))
 
         schema = ", ".join(f"{name} long" for name in (*_DIGEST, "start", "end", *self.extras))
         by_region = passages.repartition("region").sortWithinPartitions("region", *_DIGEST)
@@ -157,7 +160,7 @@ def _places(texts: pa.RecordBatch, windows: Windows, spread: int) -> pa.RecordBa
     """Where the passages of `texts` lie, and whether their key is already known to repeat."""
     pieces = []
     for part in text_slices(texts["data"]):
-        some = Texts.of(texts["data"][part])
+        some = windows.hashed(Texts.of(texts["data"][part]))
         keys, rows, starts, ends, periodic = windows.passages(some, spread)
         digests = b"".join(map(xxhash.xxh3_128_digest, some.ranges(starts, ends)))
         high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
@@ -214,28 +217,33 @@ def _merged(spans: DataFrame) -> DataFrame:
     return runs.groupBy(*alike, "start").agg(F.max("end").alias("end"))
 
 
-def _with_region(places: DataFrame) -> DataFrame:
+def _with_region(places: DataFrame, windows: Windows) -> DataFrame:
     """Add `region`, which stands for where the key first occurs. No key may be crowded."""
-    where = F.struct("id", F.floor(F.col("offset") / _REGION_BYTES))
+    where = F.struct("id", F.floor(F.col("offset") / (_REGION_WINDOWS * windows.width)))
     return places.withColumn("region", F.xxhash64(F.min(where).over(Window.partitionBy("key"))))
 
 
-def _with_data(places: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_data(places: DataFrame, texts: DataFrame, windows: Windows) -> DataFrame:
     """Fetch the bytes that lie at each place. A text is shuffled once for all its places."""
     kept = [*_DIGEST, *_WEIGHTS, "region", "origin"]
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            whole = Texts.of(batch["data"])
-            wanted = pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
-            sizes = wanted["size"].to_numpy()
-            starts = whole.offsets[batch["wanted"].value_parent_indices()] + wanted["offset"]
-            for part in slices_of_weight(offsets_of(sizes), SLICE_BYTES):
-                data = whole.extract(starts[part], starts[part] + sizes[part]).to_arrow()
-                yield wanted[part].drop_columns("size").append_column("data", data)
+            for part in text_slices(batch["data"]):
+                yield from _cut_out(Texts.of(batch["data"][part]), batch["wanted"][part], windows)
 
     wanted = F.collect_list(F.struct(*kept, "offset", "size")).alias("wanted")
     by_text = places.withColumn("origin", F.xxhash64("id")).repartition("id").groupBy("id")
     schema = ", ".join([*(f"{name} long" for name in kept), "offset int, data binary"])
     joined = texts.select("id", "data").join(by_text.agg(wanted), "id")
     return joined.drop("id").mapInArrow(cut_out, schema)
+
+
+def _cut_out(texts: Texts, lists: pa.ListArray, windows: Windows) -> Iterator[pa.RecordBatch]:
+    wanted = pa.RecordBatch.from_struct_array(lists.flatten())
+    rows, offsets = lists.value_parent_indices().to_numpy(), wanted["offset"].to_numpy()
+    in_words = np.full(len(rows), windows.unit == "words")
+    starts, ends = byte_ranges(texts, rows, offsets, offsets + wanted["size"].to_numpy(), in_words)
+    for part in slices_of_weight(offsets_of(ends - starts), SLICE_BYTES):
+        data = texts.extract(starts[part], ends[part]).to_arrow()
+        yield wanted[part].drop_columns("size").append_column("data", data)

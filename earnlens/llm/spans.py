@@ -1,27 +1,29 @@
-"""Cutting byte spans out of documents."""
+"""Cutting spans of bytes or words out of documents."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earnlens.llm.arrays import offsets_of
 from earnlens.llm.batches import Texts, list_offsets, text_slices
 from earnlens.llm.characters import mid_character
 from earnlens.llm.frames import checkpoint, columns_of, unused_name, utf8
+from earnlens.llm.windows import byte_ranges
 
 _LONGEST_CHARACTER = 4
 
 
 @dataclass(frozen=True)
 class Spans:
-    """Byte ranges in `documents`. `rows` has each one's document `id`, its `start` and its `end`.
+    """Ranges in `documents`. `rows` has each one's document `id`, its `start` and its `end`.
 
-    Ranges may overlap. Those that overlap or touch are removed as one run.
+    These count in the row's `unit`, `bytes` or `words`. A range of words takes in the white space
+    between them. Ranges may overlap, and those that overlap or touch are removed as one run.
     """
 
     rows: DataFrame
@@ -29,6 +31,19 @@ class Spans:
     id_col: str
     text_col: str
 
+    def union(self, other: Spans) -> Spans:
+        """These spans, and those that another search found in the same documents."""
+        columns = ["id", "start", "end", "unit"]
+        return replace(self, rows=self.rows.select(columns).union(other.rows.select(columns)))
+
+    def coverage(self) -> DataFrame:
+        """For each document with spans, and each `unit`, how many the spans have `covered`."""
+        in_order = Window.partitionBy("id", "unit").orderBy("start")
+        reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        added = F.greatest(F.col("end") - F.greatest("start", reached), F.lit(0))
+        totals = self.rows.withColumn("added", added).groupBy("id", "unit").agg(F.sum("added"))
+        return checkpoint(totals).toDF(self.id_col, "unit", "covered")
+
     def cut(self) -> DataFrame:
         """Per document: its id, the bytes `kept`, and the runs `removed` with their `bytes`."""
 
@@ -65,7 +80,8 @@ class Spans:
         )
 
     def _per_document(self) -> DataFrame:
-        lists = F.collect_list(F.struct("start", "end")).alias("spans")
+        in_words = (F.col("unit") == "words").alias("in_words")
+        lists = F.collect_list(F.struct("start", "end", in_words)).alias("spans")
         # A document's spans come from many shards, so gathering them before the shuffle is no use.
         return checkpoint(self.rows.repartition("id").groupBy("id").agg(lists))
 
@@ -81,10 +97,10 @@ def _cut_all(texts: pa.Array, lists: pa.ListArray, whole_characters: bool) -> pa
 
 
 def _cut(texts: Texts, lists: pa.ListArray, whole_characters: bool) -> pa.StructArray:
-    spans = lists.flatten()
+    spans = (column.to_numpy(False) for column in lists.flatten().flatten())
     rows = np.repeat(np.arange(len(lists)), np.diff(list_offsets(lists)))
     # Texts do not overlap, so sorting starts and ends apart leaves each with its text.
-    starts, ends = (np.sort(texts.offsets[rows] + spans.field(edge)) for edge in ("start", "end"))
+    starts, ends = map(np.sort, byte_ranges(texts, rows, *spans))
     if whole_characters:
         inside = np.append(mid_character(texts.data), False)
         inside[texts.offsets] = False

@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earnlens.llm.batches import Words
 from earnlens.llm.fm_index import FMIndex
 from earnlens.llm.frames import one_row_per_id
 from earnlens.llm.passages import PassageSearch, Shard
@@ -34,8 +33,8 @@ def find_copied_words(
 
     A span's `source_id` is the earlier document in which its words were found. Words are parted by
     ASCII white space and compared as they are. A repeat within one document is no copy, and null,
-    empty and short texts have no spans. A repeated id counts once, and a row without an id is left
-    out.
+    empty and short texts have no spans, nor has an empty table. A very long text is searched whole.
+    A repeated id counts once, a row without an id is left out, and no other column is read.
 
     `shard_bytes` and `crowd` size the work of a task, as in `PassageSearch`, and never change
     which words are covered.
@@ -50,24 +49,18 @@ def find_copied_words(
 
 
 def _copies_in_shard(shard: Shard, min_words: int) -> pa.RecordBatch:
-    words = Words.of(shard.texts)
-    symbols = words.values.indices.to_numpy().astype(np.int64) + 1
+    symbols, offsets = shard.texts.data.astype(np.int64) + 1, shard.texts.offsets
     first_doc, last_doc = (shard.passages[name].to_numpy() for name in ("first_doc", "last_doc"))
     doc_ids, owners = np.unique(first_doc, return_inverse=True)
-    text_owners = owners[np.searchsorted(shard.starts, shard.texts.offsets[:-1])]
+    text_owners = owners[np.searchsorted(shard.starts, offsets[:-1])]
     index = FMIndex(
-        text=np.insert(symbols, words.offsets[1:], 0),
-        owners=np.repeat(text_owners.astype(np.int32), np.diff(words.offsets) + 1),
+        text=np.insert(symbols, offsets[1:], 0),
+        owners=np.repeat(text_owners.astype(np.int32), np.diff(offsets) + 1),
     )
 
     # A passage is streamed for its first document, and once more for all later ones together.
     rows = np.concatenate([np.arange(len(owners)), np.flatnonzero(last_doc > first_doc)])
     readers = owners[rows] + (np.arange(len(rows)) >= len(owners))
-    starts, ends = (np.searchsorted(words.starts, at[rows]) for at in (shard.starts, shard.ends))
-    found = index.matches(symbols, starts, ends, readers, min_words)
-    return shard.spans(
-        rows[found.streams],
-        words.starts[found.starts],
-        words.ends[found.ends - 1],
-        source_id=doc_ids[found.owners],
-    )
+    found = index.matches(symbols, shard.starts[rows], shard.ends[rows], readers, min_words)
+    sources = doc_ids[found.owners]
+    return shard.spans(rows[found.streams], found.starts, found.ends, source_id=sources)

@@ -23,7 +23,7 @@ _WINDOWS_AT_ONCE = 2**15
 
 
 class Passages(NamedTuple):
-    """Each passage's key, the number of its text, and its byte range in the texts' data.
+    """Each passage's key, the number of its text, and its range in the texts' symbols.
 
     A passage is `periodic` if its least core occurs in it twice. Only then can two of its own
     windows be equal.
@@ -47,17 +47,24 @@ class Windows:
         if self.width < 1:
             raise ValueError("a window cannot be empty")
 
-    def passages(self, texts: Texts, spread: int) -> Passages:
-        """Every window of `texts` lies in exactly one of these, and none has over `spread`."""
+    def hashed(self, texts: Texts) -> Texts:
+        """The texts as symbols that are the same in every task: bytes, or the hashes of words."""
         if self.unit == "bytes":
-            return self._cut(texts.data, texts.offsets, spread)
+            return texts
         words = Words.of(texts)
         hashes = map(xxhash.xxh3_64_intdigest, words.values.dictionary.to_numpy(False))
-        codes = np.fromiter(hashes, np.uint64).take(words.values.indices)
-        cut = self._cut(codes, words.offsets, spread)
-        return cut._replace(starts=words.starts[cut.starts], ends=words.ends[cut.ends - 1])
+        return Texts(np.fromiter(hashes, np.uint64).take(words.values.indices), words.offsets)
 
-    def _cut(self, codes: np.ndarray, offsets: np.ndarray, spread: int) -> Passages:
+    def numbered(self, texts: Texts) -> Texts:
+        """The texts as small symbols that never collide: bytes, or a number for each word."""
+        if self.unit == "bytes":
+            return texts
+        words = Words.of(texts)
+        return Texts(words.values.indices.to_numpy(), words.offsets)
+
+    def passages(self, hashed: Texts, spread: int) -> Passages:
+        """Every window of the `hashed` texts lies in one of these, and none has over `spread`."""
+        codes, offsets = hashed
         run_starts, run_keys, ties = self._runs_of_equal_keys(codes, spread)
         # Windows from here on would reach beyond their text.
         limits = np.maximum(offsets[1:] - self.width + 1, offsets[:-1])
@@ -91,3 +98,16 @@ class Windows:
         starts, keys, ties = map(np.concatenate, zip(*found))
         changes = run_offsets(keys)[:-1]
         return starts[changes], keys[changes], ties
+
+
+def byte_ranges(
+    texts: Texts, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, in_words: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where in `texts.data` these ranges of the texts `rows` lie. Some count words, not bytes."""
+    firsts, lasts = texts.offsets[rows] + starts, texts.offsets[rows] + ends
+    if in_words.any():
+        words = Words.of(texts)
+        before = words.offsets[rows[in_words]]
+        firsts[in_words] = words.starts[before + starts[in_words]]
+        lasts[in_words] = words.ends[before + ends[in_words] - 1]
+    return firsts, lasts

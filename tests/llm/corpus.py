@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from earnlens.llm.recipe import TOKENIZER_FILE
-from tests.support import data_folder, frame
+from tests.support import data_folder, frame, rows
 
 # Names that the operators use for working columns or results, and one that needs quoting.
 CLASHING = (
@@ -139,3 +139,21 @@ def repeated_byte_masks(texts: Mapping[int, str | None], width: int) -> dict[int
 
 def unmasked(text: str | None, mask: bytearray) -> bytes:
     return bytes(byte for byte, goes in zip((text or "").encode(), mask) if not goes)
+
+
+def unshared_words(texts: Mapping[int, str | None], width: int) -> dict[int, list[str]]:
+    """For each text, the words in no window that another text has too."""
+    words = {doc_id: words_of(text) for doc_id, text in texts.items()}
+    windows = {
+        doc_id: [hash(tuple(own[at : at + width])) for at in range(len(own) - width + 1)]
+        for doc_id, own in words.items()
+    }
+    holders = Counter(window for own in windows.values() for window in set(own))
+    for doc_id, own in windows.items():
+        for at in (at for at, window in enumerate(own) if holders[window] > 1):
+            words[doc_id][at : at + width] = [""] * width
+    return {doc_id: list(filter(None, own)) for doc_id, own in words.items()}
+
+
+def words_left(cut: DataFrame) -> dict[int, list[str]]:
+    return {doc_id: words_of(kept.decode()) for doc_id, kept in rows(cut, "doc_id", "kept")}

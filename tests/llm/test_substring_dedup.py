@@ -4,7 +4,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from earnlens.llm import queries
+from earnlens.llm import passages, queries
 from earnlens.llm.fm_index import FMIndex
 from earnlens.llm.statements import COPIED_WORDS_SQL
 from earnlens.llm.substring_dedup import find_copied_words
@@ -24,10 +24,6 @@ def kept_words(texts, width):
     return kept
 
 
-def words_left(spans):
-    return {n: corpus.words_of(kept.decode()) for n, kept in rows(spans.cut(), "doc_id", "kept")}
-
-
 def test_the_wavelet_tree_counts_exactly_and_is_compressed():
     draw = np.random.default_rng(1)
     _, symbols, counts = np.unique(draw.zipf(1.5, 20_000), return_inverse=True, return_counts=True)
@@ -59,9 +55,26 @@ def test_matches_cover_exactly_the_windows_of_earlier_texts(texts, width):
         assert owner == next(n for n, text in enumerate(texts) if joined[start:end] in text)
 
 
-def test_query_matches_its_statement(spark):
+def test_query_matches_its_statement_and_trying_every_window(spark):
     found = queries.copied_words(spark, data_folder("sf0.01"))
     assert_same(found, corpus.sql_over_documents(COPIED_WORDS_SQL, "sf0.01"))
+    kept = kept_words(corpus.given("documents", "doc_id", "text", "sf0.01"), 13)
+    digests = [(n, corpus.sha256(" ".join(words).encode())) for n, words in kept.items()]
+    assert rows(found, "doc_id", "kept_sha256") == digests
+
+
+def test_respaced_copies_of_a_passage_are_indexed_once(spark, monkeypatch):
+    texts = {n: "".join(f"w{k}" + " \n"[n >> k & 1] for k in range(13)) for n in range(5000)}
+    indexed, search = [], passages.PassageSearch._search_shards
+
+    def watched(self, some):
+        indexed.append(some.count())
+        return search(self, some)
+
+    monkeypatch.setattr(passages.PassageSearch, "_search_shards", watched)
+    spans = find_copied_words(corpus.documents(spark, texts))
+    assert corpus.words_left(spans.cut()) == kept_words(texts, 13)
+    assert indexed == [1]
 
 
 def test_crowded_keys_and_tiny_shards_lose_no_copy(spark):
@@ -73,7 +86,7 @@ def test_crowded_keys_and_tiny_shards_lose_no_copy(spark):
         for doc_id in draw.sample(range(-500, 500), 80)
     }
     spans = find_copied_words(corpus.documents(spark, texts), 6, shard_bytes=3000, crowd=8)
-    assert words_left(spans) == kept_words(texts, 6)
+    assert corpus.words_left(spans.cut()) == kept_words(texts, 6)
 
 
 def test_odd_rows_and_copies_at_the_limit(spark):
@@ -86,7 +99,7 @@ def test_odd_rows_and_copies_at_the_limit(spark):
         14: " ".join(run),
     }
     spans = find_copied_words(corpus.untidy_documents(spark, texts))
-    left = words_left(spans)
+    left = corpus.words_left(spans.cut())
     assert left == kept_words(texts, 13)
     assert (left[10], left[11], left[12]) == (run * 2, ["before", "after"], run[:12])
     sources = rows(spans.rows.select("id", "source_id").distinct())
