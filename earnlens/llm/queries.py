@@ -23,7 +23,7 @@ from earnlens.llm.personal_data import find_personal_data
 from earnlens.llm.sharding import assign_shards
 from earnlens.llm.simhash import find_near_duplicates
 from earnlens.llm.substring_dedup import find_copied_words
-from earnlens.llm.suffix_dedup import find_repeated_bytes
+from earnlens.llm.suffix_dedup import find_repeated_bytes, find_shared_words
 from earnlens.llm.toxicity import score_toxicity
 from earnlens.llm.toxicity_fit import fit_toxicity
 from earnlens.session import scratch_folder
@@ -68,17 +68,24 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = N
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document lies in long strings that repeat, and a digest of the rest."""
+    """How much of each document lies in long strings that repeat, and a digest of the rest.
+
+    `n_repeated_words` counts the words in long passages that another document has too, whatever
+    their length in bytes.
+    """
     documents = recipe.table(spark, folder, "documents")
     cut = find_repeated_bytes(documents, recipe.MIN_REPEAT_BYTES).cut()
     n_removed = _total(F.transform("removed", lambda run: run.end - run.start))
-    return cut.select(
+    by_bytes = cut.select(
         "doc_id",
         (F.length("kept") + n_removed).alias("n_bytes"),
         n_removed.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    by_words = find_shared_words(documents, recipe.MIN_SHARED_WORDS).coverage()
+    n_words = F.zeroifnull("covered").alias("n_repeated_words")
+    return by_bytes.join(by_words, "doc_id", "left").select(*by_bytes.columns, n_words)
 
 
 def copied_words(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ KEPT_COPY = "largest"
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
 MIN_REPEAT_BYTES = 400
+MIN_SHARED_WORDS = 51
 MIN_COPIED_WORDS = 13
 MIN_COSINE = 0.9
 SHARDS = 24

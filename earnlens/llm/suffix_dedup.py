@@ -1,12 +1,13 @@
-"""Removing every long byte string that a corpus holds more than once, found with suffix arrays.
+"""Removing every long passage that a corpus holds more than once, found with suffix arrays.
 
 Spark shards the corpus by content (see `passages`). Each shard's suffixes are sorted in external
 memory (see `induced_sort`). Equal windows are then neighbours, and one scan finds those that occur
-twice.
+twice. The symbols that are sorted are bytes, or whole words.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -22,8 +23,8 @@ from earnlens.llm.spans import Spans
 from earnlens.llm.spill import Workspace
 from earnlens.llm.windows import Windows
 
-# Symbol 0 closes a shard and symbol 1 each text in it. The bytes follow.
-_TEXT_END, _FIRST_BYTE = 1, 2
+# Symbol 0 closes a shard and symbol 1 each text in it. Those of the texts follow.
+_TEXT_END, _FIRST_SYMBOL = 1, 2
 
 
 def find_repeated_bytes(
@@ -39,49 +40,101 @@ def find_repeated_bytes(
     """The spans covered by a string of `min_bytes` UTF-8 bytes that also starts anywhere else.
 
     That can be in the same document, overlapping or not, and every copy is covered, the first too.
-    No string crosses documents. Null, empty and short texts have no spans. A repeated id counts
-    once, and a row without an id is left out.
+    No string crosses documents. Null, empty and short texts have no spans, nor has an empty table.
+    A very long text is searched whole. A repeated id counts once, a row without an id is left out,
+    and no other column is read.
 
     `shard_bytes` and `crowd` size the work of a task, as in `PassageSearch`, and `workspace` the
     part of it that is in memory. None of them changes which bytes are covered.
     """
-    if min_bytes > LONGEST_CAP:
-        raise ValueError(f"min_bytes can be {LONGEST_CAP} at most")
+    search = _search(Windows(min_bytes, "bytes"), False, shard_bytes, crowd, workspace)
     documents = one_row_per_id(documents, id_col)
-    in_shard = partial(_repeats_in_shard, min_bytes=min_bytes, workspace=workspace)
-    search = PassageSearch(Windows(min_bytes, "bytes"), in_shard, shard_bytes, crowd)
     return Spans(search.spans(documents, id_col, text_col), documents, id_col, text_col)
 
 
-def _repeats_in_shard(shard: Shard, min_bytes: int, workspace: Workspace) -> pa.RecordBatch:
-    text = _symbols(shard.texts, workspace)
-    order = suffix_array(text, _FIRST_BYTE + 256, min_bytes, workspace)
-    twins = workspace.zeros(len(text), np.uint8)
-    for part in workspace.blocks(len(text)):
-        same_window = order.shared[part.start : part.stop + 1] >= min_bytes
-        twins[order.positions[part]] = same_window[:-1] | same_window[1:]
+def find_shared_words(
+    documents: DataFrame,
+    min_words: int = 51,
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shard_bytes: int = 2**22,
+    crowd: int = 128,
+    workspace: Workspace = Workspace(),
+) -> Spans:
+    """The spans covered by `min_words` consecutive words that another document has too.
 
-    copies = shard.passages["copies"].to_numpy()
-    windows = shard.ends - shard.starts - min_bytes + 1
+    A length in bytes spares passages of short words, and those that were spaced anew. Here words
+    are parted by ASCII white space and compared as they are. Every copy is covered, the first too,
+    but a repeat within one document is none. All else is as in `find_repeated_bytes`.
+    """
+    search = _search(Windows(min_words, "words"), True, shard_bytes, crowd, workspace)
+    documents = one_row_per_id(documents, id_col)
+    return Spans(search.spans(documents, id_col, text_col), documents, id_col, text_col)
+
+
+def _search(
+    windows: Windows, only_across: bool, shard_bytes: int, crowd: int, workspace: Workspace
+) -> PassageSearch:
+    if windows.width > LONGEST_CAP:
+        raise ValueError(f"a window can have {LONGEST_CAP} {windows.unit} at most")
+    in_shard = partial(_repeats, width=windows.width, only_across=only_across, workspace=workspace)
+    return PassageSearch(windows, in_shard, shard_bytes, crowd)
+
+
+def _repeats(shard: Shard, width: int, only_across: bool, workspace: Workspace) -> pa.RecordBatch:
+    """The spans of the windows that have two holders: two places, or two documents."""
+    classes, count = _classes_of_equal_windows(shard.texts, width, workspace)
+    copies, first_doc, last_doc = (
+        shard.passages[name].to_numpy() for name in ("copies", "first_doc", "last_doc")
+    )
+    # A suffix stands for every copy of its passage.
+    held_twice = last_doc > first_doc if only_across else copies > 1
     closed_before = np.searchsorted(shard.texts.offsets, shard.starts, side="right") - 1
+    sizes = shard.ends - shard.starts - width + 1
+
+    def windows() -> Iterator[tuple[np.ndarray, ...]]:
+        """Block by block: each window's passage, its start, its class and its holder."""
+        for part in slices_of_weight(offsets_of(sizes), workspace.block):
+            rows, step = enumerate_pieces(sizes[part])
+            rows += part.start
+            starts = shard.starts[rows] + step
+            holders = first_doc[rows] if only_across else starts
+            yield rows, starts, classes[starts + closed_before[rows]], holders
+
+    some_holder, is_repeated = workspace.zeros(count, np.int64), workspace.zeros(count, bool)
+    for _, _, own, holders in windows():
+        some_holder[own] = holders
+    for rows, _, own, holders in windows():
+        is_repeated[own[held_twice[rows] | (holders != some_holder[own])]] = True
     found = []
-    for part in slices_of_weight(offsets_of(windows), workspace.block):
-        rows, step = enumerate_pieces(windows[part])
-        rows += part.start
-        starts = shard.starts[rows] + step
-        # A suffix stands for every copy of its passage.
-        repeated = copies[rows] + twins[starts + closed_before[rows]] > 1
+    for rows, starts, own, _ in windows():
+        repeated = is_repeated[own]
         edges = run_offsets(repeated, rows)
         first, last = (edge[repeated[edges[:-1]]] for edge in (edges[:-1], edges[1:] - 1))
-        found.append(shard.spans(rows[first], starts[first], starts[last] + min_bytes))
+        found.append(shard.spans(rows[first], starts[first], starts[last] + width))
     return pa.concat_batches(found)
 
 
-def _symbols(texts: Texts, workspace: Workspace) -> np.ndarray:
-    symbols = workspace.zeros(len(texts.data) + len(texts.offsets), np.uint16)
+def _classes_of_equal_windows(
+    texts: Texts, width: int, workspace: Workspace
+) -> tuple[np.ndarray, int]:
+    """A number for each suffix that those which start alike share, and the count of numbers."""
+    alphabet = _FIRST_SYMBOL + int(texts.data.max()) + 1
+    text = _closed(texts, np.min_scalar_type(alphabet), workspace)
+    order = suffix_array(text, alphabet, width, workspace)
+    classes, count = workspace.zeros(len(text), order.positions.dtype), 0
+    for part in workspace.blocks(len(text)):
+        opened = count + np.cumsum(order.shared[part] < width)
+        classes[order.positions[part]], count = opened - 1, int(opened[-1])
+    return classes, count
+
+
+def _closed(texts: Texts, dtype: np.dtype, workspace: Workspace) -> np.ndarray:
+    symbols = workspace.zeros(len(texts.data) + len(texts.offsets), dtype)
     for part in slices_of_weight(texts.offsets, workspace.block):
         start, *ends = texts.offsets[part.start : part.stop + 1]
-        some = texts.data[start : ends[-1]].astype(np.uint16) + _FIRST_BYTE
+        some = texts.data[start : ends[-1]].astype(dtype) + _FIRST_SYMBOL
         closed = np.insert(some, ends - start, _TEXT_END)
         symbols[start + part.start : ends[-1] + part.stop] = closed
     return symbols

@@ -14,7 +14,7 @@ from earnlens.llm.batches import Texts
 from earnlens.llm.fm_index import sort_suffixes
 from earnlens.llm.induced_sort import suffix_array
 from earnlens.llm.spill import Workspace
-from earnlens.llm.suffix_dedup import find_repeated_bytes
+from earnlens.llm.suffix_dedup import find_repeated_bytes, find_shared_words
 from earnlens.llm.windows import Windows
 from tests.llm import corpus
 from tests.support import data_folder, rows
@@ -81,6 +81,9 @@ def test_query_matches_counting_every_window(spark):
         for n, mask in sorted(corpus.repeated_byte_masks(texts, 400).items())
         for kept in [corpus.unmasked(texts[n], mask)]
     ]
+    left = corpus.unshared_words(texts, 51)
+    wanted = [(n, *row, len(corpus.words_of(texts[n])) - len(left[n])) for n, *row in wanted]
+    assert any(n_words and not n_removed for _, _, n_removed, *_, n_words in wanted)
     assert rows(queries.repeated_bytes(spark, data_folder("sf0.01"))) == wanted
 
 
@@ -129,3 +132,27 @@ def test_removal_keeps_the_columns_and_cuts_no_character_in_two(spark):
 @pytest.mark.parametrize("texts", [{}, {1: "short"}])
 def test_a_table_without_any_window(spark, texts):
     assert_cut_as_by_brute_force(find_repeated_bytes(corpus.documents(spark, texts)), texts, 400)
+
+
+def test_crowded_keys_and_tiny_shards_lose_no_shared_words(spark):
+    draw = random.Random(2)
+    words = [word + space for word in ("a", "bb", "ç") for space in (" ", "\n\t")]
+    texts = {n: "".join(draw.choices(words, k=n % 30)) for n in range(-40, 40)}
+    spans = find_shared_words(
+        corpus.documents(spark, texts), 7, shard_bytes=3000, crowd=8, workspace=Workspace(64)
+    )
+    assert corpus.words_left(spans.cut()) == corpus.unshared_words(texts, 7)
+
+
+def test_shared_words_at_the_limit_among_odd_rows(spark):
+    run, own = [f"w{n}" for n in range(51)], corpus.prose(9, 60)
+    texts = corpus.odd_texts() | {
+        10: " ".join(["before", *run]),
+        11: "\r\n".join([*run, "after"]),
+        12: " ".join(run[:50]),
+        13: f"{own} {own}",
+    }
+    spans = find_shared_words(corpus.untidy_documents(spark, texts))
+    assert corpus.words_left(spans.cut()) == corpus.unshared_words(texts, 51)
+    covered = dict(rows(spans.coverage(), "doc_id", "covered"))
+    assert covered == {3: 120, 6: 120, 2**40: 120, 10: 51, 11: 51}
