@@ -56,11 +56,16 @@ class Windows:
         return Texts(np.fromiter(hashes, np.uint64).take(words.values.indices), words.offsets)
 
     def numbered(self, texts: Texts) -> Texts:
-        """The texts as small symbols that never collide: bytes, or a number for each word."""
+        """The texts as small symbols that never collide: bytes, or a number for each word.
+
+        Words are not numbered as they come. New ones would then form long rising runs, through
+        which induced sorting can only advance a suffix at a time.
+        """
         if self.unit == "bytes":
             return texts
         words = Words.of(texts)
-        return Texts(words.values.indices.to_numpy(), words.offsets)
+        numbers = np.random.default_rng(0).permutation(len(words.values.dictionary))
+        return Texts(numbers.astype(np.int32).take(words.values.indices), words.offsets)
 
     def passages(self, hashed: Texts, spread: int) -> Passages:
         """Every window of the `hashed` texts lies in one of these, and none has over `spread`."""
