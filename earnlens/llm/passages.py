@@ -15,6 +15,7 @@ bring equal windows together (see `windows`), and shards are made of whole keys:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -38,8 +39,6 @@ _PLACE = (
     "repeats boolean"
 )
 
-# Each further cut of crowded passages divides the spread by this.
-_NARROWING = 16
 # Repeated keys are noticed before the shuffle within this much text, or less if it is cut finer.
 _COMBINED_BYTES = 2**23
 # The keys that first occur within this many window widths of one text stay together.
@@ -116,7 +115,7 @@ class PassageSearch:
             passages = checkpoint(_with_data(passages, texts, windows))
             again = passages.where(F.col("region").isNull())
             again = checkpoint(again.select(F.struct(*_DIGEST).alias("id"), "data", *_WEIGHTS))
-            finer = self._spans(again, max(1, spread // _NARROWING))
+            finer = self._spans(again, _finer_spread(spread, windows.width))
             found = self._search_shards(passages.where(F.col("region").isNotNull()))
             found = found.unionByName(_merged(finer.select("id.*", *finer.columns[1:])))
 
@@ -156,6 +155,16 @@ class PassageSearch:
         return by_region.mapInArrow(search_all, schema)
 
 
+def _finer_spread(spread: int, width: int) -> int:
+    """The spread at which crowded passages are cut again.
+
+    An edit of a common passage lies in `width` windows. A spread of `s` cuts them into
+    `2 * width / s` places and leaves about `s` crowded, to be cut one by one. The sum is minimised.
+    """
+    best = math.isqrt(2 * width)
+    return best if 2 * best <= spread else 1
+
+
 def _places(texts: pa.RecordBatch, windows: Windows, spread: int) -> pa.RecordBatch:
     """Where the passages of `texts` lie, and whether their key is already known to repeat."""
     pieces = []
