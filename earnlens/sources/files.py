@@ -38,8 +38,10 @@ class Folder:
 
     def matching(self, pattern: str) -> list[str]:
         """The names that match a pattern such as `data/period=*/*`."""
-        entries = self._system.globStatus(self._at(pattern)) or ()
-        return [entry.getPath().toString().removeprefix(f"{self.path}/") for entry in entries]
+        if any(wildcard in self.path for wildcard in "*?[]{}\\"):
+            raise WrongFolderError(f"{self.path} would be taken for a pattern; choose another name")
+        entries, depth = self._system.globStatus(self._at(pattern)) or (), pattern.count("/") + 1
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in entries]
 
     def usage(self) -> Usage:
         if not self.exists():

@@ -234,6 +234,8 @@ class KeyedTable(_Table):
 
     def _draft(self, cells: set[Cell], gather: Callable[[DataFrame], DataFrame]) -> Draft:
         base = self.marker()
+        if base.filing != self.layout.filing:
+            raise ConcurrentWriteError(f"another job has just created {self.path} differently")
         edition = f"{base.number + 1}_{uuid4().hex[:8]}"
         gathered = gather(self._scan(base.folders(cells)))
         self._writer(gathered).parquet(f"{self.path}/data/edition={edition}")

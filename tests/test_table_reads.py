@@ -144,7 +144,8 @@ def test_ranges_are_exact_in_python_and_in_sql(spark, published):
         assert keyed(table.read_range(ticker, first, last)) == wanted
         bounds = {"ticker = ?": ticker, "date >= ?": first, "date <= ?": last}
         given = {test: value for test, value in bounds.items() if value is not None}
-        in_sql = spark.sql(f"FROM {name} WHERE {' AND '.join(given) or 'true'}", [*given.values()])
+        conditions = " AND ".join(["true", *given])
+        in_sql = spark.sql(f"SELECT * FROM {name} WHERE {conditions}", [*given.values()])
         assert keyed(in_sql) == wanted and in_sql.dtypes == table.read().dtypes
     assert keyed(table.read_range(["a", "T1"])) == [row for row in HELD if row[0] in ("a", "T1")]
     assert keyed(table.read_range([])) == []

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from earnlens.errors import ConcurrentWriteError
+from earnlens.errors import ConcurrentWriteError, WrongFolderError
 from earnlens.jobs import updates
 from earnlens.sources import keyed_table
 from earnlens.sources.files import Folder
@@ -77,6 +77,15 @@ def test_a_draft_is_refused_however_many_writes_overtook_it(spark, tmp_path):
     assert table.notes() == {"value": 3} and table.read().isEmpty()
 
 
+def test_no_write_goes_where_readers_would_not_find_it(spark, tmp_path):
+    with pytest.raises(WrongFolderError, match="pattern"):
+        numbers(spark, tmp_path / "[live]")
+    opened_early = numbers(spark, tmp_path, buckets=9)
+    numbers(spark, tmp_path).upsert(valued(spark, 1, 3))
+    with pytest.raises(ConcurrentWriteError):
+        opened_early.upsert(valued(spark, 2, 3))
+
+
 def test_expiry_keeps_the_size_level_and_spares_what_others_wrote(spark, tmp_path):
     numbers(spark, tmp_path).upsert(valued(spark, 0, 100))
     inherited = entries(tmp_path / "data")
