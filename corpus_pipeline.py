@@ -6,7 +6,8 @@ Each stage is a function of a session, the documents that the stage before it ke
 of input tables. All but the last return the columns that they were given.
 
 A null text is taken as empty. A row without a `doc_id` leaves at the exact dedup, where rows that
-share one become one. An empty table passes through every stage and gives no sequences.
+share one become one. An empty table passes through every stage and gives no sequences. Every stage
+reads whole texts, however long, and other columns pass through whatever they are called.
 """
 
 from __future__ import annotations
@@ -19,40 +20,58 @@ from pyspark.sql import functions as F
 from earnlens.llm import packing, recipe
 from earnlens.llm.exact_dedup import drop_exact_duplicates
 from earnlens.llm.simhash import drop_near_duplicates
-from earnlens.llm.suffix_dedup import find_repeated_bytes
+from earnlens.llm.suffix_dedup import find_repeated_bytes, find_shared_words
 from earnlens.llm.toxicity import drop_toxic
 from earnlens.llm.toxicity_fit import fit_toxicity
 from earnlens.session import build_session, scratch_folder
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents, and drop the toxic ones. An empty text has no evidence."""
+    """Learn from the labelled documents, and drop the toxic ones.
+
+    A null or empty text has no evidence and stays. A toxic passage is not drowned by a very long
+    text around it. Repeated rows share their fate, and a score right at the threshold is toxic.
+    """
     model = fit_toxicity(docs, recipe.training_labels(spark, sf_dir))
     return drop_toxic(docs, model, recipe.TOXIC_SCORE)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the largest id of each text. Null and empty texts are one text."""
+    """Keep the largest id of each text.
+
+    Null and empty texts are one text. Very long ones are compared to their last byte.
+    """
     return drop_exact_duplicates(docs, keep=recipe.KEPT_COPY)
 
 
 def simhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates. Texts without words are one group."""
+    """Keep the smallest id of each group of near duplicates.
+
+    Texts without words, null ones too, are one group. Every shingle of a very long text counts.
+    """
     return drop_near_duplicates(
         docs, shingle_words=recipe.SHINGLE_WORDS, max_distance=recipe.MAX_BIT_DISTANCE
     )
 
 
 def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long repeats out of the texts, and count `n_chars` anew. An emptied document stays."""
-    cleaned = find_repeated_bytes(docs, recipe.MIN_REPEAT_BYTES).remove()
+    """Cut out every copy of a long byte string, and of a long run of words that documents share.
+
+    Both are judged on the stage's input, anywhere in a text of any length. `n_chars` is counted
+    anew. An emptied document stays, and a null text stays null.
+    """
+    repeats = find_repeated_bytes(docs, recipe.MIN_REPEAT_BYTES)
+    cleaned = repeats.union(find_shared_words(docs, recipe.MIN_SHARED_WORDS)).remove()
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, with its token `ids` and its place. An empty text is the end id alone."""
+    """One row per piece, with its token `ids` and its place.
+
+    A null or empty text is the end id alone, and a very long one is cut into full pieces.
+    """
     pieces = packing.cut_pieces(docs, recipe.vocabulary(), recipe.SEQUENCE_TOKENS, recipe.END_ID)
     return packing.pack_pieces(pieces, recipe.SEQUENCE_TOKENS)
 
