@@ -9,6 +9,7 @@ from tests.llm import corpus
 from tests.support import rows
 
 SHARED = corpus.prose(999, 100)
+SHORT_WORDS = [f"x{n}" for n in range(55)]
 CLEAN = {n: corpus.prose(n, 60) for n in range(200)}
 TOXIC = {n: f"{corpus.prose(n, 60)} zorblat" for n in range(200, 230)}
 PLANTED = {
@@ -18,13 +19,14 @@ PLANTED = {
     303: f"second({SHARED}){corpus.prose(303, 900)}",
     304: None,
     305: "",
+    306: " ".join([corpus.prose(306, 300), *SHORT_WORDS, "this"]),
+    307: "\n".join([corpus.prose(307, 150_000), *SHORT_WORDS, "that"]),
 }
 
 
 def write_inputs(folder, pairs):
-    schema = pa.schema(
-        {"doc_id": pa.int64(), "text": pa.string(), "n_chars": pa.int64(), "spans": pa.string()}
-    )
+    own = {"doc_id": pa.int64(), "text": pa.string(), "n_chars": pa.int64()}
+    schema = pa.schema(own | dict.fromkeys(corpus.CLASHING, pa.string()))
     records = [{"doc_id": n, "text": text, "n_chars": len(text or "")} for n, text in pairs]
     pq.write_table(pa.Table.from_pylist(records, schema), folder / "documents.parquet")
     labels = {"doc_id": [*CLEAN, *TOXIC], "toxic": [0] * len(CLEAN) + [1] * len(TOXIC)}
@@ -52,11 +54,14 @@ def test_each_stage_drops_its_own_kind_and_keeps_the_columns(after):
     assert all(docs.dtypes == after["input"].dtypes for docs in stages)
 
 
-def test_only_the_shared_passage_is_cut(after):
-    before = rows(after["simhash_dedup"], "doc_id", "text")
-    rest = [(doc_id, text.replace(SHARED, "")) for doc_id, text in before]
+def test_only_the_shared_passages_are_cut(after):
+    before = rest = rows(after["simhash_dedup"], "doc_id", "text")
+    for passage in (SHARED, " ".join(SHORT_WORDS), "\n".join(SHORT_WORDS)):
+        rest = [(doc_id, text.replace(passage, "")) for doc_id, text in rest]
+    assert len(" ".join(SHORT_WORDS)) < 400
+    assert [doc_id for doc_id, _ in sorted(set(before) - set(rest))] == [302, 303, 306, 307]
     found = rows(after["suffix_array_dedup"], "doc_id", "text", "n_chars")
-    assert found == [(doc_id, text, len(text)) for doc_id, text in rest] and rest != before
+    assert found == [(doc_id, text, len(text)) for doc_id, text in rest]
 
 
 def test_what_is_left_is_packed_whole(after):
