@@ -51,8 +51,8 @@ def find_near_duplicate_vectors(
     what one task compares of a crowded cell, and has no effect on the result.
 
     A vector links with nothing if it is null, empty or zero, or holds a null, NaN or infinity.
-    Vectors of different lengths never link. A repeated id counts once, and a row without an id is
-    left out.
+    Vectors of different lengths never link. A repeated id counts once, a row without an id is left
+    out, and no other column is read, whatever it is called. An empty table gives no rows.
     """
     if not (0 < min_cosine <= 1 and 0 < recall < 1):
         raise ValueError("min_cosine must lie in (0, 1] and recall in (0, 1)")
@@ -64,23 +64,29 @@ def find_near_duplicate_vectors(
 
     cells = max(_FEWEST_CELLS, distinct.count() / _VECTORS_PER_CELL)
     hasher = LatticeHash.tuned(cells, min_cosine, recall, probes, seed)
+    hashed = checkpoint(distinct.withColumn("cells", _cells(hasher)))
 
     def search(table: int) -> DataFrame:
-        sent = _send_to_cells(distinct, hasher, table)
+        """A vector goes to each `bucket` of its cells, and lives in that of `probe` 0."""
+        own = F.slice("cells", table * (1 + probes) + 1, 1 + probes)
+        sent = hashed.select(*distinct.columns, F.posexplode(own).alias("probe", "bucket"))
         compare = partial(_link_tiles, hasher=hasher, table=table, min_cosine=min_cosine)
         return checkpoint(map_tiles(sent, compare, f"{LINKS}, links long", part_rows))
 
     found = reduce(DataFrame.union, map(search, range(hasher.tables)))
     components = connected_components(found.where("parent < node").drop("links"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    labelled = distinct.join(links, "node", "left").join(components, "node", "left")
-    labelled = labelled.select(
-        "vector",
+    # Copies find their representative by a 128-bit digest, so that no vector is shuffled again.
+    digest = [F.xxhash64(F.lit(half), "vector").alias(half) for half in ("high", "low")]
+    labelled = distinct.select("node", "copies", *digest)
+    labelled = labelled.join(links, "node", "left").join(components, "node", "left").select(
+        "high",
+        "low",
         (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component_id", "node").alias("component_id"),
     )
     return (
-        salted_join(usable, labelled, ["vector"], "inner")
+        salted_join(usable.select("id", *digest), labelled, ["high", "low"], "inner")
         .select("id", "n_links", "component_id")
         .union(unusable)
         .withColumn("kept", F.col("id") == F.col("component_id"))
@@ -95,21 +101,22 @@ def _has_direction(vector: Column) -> Column:
     return F.coalesce(complete & (largest > 0) & (largest < math.inf), F.lit(False))
 
 
-def _send_to_cells(distinct: DataFrame, hasher: LatticeHash, table: int) -> DataFrame:
-    """A row for each `bucket` that a vector goes to. It lives in that of `probe` 0."""
+def _cells(hasher: LatticeHash) -> Column:
+    """The keys of the cells that `vector` goes to, table after table."""
 
     @F.arrow_udf("array<long>")
     def cells(lists: pa.Array) -> pa.Array:
         lengths = lists.value_lengths().to_numpy()
-        keys = np.empty((len(lists), 1 + hasher.probes), np.int64)
+        keys = np.empty((len(lists), hasher.tables * (1 + hasher.probes)), np.int64)
         for length in np.unique(lengths):
             alike = np.flatnonzero(lengths == length)
             for some in np.array_split(alike, math.ceil(len(alike) / _HASHED_AT_ONCE)):
                 vectors, squares = _matrix(lists.take(some))
-                keys[some] = hasher.cells(vectors / np.sqrt(squares)[:, None], table)
+                directions = vectors / np.sqrt(squares)[:, None]
+                keys[some] = np.hstack([hasher.cells(directions, n) for n in range(hasher.tables)])
         return pa.array(list(keys), pa.list_(pa.int64()))
 
-    return distinct.select("*", F.posexplode(cells("vector")).alias("probe", "bucket"))
+    return cells("vector")
 
 
 def _matrix(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
