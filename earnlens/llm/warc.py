@@ -11,14 +11,12 @@ Paths are opened with pyarrow, so they can be local or in any store that it supp
 
 from __future__ import annotations
 
-import io
 import logging
 import operator
-import os
 import posixpath
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -30,7 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from earnlens.llm import warc_records
+from earnlens.llm import warc_files, warc_records
+from earnlens.llm.warc_files import BUFFER_BYTES, absolute
 from earnlens.llm.warc_records import BLANK_LINE, BadArchive, Record
 
 HEADER_OF_COLUMN = {
@@ -54,7 +53,6 @@ COLUMN_TYPES = dict.fromkeys(HEADER_OF_COLUMN, "string") | {
 
 _REQUIRED = ("record_type", "record_id", "date")
 _BATCH_BYTES = 2**22
-_BUFFER_BYTES = 2**18
 # Opening a file is taken to cost as much as reading this much of it.
 _OPEN_COST = 2**20
 
@@ -103,9 +101,10 @@ def read(
 class WarcSource(source.DataSource):
     """A schema given to the reader picks among `COLUMN_TYPES`; a writer takes any of them too.
 
-    Options for reading: `splitBytes` per task, and `ignoreCorruptFiles`, which keeps the records
-    before the damage instead of failing. For writing: `compressionLevel` (0 for plain files), and
-    `splitBytes` between the offsets at which a file may later be split.
+    Options for reading: `splitBytes` per task, the `index` that `warc_files.index_files` has made
+    of other writers' files, and `ignoreCorruptFiles`, which keeps the records before the damage
+    instead of failing. For writing: `compressionLevel` (0 for plain files), and `splitBytes`
+    between the offsets at which a file may later be split.
 
     Predicates are pushed down with the option `pushDown`, which `read` sets. It is off otherwise,
     because Spark 4.1 keeps one reader per `load`: a frame that is filtered in two ways would get
@@ -137,8 +136,8 @@ class FileRange(NamedTuple):
 
 class WarcReader(source.DataSourceReader):
     def __init__(self, options: Mapping[str, str], schema: StructType):
-        self._location, self._schema = _absolute(options["path"]), to_arrow_schema(schema)
-        self._split_bytes = int(options.get("splitBytes", 2**25))
+        self._location, self._schema = absolute(options["path"]), to_arrow_schema(schema)
+        self._split_bytes, self._index = int(options.get("splitBytes", 2**25)), options.get("index")
         self._lenient = options.get("ignoreCorruptFiles", "false").lower() == "true"
         self._push_down = options.get("pushDown", "false").lower() == "true"
         self._tests: list[Callable[[dict[str, str]], bool]] = []
@@ -151,21 +150,24 @@ class WarcReader(source.DataSourceReader):
                 yield condition
 
     def partitions(self) -> list[source.InputPartition]:
-        """Small files share a task. A large one is split where its writer noted record starts.
-
-        Searching for a record start would be unsafe, because a payload can itself be an archive.
-        """
+        """Small files share a task. A large one is split where records are known to start."""
         system, root = fs.FileSystem.from_uri(self._location)
+        indexed = warc_files.indexed_cuts(self._index) if self._index else {}
         tasks, size = [[]], 0
-        for file in _archives(system, root):
-            large = file.size > self._split_bytes
-            cuts = [0, *(_split_offsets(system, file.path) if large else ())]
-            for start, end in zip(cuts, [*cuts[1:], file.size]):
+        for archive in warc_files.archives(system, root):
+            cuts = []
+            if archive.size > self._split_bytes:
+                known = map(int, indexed.get(archive, ()))
+                cuts = list(known) or warc_files.noted_cuts(system, archive)
+            for start, end in pairwise([0, *cuts, archive.size]):
                 if tasks[-1] and size + end - start > self._split_bytes:
                     tasks.append([])
                     size = 0
-                tasks[-1].append(FileRange(file.path, start, end))
                 size += end - start + _OPEN_COST * (start == 0)
+                if start and tasks[-1]:
+                    tasks[-1][-1] = tasks[-1][-1]._replace(end=end)
+                else:
+                    tasks[-1].append(FileRange(archive.file, start, end))
         return [source.InputPartition(ranges) for ranges in tasks]
 
     def read(self, partition: source.InputPartition) -> Iterator[pa.RecordBatch]:
@@ -186,7 +188,7 @@ class WarcReader(source.DataSourceReader):
             return all(test(headers) for test in self._tests)
 
         blocks = not {"http_head", "payload"}.isdisjoint(self._schema.names)
-        with io.BufferedReader(system.open_input_file(piece.path), _BUFFER_BYTES) as file:
+        with warc_files.open_archive(system, piece.path) as file:
             try:
                 yield from warc_records.read_records(file, piece.start, piece.end, wanted, blocks)
             except BadArchive as error:
@@ -204,7 +206,7 @@ class WarcWriter(source.DataSourceArrowWriter):
     """Each task writes one hidden file. It gets its name only when the whole job has succeeded."""
 
     def __init__(self, options: Mapping[str, str]):
-        self._location = _absolute(options["path"])
+        self._location = absolute(options["path"])
         self._level = int(options.get("compressionLevel", 4))
         self._split_bytes = int(options.get("splitBytes", 2**22))
 
@@ -215,7 +217,7 @@ class WarcWriter(source.DataSourceArrowWriter):
         system, folder = self._folder()
         name = f"part-{uuid4().hex}.warc" + ".gz" * bool(self._level)
         cuts, size = [0], 0
-        with system.open_output_stream(_draft(folder, name), None, _BUFFER_BYTES) as file:
+        with system.open_output_stream(_draft(folder, name), None, BUFFER_BYTES) as file:
             for record in chain([first], records):
                 if size - cuts[-1] >= self._split_bytes:
                     cuts.append(size)
@@ -254,29 +256,10 @@ def _checked(schema: StructType) -> StructType:
     return schema
 
 
-def _absolute(path: str) -> str:
-    return path if ":/" in path else os.path.abspath(path)
-
-
 def _draft(folder: str, name: str) -> str:
     return posixpath.join(folder, f".{name}.draft")
 
 
-def _archives(system: fs.FileSystem, root: str) -> list[fs.FileInfo]:
-    if (info := system.get_file_info(root)).is_file:
-        return [info]
-    entries = system.get_file_info(fs.FileSelector(root, recursive=True))
-    files = (file for file in entries if file.is_file and file.path.endswith((".warc", ".warc.gz")))
-    return sorted(files, key=lambda file: file.path)
-
-
-def _split_offsets(system: fs.FileSystem, path: str) -> list[int]:
-    if not system.get_file_info(f"{path}.splits").is_file:
-        return []
-    with system.open_input_file(f"{path}.splits") as file:
-        return [int(line) for line in file.read().split()]
-
-
 def _header_value(headers: dict[str, str], column: str) -> str | int | None:
     value = headers.get(HEADER_OF_COLUMN[column].lower())
     return int(value) if column == "content_length" else value

@@ -60,8 +60,7 @@ def read_records(
     A block that is not returned is stepped over. Only where a gzip member does not state its size
     must it be inflated to find its end.
     """
-    file.seek(start)
-    stream = (_Gzip if file.read(2) == _GZIP_MAGIC else _Plain)(file, start, end)
+    stream = _stream(file, start, end)
     while head := stream.read_head():
         headers = _parse_headers(head)
         size, keep = int(headers["content-length"]), wanted(headers)
@@ -76,6 +75,20 @@ def read_records(
                 yield Record(headers, None)
 
 
+def record_starts(file: BinaryIO, size: int) -> Iterator[int | None]:
+    """For each whole record, the offset from which it can be read; None inside a gzip member."""
+    stream, start = _stream(file, 0, size), 0
+    while head := stream.read_head():
+        stream.skip(int(_parse_headers(head)["content-length"]) + len(BLANK_LINE))
+        yield start
+        start = stream.entry_point()
+
+
+def _stream(file: BinaryIO, start: int, end: int) -> _Plain:
+    file.seek(start)
+    return (_Gzip if file.read(2) == _GZIP_MAGIC else _Plain)(file, start, end)
+
+
 def _parse_headers(head: bytes) -> dict[str, str]:
     version, *lines = _FOLD.sub(" ", head.decode(errors="replace").strip("\r\n")).split("\r\n")
     headers: dict[str, str] = {}
@@ -124,6 +137,10 @@ class _Plain:
                 raise BadArchive("the file ends within a record")
         del self._buffer[:size]
 
+    def entry_point(self) -> int | None:
+        """The offset of the next unread byte, if another reader could start there."""
+        return self._position - len(self._buffer)
+
     def _fill(self, size: int) -> bool:
         """Add up to `size` bytes to the buffer, unless the range has ended."""
         data = self._peek(size)
@@ -147,6 +164,11 @@ class _Gzip(_Plain):
 
     _inflater = None
 
+    def entry_point(self) -> int | None:
+        while not (self._buffer or self._inflater is None or self._inflater.eof):
+            self._fill(_CHUNK)
+        return None if self._buffer else self._position
+
     def _fill(self, size: int) -> bool:
         data = self._peek(size + _SIZED_HEADER_BYTES)
         if self._inflater is None or self._inflater.eof:
