@@ -17,11 +17,12 @@ FROM (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS ag
 WHERE age = 1
 """
 
+_CHANGE = "CAST(try_divide(100 * (pe_current - pe_1y_ago), pe_1y_ago) AS DECIMAL(14, 2))"
+
 # Written as the number yyyymmdd, the same day a year earlier is 10000 less, and 28 February a
 # year before a leap day is 10001 less. A window finds it with one shuffle; a self-join needs two.
-YEAR_OVER_YEAR_VIEW = """
-SELECT *, CAST(try_divide(100 * (pe_current - pe_1y_ago), pe_1y_ago) AS DECIMAL(14, 2))
-    AS pe_change_pct
+YEAR_OVER_YEAR_VIEW = f"""
+SELECT *, {_CHANGE} AS pe_change_pct
 FROM (
     SELECT ticker, date, close AS price, pe_ratio AS pe_current,
         CASE WHEN day_no % 10000 = 229
@@ -30,7 +31,29 @@ FROM (
             ELSE first(pe_ratio) OVER (PARTITION BY ticker ORDER BY day_no
                 RANGE BETWEEN 10000 PRECEDING AND 10000 PRECEDING)
         END AS pe_1y_ago
-    FROM (SELECT *, year(date) * 10000 + month(date) * 100 + day(date) AS day_no FROM {table})
+    FROM (SELECT *, year(date) * 10000 + month(date) * 100 + day(date) AS day_no FROM {{table}})
+)
+"""
+
+# The same rows for a table that prunes by date. No condition on `date` can pass the window above,
+# but it passes a grouping by date and reaches each scan. So every ratio is sent a year ahead to
+# meet the row there: that of 28 February also to a leap day, and that of a leap day to none.
+YEAR_OVER_YEAR_BY_DATE_VIEW = f"""
+WITH held AS (SELECT ticker, date, close, pe_ratio FROM {{table}}), meeting AS (
+    SELECT ticker, date, true AS is_held, close, pe_ratio, NULL AS earlier FROM held
+    UNION ALL
+    SELECT ticker, add_months(date, 12), false, NULL, NULL, pe_ratio FROM held
+    WHERE day(add_months(date, 12)) = day(date)
+    UNION ALL
+    SELECT ticker, add_months(date, 12) + 1, false, NULL, NULL, pe_ratio FROM held
+    WHERE month(date) = 2 AND day(add_months(date, 12) + 1) = 29
+)
+SELECT *, {_CHANGE} AS pe_change_pct
+FROM (
+    SELECT ticker, date, max(close) AS price, max(pe_ratio) AS pe_current, max(earlier) AS pe_1y_ago
+    FROM meeting
+    GROUP BY ticker, date
+    HAVING bool_or(is_held)
 )
 """
 

@@ -10,7 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from earnlens.errors import EarnlensError
-from earnlens.jobs import catch_up, migrate, refresh, repair, seed, triage, updates
+from earnlens.jobs import catch_up, migrate, refile, refresh, repair, seed, triage, updates
 from earnlens.plans.catalog import NAMED_QUERIES, run_query
 from earnlens.session import build_session
 from earnlens.settings import Run
@@ -93,6 +93,10 @@ def _parser() -> argparse.ArgumentParser:
     add(_export, "--table", "--output")
     add(_triage, "--inputs", "--output")
     add(_superseded, "--table")
+    recut = add(_refile, "--table")
+    recut.add_argument("--grain", **_OPTIONS["--grain"] | {"help": "default: as it is"})
+    recut.add_argument("--buckets", type=_positive, help="default: what the fullest period needs")
+    recut.add_argument("--name", help="the table's name in the catalog, to renew its views")
 
     stream = add(_stream, "--inputs", "--run-time", "--grain", "--buckets", "--expire")
     stream.add_argument("name", choices=_STREAMS)
@@ -111,7 +115,9 @@ def _parser() -> argparse.ArgumentParser:
     read = add(_read, "--table", "--tickers")
     for bound in ("first", "last"):
         read.add_argument(f"--{bound}", type=date.fromisoformat, help=f"the {bound} day to read")
-    for asking in (query, sql, read):
+    newest = add(_newest, "--table", "--tickers")
+    newest.add_argument("count", type=_positive, help="rows of each named ticker, or else in all")
+    for asking in (query, sql, read, newest):
         asking.add_argument("--rows", type=int, default=24, help="how many rows to show")
         asking.add_argument("--output", help="write the whole result as Parquet to this new folder")
     return parser
@@ -196,6 +202,11 @@ def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
         print(path)
 
 
+def _refile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Cut a table that has grown into smaller cells, so that updates and reads touch less of it."""
+    refile.refile(ValuationTable.existing(spark, args.table), args.grain, args.buckets, args.name)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume a stream."""
     landing, path, interval = _landing(spark, args), args.table, args.interval
@@ -243,6 +254,18 @@ def _read(spark: SparkSession, args: argparse.Namespace) -> None:
     _present(rows if args.output else rows.orderBy(rows.date.desc(), "ticker"), args)
 
 
+def _newest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Read the newest rows of some tickers or of the table, without opening older periods."""
+    rows = ValuationTable.existing(spark, args.table).read_newest(args.count, args.tickers)
+    _present(rows if args.output else rows.orderBy(rows.date.desc(), "ticker"), args)
+
+
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f"{text} is not a positive whole number")
+    return int(text)
+
+
 def _present(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)

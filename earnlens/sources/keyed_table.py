@@ -42,12 +42,12 @@ class _Table:
         counts = rows.groupBy(*self.layout.cell_columns().values()).count().collect()
         return {Cell(*cell): count for *cell, count in sorted(counts)}
 
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
+    def _scan(self, folders: Iterable[str], filing: Filing) -> DataFrame:
         """Read cells by their folders. A period with all its buckets is listed as one path."""
         paths = []
         for period, names in groupby(sorted(folders), posixpath.dirname):
             names = list(names)
-            is_whole = len(names) == self.layout.filing.buckets
+            is_whole = len(names) == filing.buckets
             paths += [f"{self.path}/{name}" for name in ([period] if is_whole else names)]
         if not paths:
             return no_rows(self.spark, self.layout.schema)
@@ -73,7 +73,7 @@ class Archive(_Table):
     def read(self, cells: Iterable[Cell] | None = None) -> DataFrame:
         """The rows that these cells, or all, hold by now."""
         names = {f"data/{cell.folder}" for cell in (self.cells() if cells is None else cells)}
-        return self._scan(filter(self.folder.exists, names))
+        return self._scan(filter(self.folder.exists, names), self.layout.filing)
 
     def cells(self) -> list[Cell]:
         return self._cells_under("data")
@@ -131,8 +131,8 @@ class Marker(NamedTuple):
 class KeyedTable(_Table):
     """A table with a unique key, for one writer at a time. It is empty until something is written.
 
-    It keeps the filing with which it was first written. The methods that take `rows` read them more
-    than once, so costly ones are best materialized first.
+    It keeps the filing with which it was first written, until a `refile`. The methods that take
+    `rows` read them more than once, so costly ones are best materialized first.
 
     Replaced cells stay on disk, so a frame from `read` remains good. With `expire`, which suits
     jobs that write again and again, this object deletes the cells that it has itself written, one
@@ -157,7 +157,7 @@ class KeyedTable(_Table):
 
     def read(self, cells: Iterable[Cell] | None = None) -> DataFrame:
         """The rows that these cells, or all, hold at this moment. No other cell is opened."""
-        return self._scan(self.marker().folders(cells))
+        return self._rows(self.marker() if cells is None else self._marker_as_filed(), cells)
 
     def cells(self) -> list[Cell]:
         return sorted(self.marker().editions)
@@ -232,14 +232,35 @@ class KeyedTable(_Table):
 
         return self._draft(set(cells), merged)
 
-    def _draft(self, cells: set[Cell], gather: Callable[[DataFrame], DataFrame]) -> Draft:
-        base = self.marker()
-        if base.filing != self.layout.filing:
-            raise ConcurrentWriteError(f"another job has just created {self.path} differently")
+    def refile(self, filing: Filing) -> None:
+        """Cut all rows into the cells of `filing`, in one shuffle and one write that keeps notes.
+
+        Jobs that opened the table before can still read it, but their writes are refused.
+        """
+        base, layout = self.marker(), replace(self.layout, filing=filing)
+        if filing != base.filing:
+            gathered = _Table(self.spark, self.path, layout)._gathered(self._rows(base))
+            editions = self._write_edition(base, gathered)
+            Draft(self, base, base._replace(filing=filing, editions=editions)).publish()
+        self.layout = layout
+
+    def _rows(self, marker: Marker, cells: Iterable[Cell] | None = None) -> DataFrame:
+        return self._scan(marker.folders(cells), marker.filing)
+
+    def _marker_as_filed(self) -> Marker:
+        """The marker, provided that its cells are still those that `cells_of` names."""
+        if (marker := self.marker()).filing != self.layout.filing:
+            raise ConcurrentWriteError(f"another job has just filed {self.path} differently")
+        return marker
+
+    def _write_edition(self, base: Marker, gathered: DataFrame) -> dict[Cell, str]:
         edition = f"{base.number + 1}_{uuid4().hex[:8]}"
-        gathered = gather(self._scan(base.folders(cells)))
         self._writer(gathered).parquet(f"{self.path}/data/edition={edition}")
-        written = dict.fromkeys(self._cells_under(f"data/edition={edition}"), edition)
+        return dict.fromkeys(self._cells_under(f"data/edition={edition}"), edition)
+
+    def _draft(self, cells: set[Cell], gather: Callable[[DataFrame], DataFrame]) -> Draft:
+        base = self._marker_as_filed()
+        written = self._write_edition(base, gather(self._rows(base, cells)))
         untouched = {cell: name for cell, name in base.editions.items() if cell not in cells}
         if strays := sorted(written.keys() & untouched):
             raise ValueError(f"rows for {strays} would hide those stored there")
@@ -272,7 +293,7 @@ class Draft:
 
     def read(self) -> DataFrame:
         """The table as it would be."""
-        return self.table._scan(self.result.folders())
+        return self.table._rows(self.result)
 
     def publish(self, notes: dict | None = None) -> None:
         """Make the whole write count, together with `notes`. Fails if another came in between."""

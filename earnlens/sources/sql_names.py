@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import SparkSession
 
-from earnlens.analytics.views import SQL_VIEWS
+from earnlens.analytics.views import NEWEST_VIEW, SQL_VIEWS, YEAR_OVER_YEAR_BY_DATE_VIEW
 from earnlens.errors import NameTakenError
 from earnlens.sources.keyed_table import KeyedTable
 from earnlens.sources.landing import no_rows
@@ -22,14 +23,22 @@ _SCHEMA_CELL = "data/edition=0-columns/period=0/bucket=0"
 #
 # The bucket's condition and the join with the calendar hold for every row, and are there to prune.
 # The optimizer turns a user's `ticker = ...` into a constant bucket. It copies any condition on
-# `date` to the calendar, whose remaining periods then prune partitions dynamically.
+# `date` to the calendar, whose remaining periods then prune partitions dynamically. Both would hide
+# rows once the table is filed differently, so the query fails then.
 _CURRENT_ROWS = """
-WITH marker AS (
+WITH newest_file AS (
     SELECT from_json(
         coalesce(max_by(value, _metadata.file_name), raise_error('the marker is gone')),
-        'editions map<string, array<string>>'
-    ).editions AS editions
+        'filing array<string>, editions map<string, array<string>>'
+    ) AS said
     FROM text.`{path}/current` WITH (ignoreMissingFiles = true)
+), marker AS (
+    SELECT if(
+        said.filing = array('{filing.grain}', '{filing.buckets}'),
+        said.editions,
+        raise_error('the table has been refiled; run its setup again to renew this view')
+    ) AS editions
+    FROM newest_file
 ), calendar AS (
     SELECT day, {period_of_day} AS period
     FROM marker
@@ -42,6 +51,10 @@ LEFT SEMI JOIN calendar ON stored.date = calendar.day AND stored.period = calend
 WHERE edition = get(try_element_at((SELECT editions FROM marker), string(period)), bucket)
     AND bucket = {bucket_of_ticker}
 """
+# A marker lists no empty cell, so the newest row lies in its last period.
+_IN_LAST_PERIOD = """
+    AND period = (SELECT array_max(transform(map_keys(editions), p -> int(p))) FROM marker)
+"""
 
 
 def publish_names(table: KeyedTable, name: str, temporary: bool = False) -> None:
@@ -49,7 +62,8 @@ def publish_names(table: KeyedTable, name: str, temporary: bool = False) -> None
 
     They consult the table's marker in every query. So they follow every write, show each either
     whole or not at all, and change nothing. Being views, they cannot be written to. A query for one
-    ticker, or for some dates of `name`, opens only the cells that can hold such rows.
+    ticker, or for some dates of `name` or `<name>_yoy`, opens only the cells that it needs, and
+    `<name>_newest` only the last period. After a `refile` they fail until this is called again.
     """
     spark, filing = table.spark, table.layout.filing
     # Spark may redact a property that holds a path, so a digest stands for it.
@@ -65,6 +79,7 @@ def publish_names(table: KeyedTable, name: str, temporary: bool = False) -> None
 
     rows = _CURRENT_ROWS.format(
         path=table.path.replace("`", "``"),
+        filing=filing,
         columns=", ".join(table.layout.columns.names),
         bucket_of_ticker=filing.bucket_sql("ticker"),
         period_of_day=filing.period_sql("day"),
@@ -72,11 +87,16 @@ def publish_names(table: KeyedTable, name: str, temporary: bool = False) -> None
     )
     lasting = f"VIEW {name} TBLPROPERTIES ('{_SHOWN_TABLE}' = '{identity}')"
     spark.sql(f"CREATE OR REPLACE {f'TEMPORARY VIEW {name}' if temporary else lasting} AS {rows}")
-    register_views(spark, name)
+    pruning = {
+        "newest": NEWEST_VIEW.format(table=f"({rows}{_IN_LAST_PERIOD})"),
+        "yoy": YEAR_OVER_YEAR_BY_DATE_VIEW.format(table=name),
+    }
+    register_views(spark, name, pruning)
 
 
-def register_views(spark: SparkSession, name: str) -> None:
-    """Create or replace each of `SQL_VIEWS` as `<name>_<suffix>`."""
+def register_views(spark: SparkSession, name: str, own: Mapping[str, str] | None = None) -> None:
+    """Create or replace each of `SQL_VIEWS` as `<name>_<suffix>`, by its `own` query if given."""
     kind = "TEMPORARY VIEW" if spark.catalog.getTable(name).isTemporary else "VIEW"
-    for suffix, query in SQL_VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE {kind} {name}_{suffix} AS {query.format(table=name)}")
+    queries = {suffix: query.format(table=name) for suffix, query in SQL_VIEWS.items()}
+    for suffix, query in {**queries, **(own or {})}.items():
+        spark.sql(f"CREATE OR REPLACE {kind} {name}_{suffix} AS {query}")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Collection, Iterator
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from earnlens.errors import ConstraintError, WrongFolderError
 from earnlens.operators import constraints
+from earnlens.operators.selection import newest_rows
 from earnlens.session import materialize
 from earnlens.sources.keyed_table import KeyedTable
 from earnlens.sources.layout import Filing, Layout
@@ -45,21 +47,45 @@ class ValuationTable(KeyedTable):
 
         Only the cells that can hold such rows are listed and opened.
         """
-        filing, wanted = self.layout.filing, F.lit(True)
+        marker, wanted = self.marker(), F.lit(True)
+        filing = marker.filing
         periods = range(filing.period(first or date.min), filing.period(last or date.max) + 1)
         buckets = range(filing.buckets)
         if tickers is not None:
-            tickers = [tickers] if isinstance(tickers, str) else list(tickers)
-            hashed = f"transform(CAST(:tickers AS array<string>), t -> {filing.bucket_sql('t')})"
-            buckets = self.spark.sql(f"SELECT {hashed} FROM VALUES (0)", {"tickers": tickers})
-            buckets, wanted = set(buckets.first()[0]), F.col("ticker").isin(tickers)
+            bucket_of = self._buckets_of(tickers, filing)
+            buckets, wanted = set(bucket_of.values()), F.col("ticker").isin(list(bucket_of))
         if first:
             wanted &= F.col("date") >= first
         if last:
             wanted &= F.col("date") <= last
-        marker = self.marker()
         cells = (c for c in marker.editions if c.period in periods and c.bucket in buckets)
-        return self._scan(marker.folders(cells)).where(wanted)
+        return self._rows(marker, cells).where(wanted)
+
+    def read_newest(self, n: int, tickers: str | Collection[str] | None = None) -> DataFrame:
+        """The `n` newest rows of each of these tickers, or else of the whole table.
+
+        Periods are counted from the newest back, twice as many in each step, and a bucket is opened
+        no further than the step that gave its tickers enough rows. So gaps and delisted tickers are
+        found at any age, and a current ticker costs the same however long its history is.
+        """
+        marker = self.marker()
+        if tickers is None:
+            wanted, group, by = F.lit(True), F.lit("all"), ()
+            sought = {"all": range(marker.filing.buckets)}
+        else:
+            bucket_of = self._buckets_of(tickers, marker.filing)
+            wanted, group, by = F.col("ticker").isin(list(bucket_of)), F.col("ticker"), ["ticker"]
+            sought = {ticker: [bucket] for ticker, bucket in bucket_of.items()}
+
+        needed, found = [], Counter()
+        for periods in _doubling_back({cell.period for cell in marker.editions}):
+            buckets = {bucket for name, own in sought.items() if found[name] < n for bucket in own}
+            if cells := [c for c in marker.editions if c.period in periods and c.bucket in buckets]:
+                counts = self._rows(marker, cells).where(wanted).groupBy(group).count().collect()
+                found.update(dict(counts))
+                needed += cells if counts else []
+        rows = self._rows(marker, needed).where(wanted)
+        return newest_rows(rows, n, by).select(rows.columns)
 
     def load(
         self, rows: DataFrame, run_time: datetime | None = None, notes: dict | None = None
@@ -84,6 +110,12 @@ class ValuationTable(KeyedTable):
         """The reports that `job` keeps about its writes to this table."""
         return Reports(self.spark, f"{self.path}/reports/{job}")
 
+    def _buckets_of(self, tickers: str | Collection[str], filing: Filing) -> dict[str, int]:
+        tickers = [tickers] if isinstance(tickers, str) else list(tickers)
+        hashed = f"transform(CAST(:tickers AS array<string>), t -> {filing.bucket_sql('t')})"
+        buckets = self.spark.sql(f"SELECT {hashed} FROM VALUES (0)", {"tickers": tickers})
+        return dict(zip(tickers, buckets.first()[0]))
+
 
 def read_valuations(
     spark: SparkSession,
@@ -103,3 +135,10 @@ def create_valuation_table(
     table = ValuationTable(spark, path, filing)
     publish_names(table, name)
     return table
+
+
+def _doubling_back(periods: Collection[int]) -> Iterator[set[int]]:
+    """The newest period, then the two before it, then the four before those, and so on."""
+    newest_first = sorted(periods, reverse=True)
+    for step in range(len(periods).bit_length()):
+        yield set(newest_first[2**step - 1 : 2 ** (step + 1) - 1])

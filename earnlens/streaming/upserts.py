@@ -88,8 +88,11 @@ def quarantine(table: ValuationTable) -> Archive:
 
 
 def _winners(table: ValuationTable, tie_break: str) -> KeyedTable:
+    """A side table with the same cells as `table`, also after that has been refiled."""
     layout = replace(_WINNERS, filing=table.layout.filing)
-    return KeyedTable(table.spark, f"{table.path}/winners_by_{tie_break}", layout, table.expire)
+    winners = KeyedTable(table.spark, f"{table.path}/winners_by_{tie_break}", layout, table.expire)
+    winners.refile(layout.filing)
+    return winners
 
 
 def _merge_newest(

@@ -9,6 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
+from earnlens.analytics.views import year_over_year
 from earnlens.errors import WrongFolderError
 from earnlens.jobs import updates
 from earnlens.jobs.migrate import migrate
@@ -176,6 +177,50 @@ def test_a_read_of_some_days_opens_only_their_periods(spark, published, configur
     assert keyed(spark.table(name).where("date = '2023-12-01' AND ticker = 'A'")) == wanted[:1]
 
 
+def test_the_newest_rows_come_from_the_last_period_alone(spark, published):
+    name, table = published(Filing(Grain.MONTH, buckets=2))
+    table.rewrite([c for c in table.cells() if c.period == 202403], lambda held: held.limit(0))
+    spoil_cells_except(table, [cell for cell in table.cells() if cell.period == 202402])
+    assert keyed(spark.table(f"{name}_newest")) == [("A", DAYS[3], 1)]
+    assert keyed(table.read_newest(1)) == [("A", DAYS[3], 1)]
+    assert keyed(table.read_newest(2, "it's")) == [("it's", when, 1) for when in DAYS[2:4]]
+
+
+def test_only_a_ticker_that_lacks_rows_is_sought_further_back(spark, published):
+    _, table = published(Filing(Grain.MONTH, buckets=2))
+    delisted = frame(spark, "stored_valuations", [stored("gone", DAYS[0], 7)])
+    table.draft_by_key(delisted).publish()
+    newest_first = sorted(HELD, key=lambda row: row[1], reverse=True)
+    assert keyed(table.read_newest(40)) == sorted(newest_first[:40])
+    assert keyed(table.read_newest(3, [])) == keyed(table.read_newest(3, "unknown")) == []
+
+    (old,) = table.cells_of(delisted)
+    current = table.read(c for c in table.cells() if c.bucket != old.bucket).first().ticker
+    opened = [c for c in table.cells() if c.bucket == old.bucket or c.period == 202403]
+    spoil_cells_except(table, opened)
+    wanted = sorted([(current, DAYS[-1], 1), ("gone", DAYS[0], 7)])
+    assert keyed(table.read_newest(1, [current, "gone", "gone"])) == wanted
+
+
+def test_yearly_changes_of_some_days_open_their_periods_and_those_a_year_before(spark, tmp_path):
+    name = f"table_{uuid4().hex}"
+    table = migrate(spark, name, str(tmp_path), filing=Filing(Grain.MONTH, buckets=1))
+    assert spark.table(f"{name}_newest").isEmpty()
+    ends = ("02-27", "02-28", "03-01", "03-28", "03-29")
+    days = [f"{year}-{end}" for year in (2021, 2023, 2024, 2025) for end in ends] + ["2024-02-29"]
+    held = [stored("A", when, n + 1) for n, when in enumerate(days)]
+    held += [stored("B", when, (None, 0, -4)[n % 3]) for n, when in enumerate(days) if n % 4 != 3]
+    table.draft_by_key(frame(spark, "stored_valuations", held)).publish()
+    by_window, view = year_over_year(table.read()), f"{name}_yoy"
+    wanted = rows(by_window)
+    assert rows(spark.table(view)) == wanted and spark.table(view).dtypes == by_window.dtypes
+
+    spoil_cells_except(table, [cell for cell in table.cells() if cell.period in (202302, 202402)])
+    found = rows(spark.table(view).where("date BETWEEN '2024-02-01' AND '2024-02-29'"))
+    assert found == [row for row in wanted if f"{row[1]:%Y%m}" == "202402"]
+    assert ("A", day("2024-02-29"), 100, 21, 7, 200) in found
+
+
 def test_replaced_cells_are_not_opened(spark, published):
     name, table = published()
     table.draft_by_key(table.read()).publish()
