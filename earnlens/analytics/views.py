@@ -38,6 +38,7 @@ FROM (
 # The same rows for a table that prunes by date. No condition on `date` can pass the window above,
 # but it passes a grouping by date and reaches each scan. So every ratio is sent a year ahead to
 # meet the row there: that of 28 February also to a leap day, and that of a leap day to none.
+# Without such a condition this takes three scans where the window takes one.
 YEAR_OVER_YEAR_BY_DATE_VIEW = f"""
 WITH held AS (SELECT ticker, date, close, pe_ratio FROM {{table}}), meeting AS (
     SELECT ticker, date, true AS is_held, close, pe_ratio, NULL AS earlier FROM held

@@ -62,8 +62,8 @@ def publish_names(table: KeyedTable, name: str, temporary: bool = False) -> None
 
     They consult the table's marker in every query. So they follow every write, show each either
     whole or not at all, and change nothing. Being views, they cannot be written to. A query for one
-    ticker, or for some dates of `name` or `<name>_yoy`, opens only the cells that it needs, and
-    `<name>_newest` only the last period. After a `refile` they fail until this is called again.
+    ticker, or for some dates of `name` or `<name>_yoy_by_date`, opens only the cells that it needs,
+    and `<name>_newest` only the last period. After a `refile` they fail until this is called again.
     """
     spark, filing = table.spark, table.layout.filing
     # Spark may redact a property that holds a path, so a digest stands for it.
@@ -89,13 +89,13 @@ def publish_names(table: KeyedTable, name: str, temporary: bool = False) -> None
     spark.sql(f"CREATE OR REPLACE {f'TEMPORARY VIEW {name}' if temporary else lasting} AS {rows}")
     pruning = {
         "newest": NEWEST_VIEW.format(table=f"({rows}{_IN_LAST_PERIOD})"),
-        "yoy": YEAR_OVER_YEAR_BY_DATE_VIEW.format(table=name),
+        "yoy_by_date": YEAR_OVER_YEAR_BY_DATE_VIEW.format(table=name),
     }
     register_views(spark, name, pruning)
 
 
 def register_views(spark: SparkSession, name: str, own: Mapping[str, str] | None = None) -> None:
-    """Create or replace each of `SQL_VIEWS` as `<name>_<suffix>`, by its `own` query if given."""
+    """Create or replace `<name>_<suffix>` for `SQL_VIEWS` and for `own` queries, which win."""
     kind = "TEMPORARY VIEW" if spark.catalog.getTable(name).isTemporary else "VIEW"
     queries = {suffix: query.format(table=name) for suffix, query in SQL_VIEWS.items()}
     for suffix, query in {**queries, **(own or {})}.items():

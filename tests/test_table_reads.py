@@ -211,7 +211,7 @@ def test_yearly_changes_of_some_days_open_their_periods_and_those_a_year_before(
     held = [stored("A", when, n + 1) for n, when in enumerate(days)]
     held += [stored("B", when, (None, 0, -4)[n % 3]) for n, when in enumerate(days) if n % 4 != 3]
     table.draft_by_key(frame(spark, "stored_valuations", held)).publish()
-    by_window, view = year_over_year(table.read()), f"{name}_yoy"
+    by_window, view = year_over_year(table.read()), f"{name}_yoy_by_date"
     wanted = rows(by_window)
     assert rows(spark.table(view)) == wanted and spark.table(view).dtypes == by_window.dtypes
 
