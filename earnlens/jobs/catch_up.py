@@ -9,14 +9,17 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earnlens.functions.dates import is_month_start, month_number
 from earnlens.jobs import refresh
 from earnlens.jobs.inputs import RunInputs, require_prices
-from earnlens.operators.constraints import Verdict
+from earnlens.operators.constraints import prepare_for_storage
 from earnlens.operators.prices import in_window
 from earnlens.operators.valuations import enrich_with_ratio, finish_valuations
-from earnlens.session import materialize, side_by_side
+from earnlens.session import in_advance, materialize, side_by_side
 from earnlens.settings import Run
-from earnlens.sources.landing import Landing
+from earnlens.sources.landing import Landing, no_rows
+from earnlens.sources.schemas import DECIMAL_COLUMNS, VALUATION_COLUMNS, VALUATION_KEY
+from earnlens.sources.scratch import kept_in_columns
 from earnlens.sources.valuation_table import ValuationTable
 
 # The refresh is due on the first of every month at this hour, UTC.
@@ -27,6 +30,11 @@ _LOG = (
     "run_ts timestamp, ticker string, status string, inserted bigint, replaced bigint, "
     "ratios_erased bigint, table_rows bigint"
 )
+_LIVE = "ticker string, date date, pe_ratio double, pe_source string"
+_NUMBERS = [*DECIMAL_COLUMNS, "volume"]
+
+# A set of months is held as the bits of one bigint for each span of this many.
+_SPAN_MONTHS = 64
 
 
 def due_runs(first_month: date, now: Run) -> list[Run]:
@@ -53,22 +61,24 @@ def catch_up(
     runs = [run for run in due_runs(first_month, now) if not finished or run.time > finished]
     if not runs:
         return
-    # Prices and history are the same for every run, so they are joined once for all the windows.
+    # Prices and history are the same for every run, so they are valued once for all the windows.
     inputs = RunInputs(landing, replace(now, years=now.day.year - runs[0].first_month.year + 1))
-    history = materialize(inputs.history())
-    recorded = materialize(enrich_with_ratio(inputs.prices(), history))
-    for run in runs:
-        window = require_prices(recorded.where(in_window(run)), run)
-        live = materialize(RunInputs(landing, run).live())
-        built = materialize(finish_valuations(window, live, run.time))
-        checked = refresh.check(run, refresh.Sources(inputs, history, live), built)
-        *_, written = side_by_side(
-            table.spark,
-            partial(refresh.report, table, run, inputs, checked),
-            partial(_publish_log, table, run, checked.verdict, preserve_known),
-            partial(refresh.draft, table, checked, preserve_known),
-        )
-        written.publish({_FINISHED: run.time.isoformat()})
+    with (
+        kept_in_columns(_by_ticker(inputs.history())) as history,
+        kept_in_columns(_recorded(inputs.prices(), history, now)) as recorded,
+        in_advance(
+            table.spark, (partial(_check, inputs, history, recorded, run) for run in runs)
+        ) as checks,
+    ):
+        fallbacks = materialize(inputs.fallback_tickers())
+        for run, checked in zip(runs, checks):
+            *_, written = side_by_side(
+                table.spark,
+                partial(refresh.report, table, run, fallbacks, checked),
+                partial(_publish_log, table, run, checked, preserve_known),
+                partial(refresh.draft, table, checked, preserve_known),
+            )
+            written.publish({_FINISHED: run.time.isoformat()})
 
 
 def run_log(table: ValuationTable) -> DataFrame:
@@ -84,34 +94,74 @@ def _finished_through(table: ValuationTable) -> datetime | None:
     return datetime.fromisoformat(noted) if noted else None
 
 
-def _publish_log(table: ValuationTable, run: Run, verdict: Verdict, preserve_known: bool) -> None:
-    entries = _log_entries(table.read_range(run.tickers), verdict, preserve_known)
+def _by_ticker(series: DataFrame) -> DataFrame:
+    """Put each ticker's months together, so that later work per ticker shuffles only its sums."""
+    return series.hint("rebalance", "ticker").sortWithinPartitions(*VALUATION_KEY)
+
+
+def _recorded(prices: DataFrame, history: DataFrame, now: Run) -> DataFrame:
+    """Each month's row where no live ratio applies: as the table would store it, and `as_built`."""
+    # History compresses so well that Spark would take it for small enough to broadcast.
+    enriched = enrich_with_ratio(prices, history.hint("merge"))
+    built = finish_valuations(enriched, no_rows(prices.sparkSession, _LIVE), now.time)
+    both = _by_ticker(built).withColumn("as_built", F.struct(*_NUMBERS))
+    return prepare_for_storage(both).drop("updated_at")
+
+
+def _check(inputs: RunInputs, history: DataFrame, recorded: DataFrame, run: Run) -> refresh.Checked:
+    """Build and validate the rows of one run. Only its own month differs from the `recorded`."""
+    window = require_prices(recorded.where(in_window(run)), run)
+    stamped = window.withColumn("updated_at", F.lit(run.time))
+    numbers = {name: F.col("as_built")[name] for name in _NUMBERS}
+    unrounded = stamped.withColumns(numbers).select(VALUATION_COLUMNS)
+
+    live = materialize(RunInputs(inputs.landing, run).live())
+    is_current = F.col("date") == run.month
+    current = materialize(finish_valuations(unrounded.where(is_current), live, run.time))
+    built = current.unionByName(unrounded.where(~is_current))
+    prepared = prepare_for_storage(current).unionByName(stamped.where(~is_current).drop("as_built"))
+    return refresh.check(run, refresh.Sources(inputs, history, live), built, prepared)
+
+
+def _publish_log(
+    table: ValuationTable, run: Run, checked: refresh.Checked, preserve_known: bool
+) -> None:
+    entries = _log_entries(table.read_range(run.tickers), checked, preserve_known)
     stamped = entries.select(F.lit(run.time).alias("run_ts"), "*")
     table.reports("catch_up").of_run(run.time).publish({"log": stamped})
 
 
-def _log_entries(stored: DataFrame, verdict: Verdict, preserve_known: bool) -> DataFrame:
-    """What storing the verdict's rows will do to each ticker that the run has priced."""
-    ratio = F.col("pe_ratio")
+def _log_entries(stored: DataFrame, checked: refresh.Checked, preserve_known: bool) -> DataFrame:
+    """What storing the accepted rows will do to each ticker that the run has priced."""
+    # Built rows are dated at a month's start, so a stored row of any other day is never replaced.
+    month = month_number("date")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(month, _SPAN_MONTHS))
+    own = F.when(is_month_start("date"), bit).otherwise(0)
+    place = "ticker", F.floor(month / _SPAN_MONTHS).alias("span")
+    erasing = F.isnull("pe_ratio") & F.lit(not preserve_known)
     parts = [
-        verdict.accepted.select("ticker", F.struct("date", ratio).alias("sent")),
-        verdict.refused.select("ticker", F.lit(True).alias("refused")),
-        stored.select("ticker", F.struct("date", ratio).alias("held")),
+        checked.verdict.accepted.select(*place, own.alias("sent"), erasing.alias("erasing")),
+        checked.tally.where("status = 'refused'").select("ticker", F.lit(True).alias("refused")),
+        stored.select(*place, own.alias("held"), F.isnotnull("pe_ratio").alias("known")),
     ]
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
-    # The calendar bounds a ticker's dates, so one aggregation can compare them without a join.
-    def dates(side: str, condition: Column | bool = True) -> Column:
-        return F.collect_list(F.when(F.lit(condition), F.col(f"{side}.date")))
+    # Unlike lists of dates, bits have a fixed width, so Spark aggregates by hashing, with no sort.
+    def months(side: str, condition: Column | bool = True) -> Column:
+        return F.zeroifnull(F.bit_or(F.when(F.lit(condition), F.col(side))))
 
-    sent, blank = F.count("sent"), F.isnull("sent.pe_ratio") & F.lit(not preserve_known)
-    replaced = F.size(F.array_intersect(dates("sent"), dates("held"))).cast("bigint")
-    erased = F.array_intersect(dates("sent", blank), dates("held", F.isnotnull("held.pe_ratio")))
-    counts = rows.groupBy("ticker").agg(
-        F.when(sent > 0, "written").when(F.count("refused") > 0, "refused").alias("status"),
+    erased = months("sent", F.col("erasing")).bitwiseAND(months("held", F.col("known")))
+    spans = rows.groupBy("ticker", "span").agg(
+        *(F.count(side).alias(f"{side}_rows") for side in ("sent", "refused", "held")),
+        F.bit_count(months("sent").bitwiseAND(months("held"))).alias("replaced_rows"),
+        F.bit_count(erased).alias("erased_rows"),
+    )
+    sent, replaced = F.sum("sent_rows"), F.sum("replaced_rows")
+    counts = spans.groupBy("ticker").agg(
+        F.when(sent > 0, "written").when(F.sum("refused_rows") > 0, "refused").alias("status"),
         (sent - replaced).alias("inserted"),
         replaced.alias("replaced"),
-        F.size(erased).cast("bigint").alias("ratios_erased"),
-        (F.count("held") + sent - replaced).alias("table_rows"),
+        F.sum("erased_rows").alias("ratios_erased"),
+        (F.sum("held_rows") + sent - replaced).alias("table_rows"),
     )
     return counts.where(F.isnotnull("status"))

@@ -10,6 +10,7 @@ from earnlens.jobs import catch_up
 from earnlens.jobs.inputs import RunInputs
 from earnlens.jobs.refresh import backfill, dry_run, refresh
 from earnlens.operators import coverage
+from earnlens.session import materialize, shared_folder
 from earnlens.settings import DEFAULT_RUN, Run
 from earnlens.sources.landing import Landing
 from earnlens.sources.layout import BY_MONTH
@@ -24,6 +25,7 @@ from tests.support import (
     files_by_cell,
     frame,
     land,
+    local_path,
     response,
     rows,
     spoil_cells_except,
@@ -264,3 +266,63 @@ def test_catching_up_one_ticker_opens_only_its_bucket(spark, landing, tmp_path):
     spoil_cells_except(target, target.cells_of(target.read_range("A")))
     catch_up.catch_up(landing, target, day("2024-03-01"), Run(RUN.time, tickers=("A",)))
     assert rows(catch_up.run_log(target), "ticker", "replaced", "table_rows") == [("A", 1, 8)]
+
+
+def test_missed_runs_copy_only_their_own_month(spark, tmp_path, monkeypatch):
+    land(tmp_path, "raw_bars", [bar(n, "A", f"2023-{n:02d}-01") for n in range(1, 13)])
+    target, copied = ValuationTable(spark, str(tmp_path / "table")), []
+    monkeypatch.setattr(
+        catch_up, "materialize", lambda some: copied.append(some.count()) or materialize(some)
+    )
+    missed = day("2023-11-01"), Run(utc("2023-12-20"))
+    catch_up.catch_up(Landing(spark, str(tmp_path)), target, *missed)
+    assert rows(catch_up.run_log(target), "table_rows", "replaced") == [(11, 0), (12, 11)]
+    assert max(copied) == 1
+    assert not list(local_path(shared_folder(spark)).glob("earnlens/columns-*"))
+
+
+def test_a_missed_run_leaves_the_rows_and_reports_of_a_refresh(spark, landing, tmp_path):
+    late, timely = (ValuationTable(spark, str(tmp_path / name)) for name in ("late", "timely"))
+    catch_up.catch_up(landing, late, day("2024-03-01"), RUN)
+    refresh(landing, timely, Run(utc("2024-03-01T06:00")))
+    assert rows(late.read()) == rows(timely.read())
+    names = "run", "coverage", "missing_ratios", "newest_rows", "fallback_tickers", "refused_rows"
+    for name in names:
+        got, wanted = (each.reports("refresh").read(name) for each in (late, timely))
+        assert (got.dtypes, rows(got)) == (wanted.dtypes, rows(wanted))
+
+
+def test_the_log_tells_apart_all_months_and_days_of_a_long_window(spark, tmp_path):
+    months = [f"{year}-{n:02d}-01" for year in range(2012, 2024) for n in range(1, 13)]
+    land(tmp_path, "raw_bars", [bar(n, "A", month) for n, month in enumerate(months[:100])])
+    held = [stored("A", month, n % 2 or None) for n, month in enumerate(months[20:])]
+    target = ValuationTable(spark, str(tmp_path / "table"))
+    target.upsert(frame(spark, "stored_valuations", [*held, stored("A", "2012-01-31", 7)]))
+    catch_up.catch_up(Landing(spark, str(tmp_path)), target, day("2024-03-01"), RUN)
+    assert rows(catch_up.run_log(target).drop("run_ts")) == [("A", "written", 20, 80, 40, 145)]
+    assert target.read().count() == 145
+
+
+def test_runs_before_one_without_prices_are_finished(spark, tmp_path):
+    land(tmp_path, "raw_bars", [bar(1, "A", "2023-03-01")])
+    target = ValuationTable(spark, str(tmp_path / "table"))
+    now = Run(utc("2024-04-02"), years=1)
+    with pytest.raises(NoPricesError):
+        catch_up.catch_up(Landing(spark, str(tmp_path)), target, day("2024-03-01"), now)
+    assert rows(catch_up.run_log(target), "run_ts") == [(utc("2024-03-01T06:00"),)]
+    assert not list(local_path(shared_folder(spark)).glob("earnlens/columns-*"))
+
+
+def test_stored_months_of_an_unbroken_span_never_reach_the_merge(spark, tmp_path, monkeypatch):
+    priced = [("A", 2, 9), ("A", 3, 9), ("GAP", 1, 9), ("GAP", 3, 9), ("BAD", 2, None)]
+    bars = [bar(n, name, f"2023-0{at}-01", close) for n, (name, at, close) in enumerate(priced)]
+    land(tmp_path, "raw_bars", bars)
+    days = [day(f"2023-{when}") for when in ("01-01", "02-01", "02-15", "03-01", "04-01")]
+    keys = {(ticker, when) for ticker in ("A", "BAD", "GAP", "UNPRICED") for when in days}
+    target = ValuationTable(spark, str(tmp_path / "table"))
+    target.upsert(frame(spark, "stored_valuations", [stored(*key, 7) for key in keys]))
+    # Under this rule, every stored row that reaches the merge stays in the table.
+    monkeypatch.setattr("earnlens.jobs.refresh.sent_wins", lambda held, sent: held)
+    refresh(Landing(spark, str(tmp_path)), target, RUN)
+    spared = keys - set(rows(target.read(), "ticker", "date"))
+    assert spared == {("A", day("2023-02-01")), ("A", day("2023-03-01"))}

@@ -57,6 +57,15 @@ def test_a_large_cell_is_merged_by_several_tasks(spark, tmp_path, monkeypatch, m
     assert len({re.search(r"part-\d+", file)[0] for file in table.read().inputFiles()}) >= 4
 
 
+def test_the_cells_of_a_large_merge_are_not_packed_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "FILE_ROWS", 100)
+    table = numbers(spark, tmp_path, buckets=30)
+    table.upsert(valued(spark, 1, 500))
+    table.upsert(valued(spark, 2, 500))
+    assert rows(table.read()) == [(n, 2) for n in range(500)]
+    assert len({re.search(r"part-\d+", file)[0] for file in table.read().inputFiles()}) >= 15
+
+
 def test_any_number_of_cells_is_published_by_one_rename(spark, tmp_path, monkeypatch):
     table, renamed, rename = numbers(spark, tmp_path, buckets=30), [], Folder.rename
     table.upsert(valued(spark, 1, 500))
