Number the versions of valuation_revision_history in one shuffle

Symptom: valuation_revision_history shuffled several times the size of its input.
Evidence: Over 0.04 GB it wrote 94 MB of shuffle and read 121 MB. Stored rows were scanned and shuffled twice, to find the touched and the untouched keys, and touched rows crossed four more shuffles to be numbered.
Fix: Stored and sent rows are shuffled together once, and all windows share one sort. A key that more than 10,000 batches send is still cut over several tasks.
Effect: at 1 GB of input CPU 551 -> 376 s, shuffle 1.16 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.24 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 208 -> 168 MB; at 6 GB of input CPU 1435 -> 1234 s, shuffle 7.05 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 2.14 GB, longest task 8 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 480 -> 452 s, shuffle 1.03 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.36 GB, longest task 4 -> 11 s, peak JVM execution memory of a task 204 -> 168 MB.

@@ -18,6 +18,7 @@ def scan_in_order(
     previous: Column | None = None,
     following: Column | None = None,
     sum_before: Column | None = None,
+    hot_keys: bool = True,
 ) -> DataFrame:
     """Add a lag, a lead or a running sum per key, each under the name of its argument.
 
@@ -27,8 +28,20 @@ def scan_in_order(
 
     A plain window would sort each key in one task. Here the rows are cut into evenly sized ranges
     of key and order, the window runs per range, and each range of a key that was cut is handed
-    what lies beyond its edges.
+    what lies beyond its edges. `hot_keys=False` promises that every key fits a task. Nothing is cut
+    then, and successive scans share one shuffle and one sort.
     """
+    earlier = (Window.unboundedPreceding, -1)
+    if not hot_keys:
+        whole, added = Window.partitionBy(*keys).orderBy(*order_by), {}
+        if previous is not None:
+            added["previous"] = F.lag(previous).over(whole)
+        if following is not None:
+            added["following"] = F.lead(following).over(whole)
+        if sum_before is not None:
+            added["sum_before"] = F.zeroifnull(F.sum(sum_before).over(whole.rowsBetween(*earlier)))
+        return rows.withColumns(added)
+
     ranged = rows.repartitionByRange(*keys, *order_by).withColumn("_range", F.spark_partition_id())
     # The cuts come from a sample, so both uses below must see the same result.
     ranged = materialize(ranged)
@@ -36,7 +49,6 @@ def scan_in_order(
     order = F.struct(*order_by)
     inside = Window.partitionBy(piece).orderBy(*order_by)
     across = Window.partitionBy(*keys).orderBy("_range")
-    earlier = (Window.unboundedPreceding, -1)
 
     handed, added = {}, {}
     if previous is not None:

@@ -11,9 +11,20 @@ from earnlens.jobs import repair, updates
 from earnlens.operators import upserts
 from earnlens.plans import sql, storage
 from earnlens.settings import DEFAULT_RUN
-from earnlens.sources.landing import Landing
+from earnlens.sources.landing import Landing, no_rows
 from earnlens.sources.valuation_table import ValuationTable
-from tests.support import assert_same, data_folder, day, frame, land, rows, run_sql, staged, stored
+from tests.support import (
+    assert_same,
+    data_folder,
+    day,
+    final_plan,
+    frame,
+    land,
+    rows,
+    run_sql,
+    staged,
+    stored,
+)
 
 KEYS = [(ticker, when) for ticker in "ABC" for when in ("2023-12-01", "2024-01-01", "2024-01-31")]
 VALUES = ("close", "pe_ratio", "eps_ttm", "pe_source")
@@ -74,7 +85,11 @@ def test_stopping_halfway_and_applying_everything_again(spark, table, preserve):
     ]
 
 
-def test_revisions_of_a_key_that_spans_many_tasks(spark, table, tmp_path, many_partitions):
+@pytest.mark.parametrize("per_task", [0, 10, 10_000])
+def test_revisions_of_a_key_that_spans_many_tasks(
+    spark, table, tmp_path, many_partitions, monkeypatch, per_task
+):
+    monkeypatch.setattr(upserts, "_BATCHES_PER_TASK", per_task)
     versions = {}
     for row in [*START, *accepted_in_order()]:
         held = versions.setdefault((row["ticker"], day(row["date"])), [])
@@ -95,6 +110,29 @@ def test_revisions_of_a_key_that_spans_many_tasks(spark, table, tmp_path, many_p
     assert rows(then) == rows(table.read(), *then.columns)
 
 
+def test_revisions_scan_and_shuffle_the_stored_rows_once(spark, table):
+    accepted = updates.validate_batches(frame(spark, "staged_rows", batches())).accepted
+    kept = no_rows(spark, updates.REVISIONS.schema)
+    plan = final_plan(upserts.next_revisions(kept, table.read(), accepted))
+    assert [plan.count(step) for step in ("FileScan", "Exchange hash", "Sort [")] == [1, 1, 1]
+
+
+@pytest.mark.parametrize("per_task", [0, 10_000])
+def test_revisions_keep_repeated_and_keyless_stored_rows(spark, monkeypatch, per_task):
+    monkeypatch.setattr(upserts, "_BATCHES_PER_TASK", per_task)
+    held = [stored(ticker, "2024-01-01", 10) for ticker in ("A", "B", None)] * 2
+    held = frame(spark, "stored_valuations", [*held, stored("B", "2024-01-01", 11)])
+    sent = frame(spark, "staged_rows", [staged(1, 7, "A", "2024-01-01", 20)])
+    accepted = updates.validate_batches(sent).accepted
+    revisions = upserts.next_revisions(no_rows(spark, updates.REVISIONS.schema), held, accepted)
+    assert rows(revisions, "ticker", "version", "pe_ratio", "from_batch", "to_batch") == [
+        *[(None, 1, 10, None, None)] * 2,
+        *[("A", 1, 10, None, 7), ("A", 2, 20, 7, None)],
+        *[("B", 1, ratio, None, None) for ratio in (10, 10, 11)],
+    ]
+    assert upserts.next_revisions(revisions, held.limit(0), accepted.limit(0)).isEmpty()
+
+
 def test_batch_log_tells_what_each_batch_did(spark, table):
     writer = {(row["ticker"], row["date"]): None for row in START}
     effects = Counter()
