Stop reshuffling monthly rows in backfill_from_ticks

Symptom: backfill_from_ticks shuffled almost four times the size of its input.
Evidence: Over 0.07 GB it wrote and read 264 MB of shuffle. Removing copies scattered each month over all tasks, which then sent 1,329,305 partial bars (81 MB), and every month was shuffled again (26 MB) to meet one month's live ratios.
Fix: Trades are dealt out by ticker and month, with busy months still spread evenly, and only the run's own month is joined to the live ratios.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 762 -> 834 s, shuffle 2.48 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 1.09 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 436 -> 268 MB; at 6 GB of input CPU 2592 -> 2630 s, shuffle 18.87 -> 11.63 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 6.47 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 487 -> 487 MB; with hot keys, at 1 GB of input CPU 774 -> 844 s, shuffle 2.26 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 1.07 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 403 -> 268 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from datetime import date, timedelta
 from decimal import Decimal
@@ -22,6 +23,10 @@ from earnlens.sources.schemas import VALUATION_KEY
 PRICE_COLUMNS = ["date", "ticker", "open", "high", "low", "close", "volume"]
 TRADE_ORDER_TYPE = "decimal(36,0)"
 
+_COUNTED_SHARE = 0.01
+# Fewer trades than this are not worth a task of their own.
+_FEW_TRADES = 10_000
+
 
 def normalize_bars(raw: DataFrame) -> DataFrame:
     """The provider's bars under lower-case names, without its extras and with NaN as null."""
@@ -106,10 +111,10 @@ def scan_tick_window(ticks: DataFrame, run: Run) -> DataFrame:
 def monthly_ohlcv(ticks: DataFrame) -> DataFrame:
     """Roll trades up into monthly bars, counting each trade once.
 
-    Removing copies spreads the trades evenly however busy a ticker is, and every task then reduces
-    its share to partial bars before the shuffle by ticker and month.
+    A month's trades meet in one task, which removes their copies and sends on a single row. Only
+    the busiest months are spread out, and their partial bars are combined by ticker and month.
     """
-    return finish_bars(partial_bars(usable_ticks(ticks.distinct())))
+    return finish_bars(partial_bars(usable_ticks(_dealt_by_month(ticks).distinct())))
 
 
 def partial_bars(trades: DataFrame) -> DataFrame:
@@ -174,6 +179,35 @@ def adjust_for_actions(raw: DataFrame) -> DataFrame:
     return adjusted.select(*VALUATION_KEY, *factors, *restated, ratio.alias("provider_ratio"))
 
 
+def _dealt_by_month(ticks: DataFrame) -> DataFrame:
+    """Shuffle trades by ticker and month, or evenly where a month is busy. Copies stay together.
+
+    A pass over the keys estimates the sizes. It decides only where a trade goes, never whether.
+    """
+    # After this shuffle a task holds its trades in two hash tables, and months fill tasks unevenly.
+    most = 4 * int(ticks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    month = F.xxhash64("ticker", month_start(F.col("ts").cast("date")))
+    seen = ticks.select(month.alias("month"), "tick_id").sample(_COUNTED_SHARE, seed=1)
+    ids = seen.groupBy("month", "tick_id").count()
+    sizes = ids.rollup("month").agg(
+        (F.sum("count") / _COUNTED_SHARE).alias("trades"),
+        (F.max("count") / _COUNTED_SHARE).alias("copies"),
+    )
+    largest = sizes.orderBy(F.desc("trades"), F.asc_nulls_first("month")).take(2 * most + 1)
+    if not largest:
+        return ticks
+    total, *months = largest
+    tasks = min(most, math.ceil(total.trades / _FEW_TRADES))
+    too_many = total.trades / tasks / 2
+    # So many copies of one trade are better removed by each task before any shuffle.
+    if total.copies > too_many:
+        return ticks
+    is_busy = month.isin([size.month for size in months if size.trades > too_many])
+    place = F.when(is_busy, F.xxhash64(*ticks.columns)).otherwise(month)
+    # With their place as a column, Spark knows that removing copies takes no further shuffle.
+    return ticks.repartition(tasks, place).withColumn("place", place)
+
+
 def _with_trade_order(trades: DataFrame) -> DataFrame:
     """Add `trade_order`, which ranks the trades of a month by time and then by id.
 

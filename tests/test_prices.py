@@ -141,3 +141,40 @@ def test_ties_follow_the_id_at_its_extremes_and_no_trade_is_sorted(spark):
     bars = prices.monthly_ohlcv(frame(spark, "ticks", trades[::-1]))
     assert rows(bars, "open", "close") == [(1, 6), (7, 8)]
     assert "Sort" not in final_plan(bars) and "ObjectHashAggregate" not in final_plan(bars)
+
+
+def test_a_month_meets_in_one_task_unless_it_is_busy(spark, monkeypatch):
+    trades = spark.range(200_000).selectExpr(
+        "id AS tick_id",
+        "IF(id % 5 = 0, 'busy', string(id % 499)) AS ticker",
+        "TIMESTAMP_NTZ '2024-01-05 10:00:00' AS ts",
+        "1d AS price",
+        "2L AS qty",
+    )
+    dealt, partial_bars = [], prices.partial_bars
+    monkeypatch.setattr(prices, "partial_bars", lambda own: dealt.append(own) or partial_bars(own))
+    bars = prices.monthly_ohlcv(trades.union(trades.where("tick_id < 1000")))
+    assert rows(bars.selectExpr("count(*)", "sum(volume)")) == [(500, 400_000)]
+    places = dealt[0].selectExpr("ticker", "spark_partition_id()").distinct()
+    tasks = dict(places.groupBy("ticker").count().collect())
+    assert tasks.pop("busy") > 4 and set(tasks.values()) == {1}
+
+
+def test_a_flood_of_copies_is_removed_before_the_shuffle(spark):
+    bars = prices.monthly_ohlcv(frame(spark, "ticks", [tick(1, "2024-01-05", 7.0, 3)] * 20_000))
+    assert rows(bars, "volume", "tick_count") == [(3, 1)]
+    assert "REPARTITION" not in final_plan(bars)
+
+
+def test_trades_that_share_an_id_or_lack_a_key_still_count(spark):
+    usual = [tick(n, "2024-01-05", 7.0, 1, ticker="B") for n in range(2, 2_002)]
+    odd = [tick(1, "2024-01-05", 7.0, qty) for qty in (2, 3)]
+    odd += [tick(1, "2024-01-05", 7.0, 4, ticker=None), tick(None, None, 7.0, 6)]
+    trades = frame(spark, "ticks", odd + usual + odd)
+    assert rows(prices.monthly_ohlcv(trades), "ticker", "date", "volume") == [
+        (None, day("2024-01-01"), 4),
+        ("A", None, 6),
+        ("A", day("2024-01-01"), 5),
+        ("B", day("2024-01-01"), 2_000),
+    ]
+    assert prices.monthly_ohlcv(trades.limit(0)).isEmpty()

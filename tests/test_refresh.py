@@ -9,7 +9,7 @@ from earnlens.errors import NoPricesError
 from earnlens.jobs import catch_up
 from earnlens.jobs.inputs import RunInputs
 from earnlens.jobs.refresh import backfill, dry_run, refresh
-from earnlens.operators import coverage
+from earnlens.operators import coverage, valuations
 from earnlens.session import materialize, shared_folder
 from earnlens.settings import DEFAULT_RUN, Run
 from earnlens.sources.landing import Landing
@@ -326,3 +326,15 @@ def test_stored_months_of_an_unbroken_span_never_reach_the_merge(spark, tmp_path
     refresh(Landing(spark, str(tmp_path)), target, RUN)
     spared = keys - set(rows(target.read(), "ticker", "date"))
     assert spared == {("A", day("2023-02-01")), ("A", day("2023-03-01"))}
+
+
+def test_only_the_month_of_the_run_is_joined_to_live_ratios(spark, landing, tmp_path, monkeypatch):
+    joined, prefer_live = [], valuations.prefer_live
+
+    def watched(months, live):
+        joined.extend(rows(months, "date"))
+        return prefer_live(months, live)
+
+    monkeypatch.setattr(valuations, "prefer_live", watched)
+    refresh(landing, ValuationTable(spark, str(tmp_path / "table")), RUN)
+    assert set(joined) == {(RUN.month,)}
