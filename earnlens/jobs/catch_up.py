Spare scheduled_catch_up full scans for a few recent months

Symptom: scheduled_catch_up read all twenty years of valued months again for nearly every step of every missed run.
Evidence: Over 0.09 GB it read 45,499,076 rows. Three of each run's full scans kept only the run's own month, each ticker's five newest rows, or the months without a ratio.
Fix: Each ticker's last months are picked out once for all runs, and months without a ratio are stored together, so that their report skips the other pages.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1648 -> 1556 s, shuffle 4.10 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 8.70 -> 6.02 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 5071 -> 5106 s, shuffle 24.90 -> 24.83 GB, spill 0.00 -> 0.00 GB, read 51.92 -> 35.75 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 487 -> 487 MB; with hot keys, at 1 GB of input CPU 1498 -> 1496 s, shuffle 4.06 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 8.60 -> 5.94 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -6,19 +6,20 @@ from dataclasses import replace
 from datetime import date, datetime, timezone
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earnlens.functions.dates import is_month_start, month_number
 from earnlens.jobs import refresh
 from earnlens.jobs.inputs import RunInputs, require_prices
 from earnlens.operators.constraints import prepare_for_storage
+from earnlens.operators.coverage import TAIL_ROWS
 from earnlens.operators.prices import in_window
 from earnlens.operators.valuations import enrich_with_ratio, finish_valuations
 from earnlens.session import in_advance, materialize, side_by_side
 from earnlens.settings import Run
 from earnlens.sources.landing import Landing, no_rows
-from earnlens.sources.schemas import DECIMAL_COLUMNS, VALUATION_COLUMNS, VALUATION_KEY
+from earnlens.sources.schemas import DECIMAL_COLUMNS, VALUATION_KEY
 from earnlens.sources.scratch import kept_in_columns
 from earnlens.sources.valuation_table import ValuationTable
 
@@ -66,8 +67,9 @@ def catch_up(
     with (
         kept_in_columns(_by_ticker(inputs.history())) as history,
         kept_in_columns(_recorded(inputs.prices(), history, now)) as recorded,
+        kept_in_columns(_recent(recorded, runs)) as recent,
         in_advance(
-            table.spark, (partial(_check, inputs, history, recorded, run) for run in runs)
+            table.spark, (partial(_check, inputs, history, recorded, recent, run) for run in runs)
         ) as checks,
     ):
         fallbacks = materialize(inputs.fallback_tickers())
@@ -94,9 +96,9 @@ def _finished_through(table: ValuationTable) -> datetime | None:
     return datetime.fromisoformat(noted) if noted else None
 
 
-def _by_ticker(series: DataFrame) -> DataFrame:
+def _by_ticker(series: DataFrame, *first_by: Column) -> DataFrame:
     """Put each ticker's months together, so that later work per ticker shuffles only its sums."""
-    return series.hint("rebalance", "ticker").sortWithinPartitions(*VALUATION_KEY)
+    return series.hint("rebalance", "ticker").sortWithinPartitions(*first_by, *VALUATION_KEY)
 
 
 def _recorded(prices: DataFrame, history: DataFrame, now: Run) -> DataFrame:
@@ -104,23 +106,38 @@ def _recorded(prices: DataFrame, history: DataFrame, now: Run) -> DataFrame:
     # History compresses so well that Spark would take it for small enough to broadcast.
     enriched = enrich_with_ratio(prices, history.hint("merge"))
     built = finish_valuations(enriched, no_rows(prices.sparkSession, _LIVE), now.time)
-    both = _by_ticker(built).withColumn("as_built", F.struct(*_NUMBERS))
+    # Months without a ratio lie together, so that the report on them skips the other pages.
+    both = _by_ticker(built, F.isnull("pe_ratio")).withColumn("as_built", F.struct(*_NUMBERS))
     return prepare_for_storage(both).drop("updated_at")
 
 
-def _check(inputs: RunInputs, history: DataFrame, recorded: DataFrame, run: Run) -> refresh.Checked:
+def _unrounded(recorded: DataFrame) -> DataFrame:
+    numbers = {name: F.col("as_built")[name] for name in _NUMBERS}
+    return recorded.withColumns(numbers).drop("as_built", "broken_rules")
+
+
+def _recent(recorded: DataFrame, runs: list[Run]) -> DataFrame:
+    """Enough of each ticker's last months to hold every run's own month and its newest rows."""
+    age = F.dense_rank().over(Window.partitionBy("ticker").orderBy(F.desc("date")))
+    aged = _unrounded(recorded).where(F.col("date") <= runs[-1].month).withColumn("age", age)
+    return aged.where(F.col("age") < TAIL_ROWS + len(runs)).drop("age")
+
+
+def _check(
+    inputs: RunInputs, history: DataFrame, recorded: DataFrame, recent: DataFrame, run: Run
+) -> refresh.Checked:
     """Build and validate the rows of one run. Only its own month differs from the `recorded`."""
+    is_current, stamp = F.col("date") == run.month, {"updated_at": F.lit(run.time)}
     window = require_prices(recorded.where(in_window(run)), run)
-    stamped = window.withColumn("updated_at", F.lit(run.time))
-    numbers = {name: F.col("as_built")[name] for name in _NUMBERS}
-    unrounded = stamped.withColumns(numbers).select(VALUATION_COLUMNS)
+    earlier = window.where(~is_current).withColumns(stamp)
+    recent = recent.where(in_window(run)).withColumns(stamp)
 
     live = materialize(RunInputs(inputs.landing, run).live())
-    is_current = F.col("date") == run.month
-    current = materialize(finish_valuations(unrounded.where(is_current), live, run.time))
-    built = current.unionByName(unrounded.where(~is_current))
-    prepared = prepare_for_storage(current).unionByName(stamped.where(~is_current).drop("as_built"))
-    return refresh.check(run, refresh.Sources(inputs, history, live), built, prepared)
+    current = materialize(finish_valuations(recent.where(is_current), live, run.time))
+    built = current.unionByName(_unrounded(earlier))
+    prepared = prepare_for_storage(current).unionByName(earlier.drop("as_built"))
+    checked = refresh.check(run, refresh.Sources(inputs, history, live), built, prepared)
+    return checked._replace(recent=current.unionByName(recent.where(~is_current)))
 
 
 def _publish_log(

@@ -26,6 +26,7 @@ from tests.support import (
     frame,
     land,
     local_path,
+    month,
     response,
     rows,
     spoil_cells_except,
@@ -338,3 +339,30 @@ def test_only_the_month_of_the_run_is_joined_to_live_ratios(spark, landing, tmp_
     monkeypatch.setattr(valuations, "prefer_live", watched)
     refresh(landing, ValuationTable(spark, str(tmp_path / "table")), RUN)
     assert set(joined) == {(RUN.month,)}
+
+
+def test_missed_runs_find_their_newest_rows_among_a_few_months(spark, tmp_path, monkeypatch):
+    # One ticker has left the market, one has no name, and one is refused in the first run only.
+    spans = {"A": range(28), "gone": range(12), None: range(20, 28), "mended": range(28)}
+    dated = [(ticker, f"{month(n, 2022)}") for ticker, span in spans.items() for n in span]
+    closes = {("mended", "2022-02-01"): None}
+    bars = [bar(n, *key, closes.get(key, 9.0)) for n, key in enumerate(dated)]
+    land(tmp_path, "raw_bars", bars * 2)
+    pairs = [{"pair_id": 1, "ticker": t, "date": when, "pe_ratio": 3.0} for t, when in dated[::2]]
+    land(tmp_path, "backup_pairs", pairs)
+    landing, now = Landing(spark, str(tmp_path)), Run(RUN.time, years=2)
+    searched, tail_sample = [], coverage.tail_sample
+
+    def watched(built):
+        searched.append(built.where("ticker = 'A'").count())
+        return tail_sample(built)
+
+    monkeypatch.setattr(coverage, "tail_sample", watched)
+    table, alone = (ValuationTable(spark, str(tmp_path / name)) for name in ("table", "alone"))
+    catch_up.catch_up(landing, table, day("2024-02-01"), now)
+    assert searched == [5, 6]
+    for run in catch_up.due_runs(day("2024-02-01"), now):
+        left, wanted = table.reports("refresh").of_run(run.time), refresh(landing, alone, run)
+        for name in ("run", "coverage", "missing_ratios", "newest_rows", "refused_rows"):
+            assert rows(left.read(name)) == rows(wanted.read(name))
+    assert rows(table.read()) == rows(alone.read())
